@@ -1,0 +1,51 @@
+"""A store of FHIR resources into which transactions are upserted."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from variantlake.sources.outputs import Outputs
+
+CENTRAL_KEY = ["resource_type", "resource_id"]
+SITE_KEY = ["partner_id", *CENTRAL_KEY]
+_WRITER = ["source_id", "item_no"]
+
+
+class ResourceStore:
+    """Resources as they were at the start, and a log of the writes since.
+
+    A write has the store's columns, and `source_id` and `item_no` to name the message behind it. The
+    latest write of a resource replaces it as a whole. Logging costs only as much as the batch, and
+    is one commit, so readers never see half a transaction.
+    """
+
+    def __init__(self, out: Outputs, name: str, start: DataFrame, key: Sequence[str]):
+        self.start = start
+        self.key = list(key)
+        write_schema = start.select("*", F.lit(0).cast("bigint").alias("source_id"), F.lit(0).alias("item_no")).schema
+        self.log = out.table(f"{name}/writes", write_schema)
+        self.merged = out.table(f"{name}/resources")
+
+    def upsert(self, writes: DataFrame) -> None:
+        """Log the writes that aren't logged yet, so that merging the same messages again changes nothing."""
+        self.log.append_new(writes, [*_WRITER, *self.key])
+
+    def upsert_batch(self, writes: DataFrame, batch: str) -> None:
+        """Log the writes of a micro-batch, unless that batch was logged before."""
+        self.log.append(writes, batch)
+
+    def read(self) -> DataFrame:
+        """The current resources, each with its `write_count` and the `source_id` of its last write."""
+        version = ["last_updated", "resource_json"]
+        latest = F.max_by(F.struct(*version, "source_id"), F.struct("last_updated", *_WRITER))
+        log = self.log.read()
+        written = log.groupBy(*self.key).agg(latest.alias("latest"), F.count("*").alias("write_count"))
+        untouched = self.start.join(log.select(*self.key).distinct(), self.key, "left_anti")
+        return written.select(*self.key, "latest.*", "write_count").union(
+            untouched.select(*self.key, *version, F.lit(None), F.lit(0))
+        )
+
+    def publish(self) -> DataFrame:
+        """Write the current resources as a plain table for readers, and return it."""
+        return self.merged.replace(self.read())

@@ -10,7 +10,7 @@ from variantlake.functions.text import let, or_empty, or_false
 from variantlake.operators.frames import evaluate_once
 
 _PUSHED_BUNDLE = record(type=TEXT, entry=list_of(record(resource=TEXT, request=record(method=TEXT, url=TEXT))))
-_ANY_RESOURCE = record(gender=TEXT, subject=REFERENCE, identifier=list_of(IDENTIFIER)).toNullable()
+_ANY_RESOURCE = record(gender=TEXT, subject=REFERENCE, identifier=list_of(IDENTIFIER))
 
 
 def open_pushed(pushed: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def pushed_writes(opened: DataFrame) -> DataFrame:
 
 def describe_resources(resources: DataFrame) -> DataFrame:
     """For each resource of a site's `ResourceStore`: who wrote it, and the fields that tie it to a patient."""
-    read = evaluate_once(resources, resource=F.from_json("resource_json", _ANY_RESOURCE))
+    read = evaluate_once(resources, resource=parse("resource_json", _ANY_RESOURCE))
     return read.select(
         "partner_id",
         "resource_type",

@@ -35,7 +35,7 @@ class Tables:
             for name in SCHEMAS:
                 path = Path(self.folder, f"{name}.parquet")
                 database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-            return database.execute(statement).to_arrow_table()
+            return database.sql(statement).to_arrow_table()
 
 
 def arrow_table(name, rows):

@@ -1,6 +1,9 @@
 import os
+from itertools import count
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import odd_rows
 from tests.support import Tables, write_tables
@@ -39,3 +42,24 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture(params=["odd", "sample", "empty"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Run a job so that it stops just before one of its writes to a table, leaving a half-written folder."""
+
+    def run(table_name, job, skip=0):
+        write, seen = DataFrameWriter.parquet, count()
+
+        def failing(writer, path, **options):
+            if f"/{table_name}/" in path and next(seen) == skip:
+                Path(path).mkdir(parents=True)
+                Path(path, "part-0.parquet").write_bytes(b"cut off on purpose")
+                raise InterruptedError("stopped by the test")
+            write(writer, path, **options)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(DataFrameWriter, "parquet", failing)
+            job()
+
+    return run

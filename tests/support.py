@@ -88,3 +88,8 @@ def assert_same_rows(actual, expected):
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), f"got {got!r}, expected {wanted!r}"
     assert len(actual) == len(expected), f"left over: {(actual[len(expected) :] or expected[len(actual) :])[:3]}"
+
+
+def files_in(folder):
+    """The content of every file below a folder, by relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

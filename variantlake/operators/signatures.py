@@ -170,7 +170,7 @@ def cluster_profiles(profiles: DataFrame, count: int = 4, seed: int = 1) -> Data
         means = _cluster_means(clustered)
 
     cluster = F.array_position(F.lit(list(means)).cast("array<int>"), F.col("cluster")).cast("int")
-    mean = F.try_element_at(F.lit(list(means.values())).cast("array<array<double>>"), cluster)
+    mean = F.get(F.lit(list(means.values())).cast("array<array<double>>"), cluster - 1)
     shares = [F.get("profile", at).alias(name) for at, name in enumerate(SHARE_COLUMNS)]
     return clustered.select(
         "sample_id", "substitution_count", *shares, cluster.alias("cluster"), _distance(F.col("profile"), mean).alias("distance")

@@ -162,6 +162,20 @@ def central_fhir_upsert(tables):
     return [(*key, *version) for key, version in store.items()]
 
 
+def central_write_conflicts(tables):
+    puts = defaultdict(list)
+    for task, _, item in live_items(tables, "Fhir"):
+        for entry in exchanged_entries(item["bundle"]) if is_transaction(item["bundle"]) else []:
+            resource = entry["resource"]
+            is_patient = resource["resourceType"] == "Patient"
+            names = each(resource, "identifier", "value") if is_patient else [dig(resource, "subject", "reference")]
+            puts[resource["resourceType"], resource["id"]].append((frozenset(names) - {None}, task))
+    for key, found in puts.items():
+        counts = len({owner for owner, _ in found if owner}), len({task.sender for _, task in found})
+        if max(counts) > 1:
+            yield *key, *counts, len(found), max(task.received_at for _, task in found)
+
+
 def central_leak_audit(tables):
     known = defaultdict(set)
     for reply in tables.linkage_replies:

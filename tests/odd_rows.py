@@ -134,7 +134,9 @@ def _chart():
     aged = [{"url": "age", "valueAge": {"unit": "a", "value": 0.25}, "valueString": "private"}]
     return [
         patient("r1", "P1", "ALIAS", "P1", gender="female", name=[{"family": "Made-up", "given": ["A", "B"]}], code=5),
-        dependent("Condition", "c1", "r1", onsetAge={"value": 3}, code=concept("AML"), extension=extensions("Patient/r1")),
+        dependent(
+            "Condition", "c1", "r1", onsetAge={"value": 3}, code=concept("AML"), extension=extensions("Patient/r1")
+        ),
         dependent("Condition", "c2", "r1", onsetAge={}, code={"text": "private"}, extension=aged, note=[[1, True]]),
         dependent("Observation", "o1", "r1", focus=[{"reference": "Patient/r1"}, {}], component=[component, {}]),
         dependent("Observation", "o2", "r1", identifier=[{}], valueCodeableConcept=concept('tab\t"/é'), focus=[]),
@@ -177,11 +179,30 @@ def site_resources():
     rows += [(partner_id, *stored(patient("r1", "P1", "P2"))) for partner_id in ("b", "c", "d", "unlisted")]
     damaged = [json.dumps(patient("x", "P1"))[:-1], json.dumps(patient("x", "P1")) + " x", "", "[]", "null", "{}"]
     rows += [("a", "Patient", f"damaged{number}", at(), text) for number, text in enumerate(damaged)]
-    return [*rows, ("a", "Condition", "no-id", at(), '{"resourceType":"Condition","subject":{"reference":"Patient/r12"}}')]
+    return [
+        *rows,
+        ("a", "Condition", "no-id", at(), '{"resourceType":"Condition","subject":{"reference":"Patient/r12"}}'),
+    ]
 
 
 def export_requests():
-    ids = ["P1", "P1", "ALIAS", "P2", "p2", "P2 ", "r2", "SELF", "LINK", "NOCHART", "BROKEN", "HALF", "", AWKWARD_ID, "SWAP1"]
+    ids = [
+        "P1",
+        "P1",
+        "ALIAS",
+        "P2",
+        "p2",
+        "P2 ",
+        "r2",
+        "SELF",
+        "LINK",
+        "NOCHART",
+        "BROKEN",
+        "HALF",
+        "",
+        AWKWARD_ID,
+        "SWAP1",
+    ]
     asked = [*(("a", local_id) for local_id in ids), ("b", "P1"), ("b", "ALIAS"), ("nowhere", "P1")]
     return [(number, partner_id, at(), local_id) for number, (partner_id, local_id) in enumerate(asked, 1)]
 
@@ -217,7 +238,11 @@ def pushed_bundles():
 
 def search_pages():
     telling = [
-        {"fullUrl": "https://a.example/xSELFx", "resource": {"resourceType": "Encounter"}, "search": {"mode": "include"}},
+        {
+            "fullUrl": "https://a.example/xSELFx",
+            "resource": {"resourceType": "Encounter"},
+            "search": {"mode": "include"},
+        },
         patient("SELF", "SELF"),
         {"fullUrl": "https://a.example/Patient/2", "resource": patient("2"), "search": {}},
         dependent("Condition", "SELF", "SELF", extension=extensions("Patient/SELF", "Patient/SELF")),
@@ -236,7 +261,10 @@ def search_pages():
         ("ECHO", bundle(patient("r", "ECHO"))),
         ("", bundle({"fullUrl": "", "resource": patient("r7", "")})),
         (AWKWARD_ID, bundle(patient("r", AWKWARD_ID), dependent("Condition", "c", AWKWARD_ID))),
-        *(("P2", text) for text in (whole[:-1], whole + "}", whole.replace('"', "'"), f"[{whole}]", "<html>", "", "null")),
+        *(
+            ("P2", text)
+            for text in (whole[:-1], whole + "}", whole.replace('"', "'"), f"[{whole}]", "<html>", "", "null")
+        ),
         ("P2", bundle(patient("r2", "P2"), resourceType=None)),
         ("P2", bundle(patient("r2", "P2"), {"fullUrl": "no resource"})),
         ("P2", bundle(patient("r2", "P2"), {"resource": {"id": "no type"}})),
@@ -249,7 +277,11 @@ def search_pages():
     def page(search_id, url, next_url=None, first=False, values=("X",)):
         links = [{"relation": "self", "url": url}]
         links += [{"relation": "next", "url": target} for target in (next_url, "ignored") if next_url]
-        listed = [patient("p", *values), patient("q", *values), dependent("Specimen", "s", "p", identifier=[{"value": "S"}])]
+        listed = [
+            patient("p", *values),
+            patient("q", *values),
+            dependent("Specimen", "s", "p", identifier=[{"value": "S"}]),
+        ]
         return search_id, None, first, url, bundle(*listed, link=links)
 
     pages += [page(1, f"u{n}", f"u{n + 1}" if n < 40 else None, n == 1, ["X", f"V{n // 2}"]) for n in range(40, -1, -1)]
@@ -298,20 +330,35 @@ def broker_tasks():
     ]
     # Senders can aim a file at the sidecar folder, where it competes with real sidecars.
     chain = [maf_item(b"0", "k0", "k1"), *(maf_item(b"1", f"k{n}.json", f"k{n + 1}", "meta") for n in range(1, 5))]
-    own_and_early = [maf_item(b"2", "own.json", "own", "meta"), maf_item(b"3", "e.json", "f", "meta"), maf_item(b"4", "e", "e")]
+    own_and_early = [
+        maf_item(b"2", "own.json", "own", "meta"),
+        maf_item(b"3", "e.json", "f", "meta"),
+        maf_item(b"4", "e", "e"),
+    ]
     return [
         task(2, [maf_item(zstd(file), "f.maf.zstd", sha(file), samples=listed), maf_item(file, "f.maf.zstd")], 10),
         task(1, [maf_item(file, samples=listed), maf_item(file, "f.maf.zstd", partner_id="b")], 10, delay=60),
         task(3, [maf_item(file, "late")], 5, delay=60.000001, task_id="twice"),
         task(4, [maf_item(b"", "late", "empty")], 6, delay=-5, task_id="twice"),
         task(5, [maf_item(b"", "late", "empty")], 7, task_id="twice"),
-        task(6, [maf_item(STORED_FILE, f"{sha(STORED_FILE)}.maf.zstd"), maf_item(STORED_FILE, "../up"), maf_item(b"", "")]),
-        task(7, [maf_item(zstd(file)[:-3], "cut", "m1"), maf_item(zstd(file) + b"x", "junk", "m2"), maf_item(file, "x", "m3")]),
+        task(
+            6,
+            [maf_item(STORED_FILE, f"{sha(STORED_FILE)}.maf.zstd"), maf_item(STORED_FILE, "../up"), maf_item(b"", "")],
+        ),
+        task(
+            7,
+            [
+                maf_item(zstd(file)[:-3], "cut", "m1"),
+                maf_item(zstd(file) + b"x", "junk", "m2"),
+                maf_item(file, "x", "m3"),
+            ],
+        ),
         task(8, [maf_item(file, "b64", bytes_b64=text) for text in bad_base64]),
         task(9, [{"kind": "Fhir", "bundle": sent, "meta": {}} for sent in transactions], 10 - hour),
         task(10, [fhir_item(*_chart()), fhir_item(patient("r1", "y3", "y3"), patient("t1", "y3"))], 10 + hour),
         task(11, [fhir_item(patient("t1", "y1", "y4", gender="male"))], 10.000001 + hour),
         task(12, [fhir_item(patient("k1", "y1")), fhir_item(patient("k1", "y1", gender="other"))], 10),
+        task(19, [fhir_item(dependent("Condition", "c1", "r1", subject=None))], 40, sender="ingest.b.broker"),
         task(13, [fhir_item(patient("never", "y2"))], 10, delay=2 * 86_400),
         task(14, "broken", 10, delay=100, sender="ingest..broker"),
         task(15, [], 3 * hour, sender="solo"),
@@ -327,9 +374,15 @@ def socket_transfers():
     other = maf("G1|z1_T2|z1_N", "G1|z4|z4_N", header=f" {HEADER}")
     names = ["f.maf.zstd", "ü½٣/../x.maf", "/etc/passwd", "", "a b", "a\n", "x;y", None]
     letters = [{"suggested_name": name, "meta": sidecar(f"n{number}")} for number, name in enumerate(names)]
-    letters += [{"suggested_name": "again", "meta": sidecar("n1", "b")}, {"suggested_name": "again", "meta": sidecar("n9", "b")}]
+    letters += [
+        {"suggested_name": "again", "meta": sidecar("n1", "b")},
+        {"suggested_name": "again", "meta": sidecar("n9", "b")},
+    ]
     letters += [{"suggested_name": "old", "meta": sidecar(sha(STORED_FILE))}, {"suggested_name": "x"}, {}]
-    letters += [{"suggested_name": "x", "meta": sidecar("n", patient_to_sample=None)}, {"suggested_name": "x", "meta": {}}]
+    letters += [
+        {"suggested_name": "x", "meta": sidecar("n", patient_to_sample=None)},
+        {"suggested_name": "x", "meta": {}},
+    ]
     letters += [None, "", "[]", "null", '{"suggested_name":"x"', json.dumps(letters[0]) + " x"]
     payloads = [
         zstd(file),
@@ -343,7 +396,13 @@ def socket_transfers():
         zstd(b"#\xff\n" + maf("G3|z1_T|z1_N")),
     ]
     return [
-        transfer(number, letter, payloads[number % len(payloads)], 10 - number % 2, ".a.b" if number > 15 else "ingest.b.broker")
+        transfer(
+            number,
+            letter,
+            payloads[number % len(payloads)],
+            10 - number % 2,
+            ".a.b" if number > 15 else "ingest.b.broker",
+        )
         for number, letter in enumerate(letters)
     ]
 
@@ -383,7 +442,18 @@ def raw_objects():
         "a/deeper/x.maf": STORED_FILE,
         "a/x.MAF": STORED_FILE,
     }
-    strays = ["top", "top/below", ".hidden", "a/.json", "a/..tsv", "a/_x.txt", "a/dot.", "a/v1.txt/notes", "a//b/", "a/ü %2F:*"]
+    strays = [
+        "top",
+        "top/below",
+        ".hidden",
+        "a/.json",
+        "a/..tsv",
+        "a/_x.txt",
+        "a/dot.",
+        "a/v1.txt/notes",
+        "a//b/",
+        "a/ü %2F:*",
+    ]
     objects |= {key: key.encode() for key in [*strays, "a/" + "n" * 300, "%escaped/x", ""]}
     return [
         (key, at(-86_400), json.dumps(content).encode() if isinstance(content, dict) else content)
@@ -413,7 +483,9 @@ def central_resources():
         condition("d6", "k3", None, 2),
         condition("d7", "k4", "ſTS", -1),
         condition("d8", "gone", "MB"),
-        dependent("Observation", "o9", "k1", focus=[{"reference": url} for url in ("x", "x", "Condition/d1", "Encounter/e1")]),
+        dependent(
+            "Observation", "o9", "k1", focus=[{"reference": url} for url in ("x", "x", "Condition/d1", "Encounter/e1")]
+        ),
         specimen("g0"),
         *(specimen(f"g{n}", "Patient/k1", f"Specimen/g{n - 1}", "Specimen/ignored") for n in range(1, 70)),
         specimen("self", "Specimen/self"),
@@ -423,7 +495,10 @@ def central_resources():
         *(specimen(f"lost{n}", f"Specimen/lost{n + 1}") for n in range(9)),
         specimen("absolute", "https://a.example/Specimen/g0"),
     ]
-    damaged = [(kind, "damaged", at(), '{"id":"P1","subject":{"reference":"Patient/k1"}') for kind in ("Condition", "Observation", "Specimen")]
+    damaged = [
+        (kind, "damaged", at(), '{"id":"P1","subject":{"reference":"Patient/k1"}')
+        for kind in ("Condition", "Observation", "Specimen")
+    ]
     return [*map(stored, resources), *damaged]
 
 
@@ -432,13 +507,24 @@ def variant_calls():
         return datetime(2024, month, number, tzinfo=UTC)
 
     def delivered(maf_id, ingest_id, received, loaded=None, partner_id="a"):
-        return {"maf_id": maf_id, "ingest_id": ingest_id, "received_at": received, "loaded_at": loaded or received, "partner_id": partner_id}
+        return {
+            "maf_id": maf_id,
+            "ingest_id": ingest_id,
+            "received_at": received,
+            "loaded_at": loaded or received,
+            "partner_id": partner_id,
+        }
 
     rows = [call("p1_T", position, t_alt_count=position % 7) for position in (1, 1001, 2001, 2002, 2999, 3999, 5000)]
     rows += [call("p1_T", 1), call("p1_T", 1), call("p1_T", 1, chromosome="chr1", tumor_seq_allele2="A")]
     rows += [call("p1_T", position, chromosome="chrchr2") for position in (-1500, -999, 0, 999, 1000, 1001, -2501)]
     rows += [call("p1_T", position, chromosome="X") for position in (-(2**63), 2**63 - 1, 2**53 + 1)]
-    rows += [call("p1_T2", 1, chromosome="chr1"), call("p1_T2", 1, ncbi_build="GRCh37"), call("p1_T3", None), call("p1_T4", None)]
+    rows += [
+        call("p1_T2", 1, chromosome="chr1"),
+        call("p1_T2", 1, ncbi_build="GRCh37"),
+        call("p1_T3", None),
+        call("p1_T4", None),
+    ]
     rows += [call("p2_T", 1, **{name: None}) for name in list(call("", 1))[7:]]
     rows += [
         call("p2_T", 2, reference_allele="G", tumor_seq_allele2="A", ref_context="CGT", hgvsp_short="p.A1B"),
@@ -457,10 +543,17 @@ def variant_calls():
     ]
     # One sample in four files: a late older one, a tie, and one that is spread over two loads.
     rows += [call("p3_T", position, **delivered("file-2", 2, day(3))) for position in (1, 2)]
-    rows += [call("p3_T", position, **delivered("file-3", 3, day(7), partner_id=site)) for position in (2, 3) for site in "ab"]
+    rows += [
+        call("p3_T", position, **delivered("file-3", 3, day(7), partner_id=site))
+        for position in (2, 3)
+        for site in "ab"
+    ]
     rows += [call("p3_T", None, **delivered("file-0", 5, day(6, 30), day(8)))]
     rows += [call("p3_T", 4, **delivered("file-2", 9, day(9))), call("p3_T", 4, **delivered("file-1", 9, day(9)))]
-    rows += [call("p4_T", 1, **delivered("file-3", 3, day(8), day(7))), call("p4_T", 1, **delivered("file-4", 9, day(2), day(9)))]
+    rows += [
+        call("p4_T", 1, **delivered("file-3", 3, day(8), day(7))),
+        call("p4_T", 1, **delivered("file-4", 9, day(2), day(9))),
+    ]
     # Sets just at and just below the threshold of similarity, and copies within and across patients.
     sets = {"s1_T": range(17), "s2_T": range(3, 20), "s3_T": range(4, 21), "s1_T2": range(17), "s4_T": range(17)}
     sets |= {"s0_T": range(3, 20), "s5_T": range(9), "s6_T": range(9), "s7_T": range(50, 60), "s7_T2": range(50, 60)}

@@ -41,7 +41,9 @@ class Tables:
 def arrow_table(name, rows):
     """Rows, as tuples in column order or as dicts, under an input table's schema."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def write_tables(folder, **rows):
@@ -73,7 +75,9 @@ def written(spark, folder, name):
 
 
 def _order(row):
-    return repr([value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)])
+    return repr(
+        [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
+    )
 
 
 def _is_same(actual, expected):

@@ -95,7 +95,9 @@ def test_new_pseudonyms_are_computed_only_with_a_key_that_the_replies_confirm(sp
         (tmp_path / f"keys/{partner_id}.json").write_text(json.dumps(keyset, indent=2))
     tables = write_tables(
         tmp_path,
-        site_resources=[(name, *stored(patient("r", "seen", "ünseen"))) for name in ("right", "wrong", "new", "keyless")],
+        site_resources=[
+            (name, *stored(patient("r", "seen", "ünseen"))) for name in ("right", "wrong", "new", "keyless")
+        ],
         linkage_replies=[reply(n, name, "seen", by_the_service("seen")) for n, name in enumerate(["right", "wrong"])],
     )
     result = pseudonyms.service_compatible_pseudonyms(spark, tables.folder, str(tmp_path / "keys"), encoding)

@@ -1,9 +1,13 @@
 """The command line."""
 
+import re
 from pathlib import Path
 
+from tests.builders import maf, site
+from tests.support import assert_same_rows, land, tuples
 from variantlake import cli
 from variantlake.sources.outputs import Table
+from variantlake.sources.tables import read_table
 
 
 def test_options_reach_the_job(spark, odd, tmp_path):
@@ -18,6 +22,31 @@ def test_the_result_can_be_kept_as_a_table(spark, odd, tmp_path):
     assert sum(row.pending_rows for row in rows) == sum(row.ingest_id == 1 for row in odd.variant_calls)
 
 
+def test_a_folder_of_files_can_be_imported_and_checked(spark, tmp_path, capsys):
+    data, drop = tmp_path / "tables", tmp_path / "drop"
+    land(data, "partner_sites", [site("a")])
+    (drop / "a").mkdir(parents=True)
+    for name, content in {"good.maf": maf("G|P_T|P_N"), "empty.maf": b""}.items():
+        (drop / "a" / name).write_bytes(content)
+        cli.main(["import_uploads", str(data), str(drop)])
+    capsys.readouterr()
+    cli.main(["maf_file_verdict", str(data)])
+    assert sorted(re.findall(r"Ok|Maf\w+", capsys.readouterr().out)) == ["MafMissingColumn", "Ok"]
+
+
+def test_a_copy_of_the_raw_zone_can_be_imported_again(spark, odd, tmp_path):
+    cli.main(["raw_zone_copy", odd.folder, "--out-dir", str(tmp_path), "--prefix", ""])
+    cli.main(["import_raw_zone", str(tmp_path / "tables"), str(tmp_path / "store")])
+    restored = read_table(spark, str(tmp_path / "tables"), "raw_objects").drop("stored_at")
+    assert_same_rows(tuples(restored), [(row.object_key, row.content) for row in odd.raw_objects])
+
+
+def test_a_prefix_limits_the_listing(spark, odd, tmp_path):
+    cli.main(["raw_zone_listing", odd.folder, "--prefix", "meta/", "--report", str(tmp_path)])
+    listed = {row.object_key for row in Table(spark, str(tmp_path)).read().collect()}
+    assert listed == {row.object_key for row in odd.raw_objects if row.object_key.startswith("meta/")}
+
+
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []

@@ -11,7 +11,8 @@ from tests.brute_force.formats import grouped, patient_of
 from tests.builders import call
 from tests.support import assert_same_rows, tuples, write_tables
 from variantlake.operators import frames, graphs, paging, upload_checks
-from variantlake.plans import cohort
+from variantlake.operators.cohort import burden
+from variantlake.plans import cohort, cohort_sql
 from variantlake.sources.tables import read_table, read_tables
 
 
@@ -35,7 +36,9 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark, local_limit):
 
 def test_links_are_followed_through_deep_chains_and_cycles(spark):
     chance = random.Random(2)
-    links = {f"n{n}": chance.choice([None, "gone", *(f"n{m}" for m in chance.choices(range(300), k=60))]) for n in range(300)}
+    links = {
+        f"n{n}": chance.choice([None, "gone", *(f"n{m}" for m in chance.choices(range(300), k=60))]) for n in range(300)
+    }
     links |= {f"deep{n}": f"deep{n - 1}" if n else None for n in range(1100)}
     links |= {f"ring{n}": f"ring{(n + 1) % 64}" for n in range(64)}
     expected = []
@@ -80,7 +83,9 @@ def test_the_previous_row_is_found_across_blocks(spark):
 def test_near_duplicates_among_samples_that_share_many_hotspots(spark, tmp_path, threshold):
     chance = random.Random(4)
     sets = {
-        f"p{chance.randrange(40)}_T{number}": {n for n in range(18) if chance.random() < 1.15 - n / 20} | {100 + number % 9}
+        f"p{chance.randrange(40)}_T{number}": {
+            n for n in range(18) if chance.random() < 1.15 - n / 20
+        } | {100 + number % 9}
         for number in range(90)
     }
     sets |= {f"copy{number}_T": set(range(12)) for number in range(30)}
@@ -93,3 +98,37 @@ def test_near_duplicates_among_samples_that_share_many_hotspots(spark, tmp_path,
     ]
     tables = write_tables(tmp_path, variant_calls=[call(name, n) for name, members in sets.items() for n in members])
     assert_same_rows(tuples(cohort.near_duplicate_samples(spark, tables.folder, threshold)), expected)
+
+
+@pytest.mark.parametrize("source", ["odd", "sample"])
+def test_medians_of_large_samples_are_exact(spark, request, source):
+    tables = request.getfixturevalue(source)
+    found = burden(read_table(spark, tables.folder, "variant_calls"), large_sample_rows=12)
+    assert_same_rows(tuples(found), tuples(tables.sql(cohort_sql.SAMPLE_MUTATION_BURDEN)))
+
+
+def test_showers_are_joined_across_stretches(spark, tmp_path):
+    runs = {
+        "across": range(2**20 - 3000, 2**20 + 3000, 1000),
+        "just_across": range(2**20 - 2001, 2**20 + 3000, 1000),
+        "broken": [*range(2**20 - 3001, 2**20, 1000), *range(2**20 + 1000, 2**20 + 4000, 1000)],
+        "very_long": range(-(2**20), 2**21 + 5000, 997),
+    }
+    rows = [call("p_T", position, chromosome=name) for name, positions in runs.items() for position in positions]
+    tables = write_tables(tmp_path, variant_calls=rows)
+    found = tuples(cohort.clustered_mutations(spark, tables.folder))
+    assert len(found) == 3
+    assert_same_rows(found, tuples(tables.sql(cohort_sql.CLUSTERED_MUTATIONS)))
+
+
+@pytest.mark.parametrize(("prepare", "is_split"), [(frames.lookup_side, True), (lambda totals: totals, False)])
+def test_a_hot_key_joined_to_an_aggregate_is_split_only_through_lookup_side(spark, capsys, prepare, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(100_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1))
+    joined = rows.join(prepare(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 100_000
+    joined.explain()
+    assert ("skew=true" in capsys.readouterr().out) == is_split

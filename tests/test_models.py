@@ -49,12 +49,15 @@ def test_quantiles_are_within_a_hundredth_of_their_rank(spark, tables):
 
 def test_every_patient_gets_a_label_and_an_occurring_prediction(spark, tables):
     rows = models.diagnosis_classifier(spark, tables.folder).collect()
-    charts = f"WITH {CALLS}, {PROFILES} SELECT DISTINCT patient_id, diagnosis FROM calls LEFT JOIN profiles USING (patient_id)"
+    charts = f"""WITH {CALLS}, {PROFILES}
+        SELECT DISTINCT patient_id, diagnosis FROM calls LEFT JOIN profiles USING (patient_id)"""
     labels = [(name, label if label in DIAGNOSES else None) for name, label in tuples(tables.sql(charts))]
     assert_same_rows([row[:2] for row in rows], labels)
     occurring = {label for _, label in labels} - {None}
     for row in rows:
-        assert (row.predicted in occurring and 0 < row.confidence <= 1) if len(occurring) > 1 else row[2:] == (None, None)
+        assert (
+            row.predicted in occurring and 0 < row.confidence <= 1
+        ) if len(occurring) > 1 else row[2:] == (None, None)
 
 
 def test_held_out_accuracy_is_far_above_guessing_and_reruns_agree(spark, sample, tmp_path):

@@ -98,6 +98,7 @@ WORKED_OUT_BY_HAND = {
     transfer.task_decode: warehouse.task_decode,
     transfer.task_outcomes: warehouse.task_outcomes,
     central_store.central_fhir_upsert: warehouse.central_fhir_upsert,
+    central_store.central_write_conflicts: warehouse.central_write_conflicts,
     central_store.central_leak_audit: warehouse.central_leak_audit,
     raw_zone.raw_zone_both_lanes: warehouse.raw_zone_both_lanes,
     raw_zone.raw_zone_audit: warehouse.raw_zone_audit,

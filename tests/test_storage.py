@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, files_in, tuples
 from variantlake.sources import scratch
 from variantlake.sources.files import list_files, read_files, write_files, write_text_file
-from variantlake.sources.filesystem import locate
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def test_a_table_keeps_every_version_readable(spark, tmp_path):
     table = Outputs(spark, tmp_path).table("numbers", spark.range(2))
     table.append(spark.range(2, 4), "first")
     table.append(spark.range(50, 60), "first")
-    table.append_new(spark.range(3, 6), ["id"])
+    table.append_unseen(spark.range(3, 6), ["id"])
     table.replace(spark.range(9, 10), "fresh")
     table.append(spark.range(10, 11))
     assert ids(table.read()) == [9, 10]
@@ -31,9 +31,20 @@ def test_a_table_keeps_every_version_readable(spark, tmp_path):
     assert ids(table.read(before="first")) == [0, 1]
 
 
+def test_compaction_keeps_the_rows_and_remembers_the_labels(spark, tmp_path):
+    table = Outputs(spark, tmp_path).table("numbers", spark.range(2))
+    for number in range(2, 5):
+        table.append(spark.range(number, number + 1), f"batch-{number}")
+    table.compact()
+    table.append(spark.range(50, 60), "batch-3")
+    assert ids(table.read()) == [0, 1, 2, 3, 4] and len(table.read().inputFiles()) == 1
+
+
 def test_a_write_that_fails_in_a_task_stays_invisible(spark, tmp_path):
     table = Outputs(spark, tmp_path).table("numbers", "id bigint")
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id")
+    )
     with pytest.raises(Exception, match="lost"):
         table.append(failing, "batch")
     assert table.read().isEmpty()
@@ -73,9 +84,9 @@ def test_many_tasks_write_one_text_file(spark, tmp_path):
 
 def test_staged_tables_lie_in_the_shared_folder_until_dropped(spark):
     (file,) = scratch.stage(spark.range(3, numPartitions=1)).inputFiles()
-    path = Path(locate(file)[1])
-    assert path.is_relative_to(locate(scratch.shared_folder(spark))[1]) and path.exists()
-    scratch.drop_staged()
+    path = Path(urlparse(file).path)
+    assert path.is_relative_to(urlparse(scratch.shared_folder(spark)).path) and path.exists()
+    scratch.drop_staged(spark)
     assert not path.parent.exists()
 
 

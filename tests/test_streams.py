@@ -49,7 +49,9 @@ def deliveries(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize(("source", "stopped_table"), [("odd", "warehouse/task_acks"), ("sample", "warehouse/raw_zone")])
+@pytest.mark.parametrize(
+    ("source", "stopped_table"), [("odd", "warehouse/task_acks"), ("sample", "warehouse/raw_zone")]
+)
 def test_task_loop(spark, tmp_path, request, run_in_pieces, source, stopped_table):
     tables = request.getfixturevalue(source)
     expected = list(warehouse.task_receive_stream(tables))
@@ -60,7 +62,9 @@ def test_task_loop(spark, tmp_path, request, run_in_pieces, source, stopped_tabl
     assert sorted(row.object_key for row in objects if not row.is_sidecar) == sorted(files)
     assert sum(row.is_sidecar for row in objects) == sum(row[3] == "Maf" and row[6] for row in expected)
     store = Warehouse(Outputs(spark, tmp_path), resources=read_table(spark, tables.folder, "central_resources"))
-    resources = store.clinical.read().select("resource_type", "resource_id", "write_count", "source_id", "resource_json")
+    resources = store.clinical.read().select(
+        "resource_type", "resource_id", "write_count", "source_id", "resource_json"
+    )
     assert_same_rows(tuples(resources), warehouse.central_fhir_upsert(tables))
     malformed = [row[0] for row in expected if row[5] == "malformed"]
     assert sorted(row.delivery_id for row in written(spark, tmp_path, "quarantine/tasks")) == sorted(malformed)

@@ -31,15 +31,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _options(function: Callable) -> list[inspect.Parameter]:
-    parameters = inspect.signature(function).parameters.values()
-    return [parameter for parameter in parameters if parameter.default is not parameter.empty]
+    return [parameter for parameter in inspect.signature(function).parameters.values() if parameter.name != "spark"]
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable, prefix: str = "") -> None:
-    """One option for each optional parameter of a plain type, and for each field of a dataclass parameter."""
+    """One argument for each parameter of a plain type, and for each field of a dataclass parameter."""
     for option in _options(function):
         kind, *_ = get_args(option.annotation) or [option.annotation]
-        if dataclasses.is_dataclass(kind):
+        if option.default is option.empty:
+            parser.add_argument(option.name)
+        elif dataclasses.is_dataclass(kind):
             _add_options(parser, kind, f"{option.name}_")
         elif kind in _CONVERTERS:
             flag = f"--{prefix}{option.name}".replace("_", "-")
@@ -62,7 +63,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--report", help="write the job's result as a table there, instead of showing its start")
         command.set_defaults(job=job)
         _add_options(command, job)
@@ -70,10 +70,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = get_session()
     try:
-        result = given.job(spark, given.data_dir, **_arguments(given.job, vars(given)))
+        result = given.job(spark, **_arguments(given.job, vars(given)))
         if given.report:
             Table(spark, given.report).replace(result)
         else:
             result.show()
     finally:
-        drop_staged()
+        drop_staged(spark)

@@ -6,6 +6,7 @@ schema is ever inferred from the data.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -66,8 +67,8 @@ SHAPES = {
         subject=REFERENCE,
     ),
 }
-EXCHANGED_TYPES = list(SHAPES)
-DEPENDENT_TYPES = ["Condition", "Observation", "Specimen"]
+EXCHANGED_TYPES = tuple(SHAPES)
+DEPENDENT_TYPES = ("Condition", "Observation", "Specimen")
 
 # An entry's resource is kept as text at first, because its shape depends on its type.
 BUNDLE = record(
@@ -123,10 +124,14 @@ def resource_facts(
     Besides the names in `_FACTS` there are `well_formed` and `exchange_json`. A fact is null where
     the type has no such field. The text is parsed once, and only as far as the facts need.
     """
-    result = F
-    for name in types:
-        result = result.when(column(resource_type) == name, _facts_under(text, SHAPES[name], facts))
-    return result
+    by_type = [F.when(column(resource_type) == name, _facts_under(text, SHAPES[name], facts)) for name in types]
+    return F.coalesce(*by_type)
+
+
+@cache
+def stored_facts(facts: tuple[str, ...], types: tuple[str, ...] = EXCHANGED_TYPES) -> Column:
+    """The `resource_facts` of a store's rows. The expression is large, so it is built only once."""
+    return resource_facts("resource_json", "resource_type", facts, types)
 
 
 def _facts_under(text: ColumnOrName, shape: StructType, facts: Sequence[str]) -> Column:

@@ -4,10 +4,13 @@ Spark's CSV reader can't serve here. It gives all files one schema, renames repe
 hides both ragged rows and invalid bytes, which are just what an upload must be checked for.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from variantlake.functions.text import ColumnOrName, column, trimmed
+from variantlake.functions.text import ColumnOrName, column, let
 
 TUMOR_BARCODE = "Tumor_Sample_Barcode"
 NORMAL_BARCODE = "Matched_Norm_Sample_Barcode"
@@ -38,27 +41,36 @@ _RECORD = rf'(?md)^(?!#)(?:[^\r\n"]++|(?<![^\t\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf"\t((?:{_QUOTED})?[^\t]*+)"
 
 
-def records_of(content: ColumnOrName) -> Column:
+def records_of(content: ColumnOrName, is_text: ColumnOrName) -> Column:
     """The records of a file's bytes, header first, without comments, empty lines and line ends.
 
-    Each record keeps its exact bytes, so `is_valid_utf8` can tell which ones are broken.
+    `is_text` tells whether all the bytes are UTF-8. If not, each record still keeps its exact bytes,
+    so `is_valid_utf8` can tell which ones are broken.
     """
-    content = column(content)
     has_mark = F.startswith(content, F.lit(_BYTE_ORDER_MARK))
-    data = F.when(has_mark, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(content)
+    data = F.when(has_mark, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(column(content))
     text = data.cast("string")
     # Latin-1 maps bytes to characters one to one, which carries invalid bytes through the regex.
     bytewise = F.transform(
         F.regexp_extract_all(F.decode(data, "ISO-8859-1"), F.lit(_RECORD), 0),
         lambda record: F.encode(record, "ISO-8859-1").cast("string"),
     )
-    return F.when(F.is_valid_utf8(text), F.regexp_extract_all(text, F.lit(_RECORD), 0)).otherwise(bytewise)
+    # Without quotes a record is a line, and splitting is several times faster than the regex.
+    lines = F.filter(
+        F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"),
+        lambda line: (line != "") & ~F.startswith(line, F.lit("#")),
+    )
+    return (
+        F.when(~column(is_text), bytewise)
+        .when(F.contains(text, F.lit('"')), F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        .otherwise(lines)
+    )
 
 
 def fields_of(record: ColumnOrName) -> Column:
     """The unquoted fields of a record."""
-    raw = F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(_FIELD), 1)
-    return F.when(F.contains(record, F.lit('"')), F.transform(raw, _unquoted)).otherwise(F.split(record, "\t"))
+    unquoted = F.transform(F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(_FIELD), 1), _unquoted)
+    return F.when(F.contains(record, F.lit('"')), unquoted).otherwise(F.split(record, "\t"))
 
 
 def _unquoted(field: Column) -> Column:
@@ -66,14 +78,28 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.rlike(rf"\A{_QUOTED}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def quoted(field: ColumnOrName) -> Column:
-    """A field as it is written: in quotes only if it holds a tab, a quote or a line break."""
+def record_of(fields: ColumnOrName) -> Column:
+    """Fields as a record, without a line end. A field is quoted only if it holds a tab, a quote or a line break."""
+
+    def spell(values: Column) -> Column:
+        # Looking once at the whole row spares nearly all rows a look at each field.
+        has_marks = let(F.concat_ws("", values), _needs_quotes)
+        return F.concat_ws("\t", F.when(has_marks, F.transform(values, _quoted)).otherwise(values))
+
+    return let(fields, spell)
+
+
+def _needs_quotes(text: Column) -> Column:
+    return reduce(or_, (F.contains(text, F.lit(mark)) for mark in '\t"\r\n'))
+
+
+def _quoted(field: Column) -> Column:
     quote = F.lit('"')
     escaped = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
-    return F.when(column(field).rlike(r'[\t"\r\n]'), escaped).otherwise(column(field))
+    return F.when(_needs_quotes(field), escaped).otherwise(field)
 
 
 def number_of(field: ColumnOrName) -> Column:
     """A field's integer if it is an optional minus and up to 18 digits; null for `NA`, `1.5` and the like."""
-    digits = trimmed(field)
-    return F.when(digits.rlike(r"\A-?[0-9]{1,18}\z"), digits.cast("bigint"))
+    digits = F.regexp_extract(field, r"(?U)\A\s*+(-?[0-9]{1,18})\s*+\z", 1)
+    return F.nullif(digits, F.lit("")).cast("bigint")

@@ -10,7 +10,7 @@ ColumnOrName = Column | str
 
 # The characters with the Unicode property White_Space. SQL's plain trim removes only the blank.
 WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+    map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 # How reports show a missing value, and a dimension that was summed over.
 NONE = "(none)"
@@ -72,6 +72,11 @@ def first_where(items: ColumnOrName, condition: Callable[[Column], Column]) -> C
     return F.get(F.filter(items, condition), 0)
 
 
+def place_of(items: ColumnOrName, item: Column | str) -> Column:
+    """Where a value first stands in a list, counting from 0; -1 if nowhere, for which `get` yields null."""
+    return F.array_position(items, item).cast("int") - 1
+
+
 def has_repeats(items: ColumnOrName) -> Column:
     return F.size(F.array_distinct(items)) < F.size(items)
 

@@ -7,6 +7,10 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from variantlake.functions.ids import patient_of
+
+TUMOR = "tumor_sample_barcode"
+NORMAL = "matched_norm_sample_barcode"
 VARIANT_COLUMNS = ["ncbi_build", "chromosome", "start_position", "reference_allele", "tumor_seq_allele2"]
 
 # The variant classifications that change a protein.
@@ -26,6 +30,15 @@ CHANGES = ["C>A", "C>G", "C>T", "T>A", "T>C", "T>G"]
 CHANNELS = [f"{before}[{change}]{after}" for change, before, after in product(CHANGES, BASES, BASES)]
 
 
+def sample_id() -> Column:
+    """A row's sample is its tumor."""
+    return F.col(TUMOR).alias("sample_id")
+
+
+def patient_id() -> Column:
+    return patient_of(TUMOR).alias("patient_id")
+
+
 def plain_chromosome() -> Column:
     """The chromosome without one leading `chr`."""
     name = F.col("chromosome")
@@ -42,9 +55,9 @@ def variant() -> Column:
     return F.when(has_variant(), F.struct(*parts))
 
 
-def gene(symbol: str = "hugo_symbol") -> Column:
-    """The gene symbol; null where the caller wrote `Unknown`."""
-    return F.when(F.col(symbol) != "Unknown", F.col(symbol))
+def gene() -> Column:
+    """The gene symbol; null where the variant caller wrote `Unknown`."""
+    return F.when(F.col("hugo_symbol") != "Unknown", F.col("hugo_symbol"))
 
 
 def is_nonsynonymous() -> Column:

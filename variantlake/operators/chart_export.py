@@ -14,6 +14,7 @@ from variantlake.functions.fhir import (
 )
 from variantlake.functions.text import let, or_empty, sorted_list
 from variantlake.operators.charts import DEPENDENT_COUNTS, SITE, chart_members, is_patient, per_chart, per_patient
+from variantlake.operators.frames import lookup_side
 from variantlake.operators.pseudonyms import SITE_ID
 from variantlake.operators.transactions import assemble
 
@@ -55,7 +56,7 @@ def with_export_status(ids: DataFrame, statuses: DataFrame) -> DataFrame:
 def chart_entries(ids: DataFrame, members: DataFrame) -> DataFrame:
     """The resources in the charts of these distinct ids, with the id replaced by its pseudonym in Patients."""
     holders = members.select(*PATIENT, F.explode(F.array_distinct("identifiers")).alias("local_id"))
-    patients = holders.join(ids.select(*SITE_ID, "pseudonym"), SITE_ID)
+    patients = holders.join(lookup_side(ids.select(*SITE_ID, "pseudonym")), SITE_ID)
     renamed = replace_identifier("exchange_json", "local_id", "pseudonym")
     identifiers = F.array_union(F.array_remove("identifiers", F.col("local_id")), F.array("pseudonym"))
     return members.join(patients, PATIENT).select(
@@ -72,6 +73,23 @@ def chart_bundles(entries: DataFrame, key: list[str] = SITE_ID) -> DataFrame:
     return assemble(entries.withColumn("entry", put_entry("resource_json", "request_url")), key)
 
 
+def request_summaries(answered: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each request with its status and, if it is met, what its bundle holds."""
+    contents = entries.groupBy(*SITE_ID).agg(
+        sorted_list("request_url").alias("request_urls"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("identifiers")))).alias("patient_identifiers"),
+    )
+    return answered.join(lookup_side(contents), SITE_ID, "left").select(
+        "request_id",
+        *SITE_ID,
+        "status",
+        F.when(is_created(), F.col("pseudonym")).alias("pseudonym"),
+        "request_urls",
+        "patient_identifiers",
+        F.lit(False).alias("exported_all"),
+    )
+
+
 def strict_patients(members: DataFrame, pseudonyms: DataFrame) -> DataFrame:
     """Each Patient with its `local_ids`, their `pseudonyms` in order, and the `failure` that bars it, if any."""
     identifiers = members.select(*PATIENT, F.posexplode("identifiers").alias("at", "local_id"))
@@ -126,3 +144,10 @@ def strict_outcomes(patients: DataFrame, entries: DataFrame) -> DataFrame:
         "resource_count",
         or_empty("leak_urls").alias("leak_urls"),
     )
+
+
+def strict_bundles(entries: DataFrame) -> DataFrame:
+    """The bundles of the staged `strict_entries` in which nothing leaks, free of local keys."""
+    leaking = lookup_side(entries.where("leaks").select(*PATIENT).distinct())
+    # Two records of one person can become the very same bundle.
+    return chart_bundles(entries.join(leaking, PATIENT, "left_anti"), PATIENT).drop("patient_key").distinct()

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.functions.fhir import EXCHANGED_TYPES, referenced_id, resource_facts, url_of
+from variantlake.functions.fhir import EXCHANGED_TYPES, referenced_id, stored_facts, url_of
 from variantlake.functions.text import or_empty, or_false, or_zero, sorted_list, trimmed
-from variantlake.operators.frames import evaluate_once
+from variantlake.operators.frames import evaluate_once, lookup_side
 from variantlake.operators.graphs import LOCAL_LIMIT, components
 from variantlake.sources.scratch import stage
 
@@ -27,7 +27,7 @@ def is_patient() -> Column:
 def read_resources(store: DataFrame, facts: Sequence[str], types: Sequence[str] = EXCHANGED_TYPES) -> DataFrame:
     """The store's resources of these types, with the named `resource_facts` in place of their JSON."""
     wanted = store.where(F.col("resource_type").isin(*types))
-    read = evaluate_once(wanted, facts=resource_facts("resource_json", "resource_type", facts, types))
+    read = evaluate_once(wanted, facts=stored_facts(tuple(facts), tuple(types)))
     return read.select(*(name for name in store.columns if name != "resource_json"), "facts.*")
 
 
@@ -101,7 +101,7 @@ def completeness(samples: DataFrame, store: DataFrame) -> DataFrame:
     """For each patient of each upload, whether the site has its chart and what that holds."""
     patients = samples.groupBy("upload_id", "partner_id", "local_id").agg(F.count("*").alias("sample_count"))
     charts = per_chart(per_patient(chart_members(store), SITE), SITE)
-    return patients.join(charts, [*SITE, "local_id"], "left").select(
+    return patients.join(lookup_side(charts), [*SITE, "local_id"], "left").select(
         "upload_id", "local_id", "sample_count", F.isnotnull("patient_records").alias("found"), *chart_counts()
     )
 
@@ -131,7 +131,7 @@ def look_up(requests: DataFrame, store: DataFrame) -> DataFrame:
     by_identifier = F.when(F.array_contains("identifiers", F.col("local_id")), F.col("resource_id"))
     matches = (
         known.select(*SITE, "local_id", "resource_id", by_identifier.alias("by_identifier"))
-        .join(requests, [*SITE, "local_id"], "left_semi")
+        .join(lookup_side(requests.select(*SITE, "local_id").distinct()), [*SITE, "local_id"], "left_semi")
         .groupBy(*SITE, "local_id")
         .agg(
             sorted_list("by_identifier").alias("by_identifier"),
@@ -139,7 +139,7 @@ def look_up(requests: DataFrame, store: DataFrame) -> DataFrame:
             F.when(F.count("*") == 1, "unique").otherwise("ambiguous").alias("result"),
         )
     )
-    return requests.join(matches, [*SITE, "local_id"], "left").select(
+    return requests.join(lookup_side(matches), [*SITE, "local_id"], "left").select(
         "request_id",
         or_empty("by_identifier").alias("by_identifier"),
         or_false("by_logical_id").alias("by_logical_id"),
@@ -153,7 +153,7 @@ def identity_clusters(store: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataF
     patients = stage(site_patients(store).withColumn("identifiers", values))
     held = patients.select("partner_id", "resource_id", F.explode("identifiers").alias("value"))
     # Tying each holder of a value to the lowest one takes as many edges as holders, not as pairs.
-    lowest = held.groupBy("partner_id", "value").agg(F.min("resource_id").alias("lowest"))
+    lowest = lookup_side(held.groupBy("partner_id", "value").agg(F.min("resource_id").alias("lowest")))
     ties = stage(held.join(lowest, ["partner_id", "value"]).select("partner_id", "resource_id", "lowest"))
     roots = components(ties.toDF("scope", "a", "b"), local_limit).toDF("partner_id", "resource_id", "root")
 
@@ -168,6 +168,6 @@ def identity_clusters(store: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataF
     clusters = members.groupBy("partner_id", "cluster_id").agg(
         F.count("*").alias("cluster_size"), F.sum("values").alias("identifier_count")
     )
-    return members.join(clusters, ["partner_id", "cluster_id"]).select(
+    return members.join(lookup_side(clusters), ["partner_id", "cluster_id"]).select(
         *key, "cluster_id", "cluster_size", "identifier_count"
     )

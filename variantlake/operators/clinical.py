@@ -7,6 +7,7 @@ from variantlake.functions.fhir import DEPENDENT_TYPES, DIAGNOSES, diagnosis_lab
 from variantlake.functions.json_shapes import strings_by_path
 from variantlake.functions.text import first_where, sorted_set
 from variantlake.operators.charts import chart_members, per_chart, per_patient, read_resources
+from variantlake.operators.frames import lookup_side
 from variantlake.operators.graphs import follow_links
 from variantlake.operators.pseudonyms import pivot_replies
 from variantlake.operators.resource_store import CENTRAL_KEY
@@ -26,15 +27,14 @@ def patient_profiles(store: DataFrame) -> DataFrame:
     onset = F.struct(F.isnull("onset_age").alias("is_undated"), "onset_age", "resource_id", "label")
     patients = per_patient(members, [], gender=F.max("gender"), onset=F.min(F.when(F.isnotnull("label"), onset)))
     charts = per_chart(patients, [], gender=F.min_by("gender", "patient_key"), onset=F.min("onset"))
-    return charts.select("*", F.col("onset.label").alias("diagnosis"), "onset.onset_age").withColumnRenamed(
-        "local_id", "patient_id"
-    ).drop("onset")
+    profiles = charts.select("*", F.col("onset.label").alias("diagnosis"), "onset.onset_age").drop("onset")
+    return profiles.withColumnRenamed("local_id", "patient_id")
 
 
 def patient_diagnoses(store: DataFrame) -> DataFrame:
     """Just patient_id, gender and diagnosis, which spares reading Observations and Specimens."""
     profiles = patient_profiles(store.where(F.col("resource_type").isin("Patient", "Condition")))
-    return profiles.select("patient_id", "gender", "diagnosis")
+    return lookup_side(profiles.select("patient_id", "gender", "diagnosis"))
 
 
 def labelled_conditions(store: DataFrame) -> DataFrame:

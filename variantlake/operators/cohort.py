@@ -9,25 +9,19 @@ from pyspark.sql import functions as F
 
 from variantlake.functions import variants as V
 from variantlake.functions.ids import patient_of
-from variantlake.functions.text import or_all, or_none, sorted_set
-from variantlake.operators.lake import NORMAL, TUMOR, variant_rows
+from variantlake.functions.text import or_all, or_none, place_of, sorted_set
+from variantlake.functions.variants import NORMAL, TUMOR, patient_id, sample_id
+from variantlake.operators.lake import variant_rows
 from variantlake.operators.raw_zone import FILE
-from variantlake.sources.scratch import stage
+from variantlake.sources.scratch import stage, stage_measuring
 
 PERCENTILES = [5, 25, 50, 75, 95]
-_FRACTION_BINS = 256
+_FRACTION_BINS = 4096
+_BASES_PER_STRETCH = 1 << 20
 # With 2^13 registers a sketch's standard error is about 1.2%.
 _SKETCH_BITS = 13
 
 
-def sample_id() -> Column:
-    return F.col(TUMOR).alias("sample_id")
-
-
-def patient_id() -> Column:
-    return patient_of(TUMOR).alias("patient_id")
-
-
 def consistency(calls: DataFrame) -> DataFrame:
     """Per file, how many rows are repeats, lack a variant, or hold values that contradict each other."""
     start, old, new = F.col("start_position"), F.col("reference_allele"), F.col("tumor_seq_allele2")
@@ -62,35 +56,38 @@ def consistency(calls: DataFrame) -> DataFrame:
     )
 
 
-def burden(calls: DataFrame) -> DataFrame:
-    """Each sample's variant counts, exact median allele fraction and place in the cohort."""
-    variants = calls.groupBy(sample_id(), V.variant().alias("variant")).agg(
-        F.max(F.when(V.has_variant(), V.allele_fraction())).alias("fraction"),
-        F.bool_or(V.has_variant() & V.is_nonsynonymous()).alias("is_nonsynonymous"),
-    )
-    fractions = stage(
-        variants.groupBy("sample_id", "fraction").agg(
-            F.count("variant").alias("weight"), F.count_if("is_nonsynonymous").alias("nonsynonymous")
+def burden(calls: DataFrame, large_sample_rows: int = 100_000) -> DataFrame:
+    """Each sample's variant counts, exact median allele fraction and place in the cohort.
+
+    Spark's median holds a group's values in one task, so it serves only samples of a bounded size.
+    """
+    sizes = calls.groupBy(TUMOR).agg((F.count("*") > large_sample_rows).alias("is_large"))
+    large, counts = stage_measuring(sizes.where("is_large"), samples=F.count("*"))
+    variants = (
+        calls.join(large, TUMOR, "left")
+        .groupBy(sample_id(), "is_large", V.variant().alias("variant"))
+        .agg(
+            F.max(F.when(V.has_variant(), V.allele_fraction())).alias("fraction"),
+            F.bool_or(V.has_variant() & V.is_nonsynonymous()).alias("is_nonsynonymous"),
         )
     )
-    samples = fractions.groupBy("sample_id").agg(
-        F.sum("weight").alias("variant_count"), F.sum("nonsynonymous").alias("nonsynonymous_count")
-    )
-    # The window runs over the distinct counts, of which n rows allow fewer than sqrt(2n) + 1.
-    share = F.sum("count").over(Window.orderBy("nonsynonymous_count")) / F.sum("count").over(Window.partitionBy())
-    ranks = samples.groupBy("nonsynonymous_count").count().select("nonsynonymous_count", share.alias("burden_percentile"))
-    return (
-        samples.join(_medians(fractions.where(F.isnotnull("fraction"))), "sample_id", "left")
-        .join(ranks, "nonsynonymous_count")
-        .select(
-            "sample_id",
-            patient_of("sample_id").alias("patient_id"),
-            "variant_count",
-            "nonsynonymous_count",
-            "median_fraction",
-            "burden_percentile",
+    samples = stage(
+        variants.groupBy("sample_id", patient_of("sample_id").alias("patient_id")).agg(
+            F.count("variant").alias("variant_count"),
+            F.count_if("is_nonsynonymous").alias("nonsynonymous_count"),
+            F.median(F.when(F.isnull("is_large"), F.col("fraction"))).alias("median_fraction"),
         )
     )
+    # The windows run over the distinct counts, of which n rows allow fewer than sqrt(2n) + 1.
+    share = F.sum("count").over(Window.orderBy("nonsynonymous_count")) / F.sum("count").over(Window.partitionBy())
+    ranks = samples.groupBy("nonsynonymous_count").count().withColumn("burden_percentile", share)
+    ranked = samples.join(ranks, "nonsynonymous_count")
+    if counts["samples"]:
+        fractions = variants.where(F.col("is_large") & F.isnotnull("fraction")).groupBy("sample_id", "fraction")
+        medians = _medians(stage(fractions.agg(F.count("*").alias("weight"))))
+        ranked = ranked.join(medians, "sample_id", "left")
+        ranked = ranked.withColumn("median_fraction", F.coalesce("median_fraction", "median"))
+    return ranked.select(*samples.columns, "burden_percentile")
 
 
 def _medians(fractions: DataFrame) -> DataFrame:
@@ -116,14 +113,15 @@ def _medians(fractions: DataFrame) -> DataFrame:
         binned.join(middle_bins, ["sample_id", "bin"])
         .withColumn("through", F.col("below") + within_bin)
         .groupBy("sample_id")
-        .agg(((low + high) / 2).alias("median_fraction"))
+        .agg(((low + high) / 2).alias("median"))
     )
 
 
 def mutated_genes(calls: DataFrame) -> DataFrame:
     """The distinct (patient_id, gene) with a nonsynonymous row, and one row with a null gene for every patient."""
-    pairs = calls.select(patient_id(), F.when(V.is_nonsynonymous(), V.gene()).alias("gene")).distinct()
-    return pairs.select("patient_id", F.explode(F.array("gene", F.lit(None))).alias("gene")).distinct()
+    gene, nothing = F.when(V.is_nonsynonymous(), V.gene()), F.lit(None).cast("string")
+    genes = F.when(F.isnull(gene), F.array(nothing)).otherwise(F.array(gene, nothing))
+    return calls.select(patient_id(), F.explode(genes).alias("gene")).distinct()
 
 
 def gene_frequencies(calls: DataFrame, diagnoses: DataFrame) -> DataFrame:
@@ -156,7 +154,11 @@ def recurrent(calls: DataFrame, min_patients: int = 3) -> DataFrame:
     patients = (
         rows.join(repeated, "digest", "left_semi")
         .groupBy(*V.VARIANT_COLUMNS, "patient_id")
-        .agg(F.count_distinct("sample_id").alias("samples"), F.min("gene").alias("gene"), sorted_set("partner_id").alias("partners"))
+        .agg(
+            F.count_distinct("sample_id").alias("samples"),
+            F.min("gene").alias("gene"),
+            sorted_set("partner_id").alias("partners"),
+        )
     )
     # A patient that several sites delivered counts for each of them, but once for the variant.
     is_first = F.col("at") == 0
@@ -185,13 +187,16 @@ def recurrent(calls: DataFrame, min_patients: int = 3) -> DataFrame:
 
 
 def alteration_matrix(calls: DataFrame) -> DataFrame:
-    """One row per patient and gene with a nonsynonymous row, describing the alterations."""
+    """One row per patient and gene with a nonsynonymous row, describing the alterations.
+
+    The result lists each cell's protein changes, so gathering its distinct variants takes no more room.
+    """
     return (
         calls.where(V.is_nonsynonymous() & F.isnotnull(V.gene()))
         .groupBy(patient_id(), V.gene().alias("gene"))
         .agg(
-            F.count_distinct(TUMOR).alias("sample_count"),
-            F.count_distinct(V.variant()).alias("variant_count"),
+            F.size(F.collect_set(TUMOR)).cast("bigint").alias("sample_count"),
+            F.size(F.collect_set(V.variant())).cast("bigint").alias("variant_count"),
             sorted_set("variant_classification").alias("classifications"),
             sorted_set("hgvsp_short").alias("protein_changes"),
         )
@@ -212,8 +217,8 @@ def cooccurrence(calls: DataFrame, top: int = 50) -> DataFrame:
     names = F.lit(sorted(totals)).cast("array<string>")
     sizes = F.lit([totals[name] for name in sorted(totals)]).cast("array<bigint>")
 
-    numbered = genes.select("patient_id", (F.array_position(names, F.col("gene")) - 1).cast("int").alias("number"))
-    profiles = numbered.where(F.col("number") >= 0).groupBy("patient_id").agg(F.collect_list("number").alias("numbers"))
+    numbered = genes.select("patient_id", place_of(names, F.col("gene")).alias("number")).where(F.col("number") >= 0)
+    profiles = numbered.groupBy("patient_id").agg(F.collect_list("number").alias("numbers"))
     shared = ", ".join(f"count_if(array_contains(numbers, {number}))" for number in range(max(len(totals), 1)))
     matrix = profiles.withColumn("a", F.explode("numbers")).groupBy("a").agg(F.expr(f"array({shared})").alias("row"))
     a, b, both = F.col("a"), F.col("b"), F.col("both_count")
@@ -251,34 +256,43 @@ def spectrum(calls: DataFrame) -> DataFrame:
 def showers(calls: DataFrame, max_gap: int = 1000, min_positions: int = 6) -> DataFrame:
     """Runs of substitutions along a sample's chromosome, each at most `max_gap` from the one before.
 
-    Positions are first merged into cells as wide as the gap, inside which no run can break. The
-    windows then see at most one row per cell of a chromosome, however mutated the sample is.
+    Runs are first found within stretches of a million bases, so no window sorts a whole chromosome.
+    Only those that are long enough or lie near a stretch's end are then joined up across stretches.
     """
     strand = ["sample_id", "ncbi_build", "chromosome"]
+    positions = variant_rows(calls.where(V.is_substitution()), sample_id()).select(*strand, "start_position")
     position = F.col("start_position")
-    cells = (
-        variant_rows(calls.where(V.is_substitution()), sample_id())
-        .groupBy(*strand, F.try_subtract(position, F.pmod(position, max_gap)))
-        .agg(
-            F.min(position).alias("first"),
-            F.max(position).alias("last"),
-            F.count_distinct(position).alias("positions"),
-        )
+    singles = positions.distinct().withColumns(
+        {
+            "stretch": position - F.pmod(position, _BASES_PER_STRETCH),
+            "first_position": position,
+            "last_position": position,
+            "position_count": F.lit(1),
+        }
     )
-    along = Window.partitionBy(*strand).orderBy("first")
-    continues = F.try_subtract("first", F.lag("last").over(along)) <= max_gap
-    runs = (
-        cells.withColumn("starts_run", F.when(continues, 0).otherwise(1))
+    is_long = F.col("position_count") >= min_positions
+    is_near_start = F.pmod("first_position", _BASES_PER_STRETCH) < max_gap
+    is_near_end = F.pmod("last_position", _BASES_PER_STRETCH) >= _BASES_PER_STRETCH - max_gap
+    pieces = _join_runs(singles, [*strand, "stretch"], max_gap).where(is_long | is_near_start | is_near_end)
+    mean_gap = F.try_divide(F.col("last_position") - F.col("first_position"), F.col("position_count") - 1)
+    return _join_runs(pieces, strand, max_gap).where(is_long).withColumn("mean_gap", mean_gap)
+
+
+def _join_runs(runs: DataFrame, key: list[str], max_gap: int) -> DataFrame:
+    """Merge the runs of a key that follow each other closely enough."""
+    along = Window.partitionBy(*key).orderBy("first_position")
+    continues = F.try_subtract("first_position", F.lag("last_position").over(along)) <= max_gap
+    return (
+        runs.withColumn("starts_run", F.when(continues, 0).otherwise(1))
         .withColumn("run", F.sum("starts_run").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*strand, "run")
+        .groupBy(*key, "run")
         .agg(
-            F.min("first").alias("first_position"),
-            F.max("last").alias("last_position"),
-            F.sum("positions").alias("position_count"),
+            F.min("first_position").alias("first_position"),
+            F.max("last_position").alias("last_position"),
+            F.sum("position_count").alias("position_count"),
         )
+        .drop("run")
     )
-    mean_gap = F.try_divide(F.col("last_position") - F.col("first_position"), F.col("position_count") - 1)
-    return runs.where(F.col("position_count") >= min_positions).drop("run").withColumn("mean_gap", mean_gap)
 
 
 def count_cube(calls: DataFrame, diagnoses: DataFrame) -> DataFrame:

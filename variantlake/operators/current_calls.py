@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.functions.variants import variant
-from variantlake.operators.lake import TUMOR
+from variantlake.functions.variants import TUMOR, variant
 from variantlake.operators.raw_zone import FILE
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage, stage_measuring

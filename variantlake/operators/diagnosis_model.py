@@ -24,7 +24,9 @@ _SCALE = 1_000_000
 
 def evidence(calls: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """The `mutated_genes` with each patient's `label`, and the `model` that hasn't seen that label."""
-    labels = diagnoses.where(F.col("diagnosis").isin(*DIAGNOSES)).select("patient_id", F.col("diagnosis").alias("label"))
+    labels = diagnoses.where(F.col("diagnosis").isin(*DIAGNOSES)).select(
+        "patient_id", F.col("diagnosis").alias("label")
+    )
     model = F.when(F.isnull("label"), FULL_MODEL).otherwise(F.pmod(F.hash("patient_id"), FOLDS))
     return mutated_genes(calls).join(labels, "patient_id", "left").withColumn("model", model)
 
@@ -72,10 +74,14 @@ def train(known: DataFrame) -> DataFrame:
 
 def predict(genes: DataFrame, models: DataFrame) -> DataFrame:
     """The likeliest label of each patient in `mutated_genes` and its probability, by its row's `model`."""
-    weights = models.select(F.col("model").alias("by_model"), F.col("gene").alias("marker"), F.col("label").alias("candidate"), "weight")
+    weights = models.select(
+        F.col("model").alias("by_model"), F.col("gene").alias("marker"), F.col("label").alias("candidate"), "weight"
+    )
     matches = (F.col("model") == F.col("by_model")) & F.col("gene").eqNullSafe(F.col("marker"))
     scores = genes.join(weights, matches).groupBy("patient_id", "candidate").agg(F.sum("weight").alias("score"))
-    ranked = scores.groupBy("patient_id").agg(F.sort_array(F.collect_list(F.struct("score", "candidate")), False).alias("ranked"))
+    ranked = scores.groupBy("patient_id").agg(
+        F.sort_array(F.collect_list(F.struct("score", "candidate")), False).alias("ranked")
+    )
     best = F.get("ranked", 0)
     odds = F.aggregate("ranked", F.lit(0.0), lambda total, one: total + F.exp((one["score"] - best["score"]) / _SCALE))
     return ranked.select("patient_id", best["candidate"].alias("predicted"), (1 / odds).alias("confidence"))
@@ -85,6 +91,8 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """The share of labelled patients predicted rightly, per label and overall."""
     is_right = F.col("predicted").eqNullSafe(F.col("label"))
     labels = predictions.where(F.isnotnull("label")).rollup("label").agg(
-        or_all("label").alias("diagnosis"), F.count("*").alias("patients"), F.avg(is_right.cast("int")).alias("accuracy")
+        or_all("label").alias("diagnosis"),
+        F.count("*").alias("patients"),
+        F.avg(is_right.cast("int")).alias("accuracy"),
     )
     return labels.drop("label")

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from variantlake.functions.text import ColumnOrName, or_zero
+from variantlake.functions.text import ColumnOrName
+from variantlake.sources.scratch import stage_measuring
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -14,7 +15,23 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     The optimiser pastes a plain column's expression into every later filter that mentions it. It
     can't do that with the output of a generator.
     """
-    return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    added = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return frame.select("*", F.inline(F.array(added)))
+
+
+def lookup_side(aggregate: DataFrame) -> DataFrame:
+    """Prepare a one-row-per-key aggregate for a join with rows in which one key may be very frequent.
+
+    Spark splits a hot partition over many tasks only if both sides of the join come straight from a
+    shuffle. It would join an aggregate where it lies, so this hides how its rows are partitioned.
+    A staged table needs no such help.
+    """
+    return aggregate.select(F.inline(F.array(F.struct(*aggregate.columns))))
+
+
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Partition by key over all shuffle partitions, for rows that cost far more than their size suggests."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -34,56 +51,34 @@ def _one_per_key(
     return frame.groupBy(*key).agg(pick(F.struct(*rest), F.struct(*order)).alias("_row")).select(*key, "_row.*")
 
 
-def with_sum_before(
-    frame: DataFrame, name: str, value: ColumnOrName, key: Sequence[str], order: ColumnOrName, block: Column
-) -> DataFrame:
-    """Add the sum of `value` over the earlier rows of the same key. See `_running` for `block`."""
-    summed = _running(frame, F.sum, value, key, order, block)
-    return summed.select(*frame.columns, (or_zero("_earlier_blocks") + or_zero("_own_block")).alias(name))
-
-
-def with_previous(frame: DataFrame, name: str, key: Sequence[str], order: ColumnOrName, block: Column) -> DataFrame:
-    """Add the `order` value of the row just before, within the same key. See `_running` for `block`."""
-    lagged = _running(frame, F.max, order, key, order, block)
-    return lagged.select(*frame.columns, F.coalesce("_own_block", "_earlier_blocks").alias(name))
-
-
-def _running(
-    frame: DataFrame,
-    aggregate: Callable[[ColumnOrName], Column],
-    value: ColumnOrName,
-    key: Sequence[str],
-    order: ColumnOrName,
-    block: Column,
-) -> DataFrame:
-    """A running aggregate in two levels, so that no window has to sort all the rows of one key.
+def with_previous(frame: DataFrame, name: str, key: Sequence[str], order: str, block: Column) -> DataFrame:
+    """Add the `order` value of the row just before within the same key, without sorting a whole key in one task.
 
-    `block` cuts the order into ranges and never falls as the order rises. One window runs within
-    each block, and another over one total per block.
+    `block` cuts the order into ranges, and never falls as the order rises. One window runs within
+    each block, and another over the blocks' last values. `frame` is read twice.
     """
-    frame = frame.withColumn("_block", block)
-    within = Window.partitionBy(*key, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = frame.groupBy(*key, "_block").agg(aggregate(value).alias("_total"))
-    carried = totals.select(*key, "_block", aggregate("_total").over(across).alias("_earlier_blocks"))
-    return frame.join(carried, [*key, "_block"]).withColumn("_own_block", aggregate(value).over(within))
+    blocked = frame.withColumn("_block", block)
+    ends = blocked.groupBy(*key, "_block").agg(F.max(order).alias("_end"))
+    carried = ends.withColumn("_end", F.lag("_end").over(Window.partitionBy(*key).orderBy("_block")))
+    within_block = F.lag(order).over(Window.partitionBy(*key, "_block").orderBy(order))
+    return blocked.join(carried, [*key, "_block"]).select(*frame.columns, F.coalesce(within_block, "_end").alias(name))
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], salt_by: str, rows_per_salt: int = 500
+    left: DataFrame, right: DataFrame, key: Sequence[str], salt_by: str, rows_per_salt: int = 200
 ) -> DataFrame:
     """An inner join for keys that repeat on both sides. `left` is read twice.
 
-    Adaptive execution splits a partition only if its input is large, but here a small input can give
-    a large output. So a frequent key's left rows are dealt out by `salt_by`, and its right rows copied.
+    Spark splits a partition only if its input is large, but here a small input can give a large
+    output. So a frequent key's left rows are dealt out by `salt_by`, and its right rows are copied.
     """
     key = list(key)
-    needed = F.ceil(F.count("*") / rows_per_salt).cast("int")
-    frequent = left.groupBy(*key).agg(needed.alias("_salts")).where(F.col("_salts") > 1)
+    needed = left.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+    frequent, counts = stage_measuring(needed.where(F.col("_salts") > 1), keys=F.count("*"))
+    if not counts["keys"]:
+        return left.join(right, key)
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = left.join(frequent, key, "left").select(*left.columns, F.pmod(F.hash(salt_by), salts).alias("_salt"))
-    copied = right.join(frequent, key, "left").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(partitions, *key, "_salt").join(copied, [*key, "_salt"]).drop("_salt")
+    own_salt, every_salt = F.pmod(F.hash(salt_by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = left.join(frequent, key, "left").select(*left.columns, own_salt.alias("_salt"))
+    copied = right.join(frequent, key, "left").select(*right.columns, every_salt.alias("_salt"))
+    return spread(dealt, *key, "_salt").join(copied.hint("merge"), [*key, "_salt"]).drop("_salt")

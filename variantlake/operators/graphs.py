@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from variantlake.operators.frames import lookup_side
 from variantlake.sources.scratch import stage, stage_measuring
 
 _JUMPS_PER_PASS = 3
@@ -115,7 +116,9 @@ def _walk_in_tasks(nodes: DataFrame) -> DataFrame:
 
 def _walk_by_doubling(nodes: DataFrame) -> DataFrame:
     """Knowing the first n steps and where n steps lead from any node gives the first 2n."""
-    visited = nodes.where(F.col("node") == F.col("start")).select("chain", "node", F.lit(1).cast("bigint").alias("step"))
+    visited = nodes.where(F.col("node") == F.col("start")).select(
+        "chain", "node", F.lit(1).cast("bigint").alias("step")
+    )
     jumps = nodes.where(F.isnotnull("link")).select("chain", "node", "link")
     stride = 1
     while True:
@@ -183,7 +186,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("scope", "node").agg(F.min(F.least("node", "root")).alias("lowest"))
-    return links.join(lowest, ["scope", "node"])
+    return links.join(lookup_side(lowest), ["scope", "node"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:

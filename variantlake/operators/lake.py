@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from variantlake.functions.ids import patient_of
 from variantlake.functions.maf import LAKE_COLUMNS, NUMBER_COLUMNS, number_of
-from variantlake.functions.text import ascii_lower, let, non_empty, or_none, or_zero
-from variantlake.functions.variants import VARIANT_COLUMNS, has_variant, variant
+from variantlake.functions.text import ascii_lower, non_empty, or_none, or_zero
+from variantlake.functions.variants import NORMAL, TUMOR, VARIANT_COLUMNS, has_variant, sample_id, variant
 from variantlake.operators.charts import chart_counts
 from variantlake.operators.frames import with_previous
-from variantlake.operators.maf_files import explode_rows, select_columns
+from variantlake.operators.maf_files import select_columns
 from variantlake.operators.raw_zone import FILE
 from variantlake.sources.scratch import stage
 
-TUMOR = "tumor_sample_barcode"
-NORMAL = "matched_norm_sample_barcode"
-
 # Parquet and Spark both break down on tables much wider than this.
 MAX_WIDE_COLUMNS = 10_000
 _WIDE_KEY = [*FILE, "row_no"]
@@ -26,7 +23,7 @@ _WIDE_KEY = [*FILE, "row_no"]
 
 def typed_variants(files: DataFrame, *keep: str) -> DataFrame:
     """The rows of opened files under the lake's columns: empty fields are null, and numbers are numbers."""
-    rows = select_columns(files, [*FILE, *keep], LAKE_COLUMNS)
+    rows = select_columns(files, [*FILE, *keep], [name.lower() for name in LAKE_COLUMNS])
     return rows.withColumns(
         {name.lower(): (number_of if name in NUMBER_COLUMNS else non_empty)(name.lower()) for name in LAKE_COLUMNS}
     )
@@ -68,18 +65,9 @@ def wide_table(files: DataFrame, columns: list[str]) -> DataFrame:
     A name is percent-encoded where Parquet couldn't hold it or tell it from another. The column's
     metadata keeps it as `delivered_as`.
     """
-    places = let(
-        F.transform("names", lambda name: ascii_lower(name)),
-        lambda names: F.transform(
-            F.lit(columns).cast("array<string>"), lambda name: F.array_position(names, name).cast("int") - 1
-        ),
-    )
-    rows = explode_rows(files.withColumn("places", places), [*FILE, "places"])
-    values = [
-        F.expr(f"nullif(get(fields, places[{at}]), '')").alias(_stored_name(name), metadata={"delivered_as": name})
-        for at, name in enumerate(columns)
-    ]
-    return rows.select(*_WIDE_KEY, *values)
+    aliases = [_stored_name(name) for name in columns]
+    values = [non_empty(alias).alias(alias, metadata={"delivered_as": name}) for alias, name in zip(aliases, columns)]
+    return select_columns(files, FILE, columns, aliases).select(*_WIDE_KEY, *values)
 
 
 def _stored_name(name: str) -> str:
@@ -92,16 +80,19 @@ def wide_profile(table: DataFrame) -> DataFrame:
     columns = [field for field in table.schema if "delivered_as" in field.metadata]
     names = F.lit([field.metadata["delivered_as"] for field in columns]).cast("array<string>")
     values = F.array(*(field.name for field in columns)).cast("array<string>")
+    cells = table.select(*FILE, F.posexplode(values).alias("at", "value"))
+    profile = {
+        "row_count": F.sum("count"),
+        "filled_count": F.sum(F.when(F.isnull("value"), 0).otherwise(F.col("count"))),
+        "distinct_count": F.count("value"),
+        "max_value": F.max("value"),
+    }
     return (
-        table.select(*FILE, F.posexplode(values).alias("at", "value"))
+        cells.groupBy(*FILE, "at", "value")
+        .count()
         .groupBy(*FILE, "at")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count("value").alias("filled_count"),
-            F.count_distinct("value").alias("distinct_count"),
-            F.max("value").alias("max_value"),
-        )
-        .select(*FILE, F.get(names, F.col("at")).alias("column_name"), "row_count", "filled_count", "distinct_count", "max_value")
+        .agg(*(aggregate.alias(name) for name, aggregate in profile.items()))
+        .select(*FILE, F.get(names, "at").alias("column_name"), *profile)
     )
 
 
@@ -140,7 +131,8 @@ def samples_table(calls: DataFrame) -> DataFrame:
 
 def patients_table(calls: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every sequenced patient with what `patient_profiles` knows of it."""
-    patients = barcodes(calls).groupBy(patient_of("sample_id").alias("patient_id")).agg(F.count("*").alias("sample_count"))
+    samples = barcodes(calls).withColumn("patient_id", patient_of("sample_id"))
+    patients = samples.groupBy("patient_id").agg(F.count("*").alias("sample_count"))
     return patients.join(profiles, "patient_id", "left").select(
         "patient_id", "sample_count", *chart_counts(), "gender", "diagnosis", "onset_age"
     )
@@ -186,7 +178,8 @@ def snapshot_history(calls: DataFrame) -> DataFrame:
     additions = deliveries.select("ingest_id", "loaded_at", "rows")
     for name, (frame, key) in things.items():
         first_seen = frame.groupBy(*key).agg(F.min("ingest_id").alias("ingest_id"))
-        additions = additions.unionByName(first_seen.select("ingest_id", F.lit(1).alias(name)), allowMissingColumns=True)
+        counted = first_seen.select("ingest_id", F.lit(1).alias(name))
+        additions = additions.unionByName(counted, allowMissingColumns=True)
     loads = additions.groupBy("ingest_id").agg(
         F.max("loaded_at").alias("loaded_at"), *(or_zero(F.sum(name)).alias(name) for name in ("rows", *things))
     )
@@ -203,10 +196,8 @@ def variant_rows(calls: DataFrame, *keep: Column | str) -> DataFrame:
 
 def redelivery_changes(calls: DataFrame) -> DataFrame:
     """The variants that each sample gained or lost from one of its files to the next."""
-    sample_id = F.col(TUMOR).alias("sample_id")
-    versions = stage(
-        calls.groupBy(sample_id, "maf_id").agg(F.struct(F.max("received_at").alias("at"), "maf_id").alias("version"))
-    )
+    version = F.struct(F.max("received_at").alias("at"), "maf_id")
+    versions = stage(calls.groupBy(sample_id(), "maf_id").agg(version.alias("version")))
     day = F.floor(F.unix_seconds("version.at") / 86_400)
     steps = with_previous(versions, "previous", ["sample_id"], "version", day).where(F.isnotnull("previous"))
     # A step from one version to the next looks at the rows of both.
@@ -220,7 +211,7 @@ def redelivery_changes(calls: DataFrame) -> DataFrame:
     )
     is_next = F.col("maf_id") == F.col("next_maf_id")
     return (
-        variant_rows(calls, sample_id, "maf_id")
+        variant_rows(calls, sample_id(), "maf_id")
         .join(sides, ["sample_id", "maf_id"])
         .groupBy("sample_id", "next_maf_id", *VARIANT_COLUMNS, "previous_maf_id")
         .agg(F.bool_or(is_next).alias("in_next"), F.bool_or(~is_next).alias("in_previous"))

@@ -1,43 +1,54 @@
 """From whole MAF files to rows, each file under its own header.
 
-A file arrives as one binary cell, so it is at most 1 GiB or so, and is checked and cut into rows
-where it is read. Nothing here shuffles.
+A file arrives as one binary cell, which bounds its size, and is checked and cut into rows where it
+is read. Nothing here shuffles.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.maf import NORMAL_BARCODE, TUMOR_BARCODE, fields_of, records_of
-from variantlake.functions.text import ColumnOrName, ascii_lower, let, or_empty, trimmed
+from variantlake.functions.text import ascii_lower, let, or_empty, place_of, trimmed
 from variantlake.operators.frames import evaluate_once
 
 
-def open_files(files: DataFrame, content: ColumnOrName) -> DataFrame:
-    """Add what a file's bytes hold.
+def open_files(files: DataFrame, content: str) -> DataFrame:
+    """Add what the bytes in a column hold.
 
-    `header` has the names as read and `names` the trimmed ones; `header_is_text` tells whether they
-    were UTF-8. `tumor_at` and `normal_at` are the barcode columns' places from 0, or -1. `rows` has
-    the remaining records, not yet cut into fields.
+    `header` has the names as read and `names` the trimmed ones. `header_is_text` and `is_text` tell
+    whether the header and the whole file are UTF-8. `tumor_at` and `normal_at` are the places of the
+    barcode columns. `rows` has the remaining records, not yet cut into fields.
     """
+    checked = files.withColumn("is_text", F.is_valid_utf8(F.col(content).cast("string")))
+    opened = evaluate_once(checked, records=_records(content)).select(*checked.columns, *_header_and_rows())
+    return opened.select("*", *_header_facts())
+
+
+@cache
+def _records(content: str) -> Column:
+    return records_of(content, "is_text")
+
+
+@cache
+def _header_and_rows() -> tuple[Column, ...]:
     first = F.get("records", 0)
-    opened = evaluate_once(files, records=records_of(content)).select(
-        *files.columns,
+    return (
         or_empty(fields_of(first)).alias("header"),
         F.coalesce(F.is_valid_utf8(first), F.lit(True)).alias("header_is_text"),
-        F.slice("records", 2, F.size("records")).alias("rows"),
-    )
-    return opened.select(
-        "*",
-        F.transform("header", lambda name: trimmed(name)).alias("names"),
-        _place_of("header", TUMOR_BARCODE).alias("tumor_at"),
-        _place_of("header", NORMAL_BARCODE).alias("normal_at"),
+        F.slice("records", 2, F.array_size("records")).alias("rows"),
     )
 
 
-def _place_of(names: ColumnOrName, name: str | Column) -> Column:
-    return F.array_position(names, name).cast("int") - 1
+@cache
+def _header_facts() -> tuple[Column, ...]:
+    return (
+        F.transform("header", trimmed).alias("names"),
+        place_of("header", TUMOR_BARCODE).alias("tumor_at"),
+        place_of("header", NORMAL_BARCODE).alias("normal_at"),
+    )
 
 
 def has_barcode_columns() -> Column:
@@ -49,19 +60,22 @@ def with_barcodes(opened: DataFrame) -> DataFrame:
 
     Both are null if any row is ragged or isn't UTF-8.
     """
+    samples = F.array_distinct(F.transform(F.array_distinct("barcodes"), trimmed))
+    return evaluate_once(evaluate_once(opened, barcodes=_barcodes()), samples=samples)
+
 
-    def barcodes_of(row: Column) -> Column:
+@cache
+def _barcodes() -> Column:
+    def of_row(row: Column) -> Column:
         return let(
             fields_of(row),
             lambda fields: F.when(
-                (F.size(fields) == F.size("header")) & F.is_valid_utf8(row),
-                F.array(F.get(fields, F.col("tumor_at")), F.get(fields, F.col("normal_at"))),
+                (F.size(fields) == F.size("header")) & (F.col("is_text") | F.is_valid_utf8(row)),
+                F.array(F.get(fields, "tumor_at"), F.get(fields, "normal_at")),
             ),
         )
 
-    checked = evaluate_once(opened, barcodes=F.flatten(F.transform("rows", barcodes_of)))
-    samples = F.array_distinct(F.transform(F.array_distinct("barcodes"), lambda barcode: trimmed(barcode)))
-    return evaluate_once(checked, samples=samples)
+    return F.flatten(F.transform("rows", of_row))
 
 
 def explode_rows(opened: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -71,17 +85,18 @@ def explode_rows(opened: DataFrame, keep: Sequence[str]) -> DataFrame:
     return rows.select(*keep, row_no.alias("row_no"), "record", fields_of("record").alias("fields"))
 
 
-def select_columns(opened: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The rows of the opened files, with these columns named in lower case.
+def select_columns(
+    opened: DataFrame, keep: Sequence[str], columns: Sequence[str], aliases: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of the opened files with these columns, given in ASCII lower case, under their aliases if any.
 
     A column takes the leftmost field whose trimmed name matches in any ASCII case, and is null for
     a file without one. Names are looked up once per file.
     """
-    wanted = [name.lower() for name in columns]
     places = let(
-        F.transform("names", lambda name: ascii_lower(name)),
-        lambda names: F.transform(F.lit(wanted), lambda name: _place_of(names, name)),
+        F.transform("names", ascii_lower),
+        lambda names: F.transform(F.lit(list(columns)).cast("array<string>"), lambda name: place_of(names, name)),
     )
     rows = explode_rows(opened.withColumn("places", places), [*keep, "places"])
-    picked = [F.expr(f"get(fields, places[{at}])").alias(name) for at, name in enumerate(wanted)]
+    picked = [F.expr(f"get(fields, places[{at}])").alias(name) for at, name in enumerate(aliases or columns)]
     return rows.select(*keep, "row_no", *picked)

@@ -5,6 +5,7 @@ transfer is a binary file beside a JSON envelope that holds its name and sidecar
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from variantlake.functions.json_shapes import FLAG, TEXT, Required, is_complete,
 from variantlake.functions.text import ColumnOrName, content_hash, let, or_empty
 from variantlake.operators.frames import evaluate_once
 from variantlake.operators.sites import with_settings
+from variantlake.operators.transactions import part_as_transaction
 
 TASK_LIFETIME_SECONDS = 60
 
@@ -46,14 +48,9 @@ def is_expired() -> Column:
     return delay_micros() > F.col("ttl_seconds").cast("bigint") * 1_000_000
 
 
-def task_items(tasks: DataFrame, facts: Sequence[str] = (), discard_expired: bool = True) -> DataFrame:
-    """One row per item of each delivery, numbered by `item_no`.
-
-    A Fhir item has its `entries` of the exchanged types with the wanted facts, `entry_count` and
-    `is_transaction`. A Maf item has `meta`, `suggested_name`, `object_key` and the decoded
-    `payload`, which is null for bad base64. A delivery that is expired or malformed gives a single
-    row with item_no 0 and that word as `refusal`.
-    """
+@cache
+def _opened_items(facts: tuple[str, ...], kind: str | None) -> Column:
+    """The items of a task's body, or null if it is malformed. A body without the wanted kind isn't looked into."""
 
     def open_item(item: Column) -> Column:
         is_maf = (item["kind"] == "Maf") & is_complete(item["meta"], SIDECAR) & F.isnotnull(item["bytes_b64"])
@@ -67,13 +64,30 @@ def task_items(tasks: DataFrame, facts: Sequence[str] = (), discard_expired: boo
     def if_well_formed(items: Column) -> Column:
         return F.when(F.forall(items, lambda item: F.isnotnull(item["bundle"]) | F.isnotnull(item["file"])), items)
 
+    body = parse("body", _TASK_BODY)
+    if kind:
+        body = let(body, lambda items: F.when(F.array_contains(items["kind"], kind), items))
+    return let(F.transform(body, open_item), if_well_formed)
+
+
+def task_items(
+    tasks: DataFrame, facts: Sequence[str] = (), kind: str | None = None, discard_expired: bool = True
+) -> DataFrame:
+    """One row per item of each delivery, numbered by `item_no`; or just the items of one kind.
+
+    A Fhir item has its `entries` of the exchanged types with the wanted facts, `entry_count` and
+    `is_transaction`. A Maf item has `meta`, `suggested_name`, `object_key` and the decoded
+    `payload`, which is null for bad base64. A delivery that is expired or malformed gives a single
+    row of no kind, with item_no 0 and that word as `refusal`.
+    """
     discarded = is_expired() if discard_expired else F.lit(False)
-    items = let(F.transform(parse("body", _TASK_BODY), open_item), if_well_formed)
-    opened = evaluate_once(tasks, items=F.when(~discarded, items))
+    opened = evaluate_once(tasks, items=F.when(~discarded, _opened_items(tuple(facts), kind)))
     delivery = [name for name in tasks.columns if name != "body"]
     rows = opened.where(F.isnull("items") | (F.size("items") > 0)).select(
         *delivery, F.posexplode_outer("items").alias("position", "item")
     )
+    if kind:
+        rows = rows.where(F.col("item.kind") == kind)
     entries = exchanged(F.col("item.bundle.entries"))
     name = F.coalesce("item.file.suggested_name", F.concat("item.file.meta.maf_id", F.lit(".maf")))
     return rows.select(
@@ -185,9 +199,9 @@ def file_transfers(files: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def bundle_tasks(bundles: DataFrame, sites: DataFrame) -> DataFrame:
-    """A task for each whole bundle. Clinical data takes the task lane at every site."""
-    task_id = F.concat_ws("-", "partner_id", F.lit("bundle"), "bundle_id")
-    body = F.concat(F.lit('[{"kind":"Fhir","bundle":'), "bundle_json", F.lit("}]"))
+    """A task for each bundle, or for each part of an outsize one. Clinical data takes this lane at every site."""
+    task_id = F.concat_ws("-", "partner_id", F.lit("bundle"), "bundle_id", "part_no")
+    body = F.concat(F.lit('[{"kind":"Fhir","bundle":'), part_as_transaction(), F.lit("}]"))
     return _addressed(bundles, sites).select(*_task_columns(F.xxhash64(task_id), task_id, F.current_timestamp(), body))
 
 

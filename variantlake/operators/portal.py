@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.functions.ids import is_sample_id, patient_of
-from variantlake.functions.maf import LAKE_COLUMNS, quoted
+from variantlake.functions.maf import LAKE_COLUMNS, record_of
 from variantlake.functions.text import ColumnOrName, column
-from variantlake.operators.frames import evaluate_once
-from variantlake.operators.lake import TUMOR, barcodes
+from variantlake.functions.variants import TUMOR
+from variantlake.operators.frames import evaluate_once, spread
+from variantlake.operators.lake import barcodes
 from variantlake.operators.raw_zone import FILE
 
 PATIENT_FILE = "data_clinical_patient.txt"
@@ -96,7 +97,7 @@ def _plain_name() -> Column:
 
 def descriptor_files(files: DataFrame, study: Study) -> DataFrame:
     """The four descriptors of each stored file's package."""
-    return _as_files(files, FILE, _named(study.descriptors(_plain_name())))
+    return _as_files(spread(files, *FILE), FILE, _named(study.descriptors(_plain_name())))
 
 
 def package_files(files: DataFrame, study: Study) -> DataFrame:
@@ -105,7 +106,7 @@ def package_files(files: DataFrame, study: Study) -> DataFrame:
     def clinical_file(name: str, lines: Column) -> Column:
         return F.concat_ws("\n", F.lit(HEADERS[name]), F.sort_array(F.array_distinct(lines)), F.lit(""))
 
-    listed = evaluate_once(files, listed=F.filter("samples", lambda sample: _is_listable(sample)))
+    listed = evaluate_once(files, listed=F.filter("samples", _is_listable))
     patients = F.transform("listed", lambda sample: F.concat_ws("\t", patient_of(sample), F.lit(DEFAULT_DIAGNOSIS)))
     samples = F.transform("listed", lambda sample: F.concat_ws("\t", sample, patient_of(sample)))
     texts = {
@@ -133,17 +134,20 @@ def study_lines(samples: DataFrame, calls: DataFrame, diagnoses: DataFrame) -> d
     """The data lines of the study's three data files, by file name."""
     diagnosis = F.coalesce(F.regexp_replace("diagnosis", r"[\t\r\n]", " "), F.lit(DEFAULT_DIAGNOSIS))
     patients = samples.select("patient_id").distinct().join(diagnoses, "patient_id", "left")
-    fields = F.array(*(F.coalesce(F.col(name.lower()).cast("string"), F.lit("")) for name in LAKE_COLUMNS))
-    record = F.array_join(F.transform(fields, lambda field: quoted(field)), "\t")
-    # A first field that starts with "#" would turn its row into a comment, unless it is quoted.
-    record = F.regexp_replace(record, r"\A(#[^\t]*)", '"$1"')
     return {
         PATIENT_FILE: patients.select(F.concat_ws("\t", "patient_id", diagnosis)),
         SAMPLE_FILE: samples.select(F.concat_ws("\t", "sample_id", "patient_id")),
-        MUTATION_FILE: calls.where(_is_listable(TUMOR)).select(record),
+        MUTATION_FILE: calls.where(_is_listable(TUMOR)).select(_mutation_record()),
     }
 
 
+def _mutation_record() -> Column:
+    fields = [F.coalesce(F.col(name.lower()).cast("string"), F.lit("")) for name in LAKE_COLUMNS]
+    record = record_of(F.array(*fields))
+    # A first field that starts with "#" would turn its row into a comment, unless it is quoted.
+    return F.when(fields[0].startswith("#"), F.regexp_replace(record, r"\A(#[^\t]*)", '"$1"')).otherwise(record)
+
+
 def study_descriptors(spark: SparkSession, study: Study) -> DataFrame:
     """The four descriptors of a study that covers the whole lake."""
     return _as_files(spark.range(1, numPartitions=1), [], _named(study.descriptors(F.lit(MUTATION_FILE))))

@@ -7,7 +7,7 @@ from variantlake.functions.codecs import to_base64
 from variantlake.functions.crypto import hmac_key, hmac_sha256, siv_decrypt, siv_encrypt, with_siv_key
 from variantlake.functions.ids import patient_of, suffix_of, with_patient
 from variantlake.functions.text import first_where, or_empty, sorted_list
-from variantlake.operators.frames import evaluate_once, last_per_key
+from variantlake.operators.frames import evaluate_once, last_per_key, lookup_side, spread
 
 SITE_ID = ["partner_id", "local_id"]
 
@@ -33,7 +33,8 @@ def current_pairs(pairs: DataFrame) -> DataFrame:
 
 def pseudonym_map(replies: DataFrame) -> DataFrame:
     """One row per site and local id, with its current `pseudonym`."""
-    return current_pairs(pivot_replies(replies)).select(*SITE_ID, F.col("crypto_id").alias("pseudonym"))
+    current = current_pairs(pivot_replies(replies))
+    return lookup_side(current.select(*SITE_ID, F.col("crypto_id").alias("pseudonym")))
 
 
 def conflicts(replies: DataFrame) -> DataFrame:
@@ -118,7 +119,8 @@ def _reversible_keys(secrets: DataFrame) -> DataFrame:
 def encrypt(ids: DataFrame, secrets: DataFrame) -> DataFrame:
     """Add `pseudonym`, each local id sealed with AES-SIV under its site's `secret`, in hex."""
     sealed = F.lower(F.hex(siv_encrypt(F.col("siv_key"), "local_id")))
-    return ids.join(_reversible_keys(secrets), "partner_id").select(*ids.columns, sealed.alias("pseudonym"))
+    keyed_ids = spread(ids, "local_id").join(_reversible_keys(secrets), "partner_id")
+    return keyed_ids.select(*ids.columns, sealed.alias("pseudonym"))
 
 
 def recover(pseudonyms: DataFrame, secrets: DataFrame) -> DataFrame:

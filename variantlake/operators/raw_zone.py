@@ -1,6 +1,6 @@
 """Reading the raw zone: its mutation files, their sidecars, and how well the two agree."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.codecs import decompress
@@ -14,8 +14,8 @@ from variantlake.functions.ids import (
     patient_of,
     sidecar_maf_id,
 )
-from variantlake.functions.text import content_hash, has_repeats, or_false
-from variantlake.operators.frames import evaluate_once
+from variantlake.functions.text import content_hash, has_repeats
+from variantlake.operators.frames import evaluate_once, first_per_key
 from variantlake.operators.maf_files import has_barcode_columns, open_files, with_barcodes
 from variantlake.operators.messages import listed_samples, read_sidecar
 from variantlake.sources.scratch import stage
@@ -24,14 +24,16 @@ FILE = ["partner_id", "maf_id"]
 
 
 def open_payloads(payloads: DataFrame, compressed: Column) -> DataFrame:
-    """Decompress and open each `content`, and add whether it is `readable`.
-
-    It is if it inflates in full, is UTF-8, and has both barcode columns, no name twice and no ragged row.
-    """
-    inflated = decompress(payloads, compressed)
-    opened = open_files(inflated.withColumn("is_text", F.is_valid_utf8(F.col("content").cast("string"))), "content")
-    readable = F.col("is_text") & has_barcode_columns() & ~has_repeats("names") & F.isnotnull("samples")
-    return with_barcodes(opened).withColumn("readable", or_false(readable))
+    """Decompress and open each `content`. Adds whether it is `readable`, and if not, the `reason`."""
+    reason = (
+        F.when(F.isnull("is_text"), "bad_zstd")
+        .when(~F.col("is_text"), "bad_utf8")
+        .when(~has_barcode_columns(), "no_barcode_columns")
+        .when(has_repeats("names"), "repeated_column")
+        .when(F.isnull("samples"), "ragged_row")
+    )
+    opened = with_barcodes(open_files(decompress(payloads, compressed), "content"))
+    return evaluate_once(opened, reason=reason).withColumn("readable", F.isnull("reason"))
 
 
 def maf_objects(objects: DataFrame) -> DataFrame:
@@ -45,32 +47,42 @@ def open_objects(objects: DataFrame) -> DataFrame:
     return open_payloads(maf_objects(objects), ~F.col("object_key").endswith(".maf"))
 
 
+def _keys_by_file(objects: DataFrame) -> DataFrame:
+    """The `keys` of each partner_id and maf_id: at most three, one for each extension."""
+    return maf_objects(objects).groupBy(*FILE).agg(F.collect_list("object_key").alias("keys"))
+
+
+def _objects_of(files: DataFrame, objects: DataFrame) -> DataFrame:
+    return objects.join(stage(files.select(F.explode("keys").alias("object_key"))), "object_key", "left_semi")
+
+
+def describe_stored(opened: DataFrame, *facts: str) -> DataFrame:
+    """Some small columns of each stored file. Of a file's opened objects, the lowest readable key counts."""
+    return first_per_key(opened.where("readable").select(*FILE, "object_key", *facts), FILE, ["object_key"])
+
+
 def stored_files(objects: DataFrame) -> DataFrame:
-    """The readable MAF objects, opened, one for each partner_id and maf_id.
+    """The stored files with all their content, opened.
 
-    A file may lie in the zone under up to three extensions, and then the lowest readable key counts.
-    Such twins are found from the keys alone, so that the contents of the rest are not shuffled.
+    The few files that lie in the zone under several extensions are found from the keys and sorted
+    out first, so that no content has to be shuffled.
     """
-    keys = maf_objects(objects).groupBy(*FILE).agg(F.collect_list("object_key").alias("keys"))
-    twins = keys.where(F.size("keys") > 1).select(F.explode("keys").alias("object_key"))
+    twins = _keys_by_file(objects).where(F.size("keys") > 1)
     if not twins.isEmpty():
-        readable = open_objects(objects.join(stage(twins), "object_key", "left_semi")).where("readable")
-        ranked = readable.select("object_key", F.min("object_key").over(Window.partitionBy(*FILE)).alias("lowest"))
-        spare = stage(ranked.where(F.col("object_key") != F.col("lowest")).select("object_key"))
+        copies = stage(open_objects(_objects_of(twins, objects)).select(*FILE, "object_key", "readable"))
+        spare = stage(copies.join(describe_stored(copies), "object_key", "left_anti").select("object_key"))
         objects = objects.join(spare, "object_key", "left_anti")
     return open_objects(objects).where("readable")
 
 
-def unreadable_files(objects: DataFrame) -> DataFrame:
-    """The MAF objects that can't be loaded, each with the reason. Their bytes stay in the zone."""
-    reason = (
-        F.when(F.isnull("is_text"), "bad_zstd")
-        .when(~F.col("is_text"), "bad_utf8")
-        .when(~has_barcode_columns(), "no_barcode_columns")
-        .when(has_repeats("names"), "repeated_column")
-        .otherwise("ragged_row")
-    )
-    return open_objects(objects).where(~F.col("readable")).select("object_key", *FILE, reason.alias("reason"))
+def unreadable_files(objects: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The MAF objects that can't be read, with the reason. Their bytes stay in the zone.
+
+    A file's only object was readable if the file is among the `loaded` rows, and isn't opened again.
+    """
+    files = _keys_by_file(objects).join(loaded.groupBy(*FILE).count(), FILE, "left")
+    doubtful = open_objects(_objects_of(files.where(F.isnull("count") | (F.size("keys") > 1)), objects))
+    return doubtful.where(~F.col("readable")).select("object_key", *FILE, "reason")
 
 
 def sidecars(objects: DataFrame) -> DataFrame:
@@ -113,7 +125,7 @@ def sample_index(read_sidecars: DataFrame) -> DataFrame:
 
 def reconcile(objects: DataFrame) -> DataFrame:
     """Set the samples in each stored file against those that its sidecar lists."""
-    actual = stored_files(objects).select(*FILE, F.array_remove("samples", "").alias("actual"))
+    actual = describe_stored(open_objects(objects), "samples").withColumn("actual", F.array_remove("samples", ""))
     listed = (
         sidecars(objects)
         .where(F.isnotnull("sidecar"))

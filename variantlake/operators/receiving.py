@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from variantlake.functions.ids import SIDECAR_FOLDER, sidecar_key
 from variantlake.functions.text import content_hash
-from variantlake.operators.frames import first_per_key
+from variantlake.operators.charts import is_patient
+from variantlake.operators.frames import first_per_key, lookup_side
+from variantlake.session import together
 from variantlake.sources.scratch import stage, stage_measuring
 
 PUT_ID = ["source", "source_id", "item_no"]
@@ -48,17 +50,19 @@ def admit(puts: DataFrame, zone: DataFrame) -> DataFrame:
     arrival = F.struct("received_at", (F.col("source") == "socket").alias("is_socket"), "source_id", "item_no")
     claims = puts.select(*PUT_ID, "object_key", "sidecar_key", arrival.alias("arrival"))
     asked = claims.select(F.explode(F.array("object_key", "sidecar_key")).alias("object_key"))
-    taken = stage(zone.select("object_key").join(asked, "object_key", "left_semi"))
-    files, counts = stage_measuring(
-        first_per_key(claims, ["object_key"], ["arrival"]).join(taken, "object_key", "left_anti"),
-        among_sidecars=F.count_if(F.col("object_key").startswith(SIDECAR_FOLDER)),
+    among_sidecars = F.count_if(F.col("object_key").startswith(SIDECAR_FOLDER))
+    taken, (firsts, counts) = together(
+        puts.sparkSession,
+        lambda: stage(zone.select("object_key").join(lookup_side(asked.distinct()), "object_key", "left_semi")),
+        lambda: stage_measuring(first_per_key(claims, ["object_key"], ["arrival"]), among_sidecars=among_sidecars),
     )
+    files = firsts.join(taken, "object_key", "left_anti")
     if counts["among_sidecars"]:
         files = _yield_to_earlier_sidecars(files)
         taken = taken.union(files.select("object_key"))
     sidecars = _first_sidecars(files).join(taken.toDF("sidecar_key"), "sidecar_key", "left_anti")
-    stores_sidecar = F.col("arrival").eqNullSafe(F.col("sidecar_arrival"))
-    return stage(files.join(sidecars, "sidecar_key", "left").select(*PUT_ID, stores_sidecar.alias("stores_sidecar")))
+    stores_sidecar = F.col("arrival").eqNullSafe(F.col("sidecar_arrival")).alias("stores_sidecar")
+    return stage(files.join(lookup_side(sidecars), "sidecar_key", "left").select(*PUT_ID, stores_sidecar))
 
 
 def _first_sidecars(files: DataFrame) -> DataFrame:
@@ -142,3 +146,24 @@ def clinical_writes(items: DataFrame) -> DataFrame:
         F.col("delivery_id").alias("source_id"),
         "item_no",
     )
+
+
+def write_conflicts(items: DataFrame) -> DataFrame:
+    """The resources that valid transactions put from several senders, or for several patients.
+
+    Whose a version is shows in a Patient's identifiers and in a dependent's subject. Versions that name
+    nobody contradict nothing.
+    """
+    entries = items.where("is_transaction").select("sender", "received_at", F.inline("entries"))
+    identifiers = F.sort_array(F.array_distinct("resource.identifiers"))
+    owner = F.when(is_patient(), identifiers).otherwise(F.array_compact(F.array("resource.subject")))
+    versions = entries.groupBy(
+        "resource_type", F.col("resource.id").alias("resource_id"), "sender", owner.alias("owner")
+    ).agg(F.count("*").alias("puts"), F.max("received_at").alias("received_at"))
+    resources = versions.groupBy("resource_type", "resource_id").agg(
+        F.count_distinct(F.when(F.size("owner") > 0, F.col("owner"))).alias("owner_count"),
+        F.count_distinct("sender").alias("sender_count"),
+        F.sum("puts").alias("put_count"),
+        F.max("received_at").alias("last_received_at"),
+    )
+    return resources.where(F.greatest("owner_count", "sender_count") > 1)

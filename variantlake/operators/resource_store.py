@@ -29,7 +29,7 @@ class ResourceStore:
 
     def upsert(self, writes: DataFrame) -> None:
         """Log the writes that aren't logged yet, so that merging the same messages again changes nothing."""
-        self.log.append_new(writes, [*_WRITER, *self.key])
+        self.log.append_unseen(writes, [*_WRITER, *self.key])
 
     def upsert_batch(self, writes: DataFrame, batch: str) -> None:
         """Log the writes of a micro-batch, unless that batch was logged before."""

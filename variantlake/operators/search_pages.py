@@ -4,6 +4,7 @@ A page is one row and its entries stay in that row, so only the pseudonym lookup
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,12 @@ _LEAK_FACTS = ["identifiers", "subject", "extension", "focus"]
 
 def open_pages(pages: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
     """Add each page's opened `bundle`, which is null if it is malformed."""
-    return evaluate_once(pages, bundle=let(parse("bundle_json", BUNDLE), lambda bundle: open_bundle(bundle, facts)))
+    return evaluate_once(pages, bundle=_opened_bundle(tuple(facts)))
+
+
+@cache
+def _opened_bundle(facts: tuple[str, ...]) -> Column:
+    return let(parse("bundle_json", BUNDLE), lambda bundle: open_bundle(bundle, facts))
 
 
 def patient_pages(pages: DataFrame) -> DataFrame:
@@ -116,7 +122,10 @@ def leak_findings(pages: DataFrame) -> DataFrame:
     entries = _explode_entries(open_pages(patient_pages(pages), _LEAK_FACTS), "local_id")
     entry = F.col("entry")
     return entries.select(
-        "page_id", "entry_no", F.explode(_broken_rules(entry)).alias("rule"), _type_or_unknown(entry).alias("resource_type")
+        "page_id",
+        "entry_no",
+        F.explode(_broken_rules(entry)).alias("rule"),
+        _type_or_unknown(entry).alias("resource_type"),
     )
 
 
@@ -193,7 +202,7 @@ def rewrite_subjects(pages: DataFrame, pseudonyms: DataFrame) -> DataFrame:
     opened = open_pages(patient_pages(pages).join(pseudonyms, SITE_ID), ["subject", "exchange_json"])
     entries = _explode_entries(opened, "local_id", "pseudonym")
     subject, old, new = F.col("entry.resource.subject"), patient_url("local_id"), patient_url("pseudonym")
-    return entries.where(F.col("entry.resource_type").isin(DEPENDENT_TYPES)).select(
+    return entries.where(F.col("entry.resource_type").isin(*DEPENDENT_TYPES)).select(
         "page_id",
         "entry_no",
         "entry.resource_type",

@@ -1,14 +1,14 @@
 """Turning a site's uploads into what may leave it: pseudonymised files, sidecars and clinical bundles."""
 
 from dataclasses import dataclass
-from typing import ClassVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.codecs import compress
-from variantlake.functions.ids import is_sample_id, patient_of, with_patient
-from variantlake.functions.maf import fields_of, quoted
+from variantlake.functions.ids import compressed_name, is_sample_id, key_of, patient_of, sidecar_key, with_patient
+from variantlake.functions.maf import fields_of, record_of
 from variantlake.functions.text import ColumnOrName, content_hash, let, or_empty, sorted_list, sorted_set, trimmed
 from variantlake.operators.chart_export import (
     EXPORT_FAILURES,
@@ -19,14 +19,14 @@ from variantlake.operators.chart_export import (
     is_created,
     with_export_status,
 )
-from variantlake.operators.frames import evaluate_once
+from variantlake.operators.frames import evaluate_once, first_per_key, spread
 from variantlake.operators.maf_files import open_files
 from variantlake.operators.messages import bundle_tasks, file_tasks, file_transfers
 from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
 from variantlake.operators.sites import with_settings
-from variantlake.operators.transactions import whole_bundles
 from variantlake.operators.upload_checks import judge, upload_samples
 from variantlake.session import together
+from variantlake.sources.files import write_files
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage
 
@@ -38,30 +38,24 @@ def rewrite(uploads: DataFrame) -> DataFrame:
     written. Blank barcodes and all other values stay as they are. Since a file brings its own short
     list of pseudonyms, its rows are never shuffled and keep their order without a sort.
     """
+    opened = evaluate_once(open_files(uploads, "body"), lookup=_lookup_table("pseudonyms"))
+    rewritten = evaluate_once(opened, records=_rewritten_records())
+    return rewritten.select(*(name for name in uploads.columns if name != "body"), "records")
 
+
+@cache
+def _rewritten_records() -> Column:
     def pseudonymous(barcode: Column) -> Column:
-        def renamed(sample: Column) -> Column:
-            return with_patient(sample, _look_up("lookup", patient_of(sample)))
+        renamed = let(trimmed(barcode), lambda sample: with_patient(sample, _look_up("lookup", patient_of(sample))))
+        return F.when(is_sample_id(barcode), renamed).otherwise(barcode)
 
-        return F.when(is_sample_id(barcode), let(trimmed(barcode), renamed)).otherwise(barcode)
+    def rewrite_field(field: Column, at: Column) -> Column:
+        return F.when((at == F.col("tumor_at")) | (at == F.col("normal_at")), pseudonymous(field)).otherwise(field)
 
     def rewrite_row(row: Column) -> Column:
-        def rewrite_fields(may_need_quotes: Column) -> Column:
-            return F.transform(
-                fields_of(row),
-                lambda field, at: F.when(
-                    (at == F.col("tumor_at")) | (at == F.col("normal_at")), let(pseudonymous(field), quoted)
-                )
-                .when(may_need_quotes, quoted(field))
-                .otherwise(field),
-            )
-
-        return F.array_join(let(F.contains(row, F.lit('"')) | F.contains(row, F.lit("\r")), rewrite_fields), "\t")
-
-    header = F.array_join(F.transform("header", lambda name: quoted(name)), "\t")
-    opened = evaluate_once(open_files(uploads, "body"), lookup=_lookup_table("pseudonyms"))
-    rewritten = evaluate_once(opened, records=F.concat(F.array(header), F.transform("rows", rewrite_row)))
-    return rewritten.select(*(name for name in uploads.columns if name != "body"), "records")
+        return record_of(F.transform(fields_of(row), rewrite_field))
+
+    return F.concat(F.array(record_of("header")), F.transform("rows", rewrite_row))
 
 
 def _lookup_table(pairs: ColumnOrName) -> Column:
@@ -124,12 +118,28 @@ def _decide(verdicts: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
+def write_with_sidecars(files: DataFrame, folder: str) -> DataFrame:
+    """Write `Shipment.files` as `<partner_id>/<maf_id>.maf.zstd`, and then each one's sidecar.
+
+    A name is its content's hash, so repeated uploads fall on one file, whose sidecar is that of the
+    earliest. Returns the rows without their payloads.
+    """
+    payloads = files.withColumn("object_key", key_of("partner_id", compressed_name("maf_id")))
+    written = write_files(payloads.withColumnRenamed("payload", "content"), folder)
+    sidecars = written.select(
+        key_of("partner_id", sidecar_key("maf_id")).alias("object_key"),
+        F.to_json("sidecar").cast("binary").alias("content"),
+        "uploaded_at",
+        "upload_id",
+    )
+    write_files(spread(first_per_key(sidecars, ["object_key"], ["uploaded_at", "upload_id"]), "object_key"), folder)
+    return written
+
+
 @dataclass(frozen=True)
 class Shipment:
     """A set of uploads after all checks. Nothing is built for sending until every check has passed."""
 
-    TABLES: ClassVar = ("maf_uploads", "partner_sites", "linkage_replies", "site_resources")
-
     uploads: DataFrame
     sites: DataFrame
     members: DataFrame
@@ -177,17 +187,19 @@ class Shipment:
 
     def post_files(self, files: DataFrame, out: Outputs) -> list[DataFrame]:
         """Write the message of each of the staged `files` that has none yet. Returns all tasks and transfers."""
-        tasks, transfers = file_tasks(files, self.sites), file_transfers(files, self.sites)
-        return together(
+        tasks, transfers = out.table("outgoing/file_tasks"), out.table("outgoing/file_transfers")
+        together(
             out.spark,
-            lambda: out.table("outgoing/file_tasks").append_new(tasks, ["delivery_id"]),
-            lambda: out.table("outgoing/file_transfers").append_new(transfers, ["transfer_id"]),
+            lambda: tasks.append_unseen(file_tasks(files, self.sites), ["delivery_id"]),
+            lambda: transfers.append_unseen(file_transfers(files, self.sites), ["transfer_id"]),
         )
+        return [tasks.read(), transfers.read()]
 
     def post_bundles(self, out: Outputs) -> DataFrame:
         """Write the task of each bundle that has none yet. Returns all those tasks."""
-        tasks = bundle_tasks(whole_bundles(self.bundles()), self.sites)
-        return out.table("outgoing/bundle_tasks").append_new(tasks, ["task_id"])
+        tasks = out.table("outgoing/bundle_tasks")
+        tasks.append_unseen(bundle_tasks(self.bundles(), self.sites), ["task_id"])
+        return tasks.read()
 
     def outcomes(self, files: DataFrame) -> DataFrame:
         """One row per upload with its status and both hashes; an accepted one also has its counts."""
@@ -195,7 +207,7 @@ class Shipment:
         counts = {
             "row_count": F.col("row_count"),
             "sample_count": F.size(samples),
-            "patient_count": F.size(F.array_distinct(F.transform(samples, lambda sample: patient_of(sample)))),
+            "patient_count": F.size(F.array_distinct(F.transform(samples, patient_of))),
         }
         return self.decisions.join(files.select("upload_id", "maf_id"), "upload_id", "left").select(
             "upload_id",

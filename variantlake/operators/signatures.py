@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from variantlake.functions import variants as V
-from variantlake.operators.cohort import channel_counts, sample_id
+from variantlake.functions.text import place_of
+from variantlake.operators.cohort import channel_counts
 from variantlake.operators.lake import variant_rows
 from variantlake.sources.outputs import empty_frame
 from variantlake.sources.scratch import stage
@@ -37,14 +38,12 @@ def factorise(
     exposures follow from the signatures alone, so in each pass the tasks fit their own samples and
     return one small sum. Starting from a fit to pooled spectra leaves few passes to make.
     """
-    channels = F.map_from_entries(F.collect_list(F.struct("channel", "variant_count")))
-    counts = F.transform(F.lit(V.CHANNELS), lambda channel: F.coalesce(F.try_element_at("channels", channel), F.lit(0.0)))
+    cell = F.struct(place_of(F.lit(V.CHANNELS), F.col("channel")).alias("channel"), "variant_count")
     spectra = stage(
         channel_counts(calls)
         .groupBy("sample_id")
-        .agg(channels.alias("channels"), F.sum("variant_count").alias("total"))
+        .agg(F.collect_list(cell).alias("counts"), F.sum("variant_count").alias("total"))
         .where(F.col("total") >= min_variants)
-        .select("sample_id", counts.alias("counts"))
     )
     pooled = _sum_by_key(spectra, _pool)
     if not len(pooled):
@@ -71,7 +70,11 @@ def factorise(
 
 
 def _matrix(counts: pa.Array) -> np.ndarray:
-    return counts.flatten().to_numpy().reshape(-1, _WIDTH)
+    """A batch of sparse spectra as one dense row each."""
+    cells, matrix = counts.flatten(), np.zeros((len(counts), _WIDTH))
+    rows = np.repeat(np.arange(len(counts)), counts.value_lengths())
+    matrix[rows, cells.field("channel").to_numpy()] = cells.field("variant_count").to_numpy()
+    return matrix
 
 
 def _sum_by_key(spectra: DataFrame, vectors_of: Callable[[np.ndarray], dict[int, np.ndarray]]) -> np.ndarray:
@@ -144,7 +147,8 @@ def _improve(spectra: DataFrame, signatures: np.ndarray) -> tuple[np.ndarray, fl
 
 def change_profiles(calls: DataFrame, min_substitutions: int = 20) -> DataFrame:
     """Each sample's count of distinct substitutions, and as `profile` the shares of the six changes."""
-    substitutions = variant_rows(calls.where(V.is_substitution()), sample_id()).distinct().withColumn("change", V.change())
+    rows = variant_rows(calls.where(V.is_substitution()), V.sample_id())
+    substitutions = rows.distinct().withColumn("change", V.change())
     shares = F.array(*(F.count_if(F.col("change") == change) / F.count("*") for change in V.CHANGES))
     samples = substitutions.groupBy("sample_id").agg(F.count("*").alias("substitution_count"), shares.alias("profile"))
     return samples.where(F.col("substitution_count") >= min_substitutions)
@@ -169,11 +173,11 @@ def cluster_profiles(profiles: DataFrame, count: int = 4, seed: int = 1) -> Data
         clustered = clustered.withColumn("cluster", moved)
         means = _cluster_means(clustered)
 
-    cluster = F.array_position(F.lit(list(means)).cast("array<int>"), F.col("cluster")).cast("int")
-    mean = F.get(F.lit(list(means.values())).cast("array<array<double>>"), cluster - 1)
+    place = place_of(F.lit(list(means)).cast("array<int>"), F.col("cluster"))
+    distance = _distance(F.col("profile"), F.get(F.lit(list(means.values())).cast("array<array<double>>"), place))
     shares = [F.get("profile", at).alias(name) for at, name in enumerate(SHARE_COLUMNS)]
     return clustered.select(
-        "sample_id", "substitution_count", *shares, cluster.alias("cluster"), _distance(F.col("profile"), mean).alias("distance")
+        "sample_id", "substitution_count", *shares, (place + 1).alias("cluster"), distance.alias("distance")
     )
 
 

@@ -7,70 +7,75 @@ from pyspark.sql import functions as F
 
 from variantlake.functions.ids import patient_of
 from variantlake.functions.text import or_zero
-from variantlake.functions.variants import VARIANT_COLUMNS, variant
-from variantlake.operators.cohort import patient_id, sample_id
-from variantlake.operators.frames import salted_join
+from variantlake.functions.variants import TUMOR, VARIANT_COLUMNS, patient_id, variant
+from variantlake.operators.frames import lookup_side, salted_join
 from variantlake.operators.lake import variant_rows
-from variantlake.sources.scratch import stage, stage_all
+from variantlake.session import together
+from variantlake.sources.scratch import stage
 
 
 def _side(frame: DataFrame, suffix: str, *names: str) -> DataFrame:
     return frame.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
 
+def _pairs_sharing(frame: DataFrame, key: list[str], name: str) -> DataFrame:
+    """The pairs of rows that agree in a key, lower `name` first. The other columns end in _a and _b."""
+    own = [column for column in frame.columns if column not in key]
+    joined = salted_join(_side(frame, "a", *own), _side(frame, "b", *own), key, f"{name}_a")
+    return joined.where(F.col(f"{name}_a") < F.col(f"{name}_b"))
+
+
+def _union_size() -> Column:
+    return F.col("size_a") + F.col("size_b") - F.col("shared")
+
+
 def compare_within_patients(calls: DataFrame) -> DataFrame:
     """The shared and private variants of every two tumors of one patient.
 
     Patients with a single tumor, who are most, are set aside before any variant is shuffled.
     """
-    samples = calls.select(patient_id(), sample_id()).distinct()
-    several = stage(samples.groupBy("patient_id").count().where(F.col("count") > 1))
-    rows = calls.select(patient_id(), sample_id().alias("sample"), variant().alias("variant"))
-    sets = stage(rows.join(several, "patient_id", "left_semi").distinct())
-    sizes = stage(sets.groupBy("patient_id", "sample").agg(F.count("variant").alias("size")))
-
-    in_order = F.col("sample_a") < F.col("sample_b")
-    overlaps = (
-        _side(sets, "a", "sample")
-        .join(_side(sets, "b", "sample"), ["patient_id", "variant"])
-        .where(in_order)
-        .groupBy("sample_a", "sample_b")
-        .agg(F.count("*").alias("shared"))
+    samples = calls.groupBy(patient_id()).agg(F.count_distinct(TUMOR).alias("samples"))
+    rows = calls.select(patient_id(), F.col(TUMOR).alias("sample"), variant().alias("variant"))
+    sets = stage(rows.join(stage(samples.where(F.col("samples") > 1)), "patient_id", "left_semi").distinct())
+    sizes = sets.groupBy("patient_id", "sample").agg(F.count("variant").alias("size"))
+    pairs, matches = together(
+        calls.sparkSession,
+        lambda: _pairs_sharing(stage(sizes), ["patient_id"], "sample"),
+        lambda: _pairs_sharing(sets, ["patient_id", "variant"], "sample"),
     )
-    pairs = salted_join(_side(sizes, "a", "sample", "size"), _side(sizes, "b", "sample", "size"), ["patient_id"], "sample_a")
-    shared = or_zero("shared")
-    return (
-        pairs.where(in_order)
-        .join(overlaps, ["sample_a", "sample_b"], "left")
-        .select(
-            "sample_a",
-            "sample_b",
-            "patient_id",
-            shared.alias("shared"),
-            (F.col("size_a") - shared).alias("only_a"),
-            (F.col("size_b") - shared).alias("only_b"),
-            F.try_divide(shared, F.col("size_a") + F.col("size_b") - shared).alias("jaccard"),
-        )
+    overlaps = matches.groupBy("sample_a", "sample_b").agg(F.count("*").alias("shared"))
+    compared = pairs.join(overlaps, ["sample_a", "sample_b"], "left").withColumn("shared", or_zero("shared"))
+    return compared.select(
+        "sample_a",
+        "sample_b",
+        "patient_id",
+        "shared",
+        (F.col("size_a") - F.col("shared")).alias("only_a"),
+        (F.col("size_b") - F.col("shared")).alias("only_b"),
+        F.try_divide("shared", _union_size()).alias("jaccard"),
     )
 
 
 def near_duplicates(calls: DataFrame, min_jaccard: float = 0.7, min_variants: int = 10) -> DataFrame:
     """All pairs of samples of different patients whose variant sets are at least this similar.
 
-    The result is exact, though far from all pairs are looked at. Samples with equal sets are first
-    folded into one, and two sets are compared only if they share one of their rarest variants: the
-    prefix filter of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007).
+    The result is exact, though far from all pairs are looked at. Samples with too many private
+    variants are ruled out, and those with equal sets are folded into one. Two sets are then compared
+    only if they share one of their rarest variants, so hotspots bring no candidates: the prefix
+    filter of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007).
     """
-    threshold = Fraction(str(min_jaccard))
+    threshold = Fraction(str(min_jaccard)).limit_denominator()
     if not 0 < threshold <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    sets = stage(variant_rows(calls, sample_id().alias("sample")).distinct())
-    members, classes = _fold_equal_sets(sets, min_variants)
-    similar = _similar_sets(sets.withColumnRenamed("sample", "set").join(classes, "set"), threshold)
-    equal = classes.where(F.isnull("sole_patient")).select("set", "set", "size", "size", "size")
-
-    firsts = stage(similar.union(equal).join(_side(members, "a", "set", "sample"), "set_a"))
-    pairs = salted_join(firsts, _side(members, "b", "set", "sample"), ["set_b"], "sample_a").where(
+    rows = variant_rows(calls, F.col(TUMOR).alias("sample"))
+    sets = stage(rows.join(stage(_suspects(rows, threshold)), "sample", "left_semi").distinct())
+    members = stage(_fold_equal_sets(sets, min_variants))
+    leaders = members.where(F.col("sample") == F.col("set"))
+    similar = _similar_sets(sets.join(leaders, "sample").drop("sample"), threshold)
+    equal = leaders.where(F.isnull("sole_patient")).select("set", "set", "size", "size", "size")
+
+    firsts, seconds = (_side(members.select("set", "sample"), side, "set", "sample") for side in "ab")
+    pairs = salted_join(stage(similar.union(equal).join(firsts, "set_a")), seconds, ["set_b"], "sample_a").where(
         (patient_of("sample_a") != patient_of("sample_b"))
         & ((F.col("set_a") != F.col("set_b")) | (F.col("sample_a") < F.col("sample_b")))
     )
@@ -86,12 +91,30 @@ def near_duplicates(calls: DataFrame, min_jaccard: float = 0.7, min_variants: in
     )
 
 
-def _union_size() -> Column:
-    return F.col("size_a") + F.col("size_b") - F.col("shared")
+def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
+    return part * threshold.denominator >= whole * threshold.numerator
+
+
+def _suspects(rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """The samples that may share enough of their variants with other patients. Only hashes are shuffled.
+
+    Both bounds err in the sample's favour: its rows with a shared variant are at least as many as its
+    shared variants, and the bits that its private variants set are at most as many as those.
+    """
+    hashes = rows.select("sample", F.xxhash64(*VARIANT_COLUMNS).alias("hash"))
+    patient = F.xxhash64(patient_of("sample"))
+    spans_patients = hashes.groupBy("hash").agg((F.min(patient) != F.max(patient)).alias("is_shared"))
+    private_bit = F.when(F.isnull("is_shared"), F.expr("shiftleft(1L, int(pmod(hash, 64)))"))
+    bounds = (
+        hashes.join(stage(spans_patients.where("is_shared")), "hash", "left")
+        .groupBy("sample")
+        .agg(F.count("is_shared").alias("shared"), F.bit_count(or_zero(F.bit_or(private_bit))).alias("private"))
+    )
+    return bounds.where(_reaches(F.col("shared"), F.col("shared") + F.col("private"), threshold))
 
 
-def _fold_equal_sets(sets: DataFrame, min_variants: int) -> list[DataFrame]:
-    """Name each distinct `set` after its lowest sample. Returns each sample's set, and one row per set.
+def _fold_equal_sets(sets: DataFrame, min_variants: int) -> DataFrame:
+    """Each large enough sample with its `size` and its `set`, named after the lowest sample that has the same.
 
     Sets count as equal if their sizes and 128-bit fingerprints are. `sole_patient` is the patient
     that all of a set's samples belong to, if there is one.
@@ -103,51 +126,39 @@ def _fold_equal_sets(sets: DataFrame, min_variants: int) -> list[DataFrame]:
         .where(F.col("size") >= min_variants)
     )
     lowest, greatest = F.min(patient_of("sample")), F.max(patient_of("sample"))
-    classes = samples.groupBy("size", "fingerprint").agg(
+    distinct_sets = samples.groupBy("size", "fingerprint").agg(
         F.min("sample").alias("set"), F.when(lowest == greatest, lowest).alias("sole_patient")
     )
-    members = samples.join(classes, ["size", "fingerprint"]).select("sample", "set")
-    return stage_all(members, classes.drop("fingerprint"))
+    return samples.join(lookup_side(distinct_sets), ["size", "fingerprint"]).drop("fingerprint")
 
 
 def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """set_a, set_b, size_a, size_b and shared, for the distinct sets that reach the threshold."""
-
-    def reaches(part: Column, whole: Column) -> Column:
-        return part * threshold.denominator >= whole * threshold.numerator
-
-    # A variant that only one patient has can't be part of any overlap that matters.
-    owner = F.struct("sole_patient", F.when(F.isnull("sole_patient"), F.col("set")).alias("set"))
-    sets = sets.withColumn("owner", F.xxhash64(owner))
-    common = (
-        sets.groupBy(*VARIANT_COLUMNS)
-        .agg(F.count("*").alias("holders"), (F.min("owner") != F.max("owner")).alias("is_common"))
-        .where("is_common")
+    # Sets that only one patient has needn't meet each other, so they get the same owner.
+    owner = F.xxhash64(F.isnull("sole_patient"), F.coalesce("sole_patient", "set"))
+    sets = sets.select("set", "size", owner.alias("owner"), *VARIANT_COLUMNS)
+    variants = sets.groupBy(*VARIANT_COLUMNS).agg(
+        F.count("*").alias("holders"), (F.min("owner") != F.max("owner")).alias("is_shared")
     )
-    held = stage(sets.join(common, VARIANT_COLUMNS).select("set", "size", "owner", "holders", *VARIANT_COLUMNS))
+    held = stage(sets.join(lookup_side(variants.where("is_shared").drop("is_shared")), VARIANT_COLUMNS))
 
     # The rarest variant of a sufficient overlap leaves enough variants that are at least as frequent.
     at_least_as_frequent = F.sum("count").over(Window.partitionBy("set").orderBy(F.desc("holders")))
-    rare_levels = (
-        held.groupBy("set", "size", "holders")
-        .count()
-        .withColumn("is_rare", reaches(at_least_as_frequent, F.col("size")))
-        .where("is_rare")
-    )
-    prefixes = stage(held.join(rare_levels, ["set", "holders"], "left_semi").drop("holders"))
-    sides = [_side(prefixes, side, "set", "size", "owner") for side in "ab"]
+    levels = held.groupBy("set", "size", "holders").count()
+    rare_levels = levels.withColumn("is_rare", _reaches(at_least_as_frequent, F.col("size"), threshold))
+    prefixes = stage(held.join(rare_levels.where("is_rare"), ["set", "holders"], "left_semi").drop("holders"))
     candidates = (
-        salted_join(*sides, VARIANT_COLUMNS, "set_a")
-        .where((F.col("set_a") < F.col("set_b")) & (F.col("owner_a") != F.col("owner_b")))
-        .where(reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
+        _pairs_sharing(prefixes, VARIANT_COLUMNS, "set")
+        .where(F.col("owner_a") != F.col("owner_b"))
+        .where(_reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), threshold))
         .select("set_a", "set_b", "size_a", "size_b")
         .distinct()
     )
-    variants = held.select("set", *VARIANT_COLUMNS)
+    contents = held.select("set", *VARIANT_COLUMNS)
     return (
-        candidates.join(_side(variants, "a", "set"), "set_a")
-        .join(_side(variants, "b", "set"), ["set_b", *VARIANT_COLUMNS])
+        candidates.join(_side(contents, "a", "set"), "set_a")
+        .join(_side(contents, "b", "set"), ["set_b", *VARIANT_COLUMNS])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
-        .where(reaches(F.col("shared"), _union_size()))
+        .where(_reaches(F.col("shared"), _union_size(), threshold))
     )

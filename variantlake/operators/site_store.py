@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.functions.fhir import IDENTIFIER, REFERENCE, SHAPES, is_transaction, resource_facts
+from variantlake.functions.fhir import IDENTIFIER, REFERENCE, SHAPES, is_transaction, stored_facts
 from variantlake.functions.fhir_xml import xml_to_json
 from variantlake.functions.json_shapes import TEXT, list_of, parse, paths_of, record, value_counts_by_path
 from variantlake.functions.text import let, or_empty, or_false
@@ -72,7 +72,7 @@ def describe_resources(resources: DataFrame) -> DataFrame:
 
 def whitelist(store: DataFrame) -> DataFrame:
     """Each resource's `status`, with its `exchange_json` if kept, or its `resource_json` if malformed."""
-    read = evaluate_once(store, facts=resource_facts("resource_json", "resource_type", ["well_formed", "exchange_json"]))
+    read = evaluate_once(store, facts=stored_facts(("well_formed", "exchange_json")))
     well_formed = F.col("facts.well_formed")
     return read.select(
         "partner_id",
@@ -87,9 +87,9 @@ def whitelist(store: DataFrame) -> DataFrame:
 def field_census(store: DataFrame) -> DataFrame:
     """Every path that holds a value in the raw JSON, how often, and whether the exchange format keeps it."""
     paths = store.select("partner_id", "resource_type", F.inline(value_counts_by_path("resource_json")))
-    exported = F
-    for resource_type, shape in SHAPES.items():
-        exported = exported.when(F.col("resource_type") == resource_type, F.col("path").isin(paths_of(shape)))
+    exported = F.coalesce(
+        *(F.when(F.col("resource_type") == name, F.col("path").isin(paths_of(shape))) for name, shape in SHAPES.items())
+    )
     return (
         paths.groupBy("partner_id", "resource_type", "path")
         .agg(F.count("*").alias("resource_count"), F.sum("value_count").alias("value_count"))

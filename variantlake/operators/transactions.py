@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.text import content_hash, sorted_list
+from variantlake.sources.scratch import stage
 
-ENTRIES_PER_PART = 20_000
+ENTRIES_PER_PART = 10_000
 
 _OPENING = '{"resourceType":"Bundle","type":"transaction","entry":['
 _CLOSING = "]}"
@@ -21,43 +22,41 @@ def transaction(entries: Column) -> Column:
 def assemble(entries: DataFrame, key: Sequence[str], entries_per_part: int = ENTRIES_PER_PART) -> DataFrame:
     """One transaction bundle per key, from rows of `request_url` and `entry`. `entries` is read twice.
 
-    Nearly every bundle is one row. An outsize one is cut into parts that different tasks build:
-    its `bundle_json` values, joined in order of `part_no`, are the bundle. `bundle_id` depends on
-    the content alone, so it is the same in every run and gives away no local id.
+    Nearly every bundle is one row. An outsize one is cut into parts that different tasks build: its
+    `bundle_json` values, joined in order of `part_no` up to `last_part`, are the bundle. `bundle_id`
+    depends on the content alone, so it is the same in every run and gives away no local id.
     """
-    outsize = (
-        entries.groupBy(*key)
-        .agg(
-            F.ceil(F.count("*") / entries_per_part).cast("int").alias("parts"),
-            F.min("request_url").alias("first_url"),
-            F.max("request_url").alias("last_url"),
-            F.bit_xor(F.xxhash64("entry")).alias("checksum"),
-        )
-        .where(F.col("parts") > 1)
+    sizes = entries.groupBy(*key).agg(
+        F.ceil(F.count("*") / entries_per_part).cast("int").alias("parts"),
+        F.min(F.xxhash64("request_url")).alias("lowest"),
+        F.max(F.xxhash64("request_url")).alias("greatest"),
+        F.bit_xor(F.xxhash64("entry")).alias("checksum"),
     )
-    url = F.col("request_url")
+    outsize = stage(sizes.where(F.col("parts") > 1))
+    lot, last_part = F.xxhash64("request_url"), F.coalesce("parts", F.lit(1))
     # Pinning one entry to each end makes sure that the parts which open and close the bundle exist.
     part_no = (
-        F.when(F.isnull("parts") | (url == F.col("first_url")), 1)
-        .when(url == F.col("last_url"), F.col("parts"))
-        .otherwise(F.pmod(F.hash(url), F.col("parts")) + 1)
+        F.when(lot == F.col("lowest"), 1).when(
+            lot == F.col("greatest"), last_part
+        ).otherwise(F.pmod(lot, last_part) + 1)
     )
-    outsize_id = content_hash(F.concat("first_url", "last_url", F.hex("checksum")))
+    outsize_id = content_hash(F.concat(F.hex("lowest"), F.hex("greatest"), F.hex("checksum")))
     parts = (
         entries.join(outsize, list(key), "left")
-        .groupBy(*key, "parts", part_no.alias("part_no"), outsize_id.alias("outsize_id"))
+        .groupBy(*key, outsize_id.alias("id"), part_no.cast("int").alias("part_no"), last_part.alias("last_part"))
         .agg(F.array_join(sorted_list("entry"), ",").alias("entries"))
     )
     bundle_json = F.concat(
         F.when(F.col("part_no") == 1, _OPENING).otherwise(","),
         "entries",
-        F.when(F.col("part_no") < F.col("parts"), "").otherwise(_CLOSING),
+        F.when(F.col("part_no") == F.col("last_part"), _CLOSING).otherwise(""),
     )
-    bundle_id = F.coalesce("outsize_id", content_hash("entries"))
-    return parts.select(*key, bundle_id.alias("bundle_id"), "part_no", bundle_json.alias("bundle_json"))
+    bundle_id = F.coalesce("id", content_hash("entries"))
+    return parts.select(*key, bundle_id.alias("bundle_id"), "part_no", "last_part", bundle_json.alias("bundle_json"))
 
 
-def whole_bundles(parts: DataFrame) -> DataFrame:
-    """One row per site and bundle, for a transport that needs each bundle as a single message."""
-    texts = F.sort_array(F.collect_list(F.struct("part_no", "bundle_json")))["bundle_json"]
-    return parts.groupBy("partner_id", "bundle_id").agg(F.array_join(texts, "").alias("bundle_json"))
+def part_as_transaction() -> Column:
+    """A row of `assemble` as a complete transaction, for a transport whose messages can't be of any size."""
+    text = F.col("bundle_json")
+    opened = F.when(F.col("part_no") == 1, text).otherwise(F.concat(F.lit(_OPENING), F.substr(text, F.lit(2))))
+    return F.concat(opened, F.when(F.col("part_no") == F.col("last_part"), "").otherwise(_CLOSING))

@@ -1,5 +1,7 @@
 """Checks and reports on the mutation files that are uploaded at a site."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from variantlake.functions.text import (
     or_zero,
     trimmed,
 )
-from variantlake.operators.frames import evaluate_once
+from variantlake.operators.frames import evaluate_once, lookup_side
 from variantlake.operators.maf_files import explode_rows, has_barcode_columns, open_files, with_barcodes
 from variantlake.operators.sites import with_settings
+from variantlake.sources.scratch import stage_measuring
 
 HEADER_CODES = ["MafEmptyHeader", "MafDuplicateHeader", "MafMissingColumn"]
 # Up to this many patients, a field is searched for each of them. Beyond, its substrings are looked up.
@@ -41,11 +44,16 @@ def judge(uploads: DataFrame, sites: DataFrame) -> DataFrame:
 
     The code names the first fault, looking at the header before the rows, or is Ok.
     """
+    return evaluate_once(with_barcodes(_open(uploads, sites)), code=_code()).select("*", *_verdict_details())
+
+
+@cache
+def _code() -> Column:
     first_bad_name = F.when(
         F.array_contains("names", "") | has_repeats("names"),
         F.get(F.filter("names", lambda name, place: (name == "") | _repeats_earlier(name, place)), 0),
     )
-    code = (
+    return (
         F.when(~F.col("header_is_text") | (first_bad_name == ""), "MafEmptyHeader")
         .when(F.isnotnull(first_bad_name), "MafDuplicateHeader")
         .when(F.size(F.array_except("required", "names")) > 0, "MafMissingColumn")
@@ -54,9 +62,12 @@ def judge(uploads: DataFrame, sites: DataFrame) -> DataFrame:
         .when(F.exists("samples", _is_invalid), "MafInvalidSampleId")
         .otherwise("Ok")
     )
-    offenders = F.filter(F.transform("barcodes", lambda barcode: trimmed(barcode)), _is_invalid)
-    return evaluate_once(with_barcodes(_open(uploads, sites)), code=code).select(
-        "*",
+
+
+@cache
+def _verdict_details() -> tuple[Column, Column]:
+    offenders = F.filter(F.transform("barcodes", trimmed), _is_invalid)
+    return (
         or_empty(F.when(F.col("code") == "MafInvalidSampleId", offenders)).alias("invalid_ids"),
         F.when(F.col("code") == "Ok", F.size("rows").cast("bigint")).alias("row_count"),
     )
@@ -128,24 +139,27 @@ def column_profile(valid: DataFrame) -> DataFrame:
     with_header = valid.withColumn("rows", F.concat(F.array(F.lit("")), "rows"))
     rows = explode_rows(with_header, ["partner_id", "required", "names"])
     is_header = F.col("row_no") == 1
-    cells = rows.select("partner_id", "required", "row_no", "fields", F.posexplode("names").alias("at", "column_name"))
-    value = F.when(~is_header, F.get("fields", F.col("at")))
-    per_value = cells.groupBy("partner_id", "column_name", trimmed(value).alias("value")).agg(
+    cells = rows.select("*", F.posexplode("names").alias("at", "column_name"))
+    value = F.when(~is_header, F.get("fields", "at"))
+    per_value = cells.groupBy("partner_id", "column_name", value.alias("value")).agg(
         F.bool_or(is_header & F.array_contains("required", F.col("column_name"))).alias("required"),
         F.count("*").alias("cells"),
-        F.max(F.length(value)).alias("length"),
     )
 
     def cells_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("cells")).otherwise(0))
 
-    return per_value.groupBy("partner_id", "column_name").agg(
-        F.bool_or("required").alias("required"),
-        cells_where(F.isnull("value")).alias("upload_count"),
-        cells_where(F.isnotnull("value")).alias("row_count"),
-        cells_where(F.col("value") == "").alias("blank_count"),
-        F.count(non_empty("value")).alias("distinct_values"),
-        F.max("length").alias("max_length"),
+    return (
+        per_value.withColumn("content", trimmed("value"))
+        .groupBy("partner_id", "column_name")
+        .agg(
+            F.bool_or("required").alias("required"),
+            cells_where(F.isnull("value")).alias("upload_count"),
+            cells_where(F.isnotnull("value")).alias("row_count"),
+            cells_where(F.col("content") == "").alias("blank_count"),
+            F.count_distinct(non_empty("content")).alias("distinct_values"),
+            F.max(F.length("value")).alias("max_length"),
+        )
     )
 
 
@@ -166,7 +180,8 @@ def repeated_uploads(prints: DataFrame) -> DataFrame:
         F.min_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("first_upload_id")
     )
     anywhere = at_site.groupBy("origin_maf_id").agg(F.count("first_upload_id").alias("site_count"))
-    return prints.join(at_site.join(anywhere, "origin_maf_id"), ["origin_maf_id", "partner_id"]).select(
+    files = lookup_side(at_site.join(anywhere, "origin_maf_id"))
+    return prints.join(files, ["origin_maf_id", "partner_id"]).select(
         "upload_id",
         "origin_maf_id",
         "size_bytes",
@@ -182,37 +197,41 @@ def leaked_ids(valid: DataFrame, few_patients: int = _FEW_PATIENTS) -> DataFrame
     The work stays linear in a file of many patients: there, each field yields its substrings that
     are as long as some id, and a join with the file's ids keeps the real ones.
     """
-    patients = F.array_remove(F.array_distinct(F.transform("samples", lambda sample: patient_of(sample))), "")
-    files = evaluate_once(valid, patients=patients)
-    is_small = F.size("patients") <= few_patients
+    files = evaluate_once(valid, patients=F.array_remove(F.array_distinct(F.transform("samples", patient_of)), ""))
     searched = files.select(
         "upload_id",
         "rows",
         F.transform("names", lambda name: F.when(~name.isin(TUMOR_BARCODE, NORMAL_BARCODE), name)).alias("names"),
-        F.when(is_small, F.col("patients")).alias("few"),
-        F.sort_array(F.array_distinct(F.transform("patients", lambda patient: F.length(patient)))).alias("lengths"),
+        F.when(F.size("patients") <= few_patients, F.col("patients")).alias("few"),
+        F.sort_array(F.array_distinct(F.transform("patients", F.length))).alias("lengths"),
     )
     fields = (
         explode_rows(searched, ["upload_id", "names", "few", "lengths"])
         .select("*", F.posexplode("fields").alias("at", "field"))
-        .withColumn("column_name", F.get("names", F.col("at")))
-        .where(F.isnotnull("column_name") & (F.length("field") >= F.get("lengths", 0)))
+        .withColumn("column_name", F.get("names", "at"))
+        .where((F.octet_length("field") >= F.get("lengths", 0)) & F.isnotnull("column_name"))
     )
 
     def substrings(length: Column) -> Column:
-        return F.regexp_extract_all("field", F.format_string("(?s)(?=(.{%d}))", length), 1)
+        return F.regexp_extract_all("field", F.concat(F.lit("(?s)(?=(.{"), length, F.lit("}))")), 1)
 
     candidates = F.coalesce(
         F.filter("few", lambda patient: F.contains("field", patient)),
         F.array_distinct(F.flatten(F.transform("lengths", substrings))),
     )
-    suspected = (
-        fields.select("upload_id", "column_name", "row_no", F.explode(candidates).alias("local_id"))
-        .groupBy("upload_id", "column_name", "local_id")
-        .agg(F.count("*").alias("row_count"), F.min("row_no").alias("first_row_no"))
+    found = fields.withColumn("local_id", F.explode(candidates)).groupBy("upload_id", "column_name", "local_id")
+    leaks, counts = stage_measuring(
+        found.agg(
+            F.count("*").alias("row_count"),
+            F.min("row_no").alias("first_row_no"),
+            F.bool_or(F.isnull("few")).alias("is_guess"),
+        ),
+        guesses=F.count_if("is_guess"),
     )
-    sought = files.select("upload_id", F.explode("patients").alias("local_id"))
-    return suspected.join(sought, ["upload_id", "local_id"], "left_semi").select(*suspected.columns)
+    if counts["guesses"]:
+        sought = files.select("upload_id", F.explode("patients").alias("local_id"))
+        leaks = leaks.join(sought, ["upload_id", "local_id"], "left_semi")
+    return leaks.select("upload_id", "column_name", "local_id", "row_count", "first_row_no")
 
 
 def scorecard(uploads: DataFrame, sites: DataFrame) -> DataFrame:

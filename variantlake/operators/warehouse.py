@@ -74,7 +74,8 @@ class Warehouse:
 
     def receive_files(self, tasks: DataFrame, transfers: DataFrame) -> None:
         """Store the files of both lanes in their order of arrival. A second call finds every key taken."""
-        puts = stage(receiving.task_puts(task_items(tasks)).union(receiving.socket_puts(open_transfers(transfers))))
+        by_task = receiving.task_puts(task_items(tasks, kind="Maf"))
+        puts = stage(by_task.union(receiving.socket_puts(open_transfers(transfers))))
         admitted = receiving.admit(puts, self.raw_zone.read())
         if not admitted.isEmpty():
             self.raw_zone.append(receiving.new_objects(puts, admitted))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from variantlake.operators import clinical
 from variantlake.operators.messages import task_items
-from variantlake.operators.receiving import clinical_writes
+from variantlake.operators.receiving import clinical_writes, write_conflicts
 from variantlake.operators.resource_store import CENTRAL_KEY
 from variantlake.operators.warehouse import Warehouse
 from variantlake.session import together
@@ -25,9 +25,9 @@ def central_fhir_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     transactions to `quarantine/bundles`. Returns the store with how often each resource was put.
     """
     out = Outputs(spark, out_dir)
-    items = task_items(read_table(spark, data_dir, "broker_tasks"), ["exchange_json"])
+    items = task_items(read_table(spark, data_dir, "broker_tasks"), ["exchange_json"], kind="Fhir")
     kept = ["delivery_id", "item_no", "sender", "received_at", "entries", "is_transaction"]
-    bundles = stage(items.where(F.col("kind") == "Fhir").select(*kept))
+    bundles = stage(items.select(*kept))
     store = Warehouse(out, resources=_store(spark, data_dir)).clinical
     together(
         spark,
@@ -35,10 +35,23 @@ def central_fhir_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: out.table("quarantine/bundles").replace(bundles.where(~F.col("is_transaction"))),
     )
     return store.publish().select(
-        *CENTRAL_KEY, F.col("write_count").alias("put_count"), F.col("source_id").alias("last_delivery_id"), "resource_json"
+        *CENTRAL_KEY,
+        F.col("write_count").alias("put_count"),
+        F.col("source_id").alias("last_delivery_id"),
+        "resource_json",
     )
 
 
+def central_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the resources that several senders wrote, or that changed from one patient to another.
+
+    Sites choose their logical ids independently, but the central store upserts by type and id alone.
+    So one site can overwrite another's record without any error.
+    """
+    tasks = read_table(spark, data_dir, "broker_tasks")
+    return write_conflicts(task_items(tasks, ["identifiers", "subject"], kind="Fhir"))
+
+
 def central_dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the references that point to no stored resource."""
     return clinical.dangling_references(_store(spark, data_dir))

@@ -57,7 +57,8 @@ walks(specimen_id, parent_id, path, next_id) AS (
     WHERE NOT list_contains(path, next_id)
 )
 SELECT specimen_id, parent_id,
-    CASE WHEN next_id IS NULL THEN 'rooted' WHEN list_contains(path, next_id) THEN 'cycle' ELSE 'dangling' END AS status,
+    CASE WHEN next_id IS NULL THEN 'rooted'
+        WHEN list_contains(path, next_id) THEN 'cycle' ELSE 'dangling' END AS status,
     CASE WHEN next_id IS NULL THEN path[-1] END AS root_id,
     CASE WHEN next_id IS NULL THEN len(path)::INT - 1 END AS depth
 FROM walks QUALIFY row_number() OVER (PARTITION BY specimen_id ORDER BY len(path) DESC) = 1"""

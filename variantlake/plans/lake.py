@@ -9,9 +9,8 @@ from variantlake.operators import lake
 from variantlake.operators.clinical import patient_profiles
 from variantlake.operators.current_calls import CurrentCalls
 from variantlake.operators.raw_zone import FILE, maf_objects, stored_files, unreadable_files
-from variantlake.session import together
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.scratch import stage_measuring
+from variantlake.sources.scratch import stage, stage_measuring
 from variantlake.sources.tables import read_table
 
 _QUARANTINE = "quarantine/files"
@@ -26,10 +25,10 @@ def lake_variants_replay(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Replaces `lake/variants`, and lists the unreadable files in `quarantine/files`.
     """
+    out = Outputs(spark, out_dir)
     objects = read_table(spark, data_dir, "raw_objects")
-    variants, _ = Outputs(spark, out_dir).replace_all(
-        {"lake/variants": lake.typed_variants(stored_files(objects)), _QUARANTINE: unreadable_files(objects)}
-    )
+    variants = out.table("lake/variants").replace(lake.typed_variants(stored_files(objects)))
+    out.table(_QUARANTINE).replace(unreadable_files(objects, variants))
     return variants
 
 
@@ -40,12 +39,9 @@ def maf_to_parquet_wide(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = Outputs(spark, out_dir)
     objects = read_table(spark, data_dir, "raw_objects")
-
-    def convert() -> DataFrame:
-        files = stored_files(objects)
-        return out.table("lake/variants_wide").replace(lake.wide_table(files, lake.delivered_columns(files)))
-
-    wide, _ = together(spark, convert, lambda: out.table(_QUARANTINE).replace(unreadable_files(objects)))
+    files = stored_files(objects)
+    wide = out.table("lake/variants_wide").replace(lake.wide_table(files, lake.delivered_columns(files)))
+    out.table(_QUARANTINE).replace(unreadable_files(objects, wide))
     return lake.wide_profile(wide)
 
 
@@ -62,13 +58,12 @@ def lake_incremental_load(
     table = out.table("lake/variant_calls", calls)
     held, last = stage_measuring(lake.file_totals(table.read()), ingest_id=F.max("ingest_id"))
     ingest_id = 1 if last["ingest_id"] is None else last["ingest_id"] + 1
-    objects = maf_objects(read_table(spark, data_dir, "raw_objects")).join(held, FILE, "left_anti")
-
-    def append() -> DataFrame:
-        return table.append(lake.next_load(stored_files(objects), ingest_id, loaded_at).select(*calls.columns))
-
-    added, _ = together(spark, append, lambda: out.table(_QUARANTINE).replace(unreadable_files(objects)))
-    files = held.withColumn("appended", F.lit(False)).union(lake.file_totals(added).withColumn("appended", F.lit(True)))
+    zone = read_table(spark, data_dir, "raw_objects")
+    wanted = stage(maf_objects(zone).join(held, FILE, "left_anti").select("object_key"))
+    objects = zone.join(wanted, "object_key", "left_semi")
+    added = table.append(lake.next_load(stored_files(objects), ingest_id, loaded_at).select(*calls.columns))
+    out.table(_QUARANTINE).replace(unreadable_files(objects, added))
+    files = held.union(lake.file_totals(added)).withColumn("appended", F.col("ingest_id") == ingest_id)
     return files.select(*FILE, "appended", "ingest_id", "row_count", "sample_count", "positioned_rows")
 
 
@@ -80,7 +75,9 @@ def lake_samples_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 def lake_patients_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build `lake/patients`: every sequenced patient with its gender, diagnosis and clinical record counts."""
     profiles = patient_profiles(read_table(spark, data_dir, "central_resources"))
-    return Outputs(spark, out_dir).table("lake/patients").replace(lake.patients_table(_calls(spark, data_dir), profiles))
+    return Outputs(spark, out_dir).table("lake/patients").replace(
+        lake.patients_table(_calls(spark, data_dir), profiles)
+    )
 
 
 def lake_sample_upsert(

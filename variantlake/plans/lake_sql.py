@@ -73,7 +73,8 @@ GROUP BY ALL"""
 SAMPLE_REDELIVERY_CHANGES = f"""
 WITH {CALLS},
 steps AS (
-    SELECT sample_id, maf_id, lag(maf_id) OVER (PARTITION BY sample_id ORDER BY max(received_at), maf_id) AS previous_maf_id
+    SELECT sample_id, maf_id,
+        lag(maf_id) OVER (PARTITION BY sample_id ORDER BY max(received_at), maf_id) AS previous_maf_id
     FROM calls GROUP BY sample_id, maf_id QUALIFY previous_maf_id IS NOT NULL
 ),
 sets AS (SELECT sample_id, maf_id AS version, {VARIANT} FROM calls WHERE variant IS NOT NULL),

@@ -6,9 +6,8 @@ Each writes its bundles under `outgoing/`, without any local key beside them, an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlake.functions.text import sorted_list
 from variantlake.operators import chart_export
-from variantlake.operators.chart_export import PATIENT, chart_bundles, chart_entries, is_created
+from variantlake.operators.chart_export import chart_bundles, chart_entries, is_created
 from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
@@ -41,7 +40,7 @@ def patient_export_all(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def send() -> DataFrame:
         entries = stage(chart_entries(ids.where(is_created()), members).drop("identifiers"))
-        out.table("outgoing/bundles").append_new(chart_bundles(entries).drop("local_id"), _BUNDLE)
+        out.table("outgoing/bundles").append_unseen(chart_bundles(entries).drop("local_id"), _BUNDLE)
         return entries
 
     entries, *_ = together(
@@ -71,25 +70,13 @@ def patient_export_by_id(
     # A chart is gathered once, however often it is asked for.
     created = answered.where(is_created())
     entries = stage(chart_entries(created.select(*SITE_ID, "pseudonym").distinct(), members))
-    contents = entries.groupBy(*SITE_ID).agg(
-        sorted_list("request_url").alias("request_urls"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("identifiers")))).alias("patient_identifiers"),
-    )
-    summary = answered.join(contents, SITE_ID, "left").select(
-        "request_id",
-        *SITE_ID,
-        "status",
-        F.when(is_created(), F.col("pseudonym")).alias("pseudonym"),
-        "request_urls",
-        "patient_identifiers",
-        F.lit(False).alias("exported_all"),
-    )
-    bundles = created.select("request_id", *SITE_ID).join(chart_bundles(entries), SITE_ID).drop("local_id")
-    _, written = together(
-        spark,
-        lambda: out.table("outgoing/requested_bundles").append_new(bundles, ["request_id"]),
-        lambda: out.table("site/request_summary").replace(summary),
-    )
+
+    def send() -> None:
+        bundles = created.select("request_id", *SITE_ID).join(chart_bundles(entries), SITE_ID).drop("local_id")
+        out.table("outgoing/requested_bundles").append_unseen(bundles, ["request_id"])
+
+    summary = chart_export.request_summaries(answered, entries)
+    _, written = together(spark, send, lambda: out.table("site/request_summary").replace(summary))
     return written.drop("local_id", "exported_all")
 
 
@@ -104,12 +91,9 @@ def patient_export_strict(spark: SparkSession, data_dir: str, out_dir: str | Non
     patients = stage(chart_export.strict_patients(members, pseudonyms))
     entries = stage(chart_export.strict_entries(patients, members))
     outcomes = chart_export.strict_outcomes(patients, entries)
-    clean = entries.join(entries.where("leaks").select(*PATIENT).distinct(), PATIENT, "left_anti")
-    # Two records of one person can become the very same bundle.
-    bundles = chart_bundles(clean, PATIENT).drop("patient_key").distinct()
     together(
         spark,
-        lambda: out.table("outgoing/bundles").append_new(bundles, _BUNDLE),
+        lambda: out.table("outgoing/bundles").append_unseen(chart_export.strict_bundles(entries), _BUNDLE),
         lambda: out.table("site/patient_quarantine").replace(outcomes.where(~is_created())),
     )
     return outcomes

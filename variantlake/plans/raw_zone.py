@@ -31,10 +31,14 @@ def raw_zone_both_lanes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def raw_zone_listing(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     """List the objects, or those whose key starts with a prefix, with folder, content type and size."""
-    return raw_zone.listing(_objects(spark, data_dir).withColumn("size_bytes", F.length("content").cast("bigint")), prefix)
+    return raw_zone.listing(
+        _objects(spark, data_dir).withColumn("size_bytes", F.length("content").cast("bigint")), prefix
+    )
 
 
-def raw_zone_copy(spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = "archive/") -> DataFrame:
+def raw_zone_copy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = "archive/"
+) -> DataFrame:
     """Copy every object to a file `store/<prefix><key>`, and prove the copy by reading it back.
 
     A rerun writes only the files that are missing. The sizes and hashes of the copies go to `manifest`.

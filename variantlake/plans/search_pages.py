@@ -52,12 +52,14 @@ def bundle_pseudonymise(spark: SparkSession, data_dir: str, out_dir: str | None
     passed = screened.where(F.isnull("failure"))
     bundles = passed.select("page_id", "partner_id", search_pages.page_transaction().alias("bundle_json"))
     reports = {
-        "site/skipped_pages": screened.where(F.isnotnull("failure")).select("page_id", "partner_id", "local_id", "failure"),
+        "site/skipped_pages": screened.where(F.isnotnull("failure")).select(
+            "page_id", "partner_id", "local_id", "failure"
+        ),
         "site/dropped_entries": search_pages.dropped_entries(screened),
     }
     together(
         spark,
-        lambda: out.table("outgoing/page_bundles").append_new(bundles, ["page_id"]),
+        lambda: out.table("outgoing/page_bundles").append_unseen(bundles, ["page_id"]),
         lambda: out.replace_all(reports),
     )
     return search_pages.pseudonymised_entries(screened)
@@ -83,7 +85,7 @@ def bundle_leak_gate(spark: SparkSession, data_dir: str, out_dir: str | None = N
     released = gated.where("checked_fhir").select("page_id", "partner_id", "bundle_json")
     together(
         spark,
-        lambda: out.table("outgoing/released_bundles").append_new(released, ["page_id"]),
+        lambda: out.table("outgoing/released_bundles").append_unseen(released, ["page_id"]),
         lambda: out.table("site/page_quarantine").replace(gated.where(~F.col("checked_fhir")).drop("bundle_json")),
     )
     return gated.drop("partner_id", "bundle_json")

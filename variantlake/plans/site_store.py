@@ -41,10 +41,11 @@ def fhir_whitelist(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = Outputs(spark, out_dir)
     resources = stage(site_store.whitelist(_store(spark, data_dir)))
     status = F.col("status")
+    dropped = resources.where(status != "kept")
     outputs = {
         "site/exchange_resources": resources.where(status == "kept").select(*SITE_KEY, "exchange_json"),
         "site/resource_quarantine": resources.where(status == "malformed").select(*SITE_KEY, "resource_json"),
-        "site/dropped_resources": resources.where(status != "kept").groupBy("partner_id", "resource_type", "status").count(),
+        "site/dropped_resources": dropped.groupBy("partner_id", "resource_type", "status").count(),
     }
     out.replace_all(outputs)
     return resources.drop("resource_json")

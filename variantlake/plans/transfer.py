@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlake.functions.ids import is_maf_key, maf_key_parts
 from variantlake.functions.text import or_empty, or_zero, sorted_set
+from variantlake.functions.variants import TUMOR
 from variantlake.operators import messages, receiving
-from variantlake.operators.lake import TUMOR, typed_variants
-from variantlake.operators.raw_zone import FILE, stored_files
+from variantlake.operators.lake import typed_variants
+from variantlake.operators.raw_zone import FILE, maf_objects, stored_files
 from variantlake.operators.shipping import Shipment
 from variantlake.operators.warehouse import Warehouse
 from variantlake.session import together
@@ -23,7 +23,8 @@ def site_to_lake_round_trip(spark: SparkSession, data_dir: str, out_dir: str | N
     writes nothing twice. Returns each stored file with the uploads behind it and its rows in the lake.
     """
     out = Outputs(spark, out_dir)
-    shipment = Shipment.check(*read_tables(spark, data_dir, *Shipment.TABLES))
+    at_sites = read_tables(spark, data_dir, "maf_uploads", "partner_sites", "linkage_replies", "site_resources")
+    shipment = Shipment.check(*at_sites)
 
     def post_files() -> list[DataFrame]:
         files = stage(shipment.files())
@@ -39,7 +40,7 @@ def site_to_lake_round_trip(spark: SparkSession, data_dir: str, out_dir: str | N
 
     variants, _ = together(spark, load_files, lambda: warehouse.receive_bundles(bundle_tasks))
 
-    stored = warehouse.raw_zone.read().where(is_maf_key("object_key")).select(*maf_key_parts("object_key"), "object_key")
+    stored = maf_objects(warehouse.raw_zone.read()).select(*FILE, "object_key")
     uploads = files.groupBy(*FILE).agg(
         F.count("*").alias("upload_count"),
         F.min_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("first_upload_id"),

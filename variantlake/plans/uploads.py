@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlake.functions.ids import compressed_name, key_of, sidecar_key
+from variantlake.functions.ids import key_of
 from variantlake.functions.maf import CORE_COLUMNS
 from variantlake.functions.text import sorted_set
 from variantlake.operators import charts, messages, upload_checks
-from variantlake.operators.frames import first_per_key
 from variantlake.operators.maf_files import select_columns
 from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
-from variantlake.operators.shipping import Shipment, file_content, pseudonym_pairs, rewrite
+from variantlake.operators.shipping import Shipment, file_content, pseudonym_pairs, rewrite, write_with_sidecars
 from variantlake.session import together
 from variantlake.sources.files import write_files
 from variantlake.sources.outputs import Outputs
@@ -26,45 +25,47 @@ def _valid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_checks.valid_uploads(*_uploads(spark, data_dir))
 
 
-def maf_upload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _check(spark: SparkSession, data_dir: str, settings_dir: str | None) -> Shipment:
+    uploads, replies, store = read_tables(spark, data_dir, "maf_uploads", "linkage_replies", "site_resources")
+    return Shipment.check(uploads, read_table(spark, settings_dir or data_dir, "partner_sites"), replies, store)
+
+
+def maf_upload_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_dir: str | None = None
+) -> DataFrame:
     """Check each upload, and write the accepted ones pseudonymised, with their patients' clinical data.
 
     `outgoing/files/<partner_id>/` gets each `<maf_id>.maf.zstd` and its sidecar, and
     `outgoing/bundles` each patient's transaction. The receipts, which re-identify patients, and the
-    rejected uploads stay under `site/`. Returns each upload's status, hashes and counts.
+    rejected uploads stay under `site/`. The sites' settings are read from `settings_dir` if given.
+    Returns each upload's status, hashes and counts.
     """
     out = Outputs(spark, out_dir)
-    shipment = Shipment.check(*read_tables(spark, data_dir, *Shipment.TABLES))
+    shipment = _check(spark, data_dir, settings_dir)
 
     def send_files() -> DataFrame:
-        files = stage(shipment.files())
-        firsts = first_per_key(files.drop("sidecar", "payload"), ["partner_id", "maf_id"], ["uploaded_at", "upload_id"])
-        keys = [key_of("partner_id", compressed_name("maf_id")), key_of("partner_id", sidecar_key("maf_id"))]
-        contents = F.map_from_arrays(F.array(*keys), F.array("payload", F.to_json("sidecar").cast("binary")))
-        objects = files.join(firsts, "upload_id", "left_semi").select(F.explode(contents).alias("object_key", "content"))
-        together(
-            spark,
-            lambda: write_files(objects, out.path("outgoing/files")),
-            lambda: out.table("site/receipts").append_new(shipment.receipts(files), ["upload_id"]),
-        )
+        files = write_with_sidecars(shipment.files(), out.path("outgoing/files"))
+        out.table("site/receipts").append_unseen(shipment.receipts(files), ["upload_id"])
         return files
 
     files, _, _ = together(
         spark,
         send_files,
-        lambda: out.table("outgoing/bundles").append_new(shipment.bundles(), ["partner_id", "bundle_id"]),
+        lambda: out.table("outgoing/bundles").append_unseen(shipment.bundles(), ["partner_id", "bundle_id"]),
         lambda: out.table("site/quarantine").replace(shipment.rejections()),
     )
     return shipment.outcomes(files)
 
 
-def upload_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upload_outbox(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_dir: str | None = None
+) -> DataFrame:
     """Pack each accepted upload into the message for its site's lane, and report what the messages hold.
 
     Writes `outgoing/file_tasks` and `outgoing/file_transfers`, shaped as the warehouse receives them.
     The report comes from opening the written messages again.
     """
-    shipment = Shipment.check(*read_tables(spark, data_dir, *Shipment.TABLES))
+    shipment = _check(spark, data_dir, settings_dir)
     return messages.describe_outbox(*shipment.post_files(stage(shipment.files()), Outputs(spark, out_dir)))
 
 
@@ -109,7 +110,7 @@ def maf_file_verdict(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def maf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rows of all valid uploads into one table by column name, whatever each file's column order."""
-    return select_columns(_valid_uploads(spark, data_dir), ["upload_id"], CORE_COLUMNS)
+    return select_columns(_valid_uploads(spark, data_dir), ["upload_id"], [name.lower() for name in CORE_COLUMNS])
 
 
 def maf_header_report(spark: SparkSession, data_dir: str) -> DataFrame:

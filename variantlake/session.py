@@ -6,28 +6,28 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Defaults only: a value from spark-submit or spark-defaults.conf wins.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split the hot partition of a join even where that costs another shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+_SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one, with the recommended settings."""
+    """Start a session, or join the running one. The jobs work in any other classic session too."""
     builder = (
         SparkSession.builder.appName("variantlake")
         .config("spark.ui.enabled", "false")
+        # Recording the Python call site of every column makes large plans several times slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def split_hot_joins(spark: SparkSession) -> None:
+    """Have Spark split the hot partition of a join even where that costs another shuffle afterwards.
+
+    The jobs rely on this to stay parallel. A value that the user has set is left alone.
+    """
+    if spark.conf.get(_SPLIT_HOT_JOINS, None) is None:
+        spark.conf.set(_SPLIT_HOT_JOINS, "true")
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

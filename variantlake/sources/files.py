@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlake.sources.filesystem import data_files, locate
+from variantlake.sources.filesystem import qualified
 from variantlake.sources.scratch import stage, stage_measuring
 
 # Keys come from data. One that can't serve as a path, or would lead out of the folder, is filed
@@ -25,17 +25,21 @@ _ESCAPED = "%escaped"
 _MAX_NAME_BYTES = 255
 # These stores show an object only when it is complete; elsewhere a file is renamed into place.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
+# Hadoop's URI schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_BYTES = 32 << 20
 
 
 def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
-    """Write each binary `content` under its `object_key` now, whole or not at all. Keys must be distinct.
+    """Write each binary `content` under its `object_key` now, whole or not at all.
 
-    Existing files are kept unless `overwrite` is set. Returns the rows without their content.
+    Existing files are kept unless `overwrite` is set. Rows with equal keys must have equal content.
+    Returns the rows without their content.
     """
+    uri = qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = locate(folder)
+        system, root = _locate(uri)
         for batch in batches:
             for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
                 _put(system, root, key, content.as_buffer(), overwrite)
@@ -46,9 +50,10 @@ def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataF
 
 def read_files(keys: DataFrame, folder: str) -> DataFrame:
     """Add to each row the `content` of the file under its `object_key`, null if there is none."""
+    uri = qualified(keys.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = locate(folder)
+        system, root = _locate(uri)
         for batch in batches:
             contents, size = [], 0
             for end, key in enumerate(batch["object_key"].to_pylist(), 1):
@@ -64,19 +69,20 @@ def read_files(keys: DataFrame, folder: str) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder: object_key, stored_at, size_bytes. Tasks list one level of folders a pass."""
+    uri = qualified(spark, folder)
     schema = pa.schema(
         {"path": pa.string(), "is_file": pa.bool_(), "stored_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
     )
 
     def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = locate(folder)
+        system, _ = _locate(uri)
         for batch in batches:
             for path in batch["path"].to_pylist():
                 found = system.get_file_info(fs.FileSelector(path))
                 rows = [dict(zip(schema.names, (i.path, i.is_file, i.mtime, i.size))) for i in found]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    root = locate(folder)[1]
+    root = _locate(uri)[1]
     folders, pending, files = spark.range(1).select(F.lit(root).alias("path")), 1, None
     while pending:
         level = folders.repartition(min(pending, spark.sparkContext.defaultParallelism)).mapInArrow(
@@ -103,13 +109,13 @@ def write_text_file(header: Sequence[str], lines: DataFrame, path: str) -> list[
     and `<path>.parts` lists them in order for the store's own concatenation. Returns the paths
     that hold the text.
     """
-    folder, _, name = path.rpartition("/")
-    parts_folder = f"{folder}/{name}.{uuid.uuid4().hex}"
+    uri = qualified(lines.sparkSession, path)
+    parts_folder = f"{uri}.{uuid.uuid4().hex}"
     lines.write.text(parts_folder, compression="none", lineSep="\n")
-    system, inner = locate(parts_folder)
+    (system, inner), (_, target) = _locate(parts_folder), _locate(uri)
     _publish(system, f"{inner}/header.txt", "".join(f"{line}\n" for line in header).encode())
-    parts = data_files(parts_folder)
-    target = locate(path)[1]
+    found = system.get_file_info(fs.FileSelector(inner))
+    parts = sorted((info for info in found if info.extension == "txt"), key=lambda info: info.base_name)
     if system.type_name != "local":
         paths = [f"{parts_folder}/{part.base_name}" for part in parts]
         _publish(system, f"{target}.parts", "".join(f"{part}\n" for part in paths).encode())
@@ -139,6 +145,14 @@ def _join_parts(spark: SparkSession, parts: list[fs.FileInfo], target: str) -> N
     numbers.mapInArrow(copy, numbers.schema).write.format("noop").mode("append").save()
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a URI, and the path within it."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
 def _places(root: str, key: str) -> list[str]:
     """Where a key's file may lie: at its own path if that is safe, or else in the escaped folder."""
     digits = key.encode().hex()

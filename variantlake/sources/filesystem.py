@@ -1,37 +1,45 @@
-"""Access to the file system behind a Spark path, for what Spark's readers and writers don't offer."""
+"""The few file operations that Spark's readers and writers lack, on the same file systems that they use."""
 
-import os
-import re
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
-from pyarrow import fs
+_PARQUET_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # A row can be a whole file, so the writer must not buffer a hundred before it looks at their size.
+    "parquet.page.size.row.check.min": "1",
+}
 
-# Hadoop's URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(/.*)", re.DOTALL)
 
+def _hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    uri = _URI.fullmatch(path)
-    if uri is None:
-        return fs.LocalFileSystem(), os.path.abspath(path)
-    scheme, rest = uri.groups()
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.strip("/")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest.rstrip('/')}")
 
+def write_parquet(frame: DataFrame, path: str, **options: str | None) -> None:
+    """Write a new Parquet folder, which is marked `_SUCCESS` once it is complete."""
+    frame.write.options(**_PARQUET_OPTIONS).parquet(path, **options)
 
-def children(path: str) -> list[fs.FileInfo]:
-    """What lies directly in a folder, by name; nothing if there is no such folder."""
-    system, folder = locate(path)
-    found = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    return sorted(found, key=lambda info: info.base_name)
 
+def completed_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly under a path that are marked `_SUCCESS`."""
+    system, pattern = _hadoop(spark, f"{path}/*/_SUCCESS")
+    return [mark.getPath().toString().split("/")[-2] for mark in system.globStatus(pattern)]
 
-def data_files(path: str) -> list[fs.FileInfo]:
-    """The file at a path, or the visible files directly in the folder there."""
-    system, inner = locate(path)
-    info = system.get_file_info(inner)
-    if info.is_file:
-        return [info]
-    return [child for child in children(path) if child.is_file and not child.base_name.startswith(("_", "."))]
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark takes a path to mean. Without a scheme that is the cluster's file system."""
+    system, location = _hadoop(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files and bytes lie at or under a path."""
+    system, location = _hadoop(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. This is only for folders that the running job has made for itself."""
+    system, location = _hadoop(spark, path)
+    system.delete(location, True)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from variantlake.session import together
-from variantlake.sources.filesystem import children, locate
+from variantlake.sources.filesystem import completed_folders, write_parquet
 from variantlake.sources.scratch import new_folder
 
-_VERSION_FOLDER = re.compile(r"v(\d+)\.(append|replace)\.([\w-]*)\.[0-9a-f]+")
+_VERSION_FOLDER = re.compile(r"v(\d+)\.(append|replace|compact)\.([\w-]*)\.[0-9a-f]+")
 
 
 class Version(NamedTuple):
@@ -29,6 +29,12 @@ class Version(NamedTuple):
     path: str
 
 
+def _live_folders(versions: list[Version]) -> list[str]:
+    """The last version that holds all rows, if any, and the appends since."""
+    first = max((at for at, version in enumerate(versions) if version.mode != "append"), default=0)
+    return [version.path for version in versions[first:]]
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows, which the optimiser can see to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -53,29 +59,23 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The completed writes, oldest first."""
-        system, _ = locate(self.path)
-        folders = [info for info in children(self.path) if _VERSION_FOLDER.fullmatch(info.base_name)]
-        marks = system.get_file_info([f"{info.path}/_SUCCESS" for info in folders])
-        names = [_VERSION_FOLDER.fullmatch(info.base_name) for info, mark in zip(folders, marks) if mark.is_file]
+        names = filter(None, map(_VERSION_FOLDER.fullmatch, completed_folders(self.spark, self.path)))
         return sorted(Version(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names)
 
-    def has(self, label: str) -> bool:
-        """Whether a write under this label was completed."""
-        return any(version.label == label for version in self.versions())
+    def current_folders(self) -> list[str]:
+        """The Parquet folders that hold the current rows, for any other reader."""
+        return _live_folders(self.versions())
 
     def read(self, *, version: int | None = None, before: str | None = None) -> DataFrame:
         """The current rows; or those as of a version number, or just before the write with a label."""
-        visible = list(takewhile(lambda written: written.label != before, self.versions()))
-        paths, start = [], self.start
-        for written in visible[:version]:
-            if written.mode == "replace":
-                paths, start = [], None
-            paths.append(written.path)
-        if not paths and start is None:
+        visible = list(takewhile(lambda written: written.label != before, self.versions()))[:version]
+        if not visible and self.start is None:
             raise FileNotFoundError(f"nothing was written to {self.path}")
-        if not paths:
-            return start
-        return self._load(paths) if start is None else start.unionByName(self._load(paths))
+        if not visible:
+            return self.start
+        rows = self._load(_live_folders(visible))
+        keeps_start = self.start is not None and all(written.mode != "replace" for written in visible)
+        return self.start.unionByName(rows) if keeps_start else rows
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: str | None = None) -> DataFrame:
         """Make these rows the whole table, in a folder per value of a column if wished. Returns them as written."""
@@ -86,12 +86,17 @@ class Table:
         """Add these rows, and return them as written."""
         return self._write(rows, "append", label)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the rows whose key the table doesn't hold yet, and return the whole table."""
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str = "") -> DataFrame:
+        """Add the rows whose key the table doesn't hold yet, and return just those."""
         if self.start is not None or self.versions():
             rows = rows.join(self.read().select(*key), list(key), "left_anti").select(*rows.columns)
-        self.append(rows)
-        return self.read()
+        return self.append(rows, label)
+
+    def compact(self) -> None:
+        """Merge the many small appends of a stream into well-sized files. The rows stay the same."""
+        if self.versions():
+            own_rows = Table(self.spark, self.path).read()
+            self._write(own_rows.hint("rebalance"), "compact", "")
 
     def _write(self, rows: DataFrame, mode: str, label: str, partition_by: str | None = None) -> DataFrame:
         self._schema = self._schema or rows.schema
@@ -103,8 +108,7 @@ class Table:
         name = f"v{number:06d}.{mode}.{label}.{uuid.uuid4().hex[:12]}"
         if not _VERSION_FOLDER.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}", partitionBy=partition_by, compression="zstd")
+        write_parquet(rows, f"{self.path}/{name}", partitionBy=partition_by, compression="zstd")
         return self._load([f"{self.path}/{name}"])
 
     def _load(self, paths: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from variantlake.session import together
-from variantlake.sources.filesystem import locate
+from variantlake.sources.filesystem import remove_folder, write_parquet
 
 _staged_folders: list[str] = []
 
@@ -36,7 +36,7 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame now and return it as a table read from the shared folder."""
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
-    frame.write.parquet(folder)
+    write_parquet(frame, folder)
     _staged_folders.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -53,8 +53,7 @@ def stage_measuring(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return staged, observation.get
 
 
-def drop_staged() -> None:
+def drop_staged(spark: SparkSession) -> None:
     """Remove the tables that this process staged. Frames that were built on them can't be read afterwards."""
     while _staged_folders:
-        system, folder = locate(_staged_folders.pop())
-        system.delete_dir(folder)
+        remove_folder(spark, _staged_folders.pop())

@@ -1,11 +1,15 @@
 """The input tables: their schemas, and how to read them in batch or as a stream.
 
-Table `name` lies at `<folder>/<name>.parquet`, as one file or as a folder of files.
+Table `name` lies at `<folder>/<name>.parquet`, as one file or as a folder of files. In batch it may
+also be a versioned table that another job has written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from variantlake.sources.filesystem import data_files
+from variantlake.session import split_hot_joins
+from variantlake.sources.filesystem import footprint
+from variantlake.sources.outputs import Table
 
 SCHEMAS = {
     "partner_sites": """
@@ -52,12 +56,15 @@ _DOCUMENT_IDS = {
     "central_resources": "resource_id",
 }
 _SMALL_BYTES_PER_CORE = 32 << 20
+# The settings have one row per site. Shuffling by site instead would give one task a large share of all rows.
+_BROADCAST_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, under its declared schema."""
     path = f"{folder}/{name}.parquet"
-    return _spread(spark.read.schema(SCHEMAS[name]).parquet(path), path, name)
+    files = Table(spark, path).current_folders() or [path]
+    return _prepared(spark.read.schema(SCHEMAS[name]).parquet(*files), path, name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -71,15 +78,18 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return _spread(reader.parquet(f"{folder}/{{{name}.parquet}}"), f"{folder}/{name}.parquet", name)
+    return _prepared(reader.parquet(f"{folder}/{{{name}.parquet}}"), f"{folder}/{name}.parquet", name)
 
 
-def _spread(table: DataFrame, path: str, name: str) -> DataFrame:
-    """Share a small table of documents among all cores. A large one has enough splits and isn't shuffled."""
-    if name not in _DOCUMENT_IDS:
-        return table
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    sizes = [file.size for file in data_files(path)]
-    if 0 < len(sizes) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE:
-        return table.repartition(cores, _DOCUMENT_IDS[name])
+def _prepared(table: DataFrame, path: str, name: str) -> DataFrame:
+    """Adapt a table to its measured size. A large one is left as it is."""
+    spark = table.sparkSession
+    split_hot_joins(spark)
+    if name == "partner_sites":
+        return F.broadcast(table) if footprint(spark, path)[1] <= _BROADCAST_BYTES else table
+    if name in _DOCUMENT_IDS:
+        cores, (files, size) = spark.sparkContext.defaultParallelism, footprint(spark, path)
+        # A few small files would leave all the parsing to a few cores.
+        if files < cores and size < cores * _SMALL_BYTES_PER_CORE:
+            return table.repartition(cores, _DOCUMENT_IDS[name])
     return table

@@ -46,7 +46,11 @@ def _match(files: DataFrame, bundles: DataFrame) -> DataFrame:
     def probe(start: Column, direction: int, bound: Column) -> Column:
         return F.struct(start.alias("slot"), F.lit(direction).alias("direction"), (bound * direction).alias("bound"))
 
-    pieces = [probe(slot - _REACH, -1, at - _REACH), probe(slot, 1, slot + _REACH), probe(slot + _REACH, 1, at + _REACH)]
+    pieces = [
+        probe(slot - _REACH, -1, at - _REACH),
+        probe(slot, 1, slot + _REACH),
+        probe(slot + _REACH, 1, at + _REACH),
+    ]
     questions = files.select("*", F.inline(F.array(*pieces)))
     arrivals = (
         bundles.groupBy("patient_id", "at")

@@ -17,11 +17,9 @@ _LEDGER = "maf_id string, received_at timestamp"
 
 def _announcements(tasks: DataFrame, transfers: DataFrame) -> DataFrame:
     """Every well-formed sidecar that arrives in time on either lane."""
-    lanes = [
-        lane.where(F.isnotnull("meta")).select("meta.maf_id", "meta.partner_id", "received_at", F.lit(by_task).alias("by_task"))
-        for lane, by_task in ((task_items(tasks), True), (open_transfers(transfers), False))
-    ]
-    return lanes[0].union(lanes[1])
+    columns = ["meta.maf_id", "meta.partner_id", "received_at"]
+    by_task = task_items(tasks, kind="Maf").select(*columns, F.lit(True).alias("by_task"))
+    return by_task.union(open_transfers(transfers).where(F.isnotnull("meta")).select(*columns, F.lit(False)))
 
 
 def _tally(announcements: DataFrame) -> DataFrame:
@@ -50,7 +48,7 @@ def duplicate_delivery_stream(
     def record(announcements: DataFrame, batch: str) -> None:
         announced = tallies.append(_tally(announcements), batch)
         files = announced.groupBy("maf_id").agg(F.min("first_received_at").alias("received_at"))
-        ledger.append(files.join(stored, has_sidecar, "left_anti").join(ledger.read(before=batch), "maf_id", "left_anti"), batch)
+        ledger.append_unseen(files.join(stored, has_sidecar, "left_anti"), ["maf_id"], batch)
 
     lanes = [read_stream(spark, data_dir, name, files_per_batch) for name in ("broker_tasks", "socket_transfers")]
     drain(_announcements(*lanes), out, "duplicates", record)
@@ -64,5 +62,7 @@ def duplicate_delivery_stream(
     )
     is_new = F.isnull("object_key")
     return files.join(stored, has_sidecar, "left").select(
-        *files.columns, (~is_new).alias("already_stored"), (F.col("announcements") - is_new.cast("int")).alias("duplicates")
+        *files.columns,
+        (~is_new).alias("already_stored"),
+        (F.col("announcements") - is_new.cast("int")).alias("duplicates"),
     )

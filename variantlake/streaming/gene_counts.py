@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.functions.ids import patient_of
-from variantlake.functions.text import content_hash, non_empty, or_zero, trimmed
+from variantlake.functions.text import content_hash, non_empty, or_zero, place_of, trimmed
 from variantlake.operators.maf_files import explode_rows
 from variantlake.operators.raw_zone import open_payloads
 from variantlake.session import together
-from variantlake.sources.outputs import Outputs, Table
+from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage
 from variantlake.sources.tables import read_stream
 from variantlake.streaming.runner import drain
 
 _COUNTS = ["row_count", "file_count", "sample_count", "patient_count"]
+_COUNTS_SCHEMA = ", ".join(["gene string", *(f"{name} bigint" for name in _COUNTS)])
 
 
 class GeneCounts:
@@ -25,7 +26,7 @@ class GeneCounts:
     """
 
     def __init__(self, out: Outputs):
-        self.counts = out.table("monitor/gene_counts", ", ".join(["gene string", *(f"{name} bigint" for name in _COUNTS)]))
+        self.counts = out.table("monitor/gene_counts", _COUNTS_SCHEMA)
         self.files = out.table("monitor/counted_files", "file string, transfer_id bigint")
         self.samples = out.table("monitor/counted_samples", "gene string, sample_id string")
         self.patients = out.table("monitor/counted_patients", "gene string, patient_id string")
@@ -42,14 +43,14 @@ class GeneCounts:
                 content_hash("content").alias("file"),
                 "rows",
                 "tumor_at",
-                (F.array_position("names", "Hugo_Symbol").cast("int") - 1).alias("gene_at"),
+                place_of("names", "Hugo_Symbol").alias("gene_at"),
             )
         )
         readable = opened.where("readable").groupBy("file").agg(F.min("transfer_id").alias("transfer_id"))
         unreadable = transfers.join(opened.where(~F.col("readable")), "transfer_id", "left_semi")
         files, _ = together(
             spark,
-            lambda: _add_unseen(self.files, readable, ["file"], batch),
+            lambda: self.files.append_unseen(readable, ["file"], batch),
             lambda: self.quarantine.append(unreadable, batch),
         )
 
@@ -68,7 +69,7 @@ class GeneCounts:
         samples, patients = together(
             spark,
             *(
-                partial(_add_unseen, ledger, named.select("gene", name).distinct(), ["gene", name], batch)
+                partial(ledger.append_unseen, named.select("gene", name).distinct(), ["gene", name], batch)
                 for ledger, name in ((self.samples, "sample_id"), (self.patients, "patient_id"))
             ),
         )
@@ -83,11 +84,6 @@ class GeneCounts:
         self.counts.replace(counts.groupBy("gene").agg(*(or_zero(F.sum(name)).alias(name) for name in _COUNTS)), batch)
 
 
-def _add_unseen(ledger: Table, rows: DataFrame, key: list[str], batch: str) -> DataFrame:
-    """Append the rows whose key the ledger didn't have before this batch, and return just those."""
-    return ledger.append(rows.join(ledger.read(before=batch), key, "left_anti"), batch)
-
-
 def gene_counts_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

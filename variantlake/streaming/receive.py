@@ -33,5 +33,7 @@ def socket_receive_stream(
     """
     out = Outputs(spark, out_dir)
     warehouse = Warehouse(out, read_table(spark, data_dir, "raw_objects"))
-    drain(read_stream(spark, data_dir, "socket_transfers", files_per_batch), out, "sockets", warehouse.receive_transfers)
+    drain(
+        read_stream(spark, data_dir, "socket_transfers", files_per_batch), out, "sockets", warehouse.receive_transfers
+    )
     return warehouse.socket_acks.read()

@@ -182,7 +182,7 @@ def central_leak_audit(tables):
         if local_id := first_id(reply, "localid"):
             known[local_id].add(reply.partner_id)
     for row in tables.central_resources:
-        texts = [(path, value) for path, value in leaves(load(row.resource_json)) if isinstance(value, str)]
+        texts = [(path, value) for path, value in leaves(load(row.resource_json, object)) if isinstance(value, str)]
         for path, piece in {(path, piece) for path, text in texts for piece in re.split("[/_]", text)}:
             if piece in known:
                 yield row.resource_type, row.resource_id, path, piece, sorted(known[piece])

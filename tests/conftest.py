@@ -15,6 +15,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run many short queries, for which the optimising compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests use an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

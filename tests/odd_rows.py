@@ -499,7 +499,7 @@ def central_resources():
         (kind, "damaged", at(), '{"id":"P1","subject":{"reference":"Patient/k1"}')
         for kind in ("Condition", "Observation", "Specimen")
     ]
-    return [*map(stored, resources), *damaged]
+    return [*map(stored, resources), *damaged, ("Patient", "listed", at(), '[{"id":"P1"},"x/P2"]')]
 
 
 def variant_calls():

@@ -45,7 +45,7 @@ def _content(element: ElementTree.Element) -> object:
 
 
 def _fields(element: ElementTree.Element) -> dict:
-    found: dict[str, list] = {}
+    found = {name: [value] for name, value in element.attrib.items() if name == "url"}
     for child in element:
         if (content := _content(child)) is not None:
             found.setdefault(_name(child), []).append(content)

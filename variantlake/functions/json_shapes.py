@@ -97,17 +97,27 @@ def paths_of(shape: T.DataType, prefix: tuple[str, ...] = ()) -> list[str]:
     return [".".join(prefix)]
 
 
-def _leaves(text: str | None) -> list[tuple[str, object]]:
-    """Every plain value of a JSON object with its dotted path. No built-in descends to unknown depth."""
+def _parsed(documents: pa.Array) -> Iterator[object]:
+    """Each text's JSON value, None if it has none."""
 
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
-    try:
-        root = json.loads(text or "", parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return []
-    leaves, pending = [], list(root.items()) if isinstance(root, dict) else []
+    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=float)
+    for text in documents.to_pylist():
+        try:
+            value = decoder.decode(text or "")
+            if "\\ud" in text or "\\uD" in text:
+                # JSON can spell half a surrogate pair, which UTF-8 can't hold. Spark reads it as "?".
+                value = json.loads(json.dumps(value, ensure_ascii=False).encode(errors="replace"))
+        except (ValueError, RecursionError):
+            value = None
+        yield value
+
+
+def _leaves(root: object) -> Iterator[tuple[str, object]]:
+    """Every plain value in a JSON value with its dotted path. No built-in descends to unknown depth."""
+    pending = [("", root)]
     while pending:
         path, value = pending.pop()
         if isinstance(value, dict):
@@ -115,26 +125,19 @@ def _leaves(text: str | None) -> list[tuple[str, object]]:
         elif isinstance(value, list):
             pending += [(path, child) for child in value]
         elif value is not None:
-            leaves.append((path, value))
-    if "\\ud" in text.lower():
-        # JSON can spell half a surrogate pair, which UTF-8 can't hold. Spark reads it as "?".
-        return [(_encodable(path), _encodable(value)) for path, value in leaves]
-    return leaves
-
-
-def _encodable(value: object) -> object:
-    return value.encode(errors="replace").decode() if isinstance(value, str) else value
+            yield path[1:], value
 
 
 @F.arrow_udf(list_of(record(path=TEXT, value_count=INTEGER)))
 def value_counts_by_path(documents: pa.Array) -> pa.Array:
     """For each path in a JSON object, how many strings, numbers and booleans it has there."""
-    counts = [list(Counter([path for path, _ in _leaves(text)]).items()) for text in documents.to_pylist()]
+    objects = (value if isinstance(value, dict) else None for value in _parsed(documents))
+    counts = [list(Counter([path for path, _ in _leaves(value)]).items()) for value in objects]
     return pa.array(counts, pa.list_(pa.struct({"path": pa.string(), "value_count": pa.int64()})))
 
 
 @F.arrow_udf(list_of(record(path=TEXT, value=TEXT)))
 def strings_by_path(documents: pa.Array) -> pa.Array:
-    """Every string of a JSON object, at any depth, with its path."""
-    strings = [[leaf for leaf in _leaves(text) if isinstance(leaf[1], str)] for text in documents.to_pylist()]
+    """Every string of a JSON text, at any depth, with its path."""
+    strings = [[leaf for leaf in _leaves(value) if isinstance(leaf[1], str)] for value in _parsed(documents)]
     return pa.array(strings, pa.list_(pa.struct({"path": pa.string(), "value": pa.string()})))

@@ -101,7 +101,10 @@ def leaked_local_ids(store: DataFrame, replies: DataFrame) -> DataFrame:
     pieces = store.select(*CENTRAL_KEY, F.inline(strings_by_path("resource_json"))).select(
         *CENTRAL_KEY, "path", F.explode(F.split(F.replace("value", F.lit("_"), F.lit("/")), "/")).alias("local_id")
     )
-    return pieces.join(known, "local_id").select(*CENTRAL_KEY, "path", "local_id", "partner_ids").distinct()
+    # Most pieces are words like "Patient". Ids come in few forms, which rules those out before the shuffle.
+    form = F.hash(F.octet_length("local_id"), F.ascii("local_id")).alias("form")
+    plausible = pieces.select("*", form).join(stage(known.select(form).distinct()), "form", "left_semi")
+    return plausible.join(known, "local_id").select(*CENTRAL_KEY, "path", "local_id", "partner_ids").distinct()
 
 
 def lineage(store: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from variantlake.functions.ids import is_sample_id, patient_of
@@ -148,6 +148,18 @@ def _mutation_record() -> Column:
     return F.when(fields[0].startswith("#"), F.regexp_replace(record, r"\A(#[^\t]*)", '"$1"')).otherwise(record)
 
 
+def read_study_file(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """The lines of a study's clinical file, with `header_no` 1 to 4 for the header lines and 0 for the rest."""
+    # Tasks read the file in pieces, so the header is known by its text. A data line may look the same.
+    header_no = F.array_position(F.lit(HEADERS[name]), F.col("value")).cast("int")
+    is_first = F.row_number().over(Window.partitionBy("value").orderBy("value")) == 1
+    return spark.read.text(paths, lineSep="\n").select(
+        F.lit(name).alias("file_name"),
+        F.when(is_first, header_no).otherwise(0).alias("header_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def study_descriptors(spark: SparkSession, study: Study) -> DataFrame:
     """The four descriptors of a study that covers the whole lake."""
     return _as_files(spark.range(1, numPartitions=1), [], _named(study.descriptors(F.lit(MUTATION_FILE))))

@@ -24,7 +24,7 @@ FILE = ["partner_id", "maf_id"]
 
 
 def open_payloads(payloads: DataFrame, compressed: Column) -> DataFrame:
-    """Decompress and open each `content`. Adds whether it is `readable`, and if not, the `reason`."""
+    """Decompress and open each `content`. Adds its `file_hash`, whether it is `readable`, and else the `reason`."""
     reason = (
         F.when(F.isnull("is_text"), "bad_zstd")
         .when(~F.col("is_text"), "bad_utf8")
@@ -32,7 +32,8 @@ def open_payloads(payloads: DataFrame, compressed: Column) -> DataFrame:
         .when(has_repeats("names"), "repeated_column")
         .when(F.isnull("samples"), "ragged_row")
     )
-    opened = with_barcodes(open_files(decompress(payloads, compressed), "content"))
+    files = decompress(payloads, compressed).withColumn("file_hash", content_hash("content"))
+    opened = with_barcodes(open_files(files, "content"))
     return evaluate_once(opened, reason=reason).withColumn("readable", F.isnull("reason"))
 
 
@@ -146,7 +147,7 @@ def audit(objects: DataFrame, calls: DataFrame) -> DataFrame:
     """The state of each MAF object, of its sidecar and of its load, and of each sidecar that has no file."""
     file_status = (
         F.when(~F.col("readable"), "unreadable")
-        .when(content_hash("content") != F.col("maf_id"), "hash_mismatch")
+        .when(F.col("file_hash") != F.col("maf_id"), "hash_mismatch")
         .otherwise("ok")
     )
     files = open_objects(objects).select("object_key", *FILE, file_status.alias("file_status"))

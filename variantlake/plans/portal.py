@@ -56,11 +56,5 @@ def portal_cohort_study(
         lambda: write_files(portal.study_descriptors(spark, study), folder, overwrite=True),
     )
     written = dict(zip(lines, paths))
-
-    def read_back(name: str) -> DataFrame:
-        # No data line can equal a header line: a patient id has no underscore, and a sample id has one.
-        header_no = F.array_position(F.lit(HEADERS[name]), F.col("value")).cast("int")
-        text = spark.read.text(written[name], lineSep="\n")
-        return text.select(F.lit(name).alias("file_name"), header_no.alias("header_no"), F.col("value").alias("line"))
-
-    return read_back(PATIENT_FILE).union(read_back(SAMPLE_FILE))
+    patients, samples = (portal.read_study_file(spark, name, written[name]) for name in (PATIENT_FILE, SAMPLE_FILE))
+    return patients.union(samples)

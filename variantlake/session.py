@@ -16,6 +16,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         .config("spark.ui.enabled", "false")
         # Recording the Python call site of every column makes large plans several times slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One job can generate more classes than the default cache holds, and would compile them for every batch.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

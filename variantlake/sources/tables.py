@@ -56,6 +56,7 @@ _DOCUMENT_IDS = {
     "central_resources": "resource_id",
 }
 _SMALL_BYTES_PER_CORE = 32 << 20
+_MIN_BYTES_PER_TASK = 48 << 10
 # The settings have one row per site. Shuffling by site instead would give one task a large share of all rows.
 _BROADCAST_BYTES = 1 << 20
 
@@ -90,6 +91,7 @@ def _prepared(table: DataFrame, path: str, name: str) -> DataFrame:
     if name in _DOCUMENT_IDS:
         cores, (files, size) = spark.sparkContext.defaultParallelism, footprint(spark, path)
         # A few small files would leave all the parsing to a few cores.
-        if files < cores and size < cores * _SMALL_BYTES_PER_CORE:
-            return table.repartition(cores, _DOCUMENT_IDS[name])
+        tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+        if files < tasks and size < cores * _SMALL_BYTES_PER_CORE:
+            return table.repartition(tasks, _DOCUMENT_IDS[name])
     return table

@@ -1,16 +1,14 @@
 """Per-gene counts that stay current as mutation files arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.functions.ids import patient_of
-from variantlake.functions.text import content_hash, non_empty, or_zero, place_of, trimmed
+from variantlake.functions.text import non_empty, or_zero, place_of, trimmed
 from variantlake.operators.maf_files import explode_rows
 from variantlake.operators.raw_zone import open_payloads
 from variantlake.session import together
-from variantlake.sources.outputs import Outputs
+from variantlake.sources.outputs import Outputs, Table
 from variantlake.sources.scratch import stage
 from variantlake.sources.tables import read_stream
 from variantlake.streaming.runner import drain
@@ -27,53 +25,28 @@ class GeneCounts:
 
     def __init__(self, out: Outputs):
         self.counts = out.table("monitor/gene_counts", _COUNTS_SCHEMA)
-        self.files = out.table("monitor/counted_files", "file string, transfer_id bigint")
+        self.files = out.table("monitor/counted_files", "file_hash string, transfer_id bigint")
         self.samples = out.table("monitor/counted_samples", "gene string, sample_id string")
         self.patients = out.table("monitor/counted_patients", "gene string, patient_id string")
         self.quarantine = out.table("quarantine/payloads")
 
     def add(self, transfers: DataFrame, batch: str) -> None:
         """Count the files of a micro-batch that haven't been counted."""
-        spark = transfers.sparkSession
-        payloads = transfers.select("transfer_id", F.col("payload").alias("content"))
-        opened = stage(
-            open_payloads(payloads, F.lit(True)).select(
-                "transfer_id",
-                "readable",
-                content_hash("content").alias("file"),
-                "rows",
-                "tumor_at",
-                place_of("names", "Hugo_Symbol").alias("gene_at"),
-            )
-        )
-        readable = opened.where("readable").groupBy("file").agg(F.min("transfer_id").alias("transfer_id"))
-        unreadable = transfers.join(opened.where(~F.col("readable")), "transfer_id", "left_semi")
-        files, _ = together(
-            spark,
-            lambda: self.files.append_unseen(readable, ["file"], batch),
-            lambda: self.quarantine.append(unreadable, batch),
-        )
+        rows = explode_rows(self._new_files(transfers, batch), ["transfer_id", "gene_at", "tumor_at"])
+        gene, sample = F.get("fields", "gene_at"), non_empty(trimmed(F.get("fields", "tumor_at")))
+        calls = stage(rows.groupBy(gene.alias("gene"), "transfer_id", sample.alias("sample_id")).count())
+        calls = calls.where(~F.col("gene").isin("", "Unknown"))
 
-        rows = explode_rows(opened.join(files, "transfer_id", "left_semi"), ["transfer_id", "gene_at", "tumor_at"])
-        calls = stage(
-            rows.select(
-                F.get("fields", F.col("gene_at")).alias("gene"),
-                "transfer_id",
-                non_empty(trimmed(F.get("fields", F.col("tumor_at")))).alias("sample_id"),
-            )
-            .where(~F.col("gene").isin("", "Unknown"))
-            .groupBy("gene", "transfer_id", "sample_id")
-            .count()
-        )
         named = calls.where(F.isnotnull("sample_id")).withColumn("patient_id", patient_of("sample_id"))
+
+        def unseen(ledger: Table, *key: str) -> DataFrame:
+            return ledger.append_unseen(named.select(*key).distinct(), key, batch)
+
         samples, patients = together(
-            spark,
-            *(
-                partial(ledger.append_unseen, named.select("gene", name).distinct(), ["gene", name], batch)
-                for ledger, name in ((self.samples, "sample_id"), (self.patients, "patient_id"))
-            ),
+            transfers.sparkSession,
+            lambda: unseen(self.samples, "gene", "sample_id"),
+            lambda: unseen(self.patients, "gene", "patient_id"),
         )
-
         counts = self.counts.read(before=batch)
         for growth in (
             calls.groupBy("gene", "transfer_id").agg(F.sum("count").alias("row_count"), F.lit(1).alias("file_count")),
@@ -83,6 +56,20 @@ class GeneCounts:
             counts = counts.unionByName(growth, allowMissingColumns=True)
         self.counts.replace(counts.groupBy("gene").agg(*(or_zero(F.sum(name)).alias(name) for name in _COUNTS)), batch)
 
+    def _new_files(self, transfers: DataFrame, batch: str) -> DataFrame:
+        """One opened copy of each readable file that no earlier batch had. Unreadable ones are quarantined."""
+        payloads = open_payloads(transfers.select("transfer_id", F.col("payload").alias("content")), F.lit(True))
+        gene_at = place_of("names", "Hugo_Symbol").alias("gene_at")
+        opened = stage(payloads.select("transfer_id", "readable", "file_hash", "rows", "tumor_at", gene_at))
+        readable = opened.where("readable").groupBy("file_hash").agg(F.min("transfer_id").alias("transfer_id"))
+        unreadable = transfers.join(opened.where(~F.col("readable")), "transfer_id", "left_semi")
+        files, _ = together(
+            transfers.sparkSession,
+            lambda: self.files.append_unseen(readable, ["file_hash"], batch),
+            lambda: self.quarantine.append(unreadable, batch),
+        )
+        return opened.join(files, "transfer_id", "left_semi")
+
 
 def gene_counts_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None

@@ -48,13 +48,13 @@ def maf_uploads():
     at_site_a = [
         good,
         good,
-        b'#only the "comment differs\n' + good,
+        '#only the "comment 😀 differs\n'.encode() + good,
         b"\xef\xbb\xbf#\xff\xfe in another encoding\r\n\r\n" + maf("Gä|P1_T|P1_N", "#between", "", end="\r\n"),
         b"\xef\xbb\xbf" + good.rstrip(b"\n"),
         b"",
         b"#nothing but a comment",
         maf(),
-        maf('"a|b"|"P1_T"|P1_N', '"line\n\n#no comment\r\nend"|P1_T|"P1_""N"', 'say "x"|P1_T|P1_N', '""|P1_T|P1_N'),
+        maf('"a|b"|"P1_T"|P1_N', '"line\n\n#no comment\r\nend"|P1_T|"P1_""N"', '😀"x|P1_T"|P1_N', '""|P1_T|P1_N'),
         maf(f'"{"long " * 20_000}"""|P1_T|P1_N', " \x85|P1_T |P1_N"),
         maf("G| P1_T\xa0| P1_N ", 'G|"P1_a|b"|P1_'),
         maf("G|P1_T|", "G| |P2_N"),

@@ -62,7 +62,8 @@ def test_listings_too_large_for_one_task_are_walked_by_doubling(spark, odd, oper
 
 @pytest.mark.parametrize("few_patients", [0, 1000])
 def test_both_ways_of_searching_for_ids_find_the_same_leaks(spark, odd, few_patients):
-    valid = upload_checks.valid_uploads(*read_tables(spark, odd.folder, "maf_uploads", "partner_sites"))
+    uploads, sites = read_tables(spark, odd.folder, "maf_uploads", "partner_sites")
+    valid = upload_checks.valid_uploads(upload_checks.upload_files(uploads), sites)
     assert_same_rows(tuples(upload_checks.leaked_ids(valid, few_patients)), site.maf_leak_scan(odd))
 
 

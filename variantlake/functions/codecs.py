@@ -1,17 +1,18 @@
 """The encodings of a file in transit: base64 and zstd."""
 
+import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from variantlake.functions.text import ColumnOrName, column
 
 ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
-# A Spark row ends at 2 GiB. A payload that inflates beyond this is unreadable; it must not fail the job.
+# Files are at most 1 GiB when uploaded. A payload that inflates to twice that is unreadable, not fatal.
 MAX_FILE_BYTES = 2000 << 20
 # Input is inflated in pieces this small, which bounds how far one piece can overshoot that size.
 _PIECE_BYTES = 8 << 10
@@ -33,15 +34,32 @@ def is_zstd(content: ColumnOrName) -> Column:
     return F.startswith(content, F.lit(ZSTD_MAGIC))
 
 
-@F.arrow_udf(BinaryType())
-def compress(content: pa.Array, level: pa.Array) -> pa.Array:
-    """One zstd frame of each content, at its row's level."""
-    levels = level.to_pylist()
-    compressors = {
-        level: zstandard.ZstdCompressor(min(level, zstandard.MAX_COMPRESSION_LEVEL)) for level in set(levels)
-    }
-    frames = [compressors[level].compress(data.as_buffer()) for data, level in zip(content, levels)]
-    return pa.array(frames, pa.binary())
+def compress(pieces: DataFrame) -> DataFrame:
+    """Turn each file's `content` into one zstd frame at its `zstd_level`, and add the `plain_hash` of its bytes.
+
+    A file's pieces must follow each other. They stream through, and only its last row is kept.
+    """
+    at = pieces.columns.index("content")
+
+    def deflate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = cache(lambda level: zstandard.ZstdCompressor(min(level, zstandard.MAX_COMPRESSION_LEVEL)))
+        for batch in batches:
+            frames, hashes = [], []
+            described = (batch[name].to_pylist() for name in ("zstd_level", "piece_no", "is_last_piece"))
+            for content, level, piece_no, is_last in zip(batch[at], *described):
+                data = content.as_buffer()
+                if piece_no == 0:
+                    frame = compressor(level).compressobj(len(data) if is_last else -1)
+                    digest, output = hashlib.sha256(), []
+                digest.update(data)
+                output.append(frame.compress(data))
+                if is_last:
+                    frames.append(b"".join([*output, frame.flush()]))
+                    hashes.append(digest.hexdigest())
+            files = batch.filter(batch["is_last_piece"]).set_column(at, "content", pa.array(frames, pa.binary()))
+            yield files.append_column("plain_hash", pa.array(hashes, pa.string()))
+
+    return pieces.mapInArrow(deflate_all, pieces.schema.toNullable().add("plain_hash", "string"))
 
 
 def decompress(files: DataFrame, where: Column) -> DataFrame:
@@ -56,7 +74,7 @@ def decompress(files: DataFrame, where: Column) -> DataFrame:
         for batch in batches:
             contents, size = [], 0
             for end, (data, wanted) in enumerate(zip(batch[at], batch["_inflate"].to_pylist()), 1):
-                contents.append(_inflate(decompressor, data.as_py()) if wanted else data.as_py())
+                contents.append(inflate(data.as_py(), decompressor) if wanted else data.as_py())
                 size += len(contents[-1] or b"")
                 if size >= _BATCH_BYTES or end == len(batch):
                     rows = batch.slice(end - len(contents), len(contents)).drop_columns("_inflate")
@@ -66,11 +84,12 @@ def decompress(files: DataFrame, where: Column) -> DataFrame:
     return files.withColumn("_inflate", where).mapInArrow(inflate_all, files.schema.toNullable())
 
 
-def _inflate(decompressor: zstandard.ZstdDecompressor, data: bytes | None) -> bytes | None:
+def inflate(data: bytes, decompressor: zstandard.ZstdDecompressor | None = None) -> bytes | None:
     """The content of one or more whole frames; None if they are cut off, damaged or followed by junk."""
+    decompressor = decompressor or zstandard.ZstdDecompressor()
     pieces, size, position, frame = [], 0, 0, None
     try:
-        while data and position < len(data) and size <= MAX_FILE_BYTES:
+        while position < len(data) and size <= MAX_FILE_BYTES:
             if frame is None or frame.eof:
                 frame = decompressor.decompressobj()
             piece = data[position : position + _PIECE_BYTES]

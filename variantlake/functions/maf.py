@@ -4,6 +4,7 @@ Spark's CSV reader can't serve here. It gives all files one schema, renames repe
 hides both ragged rows and invalid bytes, which are just what an upload must be checked for.
 """
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -37,7 +38,7 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # All quantifiers are possessive, so a field of any length matches in linear time and constant stack.
 # A quote opens a quoted field only at the start of a field, and only if it is closed again.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?md)^(?!#)(?:[^\r\n"]++|(?<![^\t\n]){_QUOTED}|"|\r(?!\n))++'
+_RECORD = rf'(?:\A|(?<=\n))(?!#)(?:[^\r\n"]++|(?<![^\t\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf"\t((?:{_QUOTED})?[^\t]*+)"
 
 
@@ -67,6 +68,21 @@ def records_of(content: ColumnOrName, is_text: ColumnOrName) -> Column:
     )
 
 
+def cut_points(data: bytes, piece_bytes: int) -> tuple[bytes, list[tuple[int, int]]]:
+    """Where to cut a file between records into pieces of about this size.
+
+    Returns the bytes that make a later piece a file of its own when put before it, and for each piece
+    its offset and the number of rows before it.
+    """
+    skipped = len(_BYTE_ORDER_MARK) if bytes(data[:3]) == _BYTE_ORDER_MARK else 0
+    records = re.finditer(_RECORD.encode(), memoryview(data)[skipped:])
+    header, cuts = next(records, [b""])[0], [(0, 0)]
+    for rows_before, record in enumerate(records):
+        if skipped + record.start() - cuts[-1][0] >= piece_bytes:
+            cuts.append((skipped + record.start(), rows_before))
+    return _BYTE_ORDER_MARK + bytes(header) + b"\r\n", cuts
+
+
 def fields_of(record: ColumnOrName) -> Column:
     """The unquoted fields of a record."""
     unquoted = F.transform(F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(_FIELD), 1), _unquoted)

@@ -1,71 +1,166 @@
-"""From whole MAF files to rows, each file under its own header.
+"""From MAF files, each one binary cell, to rows, each file under its own header."""
 
-A file arrives as one binary cell, which bounds its size, and is checked and cut into rows where it
-is read. Nothing here shuffles.
-"""
-
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.functions.maf import NORMAL_BARCODE, TUMOR_BARCODE, fields_of, records_of
-from variantlake.functions.text import ascii_lower, let, or_empty, place_of, trimmed
+from variantlake.functions.codecs import decompress, inflate
+from variantlake.functions.ids import is_sample_id
+from variantlake.functions.maf import NORMAL_BARCODE, TUMOR_BARCODE, cut_points, fields_of, records_of
+from variantlake.functions.text import ascii_lower, content_hash, let, or_empty, place_of, sorted_list, trimmed
 from variantlake.operators.frames import evaluate_once
+from variantlake.sources.scratch import stage
 
+PIECE_BYTES_SETTING = "spark.variantlake.pieceBytes"
+_DEFAULT_PIECE_BYTES = 4 << 20
+# A file is cut once it would give more pieces than this, taking a compressed one at eight times its size.
+_MIN_PIECES = 4
+_INFLATION = 8
+_PIECES_PER_STAGED_FILE = 8
 
-def open_files(files: DataFrame, content: str) -> DataFrame:
-    """Add what the bytes in a column hold.
 
-    `header` has the names as read and `names` the trimmed ones. `header_is_text` and `is_text` tell
-    whether the header and the whole file are UTF-8. `tumor_at` and `normal_at` are the places of the
-    barcode columns. `rows` has the remaining records, not yet cut into fields.
-    """
-    checked = files.withColumn("is_text", F.is_valid_utf8(F.col(content).cast("string")))
-    opened = evaluate_once(checked, records=_records(content)).select(*checked.columns, *_header_and_rows())
-    return opened.select("*", *_header_facts())
+@dataclass(frozen=True)
+class MafFiles:
+    """A set of files, in two lanes by size.
 
+    An ordinary file is one row of `whole`, and is checked and cut into rows where it is read, without
+    any shuffle. A large one is cut between records into `pieces`, which many tasks work on, so no
+    task parses more than a few megabytes at a time. `pieces` is None if there is no large file.
 
-@cache
-def _records(content: str) -> Column:
-    return records_of(content, "is_text")
+    Both lanes have the files' own columns, `content`, the whole file's `file_hash`, `piece_no` from
+    0, `is_last_piece` and `rows_before`.
+    """
+
+    key: str
+    whole: DataFrame
+    pieces: DataFrame | None
+
+    @classmethod
+    def read(cls, files: DataFrame, key: str, compressed: Column | None = None) -> "MafFiles":
+        """Take the `content` of each row, which `key` identifies. Where it doesn't decompress, it becomes null."""
+        piece_bytes = int(files.sparkSession.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
+        is_compressed = F.lit(False) if compressed is None else compressed
+        limit = _MIN_PIECES * piece_bytes
+        is_large = F.length("content") > F.when(is_compressed, limit // _INFLATION).otherwise(limit)
+        large, whole = files.where(is_large), files.where(~is_large)
+        if compressed is not None:
+            whole = decompress(whole, compressed)
+        whole = whole.withColumns(
+            {
+                "file_hash": content_hash("content"),
+                "piece_no": F.lit(0),
+                "is_last_piece": F.lit(True),
+                "rows_before": F.lit(0).cast("bigint"),
+                "lead_in": F.lit(None).cast("binary"),
+            }
+        )
+        if large.isEmpty():
+            return cls(key, whole, None)
+        large = large.withColumn("_inflate", is_compressed)
+        pieces = large.mapInArrow(lambda batches: _cut(batches, piece_bytes), whole.schema.toNullable())
+        return cls(key, whole, stage(pieces, rows_per_file=_PIECES_PER_STAGED_FILE))
+
+    def apply(self, step: Callable[[DataFrame], DataFrame]) -> "MafFiles":
+        """Do the same to both lanes."""
+        return replace(self, whole=step(self.whole), pieces=None if self.pieces is None else step(self.pieces))
+
+    def open(self) -> "MafFiles":
+        """Add what the bytes hold.
+
+        `header` has the names as read and `names` the trimmed ones; `header_is_text` tells whether they
+        were UTF-8. `tumor_at` and `normal_at` are the places of the barcode columns. `rows` has the
+        remaining records, not yet cut into fields.
+        """
+        return self.apply(_open)
+
+    def check(self) -> "MafFiles":
+        """Open the files, and add to every piece these facts about its whole file.
+
+        They are `is_text`, `row_count`, the distinct trimmed barcodes as `samples`, which is null if any
+        row is ragged or isn't UTF-8, and on the first piece the ill-formed barcodes in order as `offenders`.
+        """
+        opened = self.open()
+        pieces = None if opened.pieces is None else _check_together(opened.pieces, self.key)
+        return replace(self, whole=_check(opened.whole), pieces=pieces)
+
+    def frame(self) -> DataFrame:
+        """Both lanes as one frame."""
+        return self.whole if self.pieces is None else self.whole.unionByName(self.pieces)
+
+    def in_order(self) -> DataFrame:
+        """Like `frame`, but each file's pieces follow each other in one task, for hashing or writing it."""
+        if self.pieces is None:
+            return self.whole
+        return self.whole.unionByName(self.pieces.repartition(self.key).sortWithinPartitions(self.key, "piece_no"))
+
+
+def is_first_piece() -> Column:
+    """True for one row of every file."""
+    return F.col("piece_no") == 0
+
+
+def _cut(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in (batch.slice(at, 1) for at in range(len(batch))):
+            stored = row["content"][0].as_buffer()
+            data = inflate(stored) if row["_inflate"][0].as_py() else stored
+            file_hash = None if data is None else hashlib.sha256(data).hexdigest()
+            lead_in, cuts = cut_points(b"" if data is None else data, piece_bytes)
+            ends = [start for start, _ in cuts[1:]] + [None]
+            for piece_no, ((start, rows_before), end) in enumerate(zip(cuts, ends)):
+                piece = dict(zip(row.schema.names[:-1], row.columns))
+                piece["content"] = pa.array([None if data is None else bytes(data[start:end])], pa.binary())
+                piece["file_hash"] = pa.array([file_hash], pa.string())
+                piece["piece_no"] = pa.array([piece_no], pa.int32())
+                piece["is_last_piece"] = pa.array([end is None])
+                piece["rows_before"] = pa.array([rows_before])
+                piece["lead_in"] = pa.array([lead_in if piece_no else None], pa.binary())
+                yield pa.record_batch(piece)
+
+
+def _open(files: DataFrame) -> DataFrame:
+    is_text, records, header_and_rows, header_facts = _opening_steps()
+    opened = evaluate_once(files.withColumn("is_text", is_text), records=records)
+    return opened.select(*files.columns, "is_text", *header_and_rows).select("*", *header_facts)
 
 
 @cache
-def _header_and_rows() -> tuple[Column, ...]:
-    first = F.get("records", 0)
-    return (
+def _opening_steps() -> tuple[Column, Column, list[Column], list[Column]]:
+    data, first = F.coalesce(F.concat("lead_in", "content"), "content"), F.get("records", 0)
+    header_and_rows = [
         or_empty(fields_of(first)).alias("header"),
         F.coalesce(F.is_valid_utf8(first), F.lit(True)).alias("header_is_text"),
         F.slice("records", 2, F.array_size("records")).alias("rows"),
-    )
-
-
-@cache
-def _header_facts() -> tuple[Column, ...]:
-    return (
+    ]
+    header_facts = [
         F.transform("header", trimmed).alias("names"),
         place_of("header", TUMOR_BARCODE).alias("tumor_at"),
         place_of("header", NORMAL_BARCODE).alias("normal_at"),
-    )
+    ]
+    return F.is_valid_utf8(data.cast("string")), records_of(data, "is_text"), header_and_rows, header_facts
 
 
 def has_barcode_columns() -> Column:
     return F.least("tumor_at", "normal_at") >= 0
 
 
-def with_barcodes(opened: DataFrame) -> DataFrame:
-    """Add `barcodes`, each row's tumor and normal barcode as read, and `samples`, the distinct trimmed ones.
+def is_ill_formed(barcode: Column) -> Column:
+    """Whether a trimmed barcode is neither blank nor a sample id."""
+    return (barcode != "") & ~is_sample_id(barcode)
 
-    Both are null if any row is ragged or isn't UTF-8.
-    """
-    samples = F.array_distinct(F.transform(F.array_distinct("barcodes"), trimmed))
-    return evaluate_once(evaluate_once(opened, barcodes=_barcodes()), samples=samples)
+
+def _check(opened: DataFrame) -> DataFrame:
+    checked = evaluate_once(opened, barcodes=_barcode_facts())
+    return checked.select(*opened.columns, "barcodes.*", F.array_size("rows").cast("bigint").alias("row_count"))
 
 
 @cache
-def _barcodes() -> Column:
+def _barcode_facts() -> Column:
     def of_row(row: Column) -> Column:
         return let(
             fields_of(row),
@@ -75,13 +170,37 @@ def _barcodes() -> Column:
             ),
         )
 
-    return F.flatten(F.transform("rows", of_row))
+    def facts(barcodes: Column) -> Column:
+        offenders = F.filter(F.transform(barcodes, trimmed), is_ill_formed)
+        return let(
+            F.array_distinct(F.transform(F.array_distinct(barcodes), trimmed)),
+            lambda samples: F.struct(
+                samples.alias("samples"),
+                or_empty(F.when(F.exists(samples, is_ill_formed), offenders)).alias("offenders"),
+            ),
+        )
+
+    # One broken row is null, which makes the whole flattened list null.
+    return let(F.flatten(F.transform("rows", of_row)), facts)
+
+
+def _check_together(pieces: DataFrame, key: str) -> DataFrame:
+    """Check each opened piece, combine the findings per file, and hand them back to the pieces."""
+    is_sound = F.bool_and(F.isnotnull("samples"))
+    facts = {
+        "is_text": F.bool_and("is_text"),
+        "row_count": F.sum("row_count"),
+        "samples": F.when(is_sound, F.array_distinct(F.flatten(F.collect_list("samples")))),
+        "offenders": F.flatten(sorted_list(F.struct("piece_no", "offenders"))["offenders"]),
+    }
+    files = stage(_check(pieces).groupBy(key).agg(*(fact.alias(name) for name, fact in facts.items())))
+    return pieces.drop("is_text").join(files, key).withColumn("offenders", F.when(is_first_piece(), F.col("offenders")))
 
 
 def explode_rows(opened: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per row of the opened files: the kept columns, `row_no`, the `record` and its `fields`."""
-    rows = opened.select(*keep, F.posexplode("rows").alias("position", "record"))
-    row_no = (F.col("position") + 1).cast("bigint")
+    rows = opened.select(*keep, "rows_before", F.posexplode("rows").alias("position", "record"))
+    row_no = F.col("rows_before") + F.col("position") + 1
     return rows.select(*keep, row_no.alias("row_no"), "record", fields_of("record").alias("fields"))
 
 

@@ -11,6 +11,7 @@ from variantlake.functions.text import ColumnOrName, column
 from variantlake.functions.variants import TUMOR
 from variantlake.operators.frames import evaluate_once, spread
 from variantlake.operators.lake import barcodes
+from variantlake.operators.maf_files import MafFiles, is_first_piece
 from variantlake.operators.raw_zone import FILE
 
 PATIENT_FILE = "data_clinical_patient.txt"
@@ -80,10 +81,10 @@ def _is_listable(barcode: ColumnOrName) -> Column:
     return is_sample_id(barcode) & ~column(barcode).rlike(r"[\t\r\n]")
 
 
-def _as_files(frame: DataFrame, folders: list[str], contents: list[tuple[Column, Column]]) -> DataFrame:
+def _as_files(frame: DataFrame, folders: list[str], contents: list[tuple[Column, Column]], *keep: str) -> DataFrame:
     """One row for each (name, content) of each row, keyed by the folder columns and the name."""
     files = [F.struct(name.alias("file_name"), content.cast("binary").alias("content")) for name, content in contents]
-    rows = frame.select(*folders, F.inline(F.array(*files)))
+    rows = frame.select(*folders, *keep, F.inline(F.array(*files)))
     return rows.withColumn("object_key", F.concat_ws("/", *folders, "file_name"))
 
 
@@ -100,13 +101,14 @@ def descriptor_files(files: DataFrame, study: Study) -> DataFrame:
     return _as_files(spread(files, *FILE), FILE, _named(study.descriptors(_plain_name())))
 
 
-def package_files(files: DataFrame, study: Study) -> DataFrame:
-    """The seven files of each stored file's package. All are built from that file alone, without a shuffle."""
+def package_files(files: MafFiles, study: Study) -> DataFrame:
+    """The seven files of each stored file's package. All are built from that file alone."""
 
     def clinical_file(name: str, lines: Column) -> Column:
         return F.concat_ws("\n", F.lit(HEADERS[name]), F.sort_array(F.array_distinct(lines)), F.lit(""))
 
-    listed = evaluate_once(files, listed=F.filter("samples", _is_listable))
+    pieces = files.apply(lambda opened: opened.select(*FILE, "object_key", "piece_no", "samples", "content"))
+    listed = evaluate_once(pieces.in_order(), listed=F.filter("samples", _is_listable))
     patients = F.transform("listed", lambda sample: F.concat_ws("\t", patient_of(sample), F.lit(DEFAULT_DIAGNOSIS)))
     samples = F.transform("listed", lambda sample: F.concat_ws("\t", sample, patient_of(sample)))
     texts = {
@@ -114,7 +116,9 @@ def package_files(files: DataFrame, study: Study) -> DataFrame:
         SAMPLE_FILE: clinical_file(SAMPLE_FILE, samples),
         **study.descriptors(_plain_name()),
     }
-    return _as_files(listed, FILE, [*_named(texts), (_plain_name(), F.col("content"))])
+    # The mutation file comes last, so that a large one's later pieces continue it.
+    package = _as_files(listed, FILE, [*_named(texts), (_plain_name(), F.col("content"))], "piece_no")
+    return package.where(is_first_piece() | (F.col("file_name") == _plain_name()))
 
 
 def clinical_lines(files: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.functions.codecs import decompress
 from variantlake.functions.ids import (
     content_type,
     extension_of,
@@ -14,17 +13,17 @@ from variantlake.functions.ids import (
     patient_of,
     sidecar_maf_id,
 )
-from variantlake.functions.text import content_hash, has_repeats
+from variantlake.functions.text import has_repeats
 from variantlake.operators.frames import evaluate_once, first_per_key
-from variantlake.operators.maf_files import has_barcode_columns, open_files, with_barcodes
+from variantlake.operators.maf_files import MafFiles, has_barcode_columns, is_first_piece
 from variantlake.operators.messages import listed_samples, read_sidecar
 from variantlake.sources.scratch import stage
 
 FILE = ["partner_id", "maf_id"]
 
 
-def open_payloads(payloads: DataFrame, compressed: Column) -> DataFrame:
-    """Decompress and open each `content`. Adds its `file_hash`, whether it is `readable`, and else the `reason`."""
+def open_payloads(payloads: DataFrame, key: str, compressed: Column) -> MafFiles:
+    """Decompress and check each `content`. Adds whether it is `readable`, and if not, the `reason`."""
     reason = (
         F.when(F.isnull("is_text"), "bad_zstd")
         .when(~F.col("is_text"), "bad_utf8")
@@ -32,9 +31,8 @@ def open_payloads(payloads: DataFrame, compressed: Column) -> DataFrame:
         .when(has_repeats("names"), "repeated_column")
         .when(F.isnull("samples"), "ragged_row")
     )
-    files = decompress(payloads, compressed).withColumn("file_hash", content_hash("content"))
-    opened = with_barcodes(open_files(files, "content"))
-    return evaluate_once(opened, reason=reason).withColumn("readable", F.isnull("reason"))
+    checked = MafFiles.read(payloads, key, compressed).check()
+    return checked.apply(lambda files: evaluate_once(files, reason=reason).withColumn("readable", F.isnull("reason")))
 
 
 def maf_objects(objects: DataFrame) -> DataFrame:
@@ -43,9 +41,13 @@ def maf_objects(objects: DataFrame) -> DataFrame:
     return mafs.select("object_key", *maf_key_parts("object_key"), "stored_at", "content")
 
 
-def open_objects(objects: DataFrame) -> DataFrame:
-    """Every MAF object of the zone, readable or not, opened. Its extension tells whether it is compressed."""
-    return open_payloads(maf_objects(objects), ~F.col("object_key").endswith(".maf"))
+def _open_objects(objects: DataFrame) -> MafFiles:
+    return open_payloads(maf_objects(objects), "object_key", ~F.col("object_key").endswith(".maf"))
+
+
+def check_objects(objects: DataFrame) -> DataFrame:
+    """One row per MAF object, readable or not, with the facts about it. Its extension tells if it is compressed."""
+    return _open_objects(objects).frame().where(is_first_piece()).drop("content", "rows")
 
 
 def _keys_by_file(objects: DataFrame) -> DataFrame:
@@ -57,12 +59,12 @@ def _objects_of(files: DataFrame, objects: DataFrame) -> DataFrame:
     return objects.join(stage(files.select(F.explode("keys").alias("object_key"))), "object_key", "left_semi")
 
 
-def describe_stored(opened: DataFrame, *facts: str) -> DataFrame:
-    """Some small columns of each stored file. Of a file's opened objects, the lowest readable key counts."""
-    return first_per_key(opened.where("readable").select(*FILE, "object_key", *facts), FILE, ["object_key"])
+def describe_stored(checked: DataFrame, *facts: str) -> DataFrame:
+    """Some facts about each stored file. Of a file's checked objects, the lowest readable key counts."""
+    return first_per_key(checked.where("readable").select(*FILE, "object_key", *facts), FILE, ["object_key"])
 
 
-def stored_files(objects: DataFrame) -> DataFrame:
+def stored_files(objects: DataFrame) -> MafFiles:
     """The stored files with all their content, opened.
 
     The few files that lie in the zone under several extensions are found from the keys and sorted
@@ -70,10 +72,10 @@ def stored_files(objects: DataFrame) -> DataFrame:
     """
     twins = _keys_by_file(objects).where(F.size("keys") > 1)
     if not twins.isEmpty():
-        copies = stage(open_objects(_objects_of(twins, objects)).select(*FILE, "object_key", "readable"))
+        copies = stage(check_objects(_objects_of(twins, objects)).select(*FILE, "object_key", "readable"))
         spare = stage(copies.join(describe_stored(copies), "object_key", "left_anti").select("object_key"))
         objects = objects.join(spare, "object_key", "left_anti")
-    return open_objects(objects).where("readable")
+    return _open_objects(objects).apply(lambda files: files.where("readable"))
 
 
 def unreadable_files(objects: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def unreadable_files(objects: DataFrame, loaded: DataFrame) -> DataFrame:
     A file's only object was readable if the file is among the `loaded` rows, and isn't opened again.
     """
     files = _keys_by_file(objects).join(loaded.groupBy(*FILE).count(), FILE, "left")
-    doubtful = open_objects(_objects_of(files.where(F.isnull("count") | (F.size("keys") > 1)), objects))
+    doubtful = check_objects(_objects_of(files.where(F.isnull("count") | (F.size("keys") > 1)), objects))
     return doubtful.where(~F.col("readable")).select("object_key", *FILE, "reason")
 
 
@@ -126,7 +128,7 @@ def sample_index(read_sidecars: DataFrame) -> DataFrame:
 
 def reconcile(objects: DataFrame) -> DataFrame:
     """Set the samples in each stored file against those that its sidecar lists."""
-    actual = describe_stored(open_objects(objects), "samples").withColumn("actual", F.array_remove("samples", ""))
+    actual = describe_stored(check_objects(objects), "samples").withColumn("actual", F.array_remove("samples", ""))
     listed = (
         sidecars(objects)
         .where(F.isnotnull("sidecar"))
@@ -150,7 +152,7 @@ def audit(objects: DataFrame, calls: DataFrame) -> DataFrame:
         .when(F.col("file_hash") != F.col("maf_id"), "hash_mismatch")
         .otherwise("ok")
     )
-    files = open_objects(objects).select("object_key", *FILE, file_status.alias("file_status"))
+    files = check_objects(objects).select("object_key", *FILE, file_status.alias("file_status"))
     announced = sidecars(objects).select(
         "maf_id",
         F.col("object_key").alias("sidecar_key"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from variantlake.functions.codecs import compress
 from variantlake.functions.ids import compressed_name, is_sample_id, key_of, patient_of, sidecar_key, with_patient
 from variantlake.functions.maf import fields_of, record_of
-from variantlake.functions.text import ColumnOrName, content_hash, let, or_empty, sorted_list, sorted_set, trimmed
+from variantlake.functions.text import ColumnOrName, let, or_empty, sorted_list, sorted_set, trimmed
 from variantlake.operators.chart_export import (
     EXPORT_FAILURES,
     chart_bundles,
@@ -20,27 +20,29 @@ from variantlake.operators.chart_export import (
     with_export_status,
 )
 from variantlake.operators.frames import evaluate_once, first_per_key, spread
-from variantlake.operators.maf_files import open_files
+from variantlake.operators.maf_files import MafFiles, is_first_piece
 from variantlake.operators.messages import bundle_tasks, file_tasks, file_transfers
 from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
 from variantlake.operators.sites import with_settings
-from variantlake.operators.upload_checks import judge, upload_samples
+from variantlake.operators.upload_checks import upload_files, upload_samples, verdicts
 from variantlake.session import together
 from variantlake.sources.files import write_files
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage
 
 
-def rewrite(uploads: DataFrame) -> DataFrame:
-    """Pseudonymise the barcodes of valid uploads, each by its own `pseudonyms` (local_id, pseudonym).
+def rewrite(uploads: MafFiles, accepted: DataFrame) -> MafFiles:
+    """Pseudonymise the barcodes of the accepted uploads, each by its own `pseudonyms` (local_id, pseudonym).
 
-    In place of the body there is `records`: the header and then every row, in order, as they are
-    written. Blank barcodes and all other values stay as they are. Since a file brings its own short
-    list of pseudonyms, its rows are never shuffled and keep their order without a sort.
+    Adds the columns of `accepted`, and `records`: the header, in a first piece, and then every row, as
+    they are written. Blank barcodes and all other values stay as they are. Since a file brings its own
+    short list of pseudonyms, its rows are never shuffled one by one, and keep their order without a sort.
     """
-    opened = evaluate_once(open_files(uploads, "body"), lookup=_lookup_table("pseudonyms"))
-    rewritten = evaluate_once(opened, records=_rewritten_records())
-    return rewritten.select(*(name for name in uploads.columns if name != "body"), "records")
+
+    def with_records(opened: DataFrame) -> DataFrame:
+        return evaluate_once(evaluate_once(opened, lookup=_lookup_table("pseudonyms")), records=_rewritten_records())
+
+    return uploads.apply(lambda files: files.join(accepted, "upload_id")).open().apply(with_records)
 
 
 @cache
@@ -55,7 +57,8 @@ def _rewritten_records() -> Column:
     def rewrite_row(row: Column) -> Column:
         return record_of(F.transform(fields_of(row), rewrite_field))
 
-    return F.concat(F.array(record_of("header")), F.transform("rows", rewrite_row))
+    header = or_empty(F.when(is_first_piece(), F.array(record_of("header"))))
+    return F.concat(header, F.transform("rows", rewrite_row))
 
 
 def _lookup_table(pairs: ColumnOrName) -> Column:
@@ -74,25 +77,45 @@ def _look_up(table: ColumnOrName, local_id: Column) -> Column:
 
 
 def file_content(records: ColumnOrName) -> Column:
-    """The bytes of a file in which every record ends in LF."""
+    """The bytes of records that each end in LF."""
     return F.concat_ws("\n", records, F.lit("")).cast("binary")
 
 
-def pseudonym_pairs() -> Column:
+def _pseudonym_pairs() -> Column:
     """Aggregate: the list of distinct (local_id, pseudonym) that `rewrite` takes."""
     return F.collect_set(F.when(F.isnotnull("pseudonym"), F.struct("local_id", "pseudonym")))
 
 
-def _decide(verdicts: DataFrame, statuses: DataFrame) -> DataFrame:
+def numbered_records(rewritten: DataFrame) -> DataFrame:
+    """One row per record of the rewritten uploads. The header is row 0."""
+    records = rewritten.select("*", F.posexplode("records").alias("position", "record"))
+    row_no = F.col("position") + F.when(is_first_piece(), 0).otherwise(F.col("rows_before") + 1)
+    return records.select("upload_id", row_no.alias("row_no"), "record")
+
+
+def upload_pseudonyms(judged: DataFrame, pseudonyms: DataFrame) -> DataFrame:
+    """For each valid upload among the `verdicts`, its patients' `pseudonyms` and the `unmapped_ids`."""
+    return (
+        upload_samples(judged, keep_empty=True)
+        .join(pseudonyms, SITE_ID, "left")
+        .groupBy("upload_id", "partner_id")
+        .agg(
+            _pseudonym_pairs().alias("pseudonyms"),
+            sorted_set(F.when(F.isnull("pseudonym"), F.col("local_id"))).alias("unmapped_ids"),
+        )
+    )
+
+
+def _decide(judged: DataFrame, statuses: DataFrame) -> DataFrame:
     """Each upload's `status`, its `pseudonyms`, and its pseudonymous samples listed by patient."""
     failures = F.lit(EXPORT_FAILURES)
-    samples = with_export_status(upload_samples(verdicts.where(F.col("code") == "Ok")), statuses)
+    samples = with_export_status(upload_samples(judged), statuses)
     patients = (
         samples.repartition("upload_id")
         .groupBy("upload_id", "pseudonym")
         .agg(
             F.min(F.nullif(F.array_position(failures, F.col("status")), F.lit(0))).alias("failure"),
-            pseudonym_pairs().alias("pairs"),
+            _pseudonym_pairs().alias("pairs"),
             sorted_set(with_patient("sample_id", "pseudonym")).alias("samples"),
         )
     )
@@ -106,7 +129,7 @@ def _decide(verdicts: DataFrame, statuses: DataFrame) -> DataFrame:
         "failure",
         F.when(F.array_contains("samples", ""), "SampleIdEmpty").otherwise("Created"),
     )
-    return verdicts.join(files, "upload_id", "left").select(
+    return judged.join(files, "upload_id", "left").select(
         "upload_id",
         "partner_id",
         "origin_maf_id",
@@ -140,7 +163,7 @@ def write_with_sidecars(files: DataFrame, folder: str) -> DataFrame:
 class Shipment:
     """A set of uploads after all checks. Nothing is built for sending until every check has passed."""
 
-    uploads: DataFrame
+    uploads: MafFiles
     sites: DataFrame
     members: DataFrame
     decisions: DataFrame
@@ -149,24 +172,26 @@ class Shipment:
     def check(cls, uploads: DataFrame, sites: DataFrame, replies: DataFrame, store: DataFrame) -> "Shipment":
         """Validate each upload, and make sure that each of its patients has a pseudonym and a sound chart."""
 
-        def check_files() -> DataFrame:
-            judged = judge(uploads.withColumn("origin_maf_id", content_hash("body")), sites)
-            kept = ["upload_id", "partner_id", "origin_maf_id", "code", "invalid_ids", "row_count", "samples"]
-            return stage(judged.select(*kept))
+        def check_files() -> tuple[MafFiles, DataFrame]:
+            files = upload_files(uploads)
+            return files, stage(verdicts(files, sites))
 
         def check_charts() -> tuple[DataFrame, DataFrame]:
             members = stage(exchange_members(store))
             return members, stage(export_status(members, pseudonym_map(replies)))
 
-        verdicts, (members, statuses) = together(uploads.sparkSession, check_files, check_charts)
-        return cls(uploads, sites, members, stage(_decide(verdicts, statuses)))
+        (files, judged), (members, statuses) = together(uploads.sparkSession, check_files, check_charts)
+        return cls(files, sites, members, stage(_decide(judged, statuses)))
 
     def files(self) -> DataFrame:
         """One row per accepted upload with its `maf_id`, its `sidecar` and its compressed `payload`."""
         accepted = self.decisions.where(is_created()).select("upload_id", "origin_maf_id", "pseudonyms", "patients")
-        uploads = with_settings(self.uploads.join(accepted, "upload_id"), self.sites, "zstd_level")
-        files = evaluate_once(rewrite(uploads), content=file_content("records"))
-        files = files.withColumn("maf_id", content_hash("content"))
+        kept = ["upload_id", "partner_id", "uploaded_at", "origin_maf_id", "patients", "piece_no", "is_last_piece"]
+        content = file_content("records").alias("content")
+        plain = rewrite(self.uploads, accepted).apply(
+            lambda pieces: with_settings(pieces.select(*kept, content), self.sites, "zstd_level")
+        )
+        files = compress(plain.in_order()).withColumnsRenamed({"plain_hash": "maf_id", "content": "payload"})
         sidecar = F.struct(
             "maf_id",
             "origin_maf_id",
@@ -175,10 +200,7 @@ class Shipment:
             F.lit(True).alias("patient_sample_suffix"),
             F.map_from_entries("patients").alias("patient_to_sample"),
         )
-        payload = compress("content", "zstd_level")
-        return files.select(
-            "upload_id", "partner_id", "uploaded_at", "maf_id", sidecar.alias("sidecar"), payload.alias("payload")
-        )
+        return files.select("upload_id", "partner_id", "uploaded_at", "maf_id", sidecar.alias("sidecar"), "payload")
 
     def bundles(self) -> DataFrame:
         """One transaction bundle for each distinct patient of the accepted uploads, free of local keys."""

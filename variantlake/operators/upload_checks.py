@@ -17,7 +17,7 @@ from variantlake.functions.text import (
     trimmed,
 )
 from variantlake.operators.frames import evaluate_once, lookup_side
-from variantlake.operators.maf_files import explode_rows, has_barcode_columns, open_files, with_barcodes
+from variantlake.operators.maf_files import MafFiles, explode_rows, has_barcode_columns, is_first_piece, is_ill_formed
 from variantlake.operators.sites import with_settings
 from variantlake.sources.scratch import stage_measuring
 
@@ -26,25 +26,22 @@ HEADER_CODES = ["MafEmptyHeader", "MafDuplicateHeader", "MafMissingColumn"]
 _FEW_PATIENTS = 64
 
 
-def _open(uploads: DataFrame, sites: DataFrame) -> DataFrame:
-    uploads = with_settings(uploads, sites, "required_columns")
-    return open_files(uploads.withColumn("required", F.split("required_columns", ",")), "body")
+def upload_files(uploads: DataFrame) -> MafFiles:
+    """The table of uploads, ready to be opened."""
+    return MafFiles.read(uploads.withColumnRenamed("body", "content"), "upload_id")
 
 
-def _is_invalid(barcode: Column) -> Column:
-    return (barcode != "") & ~is_sample_id(barcode)
+def _with_required(uploads: MafFiles, sites: DataFrame) -> MafFiles:
+    required = F.split("required_columns", ",")
+    return uploads.apply(lambda files: with_settings(files, sites, "required_columns").withColumn("required", required))
 
 
 def _repeats_earlier(name: Column, place: Column) -> Column:
     return F.array_position("names", name) <= place
 
 
-def judge(uploads: DataFrame, sites: DataFrame) -> DataFrame:
-    """Open each upload and add its verdict: `code`, `invalid_ids` and `row_count`.
-
-    The code names the first fault, looking at the header before the rows, or is Ok.
-    """
-    return evaluate_once(with_barcodes(_open(uploads, sites)), code=_code()).select("*", *_verdict_details())
+def _judge(uploads: MafFiles, sites: DataFrame) -> DataFrame:
+    return evaluate_once(_with_required(uploads, sites).check().frame(), code=_code())
 
 
 @cache
@@ -59,36 +56,45 @@ def _code() -> Column:
         .when(F.size(F.array_except("required", "names")) > 0, "MafMissingColumn")
         .when(~has_barcode_columns(), "MafEmptyHeader")
         .when(F.isnull("samples"), "CsvError")
-        .when(F.exists("samples", _is_invalid), "MafInvalidSampleId")
+        .when(F.exists("samples", is_ill_formed), "MafInvalidSampleId")
         .otherwise("Ok")
     )
 
 
-@cache
-def _verdict_details() -> tuple[Column, Column]:
-    offenders = F.filter(F.transform("barcodes", trimmed), _is_invalid)
-    return (
-        or_empty(F.when(F.col("code") == "MafInvalidSampleId", offenders)).alias("invalid_ids"),
-        F.when(F.col("code") == "Ok", F.size("rows").cast("bigint")).alias("row_count"),
+def verdicts(uploads: MafFiles, sites: DataFrame) -> DataFrame:
+    """One row per upload with its `code`, `invalid_ids`, `row_count`, `samples` and hash, `origin_maf_id`.
+
+    The code names the first fault, looking at the header before the rows, or is Ok.
+    """
+    judged = _judge(uploads, sites).where(is_first_piece())
+    return judged.select(
+        "upload_id",
+        "partner_id",
+        "uploaded_at",
+        "code",
+        or_empty(F.when(F.col("code") == "MafInvalidSampleId", F.col("offenders"))).alias("invalid_ids"),
+        F.when(F.col("code") == "Ok", F.col("row_count")).alias("row_count"),
+        "samples",
+        F.col("file_hash").alias("origin_maf_id"),
     )
 
 
-def valid_uploads(uploads: DataFrame, sites: DataFrame) -> DataFrame:
-    """The uploads that pass every check, opened."""
-    return judge(uploads, sites).where(F.col("code") == "Ok")
+def valid_uploads(uploads: MafFiles, sites: DataFrame) -> DataFrame:
+    """The opened pieces of the uploads that pass every check."""
+    return _judge(uploads, sites).where(F.col("code") == "Ok")
 
 
-def upload_samples(valid: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per valid upload and distinct non-blank `sample_id`, with its patient as `local_id`.
+def upload_samples(judged: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """From `verdicts`, one row per valid upload and distinct non-blank `sample_id`, with its patient as `local_id`.
 
     With `keep_empty`, an upload without samples has one row of nulls.
     """
-    explode = F.explode_outer if keep_empty else F.explode
+    valid, explode = judged.where(F.col("code") == "Ok"), F.explode_outer if keep_empty else F.explode
     samples = valid.select("upload_id", "partner_id", explode(F.array_remove("samples", "")).alias("sample_id"))
     return samples.withColumn("local_id", patient_of("sample_id"))
 
 
-def header_faults(uploads: DataFrame, sites: DataFrame) -> DataFrame:
+def header_faults(uploads: MafFiles, sites: DataFrame) -> DataFrame:
     """All faults of each upload's header at once. The findings are null if it isn't UTF-8."""
 
     def listed(names: Column) -> Column:
@@ -103,14 +109,15 @@ def header_faults(uploads: DataFrame, sites: DataFrame) -> DataFrame:
         "missing_barcodes": listed(F.array_except(F.lit([TUMOR_BARCODE, NORMAL_BARCODE]), "header")),
     }
     readable = F.col("header_is_text")
-    return _open(uploads, sites).select(
+    headers = _with_required(uploads, sites).open().frame().where(is_first_piece())
+    return headers.select(
         "upload_id",
         readable.alias("readable"),
         *(F.when(readable, finding).alias(name) for name, finding in findings.items()),
     )
 
 
-def row_faults(uploads: DataFrame) -> DataFrame:
+def row_faults(uploads: MafFiles) -> DataFrame:
     """One row per problem of each row, for every upload whose barcode columns can be found."""
 
     def finding(problem: str, barcode: Column | None = None) -> Column:
@@ -127,7 +134,7 @@ def row_faults(uploads: DataFrame) -> DataFrame:
         .when(F.size("fields") > F.col("width"), F.array(finding("too_many_fields")))
         .otherwise(F.array(barcode_finding("tumor"), barcode_finding("normal")))
     )
-    opened = open_files(uploads, "body").where(F.col("header_is_text") & has_barcode_columns())
+    opened = uploads.open().frame().where(F.col("header_is_text") & has_barcode_columns())
     rows = explode_rows(opened.withColumn("width", F.size("header")), ["upload_id", "width", "tumor_at", "normal_at"])
     found = rows.select("upload_id", "row_no", F.size("fields").alias("field_count"), F.inline(findings))
     return found.where(F.isnotnull("problem")).select("upload_id", "row_no", "problem", "field_count", "barcode")
@@ -135,13 +142,12 @@ def row_faults(uploads: DataFrame) -> DataFrame:
 
 def column_profile(valid: DataFrame) -> DataFrame:
     """How often each site delivers each column, and how well it is filled."""
-    # The header joins the rows as row 1, so that a file without rows still counts for its columns.
-    with_header = valid.withColumn("rows", F.concat(F.array(F.lit("")), "rows"))
-    rows = explode_rows(with_header, ["partner_id", "required", "names"])
-    is_header = F.col("row_no") == 1
+    # A null row stands for the header, so that a file without rows still counts for its columns.
+    with_header = F.when(is_first_piece(), F.array_append("rows", F.lit(None).cast("string"))).otherwise(F.col("rows"))
+    rows = explode_rows(valid.withColumn("rows", with_header), ["partner_id", "required", "names"])
+    is_header = F.isnull("fields")
     cells = rows.select("*", F.posexplode("names").alias("at", "column_name"))
-    value = F.when(~is_header, F.get("fields", "at"))
-    per_value = cells.groupBy("partner_id", "column_name", value.alias("value")).agg(
+    per_value = cells.groupBy("partner_id", "column_name", F.get("fields", "at").alias("value")).agg(
         F.bool_or(is_header & F.array_contains("required", F.col("column_name"))).alias("required"),
         F.count("*").alias("cells"),
     )
@@ -200,6 +206,7 @@ def leaked_ids(valid: DataFrame, few_patients: int = _FEW_PATIENTS) -> DataFrame
     files = evaluate_once(valid, patients=F.array_remove(F.array_distinct(F.transform("samples", patient_of)), ""))
     searched = files.select(
         "upload_id",
+        "rows_before",
         "rows",
         F.transform("names", lambda name: F.when(~name.isin(TUMOR_BARCODE, NORMAL_BARCODE), name)).alias("names"),
         F.when(F.size("patients") <= few_patients, F.col("patients")).alias("few"),
@@ -229,27 +236,27 @@ def leaked_ids(valid: DataFrame, few_patients: int = _FEW_PATIENTS) -> DataFrame
         guesses=F.count_if("is_guess"),
     )
     if counts["guesses"]:
-        sought = files.select("upload_id", F.explode("patients").alias("local_id"))
+        sought = files.where(is_first_piece()).select("upload_id", F.explode("patients").alias("local_id"))
         leaks = leaks.join(sought, ["upload_id", "local_id"], "left_semi")
     return leaks.select("upload_id", "column_name", "local_id", "row_count", "first_row_no")
 
 
-def scorecard(uploads: DataFrame, sites: DataFrame) -> DataFrame:
-    """Verdicts counted per site and UTC month, per site, and overall."""
+def scorecard(judged: DataFrame) -> DataFrame:
+    """The `verdicts` counted per site and UTC month, per site, and overall."""
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("uploaded_at") / 86_400).cast("int"))
     month = F.substring(utc_day.cast("string"), 1, len("yyyy-MM"))
-    verdicts = judge(uploads.withColumns({"file": content_hash("body"), "month": month}), sites)
     code = F.col("code")
     counts = {
         "uploads": F.count("*"),
-        "distinct_files": F.count_distinct("file"),
+        "distinct_files": F.count_distinct("origin_maf_id"),
         "accepted": F.count_if(code == "Ok"),
         "header_errors": F.count_if(code.isin(HEADER_CODES)),
         "row_errors": F.count_if(code == "CsvError"),
         "sample_id_errors": F.count_if(code == "MafInvalidSampleId"),
         "accepted_rows": or_zero(F.sum("row_count")),
     }
-    totals = verdicts.rollup("partner_id", "month").agg(
+    dated = judged.withColumn("month", month)
+    totals = dated.rollup("partner_id", "month").agg(
         or_all("partner_id").alias("site"),
         or_all("month").alias("period"),
         *(count.alias(name) for name, count in counts.items()),

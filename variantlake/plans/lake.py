@@ -27,7 +27,7 @@ def lake_variants_replay(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = Outputs(spark, out_dir)
     objects = read_table(spark, data_dir, "raw_objects")
-    variants = out.table("lake/variants").replace(lake.typed_variants(stored_files(objects)))
+    variants = out.table("lake/variants").replace(lake.typed_variants(stored_files(objects).frame()))
     out.table(_QUARANTINE).replace(unreadable_files(objects, variants))
     return variants
 
@@ -39,7 +39,7 @@ def maf_to_parquet_wide(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = Outputs(spark, out_dir)
     objects = read_table(spark, data_dir, "raw_objects")
-    files = stored_files(objects)
+    files = stored_files(objects).frame()
     wide = out.table("lake/variants_wide").replace(lake.wide_table(files, lake.delivered_columns(files)))
     out.table(_QUARANTINE).replace(unreadable_files(objects, wide))
     return lake.wide_profile(wide)
@@ -61,7 +61,7 @@ def lake_incremental_load(
     zone = read_table(spark, data_dir, "raw_objects")
     wanted = stage(maf_objects(zone).join(held, FILE, "left_anti").select("object_key"))
     objects = zone.join(wanted, "object_key", "left_semi")
-    added = table.append(lake.next_load(stored_files(objects), ingest_id, loaded_at).select(*calls.columns))
+    added = table.append(lake.next_load(stored_files(objects).frame(), ingest_id, loaded_at).select(*calls.columns))
     out.table(_QUARANTINE).replace(unreadable_files(objects, added))
     files = held.union(lake.file_totals(added)).withColumn("appended", F.col("ingest_id") == ingest_id)
     return files.select(*FILE, "appended", "ingest_id", "row_count", "sample_count", "positioned_rows")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from variantlake.operators import portal
 from variantlake.operators.clinical import patient_diagnoses
 from variantlake.operators.portal import HEADERS, PATIENT_FILE, SAMPLE_FILE, Study
-from variantlake.operators.raw_zone import FILE, describe_stored, open_objects, stored_files
+from variantlake.operators.raw_zone import FILE, check_objects, describe_stored, stored_files
 from variantlake.session import together
 from variantlake.sources.files import read_files, write_files, write_text_file
 from variantlake.sources.outputs import Outputs
@@ -35,7 +35,7 @@ def portal_meta_files(
 ) -> DataFrame:
     """Write just the four descriptors of every package, as after renaming the study, and return their text."""
     folder = Outputs(spark, out_dir).path("packages")
-    files = portal.descriptor_files(describe_stored(open_objects(read_table(spark, data_dir, "raw_objects"))), study)
+    files = portal.descriptor_files(describe_stored(check_objects(read_table(spark, data_dir, "raw_objects"))), study)
     written = write_files(files, folder, overwrite=True)
     return read_files(written, folder).select(*FILE, "file_name", F.col("content").cast("string"))
 

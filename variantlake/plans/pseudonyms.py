@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from variantlake.functions.text import or_false
 from variantlake.operators import pseudonyms
 from variantlake.operators.charts import site_identifiers
-from variantlake.operators.upload_checks import upload_samples, valid_uploads
+from variantlake.operators.upload_checks import upload_files, upload_samples, verdicts
 from variantlake.session import together
 from variantlake.sources.keysets import KEY_SCHEMA, read_keysets
 from variantlake.sources.outputs import Outputs, empty_frame
@@ -52,7 +52,8 @@ def linkage_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_pseudonym_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every sample in a site's valid uploads to its pseudonymous id, and show those that have none."""
     uploads, sites, replies = read_tables(spark, data_dir, "maf_uploads", "partner_sites", "linkage_replies")
-    return pseudonyms.map_samples(upload_samples(valid_uploads(uploads, sites)), pseudonyms.pseudonym_map(replies))
+    samples = upload_samples(verdicts(upload_files(uploads), sites))
+    return pseudonyms.map_samples(samples, pseudonyms.pseudonym_map(replies))
 
 
 def keyed_pseudonyms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

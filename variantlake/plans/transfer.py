@@ -36,7 +36,7 @@ def site_to_lake_round_trip(spark: SparkSession, data_dir: str, out_dir: str | N
 
     def load_files() -> DataFrame:
         warehouse.receive_files(file_tasks, transfers)
-        return out.table("lake/variants").replace(typed_variants(stored_files(warehouse.raw_zone.read())))
+        return out.table("lake/variants").replace(typed_variants(stored_files(warehouse.raw_zone.read()).frame()))
 
     variants, _ = together(spark, load_files, lambda: warehouse.receive_bundles(bundle_tasks))
 

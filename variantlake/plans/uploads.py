@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from variantlake.functions.ids import key_of
 from variantlake.functions.maf import CORE_COLUMNS
-from variantlake.functions.text import sorted_set
-from variantlake.operators import charts, messages, upload_checks
-from variantlake.operators.maf_files import select_columns
-from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
-from variantlake.operators.shipping import Shipment, file_content, pseudonym_pairs, rewrite, write_with_sidecars
+from variantlake.operators import charts, messages, shipping, upload_checks
+from variantlake.operators.maf_files import MafFiles, select_columns
+from variantlake.operators.pseudonyms import pseudonym_map
+from variantlake.operators.shipping import Shipment
 from variantlake.session import together
 from variantlake.sources.files import write_files
 from variantlake.sources.outputs import Outputs
@@ -17,17 +16,25 @@ from variantlake.sources.scratch import stage
 from variantlake.sources.tables import read_table, read_tables
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "maf_uploads", "partner_sites")
+def _uploads(spark: SparkSession, data_dir: str) -> MafFiles:
+    return upload_checks.upload_files(read_table(spark, data_dir, "maf_uploads"))
+
+
+def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "partner_sites")
+
+
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upload_checks.verdicts(_uploads(spark, data_dir), _sites(spark, data_dir))
 
 
 def _valid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upload_checks.valid_uploads(*_uploads(spark, data_dir))
+    return upload_checks.valid_uploads(_uploads(spark, data_dir), _sites(spark, data_dir))
 
 
 def _check(spark: SparkSession, data_dir: str, settings_dir: str | None) -> Shipment:
     uploads, replies, store = read_tables(spark, data_dir, "maf_uploads", "linkage_replies", "site_resources")
-    return Shipment.check(uploads, read_table(spark, settings_dir or data_dir, "partner_sites"), replies, store)
+    return Shipment.check(uploads, _sites(spark, settings_dir or data_dir), replies, store)
 
 
 def maf_upload_ingest(
@@ -44,7 +51,7 @@ def maf_upload_ingest(
     shipment = _check(spark, data_dir, settings_dir)
 
     def send_files() -> DataFrame:
-        files = write_with_sidecars(shipment.files(), out.path("outgoing/files"))
+        files = shipping.write_with_sidecars(shipment.files(), out.path("outgoing/files"))
         out.table("site/receipts").append_unseen(shipment.receipts(files), ["upload_id"])
         return files
 
@@ -77,34 +84,28 @@ def maf_rewrite_keep_blank(spark: SparkSession, data_dir: str, out_dir: str | No
     with the header as row 0.
     """
     out = Outputs(spark, out_dir)
-    uploads, sites, replies = read_tables(spark, data_dir, "maf_uploads", "partner_sites", "linkage_replies")
-    patients = upload_checks.upload_samples(upload_checks.valid_uploads(uploads, sites), keep_empty=True)
-    mapped = stage(
-        patients.join(pseudonym_map(replies), SITE_ID, "left")
-        .groupBy("upload_id", "partner_id")
-        .agg(
-            pseudonym_pairs().alias("pseudonyms"),
-            sorted_set(F.when(F.isnull("pseudonym"), F.col("local_id"))).alias("unmapped_ids"),
-        )
-    )
+    uploads, replies = _uploads(spark, data_dir), read_table(spark, data_dir, "linkage_replies")
+    judged = upload_checks.verdicts(uploads, _sites(spark, data_dir))
+    mapped = stage(shipping.upload_pseudonyms(judged, pseudonym_map(replies)))
     is_complete = F.size("unmapped_ids") == 0
-    complete = uploads.join(mapped.where(is_complete).select("upload_id", "pseudonyms"), "upload_id")
-    rewritten, _ = together(
-        spark,
-        lambda: stage(rewrite(complete).select("upload_id", "partner_id", "records")),
-        lambda: out.table("site/held_back").replace(mapped.where(~is_complete).drop("pseudonyms")),
-    )
-    key = key_of("partner_id", F.concat("upload_id", F.lit(".maf")))
-    files = rewritten.select(key.alias("object_key"), file_content("records").alias("content"))
-    write_files(files, out.path("outgoing/rewritten"), overwrite=True)
-    records = rewritten.select("upload_id", F.posexplode("records").alias("row_no", "record"))
-    return records.withColumn("row_no", F.col("row_no").cast("bigint"))
+
+    def write() -> DataFrame:
+        rewritten = shipping.rewrite(uploads, mapped.where(is_complete).select("upload_id", "pseudonyms")).apply(
+            lambda pieces: stage(pieces.select("upload_id", "partner_id", "piece_no", "rows_before", "records"))
+        )
+        key = key_of("partner_id", F.concat("upload_id", F.lit(".maf"))).alias("object_key")
+        files = rewritten.in_order().select(key, "piece_no", shipping.file_content("records").alias("content"))
+        write_files(files, out.path("outgoing/rewritten"), overwrite=True)
+        return rewritten.frame()
+
+    held_back = mapped.where(~is_complete).drop("pseudonyms")
+    records, _ = together(spark, write, lambda: out.table("site/held_back").replace(held_back))
+    return shipping.numbered_records(records)
 
 
 def maf_file_verdict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accept or reject each upload by its first fault, and list its ill-formed sample ids. Writes `site/verdicts`."""
-    judged = upload_checks.judge(*_uploads(spark, data_dir))
-    verdicts = judged.select("upload_id", "partner_id", "code", "invalid_ids", "row_count")
+    verdicts = _verdicts(spark, data_dir).select("upload_id", "partner_id", "code", "invalid_ids", "row_count")
     return Outputs(spark, out_dir).table("site/verdicts").replace(verdicts)
 
 
@@ -115,12 +116,12 @@ def maf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maf_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all header faults of each upload, not just the first, so that a site can fix a file in one go."""
-    return upload_checks.header_faults(*_uploads(spark, data_dir))
+    return upload_checks.header_faults(_uploads(spark, data_dir), _sites(spark, data_dir))
 
 
 def maf_row_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every row with invalid bytes, a wrong field count or a bad barcode. Writes `site/row_quarantine`."""
-    faults = upload_checks.row_faults(read_table(spark, data_dir, "maf_uploads"))
+    faults = upload_checks.row_faults(_uploads(spark, data_dir))
     return Outputs(spark, out_dir).table("site/row_quarantine").replace(faults)
 
 
@@ -142,10 +143,10 @@ def upload_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_clinical_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each patient of each valid upload whether the site has a clinical record, and how full it is."""
-    samples = upload_checks.upload_samples(_valid_uploads(spark, data_dir))
+    samples = upload_checks.upload_samples(_verdicts(spark, data_dir))
     return charts.completeness(samples, read_table(spark, data_dir, "site_resources"))
 
 
 def partner_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count accepted and rejected uploads per site and month, with totals per site and overall."""
-    return upload_checks.scorecard(*_uploads(spark, data_dir))
+    return upload_checks.scorecard(_verdicts(spark, data_dir))

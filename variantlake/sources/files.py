@@ -9,7 +9,7 @@ import os
 import shutil
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, repeat
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,8 +23,6 @@ from variantlake.sources.scratch import stage, stage_measuring
 # under this subfolder by its hex spelling.
 _ESCAPED = "%escaped"
 _MAX_NAME_BYTES = 255
-# These stores show an object only when it is complete; elsewhere a file is renamed into place.
-_OBJECT_STORES = ("s3", "gcs", "abfs")
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BATCH_BYTES = 32 << 20
@@ -33,17 +31,27 @@ _BATCH_BYTES = 32 << 20
 def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
     """Write each binary `content` under its `object_key` now, whole or not at all.
 
-    Existing files are kept unless `overwrite` is set. Rows with equal keys must have equal content.
-    Returns the rows without their content.
+    Existing files are kept unless `overwrite` is set. Rows with equal keys must have equal content,
+    except that a row with a `piece_no` above 0 continues the file of the row before. Returns the rows
+    without their content.
     """
     uri = qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _locate(uri)
+        system.create_dir(root)
+        file = None
         for batch in batches:
-            for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
-                _put(system, root, key, content.as_buffer(), overwrite)
+            numbers = batch["piece_no"].to_pylist() if "piece_no" in batch.schema.names else repeat(0)
+            for key, piece_no, content in zip(batch["object_key"].to_pylist(), numbers, batch["content"]):
+                if piece_no == 0:
+                    if file:
+                        file.publish(overwrite)
+                    file = _PendingFile(system, root, key)
+                file.stream.write(content.as_buffer())
             yield batch.drop_columns("content")
+        if file:
+            file.publish(overwrite)
 
     return stage(files.mapInArrow(write, files.drop("content").schema))
 
@@ -94,7 +102,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     path = F.substr("path", F.lit(len(root) + 2))
     unescaped = F.unhex(F.regexp_replace(path, rf"^{_ESCAPED}|/|\.object$", "")).cast("string")
-    return files.where(F.col("is_file") & ~path.rlike(r"(^|/)\.[0-9a-f]{32}\.partial$")).select(
+    return files.where(F.col("is_file") & ~path.rlike(r"^\.[0-9a-f]{32}\.partial$")).select(
         F.when(path.startswith(f"{_ESCAPED}/"), unescaped).otherwise(path).alias("object_key"),
         "stored_at",
         F.col("size").alias("size_bytes"),
@@ -113,12 +121,12 @@ def write_text_file(header: Sequence[str], lines: DataFrame, path: str) -> list[
     parts_folder = f"{uri}.{uuid.uuid4().hex}"
     lines.write.text(parts_folder, compression="none", lineSep="\n")
     (system, inner), (_, target) = _locate(parts_folder), _locate(uri)
-    _publish(system, f"{inner}/header.txt", "".join(f"{line}\n" for line in header).encode())
+    _write_lines(system, f"{inner}/header.txt", header)
     found = system.get_file_info(fs.FileSelector(inner))
     parts = sorted((info for info in found if info.extension == "txt"), key=lambda info: info.base_name)
     if system.type_name != "local":
         paths = [f"{parts_folder}/{part.base_name}" for part in parts]
-        _publish(system, f"{target}.parts", "".join(f"{part}\n" for part in paths).encode())
+        _write_lines(system, f"{target}.parts", paths)
         return paths
     _join_parts(lines.sparkSession, parts, f"{inner}/whole")
     system.move(f"{inner}/whole", target)
@@ -126,6 +134,11 @@ def write_text_file(header: Sequence[str], lines: DataFrame, path: str) -> list[
     return [path]
 
 
+def _write_lines(system: fs.FileSystem, path: str, lines: Sequence[str]) -> None:
+    with system.open_output_stream(path, compression=None) as file:
+        file.write("".join(f"{line}\n" for line in lines).encode())
+
+
 def _join_parts(spark: SparkSession, parts: list[fs.FileInfo], target: str) -> None:
     """Copy the parts one after the other into a new file, a task for each. A retry writes the same bytes."""
     paths = [part.path for part in parts]
@@ -173,17 +186,27 @@ def _is_blocked(system: fs.FileSystem, path: str) -> bool:
     return own.type == fs.FileType.Directory or any(info.is_file for info in others)
 
 
-def _put(system: fs.FileSystem, root: str, key: str, content: pa.Buffer, overwrite: bool) -> None:
-    for place in _places(root, key):
-        if not overwrite and system.get_file_info(place).is_file:
-            return
-        try:
-            _publish(system, place, content)
-            return
-        except OSError:
-            if not _is_blocked(system, place):
-                raise
-    raise OSError(f"no place for {key!r} under {root}")
+class _PendingFile:
+    """A file that is written under a temporary name, so that no reader ever sees a part of it."""
+
+    def __init__(self, system: fs.FileSystem, root: str, key: str):
+        self.system, self.places = system, _places(root, key)
+        self.path = f"{root}/.{uuid.uuid4().hex}.partial"
+        self.stream = system.open_output_stream(self.path, compression=None)
+
+    def publish(self, overwrite: bool) -> None:
+        self.stream.close()
+        for place in self.places:
+            if not overwrite and self.system.get_file_info(place).is_file:
+                self.system.delete_file(self.path)
+                return
+            try:
+                self.system.create_dir(os.path.dirname(place))
+                self.system.move(self.path, place)
+                return
+            except OSError:
+                if place == self.places[-1] or not _is_blocked(self.system, place):
+                    raise
 
 
 def _get(system: fs.FileSystem, root: str, key: str) -> bytes | None:
@@ -192,21 +215,3 @@ def _get(system: fs.FileSystem, root: str, key: str) -> bytes | None:
             with system.open_input_file(place) as file:
                 return file.read()
     return None
-
-
-def _publish(system: fs.FileSystem, path: str, content: bytes | pa.Buffer) -> None:
-    """Write a file so that no reader ever sees a part of it."""
-    if system.type_name in _OBJECT_STORES:
-        with system.open_output_stream(path, compression=None) as file:
-            file.write(content)
-        return
-    folder = os.path.dirname(path)
-    partial = f"{folder}/.{uuid.uuid4().hex}.partial"
-    system.create_dir(folder)
-    with system.open_output_stream(partial, compression=None) as file:
-        file.write(content)
-    try:
-        system.move(partial, path)
-    except OSError:
-        system.delete_file(partial)
-        raise

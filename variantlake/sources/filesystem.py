@@ -15,9 +15,9 @@ def _hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def write_parquet(frame: DataFrame, path: str, **options: str | None) -> None:
+def write_parquet(frame: DataFrame, path: str, options: dict, partition_by: str | None = None) -> None:
     """Write a new Parquet folder, which is marked `_SUCCESS` once it is complete."""
-    frame.write.options(**_PARQUET_OPTIONS).parquet(path, **options)
+    frame.write.options(**_PARQUET_OPTIONS, **options).parquet(path, partitionBy=partition_by)
 
 
 def completed_folders(spark: SparkSession, path: str) -> list[str]:

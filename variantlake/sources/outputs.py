@@ -108,7 +108,7 @@ class Table:
         name = f"v{number:06d}.{mode}.{label}.{uuid.uuid4().hex[:12]}"
         if not _VERSION_FOLDER.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
-        write_parquet(rows, f"{self.path}/{name}", partitionBy=partition_by, compression="zstd")
+        write_parquet(rows, f"{self.path}/{name}", {"compression": "zstd"}, partition_by)
         return self._load([f"{self.path}/{name}"])
 
     def _load(self, paths: list[str]) -> DataFrame:

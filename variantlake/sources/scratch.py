@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from variantlake.session import together
 from variantlake.sources.filesystem import remove_folder, write_parquet
 
+# A reader may hold a whole row group of large rows in memory, uncompressed.
+_ROW_GROUP_BYTES = 32 << 20
 _staged_folders: list[str] = []
 
 
@@ -32,11 +34,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/variantlake/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute a frame now and return it as a table read from the shared folder."""
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
-    write_parquet(frame, folder)
+    write_parquet(frame, folder, {"maxRecordsPerFile": rows_per_file, "parquet.block.size": _ROW_GROUP_BYTES})
     _staged_folders.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

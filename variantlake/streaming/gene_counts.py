@@ -58,9 +58,10 @@ class GeneCounts:
 
     def _new_files(self, transfers: DataFrame, batch: str) -> DataFrame:
         """One opened copy of each readable file that no earlier batch had. Unreadable ones are quarantined."""
-        payloads = open_payloads(transfers.select("transfer_id", F.col("payload").alias("content")), F.lit(True))
+        payloads = transfers.select("transfer_id", F.col("payload").alias("content"))
+        kept = ["transfer_id", "readable", "file_hash", "rows_before", "rows", "tumor_at"]
         gene_at = place_of("names", "Hugo_Symbol").alias("gene_at")
-        opened = stage(payloads.select("transfer_id", "readable", "file_hash", "rows", "tumor_at", gene_at))
+        opened = stage(open_payloads(payloads, "transfer_id", F.lit(True)).frame().select(*kept, gene_at))
         readable = opened.where("readable").groupBy("file_hash").agg(F.min("transfer_id").alias("transfer_id"))
         unreadable = transfers.join(opened.where(~F.col("readable")), "transfer_id", "left_semi")
         files, _ = together(

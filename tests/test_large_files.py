@@ -3,9 +3,10 @@
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.brute_force import site, warehouse
-from tests.brute_force.formats import split_records, unzstd
+from tests.brute_force.formats import grouped, split_records, unzstd
 from tests.support import assert_same_rows, files_in, tuples
 from tests.test_results import WORKED_OUT_BY_HAND
 from variantlake.functions.maf import cut_points
@@ -54,6 +55,18 @@ def test_pieces_are_hashed_and_compressed_as_one_file(cutting, odd, tmp_path):
     assert all(unzstd(files[f"{u.partner_id}/{u.maf_id}.maf.zstd"]) == u.sent.data for u in site.created(odd))
 
 
+def test_a_files_pieces_stay_in_one_task_even_after_a_join_that_is_split(cutting, odd):
+    cutting.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    cutting.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        cutting.conf.set(f"spark.sql.adaptive.{size}", 100)
+    table = read_table(cutting, odd.folder, "maf_uploads")
+    joined = upload_files(table).apply(lambda files: files.join(table.select("upload_id"), "upload_id"))
+    rows = joined.in_order().select("upload_id", F.spark_partition_id().alias("task"), "piece_no").collect()
+    for pieces in grouped(rows, lambda row: row.upload_id).values():
+        assert [row[1:] for row in pieces] == [(pieces[0].task, number) for number in range(len(pieces))]
+
+
 def test_rewritten_pieces_are_written_as_one_file(cutting, odd, tmp_path):
     records = uploads.maf_rewrite_keep_blank(cutting, odd.folder, tmp_path)
     assert_same_rows(tuples(records), site.maf_rewrite_keep_blank(odd))

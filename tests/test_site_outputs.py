@@ -103,6 +103,24 @@ def test_full_export_sends_each_chart_once_and_accounts_for_the_rest(spark, odd,
     assert all(row.exported_all for row in summary)
 
 
+def test_each_exportable_chart_is_posted_once_as_a_valid_task(spark, tables, tmp_path):
+    patient_export.patient_outbox(spark, tables.folder, tmp_path)
+    report = patient_export.patient_outbox(spark, tables.folder, tmp_path)
+    keys = [key for key in site.charts(tables) if site.export_status(tables, [key]) == "Created"]
+    charts = [(site.setting(tables, key[0], "app_id", key[0]), exported_chart(tables, key)) for key in keys]
+    tasks = written(spark, tmp_path, "outgoing/bundle_tasks")
+    assert_same_rows(
+        [(row.sender, resources_in(json.dumps(json.loads(row.body)[0]["bundle"]))) for row in tasks], charts
+    )
+
+    def identifiers(chart):
+        patients = [resource for resource in map(json.loads, chart) if resource["resourceType"] == "Patient"]
+        return sorted({identifier["value"] for patient in patients for identifier in patient["identifier"]})
+
+    expected = [(sender, len(chart), identifiers(chart), True) for sender, chart in charts]
+    assert_same_rows(tuples(report.drop("task_id")), expected)
+
+
 def test_each_met_request_gets_a_bundle_of_its_own(spark, odd, tmp_path):
     asked = [(1, "a", None, "P2"), (2, "a", None, "P2"), (3, "a", None, "BROKEN")]
     requests = spark.createDataFrame(asked, SCHEMAS["export_requests"])

@@ -43,6 +43,7 @@ def compress(pieces: DataFrame) -> DataFrame:
 
     def deflate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = cache(lambda level: zstandard.ZstdCompressor(min(level, zstandard.MAX_COMPRESSION_LEVEL)))
+        output = []
         for batch in batches:
             frames, hashes = [], []
             described = (batch[name].to_pylist() for name in ("zstd_level", "piece_no", "is_last_piece"))
@@ -51,6 +52,8 @@ def compress(pieces: DataFrame) -> DataFrame:
                 if piece_no == 0:
                     frame = compressor(level).compressobj(len(data) if is_last else -1)
                     digest, output = hashlib.sha256(), []
+                if piece_no != len(output):
+                    raise ValueError("the pieces of a file are out of order")
                 digest.update(data)
                 output.append(frame.compress(data))
                 if is_last:

@@ -185,6 +185,12 @@ def exchanged(entries: Column) -> Column:
     return F.filter(entries, lambda entry: F.isnotnull(entry["resource"]))
 
 
+def patient_identifiers(entries: Column) -> Column:
+    """The distinct identifier values of the Patients among entries that were opened with that fact."""
+    patients = F.filter(entries, lambda entry: entry["resource_type"] == "Patient")
+    return F.array_distinct(F.flatten(patients["resource"]["identifiers"]))
+
+
 def is_transaction(bundle_type: Column, entries: Column) -> Column:
     """Whether a bundle is a transaction that PUTs each of these entries under its own url, none twice."""
 

@@ -96,7 +96,9 @@ class MafFiles:
         """Like `frame`, but each file's pieces follow each other in one task, for hashing or writing it."""
         if self.pieces is None:
             return self.whole
-        return self.whole.unionByName(self.pieces.repartition(self.key).sortWithinPartitions(self.key, "piece_no"))
+        # After a join on the key itself, Spark would skip this shuffle, and might then split a file as a hot key.
+        gathered = self.pieces.repartition(F.xxhash64(self.key))
+        return self.whole.unionByName(gathered.sortWithinPartitions(self.key, "piece_no"))
 
 
 def is_first_piece() -> Column:

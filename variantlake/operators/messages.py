@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.codecs import decompress, from_base64, is_zstd, to_base64
-from variantlake.functions.fhir import BUNDLE, exchanged, is_transaction, open_bundle
+from variantlake.functions.fhir import BUNDLE, exchanged, is_transaction, open_bundle, patient_identifiers
 from variantlake.functions.ids import compressed_name, is_app_id, is_file_name, key_of, proxy_of
 from variantlake.functions.json_shapes import FLAG, TEXT, Required, is_complete, list_of, map_of, parse, record
 from variantlake.functions.text import ColumnOrName, content_hash, let, or_empty
@@ -226,6 +226,17 @@ def describe_outbox(tasks: DataFrame, transfers: DataFrame) -> DataFrame:
     return decompress(described, F.lit(True)).withColumn("payload_hash", content_hash("content")).drop("content")
 
 
+def describe_bundle_tasks(tasks: DataFrame) -> DataFrame:
+    """Open outgoing clinical tasks as their receiver will, and tell whose data each carries."""
+    return task_items(tasks, ["identifiers"]).select(
+        "task_id",
+        "sender",
+        "entry_count",
+        F.sort_array(patient_identifiers(F.col("entries"))).alias("patient_identifiers"),
+        "is_transaction",
+    )
+
+
 def listed_samples(sidecar: Column) -> Column:
     """The distinct samples in all of a sidecar's lists."""
     lists = F.array_compact(F.map_values(sidecar["patient_to_sample"]))

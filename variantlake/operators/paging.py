@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from variantlake.functions.fhir import patient_identifiers
 from variantlake.functions.text import first_where
 from variantlake.operators.frames import last_per_key
 from variantlake.operators.graphs import LOCAL_LIMIT, walk
@@ -14,12 +15,11 @@ _PAGE = ["search_id", "page_url"]
 
 def _walked_pages(pages: DataFrame, local_limit: int, *keep: str) -> DataFrame:
     """The latest copy of each listing page, with the `step` at which the walk reaches it, if it does."""
-    patients = F.filter("bundle.entries", lambda entry: entry["resource_type"] == "Patient")
     copies = open_pages(pages.where(F.isnull("local_id")), ["identifiers"]).withColumns(
         {
             "well_formed": F.isnotnull("bundle"),
             "next_url": first_where("bundle.link", lambda link: link["relation"] == "next")["url"],
-            "identifiers": F.array_distinct(F.flatten(patients["resource"]["identifiers"])),
+            "identifiers": patient_identifiers(F.col("bundle.entries")),
         }
     )
     copies = copies.select(*_PAGE, "page_id", "first_page", "well_formed", "next_url", *keep)

@@ -73,7 +73,8 @@ def _lookup_table(pairs: ColumnOrName) -> Column:
 
 
 def _look_up(table: ColumnOrName, local_id: Column) -> Column:
-    return F.try_element_at(F.get(table, F.pmod(F.hash(local_id), F.size(table))), local_id)
+    pseudonym = F.try_element_at(F.get(table, F.pmod(F.hash(local_id), F.size(table))), local_id)
+    return F.coalesce(pseudonym, F.raise_error("an accepted upload has a patient without a pseudonym"))
 
 
 def file_content(records: ColumnOrName) -> Column:
@@ -205,7 +206,7 @@ class Shipment:
     def bundles(self) -> DataFrame:
         """One transaction bundle for each distinct patient of the accepted uploads, free of local keys."""
         patients = self.decisions.where(is_created()).select("partner_id", F.inline("pseudonyms")).distinct()
-        return chart_bundles(stage(chart_entries(patients, self.members)), SITE_ID).drop("local_id")
+        return chart_bundles(stage(chart_entries(patients, self.members))).drop("local_id")
 
     def post_files(self, files: DataFrame, out: Outputs) -> list[DataFrame]:
         """Write the message of each of the staged `files` that has none yet. Returns all tasks and transfers."""

@@ -7,15 +7,7 @@ from pyspark.sql import functions as F
 
 from variantlake.functions.ids import is_sample_id, patient_of
 from variantlake.functions.maf import NORMAL_BARCODE, TUMOR_BARCODE
-from variantlake.functions.text import (
-    content_hash,
-    has_repeats,
-    non_empty,
-    or_all,
-    or_empty,
-    or_zero,
-    trimmed,
-)
+from variantlake.functions.text import content_hash, has_repeats, non_empty, or_all, or_empty, or_zero, trimmed
 from variantlake.operators.frames import evaluate_once, lookup_side
 from variantlake.operators.maf_files import MafFiles, explode_rows, has_barcode_columns, is_first_piece, is_ill_formed
 from variantlake.operators.sites import with_settings
@@ -89,7 +81,8 @@ def upload_samples(judged: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With `keep_empty`, an upload without samples has one row of nulls.
     """
-    valid, explode = judged.where(F.col("code") == "Ok"), F.explode_outer if keep_empty else F.explode
+    valid = judged.where(F.col("code") == "Ok")
+    explode = F.explode_outer if keep_empty else F.explode
     samples = valid.select("upload_id", "partner_id", explode(F.array_remove("samples", "")).alias("sample_id"))
     return samples.withColumn("local_id", patient_of("sample_id"))
 

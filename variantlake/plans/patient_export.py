@@ -6,7 +6,7 @@ Each writes its bundles under `outgoing/`, without any local key beside them, an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlake.operators import chart_export
+from variantlake.operators import chart_export, messages
 from variantlake.operators.chart_export import chart_bundles, chart_entries, is_created
 from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
 from variantlake.session import together
@@ -53,6 +53,20 @@ def patient_export_all(spark: SparkSession, data_dir: str, out_dir: str | None =
     return entries
 
 
+def patient_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pack the chart of every exportable identifier into a task for the warehouse, and report what each holds.
+
+    Writes `outgoing/bundle_tasks`. A task's id follows from its content, so running this again into
+    the same folder adds tasks only for charts that it hasn't sent in that form.
+    """
+    members, pseudonyms = _members_and_pseudonyms(spark, data_dir)
+    entries = stage(chart_entries(chart_export.export_status(members, pseudonyms).where(is_created()), members))
+    tasks = messages.bundle_tasks(chart_bundles(entries), read_table(spark, data_dir, "partner_sites"))
+    outbox = Outputs(spark, out_dir).table("outgoing/bundle_tasks")
+    outbox.append_unseen(tasks, ["task_id"])
+    return messages.describe_bundle_tasks(outbox.read())
+
+
 def patient_export_by_id(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, requests: DataFrame | None = None
 ) -> DataFrame:

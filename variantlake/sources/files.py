@@ -48,7 +48,9 @@ def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataF
                     if file:
                         file.publish(overwrite)
                     file = _PendingFile(system, root, key)
-                file.stream.write(content.as_buffer())
+                if not file or (file.key, file.pieces) != (key, piece_no):
+                    raise ValueError("the pieces of a file are out of order")
+                file.write(content.as_buffer())
             yield batch.drop_columns("content")
         if file:
             file.publish(overwrite)
@@ -190,10 +192,14 @@ class _PendingFile:
     """A file that is written under a temporary name, so that no reader ever sees a part of it."""
 
     def __init__(self, system: fs.FileSystem, root: str, key: str):
-        self.system, self.places = system, _places(root, key)
+        self.system, self.key, self.places, self.pieces = system, key, _places(root, key), 0
         self.path = f"{root}/.{uuid.uuid4().hex}.partial"
         self.stream = system.open_output_stream(self.path, compression=None)
 
+    def write(self, piece: pa.Buffer) -> None:
+        self.stream.write(piece)
+        self.pieces += 1
+
     def publish(self, overwrite: bool) -> None:
         self.stream.close()
         for place in self.places:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from variantlake.functions.fhir import patient_identifiers
 from variantlake.functions.text import or_zero
 from variantlake.operators.messages import task_items
 from variantlake.session import together
@@ -22,8 +23,7 @@ _VERDICTS = """
 
 def _mentions(tasks: DataFrame) -> DataFrame:
     """One row per item and patient that it is about. `maf_id` is null for a bundle."""
-    patients = F.filter("entries", lambda entry: entry["resource_type"] == "Patient")
-    in_bundle = F.when(F.col("is_transaction"), F.flatten(patients["resource"]["identifiers"]))
+    in_bundle = F.when(F.col("is_transaction"), patient_identifiers(F.col("entries")))
     in_file = F.map_keys(F.map_filter("meta.patient_to_sample", lambda _, samples: F.isnotnull(samples)))
     return task_items(tasks, ["identifiers"]).select(
         "delivery_id",

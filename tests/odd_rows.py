@@ -540,6 +540,7 @@ def variant_calls():
         call("_T", 1, variant_classification="Silent"),
         call("p1-old_T", 9),
         call("twin_T", 9),
+        call("twin_T", 9, partner_id=""),
     ]
     # One sample in four files: a late older one, a tie, and one that is spread over two loads.
     rows += [call("p3_T", position, **delivered("file-2", 2, day(3))) for position in (1, 2)]

@@ -225,4 +225,4 @@ def test_the_pseudonym_map_holds_the_current_pairs(spark, odd, tmp_path):
 def test_resolutions_are_kept_apart_by_site(spark, odd, tmp_path):
     pseudonyms.pseudonym_resolution(spark, odd.folder, tmp_path)
     folders = {path.parent.name for path in (tmp_path / "site/resolutions").rglob("*.parquet")}
-    assert folders == {"partner_id=a", "partner_id=b"}
+    assert {"site=a", "site=b"} < folders and len(folders) == len({row.partner_id for row in odd.variant_calls})

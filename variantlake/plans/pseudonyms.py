@@ -91,4 +91,6 @@ def pseudonym_resolution(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes `site/resolutions` with one folder per site, which can be handed to that site alone.
     """
     resolved = pseudonyms.resolve(*read_tables(spark, data_dir, "variant_calls", "linkage_replies"))
-    return Outputs(spark, out_dir).table("site/resolutions").replace(resolved, partition_by="partner_id")
+    # A folder name can't spell every value, so the rows keep their own partner_id too.
+    by_site = resolved.withColumn("site", F.col("partner_id"))
+    return Outputs(spark, out_dir).table("site/resolutions").replace(by_site, partition_by="site").drop("site")

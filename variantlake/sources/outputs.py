@@ -79,8 +79,7 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: str | None = None) -> DataFrame:
         """Make these rows the whole table, in a folder per value of a column if wished. Returns them as written."""
-        written = self._write(rows, "replace", label, partition_by)
-        return written.select(*rows.columns) if partition_by else written
+        return self._write(rows, "replace", label, partition_by)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add these rows, and return them as written."""

@@ -27,7 +27,7 @@ def tink_encrypt(spark, key, message):
 def sealed(spark, key, messages, associated_data=b""):
     rows = spark.createDataFrame([(key, message) for message in messages], "key binary, message binary")
     rows = with_siv_key(rows, F.col("key"), associated_data)
-    return [bytes(row[0]) for row in rows.select(siv_encrypt(F.col("siv_key"), "message")).collect()]
+    return [bytes(row[0]) for row in rows.select(siv_encrypt("message")).collect()]
 
 
 def test_siv_reproduces_the_example_of_rfc_5297(spark):

@@ -98,6 +98,14 @@ def test_clinical_arrival_keeps_only_the_last_two_hours(spark, tmp_path, run_in_
     assert max(carried) - min(carried) <= 2 * 3600 * 10**6
 
 
+def test_clinical_arrival_can_wait_for_deliveries_that_land_out_of_order(spark, odd, tmp_path):
+    newest_first = sorted(map(vars, odd.broker_tasks), key=itemgetter("received_at"), reverse=True)
+    land(tmp_path, "broker_tasks", newest_first[:-1])
+    land(tmp_path, "broker_tasks", newest_first[-1:])
+    result = arrival.clinical_arrival_stream(spark, str(tmp_path), files_per_batch=1, disorder_seconds=4 * 3600)
+    assert_same_rows(tuples(result), warehouse.clinical_arrival_stream(odd))
+
+
 def test_gene_counts(spark, tmp_path, run_in_pieces, deliveries):
     result = run_in_pieces(gene_counts.gene_counts_stream, deliveries, "monitor/gene_counts")
     assert_same_rows(result, warehouse.gene_counts_stream(deliveries))

@@ -4,6 +4,8 @@ Both are composed from Spark's own SHA-256 and AES, so ids never leave the JVM.
 never literals: a literal would show in every query plan and event log.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,22 +87,25 @@ def _cmac(key: Column, data: Column) -> Column:
 
 def with_siv_key(keys: DataFrame, key_bytes: Column, associated_data: bytes = b"") -> DataFrame:
     """Add `siv_key`: all that AES-SIV derives from 32, 48 or 64 key bytes, whatever the message."""
-    key, zero = F.col("siv_key"), F.lit(bytes(BLOCK))
     half = F.shiftright(F.length(key_bytes), 1)
-    halves = F.struct(
-        F.substring(key_bytes, 1, half).alias("mac_key"), F.substr(key_bytes, half + 1).alias("stream_key")
-    )
-    steps = {
+    mac_key, stream_key = F.substring(key_bytes, 1, half), F.substr(key_bytes, half + 1)
+    keys = keys.withColumn("siv_key", F.struct(mac_key.alias("mac_key"), stream_key.alias("stream_key")))
+    for name, mask in _masks(associated_data).items():
+        # A generator keeps the optimiser from pasting each mask into every use that the next makes of it.
+        keys = keys.withColumn("siv_key", F.explode(F.array(F.col("siv_key").withField(name, mask))))
+    return keys
+
+
+@cache
+def _masks(associated_data: bytes) -> dict[str, Column]:
+    """CMAC's masks for whole and padded last blocks, and SIV's for long and short messages, each from those before."""
+    key, zero = F.col("siv_key"), F.lit(bytes(BLOCK))
+    return {
         "whole_mask": let(_cbc_mac(key["mac_key"], zero), _double),
         "padded_mask": _double(key["whole_mask"]),
         "long_mask": _xor(let(_cmac(key, zero), _double), _cmac(key, F.lit(associated_data))),
         "short_mask": _double(key["long_mask"]),
     }
-    keys = keys.withColumn("siv_key", halves)
-    for name, value in steps.items():
-        # A generator keeps the optimiser from pasting each step into every use that the next makes of it.
-        keys = keys.withColumn("siv_key", F.explode(F.array(key.withField(name, value))))
-    return keys
 
 
 def _tag(key: Column, message: Column) -> Column:
@@ -121,18 +126,16 @@ def _apply_stream(key: Column, tag: Column, data: Column) -> Column:
     return _xor(data, F.substring(stream, 1, F.length(data)))
 
 
-def siv_encrypt(key: Column, message: ColumnOrName) -> Column:
-    """A 16-byte tag followed by the ciphertext. Equal messages give equal bytes under one `siv_key`."""
-    message = column(message).cast("binary")
+@cache
+def siv_encrypt(name: str) -> Column:
+    """A column sealed under `siv_key`: a 16-byte tag, then the ciphertext. Equal values give equal bytes."""
+    key, message = F.col("siv_key"), F.col(name).cast("binary")
     return let(_tag(key, message), lambda tag: F.concat(tag, _apply_stream(key, tag, message)))
 
 
-def siv_decrypt(key: Column, sealed: ColumnOrName) -> Column:
-    """The message that `siv_encrypt` sealed; null if the bytes were altered or the key is another."""
-
-    def unseal(data: Column) -> Column:
-        tag = F.substring(data, 1, BLOCK)
-        message = _apply_stream(key, tag, F.substr(data, F.lit(BLOCK + 1)))
-        return F.when(F.length(data) >= BLOCK, let(message, lambda text: F.when(_tag(key, text) == tag, text)))
-
-    return let(sealed, unseal)
+@cache
+def siv_decrypt(name: str) -> Column:
+    """What `siv_encrypt` sealed into a column; null if the bytes were altered or `siv_key` is another key."""
+    key, tag = F.col("siv_key"), F.substring(name, 1, BLOCK)
+    message = _apply_stream(key, tag, F.substr(name, F.lit(BLOCK + 1)))
+    return F.when(F.length(name) >= BLOCK, let(message, lambda text: F.when(_tag(key, text) == tag, text)))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.functions.variants import TUMOR, variant
+from variantlake.functions.variants import TUMOR, sample_id, variant
+from variantlake.operators.frames import lookup_side
 from variantlake.operators.raw_zone import FILE
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage, stage_measuring
@@ -54,19 +55,20 @@ class CurrentCalls:
         self.ledger.append(deliveries, str(through))
 
     def read(self) -> DataFrame:
-        """The live rows, each with how many rows its sample has in other files, as `superseded_rows`."""
-        current = _current_files(self.ledger.read()).select(TUMOR, "merge", "superseded_rows")
-        return self.rows.read().join(current, [TUMOR, "merge"]).select(*self.history.columns, "superseded_rows")
+        """The live rows."""
+        current = lookup_side(_current_files(self.ledger.read()).select(TUMOR, "merge"))
+        return self.rows.read().join(current, [TUMOR, "merge"], "left_semi").select(*self.history.columns)
 
     def summary(self) -> DataFrame:
-        """One row per sample, describing its live rows."""
-        current = _current_files(self.ledger.read()).select(TUMOR, "merge", "superseded_rows")
-        appended = self.rows.read().groupBy(TUMOR, "merge", *FILE).agg(
-            F.max("received_at").alias("received_at"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(variant()).alias("variant_count"),
-        )
-        return appended.join(current, [TUMOR, "merge"]).drop("merge").withColumnRenamed(TUMOR, "sample_id")
+        """One row per sample, describing its live rows and counting those in its other files."""
+        facts = {
+            "received_at": F.max("received_at"),
+            "row_count": F.count("*"),
+            "variant_count": F.count_distinct(variant()),
+        }
+        appended = self.rows.read().groupBy(TUMOR, "merge").agg(*(fact.alias(name) for name, fact in facts.items()))
+        live = appended.join(_current_files(self.ledger.read()).drop("received_at"), [TUMOR, "merge"])
+        return live.select(sample_id(), *FILE, *facts, "superseded_rows")
 
 
 def _current_files(ledger: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def _reversible_keys(secrets: DataFrame) -> DataFrame:
 
 def encrypt(ids: DataFrame, secrets: DataFrame) -> DataFrame:
     """Add `pseudonym`, each local id sealed with AES-SIV under its site's `secret`, in hex."""
-    sealed = F.lower(F.hex(siv_encrypt(F.col("siv_key"), "local_id")))
+    sealed = F.lower(F.hex(siv_encrypt("local_id")))
     keyed_ids = spread(ids, "local_id").join(_reversible_keys(secrets), "partner_id")
     return keyed_ids.select(*ids.columns, sealed.alias("pseudonym"))
 
@@ -126,8 +126,8 @@ def encrypt(ids: DataFrame, secrets: DataFrame) -> DataFrame:
 def recover(pseudonyms: DataFrame, secrets: DataFrame) -> DataFrame:
     """Add `recovered_id`, from `pseudonym` and the site's `secret` alone; null if either is wrong."""
     sealed = F.when(F.col("pseudonym").rlike(r"\A(?:[0-9a-f]{2})++\z"), F.unhex("pseudonym"))
-    recovered = siv_decrypt(F.col("siv_key"), sealed).cast("string")
-    joined = pseudonyms.join(_reversible_keys(secrets), "partner_id", "left")
+    recovered = siv_decrypt("sealed").cast("string")
+    joined = evaluate_once(pseudonyms, sealed=sealed).join(_reversible_keys(secrets), "partner_id", "left")
     return joined.select(*pseudonyms.columns, recovered.alias("recovered_id"))
 
 
@@ -139,7 +139,7 @@ def like_the_service(ids: DataFrame, issued: DataFrame, keys: DataFrame, encodin
     silently split patients in two. `source` is issued, computed, or pending if there is no way but to
     ask the service. `key_status` is verified, mismatch, unchecked or no_key.
     """
-    sealed = F.concat("prefix", siv_encrypt(F.col("siv_key"), "local_id"))
+    sealed = F.concat("prefix", siv_encrypt("local_id"))
     spellings = {
         "base64url": F.translate(to_base64(sealed), "+/=", "-_"),
         "base64": to_base64(sealed),

@@ -38,22 +38,13 @@ def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataF
     uri = qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _locate(uri)
-        system.create_dir(root)
-        file = None
+        writer = _Writer(*_locate(uri), overwrite)
         for batch in batches:
             numbers = batch["piece_no"].to_pylist() if "piece_no" in batch.schema.names else repeat(0)
             for key, piece_no, content in zip(batch["object_key"].to_pylist(), numbers, batch["content"]):
-                if piece_no == 0:
-                    if file:
-                        file.publish(overwrite)
-                    file = _PendingFile(system, root, key)
-                if not file or (file.key, file.pieces) != (key, piece_no):
-                    raise ValueError("the pieces of a file are out of order")
-                file.write(content.as_buffer())
+                writer.add(key, piece_no, content.as_buffer())
             yield batch.drop_columns("content")
-        if file:
-            file.publish(overwrite)
+        writer.finish()
 
     return stage(files.mapInArrow(write, files.drop("content").schema))
 
@@ -188,27 +179,37 @@ def _is_blocked(system: fs.FileSystem, path: str) -> bool:
     return own.type == fs.FileType.Directory or any(info.is_file for info in others)
 
 
-class _PendingFile:
-    """A file that is written under a temporary name, so that no reader ever sees a part of it."""
-
-    def __init__(self, system: fs.FileSystem, root: str, key: str):
-        self.system, self.key, self.places, self.pieces = system, key, _places(root, key), 0
-        self.path = f"{root}/.{uuid.uuid4().hex}.partial"
-        self.stream = system.open_output_stream(self.path, compression=None)
+class _Writer:
+    """Writes one file after the other, each under a temporary name so that no reader ever sees a part of it."""
 
-    def write(self, piece: pa.Buffer) -> None:
-        self.stream.write(piece)
-        self.pieces += 1
+    def __init__(self, system: fs.FileSystem, root: str, overwrite: bool):
+        self.system, self.root, self.overwrite = system, root, overwrite
+        self.temporary = f"{root}/.{uuid.uuid4().hex}.partial"
+        self.stream, self.places, self.next_piece = None, [], None
+        system.create_dir(root)
 
-    def publish(self, overwrite: bool) -> None:
+    def add(self, key: str, piece_no: int, piece: pa.Buffer) -> None:
+        if piece_no == 0:
+            self.finish()
+            self.places = _places(self.root, key)
+            if self.overwrite or not any(info.is_file for info in self.system.get_file_info(self.places)):
+                self.stream = self.system.open_output_stream(self.temporary, compression=None)
+        elif (key, piece_no) != self.next_piece:
+            raise ValueError("the pieces of a file are out of order")
+        self.next_piece = key, piece_no + 1
+        if self.stream is not None:
+            self.stream.write(piece)
+
+    def finish(self) -> None:
+        """Move the file that is being written, if any, to the first of its places that can take it."""
+        if self.stream is None:
+            return
         self.stream.close()
+        self.stream = None
         for place in self.places:
-            if not overwrite and self.system.get_file_info(place).is_file:
-                self.system.delete_file(self.path)
-                return
             try:
                 self.system.create_dir(os.path.dirname(place))
-                self.system.move(self.path, place)
+                self.system.move(self.temporary, place)
                 return
             except OSError:
                 if place == self.places[-1] or not _is_blocked(self.system, place):

@@ -72,13 +72,18 @@ def _match(files: DataFrame, bundles: DataFrame) -> DataFrame:
 
 
 def clinical_arrival_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    disorder_seconds: int = 0,
 ) -> DataFrame:
     """Tell for each patient of each delivered file whether its clinical bundle came within an hour of it.
 
     Once the stream is over an hour past a file, its verdicts are final and go to `monitor/arrivals`.
-    Only the last two hours are carried from batch to batch. The result also has the files that are
-    still open, judged by what has arrived so far.
+    Only the last two hours are carried from batch to batch. If deliveries can land behind later ones,
+    `disorder_seconds` extends both spans. The result also has the files that are still open, judged
+    by what has arrived so far.
     """
     out = Outputs(spark, out_dir)
     settled, recent = out.table("monitor/arrivals", _VERDICTS), out.table("monitor/recent_mentions", _MENTIONS)
@@ -86,7 +91,7 @@ def clinical_arrival_stream(
 
     def advance(tasks: DataFrame, batch: str) -> None:
         mentions, latest = stage_measuring(_mentions(tasks).unionByName(recent.read(before=batch)), at=F.max("at"))
-        age = F.lit(latest["at"]).cast("bigint") - F.col("at")
+        age = F.lit(latest["at"]).cast("bigint") - F.col("at") - disorder_seconds * 1_000_000
         is_closed = is_file & (age > _REACH)
         together(
             tasks.sparkSession,

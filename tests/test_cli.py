@@ -3,8 +3,10 @@
 import re
 from pathlib import Path
 
-from tests.builders import maf, site
-from tests.support import assert_same_rows, land, tuples
+import pytest
+
+from tests.builders import call, concept, dependent, fhir_item, maf, maf_item, patient, site, task
+from tests.support import assert_same_rows, land, tuples, write_tables
 from variantlake import cli
 from variantlake.sources.outputs import Table
 from variantlake.sources.tables import read_table
@@ -41,6 +43,21 @@ def test_a_copy_of_the_raw_zone_can_be_imported_again(spark, odd, tmp_path):
     assert_same_rows(tuples(restored), [(row.object_key, row.content) for row in odd.raw_objects])
 
 
+def test_a_later_job_sees_what_earlier_ones_stored(spark, tmp_path):
+    chart = fhir_item(patient("r", "p2", gender="male"), dependent("Condition", "c", "r", code=concept("aml")))
+    write_tables(
+        tmp_path, broker_tasks=[task(1, [maf_item(maf("G|p2_T|p2_N")), chart])], variant_calls=[call("p1_T", 1)]
+    )
+    data, received, lake, report = (str(tmp_path / name) for name in ("", "received", "lake", "report"))
+    cli.main(["task_receive_stream", data, "--out-dir", received])
+    cli.main(["lake_incremental_load", data, "--after", received, "--out-dir", lake])
+    cli.main(["lake_patients_build", data, "--after", received, "--after", lake, "--report", report])
+    patients = Table(spark, report).read().select("patient_id", "gender", "diagnosis")
+    assert_same_rows(tuples(patients), [("p1", None, None), ("p2", "male", "AML")])
+    with pytest.raises(SystemExit):
+        cli.main(["lake_incremental_load", data, "--after", lake, "--out-dir", lake])
+
+
 def test_a_prefix_limits_the_listing(spark, odd, tmp_path):
     cli.main(["raw_zone_listing", odd.folder, "--prefix", "meta/", "--report", str(tmp_path)])
     listed = {row.object_key for row in Table(spark, str(tmp_path)).read().collect()}

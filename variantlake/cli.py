@@ -15,6 +15,7 @@ from variantlake import plans, streaming
 from variantlake.session import get_session
 from variantlake.sources.outputs import Table
 from variantlake.sources.scratch import drop_staged
+from variantlake.sources.tables import DataDir
 
 _CONVERTERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
@@ -25,7 +26,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and name[0] != "_":
+                is_public = function.__module__ == module.name and not name.startswith("_")
+                if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return found
 
@@ -64,9 +66,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("--report", help="write the job's result as a table there, instead of showing its start")
-        command.set_defaults(job=job)
+        if inspect.signature(job).parameters["data_dir"].annotation == DataDir:
+            command.add_argument("--after", action="append", help="also see what an earlier job stored in this folder")
+        command.set_defaults(job=job, after=None)
         _add_options(command, job)
     given = parser.parse_args(argv)
+    if given.after:
+        if getattr(given, "out_dir", None) in given.after:
+            parser.error("--after must not name the job's own --out-dir, which it continues anyway")
+        given.data_dir = [given.data_dir, *given.after]
 
     spark = get_session()
     try:

@@ -10,7 +10,7 @@ from variantlake.operators.charts import chart_members, per_chart, per_patient,
 from variantlake.operators.frames import lookup_side
 from variantlake.operators.graphs import follow_links
 from variantlake.operators.pseudonyms import pivot_replies
-from variantlake.operators.resource_store import CENTRAL_KEY
+from variantlake.sources.resource_store import CENTRAL_KEY
 from variantlake.sources.scratch import stage
 
 _REFERENCE_FIELDS = ["subject", "focus", "extension"]

@@ -107,7 +107,8 @@ def package_files(files: MafFiles, study: Study) -> DataFrame:
     def clinical_file(name: str, lines: Column) -> Column:
         return F.concat_ws("\n", F.lit(HEADERS[name]), F.sort_array(F.array_distinct(lines)), F.lit(""))
 
-    pieces = files.apply(lambda opened: opened.select(*FILE, "object_key", "piece_no", "samples", "content"))
+    numbering = ["piece_no", "is_last_piece"]
+    pieces = files.apply(lambda opened: opened.select(*FILE, "object_key", *numbering, "samples", "content"))
     listed = evaluate_once(pieces.in_order(), listed=F.filter("samples", _is_listable))
     patients = F.transform("listed", lambda sample: F.concat_ws("\t", patient_of(sample), F.lit(DEFAULT_DIAGNOSIS)))
     samples = F.transform("listed", lambda sample: F.concat_ws("\t", sample, patient_of(sample)))
@@ -117,8 +118,10 @@ def package_files(files: MafFiles, study: Study) -> DataFrame:
         **study.descriptors(_plain_name()),
     }
     # The mutation file comes last, so that a large one's later pieces continue it.
-    package = _as_files(listed, FILE, [*_named(texts), (_plain_name(), F.col("content"))], "piece_no")
-    return package.where(is_first_piece() | (F.col("file_name") == _plain_name()))
+    package = _as_files(listed, FILE, [*_named(texts), (_plain_name(), F.col("content"))], *numbering)
+    is_mutation_file = F.col("file_name") == _plain_name()
+    is_last = F.col("is_last_piece") | ~is_mutation_file
+    return package.where(is_first_piece() | is_mutation_file).withColumn("is_last_piece", is_last)
 
 
 def clinical_lines(files: DataFrame) -> DataFrame:

@@ -77,9 +77,9 @@ def _look_up(table: ColumnOrName, local_id: Column) -> Column:
     return F.coalesce(pseudonym, F.raise_error("an accepted upload has a patient without a pseudonym"))
 
 
-def file_content(records: ColumnOrName) -> Column:
-    """The bytes of records that each end in LF."""
-    return F.concat_ws("\n", records, F.lit("")).cast("binary")
+def _content() -> Column:
+    """The bytes of the `records`, each ending in LF."""
+    return F.concat_ws("\n", "records", F.lit("")).cast("binary").alias("content")
 
 
 def _pseudonym_pairs() -> Column:
@@ -87,9 +87,13 @@ def _pseudonym_pairs() -> Column:
     return F.collect_set(F.when(F.isnotnull("pseudonym"), F.struct("local_id", "pseudonym")))
 
 
-def numbered_records(rewritten: DataFrame) -> DataFrame:
-    """One row per record of the rewritten uploads. The header is row 0."""
-    records = rewritten.select("*", F.posexplode("records").alias("position", "record"))
+def write_plain(rewritten: MafFiles, folder: str) -> DataFrame:
+    """Write each rewritten upload as `<partner_id>/<upload_id>.maf`. Returns its records, the header as row 0."""
+    numbering = ["piece_no", "is_last_piece", "rows_before"]
+    staged = rewritten.apply(lambda pieces: stage(pieces.select("upload_id", "partner_id", *numbering, "records")))
+    key = key_of("partner_id", F.concat("upload_id", F.lit(".maf"))).alias("object_key")
+    write_files(staged.in_order().select(key, *numbering, _content()), folder, overwrite=True)
+    records = staged.frame().select("*", F.posexplode("records").alias("position", "record"))
     row_no = F.col("position") + F.when(is_first_piece(), 0).otherwise(F.col("rows_before") + 1)
     return records.select("upload_id", row_no.alias("row_no"), "record")
 
@@ -188,9 +192,8 @@ class Shipment:
         """One row per accepted upload with its `maf_id`, its `sidecar` and its compressed `payload`."""
         accepted = self.decisions.where(is_created()).select("upload_id", "origin_maf_id", "pseudonyms", "patients")
         kept = ["upload_id", "partner_id", "uploaded_at", "origin_maf_id", "patients", "piece_no", "is_last_piece"]
-        content = file_content("records").alias("content")
         plain = rewrite(self.uploads, accepted).apply(
-            lambda pieces: with_settings(pieces.select(*kept, content), self.sites, "zstd_level")
+            lambda pieces: with_settings(pieces.select(*kept, _content()), self.sites, "zstd_level")
         )
         files = compress(plain.in_order()).withColumnsRenamed({"plain_hash": "maf_id", "content": "payload"})
         sidecar = F.struct(

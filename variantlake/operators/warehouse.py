@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from variantlake.operators import receiving
 from variantlake.operators.messages import open_transfers, task_items
-from variantlake.operators.resource_store import CENTRAL_KEY, ResourceStore
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs, empty_frame
+from variantlake.sources.resource_store import open_central_store
 from variantlake.sources.scratch import stage
-from variantlake.sources.tables import SCHEMAS
+from variantlake.sources.tables import APPENDED_AT, SCHEMAS
 
 _TASK_ACKS = """
     delivery_id bigint, item_no int, task_id string, kind string, object_key string, outcome string, ok boolean"""
@@ -31,8 +31,8 @@ class Warehouse:
             resources = empty_frame(out.spark, SCHEMAS["central_resources"])
         origin = {"source": F.lit("existing"), "source_id": F.lit(None).cast("bigint"), "is_sidecar": F.lit(False)}
         self.out = out
-        self.raw_zone = out.table("warehouse/raw_zone", objects.withColumns(origin))
-        self.clinical = ResourceStore(out, "warehouse/clinical", resources, CENTRAL_KEY)
+        self.raw_zone = out.table(APPENDED_AT["raw_objects"], objects.withColumns(origin))
+        self.clinical = open_central_store(out, resources)
         self.task_acks = out.table("warehouse/task_acks", _TASK_ACKS)
         self.socket_acks = out.table("warehouse/socket_acks", _SOCKET_ACKS)
 

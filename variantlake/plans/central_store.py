@@ -6,19 +6,18 @@ from pyspark.sql import functions as F
 from variantlake.operators import clinical
 from variantlake.operators.messages import task_items
 from variantlake.operators.receiving import clinical_writes, write_conflicts
-from variantlake.operators.resource_store import CENTRAL_KEY
-from variantlake.operators.warehouse import Warehouse
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
+from variantlake.sources.resource_store import CENTRAL_KEY, open_central_store
 from variantlake.sources.scratch import stage
-from variantlake.sources.tables import read_table
+from variantlake.sources.tables import DataDir, read_table
 
 
-def _store(spark: SparkSession, data_dir: str) -> DataFrame:
+def _store(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "central_resources")
 
 
-def central_fhir_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def central_fhir_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Merge the received transactions into the central store, where each resource's latest write wins.
 
     Writes the merged store to `warehouse/clinical/resources`, and bundles that aren't valid
@@ -28,7 +27,7 @@ def central_fhir_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     items = task_items(read_table(spark, data_dir, "broker_tasks"), ["exchange_json"], kind="Fhir")
     kept = ["delivery_id", "item_no", "sender", "received_at", "entries", "is_transaction"]
     bundles = stage(items.select(*kept))
-    store = Warehouse(out, resources=_store(spark, data_dir)).clinical
+    store = open_central_store(out, _store(spark, data_dir))
     together(
         spark,
         lambda: store.upsert(clinical_writes(bundles)),
@@ -42,7 +41,7 @@ def central_fhir_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def central_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def central_write_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the resources that several senders wrote, or that changed from one patient to another.
 
     Sites choose their logical ids independently, but the central store upserts by type and id alone.
@@ -52,26 +51,26 @@ def central_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_conflicts(task_items(tasks, ["identifiers", "subject"], kind="Fhir"))
 
 
-def central_dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def central_dangling_references(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the references that point to no stored resource."""
     return clinical.dangling_references(_store(spark, data_dir))
 
 
-def central_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def central_leak_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Search all that has reached the central store for local ids that any site knows."""
     return clinical.leaked_local_ids(_store(spark, data_dir), read_table(spark, data_dir, "linkage_replies"))
 
 
-def observation_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def observation_components(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Flatten the nested Observations into single measurements. Writes `lake/measurements`."""
     return Outputs(spark, out_dir).table("lake/measurements").replace(clinical.measurements(_store(spark, data_dir)))
 
 
-def condition_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_diagnoses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Label each Condition with a study diagnosis or its own text, beside onset age and the patient's gender."""
     return clinical.labelled_conditions(_store(spark, data_dir))
 
 
-def specimen_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def specimen_lineage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Trace each Specimen back to the original material, and flag parent links that dangle or loop."""
     return clinical.lineage(_store(spark, data_dir))

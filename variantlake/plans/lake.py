@@ -11,16 +11,16 @@ from variantlake.operators.current_calls import CurrentCalls
 from variantlake.operators.raw_zone import FILE, maf_objects, stored_files, unreadable_files
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage, stage_measuring
-from variantlake.sources.tables import read_table
+from variantlake.sources.tables import APPENDED_AT, DataDir, read_table
 
 _QUARANTINE = "quarantine/files"
 
 
-def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def _calls(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "variant_calls")
 
 
-def lake_variants_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lake_variants_replay(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Rebuild the typed variants table from the raw zone alone.
 
     Replaces `lake/variants`, and lists the unreadable files in `quarantine/files`.
@@ -32,7 +32,7 @@ def lake_variants_replay(spark: SparkSession, data_dir: str, out_dir: str | None
     return variants
 
 
-def maf_to_parquet_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def maf_to_parquet_wide(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Convert the raw files into one table with every column that any site delivered, and profile it.
 
     Replaces `lake/variants_wide`, and lists the unreadable files in `quarantine/files`.
@@ -46,7 +46,7 @@ def maf_to_parquet_wide(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def lake_incremental_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, loaded_at: datetime | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Append the raw files that the variants table lacks, as one new load, and summarise every file.
 
@@ -55,7 +55,7 @@ def lake_incremental_load(
     """
     out = Outputs(spark, out_dir)
     calls = _calls(spark, data_dir)
-    table = out.table("lake/variant_calls", calls)
+    table = out.table(APPENDED_AT["variant_calls"], calls)
     held, last = stage_measuring(lake.file_totals(table.read()), ingest_id=F.max("ingest_id"))
     ingest_id = 1 if last["ingest_id"] is None else last["ingest_id"] + 1
     zone = read_table(spark, data_dir, "raw_objects")
@@ -67,12 +67,12 @@ def lake_incremental_load(
     return files.select(*FILE, "appended", "ingest_id", "row_count", "sample_count", "positioned_rows")
 
 
-def lake_samples_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lake_samples_build(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Build `lake/samples`: every tumor and normal sample with its patient and the files it came in."""
     return Outputs(spark, out_dir).table("lake/samples").replace(lake.samples_table(_calls(spark, data_dir)))
 
 
-def lake_patients_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lake_patients_build(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Build `lake/patients`: every sequenced patient with its gender, diagnosis and clinical record counts."""
     profiles = patient_profiles(read_table(spark, data_dir, "central_resources"))
     return Outputs(spark, out_dir).table("lake/patients").replace(
@@ -81,7 +81,7 @@ def lake_patients_build(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def lake_sample_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, through: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, through: int | None = None
 ) -> DataFrame:
     """Bring `lake/current_calls` up to a load, by default the latest, and summarise each sample.
 
@@ -98,7 +98,9 @@ def lake_sample_upsert(
     return current.summary()
 
 
-def lake_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 7, 1, tzinfo=UTC)) -> DataFrame:
+def lake_as_of(
+    spark: SparkSession, data_dir: DataDir, moment: datetime = datetime(2024, 7, 1, tzinfo=UTC)
+) -> DataFrame:
     """Summarise the variants table as it stood at a past moment, to reproduce an earlier analysis.
 
     A moment without a time zone is taken as UTC.
@@ -106,11 +108,11 @@ def lake_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2
     return lake.as_of(_calls(spark, data_dir), moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
-def lake_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_snapshot_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each load of the variants table with what it added and what the table then held."""
     return lake.snapshot_history(_calls(spark, data_dir))
 
 
-def sample_redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_redelivery_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the variants that a sample gained or lost each time it was sent again."""
     return lake.redelivery_changes(_calls(spark, data_dir))

@@ -8,10 +8,10 @@ from variantlake.operators.clinical import patient_diagnoses
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage
-from variantlake.sources.tables import read_table, read_tables
+from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
-def diagnosis_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def diagnosis_classifier(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Suggest a diagnosis for every patient from its mutated genes, to fill gaps and flag doubtful labels.
 
     A labelled patient is predicted by a model that was trained without its fold. The model trained
@@ -31,12 +31,12 @@ def diagnosis_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     return predictions
 
 
-def mutation_signatures(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
+def mutation_signatures(spark: SparkSession, data_dir: DataDir, count: int = 4) -> DataFrame:
     """Learn the cohort's mutational signatures, and how many of each tumor's mutations each one explains."""
     return signatures.factorise(read_table(spark, data_dir, "variant_calls"), count)
 
 
-def sample_spectrum_clusters(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
+def sample_spectrum_clusters(spark: SparkSession, data_dir: DataDir, count: int = 4) -> DataFrame:
     """Group tumors by their mix of base changes, which brings out subtypes and batch effects."""
     profiles = stage(signatures.change_profiles(read_table(spark, data_dir, "variant_calls")))
     return signatures.cluster_profiles(profiles, count)

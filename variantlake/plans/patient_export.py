@@ -12,17 +12,17 @@ from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage, stage_all
-from variantlake.sources.tables import read_table, read_tables
+from variantlake.sources.tables import DataDir, read_table, read_tables
 
 _BUNDLE = ["partner_id", "bundle_id"]
 
 
-def _members_and_pseudonyms(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _members_and_pseudonyms(spark: SparkSession, data_dir: DataDir) -> list[DataFrame]:
     store, replies = read_tables(spark, data_dir, "site_resources", "linkage_replies")
     return stage_all(chart_export.exchange_members(store), pseudonym_map(replies))
 
 
-def patient_export_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def patient_export_all(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Export the chart of every identifier of every site, and return the exported resources.
 
     Only the identifier itself is replaced; `patient_export_strict` also replaces logical ids. Lists
@@ -53,7 +53,7 @@ def patient_export_all(spark: SparkSession, data_dir: str, out_dir: str | None =
     return entries
 
 
-def patient_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def patient_outbox(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Pack the chart of every exportable identifier into a task for the warehouse, and report what each holds.
 
     Writes `outgoing/bundle_tasks`. A task's id follows from its content, so running this again into
@@ -68,7 +68,7 @@ def patient_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def patient_export_by_id(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests: DataFrame | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, requests: DataFrame | None = None
 ) -> DataFrame:
     """Answer requests to export single patients; by default those in the table export_requests.
 
@@ -94,7 +94,7 @@ def patient_export_by_id(
     return written.drop("local_id", "exported_all")
 
 
-def patient_export_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def patient_export_strict(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Export each Patient with all its identifiers, its logical id and the references to it pseudonymised.
 
     A bundle in which any string still contains a local id is held back, like those that can't be

@@ -13,11 +13,11 @@ from variantlake.session import together
 from variantlake.sources.files import read_files, write_files, write_text_file
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage
-from variantlake.sources.tables import read_table, read_tables
+from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
 def portal_package_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Write an import package for every stored file, under `packages/<partner_id>/<maf_id>/`.
 
@@ -31,7 +31,7 @@ def portal_package_export(
 
 
 def portal_meta_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Write just the four descriptors of every package, as after renaming the study, and return their text."""
     folder = Outputs(spark, out_dir).path("packages")
@@ -41,7 +41,7 @@ def portal_meta_files(
 
 
 def portal_cohort_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Export the whole lake as one study under `study/`, with each patient's recorded diagnosis.
 

@@ -10,18 +10,18 @@ from variantlake.operators.upload_checks import upload_files, upload_samples, ve
 from variantlake.session import together
 from variantlake.sources.keysets import KEY_SCHEMA, read_keysets
 from variantlake.sources.outputs import Outputs, empty_frame
-from variantlake.sources.tables import read_table, read_tables
+from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
-def _secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+def _secrets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "partner_sites").select("partner_id", F.col("test_key").alias("secret"))
 
 
-def _local_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def _local_ids(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return site_identifiers(read_table(spark, data_dir, "site_resources"))
 
 
-def linkage_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def linkage_pivot(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Turn each reply of the pseudonym service into a pair of ids, and mark each local id's current pair.
 
     Writes the current pairs to `site/pseudonym_map` and incomplete replies to `site/reply_quarantine`.
@@ -44,19 +44,19 @@ def linkage_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
-def linkage_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linkage_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check that pseudonyms are one to one: find patients with several, and pseudonyms with several patients."""
     return pseudonyms.conflicts(read_table(spark, data_dir, "linkage_replies"))
 
 
-def sample_pseudonym_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_pseudonym_map(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Map every sample in a site's valid uploads to its pseudonymous id, and show those that have none."""
     uploads, sites, replies = read_tables(spark, data_dir, "maf_uploads", "partner_sites", "linkage_replies")
     samples = upload_samples(verdicts(upload_files(uploads), sites))
     return pseudonyms.map_samples(samples, pseudonyms.pseudonym_map(replies))
 
 
-def keyed_pseudonyms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def keyed_pseudonyms(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Derive a pseudonym for every patient identifier as its HMAC under the site's secret, without any service.
 
     Writes the map to `site/keyed_pseudonyms`.
@@ -65,14 +65,14 @@ def keyed_pseudonyms(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return Outputs(spark, out_dir).table("site/keyed_pseudonyms").replace(keyed)
 
 
-def reversible_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+def reversible_pseudonyms(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Encrypt every patient identifier under the site's secret, and show that the secret alone brings it back."""
     secrets = _secrets(spark, data_dir)
     return pseudonyms.recover(pseudonyms.encrypt(_local_ids(spark, data_dir), secrets), secrets)
 
 
 def service_compatible_pseudonyms(
-    spark: SparkSession, data_dir: str, keyset_dir: str | None = None, encoding: str = "base64url"
+    spark: SparkSession, data_dir: DataDir, keyset_dir: str | None = None, encoding: str = "base64url"
 ) -> DataFrame:
     """Give every patient identifier the pseudonym that its site's service has issued or would issue.
 
@@ -85,7 +85,7 @@ def service_compatible_pseudonyms(
     return pseudonyms.like_the_service(_local_ids(spark, data_dir), issued, keys, encoding)
 
 
-def pseudonym_resolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def pseudonym_resolution(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Resolve the warehouse's patients to local ids, so that findings can go back to the clinic.
 
     Writes `site/resolutions` with one folder per site, which can be handed to that site alone.

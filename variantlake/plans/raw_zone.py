@@ -8,14 +8,14 @@ from variantlake.operators import raw_zone
 from variantlake.operators.warehouse import Warehouse
 from variantlake.sources.files import read_files, write_files
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.tables import read_table, read_tables
+from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def _objects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "raw_objects")
 
 
-def raw_zone_both_lanes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def raw_zone_both_lanes(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Store task and socket deliveries in one raw zone, and list every object with the delivery that wrote it.
 
     New objects go to `warehouse/raw_zone`. New sidecars are listed without a hash, as they aren't
@@ -29,7 +29,7 @@ def raw_zone_both_lanes(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def raw_zone_listing(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
+def raw_zone_listing(spark: SparkSession, data_dir: DataDir, prefix: str | None = None) -> DataFrame:
     """List the objects, or those whose key starts with a prefix, with folder, content type and size."""
     return raw_zone.listing(
         _objects(spark, data_dir).withColumn("size_bytes", F.length("content").cast("bigint")), prefix
@@ -37,7 +37,7 @@ def raw_zone_listing(spark: SparkSession, data_dir: str, prefix: str | None = No
 
 
 def raw_zone_copy(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = "archive/"
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, prefix: str = "archive/"
 ) -> DataFrame:
     """Copy every object to a file `store/<prefix><key>`, and prove the copy by reading it back.
 
@@ -57,12 +57,12 @@ def raw_zone_copy(
     return out.table("manifest").replace(manifest)
 
 
-def raw_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_zone_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check that each file is readable, matches the hash in its name, has its sidecar and has reached the lake."""
     return raw_zone.audit(*read_tables(spark, data_dir, "raw_objects", "variant_calls"))
 
 
-def sidecar_sample_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sidecar_sample_index(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Index which patients and samples each file holds, from the sidecars alone.
 
     Writes `lake/sample_index`, and the malformed sidecars to `quarantine/sidecars`.
@@ -77,6 +77,6 @@ def sidecar_sample_index(spark: SparkSession, data_dir: str, out_dir: str | None
     return index
 
 
-def sidecar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sidecar_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare the samples that each sidecar announces with those that its file really has."""
     return raw_zone.reconcile(_objects(spark, data_dir))

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.operators import charts, site_store
-from variantlake.operators.resource_store import SITE_KEY, ResourceStore
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
+from variantlake.sources.resource_store import SITE_KEY, open_site_store
 from variantlake.sources.scratch import stage
-from variantlake.sources.tables import read_table
+from variantlake.sources.tables import DataDir, read_table
 
 
-def _store(spark: SparkSession, data_dir: str) -> DataFrame:
+def _store(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "site_resources")
 
 
-def site_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def site_store_load(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Upsert the pushed XML transactions into the sites' stores, and describe every resource afterwards.
 
     A file applies whole or not at all. Writes the store to `site/store/resources` and the refused
@@ -23,7 +23,7 @@ def site_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = Outputs(spark, out_dir)
     pushed = stage(site_store.open_pushed(read_table(spark, data_dir, "pushed_bundles")))
-    store = ResourceStore(out, "site/store", _store(spark, data_dir), SITE_KEY)
+    store = open_site_store(out, _store(spark, data_dir))
     together(
         spark,
         lambda: store.upsert(site_store.pushed_writes(pushed)),
@@ -32,7 +32,7 @@ def site_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return site_store.describe_resources(store.publish())
 
 
-def fhir_whitelist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fhir_whitelist(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """De-identify every resource by cutting it to the exchange fields, and return each one's status.
 
     Writes `site/exchange_resources`, the malformed resources to `site/resource_quarantine`, and
@@ -51,26 +51,26 @@ def fhir_whitelist(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return resources.drop("resource_json")
 
 
-def fhir_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def fhir_field_census(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every field that occurs in the raw clinical JSON, and tell which of them would leave the site."""
     return site_store.field_census(_store(spark, data_dir))
 
 
-def patient_identifier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_identifier_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each site's Patients and identifiers, to size a full export and check it afterwards."""
     return charts.identifier_counts(_store(spark, data_dir))
 
 
-def patient_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_lookup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Look up all requested ids in their sites' stores, by identifier and by logical id."""
     return charts.look_up(read_table(spark, data_dir, "export_requests"), _store(spark, data_dir))
 
 
-def patient_everything(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_everything(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gather each Patient with the Conditions, Observations and Specimens whose subject it is."""
     return charts.everything(_store(spark, data_dir))
 
 
-def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_identity_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the Patients that shared identifiers link, since such a person would get several pseudonyms."""
     return charts.identity_clusters(_store(spark, data_dir))

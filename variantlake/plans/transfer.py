@@ -13,10 +13,10 @@ from variantlake.operators.warehouse import Warehouse
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage
-from variantlake.sources.tables import read_table, read_tables
+from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
-def site_to_lake_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def site_to_lake_round_trip(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Take the uploads all the way: checks, messages, raw zone, clinical store and variants table.
 
     Each stage reads only what the one before has written, as if they ran at different places, and
@@ -53,7 +53,7 @@ def site_to_lake_round_trip(spark: SparkSession, data_dir: str, out_dir: str | N
     )
 
 
-def task_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def task_decode(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Decode every delivery, also expired ones, and check each file against its announced hash.
 
     Lists what can't be decoded or verified in `quarantine/items`.
@@ -64,7 +64,7 @@ def task_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return verified
 
 
-def task_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def task_outcomes(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Work out the result that each task's sender gets, and whether all its items really succeeded.
 
     A task counts as Succeeded once it could be processed, even if items failed; `all_ok` tells the
@@ -77,6 +77,6 @@ def task_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return Outputs(spark, out_dir).table("outgoing/task_results").replace(messages.task_results(tasks, acks))
 
 
-def sender_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Validate the id of everyone who sent data, and tie it to its proxy and site."""
     return messages.senders(*read_tables(spark, data_dir, "broker_tasks", "socket_transfers", "partner_sites"))

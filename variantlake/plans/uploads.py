@@ -3,42 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlake.functions.ids import key_of
 from variantlake.functions.maf import CORE_COLUMNS
 from variantlake.operators import charts, messages, shipping, upload_checks
 from variantlake.operators.maf_files import MafFiles, select_columns
 from variantlake.operators.pseudonyms import pseudonym_map
 from variantlake.operators.shipping import Shipment
 from variantlake.session import together
-from variantlake.sources.files import write_files
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage
-from variantlake.sources.tables import read_table, read_tables
+from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> MafFiles:
+def _uploads(spark: SparkSession, data_dir: DataDir) -> MafFiles:
     return upload_checks.upload_files(read_table(spark, data_dir, "maf_uploads"))
 
 
-def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sites(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "partner_sites")
 
 
-def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _verdicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return upload_checks.verdicts(_uploads(spark, data_dir), _sites(spark, data_dir))
 
 
-def _valid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def _valid_uploads(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return upload_checks.valid_uploads(_uploads(spark, data_dir), _sites(spark, data_dir))
 
 
-def _check(spark: SparkSession, data_dir: str, settings_dir: str | None) -> Shipment:
+def _check(spark: SparkSession, data_dir: DataDir, settings_dir: str | None) -> Shipment:
     uploads, replies, store = read_tables(spark, data_dir, "maf_uploads", "linkage_replies", "site_resources")
     return Shipment.check(uploads, _sites(spark, settings_dir or data_dir), replies, store)
 
 
 def maf_upload_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, settings_dir: str | None = None
 ) -> DataFrame:
     """Check each upload, and write the accepted ones pseudonymised, with their patients' clinical data.
 
@@ -65,7 +63,7 @@ def maf_upload_ingest(
 
 
 def upload_outbox(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, settings_dir: str | None = None
 ) -> DataFrame:
     """Pack each accepted upload into the message for its site's lane, and report what the messages hold.
 
@@ -76,7 +74,7 @@ def upload_outbox(
     return messages.describe_outbox(*shipment.post_files(stage(shipment.files()), Outputs(spark, out_dir)))
 
 
-def maf_rewrite_keep_blank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def maf_rewrite_keep_blank(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Pseudonymise valid uploads but leave blank barcodes, so that tumor-only files can be shared too.
 
     Clinical records aren't required. Writes `outgoing/rewritten/<partner_id>/<upload_id>.maf`, and
@@ -88,65 +86,59 @@ def maf_rewrite_keep_blank(spark: SparkSession, data_dir: str, out_dir: str | No
     judged = upload_checks.verdicts(uploads, _sites(spark, data_dir))
     mapped = stage(shipping.upload_pseudonyms(judged, pseudonym_map(replies)))
     is_complete = F.size("unmapped_ids") == 0
-
-    def write() -> DataFrame:
-        rewritten = shipping.rewrite(uploads, mapped.where(is_complete).select("upload_id", "pseudonyms")).apply(
-            lambda pieces: stage(pieces.select("upload_id", "partner_id", "piece_no", "rows_before", "records"))
-        )
-        key = key_of("partner_id", F.concat("upload_id", F.lit(".maf"))).alias("object_key")
-        files = rewritten.in_order().select(key, "piece_no", shipping.file_content("records").alias("content"))
-        write_files(files, out.path("outgoing/rewritten"), overwrite=True)
-        return rewritten.frame()
-
-    held_back = mapped.where(~is_complete).drop("pseudonyms")
-    records, _ = together(spark, write, lambda: out.table("site/held_back").replace(held_back))
-    return shipping.numbered_records(records)
+    rewritten = shipping.rewrite(uploads, mapped.where(is_complete).select("upload_id", "pseudonyms"))
+    records, _ = together(
+        spark,
+        lambda: shipping.write_plain(rewritten, out.path("outgoing/rewritten")),
+        lambda: out.table("site/held_back").replace(mapped.where(~is_complete).drop("pseudonyms")),
+    )
+    return records
 
 
-def maf_file_verdict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def maf_file_verdict(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Accept or reject each upload by its first fault, and list its ill-formed sample ids. Writes `site/verdicts`."""
     verdicts = _verdicts(spark, data_dir).select("upload_id", "partner_id", "code", "invalid_ids", "row_count")
     return Outputs(spark, out_dir).table("site/verdicts").replace(verdicts)
 
 
-def maf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def maf_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read the rows of all valid uploads into one table by column name, whatever each file's column order."""
     return select_columns(_valid_uploads(spark, data_dir), ["upload_id"], [name.lower() for name in CORE_COLUMNS])
 
 
-def maf_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def maf_header_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List all header faults of each upload, not just the first, so that a site can fix a file in one go."""
     return upload_checks.header_faults(_uploads(spark, data_dir), _sites(spark, data_dir))
 
 
-def maf_row_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def maf_row_errors(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """List every row with invalid bytes, a wrong field count or a bad barcode. Writes `site/row_quarantine`."""
     faults = upload_checks.row_faults(_uploads(spark, data_dir))
     return Outputs(spark, out_dir).table("site/row_quarantine").replace(faults)
 
 
-def maf_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def maf_column_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Profile the columns that each site delivers, since unchecked columns travel on to the warehouse."""
     return upload_checks.column_profile(_valid_uploads(spark, data_dir))
 
 
-def maf_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def maf_leak_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find local patient ids in the columns that pseudonymisation doesn't touch."""
     return upload_checks.leaked_ids(_valid_uploads(spark, data_dir))
 
 
-def upload_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_fingerprints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Hash every upload, and tell which bytes were uploaded before, at the same site or another."""
     prints = stage(upload_checks.fingerprints(read_table(spark, data_dir, "maf_uploads")))
     return upload_checks.repeated_uploads(prints)
 
 
-def upload_clinical_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_clinical_completeness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell for each patient of each valid upload whether the site has a clinical record, and how full it is."""
     samples = upload_checks.upload_samples(_verdicts(spark, data_dir))
     return charts.completeness(samples, read_table(spark, data_dir, "site_resources"))
 
 
-def partner_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_quality_scorecard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count accepted and rejected uploads per site and month, with totals per site and overall."""
     return upload_checks.scorecard(_verdicts(spark, data_dir))

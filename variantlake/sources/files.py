@@ -31,8 +31,8 @@ _BATCH_BYTES = 32 << 20
 def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
     """Write each binary `content` under its `object_key` now, whole or not at all.
 
-    Existing files are kept unless `overwrite` is set. Rows with equal keys must have equal content,
-    except that a row with a `piece_no` above 0 continues the file of the row before. Returns the rows
+    Existing files are kept unless `overwrite` is set. Rows with equal keys must have equal content. If
+    the frame has `piece_no` and `is_last_piece`, a file may come as consecutive rows. Returns the rows
     without their content.
     """
     uri = qualified(files.sparkSession, folder)
@@ -40,11 +40,17 @@ def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataF
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = _Writer(*_locate(uri), overwrite)
         for batch in batches:
-            numbers = batch["piece_no"].to_pylist() if "piece_no" in batch.schema.names else repeat(0)
-            for key, piece_no, content in zip(batch["object_key"].to_pylist(), numbers, batch["content"]):
+            in_pieces = "piece_no" in batch.schema.names
+            numbers = batch["piece_no"].to_pylist() if in_pieces else repeat(0)
+            ends = batch["is_last_piece"].to_pylist() if in_pieces else repeat(True)
+            for key, content, piece_no, is_last in zip(
+                batch["object_key"].to_pylist(), batch["content"], numbers, ends
+            ):
                 writer.add(key, piece_no, content.as_buffer())
+                # The input of a killed task can just end, so only a file's last piece may publish it.
+                if is_last:
+                    writer.finish()
             yield batch.drop_columns("content")
-        writer.finish()
 
     return stage(files.mapInArrow(write, files.drop("content").schema))
 
@@ -190,7 +196,6 @@ class _Writer:
 
     def add(self, key: str, piece_no: int, piece: pa.Buffer) -> None:
         if piece_no == 0:
-            self.finish()
             self.places = _places(self.root, key)
             if self.overwrite or not any(info.is_file for info in self.system.get_file_info(self.places)):
                 self.stream = self.system.open_output_stream(self.temporary, compression=None)

@@ -19,7 +19,7 @@ from variantlake.session import together
 from variantlake.sources.filesystem import completed_folders, write_parquet
 from variantlake.sources.scratch import new_folder
 
-_VERSION_FOLDER = re.compile(r"v(\d+)\.(append|replace|compact)\.([\w-]*)\.[0-9a-f]+")
+_VERSION_FOLDER = re.compile(r"v(\d+)\.(append|replace|compact)\.[0-9a-f]{12}\.?([\w-]*)")
 
 
 class Version(NamedTuple):
@@ -104,7 +104,7 @@ class Table:
             if label and version.label == label:
                 return self._load([version.path])
         number = versions[-1].number + 1 if versions else 1
-        name = f"v{number:06d}.{mode}.{label}.{uuid.uuid4().hex[:12]}"
+        name = f"v{number:06d}.{mode}.{uuid.uuid4().hex[:12]}" + (f".{label}" if label else "")
         if not _VERSION_FOLDER.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
         write_parquet(rows, f"{self.path}/{name}", {"compression": "zstd"}, partition_by)

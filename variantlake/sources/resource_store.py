@@ -49,3 +49,13 @@ class ResourceStore:
     def publish(self) -> DataFrame:
         """Write the current resources as a plain table for readers, and return it."""
         return self.merged.replace(self.read())
+
+
+def open_central_store(out: Outputs, start: DataFrame) -> ResourceStore:
+    """The warehouse's pseudonymised store, continued in an output folder."""
+    return ResourceStore(out, "warehouse/clinical", start, CENTRAL_KEY)
+
+
+def open_site_store(out: Outputs, start: DataFrame) -> ResourceStore:
+    """The sites' identifiable stores, continued in an output folder."""
+    return ResourceStore(out, "site/store", start, SITE_KEY)

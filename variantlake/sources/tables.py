@@ -1,15 +1,26 @@
 """The input tables: their schemas, and how to read them in batch or as a stream.
 
 Table `name` lies at `<folder>/<name>.parquet`, as one file or as a folder of files. In batch it may
-also be a versioned table that another job has written.
+also be a versioned table that an import has written.
 """
 
+from collections.abc import Sequence
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.session import split_hot_joins
 from variantlake.sources.filesystem import footprint
-from variantlake.sources.outputs import Table
+from variantlake.sources.outputs import Outputs, Table
+from variantlake.sources.resource_store import open_central_store, open_site_store
+
+# The folder of the input tables; or that folder, followed by output folders of earlier jobs whose
+# changes to the tables are to be seen.
+DataDir = str | Sequence[str]
+
+# Where in their output folder jobs append to an input table.
+APPENDED_AT = {"raw_objects": "warehouse/raw_zone", "variant_calls": "lake/variant_calls"}
 
 SCHEMAS = {
     "partner_sites": """
@@ -44,6 +55,8 @@ SCHEMAS = {
         t_ref_count bigint, t_alt_count bigint""",
 }
 
+_STORES = {"central_resources": open_central_store, "site_resources": open_site_store}
+
 # Tables whose rows are documents, which cost far more to parse than to read, and a column that spreads them.
 _DOCUMENT_IDS = {
     "maf_uploads": "upload_id",
@@ -61,21 +74,32 @@ _MIN_BYTES_PER_TASK = 48 << 10
 _BROADCAST_BYTES = 1 << 20
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _folders(data_dir: DataDir) -> Sequence[str]:
+    return [data_dir] if isinstance(data_dir, (str, PathLike)) else data_dir
+
+
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """An input table, under its declared schema."""
+    folder, *later = _folders(data_dir)
     path = f"{folder}/{name}.parquet"
     files = Table(spark, path).current_folders() or [path]
-    return _prepared(spark.read.schema(SCHEMAS[name]).parquet(*files), path, name)
+    table = _prepared(spark.read.schema(SCHEMAS[name]).parquet(*files), path, name)
+    for out in (Outputs(spark, out_dir) for out_dir in later):
+        if name in APPENDED_AT:
+            table = out.table(APPENDED_AT[name], table).read()
+        elif name in _STORES:
+            table = _STORES[name](out, table).read().select(*table.columns)
+    return table
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> list[DataFrame]:
     """Several input tables, in the order of their names."""
-    return [read_table(spark, folder, name) for name in names]
+    return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that land in it, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    folder, reader = _folders(data_dir)[0], spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.

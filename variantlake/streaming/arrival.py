@@ -9,7 +9,7 @@ from variantlake.operators.messages import task_items
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage_measuring
-from variantlake.sources.tables import read_stream
+from variantlake.sources.tables import DataDir, read_stream
 from variantlake.streaming.runner import drain
 
 # How long before or after a file a bundle may arrive, in microseconds.
@@ -73,7 +73,7 @@ def _match(files: DataFrame, bundles: DataFrame) -> DataFrame:
 
 def clinical_arrival_stream(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     disorder_seconds: int = 0,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from variantlake.functions.ids import SIDECAR_FOLDER, sidecar_key
 from variantlake.operators.messages import open_transfers, task_items
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.tables import read_stream, read_table
+from variantlake.sources.tables import DataDir, read_stream, read_table
 from variantlake.streaming.runner import drain
 
 _TALLIES = """
@@ -32,7 +32,7 @@ def _tally(announcements: DataFrame) -> DataFrame:
 
 
 def duplicate_delivery_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Count how often each file is announced, on either lane and after any delay.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from variantlake.operators.messages import delay_micros, is_expired
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.tables import read_stream
+from variantlake.sources.tables import DataDir, read_stream
 from variantlake.streaming.runner import drain
 
 _TASK_HOUR = ["sender", "hour_start", "task_id"]
@@ -34,7 +34,7 @@ def _count_deliveries(tasks: DataFrame) -> DataFrame:
 
 
 def task_expiry_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Count per sender and hour of sending the deliveries that expired, and the tasks lost that way.
 

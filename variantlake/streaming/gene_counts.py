@@ -10,7 +10,7 @@ from variantlake.operators.raw_zone import open_payloads
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs, Table
 from variantlake.sources.scratch import stage
-from variantlake.sources.tables import read_stream
+from variantlake.sources.tables import DataDir, read_stream
 from variantlake.streaming.runner import drain
 
 _COUNTS = ["row_count", "file_count", "sample_count", "patient_count"]
@@ -73,7 +73,7 @@ class GeneCounts:
 
 
 def gene_counts_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Count rows, files, samples and patients per gene as files arrive, each distinct file once.
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from variantlake.operators.warehouse import Warehouse
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.tables import read_stream, read_table, read_tables
+from variantlake.sources.tables import DataDir, read_stream, read_table, read_tables
 from variantlake.streaming.runner import drain
 
 
 def task_receive_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Store each task's files and bundles, and return the acknowledgement of every item.
 
@@ -24,7 +24,7 @@ def task_receive_stream(
 
 
 def socket_receive_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Check each transfer's envelope, store its file and sidecar once, and return every transfer's outcome.
 

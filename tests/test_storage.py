@@ -82,12 +82,13 @@ def test_many_tasks_write_one_text_file(spark, tmp_path):
     assert text.decode().split("\n") == ["#one", "two", *map(str, range(5000)), ""]
 
 
-def test_staged_tables_lie_in_the_shared_folder_until_dropped(spark):
-    (file,) = scratch.stage(spark.range(3, numPartitions=1)).inputFiles()
-    path = Path(urlparse(file).path)
-    assert path.is_relative_to(urlparse(scratch.shared_folder(spark)).path) and path.exists()
-    scratch.drop_staged(spark)
-    assert not path.parent.exists()
+def test_staged_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
+    outside = scratch.stage(spark.range(2))
+    with scratch.cleaning_up(spark):
+        (inside,) = scratch.stage_all(spark.range(3, numPartitions=1))
+        path = Path(urlparse(*inside.inputFiles()).path)
+        assert path.is_relative_to(urlparse(scratch.shared_folder(spark)).path) and path.exists()
+    assert not path.parent.exists() and ids(outside) == [0, 1]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from variantlake import plans, streaming
 from variantlake.session import get_session
 from variantlake.sources.outputs import Table
-from variantlake.sources.scratch import drop_staged
+from variantlake.sources.scratch import cleaning_up
 from variantlake.sources.tables import DataDir
 
 _CONVERTERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
@@ -77,11 +77,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         given.data_dir = [given.data_dir, *given.after]
 
     spark = get_session()
-    try:
+    with cleaning_up(spark):
         result = given.job(spark, **_arguments(given.job, vars(given)))
         if given.report:
             Table(spark, given.report).replace(result)
         else:
             result.show()
-    finally:
-        drop_staged(spark)

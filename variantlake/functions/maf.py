@@ -35,11 +35,11 @@ LAKE_COLUMNS = (*CORE_COLUMNS, "HGVSp_Short", "ref_context", "t_ref_count", "t_a
 NUMBER_COLUMNS = ("Start_Position", "End_Position", "t_ref_count", "t_alt_count")
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-# All quantifiers are possessive, so a field of any length matches in linear time and constant stack.
+# The repeated groups are possessive, so a field of any length matches in linear time and constant stack.
 # A quote opens a quoted field only at the start of a field, and only if it is closed again.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:\A|(?<=\n))(?!#)(?:[^\r\n"]++|(?<![^\t\n]){_QUOTED}|"|\r(?!\n))++'
-_FIELD = rf"\t((?:{_QUOTED})?[^\t]*+)"
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_RECORD = rf'(?:\A|(?<=\n))(?!#)(?:[^\r\n"]+|(?<![^\t\n]){_QUOTED}|"|\r(?!\n))++'
+_FIELD = rf"\t((?:{_QUOTED})?[^\t]*)"
 
 
 def records_of(content: ColumnOrName, is_text: ColumnOrName) -> Column:

@@ -6,6 +6,9 @@ executors and cuts the lineage, and Spark plans later joins from its real size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,7 +17,7 @@ from variantlake.sources.filesystem import remove_folder, write_parquet
 
 # A reader may hold a whole row group of large rows in memory, uncompressed.
 _ROW_GROUP_BYTES = 32 << 20
-_staged_folders: list[str] = []
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,8 +41,8 @@ def stage(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute a frame now and return it as a table read from the shared folder."""
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
+    _staged_folders.get([]).append(folder)
     write_parquet(frame, folder, {"maxRecordsPerFile": rows_per_file, "parquet.block.size": _ROW_GROUP_BYTES})
-    _staged_folders.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -55,7 +58,14 @@ def stage_measuring(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return staged, observation.get
 
 
-def drop_staged(spark: SparkSession) -> None:
-    """Remove the tables that this process staged. Frames that were built on them can't be read afterwards."""
-    while _staged_folders:
-        remove_folder(spark, _staged_folders.pop())
+@contextmanager
+def cleaning_up(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that were staged inside. Frames built on them can't be read afterwards."""
+    folders = []
+    token = _staged_folders.set(folders)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(token)
+        for folder in folders:
+            remove_folder(spark, folder)

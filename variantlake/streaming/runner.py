@@ -5,12 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from variantlake.sources.outputs import Outputs
+from variantlake.sources.scratch import cleaning_up
 
 
 def drain(stream: DataFrame, out: Outputs, name: str, process: Callable[[DataFrame, str], None]) -> None:
     """Hand each new micro-batch to `process`, with a label that stays the same if the batch is repeated."""
+
+    def run(rows: DataFrame, number: int) -> None:
+        with cleaning_up(rows.sparkSession):
+            process(rows, f"{name}-{number}")
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: process(rows, f"{name}-{number}"))
+        stream.writeStream.foreachBatch(run)
         .option("checkpointLocation", out.path(f"checkpoints/{name}"))
         .trigger(availableNow=True)
         .start()

@@ -1,21 +1,22 @@
 """The encodings of a file in transit: base64 and zstd."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from variantlake.functions.text import ColumnOrName, column
 
 ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
 # Files are at most 1 GiB when uploaded. A payload that inflates to twice that is unreadable, not fatal.
 MAX_FILE_BYTES = 2000 << 20
-# Input is inflated in pieces this small, which bounds how far one piece can overshoot that size.
-_PIECE_BYTES = 8 << 10
+# Input is inflated in steps this small, which bounds how far one step can overshoot that size.
+_STEP_BYTES = 8 << 10
 _BATCH_BYTES = 32 << 20
 
 
@@ -66,39 +67,57 @@ def compress(pieces: DataFrame) -> DataFrame:
 
 
 def decompress(files: DataFrame, where: Column) -> DataFrame:
-    """Inflate `content` in the rows that meet a condition; it becomes null unless it inflates in full.
-
-    Output batches are cut by size, because a small batch of input can inflate to gigabytes.
-    """
-    at = files.columns.index("content")
+    """Inflate `content` in the rows that meet a condition; it becomes null unless it inflates in full."""
 
     def inflate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor()
         for batch in batches:
-            contents, size = [], 0
-            for end, (data, wanted) in enumerate(zip(batch[at], batch["_inflate"].to_pylist()), 1):
-                contents.append(inflate(data.as_py(), decompressor) if wanted else data.as_py())
-                size += len(contents[-1] or b"")
-                if size >= _BATCH_BYTES or end == len(batch):
-                    rows = batch.slice(end - len(contents), len(contents)).drop_columns("_inflate")
-                    yield rows.set_column(at, "content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
+            stored = zip(batch["content"].to_pylist(), batch["_inflate"].to_pylist())
+            contents = (inflate(data, decompressor) if wanted else data for data, wanted in stored)
+            yield from with_contents(batch.drop_columns("_inflate"), contents)
 
     return files.withColumn("_inflate", where).mapInArrow(inflate_all, files.schema.toNullable())
 
 
+def with_contents(batch: pa.RecordBatch, contents: Iterable[bytes | None]) -> Iterator[pa.RecordBatch]:
+    """Replace a batch's `content`, cutting the batch by size, since a few rows can come to gigabytes."""
+    at, held, size = batch.schema.get_field_index("content"), [], 0
+    for end, content in enumerate(contents, 1):
+        held.append(content)
+        size += len(content or b"")
+        if size >= _BATCH_BYTES or end == len(batch):
+            yield batch.slice(end - len(held), len(held)).set_column(at, "content", pa.array(held, pa.binary()))
+            held, size = [], 0
+
+
 def inflate(data: bytes, decompressor: zstandard.ZstdDecompressor | None = None) -> bytes | None:
-    """The content of one or more whole frames; None if they are cut off, damaged or followed by junk."""
-    decompressor = decompressor or zstandard.ZstdDecompressor()
-    pieces, size, position, frame = [], 0, 0, None
+    """The content of one or more whole zstd frames; None if they are cut off, damaged or followed by junk."""
+    output = []
+    is_whole = _inflate_into(output.append, data, decompressor or zstandard.ZstdDecompressor())
+    return b"".join(output) if is_whole else None
+
+
+@F.arrow_udf(StringType())
+def inflated_hash(payloads: pa.Array) -> pa.Array:
+    """The SHA-256 of what `inflate` makes of each payload, or null. The plain bytes are never held whole."""
+    decompressor, hashes = zstandard.ZstdDecompressor(), []
+    for data in payloads.to_pylist():
+        digest = hashlib.sha256()
+        hashes.append(digest.hexdigest() if _inflate_into(digest.update, data or b"", decompressor) else None)
+    return pa.array(hashes, pa.string())
+
+
+def _inflate_into(consume: Callable[[bytes], None], data: bytes, decompressor: zstandard.ZstdDecompressor) -> bool:
+    size, position, frame = 0, 0, None
     try:
         while position < len(data) and size <= MAX_FILE_BYTES:
             if frame is None or frame.eof:
                 frame = decompressor.decompressobj()
-            piece = data[position : position + _PIECE_BYTES]
-            pieces.append(frame.decompress(piece))
-            size += len(pieces[-1])
-            position += len(piece) - len(frame.unused_data)
+            step = data[position : position + _STEP_BYTES]
+            plain = frame.decompress(step)
+            consume(plain)
+            size += len(plain)
+            position += len(step) - len(frame.unused_data)
     except zstandard.ZstdError:
-        return None
-    return b"".join(pieces) if frame is not None and frame.eof and size <= MAX_FILE_BYTES else None
+        return False
+    return frame is not None and frame.eof and size <= MAX_FILE_BYTES

@@ -24,9 +24,7 @@ _SCALE = 1_000_000
 
 def evidence(calls: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """The `mutated_genes` with each patient's `label`, and the `model` that hasn't seen that label."""
-    labels = diagnoses.where(F.col("diagnosis").isin(*DIAGNOSES)).select(
-        "patient_id", F.col("diagnosis").alias("label")
-    )
+    labels = diagnoses.select("patient_id", F.col("diagnosis").alias("label")).where(F.col("label").isin(*DIAGNOSES))
     model = F.when(F.isnull("label"), FULL_MODEL).otherwise(F.pmod(F.hash("patient_id"), FOLDS))
     return mutated_genes(calls).join(labels, "patient_id", "left").withColumn("model", model)
 
@@ -41,7 +39,7 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 def train(known: DataFrame) -> DataFrame:
     """All models, as rows of model, label, gene and weight. A label's row without a gene is its intercept."""
     per_model = F.array(*(F.count_if(F.col("model") != model) for model in range(FOLDS + 1)))
-    counts = (
+    counts = stage(
         known.where(F.isnotnull("label"))
         .groupBy("gene", "label")
         .agg(per_model.alias("counts"))
@@ -49,7 +47,6 @@ def train(known: DataFrame) -> DataFrame:
         .where(F.col("hits") > 0)
         .withColumn("other_hits", F.sum("hits").over(Window.partitionBy("gene", "model")) - F.col("hits"))
     )
-    counts = stage(counts)
     # A model that has seen a single label has nothing to tell apart, and gets no rows.
     sizes = counts.where(F.isnull("gene") & (F.col("other_hits") > 0)).select(
         "model", "label", F.col("hits").alias("size"), F.col("other_hits").alias("other_size")
@@ -90,7 +87,8 @@ def predict(genes: DataFrame, models: DataFrame) -> DataFrame:
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """The share of labelled patients predicted rightly, per label and overall."""
     is_right = F.col("predicted").eqNullSafe(F.col("label"))
-    labels = predictions.where(F.isnotnull("label")).rollup("label").agg(
+    labelled = predictions.where(F.isnotnull("label"))
+    labels = labelled.rollup("label").agg(
         or_all("label").alias("diagnosis"),
         F.count("*").alias("patients"),
         F.avg(is_right.cast("int")).alias("accuracy"),

@@ -30,8 +30,10 @@ def lookup_side(aggregate: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Partition by key over all shuffle partitions, for rows that cost far more than their size suggests."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    """Partition by key over all cores, for rows that cost far more than their size would tell Spark."""
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

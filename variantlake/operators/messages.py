@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.functions.codecs import decompress, from_base64, is_zstd, to_base64
+from variantlake.functions.codecs import from_base64, inflated_hash, is_zstd, to_base64
 from variantlake.functions.fhir import BUNDLE, exchanged, is_transaction, open_bundle, patient_identifiers
 from variantlake.functions.ids import compressed_name, is_app_id, is_file_name, key_of, proxy_of
 from variantlake.functions.json_shapes import FLAG, TEXT, Required, is_complete, list_of, map_of, parse, record
@@ -126,27 +126,24 @@ def open_transfers(transfers: DataFrame) -> DataFrame:
 
 def verify_items(items: DataFrame) -> DataFrame:
     """Check each file among the `task_items` against the hash that its sidecar announces."""
-    files = items.select(
+    file_hash = F.when(is_zstd("payload"), inflated_hash("payload")).otherwise(content_hash("payload"))
+    status = (
+        F.when(F.isnotnull("refusal"), F.col("refusal"))
+        .when(F.col("kind") == "Fhir", "ok")
+        .when(F.isnull("payload"), "bad_base64")
+        .when(F.isnull("file_hash"), "bad_zstd")
+        .when(F.col("file_hash") != F.col("meta.maf_id"), "hash_mismatch")
+        .otherwise("ok")
+    )
+    return evaluate_once(items, file_hash=file_hash).select(
         "delivery_id",
         "item_no",
         "kind",
-        "refusal",
+        status.alias("status"),
         "entry_count",
         "meta.partner_id",
         "meta.maf_id",
         F.length("payload").cast("bigint").alias("payload_bytes"),
-        F.col("payload").alias("content"),
-    )
-    status = (
-        F.when(F.isnotnull("refusal"), F.col("refusal"))
-        .when(F.col("kind") == "Fhir", "ok")
-        .when(F.isnull("payload_bytes"), "bad_base64")
-        .when(F.isnull("content"), "bad_zstd")
-        .when(content_hash("content") != F.col("maf_id"), "hash_mismatch")
-        .otherwise("ok")
-    )
-    return decompress(files, is_zstd("content")).select(
-        "delivery_id", "item_no", "kind", status.alias("status"), "entry_count", "partner_id", "maf_id", "payload_bytes"
     )
 
 
@@ -207,10 +204,10 @@ def bundle_tasks(bundles: DataFrame, sites: DataFrame) -> DataFrame:
 
 def describe_outbox(tasks: DataFrame, transfers: DataFrame) -> DataFrame:
     """Open outgoing file messages as their receiver will, and tell what each carries."""
-    carried = ["suggested_name", "meta", F.col("payload").alias("content")]
+    carried = ["suggested_name", "meta", "payload"]
     by_task = task_items(tasks).select(F.col("delivery_id").alias("upload_id"), F.lit("task").alias("lane"), *carried)
     by_socket = open_transfers(transfers).select("transfer_id", F.lit("socket"), *carried)
-    described = by_task.union(by_socket).select(
+    return by_task.union(by_socket).select(
         "upload_id",
         "meta.partner_id",
         "lane",
@@ -221,9 +218,8 @@ def describe_outbox(tasks: DataFrame, transfers: DataFrame) -> DataFrame:
         "meta.patient_sample_suffix",
         F.sort_array(F.map_keys("meta.patient_to_sample")).alias("patients"),
         F.sort_array(listed_samples(F.col("meta"))).alias("samples"),
-        "content",
+        inflated_hash("payload").alias("payload_hash"),
     )
-    return decompress(described, F.lit(True)).withColumn("payload_hash", content_hash("content")).drop("content")
 
 
 def describe_bundle_tasks(tasks: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from variantlake.functions.codecs import with_contents
 from variantlake.sources.filesystem import qualified
 from variantlake.sources.scratch import stage, stage_measuring
 
@@ -25,7 +26,6 @@ _ESCAPED = "%escaped"
 _MAX_NAME_BYTES = 255
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_BATCH_BYTES = 32 << 20
 
 
 def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
@@ -43,10 +43,8 @@ def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataF
             in_pieces = "piece_no" in batch.schema.names
             numbers = batch["piece_no"].to_pylist() if in_pieces else repeat(0)
             ends = batch["is_last_piece"].to_pylist() if in_pieces else repeat(True)
-            for key, content, piece_no, is_last in zip(
-                batch["object_key"].to_pylist(), batch["content"], numbers, ends
-            ):
-                writer.add(key, piece_no, content.as_buffer())
+            for key, content, piece_no, is_last in zip(batch["object_key"], batch["content"], numbers, ends):
+                writer.add(key.as_py(), piece_no, content.as_buffer())
                 # The input of a killed task can just end, so only a file's last piece may publish it.
                 if is_last:
                     writer.finish()
@@ -62,16 +60,10 @@ def read_files(keys: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _locate(uri)
         for batch in batches:
-            contents, size = [], 0
-            for end, key in enumerate(batch["object_key"].to_pylist(), 1):
-                contents.append(_get(system, root, key))
-                size += len(contents[-1] or b"")
-                if size >= _BATCH_BYTES or end == len(batch):
-                    rows = batch.slice(end - len(contents), len(contents))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
-
-    return keys.mapInArrow(read, keys.withColumn("content", F.lit(None).cast("binary")).schema)
+            yield from with_contents(batch, (_get(system, root, key) for key in batch["object_key"].to_pylist()))
+
+    blank = keys.withColumn("content", F.lit(None).cast("binary"))
+    return blank.mapInArrow(read, blank.schema)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from variantlake.functions.text import ColumnOrName
 from variantlake.sources.scratch import stage_measuring
 
+BROADCAST_BYTES = 32 << 20
+
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as a parsed document, so that each is computed exactly once per row.
@@ -29,6 +31,12 @@ def lookup_side(aggregate: DataFrame) -> DataFrame:
     return aggregate.select(F.inline(F.array(F.struct(*aggregate.columns))))
 
 
+def stage_lookup(frame: DataFrame, row_bytes: Column | int, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Stage the narrow side of a join with wide rows. It is broadcast if its rows add up to `limit` bytes at most."""
+    staged, measured = stage_measuring(frame, size=F.sum(F.lit(row_bytes)))
+    return F.broadcast(staged) if (measured["size"] or 0) <= limit else staged
+
+
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Partition by key over all cores, for rows that cost far more than their size would tell Spark."""
     spark = frame.sparkSession

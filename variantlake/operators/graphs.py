@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType
 
 from variantlake.operators.frames import lookup_side
@@ -139,23 +140,30 @@ def components(edges: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataFrame:
 
     Returns scope, node and `root`, the component's lowest node, for all nodes but the roots. Tasks
     first merge the edges that they hold. What remains between tasks is contracted by the large-star
-    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
+    unless it is fewer than `local_limit` edges, which one task finishes.
     """
     links = edges.where(F.col("a") != F.col("b")).select(
         "scope", F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
     # Rebalancing keeps a small scope in one task and cuts a large one into many.
-    links = stage(_merge_in_tasks(links.hint("rebalance", "scope"), local_limit))
+    links = _merge_in_tasks(links.hint("rebalance", "scope"), local_limit)
+    links, counts = stage_measuring(links, links=F.count("*"))
+    if counts["links"] < local_limit:
+        return stage(_merge_in_tasks(links.coalesce(1), local_limit))
     while not _are_stars(links):
         links = stage(_small_star(_large_star(links)))
     return links
 
 
 def _merge_in_tasks(links: DataFrame, local_limit: int) -> DataFrame:
+    schema = links.schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[tuple[str, str], tuple[str, str]] = {}
+        parents: dict[tuple, tuple] = {}
 
-        def find(node: tuple[str, str]) -> tuple[str, str]:
+        def find(node: tuple) -> tuple:
             while (parent := parents.get(node)) is not None:
                 parents[node] = node = parents.get(parent, parent)
             return node
@@ -163,7 +171,7 @@ def _merge_in_tasks(links: DataFrame, local_limit: int) -> DataFrame:
         def flush() -> pa.RecordBatch:
             rows = [{"scope": node[0], "node": node[1], "root": find(node)[1]} for node in list(parents)]
             parents.clear()
-            return pa.RecordBatch.from_pylist(rows, pa.schema(dict.fromkeys(("scope", "node", "root"), pa.string())))
+            return pa.RecordBatch.from_pylist(rows, arrow_schema)
 
         for batch in batches:
             for scope, a, b in zip(*(values.to_pylist() for values in batch.columns)):
@@ -174,7 +182,7 @@ def _merge_in_tasks(links: DataFrame, local_limit: int) -> DataFrame:
                     yield flush()
         yield flush()
 
-    return links.mapInArrow(merge, "scope string, node string, root string")
+    return links.mapInArrow(merge, schema)
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -1,13 +1,15 @@
 """The Spark session that suits these jobs, and a way to run independent actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,8 +31,26 @@ def split_hot_joins(spark: SparkSession) -> None:
 
     The jobs rely on this to stay parallel. A value that the user has set is left alone.
     """
-    if spark.conf.get(_SPLIT_HOT_JOINS, None) is None:
-        spark.conf.set(_SPLIT_HOT_JOINS, "true")
+    set_defaults(spark, {_SPLIT_HOT_JOINS: "true"})
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the user has not set, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside, an action's shuffle files are freed when it ends. This suits steps that each stage their result."""
+    applied = set_defaults(spark, {_RELEASE_SHUFFLES: "true"})
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

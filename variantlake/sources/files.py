@@ -38,7 +38,7 @@ def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataF
     uri = qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = _Writer(*_locate(uri), overwrite)
+        writer = _Writer(*locate(uri), overwrite)
         for batch in batches:
             in_pieces = "piece_no" in batch.schema.names
             numbers = batch["piece_no"].to_pylist() if in_pieces else repeat(0)
@@ -58,7 +58,7 @@ def read_files(keys: DataFrame, folder: str) -> DataFrame:
     uri = qualified(keys.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _locate(uri)
+        system, root = locate(uri)
         for batch in batches:
             yield from with_contents(batch, (_get(system, root, key) for key in batch["object_key"].to_pylist()))
 
@@ -74,14 +74,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = _locate(uri)
+        system, _ = locate(uri)
         for batch in batches:
             for path in batch["path"].to_pylist():
                 found = system.get_file_info(fs.FileSelector(path))
                 rows = [dict(zip(schema.names, (i.path, i.is_file, i.mtime, i.size))) for i in found]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    root = _locate(uri)[1]
+    root = locate(uri)[1]
     folders, pending, files = spark.range(1).select(F.lit(root).alias("path")), 1, None
     while pending:
         level = folders.repartition(min(pending, spark.sparkContext.defaultParallelism)).mapInArrow(
@@ -111,7 +111,7 @@ def write_text_file(header: Sequence[str], lines: DataFrame, path: str) -> list[
     uri = qualified(lines.sparkSession, path)
     parts_folder = f"{uri}.{uuid.uuid4().hex}"
     lines.write.text(parts_folder, compression="none", lineSep="\n")
-    (system, inner), (_, target) = _locate(parts_folder), _locate(uri)
+    (system, inner), (_, target) = locate(parts_folder), locate(uri)
     _write_lines(system, f"{inner}/header.txt", header)
     found = system.get_file_info(fs.FileSelector(inner))
     parts = sorted((info for info in found if info.extension == "txt"), key=lambda info: info.base_name)
@@ -149,7 +149,7 @@ def _join_parts(spark: SparkSession, parts: list[fs.FileInfo], target: str) -> N
     numbers.mapInArrow(copy, numbers.schema).write.format("noop").mode("append").save()
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a URI, and the path within it."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":

@@ -1,11 +1,13 @@
 """A byte-level convolutional network that scores the quality of whole documents.
 
-A document is cut into overlapping chunks. Each byte has two inputs: its value, and whether the
-eight bytes from it occurred earlier in the chunk, which lets narrow filters see repetition. Learned
-filters slide over every chunk and are max-pooled. The mean and the maximum of these over all chunks
-feed one logistic unit.
+A document is cut into overlapping chunks. Each byte has three inputs: its value, its class, and
+whether the eight bytes from it occurred earlier in the chunk, which lets narrow filters see repetition.
+Learned filters slide over every chunk and are max-pooled. The mean and the maximum of these over all
+chunks feed one logistic unit. Filters can only lower the score: they learn flaws, so a text isn't
+rejected for being short or in a language that the sample lacks.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,11 @@ FILTERS, WIDTH = 16, 5
 # Symbols 0 to 255 are bytes, 256 to 511 are bytes that start a repeat, and the last one pads a short chunk.
 _PADDING = 512
 _CHUNKS_AT_ONCE = 32
+# A filter without any effect on the score would get no gradient.
+_LEAST_EFFECT = 0.01
+# Bytes of one class share weights. Lower-case letters and bytes beyond ASCII are the classless background.
+_BYTE_CLASSES = string.ascii_uppercase, string.digits, string.whitespace, ".,", string.punctuation
+_IN_CLASS = np.array([[chr(byte) in members for members in _BYTE_CLASSES] for byte in range(256)], float)
 
 
 @dataclass(frozen=True)
@@ -35,20 +42,22 @@ class Training:
     steps: int = 400
     batch_rows: int = 48
     rate: float = 0.03
+    decay: float = 0.2
     seed: int = 0
 
 
 class QualityModel:
-    """The weights of the network. Before it is fitted, it scores every text 0.5."""
+    """The weights of the network. Before it is fitted, it finds no flaws and scores every text 0.88."""
 
     def __init__(self, seed: int = 0):
         random = np.random.default_rng(seed)
         self.weights = {
-            "byte_filters": random.normal(0, 0.1, (WIDTH, 256, FILTERS)),
+            "byte_filters": np.zeros((WIDTH, 256, FILTERS)),
+            "class_filters": random.normal(0, 0.1, (WIDTH, len(_BYTE_CLASSES), FILTERS)),
             "repeat_filters": random.normal(0, 0.1, (WIDTH, 1, FILTERS)),
             "filter_bias": np.zeros(FILTERS),
             "output": np.zeros(2 * FILTERS),
-            "output_bias": np.zeros(1),
+            "output_bias": np.full(1, 2.0),
         }
 
     def score(self, text: ColumnOrName = "text") -> Column:
@@ -85,6 +94,7 @@ class QualityModel:
         plain, repeated, _ = np.split(by_symbol.reshape(WIDTH, -1, FILTERS), [256, _PADDING], axis=1)
         return {
             "byte_filters": plain + repeated,
+            "class_filters": _IN_CLASS.T @ (plain + repeated),
             "repeat_filters": repeated.sum(axis=1, keepdims=True),
             "filter_bias": blame.sum(axis=0),
             "output": error @ features,
@@ -93,7 +103,8 @@ class QualityModel:
 
     def _tables(self) -> np.ndarray:
         """For each tap and symbol, what it adds to every filter."""
-        plain, repeat = self.weights["byte_filters"], self.weights["repeat_filters"]
+        plain = self.weights["byte_filters"] + _IN_CLASS @ self.weights["class_filters"]
+        repeat = self.weights["repeat_filters"]
         return np.concatenate([plain, plain + repeat, np.zeros_like(repeat)], axis=1).astype(np.float32)
 
     def _output(self, peaks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +147,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
 
     Only the text is an input, and equal inputs give equal models. A null text is empty, a null id or
     label teaches nothing, a repeated id counts once, and other columns are ignored. Without any labelled
-    document the model stays undecided, at 0.5.
+    document the model accepts every text.
     """
     sample = _sample_chunks(labelled_sample(docs, labels, training.max_rows), training.max_chunks)
     sample, model = sample.toArrow().sort_by("doc_id"), QualityModel(training.seed)
@@ -154,7 +165,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
         rate = training.rate * (1 - step / training.steps)
         optimiser.step(gradients, rate)
         # Weight decay keeps filters from memorising the spelling of single documents.
-        model.weights["byte_filters"] *= 1 - rate
+        model.weights["byte_filters"] *= 1 - training.decay * rate
+        np.minimum(model.weights["output"], -_LEAST_EFFECT, out=model.weights["output"])
     return model
 
 

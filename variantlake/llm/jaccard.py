@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.llm.batches import binary_array, list_array, map_groups, run_starts, whole_text
+from variantlake.llm.batches import binary_array, bytes_of, list_array, map_groups, run_starts, whole_text
 from variantlake.llm.shingles import scramble, shingle_sets
 from variantlake.llm.tiles import Incidence, Pairs, link_tiles, overlap_counts, tile_of, with_classes
 from variantlake.operators.frames import lookup_side, stage_lookup
@@ -28,6 +28,7 @@ from variantlake.session import releasing_shuffles
 from variantlake.sources.scratch import stage, stage_measuring
 
 _ENTRIES_PER_BUCKET = 1 << 20
+_PARCELS = "bucket long, values binary, owners binary"
 # A block holds fewer rows if they have more columns than this.
 _COLUMNS_PER_ROW = 512
 # A column's number is its frequency class followed by this many bits of its hash.
@@ -146,30 +147,42 @@ def _count_shared(texts: DataFrame, width: int, entries: int) -> DataFrame:
             ordered = hashes[order]
             surplus = order[2:][ordered[2:] == ordered[:-2]]
             keys[surplus], buckets[surplus] = 0, scramble(owners[surplus].view(np.uint64)) % n_buckets
-
-            order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-            starts = np.flatnonzero(run_starts(buckets[order]))
-            cuts = np.append(starts, len(order))
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[order[starts]].astype(np.int64),
-                    "keys": binary_array(4 * cuts, keys[order]),
-                    "owners": binary_array(8 * cuts, owners[order]),
-                }
-            )
+            yield _parcels(buckets, keys, owners)
 
     def count(bucket: pa.RecordBatch) -> pa.RecordBatch:
-        keys = np.frombuffer(b"".join(bucket["keys"].to_pylist()), np.uint32)
-        owners = np.frombuffer(b"".join(bucket["owners"].to_pylist()), np.int64)
+        keys, owners = _unpacked(bucket)
         order = np.argsort(keys)
         is_first = run_starts(keys[order])
         is_private = is_first & np.append(is_first[1:], True) & (keys[order] != 0)
-        ids, shared = np.unique(owners[order[~is_private]], return_counts=True)
-        return pa.record_batch({"id": ids, "shared": shared})
+        owners, shared = np.unique(owners[order[~is_private]], return_counts=True)
+        return _parcels(scramble(owners.view(np.uint64)) % n_buckets, shared, owners)
+
+    def add_up(bucket: pa.RecordBatch) -> pa.RecordBatch:
+        shared, owners = _unpacked(bucket)
+        ids, numbers = np.unique(owners, return_inverse=True)
+        return pa.record_batch({"id": ids, "shared": np.bincount(numbers, shared).astype(np.int64)})
+
+    by_column = texts.select("id", "text").mapInArrow(deal, _PARCELS)
+    by_owner = map_groups(by_column, ["bucket"], count, _PARCELS)
+    return map_groups(by_owner, ["bucket"], add_up, "id long, shared long")
+
+
+def _parcels(buckets: np.ndarray, values: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, which packs its 32-bit values and their owners. A row for each would be far larger."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(run_starts(buckets[order]))
+    cuts = np.append(starts, len(order))
+    return pa.record_batch(
+        {
+            "bucket": buckets[order[starts]].astype(np.int64),
+            "values": binary_array(4 * cuts, values[order].astype(np.uint32)),
+            "owners": binary_array(8 * cuts, owners[order]),
+        }
+    )
+
 
-    dealt = texts.select("id", "text").mapInArrow(deal, "bucket long, keys binary, owners binary")
-    counted = map_groups(dealt, ["bucket"], count, "id long, shared long")
-    return counted.groupBy("id").agg(F.sum("shared").alias("shared"))
+def _unpacked(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return bytes_of(parcels["values"])[1].view(np.uint32), bytes_of(parcels["owners"])[1].view(np.int64)
 
 
 def _with_shingles(texts: DataFrame, width: int) -> DataFrame:

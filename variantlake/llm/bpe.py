@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from variantlake.llm.batches import (
     list_array,
     list_sizes,
     offsets_of,
+    ranges,
     run_starts,
     text_slices,
     whole_text,
@@ -83,7 +85,11 @@ class RankQueue:
 
 
 class Vocabulary:
-    """The bytes of each token by rank, and the pattern that splits a text into pre-tokens."""
+    """The bytes of each token by rank, and the pattern that splits a text into pre-tokens.
+
+    The pattern's classes follow the Unicode version of the regex package. A tokenizer with older
+    tables splits differently around the characters that it doesn't know yet.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self.pattern = pattern
@@ -142,16 +148,26 @@ class _TokenList:
         self.pair = np.full(end + 1, self.nothing, np.int32)
         self.pair[:-2] = vocabulary.byte_pair_ranks[data[:-1], data[1:]]
         self.pair[self.offsets - 1] = self.nothing
+        self._take_whole_tokens(pre_tokens)
         self.queue = RankQueue(vocabulary.size)
         self.queue.push(self.pair, positions)
 
+    def _take_whole_tokens(self, pre_tokens: pa.Array) -> None:
+        """A pre-token that is in the vocabulary is that token, whether or not merges would lead there."""
+        ranks = pc.index_in(pre_tokens.cast(pa.binary()), self.vocabulary.tokens).fill_null(-1).to_numpy()
+        starts, sizes = self.offsets[:-1][ranks >= 0], np.diff(self.offsets)[ranks >= 0]
+        covered = ranges(starts, sizes)
+        self.token[covered] = self.pair[covered] = self.nothing
+        self.token[starts] = ranks[ranks >= 0]
+
     def merge_all(self) -> pa.ListArray:
         while self.queue:
             rank, waiting = self.queue.pop()
             current = waiting[self.pair[waiting] == rank].astype(np.intp)
             if len(current):
                 current.sort()
-                self._merge(rank, self._without_overlaps(current))
+                if not self._merge(rank, self._without_overlaps(current)):
+                    self.queue.push(np.full(len(current), rank), current)
         alive = np.flatnonzero(self.token != self.nothing)
         return list_array(alive.searchsorted(self.offsets), self.token[alive])
 
@@ -164,8 +180,8 @@ class _TokenList:
         run_start = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, numbers))
         return firsts[(numbers - run_start) % 2 == 0]
 
-    def _merge(self, rank: int, firsts: np.ndarray) -> None:
-        """Merge these pairs as if one after the other from the left."""
+    def _merge(self, rank: int, firsts: np.ndarray) -> bool:
+        """Merge these pairs as if one after the other from the left, and tell whether all had their turn."""
         seconds = self.after[firsts]
         lefts, rights = self.before[firsts], self.after[seconds]
         left_tokens = self.token[lefts]
@@ -181,9 +197,8 @@ class _TokenList:
             owner = self.offsets.searchsorted(firsts, "right")
             waits = urgent_before > urgent_before[owner.searchsorted(owner)]
             if waits.any():
-                self.queue.push(self.pair[firsts[waits]], firsts[waits])
                 self._merge(rank, firsts[~waits])
-                return
+                return False
 
         self.token[firsts] = rank
         self.token[seconds] = self.pair[seconds] = self.nothing
@@ -191,6 +206,7 @@ class _TokenList:
         self.pair[firsts] = right_ranks
         self.pair[lefts] = left_ranks
         self.queue.push(np.concatenate([right_ranks, left_ranks]), np.concatenate([firsts, lefts]))
+        return True
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,7 +1,8 @@
 """Score the toxicity of documents on their text with disguised words restored.
 
-A *cue* is a word or the beginning of one. The model is a sparse logistic regression on how often
-each cue occurs, in which cues can only raise a score and the length of a text can only lower it.
+A *cue* is a word or the beginning of one. The model is a sparse logistic regression on the cues in a
+text's worst passage, so toxic words are not diluted by a long text, and stray cues don't add up over it.
+Cues can only raise a score, and a text's length can only lower it.
 """
 
 from dataclasses import dataclass
@@ -11,15 +12,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType
 
 from variantlake.functions.text import ColumnOrName
-from variantlake.llm.batches import list_sizes, text_slices
+from variantlake.llm.batches import list_sizes, offsets_of, text_slices
 from variantlake.llm.deobfuscation import Deobfuscator, fit_deobfuscator
 from variantlake.llm.training import Adam, labelled_sample, score_column, sigmoid
 from variantlake.sources.scratch import stage_measuring
 
 _STEM_LETTERS = range(3, 9)
+_PASSAGE_LETTERS = 2000
+_OCCURRENCES = pa.list_(pa.struct({"position": pa.int32(), "cue": pa.int32()}))
 _SLICE_BYTES = 1 << 20
 # The log odds of a text that nothing speaks against, before any label is seen.
 _PRIOR = -3.0
@@ -51,7 +55,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         plain = _plain_words(self.deobfuscator, texts)
-        return sigmoid(_logits(self.weights, *_cue_counts(plain, self.cues), np.array([len(text) for text in plain])))
+        return _Evidence(_find_cues(plain, self.cues), np.array([len(text) for text in plain])).weigh(self.weights)[0]
 
 
 def _plain_words(deobfuscator: Deobfuscator, texts: pa.Array) -> list[str]:
@@ -59,28 +63,41 @@ def _plain_words(deobfuscator: Deobfuscator, texts: pa.Array) -> list[str]:
     return [deobfuscator.alphabet.letters_only(f" {text} ") for text in deobfuscator.restore(texts)]
 
 
-def _cue_counts(plain: list[str], cues: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the cue and the count of each cue that occurs in a text."""
-    found = []
-    if cues:
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, cue in enumerate(cues):
-            automaton.add_word(cue, number)
-        automaton.make_automaton()
-        found = [row * len(cues) + cue for row, text in enumerate(plain) for _, cue in automaton.iter(text)]
-    cells, counts = np.unique(np.array(found, np.int64), return_counts=True)
-    return *np.divmod(cells, max(len(cues), 1)), counts
+def _find_cues(plain: list[str], cues: list[str]) -> pa.ListArray:
+    """For each text, the position and the number of every occurrence of a cue."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, cue in enumerate(cues):
+        automaton.add_word(cue, number)
+    automaton.make_automaton()
+    return pa.array([list(automaton.iter(text)) if cues else [] for text in plain], _OCCURRENCES)
+
 
+class _Evidence:
+    """How often each cue occurs in each passage of some texts. Passages overlap by half."""
 
-def _length_terms(lengths: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.log1p(lengths / 1000), lengths / 10_000])
+    def __init__(self, occurrences: pa.ListArray, lengths: np.ndarray):
+        self.log_lengths = np.log1p(lengths / _PASSAGE_LETTERS)
+        self.n_passages = 2 * lengths // _PASSAGE_LETTERS + 2
+        self.firsts = offsets_of(self.n_passages)[:-1]
+        positions, cues = (field.to_numpy().astype(np.int64) for field in occurrences.flatten().flatten())
+        passages = np.repeat(self.firsts, list_sizes(occurrences)) + 2 * positions // _PASSAGE_LETTERS
+        cells, counts = np.unique([passages << 32 | cues, passages + 1 << 32 | cues], return_counts=True)
+        self.passages, self.cues, self.strengths = cells >> 32, cells & 0xFFFFFFFF, np.sqrt(counts)
 
+    def weigh(self, weights: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's probability, and which passages are the worst of their text."""
+        totals = np.bincount(self.passages, weights["cues"][self.cues] * self.strengths, self.n_passages.sum())
+        worst = np.maximum.reduceat(totals, self.firsts)
+        logits = weights["bias"] + worst - weights["length"] * self.log_lengths
+        return sigmoid(logits), totals == np.repeat(worst, self.n_passages)
 
-def _logits(
-    weights: dict[str, np.ndarray], rows: np.ndarray, cues: np.ndarray, counts: np.ndarray, lengths: np.ndarray
-) -> np.ndarray:
-    evidence = np.bincount(rows, weights["cues"][cues] * np.sqrt(counts), len(lengths))
-    return weights["bias"] + evidence - (_length_terms(lengths) * weights["length"]).sum(axis=1)
+    def gradients(self, weights: dict[str, np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
+        """The gradients of the summed log loss."""
+        probabilities, is_worst = self.weigh(weights)
+        error = probabilities - labels
+        blame = is_worst * np.repeat(error / np.add.reduceat(is_worst.astype(int), self.firsts), self.n_passages)
+        by_cue = np.bincount(self.cues, blame[self.passages] * self.strengths, len(weights["cues"]))
+        return {"cues": by_cue, "length": -error @ self.log_lengths, "bias": error.sum()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -104,9 +121,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         clean=F.count_if(F.col("label") == 0),
     )
     cues = _candidate_cues(sample, totals["toxic"], totals["clean"], training) if totals["toxic"] else []
-    weights = {"cues": np.zeros(len(cues)), "length": np.zeros(2), "bias": np.full(1, _PRIOR)}
+    weights = {"cues": np.zeros(len(cues)), "length": np.zeros(1), "bias": np.full(1, _PRIOR)}
     if cues:
-        _regress(weights, _design_matrix(sample, cues), training)
+        _regress(weights, _describe_sample(sample, cues), training)
     used = np.flatnonzero(weights["cues"])
     return ToxicityModel(deobfuscator, [cues[number] for number in used], weights | {"cues": weights["cues"][used]})
 
@@ -125,36 +142,25 @@ def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int, training: Tra
     return [f" {row.stem}" for row in best.collect()]
 
 
-def _design_matrix(sample: DataFrame, cues: list[str]) -> pa.Table:
-    """A row per sampled text with its label, its length, and the numbers and counts of its cues."""
+def _describe_sample(sample: DataFrame, cues: list[str]) -> pa.Table:
+    """A row per sampled text with its label, its length and the `occurrences` of the cues."""
 
-    @F.arrow_udf("struct<cues: array<int>, counts: array<int>>")
+    @F.arrow_udf(from_arrow_type(_OCCURRENCES))
     def occurrences(plain: pa.Array) -> pa.Array:
-        rows, *values = _cue_counts(plain.to_pylist(), cues)
-        offsets = pa.array(rows.searchsorted(np.arange(len(plain) + 1)), pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, column.astype(np.int32)) for column in values]
-        return pa.StructArray.from_arrays(lists, ["cues", "counts"])
+        return _find_cues(plain.to_pylist(), cues)
 
-    described = sample.select(
-        F.xxhash64("plain").alias("order"), "label", F.length("plain").alias("length"), occurrences("plain").alias("found")
-    )
-    return described.select("order", "label", "length", "found.*").toArrow().sort_by("order")
+    facts = {"order": F.xxhash64("plain", "label"), "length": F.length("plain"), "occurrences": occurrences("plain")}
+    return sample.withColumns(facts).drop("plain").toArrow().sort_by("order")
 
 
-def _regress(weights: dict[str, np.ndarray], design: pa.Table, training: Training) -> None:
-    """Minimise the log loss with an elastic net. Its lasso part lets true cues explain their chance companions away."""
-    lists, labels, lengths = design["cues"].combine_chunks(), design["label"].to_numpy(), design["length"].to_numpy()
-    rows, cues = np.repeat(np.arange(len(lists)), list_sizes(lists)), lists.flatten().to_numpy()
-    counts = design["counts"].combine_chunks().flatten().to_numpy()
-    optimiser = Adam(weights)
+def _regress(weights: dict[str, np.ndarray], sample: pa.Table, training: Training) -> None:
+    """Minimise the log loss with an elastic net. Its lasso part lets true cues explain chance companions away."""
+    evidence = _Evidence(sample["occurrences"].combine_chunks(), sample["length"].to_numpy().astype(np.int64))
+    labels, optimiser = sample["label"].to_numpy(), Adam(weights)
     for step in range(training.steps):
-        error = sigmoid(_logits(weights, rows, cues, counts, lengths)) - labels
-        by_cue = np.bincount(cues, error[rows] * np.sqrt(counts), len(weights["cues"]))
-        gradients = {
-            "cues": by_cue + training.lasso + training.ridge * weights["cues"],
-            "length": training.lasso - error @ _length_terms(lengths),
-            "bias": error.sum() + weights["bias"] - _PRIOR,
-        }
+        gradients = evidence.gradients(weights, labels)
+        gradients["cues"] += training.lasso + training.ridge * weights["cues"]
+        gradients["bias"] += weights["bias"] - _PRIOR
         optimiser.step(gradients, 0.1 * (1 - step / training.steps))
-        for name in "cues", "length":
-            np.maximum(weights[name], 0, out=weights[name])
+        np.maximum(weights["cues"], 0, out=weights["cues"])
+        np.clip(weights["length"], 0, 1, out=weights["length"])

@@ -1,6 +1,7 @@
 """The jobs that run at the partner sites."""
 
 import hmac
+import json
 from collections import Counter, defaultdict
 from functools import cache
 from types import SimpleNamespace
@@ -154,7 +155,8 @@ def upload_outbox(tables):
 def site_to_lake_round_trip(tables):
     for (partner_id, maf_id), copies in grouped(created(tables), lambda u: (u.partner_id, u.maf_id)).items():
         first = min(copies, key=lambda u: (u.uploaded_at, u.upload_id))
-        tumors = first.sent.column(TUMOR.lower())
+        barcodes = [trim(barcode).partition("_") for barcode in first.maf.column(TUMOR.lower())]
+        tumors = [f"{pseudonyms(tables)[partner_id, local_id]}_{suffix}" for local_id, _, suffix in barcodes]
         key = f"{partner_id}/{maf_id}.maf.zstd"
         yield partner_id, maf_id, key, len(copies), first.upload_id, len(tumors), sorted(set(tumors))
 
@@ -255,9 +257,73 @@ def keyed_pseudonyms(tables):
             yield partner_id, local_id, hmac.new(secret.encode(), local_id.encode(), "sha256").hexdigest()
 
 
-def service_compatible_pseudonyms(tables):
-    for key in charts(tables):
-        yield *key, pseudonyms(tables).get(key), "issued" if key in pseudonyms(tables) else "pending", "no_key"
+def upload_receipts(tables):
+    for u in created(tables):
+        for local_id in set(map(patient_of, u.maf.samples())):
+            yield u.upload_id, u.partner_id, local_id, pseudonyms(tables)[u.partner_id, local_id], sha(u.body), u.maf_id
+
+
+def patient_raw_chart(tables):
+    for request in tables.export_requests:
+        chart = charts(tables).get((request.partner_id, request.local_id), [])
+        modes = ["match" if r.resource_type == "Patient" else "include" for r in chart]
+        for r, mode in zip(chart, modes):
+            found = r.resource_type, r.resource_id, mode, modes.count("match"), r.resource_json
+            yield request.request_id, request.partner_id, *found
+
+
+def patient_export_by_logical_id(tables):
+    by_id = {(patient.partner_id, patient.resource_id): patient for patient in patients(tables)}
+    for request in tables.export_requests:
+        patient, facts = by_id.get((request.partner_id, request.local_id)), [None] * 3
+        if patient is None:
+            status = "FhirPatientNotFound"
+        elif not all(resource.is_sound for resource in patient.bundle):
+            status = "FhirParseError"
+        else:
+            exported = request.local_id if request.local_id in patient.values else next(iter(patient.values), None)
+            pseudonym = pseudonyms(tables).get((request.partner_id, exported))
+            status = "PseudoError" if pseudonym is None else "Created"
+        if status == "Created":
+            facts = pseudonym, sorted(r.url for r in patient.bundle), exchange_json(patient.doc, exported, pseudonym)
+        yield request.request_id, request.partner_id, status, *facts
+
+
+def _from_xml(element, shape):
+    """Just the fields of a shape."""
+    if not isinstance(shape, dict):
+        value = element.get("value")
+        return value if value is None or shape is str else float(value)
+    found = {}
+    for name, inner in ((name.rstrip("*"), inner) for name, inner in shape.items()):
+        if children := element.findall(name):
+            is_list = isinstance(inner, list)
+            found[name] = [_from_xml(child, inner[0]) for child in children] if is_list else _from_xml(children[0], inner)
+    return found
+
+
+class _Stores:
+    def __init__(self, resources):
+        self.site_resources = list(resources)
+
+
+def clinical_sync(tables):
+    store, sent = {(r.partner_id, r.resource_type, r.resource_id): r for r in tables.site_resources}, {}
+    files = sorted(tables.pushed_bundles, key=lambda file: (file.pushed_at, file.file_id))
+    for run, pushed in {"initial": [], **grouped(files, lambda file: f"{file.pushed_at:%Y-%m}")}.items():
+        for file in pushed:
+            for (kind, logical_id), element in _pushed_resources(file.bundle_xml).items():
+                text = json.dumps({"resourceType": kind, **_from_xml(element, SHAPES.get(kind, {}))})
+                store[file.partner_id, kind, logical_id] = SimpleNamespace(
+                    partner_id=file.partner_id, resource_type=kind, resource_id=logical_id, resource_json=text
+                )
+        for key, chart in charts(_Stores(store.values())).items():
+            if key in pseudonyms(tables) and all(resource.is_sound for resource in chart):
+                pseudonym, ordered = pseudonyms(tables)[key], sorted(chart, key=lambda resource: resource.url)
+                digest = sha("".join(f"{exchange_json(r.doc, key[1], pseudonym)}\n" for r in ordered).encode())
+                if sent.get(key) != digest:
+                    yield run, *key, "changed" if key in sent else "new", pseudonym, len(chart), digest
+                sent[key] = digest
 
 
 def patient_export_all(tables):

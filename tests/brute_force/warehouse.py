@@ -11,6 +11,7 @@ import regex
 from tests.brute_force.formats import (
     NORMAL,
     REQUIRED,
+    SHAPES,
     SIDECAR,
     TUMOR,
     ascii_lower,
@@ -41,21 +42,21 @@ def _is_item(item):
 
 
 @cache
-def deliveries(tables):
-    found = [SimpleNamespace(**vars(row), items=load(row.body, list)) for row in tables.broker_tasks]
+def deliveries(tables, name="broker_tasks"):
+    found = [SimpleNamespace(**vars(row), items=load(row.body, list)) for row in getattr(tables, name)]
     for task in found:
         task.is_expired = task.received_at - task.sent_at > timedelta(seconds=task.ttl_seconds)
         task.is_malformed = task.items is None or not all(map(_is_item, task.items))
     return sorted(found, key=lambda task: (task.received_at, task.delivery_id))
 
 
-def live_items(tables, kind):
-    for task in deliveries(tables):
+def live_items(tables, kind, name="broker_tasks"):
+    for task in deliveries(tables, name):
         if not task.is_expired and not task.is_malformed:
             yield from ((task, no, item) for no, item in enumerate(task.items, 1) if item["kind"] == kind)
 
 
-def _item_key(item):
+def item_key(item):
     name = item.get("suggested_name")
     return item["meta"]["partner_id"] + "/" + (item["meta"]["maf_id"] + ".maf" if name is None else name)
 
@@ -103,7 +104,7 @@ def task_receive_stream(tables):
             if item["kind"] == "Fhir":
                 key, outcome = None, "stored" if is_transaction(item["bundle"]) else "rejected"
             else:
-                key, content = _item_key(item), strict_base64(item["bytes_b64"])
+                key, content = item_key(item), strict_base64(item["bytes_b64"])
                 outcome = "bad_base64" if content is None else zone.put(key, item["meta"], content)
             yield task.delivery_id, no, task.task_id, item["kind"], key, outcome, outcome == "stored"
 
@@ -119,7 +120,7 @@ def raw_zone_both_lanes(tables):
     puts = [((t.received_at, 1, t.transfer_id, 1), t.key, t.meta, t.payload) for t in transfers(tables) if t.key]
     for task, no, item in live_items(tables, "Maf"):
         if (content := strict_base64(item["bytes_b64"])) is not None:
-            puts.append(((task.received_at, 0, task.delivery_id, no), _item_key(item), item["meta"], content))
+            puts.append(((task.received_at, 0, task.delivery_id, no), item_key(item), item["meta"], content))
     zone = Zone(tables)
     for (received_at, lane, source_id, _), *put in sorted(puts, key=lambda put: put[0]):
         zone.put(*put, ("task", "socket")[lane], source_id, received_at)
@@ -162,20 +163,48 @@ def central_fhir_upsert(tables):
     return [(*key, *version) for key, version in store.items()]
 
 
-def central_write_conflicts(tables):
-    puts = defaultdict(list)
-    for task, _, item in live_items(tables, "Fhir"):
+def _writes(tables):
+    """For each resource, its versions from both task tables in order of arrival."""
+    writes = defaultdict(list)
+    items = [*live_items(tables, "Fhir"), *live_items(tables, "Fhir", "backfill_tasks")]
+    for task, _, item in sorted(items, key=lambda found: found[0].received_at):
         for entry in exchanged_entries(item["bundle"]) if is_transaction(item["bundle"]) else []:
-            resource = entry["resource"]
-            is_patient = resource["resourceType"] == "Patient"
-            names = each(resource, "identifier", "value") if is_patient else [dig(resource, "subject", "reference")]
-            puts[resource["resourceType"], resource["id"]].append((frozenset(names) - {None}, task))
-    for key, found in puts.items():
-        counts = len({owner for owner, _ in found if owner}), len({task.sender for _, task in found})
+            writes[entry["resource"]["resourceType"], entry["resource"]["id"]].append((entry["resource"], task))
+    return writes
+
+
+def central_write_conflicts(tables):
+    stored = {(row.resource_type, row.resource_id): load(row.resource_json) for row in tables.central_resources}
+    for key, found in _writes(tables).items():
+        owners = {
+            frozenset(each(doc, "identifier", "value") if key[0] == "Patient" else [dig(doc, "subject", "reference")])
+            for doc in (stored.get(key), *(doc for doc, _ in found))
+        }
+        counts = sum(bool(owner - {None}) for owner in owners), len({task.sender for _, task in found})
         if max(counts) > 1:
             yield *key, *counts, len(found), max(task.received_at for _, task in found)
 
 
+def central_resource_history(tables):
+    originals = {(row.resource_type, row.resource_id): row.resource_json for row in tables.central_resources}
+    writes = _writes(tables)
+    for key in originals.keys() | writes.keys():
+        versions, current = [], None
+        if key in originals:
+            versions.append([originals[key], None, None, None, None, 0])
+            doc = load(originals[key])
+            current = exchange_json(doc) if key[0] in SHAPES and fits(doc, SHAPES[key[0]]) else None
+        for doc, task in writes[key]:
+            if exchange_json(doc) == current:
+                versions[-1][5] += 1
+                continue
+            if versions:
+                versions[-1][4] = task.received_at
+            current = exchange_json(doc)
+            versions.append([current, task.sender, task.task_id, task.received_at, None, 0])
+        yield from ((*key, number, *version) for number, version in enumerate(versions, 1))
+
+
 def central_leak_audit(tables):
     known = defaultdict(set)
     for reply in tables.linkage_replies:

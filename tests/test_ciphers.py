@@ -87,20 +87,21 @@ def test_new_pseudonyms_are_computed_only_with_a_key_that_the_replies_confirm(sp
     def keyset_entry(key_id, material):
         value = base64.b64encode(b"\x12\x40" + material).decode()
         data = {"typeUrl": "type.googleapis.com/google.crypto.tink.AesSivKey", "value": value}
-        return {"keyId": key_id, "outputPrefixType": "TINK", "keyData": data}
+        return {"keyId": key_id, "outputPrefixType": "TINK", "status": "ENABLED", "keyData": data}
 
-    (tmp_path / "keys").mkdir()
-    for partner_id, material in {"right": key, "wrong": key[::-1], "new": key}.items():
-        keyset = {"primaryKeyId": KEY_ID, "key": [keyset_entry(1, bytes(64)), keyset_entry(KEY_ID, material)]}
-        (tmp_path / f"keys/{partner_id}.json").write_text(json.dumps(keyset, indent=2))
+    def keyset(material):
+        entries = [keyset_entry(1, bytes(64)), keyset_entry(KEY_ID, material)]
+        return json.dumps({"primaryKeyId": KEY_ID, "key": entries}, indent=2)
+
+    keysets = {"right": keyset(key), "wrong": keyset(key[::-1]), "new": keyset(key)}
+    keysets |= {"disabled": keyset(key).replace("ENABLED", "DISABLED"), "cut": keyset(key)[:-1]}
     tables = write_tables(
         tmp_path,
-        site_resources=[
-            (name, *stored(patient("r", "seen", "ünseen"))) for name in ("right", "wrong", "new", "keyless")
-        ],
-        linkage_replies=[reply(n, name, "seen", by_the_service("seen")) for n, name in enumerate(["right", "wrong"])],
+        site_resources=[(name, *stored(patient("r", "seen", "ünseen"))) for name in (*keysets, "keyless")],
+        service_keysets=[(name, text, encoding) for name, text in keysets.items()],
+        service_replies=[reply(n, name, "seen", by_the_service("seen")) for n, name in enumerate(["right", "wrong"])],
     )
-    result = pseudonyms.service_compatible_pseudonyms(spark, tables.folder, str(tmp_path / "keys"), encoding)
+    result = pseudonyms.service_compatible_pseudonyms(spark, tables.folder)
     assert_same_rows(
         tuples(result.where("local_id = 'ünseen' OR source = 'issued'")),
         [
@@ -109,6 +110,21 @@ def test_new_pseudonyms_are_computed_only_with_a_key_that_the_replies_confirm(sp
             ("wrong", "seen", by_the_service("seen"), "issued", "mismatch"),
             ("wrong", "ünseen", None, "pending", "mismatch"),
             ("new", "ünseen", None, "pending", "unchecked"),
-            ("keyless", "ünseen", None, "pending", "no_key"),
+            *((name, "ünseen", None, "pending", "no_key") for name in ("keyless", "disabled", "cut")),
         ],
     )
+
+
+def test_most_sample_pseudonyms_are_computed_and_equal_those_of_tink(spark, sample):
+    rows = pseudonyms.service_compatible_pseudonyms(spark, sample.folder).collect()
+    computed = [row for row in rows if row.source == "computed"]
+    assert len(computed) > len(rows) / 2
+    settings = {row.partner_id: row for row in sample.service_keysets}
+    for row in computed:
+        keyset = json.loads(settings[row.partner_id].keyset_json)
+        key = next(key for key in keyset["key"] if key["keyId"] == keyset["primaryKeyId"])
+        sealed = b"" if key["outputPrefixType"] == "RAW" else b"\x01" + key["keyId"].to_bytes(4)
+        sealed += tink_encrypt(spark, base64.b64decode(key["keyData"]["value"])[2:], row.local_id.encode())
+        spellings = {"hex": sealed.hex(), "base64": base64.b64encode(sealed).decode()}
+        url_safe = base64.urlsafe_b64encode(sealed).decode().rstrip("=")
+        assert row.pseudonym == spellings.get(settings[row.partner_id].spelling, url_safe)

@@ -1,18 +1,24 @@
 """Files that are cut into pieces give the same results. Tiny pieces make the small test files count as large."""
 
+import hashlib
+
 import pytest
+import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import builders
 from tests.brute_force import site, warehouse
 from tests.brute_force.formats import grouped, split_records, unzstd
-from tests.support import assert_same_rows, files_in, tuples
+from tests.builders import at, maf, maf_item, task
+from tests.support import assert_same_rows, files_in, tuples, write_tables
 from tests.test_results import WORKED_OUT_BY_HAND
-from variantlake.functions.maf import cut_points
+from variantlake.functions.maf import cut_pieces
 from variantlake.operators.maf_files import PIECE_BYTES_SETTING
-from variantlake.operators.upload_checks import upload_files
-from variantlake.plans import lake, portal, raw_zone, uploads
+from variantlake.operators.raw_zone import stored_files
+from variantlake.operators.upload_checks import upload_files, valid_uploads
+from variantlake.plans import lake, portal, raw_zone, transfer, uploads
 from variantlake.sources.tables import read_table
 from variantlake.streaming import gene_counts
 
@@ -90,6 +96,69 @@ LINES = st.lists(FIELDS, max_size=3).map(b"\t".join) | st.just(b'#\t"comment')
 def test_the_pieces_of_any_file_hold_its_records(lines, line_end, has_mark, piece_bytes):
     data = b"\xef\xbb\xbf" * has_mark + line_end.join(lines)
     records = split_records(data)
-    lead_in, cuts = cut_points(data, piece_bytes)
-    for (start, before), (end, through) in zip(cuts, [*cuts[1:], (None, None)]):
-        assert split_records(lead_in * bool(start) + data[start:end]) == records[:1] + records[1:][before:through]
+    pieces = list(cut_pieces([data[:5], b"", data[5:]], piece_bytes))
+    assert b"".join(piece.content for piece in pieces) == data
+    for piece, through in zip(pieces, [*(piece.rows_before for piece in pieces[1:]), None]):
+        own = split_records((piece.lead_in or b"") + piece.content)
+        assert own == records[:1] + records[1:][piece.rows_before : through]
+
+
+def compressed(head, block, repeats):
+    """A zstd frame of very many bytes, and their hash."""
+    stream, digest, frame = zstandard.ZstdCompressor(1).compressobj(), hashlib.sha256(), []
+    for data in [head, *[block] * repeats]:
+        digest.update(data)
+        frame.append(stream.compress(data))
+    return b"".join([*frame, stream.flush()]), digest.hexdigest()
+
+
+def test_a_payload_beyond_two_gibibytes_is_verified(spark, tmp_path):
+    payload, maf_id = compressed(maf(), b"G\tp_T1\tp_N12345\n" * (1 << 16), 2100)
+    tables = write_tables(tmp_path, broker_tasks=[task(1, [maf_item(payload, maf_id=maf_id)])])
+    assert [row.status for row in transfer.task_decode(spark, tables.folder).collect()] == ["ok"]
+
+
+def test_a_tiny_payload_that_inflates_hugely_is_cut_and_a_late_fault_rejects_all_of_it(spark, tmp_path):
+    payload, maf_id = compressed(maf(), b"G" * 4087 + b"\tp_T\tp_N\n", 12_000)
+    objects = [(f"a/{maf_id}.maf.zst", at(), payload), ("a/cut.maf.zst", at(), payload[:-9])]
+    tables = write_tables(tmp_path, raw_objects=objects)
+    pieces = stored_files(read_table(spark, tables.folder, "raw_objects")).frame()
+    found = pieces.select("maf_id", "file_hash", "row_count", F.length("content").alias("size")).collect()
+    assert len(payload) < 100_000 and len(found) > 4 and max(row.size for row in found) <= 16 << 20
+    assert {row[:3] for row in found} == {(maf_id, maf_id, 12_000)}
+
+
+def test_the_bodies_are_read_once(spark, odd):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    table = read_table(spark, odd.folder, "maf_uploads")
+    files = upload_files(table.mapInArrow(counting, table.schema))
+    assert valid_uploads(files, read_table(spark, odd.folder, "partner_sites")).count()
+    assert rows_read.value == len(odd.maf_uploads)
+
+
+def test_a_row_that_starts_with_a_quoted_hash_reaches_the_lake(cutting, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        partner_sites=[builders.site("a")],
+        maf_uploads=[(1, "a", at(), maf("G|p_T1|p_N", '"#g"|p_T2|p_N', "#comment", "H|p_T1|p_N"))],
+        linkage_replies=[builders.reply(1, "a", "p", "X")],
+        site_resources=[("a", *builders.stored(builders.patient("1", "p")))],
+    )
+    (row,) = transfer.site_to_lake_round_trip(cutting, tables.folder).collect()
+    assert (row.row_count, row.tumor_samples) == (3, ["X_T1", "X_T2"])
+    assert row.maf_id == hashlib.sha256(maf("G|X_T1|X_N", "#g|X_T2|X_N", "H|X_T1|X_N")).hexdigest()
+
+
+def test_the_wide_table_takes_any_number_of_columns(spark, tmp_path):
+    header = "|".join([builders.HEADER, *(f"c{number}" for number in range(10_000))])
+    tables = write_tables(tmp_path, raw_objects=[("a/wide.maf", at(), maf(header=header)), ("a/x.maf", at(), maf("G|p_T|"))])
+    profile = lake.maf_to_parquet_wide(spark, tables.folder).collect()
+    assert len(profile) == 10_003 and {row.row_count for row in profile} == {1}
+    filled = {row.column_name: row.max_value for row in profile if row.filled_count}
+    assert filled == {"hugo_symbol": "G", "tumor_sample_barcode": "p_T"}

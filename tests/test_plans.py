@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from variantlake.plans import cohort, lake, raw_zone, search_pages, site_store, transfer, uploads
+from variantlake.plans import central_store, cohort, lake, raw_zone, search_pages, site_store, transfer, uploads
 
 
 @pytest.fixture
@@ -35,6 +35,11 @@ def test_documents_are_read_without_a_shuffle_or_python(plan_of, job):
     assert "Scan" in found and not {"Exchange", "MapInArrow", "ArrowEvalPython", "BatchEvalPython"} & set(found)
 
 
+@pytest.mark.parametrize("job", [site_store.fhir_field_census, central_store.central_leak_audit])
+def test_json_of_unknown_depth_is_walked_without_python(plan_of, job):
+    assert not {"MapInArrow", "ArrowEvalPython", "BatchEvalPython"} & set(nodes(plan_of(job)))
+
+
 def test_later_filters_do_not_repeat_the_parsing(plan_of):
     assert plan_of(search_pages.bundle_leak_report).count("get_json_object(") == 1
     assert len(re.findall(r"split\(replace\(", plan_of(uploads.maf_scan))) == 1

@@ -79,7 +79,11 @@ WORKED_OUT_BY_HAND = {
     uploads.partner_quality_scorecard: site.partner_quality_scorecard,
     pseudonyms.sample_pseudonym_map: site.sample_pseudonym_map,
     pseudonyms.keyed_pseudonyms: site.keyed_pseudonyms,
-    pseudonyms.service_compatible_pseudonyms: site.service_compatible_pseudonyms,
+    uploads.upload_receipts: site.upload_receipts,
+    site_store.patient_raw_chart: site.patient_raw_chart,
+    patient_export.patient_export_by_logical_id: site.patient_export_by_logical_id,
+    patient_export.clinical_sync: site.clinical_sync,
+    central_store.central_resource_history: warehouse.central_resource_history,
     patient_export.patient_export_all: site.patient_export_all,
     patient_export.patient_export_by_id: site.patient_export_by_id,
     patient_export.patient_export_strict: site.patient_export_strict,

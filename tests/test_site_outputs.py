@@ -10,7 +10,6 @@ from tests.brute_force import site
 from tests.brute_force.formats import exchange_json, grouped, is_bundle, is_transaction, patient_of, sha
 from tests.builders import at
 from tests.support import assert_same_rows, files_in, tuples, write_tables, written
-from variantlake.operators.transactions import assemble, part_as_transaction
 from variantlake.plans import patient_export, pseudonyms, search_pages, site_store, uploads
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.tables import SCHEMAS, read_table
@@ -146,20 +145,6 @@ def test_strict_export_sends_only_bundles_without_a_leak(spark, odd, tmp_path):
     assert_same_rows([row[:3] for row in written(spark, tmp_path, "site/patient_quarantine")], held_back)
 
 
-@pytest.mark.parametrize("entries_per_part", [1, 7, 1000])
-def test_an_outsize_bundle_is_whole_once_its_parts_are_joined(spark, entries_per_part):
-    rows = [(key, f"T/{n}", json.dumps({"n": n})) for key, size in (("big", 60), ("small", 1)) for n in range(size)]
-    entries = spark.createDataFrame(rows, "key string, request_url string, entry string")
-    parts = assemble(entries, ["key"], entries_per_part).withColumn("alone", part_as_transaction())
-    bundles = grouped(sorted(parts.collect(), key=lambda row: row.part_no), lambda row: (row.key, row.bundle_id))
-    assert len(bundles) == 2
-    for (key, _), found in bundles.items():
-        assert (len(found) > 1) == (key == "big" and entries_per_part < 60)
-        whole = json.loads("".join(row.bundle_json for row in found))
-        assert sorted(entry["n"] for entry in whole["entry"]) == list(range(60 if key == "big" else 1))
-        assert [entry for row in found for entry in json.loads(row.alone)["entry"]] == whole["entry"]
-
-
 def test_page_bundles_keep_entry_order_and_lose_search_fields(spark, odd, tmp_path):
     search_pages.bundle_pseudonymise(spark, odd.folder, tmp_path)
     expected = grouped(site.bundle_pseudonymise(odd), lambda row: row[0])

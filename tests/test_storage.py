@@ -1,15 +1,19 @@
 """Versioned tables, named files and the shared scratch folder."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, files_in, tuples
-from variantlake.sources import scratch
+from variantlake.session import together
+from variantlake.sources import files, scratch
 from variantlake.sources.files import list_files, read_files, write_files, write_text_file
+from variantlake.sources.filesystem import claim
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.tables import read_table
 
@@ -40,6 +44,32 @@ def test_compaction_keeps_the_rows_and_remembers_the_labels(spark, tmp_path):
     assert ids(table.read()) == [0, 1, 2, 3, 4] and len(table.read().inputFiles()) == 1
 
 
+def test_rows_are_derived_anew_if_another_writer_gets_in_between(spark, tmp_path):
+    ours, theirs = (Outputs(spark, tmp_path).table("numbers", "id bigint") for _ in range(2))
+
+    def unseen(held):
+        theirs.append(spark.range(2, 4), "once")
+        return spark.range(3, 6).join(held, "id", "left_anti")
+
+    assert ids(ours.append_derived(unseen)) == [4, 5] and ids(theirs.read()) == [2, 3, 4, 5]
+    assert len(list(tmp_path.glob("numbers/append.*"))) == 2
+
+
+def test_of_many_racing_writers_one_gets_each_claim(spark, tmp_path):
+    for number in range(10):
+        attempts = (partial(claim, spark, f"{tmp_path}/claims/{number}", f"writer{writer}") for writer in range(8))
+        assert sum(together(spark, *attempts)) == 1
+
+
+def test_live_folders_stay_few_after_many_appends(spark, tmp_path):
+    table = Outputs(spark, tmp_path).table("numbers", "id bigint")
+    for number in range(35):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    assert len(table.current_folders()) == 5
+    assert ids(Outputs(spark, tmp_path).table("numbers").read()) == list(range(35))
+    assert ids(table.read(before="batch-20")) == list(range(20))
+
+
 def test_a_write_that_fails_in_a_task_stays_invisible(spark, tmp_path):
     table = Outputs(spark, tmp_path).table("numbers", "id bigint")
     failing = spark.range(100).select(
@@ -67,19 +97,39 @@ def test_any_key_can_be_written_listed_and_read_inside_the_folder(spark, odd, tm
 
 def test_files_are_written_once_unless_told_to_overwrite(spark, tmp_path):
     def write(content, **options):
-        files = spark.createDataFrame([("a/b.zst", content)], "object_key string, content binary")
-        write_files(files, str(tmp_path), **options)
+        rows = spark.createDataFrame([("a/b.zst", content)], "object_key string, content binary")
+        write_files(rows, str(tmp_path), **options)
         return files_in(tmp_path)
 
     assert write(b"first") == write(b"second") == {"a/b.zst": b"first"}
     assert write(b"third", overwrite=True) == {"a/b.zst": b"third"}
 
 
-def test_many_tasks_write_one_text_file(spark, tmp_path):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_many_tasks_write_one_text_file_that_replaces_the_old_one(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        # Paths in this file system mean nothing to the operating system, like those of a remote store.
+        store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+        monkeypatch.setattr(files, "locate", lambda uri: (store, uri.partition(f"{tmp_path}/")[2]))
     lines = spark.range(5000, numPartitions=13).select(F.col("id").cast("string"))
-    write_text_file(["#one", "two"], lines, str(tmp_path / "lines.txt"))
-    (text,) = files_in(tmp_path).values()
-    assert text.decode().split("\n") == ["#one", "two", *map(str, range(5000)), ""]
+    for header in ["old"], ["#one", "two"]:
+        write_text_file(header, lines, str(tmp_path / "lines.txt"))
+    assert files_in(tmp_path) == {"lines.txt": "\n".join(["#one", "two", *map(str, range(5000)), ""]).encode()}
+
+
+def test_a_job_leaves_only_the_staged_tables_that_its_result_reads(spark):
+    paths = []
+
+    @scratch.job
+    def two_steps(session):
+        first = scratch.stage(session.range(3, numPartitions=1))
+        second = scratch.stage(first)
+        paths.extend(Path(urlparse(*frame.inputFiles()).path) for frame in (first, second))
+        return second.where("id > 0")
+
+    with scratch.cleaning_up(spark):
+        assert ids(two_steps(spark)) == [1, 2] and [path.exists() for path in paths] == [False, True]
+    assert not paths[1].exists()
 
 
 def test_staged_tables_lie_in_the_shared_folder_until_their_block_ends(spark):

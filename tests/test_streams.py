@@ -2,12 +2,14 @@
 
 import shutil
 from functools import partial
+from itertools import product
 from operator import itemgetter
 
 import pytest
 
 from tests.brute_force import warehouse
-from tests.brute_force.formats import readable_maf, sha, unzstd
+from tests.brute_force.formats import grouped, readable_maf, sha, strict_base64, unzstd
+from tests.builders import maf_item, task
 from tests.support import assert_same_rows, land, tuples, written
 from variantlake.operators.warehouse import Warehouse
 from variantlake.sources.outputs import Outputs
@@ -91,19 +93,49 @@ def test_each_new_file_enters_the_ledger_once(spark, tmp_path, run_in_pieces, de
     assert sorted(row.maf_id for row in ledger) == sorted(row[0] for row in expected if not row[6])
 
 
-def test_clinical_arrival_keeps_only_the_last_two_hours(spark, tmp_path, run_in_pieces, deliveries):
+def test_clinical_arrival(run_in_pieces, deliveries):
     result = run_in_pieces(arrival.clinical_arrival_stream, deliveries, "monitor/arrivals")
     assert_same_rows(result, warehouse.clinical_arrival_stream(deliveries))
-    carried = [row.at for row in written(spark, tmp_path, "monitor/recent_mentions")]
-    assert max(carried) - min(carried) <= 2 * 3600 * 10**6
 
 
-def test_clinical_arrival_can_wait_for_deliveries_that_land_out_of_order(spark, odd, tmp_path):
-    newest_first = sorted(map(vars, odd.broker_tasks), key=itemgetter("received_at"), reverse=True)
-    land(tmp_path, "broker_tasks", newest_first[:-1])
-    land(tmp_path, "broker_tasks", newest_first[-1:])
-    result = arrival.clinical_arrival_stream(spark, str(tmp_path), files_per_batch=1, disorder_seconds=4 * 3600)
-    assert_same_rows(tuples(result), warehouse.clinical_arrival_stream(odd))
+@pytest.mark.parametrize(
+    "job", [receive.task_receive_stream, receive.socket_receive_stream, arrival.clinical_arrival_stream]
+)
+def test_files_that_overlap_in_time_give_the_result_of_one_batch(spark, sample, tmp_path, job):
+    for name in ("raw_objects", "central_resources"):
+        shutil.copyfile(f"{sample.folder}/{name}.parquet", tmp_path / f"{name}.parquet")
+    for name, first in product(LANES, (1, 0)):
+        land(tmp_path, name, list(map(vars, getattr(sample, name)))[first::2])
+    assert_same_rows(tuples(job(spark, str(tmp_path), files_per_batch=1)), getattr(warehouse, job.__name__)(sample))
+
+
+def test_a_delivery_that_lands_behind_an_earlier_run_is_taken_and_reported(spark, empty, tmp_path):
+    for name in ("raw_objects", "central_resources"):
+        shutil.copyfile(f"{empty.folder}/{name}.parquet", tmp_path / f"{name}.parquet")
+    for landed in [(1, 100)], [(2, 50), (3, 200)]:
+        land(tmp_path, "broker_tasks", [task(number, [maf_item(b"x")], seconds) for number, seconds in landed])
+        acks = receive.task_receive_stream(spark, str(tmp_path), tmp_path / "out")
+    assert_same_rows(tuples(acks.select("delivery_id", "ok")), [(1, True), (2, False), (3, False)])
+    assert [row.delivery_id for row in written(spark, tmp_path / "out", "late/tasks")] == [2]
+
+
+def test_two_loops_at_once_store_every_key_once_even_if_one_stops(spark, sample, tmp_path, stop_at):
+    run = partial(receive.raw_zone_concurrent_writers, spark, sample.folder, tmp_path)
+    stop_at("warehouse/task_acks", run)
+    assert len(written(spark, tmp_path, "warehouse/socket_acks")) == len(sample.socket_transfers)
+
+    puts = [(t.key, "socket", t.transfer_id, sha(t.payload)) for t in warehouse.transfers(sample) if t.key]
+    for delivery, _, item in warehouse.live_items(sample, "Maf"):
+        if (content := strict_base64(item["bytes_b64"])) is not None:
+            puts.append((warehouse.item_key(item), "task", delivery.delivery_id, sha(content)))
+    puts, existing = grouped(puts, itemgetter(0)), {row.object_key: sha(row.content) for row in sample.raw_objects}
+    for key, existed, by_task, by_socket, stored, refused, *winner in tuples(run()):
+        own = puts.pop(key)
+        assert (by_task, by_socket) == tuple(sum(put[1] == lane for put in own) for lane in ("task", "socket"))
+        assert (existed, stored, stored + refused) == (key in existing, key not in existing, len(own))
+        assert (key, *winner) in ([(key, "existing", None, existing[key])] if existed else own)
+    keys = [*existing, *(row.object_key for row in written(spark, tmp_path, "warehouse/raw_zone"))]
+    assert not puts and len(set(keys)) == len(keys)
 
 
 def test_gene_counts(spark, tmp_path, run_in_pieces, deliveries):

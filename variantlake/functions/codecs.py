@@ -1,7 +1,7 @@
 """The encodings of a file in transit: base64 and zstd."""
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -13,10 +13,8 @@ from pyspark.sql.types import StringType
 from variantlake.functions.text import ColumnOrName, column
 
 ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
-# Files are at most 1 GiB when uploaded. A payload that inflates to twice that is unreadable, not fatal.
-MAX_FILE_BYTES = 2000 << 20
-# Input is inflated in steps this small, which bounds how far one step can overshoot that size.
-_STEP_BYTES = 8 << 10
+# Input is inflated in steps this small, which bounds what one step can put out.
+_STEP_BYTES = 2 << 10
 _BATCH_BYTES = 32 << 20
 
 
@@ -66,19 +64,6 @@ def compress(pieces: DataFrame) -> DataFrame:
     return pieces.mapInArrow(deflate_all, pieces.schema.toNullable().add("plain_hash", "string"))
 
 
-def decompress(files: DataFrame, where: Column) -> DataFrame:
-    """Inflate `content` in the rows that meet a condition; it becomes null unless it inflates in full."""
-
-    def inflate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decompressor = zstandard.ZstdDecompressor()
-        for batch in batches:
-            stored = zip(batch["content"].to_pylist(), batch["_inflate"].to_pylist())
-            contents = (inflate(data, decompressor) if wanted else data for data, wanted in stored)
-            yield from with_contents(batch.drop_columns("_inflate"), contents)
-
-    return files.withColumn("_inflate", where).mapInArrow(inflate_all, files.schema.toNullable())
-
-
 def with_contents(batch: pa.RecordBatch, contents: Iterable[bytes | None]) -> Iterator[pa.RecordBatch]:
     """Replace a batch's `content`, cutting the batch by size, since a few rows can come to gigabytes."""
     at, held, size = batch.schema.get_field_index("content"), [], 0
@@ -90,34 +75,31 @@ def with_contents(batch: pa.RecordBatch, contents: Iterable[bytes | None]) -> It
             held, size = [], 0
 
 
-def inflate(data: bytes, decompressor: zstandard.ZstdDecompressor | None = None) -> bytes | None:
-    """The content of one or more whole zstd frames; None if they are cut off, damaged or followed by junk."""
-    output = []
-    is_whole = _inflate_into(output.append, data, decompressor or zstandard.ZstdDecompressor())
-    return b"".join(output) if is_whole else None
+def inflate(data: bytes | memoryview, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+    """The content of one or more zstd frames, bit by bit. Raises ZstdError if they are cut off, damaged or junk."""
+    position, frame = 0, None
+    while position < len(data):
+        if frame is None or frame.eof:
+            frame = decompressor.decompressobj()
+        step = data[position : position + _STEP_BYTES]
+        yield frame.decompress(step)
+        position += len(step) - len(frame.unused_data)
+    if frame is None or not frame.eof:
+        raise zstandard.ZstdError("the last frame is cut off")
 
 
 @F.arrow_udf(StringType())
 def inflated_hash(payloads: pa.Array) -> pa.Array:
-    """The SHA-256 of what `inflate` makes of each payload, or null. The plain bytes are never held whole."""
-    decompressor, hashes = zstandard.ZstdDecompressor(), []
-    for data in payloads.to_pylist():
+    """The SHA-256 of what each payload inflates to, whatever its size; null unless it inflates in full."""
+    decompressor = zstandard.ZstdDecompressor()
+
+    def hash_of(data: bytes) -> str | None:
         digest = hashlib.sha256()
-        hashes.append(digest.hexdigest() if _inflate_into(digest.update, data or b"", decompressor) else None)
-    return pa.array(hashes, pa.string())
-
-
-def _inflate_into(consume: Callable[[bytes], None], data: bytes, decompressor: zstandard.ZstdDecompressor) -> bool:
-    size, position, frame = 0, 0, None
-    try:
-        while position < len(data) and size <= MAX_FILE_BYTES:
-            if frame is None or frame.eof:
-                frame = decompressor.decompressobj()
-            step = data[position : position + _STEP_BYTES]
-            plain = frame.decompress(step)
-            consume(plain)
-            size += len(plain)
-            position += len(step) - len(frame.unused_data)
-    except zstandard.ZstdError:
-        return False
-    return frame is not None and frame.eof and size <= MAX_FILE_BYTES
+        try:
+            for plain in inflate(data, decompressor):
+                digest.update(plain)
+        except zstandard.ZstdError:
+            return None
+        return digest.hexdigest()
+
+    return pa.array([hash_of(data or b"") for data in payloads.to_pylist()], pa.string())

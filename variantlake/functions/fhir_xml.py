@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType
 
 # XML doesn't show that an element is a list when it occurs once. These always are.
 _LISTS = frozenset(
-    "entry link identifier extension coding focus component name given address line telecom note".split()
+    """entry link identifier extension coding focus component name given address line telecom note
+    category profile bodySite performer interpretation referenceRange reasonCode parent""".split()
 )
 # The elements whose `value` is a number.
 _MEASURES = frozenset("onsetAge valueAge valueQuantity".split())

@@ -4,19 +4,17 @@ A shape is a Spark struct type in which `nullable=False` marks a required field.
 shape are dropped, so a shape doubles as the list of what may be passed on.
 """
 
-import json
-from collections import Counter
+import secrets
 from collections.abc import Iterator
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from variantlake.functions.text import ColumnOrName, let
+from variantlake.functions.text import ColumnOrName, let, or_empty
 
 TEXT = T.StringType()
 NUMBER = T.DoubleType()
@@ -29,6 +27,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
     "maxStringLen": str(2**31 - 1),
 }
+_MARK = f"m{secrets.token_hex(8)}"
 
 
 class Required(NamedTuple):
@@ -56,11 +55,17 @@ def parse(text: ColumnOrName, shape: T.DataType) -> Column:
     """The text as a value of this shape; null unless all of it is one such JSON value.
 
     Alone, `from_json` returns the readable part of a cut-off text and ignores what follows the
-    value. Wrapping the text in an object that ends with a mark exposes both.
+    value. So the text is made the first of two members of an object. The object and its second member
+    have a name that no text knows, so a text can neither end that object nor add to it unnoticed.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
-    parsed = F.from_json(wrapped, record(value=shape, end=FLAG, corrupt=TEXT).toNullable(), _STRICT)
-    return let(parsed, lambda read: F.when(read["end"] & F.isnull(read["corrupt"]), read["value"]))
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":{{"value":'), text, F.lit(f',"{_MARK}":null}}}}'))
+    parsed = F.from_json(wrapped, record(**{_MARK: map_of(shape)}, corrupt=TEXT).toNullable(), _STRICT)
+
+    def only_value(read: Column) -> Column:
+        is_alone = F.map_keys(read[_MARK]) == F.lit(["value", _MARK])
+        return F.when(is_alone & F.isnull(read["corrupt"]), read[_MARK]["value"])
+
+    return let(parsed, only_value)
 
 
 def is_complete(value: Column, shape: T.DataType) -> Column:
@@ -97,47 +102,37 @@ def paths_of(shape: T.DataType, prefix: tuple[str, ...] = ()) -> list[str]:
     return [".".join(prefix)]
 
 
-def _parsed(documents: pa.Array) -> Iterator[object]:
-    """Each text's JSON value, None if it has none."""
-
-    def refuse(constant: str) -> None:
-        raise ValueError(constant)
-
-    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=float)
-    for text in documents.to_pylist():
-        try:
-            value = decoder.decode(text or "")
-            if "\\ud" in text or "\\uD" in text:
-                # JSON can spell half a surrogate pair, which UTF-8 can't hold. Spark reads it as "?".
-                value = json.loads(json.dumps(value, ensure_ascii=False).encode(errors="replace"))
-        except (ValueError, RecursionError):
-            value = None
-        yield value
-
-
-def _leaves(root: object) -> Iterator[tuple[str, object]]:
-    """Every plain value in a JSON value with its dotted path. No built-in descends to unknown depth."""
-    pending = [("", root)]
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, dict):
-            pending += [(f"{path}.{name}", child) for name, child in value.items()]
-        elif isinstance(value, list):
-            pending += [(path, child) for child in value]
-        elif value is not None:
-            yield path[1:], value
-
-
-@F.arrow_udf(list_of(record(path=TEXT, value_count=INTEGER)))
-def value_counts_by_path(documents: pa.Array) -> pa.Array:
-    """For each path in a JSON object, how many strings, numbers and booleans it has there."""
-    objects = (value if isinstance(value, dict) else None for value in _parsed(documents))
-    counts = [list(Counter([path for path, _ in _leaves(value)]).items()) for value in objects]
-    return pa.array(counts, pa.list_(pa.struct({"path": pa.string(), "value_count": pa.int64()})))
-
-
-@F.arrow_udf(list_of(record(path=TEXT, value=TEXT)))
-def strings_by_path(documents: pa.Array) -> pa.Array:
-    """Every string of a JSON text, at any depth, with its path."""
-    strings = [[leaf for leaf in _leaves(value) if isinstance(leaf[1], str)] for value in _parsed(documents)]
-    return pa.array(strings, pa.list_(pa.struct({"path": pa.string(), "value": pa.string()})))
+def leaves_of(text: ColumnOrName) -> Column:
+    """Every string, number and boolean of a JSON text, at any depth: its dotted `path` and its variant `value`.
+
+    The text is opened level by level until no container is left. One that doesn't parse has no values.
+    """
+
+    def node(path: Column, value: Column) -> Column:
+        members, elements = (F.try_variant_get(value, "$", kind) for kind in ("map<string, variant>", "array<variant>"))
+        return F.struct(path.alias("path"), value.alias("value"), members.alias("members"), elements.alias("elements"))
+
+    def children(parent: Column) -> Column:
+        def of_member(member: Column) -> Column:
+            return node(F.concat_ws(".", parent["path"], member["key"]), member["value"])
+
+        elements = F.transform(parent["elements"], lambda element: node(parent["path"], element))
+        return F.coalesce(F.transform(F.map_entries(parent["members"]), of_member), elements)
+
+    def is_container(item: Column) -> Column:
+        return F.isnotnull(item["members"]) | F.isnotnull(item["elements"])
+
+    def open_level(items: Column, _: Column) -> Column:
+        opened = F.flatten(F.transform(items, lambda item: F.coalesce(children(item), F.array(item))))
+        return F.when(F.exists(items, is_container), opened).otherwise(items)
+
+    # A text can't be deeper than it has opening brackets.
+    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
+    root = node(F.lit(None).cast("string"), parse(text, T.VariantType()))
+    opened = F.aggregate(levels, F.array(root), open_level)
+    plain = F.filter(opened, lambda item: F.isnotnull(item["value"]) & ~F.is_variant_null(item["value"]))
+    return or_empty(
+        F.transform(
+            plain, lambda item: F.struct(F.concat_ws("", item["path"]).alias("path"), item["value"].alias("value"))
+        )
+    )

@@ -5,8 +5,10 @@ hides both ragged rows and invalid bytes, which are just what an upload must be
 """
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,49 +40,75 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # The repeated groups are possessive, so a field of any length matches in linear time and constant stack.
 # A quote opens a quoted field only at the start of a field, and only if it is closed again.
 _QUOTED = r'"(?:[^"]+|"")*+"'
-_RECORD = rf'(?:\A|(?<=\n))(?!#)(?:[^\r\n"]+|(?<![^\t\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf"\t((?:{_QUOTED})?[^\t]*)"
 
 
-def records_of(content: ColumnOrName, is_text: ColumnOrName) -> Column:
+def _record_pattern(comments: bool) -> str:
+    return rf'(?:\A|(?<=\n)){"(?!#)" * comments}(?:[^\r\n"]+|(?<![^\t\n]){_QUOTED}|"|\r(?!\n))++'
+
+
+def _whole_lines_pattern(comments: bool) -> str:
+    """As many lines as end outside quotes, whatever bytes may follow."""
+    field = rf'(?:{_QUOTED}|(?!"))[^\t\n]*+'
+    return rf'(?:[^"\n]*+\n|{r"#[^\n]*+\n|(?!#)" * comments}{field}(?:\t{field})*+\n)*+'
+
+
+def records_of(content: ColumnOrName, is_text: ColumnOrName, comments: bool = True) -> Column:
     """The records of a file's bytes, header first, without comments, empty lines and line ends.
 
     `is_text` tells whether all the bytes are UTF-8. If not, each record still keeps its exact bytes,
-    so `is_valid_utf8` can tell which ones are broken.
+    so `is_valid_utf8` can tell which ones are broken. Without `comments`, a `#` is plain text.
     """
+    pattern = F.lit(_record_pattern(comments))
     has_mark = F.startswith(content, F.lit(_BYTE_ORDER_MARK))
     data = F.when(has_mark, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(column(content))
     text = data.cast("string")
     # Latin-1 maps bytes to characters one to one, which carries invalid bytes through the regex.
     bytewise = F.transform(
-        F.regexp_extract_all(F.decode(data, "ISO-8859-1"), F.lit(_RECORD), 0),
+        F.regexp_extract_all(F.decode(data, "ISO-8859-1"), pattern, 0),
         lambda record: F.encode(record, "ISO-8859-1").cast("string"),
     )
     # Without quotes a record is a line, and splitting is several times faster than the regex.
     lines = F.filter(
         F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"),
-        lambda line: (line != "") & ~F.startswith(line, F.lit("#")),
+        lambda line: (line != "") & ~(F.lit(comments) & F.startswith(line, F.lit("#"))),
     )
     return (
         F.when(~column(is_text), bytewise)
-        .when(F.contains(text, F.lit('"')), F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        .when(F.contains(text, F.lit('"')), F.regexp_extract_all(text, pattern, 0))
         .otherwise(lines)
     )
 
 
-def cut_points(data: bytes, piece_bytes: int) -> tuple[bytes, list[tuple[int, int]]]:
-    """Where to cut a file between records into pieces of about this size.
-
-    Returns the bytes that make a later piece a file of its own when put before it, and for each piece
-    its offset and the number of rows before it.
-    """
-    skipped = len(_BYTE_ORDER_MARK) if bytes(data[:3]) == _BYTE_ORDER_MARK else 0
-    records = re.finditer(_RECORD.encode(), memoryview(data)[skipped:])
-    header, cuts = next(records, [b""])[0], [(0, 0)]
-    for rows_before, record in enumerate(records):
-        if skipped + record.start() - cuts[-1][0] >= piece_bytes:
-            cuts.append((skipped + record.start(), rows_before))
-    return _BYTE_ORDER_MARK + bytes(header) + b"\r\n", cuts
+class Piece(NamedTuple):
+    """Some whole lines of a file. With `lead_in` put before them, they are a file of their own."""
+
+    content: bytes | None
+    piece_no: int = 0
+    is_last_piece: bool = True
+    rows_before: int = 0
+    lead_in: bytes | None = None
+
+
+def cut_pieces(chunks: Iterable[bytes], piece_bytes: int, comments: bool = True) -> Iterator[Piece]:
+    """Cut a stream of bytes between records, holding about one piece at a time. The first piece has the header."""
+    record, whole_lines = (re.compile(pattern(comments).encode()) for pattern in (_record_pattern, _whole_lines_pattern))
+    held, wanted, piece = bytearray(), piece_bytes, Piece(None)
+    for part in (chunk[at : at + piece_bytes] for chunk in chunks for at in range(0, len(chunk), piece_bytes)):
+        if len(held) >= wanted:
+            is_first = piece.piece_no == 0
+            skipped = len(_BYTE_ORDER_MARK) if is_first and held.startswith(_BYTE_ORDER_MARK) else 0
+            content = bytes(held[: whole_lines.match(held, skipped).end()])
+            records = record.findall(content[skipped:])
+            if records if is_first else content:
+                yield piece._replace(content=content, is_last_piece=False)
+                lead_in = piece.lead_in or _BYTE_ORDER_MARK + records[0] + b"\r\n"
+                piece = Piece(None, piece.piece_no + 1, True, piece.rows_before + len(records) - is_first, lead_in)
+                del held[: len(content)]
+            # Doubling keeps the search for the end of a very long record linear.
+            wanted = max(piece_bytes, 2 * len(held))
+        held += part
+    yield piece._replace(content=bytes(held))
 
 
 def fields_of(record: ColumnOrName) -> Column:

@@ -1,7 +1,8 @@
 """Small expressions on texts and lists that the other modules share."""
 
+import json
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def literal_texts(texts: Sequence[str]) -> Column:
+    """A constant list that is one node of a plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """The text without leading and trailing Unicode white space."""
     return F.trim(text, F.lit(WHITE_SPACE))
@@ -46,6 +52,12 @@ def content_hash(content: ColumnOrName) -> Column:
     return F.sha2(content, 256)
 
 
+def utc_month(moment: ColumnOrName) -> Column:
+    """A timestamp's month as YYYY-MM, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+    return F.substring(day.cast("string"), 1, 7)
+
+
 def or_none(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(NONE))
 

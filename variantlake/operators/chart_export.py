@@ -12,11 +12,11 @@ from variantlake.functions.fhir import (
     strings_of,
     url_of,
 )
-from variantlake.functions.text import let, or_empty, sorted_list
+from variantlake.functions.text import let, or_empty, sorted_list, sorted_set
 from variantlake.operators.charts import DEPENDENT_COUNTS, SITE, chart_members, is_patient, per_chart, per_patient
 from variantlake.operators.frames import lookup_side
 from variantlake.operators.pseudonyms import SITE_ID
-from variantlake.operators.transactions import assemble
+from variantlake.operators.transactions import assemble, transaction
 
 # Why an id can't be exported. Where several reasons apply, the earliest is reported.
 EXPORT_FAILURES = ["PseudoError", "FhirPatientNotFound", "FhirParseError"]
@@ -69,7 +69,7 @@ def chart_entries(ids: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def chart_bundles(entries: DataFrame, key: list[str] = SITE_ID) -> DataFrame:
-    """One transaction bundle per chart of these staged entries."""
+    """One transaction bundle per chart of these entries."""
     return assemble(entries.withColumn("entry", put_entry("resource_json", "request_url")), key)
 
 
@@ -147,7 +147,35 @@ def strict_outcomes(patients: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def strict_bundles(entries: DataFrame) -> DataFrame:
-    """The bundles of the staged `strict_entries` in which nothing leaks, free of local keys."""
+    """The bundles of the staged `strict_entries` in which nothing leaks."""
     leaking = lookup_side(entries.where("leaks").select(*PATIENT).distinct())
-    # Two records of one person can become the very same bundle.
-    return chart_bundles(entries.join(leaking, PATIENT, "left_anti"), PATIENT).drop("patient_key").distinct()
+    return chart_bundles(entries.join(leaking, PATIENT, "left_anti"), PATIENT)
+
+
+def record_status(members: DataFrame, pseudonyms: DataFrame) -> DataFrame:
+    """For each Patient on its own: the `local_id` that it is exported under, its `pseudonym` and its `status`.
+
+    That id is the Patient's logical id if this is also one of its identifier values, or else its first value.
+    """
+    is_identifier = F.array_contains("identifiers", F.col("patient_key"))
+    patients = per_patient(members, SITE, well_formed=F.bool_and("well_formed")).withColumn(
+        "local_id", F.when(is_identifier, F.col("patient_key")).otherwise(F.get("identifiers", 0))
+    )
+    status = F.when(~F.col("well_formed"), "FhirParseError").when(F.isnull("pseudonym"), "PseudoError")
+    return patients.join(pseudonyms, SITE_ID, "left").select(
+        *PATIENT, "local_id", "pseudonym", status.otherwise("Created").alias("status")
+    )
+
+
+def record_bundles(records: DataFrame, members: DataFrame) -> DataFrame:
+    """For each exportable row of `record_status`: its transaction, its sorted `request_urls` and its `patient_json`."""
+    renamed = F.when(is_patient(), replace_identifier("exchange_json", "local_id", "pseudonym"))
+    entries = members.join(records.where(is_created()), PATIENT).withColumns(
+        {"request_url": url_of("resource_type", "resource_id"), "patient_json": renamed}
+    )
+    entry = put_entry(F.coalesce("patient_json", "exchange_json"), "request_url")
+    return entries.groupBy(*PATIENT, "pseudonym").agg(
+        sorted_set("request_url").alias("request_urls"),
+        F.max("patient_json").alias("patient_json"),
+        transaction(sorted_set(entry)).alias("bundle_json"),
+    )

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.functions.fhir import EXCHANGED_TYPES, referenced_id, stored_facts, url_of
+from variantlake.functions.fhir import DEPENDENT_TYPES, EXCHANGED_TYPES, referenced_id, stored_facts, url_of
 from variantlake.functions.text import or_empty, or_false, or_zero, sorted_list, trimmed
-from variantlake.operators.frames import evaluate_once, lookup_side
+from variantlake.operators.frames import evaluate_once, lookup_side, stage_lookup
 from variantlake.operators.graphs import LOCAL_LIMIT, components
 from variantlake.sources.scratch import stage
 
@@ -147,6 +147,49 @@ def look_up(requests: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def resources_of(patients: DataFrame, store: DataFrame) -> DataFrame:
+    """The stored rows of these Patients (partner_id, resource_id) and of their dependents, with `patient_key`.
+
+    Only subjects are parsed to find them, and for a moderate number of Patients nothing is shuffled.
+    """
+    wanted = patients.select("partner_id", F.col("resource_id").alias("patient_key")).distinct()
+    wanted = stage_lookup(wanted, row_bytes=F.octet_length(F.concat("partner_id", "patient_key")) + 48)
+    subject = referenced_id(stored_facts(("subject",), DEPENDENT_TYPES)["subject"], "Patient")
+    members = store.where(F.col("resource_type").isin(*EXCHANGED_TYPES))
+    members = evaluate_once(members, patient_key=F.when(is_patient(), F.col("resource_id")).otherwise(subject))
+    return members.join(wanted, [*SITE, "patient_key"], "left_semi")
+
+
+def holders_of(ids: DataFrame, store: DataFrame) -> DataFrame:
+    """partner_id, resource_id and `local_id` of every Patient that has one of these ids as an identifier value."""
+    held = site_patients(store).withColumn("local_id", F.explode(F.array_distinct("identifiers"))).drop("identifiers")
+    return held.join(lookup_side(ids.select(*SITE, "local_id").distinct()), [*SITE, "local_id"], "left_semi")
+
+
+def raw_charts(ids: DataFrame, store: DataFrame) -> DataFrame:
+    """The stored text of each resource in the chart of each distinct id, with its `search_mode` and the `total`."""
+    holders = stage(holders_of(ids, store))
+    totals = lookup_side(holders.groupBy(*SITE, "local_id").agg(F.count("*").alias("total")))
+    charts = holders.withColumnRenamed("resource_id", "patient_key").join(totals, [*SITE, "local_id"])
+    resources = resources_of(holders, store).dropDuplicates([*SITE, "resource_type", "resource_id"])
+    search_mode = F.when(is_patient(), "match").otherwise("include").alias("search_mode")
+    return resources.join(charts, [*SITE, "patient_key"]).select(
+        *SITE, "local_id", "resource_type", "resource_id", search_mode, "total", "resource_json"
+    )
+
+
+def searchsets(requests: DataFrame, charts: DataFrame) -> DataFrame:
+    """For each request, its rows of `raw_charts` as one searchset bundle, Patients first. It may be empty."""
+    entry = F.format_string('{"resource":%s,"search":{"mode":"%s"}}', "resource_json", "search_mode")
+    entries = sorted_list(F.struct(~is_patient(), "resource_type", "resource_id", entry.alias("entry")))["entry"]
+    found = charts.groupBy(*SITE, "local_id", "total").agg(entries.alias("entries"))
+    shape = '{"resourceType":"Bundle","type":"searchset","total":%d,"entry":[%s]}'
+    bundle = F.format_string(shape, or_zero("total"), F.concat_ws(",", "entries"))
+    return requests.join(found, [*SITE, "local_id"], "left").select(
+        "request_id", *SITE, "local_id", bundle.alias("bundle_json")
+    )
+
+
 def identity_clusters(store: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataFrame:
     """Cluster each site's Patients that share identifier values, directly or through others."""
     values = F.filter(F.array_distinct("identifiers"), lambda value: trimmed(value) != "")

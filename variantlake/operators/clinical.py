@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.fhir import DEPENDENT_TYPES, DIAGNOSES, diagnosis_label, first_code, referenced_id, url_of
-from variantlake.functions.json_shapes import strings_by_path
+from variantlake.functions.json_shapes import leaves_of
 from variantlake.functions.text import first_where, sorted_set
 from variantlake.operators.charts import chart_members, per_chart, per_patient, read_resources
 from variantlake.operators.frames import lookup_side
@@ -98,9 +98,10 @@ def leaked_local_ids(store: DataFrame, replies: DataFrame) -> DataFrame:
         .groupBy("local_id")
         .agg(sorted_set("partner_id").alias("partner_ids"))
     )
-    pieces = store.select(*CENTRAL_KEY, F.inline(strings_by_path("resource_json"))).select(
-        *CENTRAL_KEY, "path", F.explode(F.split(F.replace("value", F.lit("_"), F.lit("/")), "/")).alias("local_id")
-    )
+    leaves = store.select(*CENTRAL_KEY, F.inline(leaves_of("resource_json")))
+    cut = F.split(F.replace(F.col("value").cast("string"), F.lit("_"), F.lit("/")), "/")
+    strings = leaves.where(F.schema_of_variant("value") == "STRING")
+    pieces = strings.select(*CENTRAL_KEY, "path", F.explode(cut).alias("local_id"))
     # Most pieces are words like "Patient". Ids come in few forms, which rules those out before the shuffle.
     form = F.hash(F.octet_length("local_id"), F.ascii("local_id")).alias("form")
     plausible = pieces.select("*", form).join(stage(known.select(form).distinct()), "form", "left_semi")

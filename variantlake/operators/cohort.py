@@ -189,17 +189,16 @@ def recurrent(calls: DataFrame, min_patients: int = 3) -> DataFrame:
 def alteration_matrix(calls: DataFrame) -> DataFrame:
     """One row per patient and gene with a nonsynonymous row, describing the alterations.
 
-    The result lists each cell's protein changes, so gathering its distinct variants takes no more room.
+    Variants are made distinct by a first aggregation and only counted by the second.
     """
+    listed = {"samples": TUMOR, "classifications": "variant_classification", "protein_changes": "hgvsp_short"}
+    samples, *lists = (F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in listed)
     return (
         calls.where(V.is_nonsynonymous() & F.isnotnull(V.gene()))
-        .groupBy(patient_id(), V.gene().alias("gene"))
-        .agg(
-            F.size(F.collect_set(TUMOR)).cast("bigint").alias("sample_count"),
-            F.size(F.collect_set(V.variant())).cast("bigint").alias("variant_count"),
-            sorted_set("variant_classification").alias("classifications"),
-            sorted_set("hgvsp_short").alias("protein_changes"),
-        )
+        .groupBy(patient_id(), V.gene().alias("gene"), V.variant().alias("variant"))
+        .agg(*(F.collect_set(source).alias(name) for name, source in listed.items()))
+        .groupBy("patient_id", "gene")
+        .agg(F.size(samples).cast("bigint").alias("sample_count"), F.count("variant").alias("variant_count"), *lists)
     )
 
 

@@ -1,14 +1,14 @@
 """The lake's variants, samples and patients tables, and their history."""
 
 from datetime import datetime
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantlake.functions.ids import patient_of
 from variantlake.functions.maf import LAKE_COLUMNS, NUMBER_COLUMNS, number_of
-from variantlake.functions.text import ascii_lower, non_empty, or_none, or_zero
+from variantlake.functions.text import ascii_lower, literal_texts, non_empty, or_none, or_zero
 from variantlake.functions.variants import NORMAL, TUMOR, VARIANT_COLUMNS, has_variant, sample_id, variant
 from variantlake.operators.charts import chart_counts
 from variantlake.operators.frames import with_previous
@@ -16,8 +16,6 @@ from variantlake.operators.maf_files import select_columns
 from variantlake.operators.raw_zone import FILE
 from variantlake.sources.scratch import stage
 
-# Parquet and Spark both break down on tables much wider than this.
-MAX_WIDE_COLUMNS = 10_000
 _WIDE_KEY = [*FILE, "row_no"]
 
 
@@ -53,21 +51,15 @@ def file_totals(calls: DataFrame) -> DataFrame:
 def delivered_columns(files: DataFrame) -> list[str]:
     """Every column name of the opened files, in ASCII lower case. These become a schema, so they are collected."""
     names = files.select(F.explode("names").alias("name")).distinct().select(ascii_lower("name").alias("name"))
-    found = names.where(F.col("name") != "").distinct().orderBy("name").take(MAX_WIDE_COLUMNS + 1)
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_WIDE_COLUMNS} distinct columns")
-    return [row.name for row in found]
+    return sorted(row.name for row in names.where(F.col("name") != "").distinct().collect())
 
 
 def wide_table(files: DataFrame, columns: list[str]) -> DataFrame:
     """All rows of the opened files under these columns, as text.
 
-    A name is percent-encoded where Parquet couldn't hold it or tell it from another. The column's
-    metadata keeps it as `delivered_as`.
+    A name is percent-encoded where Parquet couldn't hold it or tell it from another.
     """
-    aliases = [_stored_name(name) for name in columns]
-    values = [non_empty(alias).alias(alias, metadata={"delivered_as": name}) for alias, name in zip(aliases, columns)]
-    return select_columns(files, FILE, columns, aliases).select(*_WIDE_KEY, *values)
+    return select_columns(files, FILE, columns, [_stored_name(name) for name in columns], empty_as_null=True)
 
 
 def _stored_name(name: str) -> str:
@@ -77,22 +69,22 @@ def _stored_name(name: str) -> str:
 
 def wide_profile(table: DataFrame) -> DataFrame:
     """Per file and data column of a `wide_table`: how many values it has, how many differ, and the greatest."""
-    columns = [field for field in table.schema if "delivered_as" in field.metadata]
-    names = F.lit([field.metadata["delivered_as"] for field in columns]).cast("array<string>")
-    values = F.array(*(field.name for field in columns)).cast("array<string>")
-    cells = table.select(*FILE, F.posexplode(values).alias("at", "value"))
-    profile = {
-        "row_count": F.sum("count"),
-        "filled_count": F.sum(F.when(F.isnull("value"), 0).otherwise(F.col("count"))),
-        "distinct_count": F.count("value"),
-        "max_value": F.max("value"),
-    }
-    return (
-        cells.groupBy(*FILE, "at", "value")
-        .count()
-        .groupBy(*FILE, "at")
-        .agg(*(aggregate.alias(name) for name, aggregate in profile.items()))
-        .select(*FILE, F.get(names, "at").alias("column_name"), *profile)
+    columns = table.drop(*_WIDE_KEY).columns
+    values = F.expr(f"array({', '.join(f'`{name}`' for name in columns)})").cast("array<string>")
+    # Only filled cells are grouped. A last one, which every row has, counts the rows.
+    cells = table.select(*FILE, F.posexplode(F.array_append(values, "")).alias("at", "value")).dropna(subset="value")
+    profile = F.struct(F.sum("count").alias("filled"), F.count("*").alias("distinct"), F.max("value").alias("max"))
+    profiles = cells.groupBy(*FILE, "at", "value").count().groupBy(*FILE, "at").agg(profile.alias("profile"))
+    files = profiles.groupBy(*FILE).agg(F.map_from_entries(F.collect_list(F.struct("at", "profile"))).alias("profiles"))
+    names = F.posexplode(literal_texts([unquote(name) for name in columns])).alias("at", "column_name")
+    own = F.try_element_at("profiles", "at")
+    return files.select("*", names).select(
+        *FILE,
+        "column_name",
+        F.col("profiles")[len(columns)]["filled"].alias("row_count"),
+        or_zero(own["filled"]).alias("filled_count"),
+        or_zero(own["distinct"]).alias("distinct_count"),
+        own["max"].alias("max_value"),
     )
 
 

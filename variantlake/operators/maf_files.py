@@ -3,67 +3,66 @@
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from variantlake.functions.codecs import decompress, inflate
+from variantlake.functions.codecs import inflate
 from variantlake.functions.ids import is_sample_id
-from variantlake.functions.maf import NORMAL_BARCODE, TUMOR_BARCODE, cut_points, fields_of, records_of
-from variantlake.functions.text import ascii_lower, content_hash, let, or_empty, place_of, sorted_list, trimmed
+from variantlake.functions.maf import NORMAL_BARCODE, TUMOR_BARCODE, Piece, cut_pieces, fields_of, records_of
+from variantlake.functions.text import ascii_lower, let, literal_texts, non_empty, or_empty, place_of, sorted_list, trimmed
 from variantlake.operators.frames import evaluate_once
-from variantlake.sources.scratch import stage
+from variantlake.sources.scratch import stage, stage_measuring
 
 PIECE_BYTES_SETTING = "spark.variantlake.pieceBytes"
-_DEFAULT_PIECE_BYTES = 4 << 20
-# A file is cut once it would give more pieces than this, taking a compressed one at eight times its size.
-_MIN_PIECES = 4
-_INFLATION = 8
-_PIECES_PER_STAGED_FILE = 8
+_DEFAULT_PIECE_BYTES = 8 << 20
+_BATCH_BYTES = 8 << 20
+_PIECES = pa.schema(
+    {
+        "content": pa.binary(),
+        "piece_no": pa.int32(),
+        "is_last_piece": pa.bool_(),
+        "rows_before": pa.int64(),
+        "lead_in": pa.binary(),
+        "file_hash": pa.string(),
+    }
+)
 
 
 @dataclass(frozen=True)
 class MafFiles:
-    """A set of files, in two lanes by size.
+    """A set of files after one pass that has inflated, hashed and cut them, in two lanes by their real size.
 
-    An ordinary file is one row of `whole`, and is checked and cut into rows where it is read, without
-    any shuffle. A large one is cut between records into `pieces`, which many tasks work on, so no
-    task parses more than a few megabytes at a time. `pieces` is None if there is no large file.
+    An ordinary file is a single piece, a row of `whole`, and is checked and cut into rows where it is
+    read, without any shuffle. A large one has several `pieces`, which many tasks work on, so no task
+    holds more than a few megabytes of it at a time. `pieces` is None if there is no large file.
 
-    Both lanes have the files' own columns, `content`, the whole file's `file_hash`, `piece_no` from
-    0, `is_last_piece` and `rows_before`.
+    Both lanes have the files' own columns, `content`, `piece_no` from 0, `is_last_piece` and
+    `rows_before`. The last piece has the whole file's `file_hash`.
     """
 
     key: str
     whole: DataFrame
     pieces: DataFrame | None
+    comments: bool
 
     @classmethod
-    def read(cls, files: DataFrame, key: str, compressed: Column | None = None) -> "MafFiles":
-        """Take the `content` of each row, which `key` identifies. Where it doesn't decompress, it becomes null."""
+    def read(cls, files: DataFrame, key: str, compressed: Column | bool = False, comments: bool = True) -> "MafFiles":
+        """Read the `content` of each row, which `key` identifies, now. Where it doesn't decompress, it ends in null.
+
+        Turn `comments` off for files that are known to have none, so that a row may start with `#`.
+        """
         piece_bytes = int(files.sparkSession.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
-        is_compressed = F.lit(False) if compressed is None else compressed
-        limit = _MIN_PIECES * piece_bytes
-        is_large = F.length("content") > F.when(is_compressed, limit // _INFLATION).otherwise(limit)
-        large, whole = files.where(is_large), files.where(~is_large)
-        if compressed is not None:
-            whole = decompress(whole, compressed)
-        whole = whole.withColumns(
-            {
-                "file_hash": content_hash("content"),
-                "piece_no": F.lit(0),
-                "is_last_piece": F.lit(True),
-                "rows_before": F.lit(0).cast("bigint"),
-                "lead_in": F.lit(None).cast("binary"),
-            }
-        )
-        if large.isEmpty():
-            return cls(key, whole, None)
-        large = large.withColumn("_inflate", is_compressed)
-        pieces = large.mapInArrow(lambda batches: _cut(batches, piece_bytes), whole.schema.toNullable())
-        return cls(key, whole, stage(pieces, rows_per_file=_PIECES_PER_STAGED_FILE))
+        schema = StructType([*files.drop("content").schema.toNullable(), *from_arrow_schema(_PIECES)])
+        cut = files.withColumn("_inflate", F.lit(compressed)).mapInArrow(partial(_cut, piece_bytes, comments), schema)
+        is_whole = is_first_piece() & F.col("is_last_piece")
+        pieces, counts = stage_measuring(cut, partial=F.count_if(~is_whole))
+        return cls(key, pieces.where(is_whole), pieces.where(~is_whole) if counts["partial"] else None, comments)
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> "MafFiles":
         """Do the same to both lanes."""
@@ -76,13 +75,14 @@ class MafFiles:
         were UTF-8. `tumor_at` and `normal_at` are the places of the barcode columns. `rows` has the
         remaining records, not yet cut into fields.
         """
-        return self.apply(_open)
+        return self.apply(partial(_open, self.comments))
 
     def check(self) -> "MafFiles":
         """Open the files, and add to every piece these facts about its whole file.
 
-        They are `is_text`, `row_count`, the distinct trimmed barcodes as `samples`, which is null if any
-        row is ragged or isn't UTF-8, and on the first piece the ill-formed barcodes in order as `offenders`.
+        They are `file_hash`, `is_text`, `row_count`, the distinct trimmed barcodes as `samples`, which is
+        null if any row is ragged or isn't UTF-8, and the ill-formed barcodes in order as `offenders`. Only
+        the first piece has these two lists in full; later ones get one ill-formed sample, if there is any.
         """
         opened = self.open()
         pieces = None if opened.pieces is None else _check_together(opened.pieces, self.key)
@@ -106,33 +106,45 @@ def is_first_piece() -> Column:
     return F.col("piece_no") == 0
 
 
-def _cut(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+def _cut(piece_bytes: int, comments: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompressor = zstandard.ZstdDecompressor()
+
+    def pieces_of(stored: memoryview, is_compressed: bool) -> Iterator[tuple]:
+        digest, count = hashlib.sha256(), 0
+        try:
+            for piece in cut_pieces(inflate(stored, decompressor) if is_compressed else [stored], piece_bytes, comments):
+                digest.update(piece.content)
+                count += 1
+                yield *piece, digest.hexdigest() if piece.is_last_piece else None
+        except zstandard.ZstdError:
+            yield *Piece(None, count), None
+
+    def with_own_columns(batch: pa.RecordBatch, rows: list[int], pieces: list[tuple]) -> pa.RecordBatch:
+        own = batch.drop_columns(["content", "_inflate"]).take(rows)
+        return pa.record_batch([*own.columns, *zip(*pieces)], schema=pa.schema([*own.schema, *_PIECES]))
+
     for batch in batches:
-        for row in (batch.slice(at, 1) for at in range(len(batch))):
-            stored = row["content"][0].as_buffer()
-            data = inflate(stored) if row["_inflate"][0].as_py() else stored
-            file_hash = None if data is None else hashlib.sha256(data).hexdigest()
-            lead_in, cuts = cut_points(b"" if data is None else data, piece_bytes)
-            ends = [start for start, _ in cuts[1:]] + [None]
-            for piece_no, ((start, rows_before), end) in enumerate(zip(cuts, ends)):
-                piece = dict(zip(row.schema.names[:-1], row.columns))
-                piece["content"] = pa.array([None if data is None else bytes(data[start:end])], pa.binary())
-                piece["file_hash"] = pa.array([file_hash], pa.string())
-                piece["piece_no"] = pa.array([piece_no], pa.int32())
-                piece["is_last_piece"] = pa.array([end is None])
-                piece["rows_before"] = pa.array([rows_before])
-                piece["lead_in"] = pa.array([lead_in if piece_no else None], pa.binary())
-                yield pa.record_batch(piece)
-
-
-def _open(files: DataFrame) -> DataFrame:
-    is_text, records, header_and_rows, header_facts = _opening_steps()
+        rows, pieces, size = [], [], 0
+        for row, (content, is_compressed) in enumerate(zip(batch["content"], batch["_inflate"].to_pylist())):
+            for piece in pieces_of(memoryview(content.as_buffer() or b""), is_compressed):
+                rows.append(row)
+                pieces.append(piece)
+                size += len(piece[0] or b"")
+                if size >= _BATCH_BYTES:
+                    yield with_own_columns(batch, rows, pieces)
+                    rows, pieces, size = [], [], 0
+        if rows:
+            yield with_own_columns(batch, rows, pieces)
+
+
+def _open(comments: bool, files: DataFrame) -> DataFrame:
+    is_text, records, header_and_rows, header_facts = _opening_steps(comments)
     opened = evaluate_once(files.withColumn("is_text", is_text), records=records)
     return opened.select(*files.columns, "is_text", *header_and_rows).select("*", *header_facts)
 
 
 @cache
-def _opening_steps() -> tuple[Column, Column, list[Column], list[Column]]:
+def _opening_steps(comments: bool) -> tuple[Column, Column, list[Column], list[Column]]:
     data, first = F.coalesce(F.concat("lead_in", "content"), "content"), F.get("records", 0)
     header_and_rows = [
         or_empty(fields_of(first)).alias("header"),
@@ -144,7 +156,7 @@ def _opening_steps() -> tuple[Column, Column, list[Column], list[Column]]:
         place_of("header", TUMOR_BARCODE).alias("tumor_at"),
         place_of("header", NORMAL_BARCODE).alias("normal_at"),
     ]
-    return F.is_valid_utf8(data.cast("string")), records_of(data, "is_text"), header_and_rows, header_facts
+    return F.is_valid_utf8(data.cast("string")), records_of(data, "is_text", comments), header_and_rows, header_facts
 
 
 def has_barcode_columns() -> Column:
@@ -190,13 +202,17 @@ def _check_together(pieces: DataFrame, key: str) -> DataFrame:
     """Check each opened piece, combine the findings per file, and hand them back to the pieces."""
     is_sound = F.bool_and(F.isnotnull("samples"))
     facts = {
-        "is_text": F.bool_and("is_text"),
+        "file_hash": F.max("file_hash"),
+        "is_text": F.when(F.bool_and(F.isnotnull("is_text")), F.bool_and("is_text")),
         "row_count": F.sum("row_count"),
         "samples": F.when(is_sound, F.array_distinct(F.flatten(F.collect_list("samples")))),
         "offenders": F.flatten(sorted_list(F.struct("piece_no", "offenders"))["offenders"]),
     }
     files = stage(_check(pieces).groupBy(key).agg(*(fact.alias(name) for name, fact in facts.items())))
-    return pieces.drop("is_text").join(files, key).withColumn("offenders", F.when(is_first_piece(), F.col("offenders")))
+    first = pieces.where(is_first_piece()).drop(*facts).join(files, key)
+    telling = F.when(F.isnotnull("samples"), F.slice("offenders", 1, 1))
+    brief = files.withColumns({"samples": telling, "offenders": telling})
+    return first.union(pieces.where(~is_first_piece()).drop(*facts).join(brief, key))
 
 
 def explode_rows(opened: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -207,7 +223,11 @@ def explode_rows(opened: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def select_columns(
-    opened: DataFrame, keep: Sequence[str], columns: Sequence[str], aliases: Sequence[str] | None = None
+    opened: DataFrame,
+    keep: Sequence[str],
+    columns: Sequence[str],
+    aliases: Sequence[str] | None = None,
+    empty_as_null: bool = False,
 ) -> DataFrame:
     """The rows of the opened files with these columns, given in ASCII lower case, under their aliases if any.
 
@@ -216,8 +236,11 @@ def select_columns(
     """
     places = let(
         F.transform("names", ascii_lower),
-        lambda names: F.transform(F.lit(list(columns)).cast("array<string>"), lambda name: place_of(names, name)),
+        lambda names: F.transform(literal_texts(columns), lambda name: place_of(names, name)),
     )
     rows = explode_rows(opened.withColumn("places", places), [*keep, "places"])
-    picked = [F.expr(f"get(fields, places[{at}])").alias(name) for at, name in enumerate(aliases or columns)]
-    return rows.select(*keep, "row_no", *picked)
+    if empty_as_null:
+        rows = evaluate_once(rows, filled=F.transform("fields", non_empty))
+    source = "filled" if empty_as_null else "fields"
+    picked = [f"get({source}, places[{at}]) AS `{name}`" for at, name in enumerate(aliases or columns)]
+    return rows.selectExpr(*keep, "row_no", *picked)

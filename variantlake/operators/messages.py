@@ -16,8 +16,10 @@ from variantlake.functions.ids import compressed_name, is_app_id, is_file_name,
 from variantlake.functions.json_shapes import FLAG, TEXT, Required, is_complete, list_of, map_of, parse, record
 from variantlake.functions.text import ColumnOrName, content_hash, let, or_empty
 from variantlake.operators.frames import evaluate_once
+from variantlake.operators.pseudonyms import SITE_ID
 from variantlake.operators.sites import with_settings
-from variantlake.operators.transactions import part_as_transaction
+from variantlake.operators.transactions import ChartOutbox
+from variantlake.sources.outputs import Outputs
 
 TASK_LIFETIME_SECONDS = 60
 
@@ -195,11 +197,21 @@ def file_transfers(files: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def bundle_task_id() -> Column:
+    """A chart that returns to an earlier state is sent by another run, and so as another task."""
+    return F.concat_ws("-", "partner_id", F.lit("bundle"), "bundle_id", "run_no")
+
+
+def task_outbox(out: Outputs, sites: DataFrame) -> ChartOutbox:
+    """The outbox that sends charts as tasks."""
+    return ChartOutbox(out, "bundle_tasks", SITE_ID, lambda bundles: bundle_tasks(bundles, sites))
+
+
 def bundle_tasks(bundles: DataFrame, sites: DataFrame) -> DataFrame:
-    """A task for each bundle, or for each part of an outsize one. Clinical data takes this lane at every site."""
-    task_id = F.concat_ws("-", "partner_id", F.lit("bundle"), "bundle_id", "part_no")
-    body = F.concat(F.lit('[{"kind":"Fhir","bundle":'), part_as_transaction(), F.lit("}]"))
-    return _addressed(bundles, sites).select(*_task_columns(F.xxhash64(task_id), task_id, F.current_timestamp(), body))
+    """One task for each bundle in the journal of a `ChartOutbox`. Clinical data takes this lane at every site."""
+    task_id = bundle_task_id()
+    body = F.concat(F.lit('[{"kind":"Fhir","bundle":'), "bundle_json", F.lit("}]"))
+    return _addressed(bundles, sites).select(*_task_columns(F.xxhash64(task_id), task_id, F.col("sent_at"), body))
 
 
 def describe_outbox(tasks: DataFrame, transfers: DataFrame) -> DataFrame:

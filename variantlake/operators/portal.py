@@ -155,16 +155,14 @@ def _mutation_record() -> Column:
     return F.when(fields[0].startswith("#"), F.regexp_replace(record, r"\A(#[^\t]*)", '"$1"')).otherwise(record)
 
 
-def read_study_file(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+def read_study_file(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The lines of a study's clinical file, with `header_no` 1 to 4 for the header lines and 0 for the rest."""
     # Tasks read the file in pieces, so the header is known by its text. A data line may look the same.
-    header_no = F.array_position(F.lit(HEADERS[name]), F.col("value")).cast("int")
-    is_first = F.row_number().over(Window.partitionBy("value").orderBy("value")) == 1
-    return spark.read.text(paths, lineSep="\n").select(
-        F.lit(name).alias("file_name"),
-        F.when(is_first, header_no).otherwise(0).alias("header_no"),
-        F.col("value").alias("line"),
-    )
+    lines = spark.read.text(path, lineSep="\n").select(F.lit(name), F.lit(0), "value").toDF("file_name", "header_no", "line")
+    like_header = F.col("line").isin(HEADERS[name])
+    is_first = F.row_number().over(Window.partitionBy("line").orderBy("line")) == 1
+    header_no = F.when(is_first, F.array_position(F.lit(HEADERS[name]), F.col("line")).cast("int")).otherwise(0)
+    return lines.where(like_header).withColumn("header_no", header_no).union(lines.where(~like_header))
 
 
 def study_descriptors(spark: SparkSession, study: Study) -> DataFrame:

@@ -131,22 +131,21 @@ def recover(pseudonyms: DataFrame, secrets: DataFrame) -> DataFrame:
     return joined.select(*pseudonyms.columns, recovered.alias("recovered_id"))
 
 
-def like_the_service(ids: DataFrame, issued: DataFrame, keys: DataFrame, encoding: str = "base64url") -> DataFrame:
+def like_the_service(ids: DataFrame, issued: DataFrame, keys: DataFrame) -> DataFrame:
     """Give each local id the pseudonym that its site's service has issued, or would issue.
 
-    `keys` comes from `read_keysets`. A site's key is used only once it has reproduced pseudonyms
+    `keys` comes from `primary_keys`. A site's key is used only once it has reproduced pseudonyms
     that the service really issued, and more than half of them, since a wrong or retired key would
     silently split patients in two. `source` is issued, computed, or pending if there is no way but to
     ask the service. `key_status` is verified, mismatch, unchecked or no_key.
     """
     sealed = F.concat("prefix", siv_encrypt("local_id"))
-    spellings = {
-        "base64url": F.translate(to_base64(sealed), "+/=", "-_"),
-        "base64": to_base64(sealed),
-        "hex": F.lower(F.hex(sealed)),
-    }
-    computed = spellings[encoding]
-    keys = with_siv_key(keys, F.col("key")).select("partner_id", "prefix", "siv_key")
+    computed = (
+        F.when(F.col("spelling") == "hex", F.lower(F.hex(sealed)))
+        .when(F.col("spelling") == "base64", to_base64(sealed))
+        .otherwise(F.translate(to_base64(sealed), "+/=", "-_"))
+    )
+    keys = with_siv_key(keys, F.col("key")).select("partner_id", "spelling", "prefix", "siv_key")
     agreement = (
         issued.join(keys, "partner_id")
         .groupBy("partner_id")

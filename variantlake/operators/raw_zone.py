@@ -22,7 +22,7 @@ from variantlake.sources.scratch import stage
 FILE = ["partner_id", "maf_id"]
 
 
-def open_payloads(payloads: DataFrame, key: str, compressed: Column) -> MafFiles:
+def open_payloads(payloads: DataFrame, key: str, compressed: Column, comments: bool = True) -> MafFiles:
     """Decompress and check each `content`. Adds whether it is `readable`, and if not, the `reason`."""
     reason = (
         F.when(F.isnull("is_text"), "bad_zstd")
@@ -31,7 +31,7 @@ def open_payloads(payloads: DataFrame, key: str, compressed: Column) -> MafFiles
         .when(has_repeats("names"), "repeated_column")
         .when(F.isnull("samples"), "ragged_row")
     )
-    checked = MafFiles.read(payloads, key, compressed).check()
+    checked = MafFiles.read(payloads, key, compressed, comments).check()
     return checked.apply(lambda files: evaluate_once(files, reason=reason).withColumn("readable", F.isnull("reason")))
 
 
@@ -41,13 +41,13 @@ def maf_objects(objects: DataFrame) -> DataFrame:
     return mafs.select("object_key", *maf_key_parts("object_key"), "stored_at", "content")
 
 
-def _open_objects(objects: DataFrame) -> MafFiles:
-    return open_payloads(maf_objects(objects), "object_key", ~F.col("object_key").endswith(".maf"))
+def _open_objects(objects: DataFrame, comments: bool = True) -> MafFiles:
+    return open_payloads(maf_objects(objects), "object_key", ~F.col("object_key").endswith(".maf"), comments)
 
 
-def check_objects(objects: DataFrame) -> DataFrame:
+def check_objects(objects: DataFrame, comments: bool = True) -> DataFrame:
     """One row per MAF object, readable or not, with the facts about it. Its extension tells if it is compressed."""
-    return _open_objects(objects).frame().where(is_first_piece()).drop("content", "rows")
+    return _open_objects(objects, comments).frame().where(is_first_piece()).drop("content", "rows")
 
 
 def _keys_by_file(objects: DataFrame) -> DataFrame:
@@ -64,18 +64,18 @@ def describe_stored(checked: DataFrame, *facts: str) -> DataFrame:
     return first_per_key(checked.where("readable").select(*FILE, "object_key", *facts), FILE, ["object_key"])
 
 
-def stored_files(objects: DataFrame) -> MafFiles:
-    """The stored files with all their content, opened.
+def stored_files(objects: DataFrame, comments: bool = True) -> MafFiles:
+    """The stored files with all their content, opened. Without `comments`, a line that starts with `#` is a row.
 
     The few files that lie in the zone under several extensions are found from the keys and sorted
     out first, so that no content has to be shuffled.
     """
     twins = _keys_by_file(objects).where(F.size("keys") > 1)
     if not twins.isEmpty():
-        copies = stage(check_objects(_objects_of(twins, objects)).select(*FILE, "object_key", "readable"))
+        copies = stage(check_objects(_objects_of(twins, objects), comments).select(*FILE, "object_key", "readable"))
         spare = stage(copies.join(describe_stored(copies), "object_key", "left_anti").select("object_key"))
         objects = objects.join(spare, "object_key", "left_anti")
-    return _open_objects(objects).apply(lambda files: files.where("readable"))
+    return _open_objects(objects, comments).apply(lambda files: files.where("readable"))
 
 
 def unreadable_files(objects: DataFrame, loaded: DataFrame) -> DataFrame:

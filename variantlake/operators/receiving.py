@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.ids import SIDECAR_FOLDER, sidecar_key
-from variantlake.functions.text import content_hash
-from variantlake.operators.charts import is_patient
-from variantlake.operators.frames import first_per_key, lookup_side
+from variantlake.functions.text import content_hash, or_false
+from variantlake.operators.charts import is_patient, read_resources
+from variantlake.operators.frames import first_per_key, lookup_side, stage_lookup
 from variantlake.session import together
 from variantlake.sources.scratch import stage, stage_measuring
 
@@ -95,8 +95,11 @@ def new_objects(puts: DataFrame, admitted: DataFrame) -> DataFrame:
 
     file = stored_object("object_key", F.col("payload"), False)
     sidecar = stored_object("sidecar_key", F.to_json("meta").cast("binary"), True)
-    objects = F.when(F.col("stores_sidecar"), F.array(file, sidecar)).otherwise(F.array(file))
-    return puts.join(admitted, PUT_ID).select(
+    # Nearly every put stores both, so only the few others are joined, and the payloads stay where they are.
+    decided = puts.select(*PUT_ID).join(admitted, PUT_ID, "left").where(~or_false("stores_sidecar"))
+    others = stage_lookup(decided.select(*PUT_ID, F.isnotnull("stores_sidecar").cast("int").alias("kept")), row_bytes=64)
+    objects = F.slice(F.array(file, sidecar), 1, F.coalesce("kept", F.lit(2)))
+    return puts.join(others, PUT_ID, "left").select(
         "source", "source_id", F.col("received_at").alias("stored_at"), F.inline(objects)
     )
 
@@ -148,18 +151,42 @@ def clinical_writes(items: DataFrame) -> DataFrame:
     )
 
 
-def write_conflicts(items: DataFrame) -> DataFrame:
-    """The resources that valid transactions put from several senders, or for several patients.
+def key_outcomes(task_answers: DataFrame, socket_answers: DataFrame, zone: DataFrame) -> DataFrame:
+    """For each key that was put: what the two lanes say became of their puts, and what the zone holds there."""
+    answers = task_answers.select("object_key", "outcome", F.lit(True).alias("is_task")).union(
+        socket_answers.select("object_key", "outcome", F.lit(False))
+    )
+    is_stored, is_refused = F.col("outcome").isin("stored", "sidecar_exists"), F.col("outcome") == "object_exists"
+    counts = {
+        "task_puts": F.col("is_task"),
+        "socket_puts": ~F.col("is_task"),
+        "stored_puts": is_stored,
+        "refused_puts": is_refused,
+    }
+    puts = answers.where(is_stored | is_refused).groupBy("object_key")
+    puts = puts.agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    held = zone.select("object_key", "source", "source_id", content_hash("content").alias("content_hash"))
+    return puts.join(held, "object_key", "left").select(
+        "object_key", (F.col("source") == "existing").alias("existed"), *counts, "source", "source_id", "content_hash"
+    )
+
 
-    Whose a version is shows in a Patient's identifiers and in a dependent's subject. Versions that name
-    nobody contradict nothing.
+def write_conflicts(items: DataFrame, store: DataFrame) -> DataFrame:
+    """The resources that valid transactions put from several senders, or that have belonged to several patients.
+
+    Whose a version is, stored or put, shows in a Patient's identifiers and in a dependent's subject.
+    Versions that name nobody contradict nothing.
     """
     entries = items.where("is_transaction").select("sender", "received_at", F.inline("entries"))
-    identifiers = F.sort_array(F.array_distinct("resource.identifiers"))
-    owner = F.when(is_patient(), identifiers).otherwise(F.array_compact(F.array("resource.subject")))
-    versions = entries.groupBy(
-        "resource_type", F.col("resource.id").alias("resource_id"), "sender", owner.alias("owner")
-    ).agg(F.count("*").alias("puts"), F.max("received_at").alias("received_at"))
+    puts = entries.select("sender", "received_at", "resource_type", F.col("resource.id").alias("resource_id"), "resource.*")
+    stored = read_resources(store, ["identifiers", "subject"])
+    identifiers = F.sort_array(F.array_distinct("identifiers"))
+    owner = F.when(is_patient(), identifiers).otherwise(F.array_compact(F.array("subject")))
+    versions = (
+        puts.unionByName(stored, allowMissingColumns=True)
+        .groupBy("resource_type", "resource_id", "sender", owner.alias("owner"))
+        .agg(F.count("sender").alias("puts"), F.max("received_at").alias("received_at"))
+    )
     resources = versions.groupBy("resource_type", "resource_id").agg(
         F.count_distinct(F.when(F.size("owner") > 0, F.col("owner"))).alias("owner_count"),
         F.count_distinct("sender").alias("sender_count"),

@@ -21,7 +21,7 @@ from variantlake.operators.chart_export import (
 )
 from variantlake.operators.frames import evaluate_once, first_per_key, spread
 from variantlake.operators.maf_files import MafFiles, is_first_piece
-from variantlake.operators.messages import bundle_tasks, file_tasks, file_transfers
+from variantlake.operators.messages import file_tasks, file_transfers, task_outbox
 from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
 from variantlake.operators.sites import with_settings
 from variantlake.operators.upload_checks import upload_files, upload_samples, verdicts
@@ -207,9 +207,9 @@ class Shipment:
         return files.select("upload_id", "partner_id", "uploaded_at", "maf_id", sidecar.alias("sidecar"), "payload")
 
     def bundles(self) -> DataFrame:
-        """One transaction bundle for each distinct patient of the accepted uploads, free of local keys."""
+        """One transaction bundle for each distinct patient of the accepted uploads."""
         patients = self.decisions.where(is_created()).select("partner_id", F.inline("pseudonyms")).distinct()
-        return chart_bundles(stage(chart_entries(patients, self.members))).drop("local_id")
+        return chart_bundles(chart_entries(patients, self.members))
 
     def post_files(self, files: DataFrame, out: Outputs) -> list[DataFrame]:
         """Write the message of each of the staged `files` that has none yet. Returns all tasks and transfers."""
@@ -222,10 +222,10 @@ class Shipment:
         return [tasks.read(), transfers.read()]
 
     def post_bundles(self, out: Outputs) -> DataFrame:
-        """Write the task of each bundle that has none yet. Returns all those tasks."""
-        tasks = out.table("outgoing/bundle_tasks")
-        tasks.append_unseen(bundle_tasks(self.bundles(), self.sites), ["task_id"])
-        return tasks.read()
+        """Write a task for each bundle that differs from the last one sent. Returns all tasks so far."""
+        outbox = task_outbox(out, self.sites)
+        outbox.send(self.bundles())
+        return outbox.outgoing.read()
 
     def outcomes(self, files: DataFrame) -> DataFrame:
         """One row per upload with its status and both hashes; an accepted one also has its counts."""
@@ -244,11 +244,17 @@ class Shipment:
             *(F.when(is_created(), count.cast("bigint")).alias(name) for name, count in counts.items()),
         )
 
-    def receipts(self, files: DataFrame) -> DataFrame:
-        """Both hashes of each accepted upload and its map from local id to pseudonym. This re-identifies."""
-        return self.decisions.join(files.select("upload_id", "maf_id"), "upload_id").select(
+    def keep_receipts(self, files: DataFrame, out: Outputs) -> DataFrame:
+        """Write both hashes and the map from local id to pseudonym for each file that has no receipt yet.
+
+        Returns all receipts. They re-identify patients.
+        """
+        receipts = self.decisions.join(files.select("upload_id", "maf_id"), "upload_id").select(
             "upload_id", "partner_id", "origin_maf_id", "maf_id", F.map_from_entries("pseudonyms").alias("pseudonyms")
         )
+        table = out.table("site/receipts")
+        table.append_unseen(receipts, ["upload_id"])
+        return table.read()
 
     def rejections(self) -> DataFrame:
         """The uploads that are held back, with the reason."""

@@ -67,8 +67,8 @@ def near_duplicates(calls: DataFrame, min_jaccard: float = 0.7, min_variants: in
     threshold = Fraction(str(min_jaccard)).limit_denominator()
     if not 0 < threshold <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    rows = variant_rows(calls, F.col(TUMOR).alias("sample"))
-    sets = stage(rows.join(stage(_suspects(rows, threshold)), "sample", "left_semi").distinct())
+    rows = stage(variant_rows(calls, F.col(TUMOR).alias("sample")).withColumn("hash", F.xxhash64(*VARIANT_COLUMNS)))
+    sets = stage(rows.drop("hash").join(stage(_suspects(rows, threshold)), "sample", "left_semi").distinct())
     members = stage(_fold_equal_sets(sets, min_variants))
     leaders = members.where(F.col("sample") == F.col("set"))
     similar = _similar_sets(sets.join(leaders, "sample").drop("sample"), threshold)
@@ -101,7 +101,7 @@ def _suspects(rows: DataFrame, threshold: Fraction) -> DataFrame:
     Both bounds err in the sample's favour: its rows with a shared variant are at least as many as its
     shared variants, and the bits that its private variants set are at most as many as those.
     """
-    hashes = rows.select("sample", F.xxhash64(*VARIANT_COLUMNS).alias("hash"))
+    hashes = rows.select("sample", "hash")
     patient = F.xxhash64(patient_of("sample"))
     spans_patients = hashes.groupBy("hash").agg((F.min(patient) != F.max(patient)).alias("is_shared"))
     private_bit = F.when(F.isnull("is_shared"), F.expr("shiftleft(1L, int(pmod(hash, 64)))"))
@@ -156,7 +156,7 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     contents = held.select("set", *VARIANT_COLUMNS)
     return (
-        candidates.join(_side(contents, "a", "set"), "set_a")
+        salted_join(stage(candidates), _side(contents, "a", "set"), ["set_a"], "set_b")
         .join(_side(contents, "b", "set"), ["set_b", *VARIANT_COLUMNS])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))

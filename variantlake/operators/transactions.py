@@ -1,62 +1,70 @@
-"""Assembling FHIR transaction bundles from their entries."""
+"""Assembling FHIR transaction bundles, and sending each chart whenever it differs from what was sent last."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.text import content_hash, sorted_list
-from variantlake.sources.scratch import stage
-
-ENTRIES_PER_PART = 10_000
-
-_OPENING = '{"resourceType":"Bundle","type":"transaction","entry":['
-_CLOSING = "]}"
+from variantlake.sources.outputs import Outputs
 
 
 def transaction(entries: Column) -> Column:
     """The JSON of a transaction bundle, without a bundle id, from a list of entries as JSON."""
-    return F.concat(F.lit(_OPENING), F.array_join(entries, ","), F.lit(_CLOSING))
+    opening = '{"resourceType":"Bundle","type":"transaction","entry":['
+    return F.concat(F.lit(opening), F.array_join(entries, ","), F.lit("]}"))
+
+
+def assemble(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One whole transaction per key, of any size, from rows of `entry`.
+
+    `bundle_id` depends on the content alone, so it is the same in every run and gives away no local id.
+    """
+    bundles = entries.groupBy(*key).agg(transaction(sorted_list("entry")).alias("bundle_json"))
+    return bundles.select(*key, content_hash("bundle_json").alias("bundle_id"), "bundle_json")
 
 
-def assemble(entries: DataFrame, key: Sequence[str], entries_per_part: int = ENTRIES_PER_PART) -> DataFrame:
-    """One transaction bundle per key, from rows of `request_url` and `entry`. `entries` is read twice.
+def without_local_keys(bundles: DataFrame) -> DataFrame:
+    """What a receiver needs of the bundles of a run. It must apply them in order of `run_no`."""
+    return bundles.select("partner_id", "run_no", "bundle_id", "bundle_json")
 
-    Nearly every bundle is one row. An outsize one is cut into parts that different tasks build: its
-    `bundle_json` values, joined in order of `part_no` up to `last_part`, are the bundle. `bundle_id`
-    depends on the content alone, so it is the same in every run and gives away no local id.
+
+class ChartOutbox:
+    """The table `outgoing/<name>`, and at the site a journal of every chart version that went there.
+
+    A run first adds the changed bundles to the journal, and then derives the outgoing rows from the
+    journal by `pack`. So a run that stops in between is completed by the next, even if charts have
+    changed again by then.
     """
-    sizes = entries.groupBy(*key).agg(
-        F.ceil(F.count("*") / entries_per_part).cast("int").alias("parts"),
-        F.min(F.xxhash64("request_url")).alias("lowest"),
-        F.max(F.xxhash64("request_url")).alias("greatest"),
-        F.bit_xor(F.xxhash64("entry")).alias("checksum"),
-    )
-    outsize = stage(sizes.where(F.col("parts") > 1))
-    lot, last_part = F.xxhash64("request_url"), F.coalesce("parts", F.lit(1))
-    # Pinning one entry to each end makes sure that the parts which open and close the bundle exist.
-    part_no = (
-        F.when(lot == F.col("lowest"), 1).when(
-            lot == F.col("greatest"), last_part
-        ).otherwise(F.pmod(lot, last_part) + 1)
-    )
-    outsize_id = content_hash(F.concat(F.hex("lowest"), F.hex("greatest"), F.hex("checksum")))
-    parts = (
-        entries.join(outsize, list(key), "left")
-        .groupBy(*key, outsize_id.alias("id"), part_no.cast("int").alias("part_no"), last_part.alias("last_part"))
-        .agg(F.array_join(sorted_list("entry"), ",").alias("entries"))
-    )
-    bundle_json = F.concat(
-        F.when(F.col("part_no") == 1, _OPENING).otherwise(","),
-        "entries",
-        F.when(F.col("part_no") == F.col("last_part"), _CLOSING).otherwise(""),
-    )
-    bundle_id = F.coalesce("id", content_hash("entries"))
-    return parts.select(*key, bundle_id.alias("bundle_id"), "part_no", "last_part", bundle_json.alias("bundle_json"))
-
-
-def part_as_transaction() -> Column:
-    """A row of `assemble` as a complete transaction, for a transport whose messages can't be of any size."""
-    text = F.col("bundle_json")
-    opened = F.when(F.col("part_no") == 1, text).otherwise(F.concat(F.lit(_OPENING), F.substr(text, F.lit(2))))
-    return F.concat(opened, F.when(F.col("part_no") == F.col("last_part"), "").otherwise(_CLOSING))
+
+    def __init__(
+        self, out: Outputs, name: str, key: Sequence[str], pack: Callable[[DataFrame], DataFrame] = without_local_keys
+    ):
+        self.key, self.pack, self.journal_name = list(key), pack, f"{name}_by_{key[-1]}"
+        described = "bundle_id string, bundle_json string, reason string, run_no int, run_name string, sent_at timestamp"
+        schema = ", ".join([*(f"{column} string" for column in key), described])
+        self.journal = out.table(f"site/sent/{self.journal_name}", schema)
+        self.outgoing = out.table(f"outgoing/{name}")
+
+    def send(self, bundles: DataFrame, run_name: str | None = None) -> None:
+        """Send the `assemble`d bundles that are new or changed. A run with a name takes effect only once."""
+
+        def changed(journal: DataFrame) -> DataFrame:
+            last = journal.groupBy(*self.key).agg(F.max_by("bundle_id", "run_no").alias("last_id"))
+            differing = bundles.join(last, self.key, "left").where(~F.col("bundle_id").eqNullSafe(F.col("last_id")))
+            return differing.select(
+                *self.key,
+                "bundle_id",
+                "bundle_json",
+                F.when(F.isnull("last_id"), "new").otherwise("changed").alias("reason"),
+                F.lit(len(self.journal.versions()) + 1).alias("run_no"),
+                F.lit(run_name).cast("string").alias("run_name"),
+                F.current_timestamp().alias("sent_at"),
+            )
+
+        self.journal.append_derived(changed, run_name or "")
+        published = {version.label for version in self.outgoing.versions()}
+        for run in self.journal.versions():
+            label = f"{self.journal_name}-{run.number}"
+            if run.mode == "append" and label not in published:
+                self.outgoing.append(self.pack(self.journal.added_by(run)), label)

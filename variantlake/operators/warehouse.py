@@ -36,6 +36,22 @@ class Warehouse:
         self.task_acks = out.table("warehouse/task_acks", _TASK_ACKS)
         self.socket_acks = out.table("warehouse/socket_acks", _SOCKET_ACKS)
 
+    def store(self, puts: DataFrame, batch: str = "") -> DataFrame:
+        """Store those of the staged puts whose key is free, and return them as `receiving.admit` does.
+
+        They are committed only on top of the very state of the zone that they were judged against, so
+        two writers can never both store a key.
+        """
+        admitted = None
+
+        def new_objects(zone: DataFrame) -> DataFrame | None:
+            nonlocal admitted
+            admitted = receiving.admit(puts, zone)
+            return receiving.new_objects(puts, admitted) if batch or not admitted.isEmpty() else None
+
+        self.raw_zone.append_derived(new_objects, batch)
+        return admitted
+
     def receive_tasks(self, tasks: DataFrame, batch: str) -> None:
         """Store and acknowledge a micro-batch of tasks.
 
@@ -43,17 +59,10 @@ class Warehouse:
         so it comes to the same answers and only completes the writes that are missing.
         """
         items = stage(task_items(tasks, ["exchange_json"]))
-
-        def store_files() -> DataFrame:
-            puts = receiving.task_puts(items)
-            admitted = receiving.admit(puts, self.raw_zone.read(before=batch))
-            self.raw_zone.append(receiving.new_objects(puts, admitted), batch)
-            return admitted
-
         malformed = items.where(F.col("refusal") == "malformed").select("delivery_id")
         admitted, _, _ = together(
             tasks.sparkSession,
-            store_files,
+            lambda: self.store(receiving.task_puts(items), batch),
             lambda: self.clinical.upsert_batch(receiving.clinical_writes(items), batch),
             lambda: self.out.table("quarantine/tasks").append(tasks.join(malformed, "delivery_id", "left_semi"), batch),
         )
@@ -62,23 +71,19 @@ class Warehouse:
     def receive_transfers(self, transfers: DataFrame, batch: str) -> None:
         """Store a micro-batch of socket transfers. Like `receive_tasks`, this can be repeated."""
         opened = stage(open_transfers(transfers))
-        puts = receiving.socket_puts(opened)
         refused = opened.where(F.isnotnull("refusal")).select(*transfers.columns, "refusal")
         admitted, _ = together(
             transfers.sparkSession,
-            lambda: receiving.admit(puts, self.raw_zone.read(before=batch)),
+            lambda: self.store(receiving.socket_puts(opened), batch),
             lambda: self.out.table("quarantine/transfers").append(refused, batch),
         )
-        self.raw_zone.append(receiving.new_objects(puts, admitted), batch)
         self.socket_acks.append(receiving.socket_acks(opened, admitted), batch)
 
     def receive_files(self, tasks: DataFrame, transfers: DataFrame) -> None:
         """Store the files of both lanes in their order of arrival. A second call finds every key taken."""
         by_task = receiving.task_puts(task_items(tasks, kind="Maf"))
         puts = stage(by_task.union(receiving.socket_puts(open_transfers(transfers))))
-        admitted = receiving.admit(puts, self.raw_zone.read())
-        if not admitted.isEmpty():
-            self.raw_zone.append(receiving.new_objects(puts, admitted))
+        self.store(puts)
 
     def receive_bundles(self, tasks: DataFrame) -> None:
         """Upsert the valid transactions of these tasks. A second call changes nothing."""

@@ -1,22 +1,26 @@
 """Warehouse jobs on the central, pseudonymised clinical store."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.operators import clinical
 from variantlake.operators.messages import task_items
 from variantlake.operators.receiving import clinical_writes, write_conflicts
+from variantlake.operators.resource_history import ResourceHistory, as_of
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.resource_store import CENTRAL_KEY, open_central_store
-from variantlake.sources.scratch import stage
-from variantlake.sources.tables import DataDir, read_table
+from variantlake.sources.scratch import job, stage
+from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
 def _store(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "central_resources")
 
 
+@job
 def central_fhir_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Merge the received transactions into the central store, where each resource's latest write wins.
 
@@ -41,36 +45,59 @@ def central_fhir_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str | N
     )
 
 
+@job
 def central_write_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the resources that several senders wrote, or that changed from one patient to another.
 
     Sites choose their logical ids independently, but the central store upserts by type and id alone.
-    So one site can overwrite another's record without any error.
+    So one site can overwrite another's record without any error. The stored version counts as
+    an owner, and the deliveries are those of broker_tasks and backfill_tasks.
+    """
+    tasks, backfill = read_tables(spark, data_dir, "broker_tasks", "backfill_tasks")
+    items = task_items(tasks.union(backfill), ["identifiers", "subject"], kind="Fhir")
+    return write_conflicts(items, _store(spark, data_dir))
+
+
+@job
+def central_resource_history(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, moment: datetime | None = None
+) -> DataFrame:
+    """Keep every version of every central resource, so that overwrites can be traced and past states reproduced.
+
+    Extends `warehouse/history` by the deliveries in broker_tasks and backfill_tasks that it lacks. A write
+    starts a version unless it leaves the exchange fields as they are. Returns all versions with sender,
+    task, validity and the count of such repeats; or, given a moment, the versions that held then.
     """
-    tasks = read_table(spark, data_dir, "broker_tasks")
-    return write_conflicts(task_items(tasks, ["identifiers", "subject"], kind="Fhir"))
+    history = ResourceHistory(Outputs(spark, out_dir), _store(spark, data_dir))
+    history.load(read_tables(spark, data_dir, "broker_tasks", "backfill_tasks"))
+    return as_of(history.read(), moment.replace(tzinfo=moment.tzinfo or UTC)) if moment else history.read()
 
 
+@job
 def central_dangling_references(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the references that point to no stored resource."""
     return clinical.dangling_references(_store(spark, data_dir))
 
 
+@job
 def central_leak_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Search all that has reached the central store for local ids that any site knows."""
     return clinical.leaked_local_ids(_store(spark, data_dir), read_table(spark, data_dir, "linkage_replies"))
 
 
+@job
 def observation_components(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Flatten the nested Observations into single measurements. Writes `lake/measurements`."""
     return Outputs(spark, out_dir).table("lake/measurements").replace(clinical.measurements(_store(spark, data_dir)))
 
 
+@job
 def condition_diagnoses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Label each Condition with a study diagnosis or its own text, beside onset age and the patient's gender."""
     return clinical.labelled_conditions(_store(spark, data_dir))
 
 
+@job
 def specimen_lineage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Trace each Specimen back to the original material, and flag parent links that dangle or loop."""
     return clinical.lineage(_store(spark, data_dir))

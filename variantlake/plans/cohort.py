@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from variantlake.operators import cohort, similarity
 from variantlake.operators.clinical import patient_diagnoses
 from variantlake.sources.outputs import Outputs
+from variantlake.sources.scratch import job
 from variantlake.sources.tables import DataDir, read_table
 
 
@@ -16,42 +17,50 @@ def _diagnoses(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return patient_diagnoses(read_table(spark, data_dir, "central_resources"))
 
 
+@job
 def variant_consistency_checks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count per file the rows with missing or contradictory values, which the upload checks never look at."""
     return cohort.consistency(_calls(spark, data_dir))
 
 
+@job
 def sample_mutation_burden(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each tumor its mutation counts, median allele fraction and percentile in the cohort."""
     return cohort.burden(_calls(spark, data_dir))
 
 
+@job
 def gene_frequency_by_diagnosis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank the genes of each diagnosis by the share of its patients in whom they are mutated."""
     return cohort.gene_frequencies(_calls(spark, data_dir), _diagnoses(spark, data_dir))
 
 
+@job
 def recurrent_variants(spark: SparkSession, data_dir: DataDir, min_patients: int = 3) -> DataFrame:
     """Find the variants of several patients. One that comes mostly from one site is likelier an artefact."""
     return cohort.recurrent(_calls(spark, data_dir), min_patients)
 
 
+@job
 def patient_gene_matrix(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Build the sparse patient-by-gene matrix behind cohort plots and models. Writes `lake/patient_genes`."""
     matrix = cohort.alteration_matrix(_calls(spark, data_dir))
     return Outputs(spark, out_dir).table("lake/patient_genes").replace(matrix)
 
 
+@job
 def gene_cooccurrence(spark: SparkSession, data_dir: DataDir, top: int = 50) -> DataFrame:
     """Measure which of the most often mutated genes occur together in patients, or exclude each other."""
     return cohort.cooccurrence(_calls(spark, data_dir), top)
 
 
+@job
 def substitution_spectrum(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each sample's substitutions in the 96 sequence contexts of signature analysis."""
     return cohort.spectrum(_calls(spark, data_dir))
 
 
+@job
 def clustered_mutations(
     spark: SparkSession, data_dir: DataDir, max_gap: int = 1000, min_positions: int = 6
 ) -> DataFrame:
@@ -59,11 +68,13 @@ def clustered_mutations(
     return cohort.showers(_calls(spark, data_dir), max_gap, min_positions)
 
 
+@job
 def cohort_count_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count patients and tumors by every combination of site, diagnosis and gender, to see if a study is feasible."""
     return cohort.count_cube(_calls(spark, data_dir), _diagnoses(spark, data_dir))
 
 
+@job
 def approx_cohort_counts(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Estimate each gene's distinct patients and variants from per-site sketches that share no ids.
 
@@ -73,16 +84,19 @@ def approx_cohort_counts(spark: SparkSession, data_dir: DataDir, out_dir: str |
     return cohort.merge_sketches(Outputs(spark, out_dir).table("lake/gene_sketches").replace(sketches))
 
 
+@job
 def approx_allele_fraction_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare sequencing quality between sites by percentiles of allele fraction and read depth."""
     return cohort.read_quantiles(_calls(spark, data_dir))
 
 
+@job
 def tumor_pair_comparison(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare the tumors of each patient, such as primary and relapse, by shared and private variants."""
     return similarity.compare_within_patients(_calls(spark, data_dir))
 
 
+@job
 def near_duplicate_samples(
     spark: SparkSession, data_dir: DataDir, min_jaccard: float = 0.7, min_variants: int = 10
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from variantlake.sources.files import list_files, read_files
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.scratch import stage_measuring
+from variantlake.sources.scratch import job, stage_measuring
 from variantlake.sources.tables import SCHEMAS
 
 _BYTES_PER_TASK = 64 << 20
@@ -25,11 +25,13 @@ def _import(listed: DataFrame, source_dir: str, data_dir: str, name: str) -> Dat
     return new
 
 
+@job
 def import_raw_zone(spark: SparkSession, data_dir: str, source_dir: str) -> DataFrame:
     """Add the files of an existing raw zone, or of a copy of one, to raw_objects. Returns those added."""
     return _import(list_files(spark, source_dir), source_dir, data_dir, "raw_objects")
 
 
+@job
 def import_uploads(spark: SparkSession, data_dir: str, source_dir: str) -> DataFrame:
     """Add the files under `<source_dir>/<partner_id>/` to maf_uploads. Returns each with its upload_id."""
     uploads = list_files(spark, source_dir).where(F.col("object_key").contains("/"))

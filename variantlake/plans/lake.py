@@ -10,7 +10,7 @@ from variantlake.operators.clinical import patient_profiles
 from variantlake.operators.current_calls import CurrentCalls
 from variantlake.operators.raw_zone import FILE, maf_objects, stored_files, unreadable_files
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.scratch import stage, stage_measuring
+from variantlake.sources.scratch import job, stage, stage_measuring
 from variantlake.sources.tables import APPENDED_AT, DataDir, read_table
 
 _QUARANTINE = "quarantine/files"
@@ -20,18 +20,22 @@ def _calls(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "variant_calls")
 
 
+@job
 def lake_variants_replay(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Rebuild the typed variants table from the raw zone alone.
 
-    Replaces `lake/variants`, and lists the unreadable files in `quarantine/files`.
+    Replaces `lake/variants`, which has a folder per `site`, and lists the unreadable files in `quarantine/files`.
     """
     out = Outputs(spark, out_dir)
     objects = read_table(spark, data_dir, "raw_objects")
-    variants = out.table("lake/variants").replace(lake.typed_variants(stored_files(objects).frame()))
+    # A folder name can't spell every value, so the rows keep their own partner_id too.
+    by_site = lake.typed_variants(stored_files(objects).frame()).withColumn("site", F.col("partner_id"))
+    variants = out.table("lake/variants").replace(by_site, partition_by="site").drop("site")
     out.table(_QUARANTINE).replace(unreadable_files(objects, variants))
     return variants
 
 
+@job
 def maf_to_parquet_wide(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Convert the raw files into one table with every column that any site delivered, and profile it.
 
@@ -45,6 +49,7 @@ def maf_to_parquet_wide(spark: SparkSession, data_dir: DataDir, out_dir: str | N
     return lake.wide_profile(wide)
 
 
+@job
 def lake_incremental_load(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
@@ -67,11 +72,13 @@ def lake_incremental_load(
     return files.select(*FILE, "appended", "ingest_id", "row_count", "sample_count", "positioned_rows")
 
 
+@job
 def lake_samples_build(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Build `lake/samples`: every tumor and normal sample with its patient and the files it came in."""
     return Outputs(spark, out_dir).table("lake/samples").replace(lake.samples_table(_calls(spark, data_dir)))
 
 
+@job
 def lake_patients_build(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Build `lake/patients`: every sequenced patient with its gender, diagnosis and clinical record counts."""
     profiles = patient_profiles(read_table(spark, data_dir, "central_resources"))
@@ -80,6 +87,7 @@ def lake_patients_build(spark: SparkSession, data_dir: DataDir, out_dir: str | N
     )
 
 
+@job
 def lake_sample_upsert(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, through: int | None = None
 ) -> DataFrame:
@@ -98,6 +106,7 @@ def lake_sample_upsert(
     return current.summary()
 
 
+@job
 def lake_as_of(
     spark: SparkSession, data_dir: DataDir, moment: datetime = datetime(2024, 7, 1, tzinfo=UTC)
 ) -> DataFrame:
@@ -108,11 +117,13 @@ def lake_as_of(
     return lake.as_of(_calls(spark, data_dir), moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
+@job
 def lake_snapshot_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List each load of the variants table with what it added and what the table then held."""
     return lake.snapshot_history(_calls(spark, data_dir))
 
 
+@job
 def sample_redelivery_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the variants that a sample gained or lost each time it was sent again."""
     return lake.redelivery_changes(_calls(spark, data_dir))

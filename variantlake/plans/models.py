@@ -7,10 +7,11 @@ from variantlake.operators import diagnosis_model, signatures
 from variantlake.operators.clinical import patient_diagnoses
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.scratch import stage
+from variantlake.sources.scratch import job, stage
 from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
+@job
 def diagnosis_classifier(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Suggest a diagnosis for every patient from its mutated genes, to fill gaps and flag doubtful labels.
 
@@ -31,11 +32,13 @@ def diagnosis_classifier(spark: SparkSession, data_dir: DataDir, out_dir: str |
     return predictions
 
 
+@job
 def mutation_signatures(spark: SparkSession, data_dir: DataDir, count: int = 4) -> DataFrame:
     """Learn the cohort's mutational signatures, and how many of each tumor's mutations each one explains."""
     return signatures.factorise(read_table(spark, data_dir, "variant_calls"), count)
 
 
+@job
 def sample_spectrum_clusters(spark: SparkSession, data_dir: DataDir, count: int = 4) -> DataFrame:
     """Group tumors by their mix of base changes, which brings out subtypes and batch effects."""
     profiles = stage(signatures.change_profiles(read_table(spark, data_dir, "variant_calls")))

@@ -1,27 +1,31 @@
 """Site jobs that export clinical records as pseudonymised FHIR transactions.
 
 Each writes its bundles under `outgoing/`, without any local key beside them, and its reports under `site/`.
+A full export that runs again into the same folder sends the charts that differ from their last sent version.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlake.operators import chart_export, messages
-from variantlake.operators.chart_export import chart_bundles, chart_entries, is_created
+from variantlake.functions.text import content_hash, utc_month
+from variantlake.operators import chart_export, charts, messages
+from variantlake.operators.chart_export import PATIENT, chart_bundles, chart_entries, is_created
+from variantlake.operators.chart_sync import ChartSync
+from variantlake.operators.frames import lookup_side
 from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
+from variantlake.operators.transactions import ChartOutbox, without_local_keys
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.scratch import stage, stage_all
+from variantlake.sources.scratch import job, stage, stage_all
 from variantlake.sources.tables import DataDir, read_table, read_tables
 
-_BUNDLE = ["partner_id", "bundle_id"]
-
 
 def _members_and_pseudonyms(spark: SparkSession, data_dir: DataDir) -> list[DataFrame]:
     store, replies = read_tables(spark, data_dir, "site_resources", "linkage_replies")
     return stage_all(chart_export.exchange_members(store), pseudonym_map(replies))
 
 
+@job
 def patient_export_all(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Export the chart of every identifier of every site, and return the exported resources.
 
@@ -40,7 +44,7 @@ def patient_export_all(spark: SparkSession, data_dir: DataDir, out_dir: str | No
 
     def send() -> DataFrame:
         entries = stage(chart_entries(ids.where(is_created()), members).drop("identifiers"))
-        out.table("outgoing/bundles").append_unseen(chart_bundles(entries).drop("local_id"), _BUNDLE)
+        ChartOutbox(out, "bundles", SITE_ID).send(chart_bundles(entries))
         return entries
 
     entries, *_ = together(
@@ -53,20 +57,20 @@ def patient_export_all(spark: SparkSession, data_dir: DataDir, out_dir: str | No
     return entries
 
 
+@job
 def patient_outbox(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Pack the chart of every exportable identifier into a task for the warehouse, and report what each holds.
 
-    Writes `outgoing/bundle_tasks`. A task's id follows from its content, so running this again into
-    the same folder adds tasks only for charts that it hasn't sent in that form.
+    Writes `outgoing/bundle_tasks`, one task per chart of any size.
     """
     members, pseudonyms = _members_and_pseudonyms(spark, data_dir)
-    entries = stage(chart_entries(chart_export.export_status(members, pseudonyms).where(is_created()), members))
-    tasks = messages.bundle_tasks(chart_bundles(entries), read_table(spark, data_dir, "partner_sites"))
-    outbox = Outputs(spark, out_dir).table("outgoing/bundle_tasks")
-    outbox.append_unseen(tasks, ["task_id"])
-    return messages.describe_bundle_tasks(outbox.read())
+    entries = chart_entries(chart_export.export_status(members, pseudonyms).where(is_created()), members)
+    outbox = messages.task_outbox(Outputs(spark, out_dir), read_table(spark, data_dir, "partner_sites"))
+    outbox.send(chart_bundles(entries))
+    return messages.describe_bundle_tasks(outbox.outgoing.read())
 
 
+@job
 def patient_export_by_id(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, requests: DataFrame | None = None
 ) -> DataFrame:
@@ -78,8 +82,9 @@ def patient_export_by_id(
     out = Outputs(spark, out_dir)
     if requests is None:
         requests = read_table(spark, data_dir, "export_requests")
-    members, pseudonyms = _members_and_pseudonyms(spark, data_dir)
-    statuses = chart_export.export_status(members, pseudonyms)
+    store, replies = read_tables(spark, data_dir, "site_resources", "linkage_replies")
+    members = stage(chart_export.exchange_members(charts.resources_of(charts.holders_of(requests, store), store)))
+    statuses = chart_export.export_status(members, pseudonym_map(replies))
     answered = stage(chart_export.with_export_status(requests.select("request_id", *SITE_ID), statuses))
     # A chart is gathered once, however often it is asked for.
     created = answered.where(is_created())
@@ -94,6 +99,37 @@ def patient_export_by_id(
     return written.drop("local_id", "exported_all")
 
 
+@job
+def patient_export_by_logical_id(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, requests: DataFrame | None = None
+) -> DataFrame:
+    """Answer requests that name a Patient by its logical id; by default those in the table export_requests.
+
+    A bundle holds that one Patient and its dependents, and goes to `outgoing/record_bundles`. Only one
+    identifier value is replaced by its pseudonym: the logical id if it is one, or else the first.
+    Returns each request's status and, if it is met, the pseudonym, the urls sent and the sent Patient.
+    """
+    if requests is None:
+        requests = read_table(spark, data_dir, "export_requests")
+    store, replies = read_tables(spark, data_dir, "site_resources", "linkage_replies")
+    named = requests.select("request_id", "partner_id", F.col("local_id").alias("resource_id"))
+    members = stage(chart_export.exchange_members(charts.resources_of(named, store)))
+    records = stage(chart_export.record_status(members, pseudonym_map(replies)))
+    bundles = stage(chart_export.record_bundles(records, members))
+
+    named = named.withColumnRenamed("resource_id", "patient_key")
+    sent = named.join(bundles, PATIENT).select(
+        "partner_id", "request_id", content_hash("bundle_json").alias("bundle_id"), "bundle_json"
+    )
+    Outputs(spark, out_dir).table("outgoing/record_bundles").append_unseen(sent, ["request_id"])
+    answers = records.select(*PATIENT, "status").join(bundles, PATIENT, "left")
+    status = F.coalesce("status", F.lit("FhirPatientNotFound")).alias("status")
+    return named.join(lookup_side(answers.drop("bundle_json")), PATIENT, "left").select(
+        "request_id", "partner_id", status, "pseudonym", "request_urls", "patient_json"
+    )
+
+
+@job
 def patient_export_strict(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Export each Patient with all its identifiers, its logical id and the references to it pseudonymised.
 
@@ -105,9 +141,30 @@ def patient_export_strict(spark: SparkSession, data_dir: DataDir, out_dir: str |
     patients = stage(chart_export.strict_patients(members, pseudonyms))
     entries = stage(chart_export.strict_entries(patients, members))
     outcomes = chart_export.strict_outcomes(patients, entries)
+    # Two records of one person can become the very same bundle.
+    outbox = ChartOutbox(out, "bundles", PATIENT, lambda bundles: without_local_keys(bundles).distinct())
     together(
         spark,
-        lambda: out.table("outgoing/bundles").append_unseen(chart_export.strict_bundles(entries), _BUNDLE),
+        lambda: outbox.send(chart_export.strict_bundles(entries)),
         lambda: out.table("site/patient_quarantine").replace(outcomes.where(~is_created())),
     )
     return outcomes
+
+
+@job
+def clinical_sync(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Export the stores as they are, then load the pushed files month by month and send only what each load changes.
+
+    Writes the stores to `site/store`, refused files to `site/push_quarantine`, ids that can't be
+    exported to `site/sync_failures`, the tasks to `outgoing/bundle_tasks`, and their effect to an empty
+    `warehouse/clinical`. Finished months are skipped, so use `ChartSync.run` for loads on another
+    schedule. Returns each chart that was sent, by run, as new or changed.
+    """
+    store, pushed, replies = read_tables(spark, data_dir, "site_resources", "pushed_bundles", "linkage_replies")
+    sites = read_table(spark, data_dir, "partner_sites")
+    sync = ChartSync(Outputs(spark, out_dir), store, stage(pseudonym_map(replies)), sites)
+    sync.run("initial", pushed.limit(0), everything=True)
+    month = utc_month("pushed_at")
+    for (name,) in sorted(pushed.select(month).distinct().collect()):
+        sync.run(name, pushed.where(month == name))
+    return sync.sent_charts()

@@ -12,10 +12,11 @@ from variantlake.operators.raw_zone import FILE, check_objects, describe_stored,
 from variantlake.session import together
 from variantlake.sources.files import read_files, write_files, write_text_file
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.scratch import stage
+from variantlake.sources.scratch import job, stage
 from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
+@job
 def portal_package_export(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
@@ -30,6 +31,7 @@ def portal_package_export(
     return portal.clinical_lines(read_files(written.where(F.col("file_name").isin(PATIENT_FILE, SAMPLE_FILE)), folder))
 
 
+@job
 def portal_meta_files(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def portal_meta_files(
     return read_files(written, folder).select(*FILE, "file_name", F.col("content").cast("string"))
 
 
+@job
 def portal_cohort_study(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
@@ -50,11 +53,10 @@ def portal_cohort_study(
     folder = Outputs(spark, out_dir).path("study")
     calls, store = read_tables(spark, data_dir, "variant_calls", "central_resources")
     lines = portal.study_lines(stage(portal.study_samples(calls)), calls, patient_diagnoses(store))
-    *paths, _ = together(
+    together(
         spark,
         *(partial(write_text_file, HEADERS[name], rows, f"{folder}/{name}") for name, rows in lines.items()),
         lambda: write_files(portal.study_descriptors(spark, study), folder, overwrite=True),
     )
-    written = dict(zip(lines, paths))
-    patients, samples = (portal.read_study_file(spark, name, written[name]) for name in (PATIENT_FILE, SAMPLE_FILE))
-    return patients.union(samples)
+    lists = (portal.read_study_file(spark, name, f"{folder}/{name}") for name in (PATIENT_FILE, SAMPLE_FILE))
+    return next(lists).union(next(lists))

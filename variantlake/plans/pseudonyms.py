@@ -8,8 +8,9 @@ from variantlake.operators import pseudonyms
 from variantlake.operators.charts import site_identifiers
 from variantlake.operators.upload_checks import upload_files, upload_samples, verdicts
 from variantlake.session import together
-from variantlake.sources.keysets import KEY_SCHEMA, read_keysets
-from variantlake.sources.outputs import Outputs, empty_frame
+from variantlake.sources.keysets import primary_keys
+from variantlake.sources.outputs import Outputs
+from variantlake.sources.scratch import job
 from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
@@ -21,6 +22,7 @@ def _local_ids(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return site_identifiers(read_table(spark, data_dir, "site_resources"))
 
 
+@job
 def linkage_pivot(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Turn each reply of the pseudonym service into a pair of ids, and mark each local id's current pair.
 
@@ -44,11 +46,13 @@ def linkage_pivot(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
     )
 
 
+@job
 def linkage_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check that pseudonyms are one to one: find patients with several, and pseudonyms with several patients."""
     return pseudonyms.conflicts(read_table(spark, data_dir, "linkage_replies"))
 
 
+@job
 def sample_pseudonym_map(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Map every sample in a site's valid uploads to its pseudonymous id, and show those that have none."""
     uploads, sites, replies = read_tables(spark, data_dir, "maf_uploads", "partner_sites", "linkage_replies")
@@ -56,6 +60,7 @@ def sample_pseudonym_map(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return pseudonyms.map_samples(samples, pseudonyms.pseudonym_map(replies))
 
 
+@job
 def keyed_pseudonyms(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Derive a pseudonym for every patient identifier as its HMAC under the site's secret, without any service.
 
@@ -65,26 +70,27 @@ def keyed_pseudonyms(spark: SparkSession, data_dir: DataDir, out_dir: str | None
     return Outputs(spark, out_dir).table("site/keyed_pseudonyms").replace(keyed)
 
 
+@job
 def reversible_pseudonyms(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Encrypt every patient identifier under the site's secret, and show that the secret alone brings it back."""
     secrets = _secrets(spark, data_dir)
     return pseudonyms.recover(pseudonyms.encrypt(_local_ids(spark, data_dir), secrets), secrets)
 
 
-def service_compatible_pseudonyms(
-    spark: SparkSession, data_dir: DataDir, keyset_dir: str | None = None, encoding: str = "base64url"
-) -> DataFrame:
+@job
+def service_compatible_pseudonyms(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give every patient identifier the pseudonym that its site's service has issued or would issue.
 
-    Issued pseudonyms come from the recorded replies. New ones need the service's own AES-SIV key, as
-    `<keyset_dir>/<partner_id>.json`, spelled as base64url, base64 or hex. Without a key that
-    reproduces the recorded replies, new ids are reported as pending rather than guessed.
+    New pseudonyms are computed with the service's own AES-SIV key from service_keysets, once that key
+    has reproduced the answers in service_replies. Without such a key, new ids are reported as pending
+    rather than guessed.
     """
-    keys = read_keysets(spark, keyset_dir) if keyset_dir else empty_frame(spark, KEY_SCHEMA)
-    issued = pseudonyms.pseudonym_map(read_table(spark, data_dir, "linkage_replies"))
-    return pseudonyms.like_the_service(_local_ids(spark, data_dir), issued, keys, encoding)
+    keysets, replies = read_tables(spark, data_dir, "service_keysets", "service_replies")
+    issued = pseudonyms.pseudonym_map(replies)
+    return pseudonyms.like_the_service(_local_ids(spark, data_dir), issued, primary_keys(keysets))
 
 
+@job
 def pseudonym_resolution(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Resolve the warehouse's patients to local ids, so that findings can go back to the clinic.
 

@@ -8,6 +8,7 @@ from variantlake.operators import raw_zone
 from variantlake.operators.warehouse import Warehouse
 from variantlake.sources.files import read_files, write_files
 from variantlake.sources.outputs import Outputs
+from variantlake.sources.scratch import job
 from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
@@ -15,6 +16,7 @@ def _objects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "raw_objects")
 
 
+@job
 def raw_zone_both_lanes(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Store task and socket deliveries in one raw zone, and list every object with the delivery that wrote it.
 
@@ -29,6 +31,7 @@ def raw_zone_both_lanes(spark: SparkSession, data_dir: DataDir, out_dir: str | N
     )
 
 
+@job
 def raw_zone_listing(spark: SparkSession, data_dir: DataDir, prefix: str | None = None) -> DataFrame:
     """List the objects, or those whose key starts with a prefix, with folder, content type and size."""
     return raw_zone.listing(
@@ -36,6 +39,7 @@ def raw_zone_listing(spark: SparkSession, data_dir: DataDir, prefix: str | None
     )
 
 
+@job
 def raw_zone_copy(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, prefix: str = "archive/"
 ) -> DataFrame:
@@ -57,11 +61,13 @@ def raw_zone_copy(
     return out.table("manifest").replace(manifest)
 
 
+@job
 def raw_zone_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check that each file is readable, matches the hash in its name, has its sidecar and has reached the lake."""
     return raw_zone.audit(*read_tables(spark, data_dir, "raw_objects", "variant_calls"))
 
 
+@job
 def sidecar_sample_index(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Index which patients and samples each file holds, from the sidecars alone.
 
@@ -77,6 +83,7 @@ def sidecar_sample_index(spark: SparkSession, data_dir: DataDir, out_dir: str |
     return index
 
 
+@job
 def sidecar_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare the samples that each sidecar announces with those that its file really has."""
     return raw_zone.reconcile(_objects(spark, data_dir))

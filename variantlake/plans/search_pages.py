@@ -8,7 +8,7 @@ from variantlake.operators import paging, search_pages
 from variantlake.operators.pseudonyms import pseudonym_map
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.scratch import stage
+from variantlake.sources.scratch import job, stage
 from variantlake.sources.tables import DataDir, read_table
 
 
@@ -20,6 +20,7 @@ def _pseudonyms(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return pseudonym_map(read_table(spark, data_dir, "linkage_replies"))
 
 
+@job
 def fhir_bundle_entries(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Split the well-formed bundles into their entries.
 
@@ -36,11 +37,13 @@ def fhir_bundle_entries(spark: SparkSession, data_dir: DataDir, out_dir: str | N
     return entries.where(F.isnotnull("entry_no")).drop("exchange_json", "malformed_json")
 
 
+@job
 def fhir_bundle_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell for each bundle whether it can be read, whose it is, and whom its Conditions are about."""
     return search_pages.summarise(_pages(spark, data_dir))
 
 
+@job
 def bundle_pseudonymise(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Turn each patient's search result into a pseudonymised transaction, and return its entries.
 
@@ -65,16 +68,19 @@ def bundle_pseudonymise(spark: SparkSession, data_dir: DataDir, out_dir: str | N
     return search_pages.pseudonymised_entries(screened)
 
 
+@job
 def bundle_reference_rewrite(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Point the subjects that name a patient by its local id at its pseudonym instead."""
     return search_pages.rewrite_subjects(_pages(spark, data_dir), _pseudonyms(spark, data_dir))
 
 
+@job
 def bundle_leak_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show every place where a patient's captured bundle holds the local id."""
     return search_pages.leak_findings(_pages(spark, data_dir))
 
 
+@job
 def bundle_leak_gate(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Release a bundle only if it held the patient's local id before pseudonymisation and doesn't after.
 
@@ -91,11 +97,13 @@ def bundle_leak_gate(spark: SparkSession, data_dir: DataDir, out_dir: str | None
     return gated.drop("partner_id", "bundle_json")
 
 
+@job
 def fhir_page_chain(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Follow each paged listing along its next links, and tell whether all of it was captured."""
     return paging.chain_status(_pages(spark, data_dir))
 
 
+@job
 def paged_identifiers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Collect the identifiers of each completely captured listing: the worklist of a full export."""
     return paging.listed_identifiers(_pages(spark, data_dir))

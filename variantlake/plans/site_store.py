@@ -7,7 +7,7 @@ from variantlake.operators import charts, site_store
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.resource_store import SITE_KEY, open_site_store
-from variantlake.sources.scratch import stage
+from variantlake.sources.scratch import job, stage
 from variantlake.sources.tables import DataDir, read_table
 
 
@@ -15,6 +15,7 @@ def _store(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "site_resources")
 
 
+@job
 def site_store_load(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Upsert the pushed XML transactions into the sites' stores, and describe every resource afterwards.
 
@@ -32,6 +33,7 @@ def site_store_load(spark: SparkSession, data_dir: DataDir, out_dir: str | None
     return site_store.describe_resources(store.publish())
 
 
+@job
 def fhir_whitelist(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """De-identify every resource by cutting it to the exchange fields, and return each one's status.
 
@@ -51,26 +53,47 @@ def fhir_whitelist(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
     return resources.drop("resource_json")
 
 
+@job
 def fhir_field_census(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List every field that occurs in the raw clinical JSON, and tell which of them would leave the site."""
     return site_store.field_census(_store(spark, data_dir))
 
 
+@job
 def patient_identifier_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each site's Patients and identifiers, to size a full export and check it afterwards."""
     return charts.identifier_counts(_store(spark, data_dir))
 
 
+@job
 def patient_lookup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Look up all requested ids in their sites' stores, by identifier and by logical id."""
     return charts.look_up(read_table(spark, data_dir, "export_requests"), _store(spark, data_dir))
 
 
+@job
+def patient_raw_chart(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, requests: DataFrame | None = None
+) -> DataFrame:
+    """Fetch the chart of each requested identifier exactly as stored, with names and notes, for use at the site.
+
+    The requests are by default those in the table export_requests. Writes one searchset bundle for
+    each to `site/raw_charts`, and returns a row per request and resource.
+    """
+    if requests is None:
+        requests = read_table(spark, data_dir, "export_requests")
+    found = stage(charts.raw_charts(requests, _store(spark, data_dir)))
+    Outputs(spark, out_dir).table("site/raw_charts").replace(charts.searchsets(requests, found))
+    return requests.join(found, ["partner_id", "local_id"]).select("request_id", *found.drop("local_id").columns)
+
+
+@job
 def patient_everything(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gather each Patient with the Conditions, Observations and Specimens whose subject it is."""
     return charts.everything(_store(spark, data_dir))
 
 
+@job
 def patient_identity_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the Patients that shared identifiers link, since such a person would get several pseudonyms."""
     return charts.identity_clusters(_store(spark, data_dir))

@@ -12,10 +12,11 @@ from variantlake.operators.shipping import Shipment
 from variantlake.operators.warehouse import Warehouse
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.scratch import stage
+from variantlake.sources.scratch import job, stage
 from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
+@job
 def site_to_lake_round_trip(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Take the uploads all the way: checks, messages, raw zone, clinical store and variants table.
 
@@ -36,7 +37,9 @@ def site_to_lake_round_trip(spark: SparkSession, data_dir: DataDir, out_dir: str
 
     def load_files() -> DataFrame:
         warehouse.receive_files(file_tasks, transfers)
-        return out.table("lake/variants").replace(typed_variants(stored_files(warehouse.raw_zone.read()).frame()))
+        # This zone holds only rewritten files. They have no comments, but a row of theirs can start with "#".
+        received = stored_files(warehouse.raw_zone.read(), comments=False)
+        return out.table("lake/variants").replace(typed_variants(received.frame()))
 
     variants, _ = together(spark, load_files, lambda: warehouse.receive_bundles(bundle_tasks))
 
@@ -53,6 +56,7 @@ def site_to_lake_round_trip(spark: SparkSession, data_dir: DataDir, out_dir: str
     )
 
 
+@job
 def task_decode(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Decode every delivery, also expired ones, and check each file against its announced hash.
 
@@ -64,6 +68,7 @@ def task_decode(spark: SparkSession, data_dir: DataDir, out_dir: str | None = No
     return verified
 
 
+@job
 def task_outcomes(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Work out the result that each task's sender gets, and whether all its items really succeeded.
 
@@ -77,6 +82,7 @@ def task_outcomes(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
     return Outputs(spark, out_dir).table("outgoing/task_results").replace(messages.task_results(tasks, acks))
 
 
+@job
 def sender_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Validate the id of everyone who sent data, and tie it to its proxy and site."""
     return messages.senders(*read_tables(spark, data_dir, "broker_tasks", "socket_transfers", "partner_sites"))

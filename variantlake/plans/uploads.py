@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from variantlake.functions.maf import CORE_COLUMNS
 from variantlake.operators import charts, messages, shipping, upload_checks
 from variantlake.operators.maf_files import MafFiles, select_columns
-from variantlake.operators.pseudonyms import pseudonym_map
+from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
 from variantlake.operators.shipping import Shipment
+from variantlake.operators.transactions import ChartOutbox
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.scratch import stage
+from variantlake.sources.scratch import job, stage
 from variantlake.sources.tables import DataDir, read_table, read_tables
 
 
@@ -35,6 +36,7 @@ def _check(spark: SparkSession, data_dir: DataDir, settings_dir: str | None) ->
     return Shipment.check(uploads, _sites(spark, settings_dir or data_dir), replies, store)
 
 
+@job
 def maf_upload_ingest(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, settings_dir: str | None = None
 ) -> DataFrame:
@@ -50,18 +52,34 @@ def maf_upload_ingest(
 
     def send_files() -> DataFrame:
         files = shipping.write_with_sidecars(shipment.files(), out.path("outgoing/files"))
-        out.table("site/receipts").append_unseen(shipment.receipts(files), ["upload_id"])
+        shipment.keep_receipts(files, out)
         return files
 
     files, _, _ = together(
         spark,
         send_files,
-        lambda: out.table("outgoing/bundles").append_unseen(shipment.bundles(), ["partner_id", "bundle_id"]),
+        lambda: ChartOutbox(out, "bundles", SITE_ID).send(shipment.bundles()),
         lambda: out.table("site/quarantine").replace(shipment.rejections()),
     )
     return shipment.outcomes(files)
 
 
+@job
+def upload_receipts(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, settings_dir: str | None = None
+) -> DataFrame:
+    """Give each accepted upload its receipt, without sending anything, and list the receipts by patient.
+
+    Writes `site/receipts`, as `maf_upload_ingest` does. A row has a patient's local id and pseudonym,
+    and the hashes of the file as uploaded and as rewritten.
+    """
+    shipment = _check(spark, data_dir, settings_dir)
+    receipts = shipment.keep_receipts(shipment.files(), Outputs(spark, out_dir))
+    patients = F.explode("pseudonyms").alias("local_id", "pseudonym")
+    return receipts.select("upload_id", "partner_id", patients, "origin_maf_id", "maf_id")
+
+
+@job
 def upload_outbox(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, settings_dir: str | None = None
 ) -> DataFrame:
@@ -74,6 +92,7 @@ def upload_outbox(
     return messages.describe_outbox(*shipment.post_files(stage(shipment.files()), Outputs(spark, out_dir)))
 
 
+@job
 def maf_rewrite_keep_blank(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Pseudonymise valid uploads but leave blank barcodes, so that tumor-only files can be shared too.
 
@@ -95,50 +114,59 @@ def maf_rewrite_keep_blank(spark: SparkSession, data_dir: DataDir, out_dir: str
     return records
 
 
+@job
 def maf_file_verdict(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Accept or reject each upload by its first fault, and list its ill-formed sample ids. Writes `site/verdicts`."""
     verdicts = _verdicts(spark, data_dir).select("upload_id", "partner_id", "code", "invalid_ids", "row_count")
     return Outputs(spark, out_dir).table("site/verdicts").replace(verdicts)
 
 
+@job
 def maf_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read the rows of all valid uploads into one table by column name, whatever each file's column order."""
     return select_columns(_valid_uploads(spark, data_dir), ["upload_id"], [name.lower() for name in CORE_COLUMNS])
 
 
+@job
 def maf_header_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List all header faults of each upload, not just the first, so that a site can fix a file in one go."""
     return upload_checks.header_faults(_uploads(spark, data_dir), _sites(spark, data_dir))
 
 
+@job
 def maf_row_errors(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """List every row with invalid bytes, a wrong field count or a bad barcode. Writes `site/row_quarantine`."""
     faults = upload_checks.row_faults(_uploads(spark, data_dir))
     return Outputs(spark, out_dir).table("site/row_quarantine").replace(faults)
 
 
+@job
 def maf_column_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Profile the columns that each site delivers, since unchecked columns travel on to the warehouse."""
     return upload_checks.column_profile(_valid_uploads(spark, data_dir))
 
 
+@job
 def maf_leak_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find local patient ids in the columns that pseudonymisation doesn't touch."""
     return upload_checks.leaked_ids(_valid_uploads(spark, data_dir))
 
 
+@job
 def upload_fingerprints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Hash every upload, and tell which bytes were uploaded before, at the same site or another."""
     prints = stage(upload_checks.fingerprints(read_table(spark, data_dir, "maf_uploads")))
     return upload_checks.repeated_uploads(prints)
 
 
+@job
 def upload_clinical_completeness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell for each patient of each valid upload whether the site has a clinical record, and how full it is."""
     samples = upload_checks.upload_samples(_verdicts(spark, data_dir))
     return charts.completeness(samples, read_table(spark, data_dir, "site_resources"))
 
 
+@job
 def partner_quality_scorecard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count accepted and rejected uploads per site and month, with totals per site and overall."""
     return upload_checks.scorecard(_verdicts(spark, data_dir))

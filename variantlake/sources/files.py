@@ -8,7 +8,7 @@ a dot or an underscore. So the tasks read and write these files themselves. Fram
 import os
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, repeat
 
 import pyarrow as pa
@@ -100,29 +100,27 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_text_file(header: Sequence[str], lines: DataFrame, path: str) -> list[str]:
+def write_text_file(header: Sequence[str], lines: DataFrame, path: str) -> None:
     """Replace the file at `path` by header lines and then a one-column frame's lines, in any order.
 
-    Spark writes the lines as parts, and then each task copies one part to its place in the file, so
-    no task handles the whole. That takes a mounted file system. On any other store the parts stay,
-    and `<path>.parts` lists them in order for the store's own concatenation. Returns the paths
-    that hold the text.
+    Spark writes the lines as parts, which are then joined. On a mounted file system each task copies
+    one part to its place. Other stores take a file's bytes only in order, so one task streams them.
     """
-    uri = qualified(lines.sparkSession, path)
+    spark, uri = lines.sparkSession, qualified(lines.sparkSession, path)
     parts_folder = f"{uri}.{uuid.uuid4().hex}"
     lines.write.text(parts_folder, compression="none", lineSep="\n")
     (system, inner), (_, target) = locate(parts_folder), locate(uri)
-    _write_lines(system, f"{inner}/header.txt", header)
-    found = system.get_file_info(fs.FileSelector(inner))
-    parts = sorted((info for info in found if info.extension == "txt"), key=lambda info: info.base_name)
-    if system.type_name != "local":
-        paths = [f"{parts_folder}/{part.base_name}" for part in parts]
-        _write_lines(system, f"{target}.parts", paths)
-        return paths
-    _join_parts(lines.sparkSession, parts, f"{inner}/whole")
-    system.move(f"{inner}/whole", target)
-    system.delete_dir(inner)
-    return [path]
+    try:
+        _write_lines(system, f"{inner}/header.txt", header)
+        found = system.get_file_info(fs.FileSelector(inner))
+        parts = sorted((info for info in found if info.extension == "txt"), key=lambda info: info.base_name)
+        if system.type_name == "local":
+            _join_in_place(spark, parts, f"{inner}/whole")
+        else:
+            _join_as_stream(spark, system, [part.path for part in parts], f"{inner}/whole")
+        system.move(f"{inner}/whole", target)
+    finally:
+        system.delete_dir(inner)
 
 
 def _write_lines(system: fs.FileSystem, path: str, lines: Sequence[str]) -> None:
@@ -130,23 +128,40 @@ def _write_lines(system: fs.FileSystem, path: str, lines: Sequence[str]) -> None
         file.write("".join(f"{line}\n" for line in lines).encode())
 
 
-def _join_parts(spark: SparkSession, parts: list[fs.FileInfo], target: str) -> None:
+def _join_in_place(spark: SparkSession, parts: list[fs.FileInfo], target: str) -> None:
     """Copy the parts one after the other into a new file, a task for each. A retry writes the same bytes."""
     paths = [part.path for part in parts]
     offsets = list(accumulate((part.size for part in parts), initial=0))
     with open(target, "xb") as whole:
         whole.truncate(offsets[-1])
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def copy(number: int) -> None:
+        with open(paths[number], "rb") as part, open(target, "r+b") as whole:
+            whole.seek(offsets[number])
+            shutil.copyfileobj(part, whole, 1 << 20)
+
+    _run_tasks(spark, len(paths), copy)
+
+
+def _join_as_stream(spark: SparkSession, system: fs.FileSystem, paths: list[str], target: str) -> None:
+    def copy(_: int) -> None:
+        with system.open_output_stream(target, compression=None) as whole:
+            for path in paths:
+                with system.open_input_stream(path, compression=None) as part:
+                    shutil.copyfileobj(part, whole, 8 << 20)
+
+    _run_tasks(spark, 1, copy)
+
+
+def _run_tasks(spark: SparkSession, count: int, action: Callable[[int], None]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                with open(paths[number], "rb") as part, open(target, "r+b") as whole:
-                    whole.seek(offsets[number])
-                    shutil.copyfileobj(part, whole, 1 << 20)
+                action(number)
             yield batch
 
-    numbers = spark.range(len(paths), numPartitions=len(paths))
-    numbers.mapInArrow(copy, numbers.schema).write.format("noop").mode("append").save()
+    numbers = spark.range(count, numPartitions=count)
+    numbers.mapInArrow(run, numbers.schema).write.format("noop").mode("append").save()
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on the same file systems that they use."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +22,24 @@ def write_parquet(frame: DataFrame, path: str, options: dict, partition_by: str
     frame.write.options(**_PARQUET_OPTIONS, **options).parquet(path, partitionBy=partition_by)
 
 
-def completed_folders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the folders directly under a path that are marked `_SUCCESS`."""
-    system, pattern = _hadoop(spark, f"{path}/*/_SUCCESS")
-    return [mark.getPath().toString().split("/")[-2] for mark in system.globStatus(pattern)]
+def marks_in(spark: SparkSession, folders: str) -> list[str]:
+    """The names that `claim` has left in the folders that match a pattern."""
+    system, pattern = _hadoop(spark, f"{folders}/*.mark")
+    return [mark.getPath().getName().removesuffix(".mark") for mark in system.globStatus(pattern)]
+
+
+def claim(spark: SparkSession, folder: str, name: str) -> bool:
+    """Try to create a folder that is marked with a name. Of writers that race for the folder, exactly one succeeds.
+
+    This rests on an atomic rename of folders, as HDFS and POSIX file systems have. A rename onto an
+    existing folder fails or lands inside it, and leaves its mark alone either way.
+    """
+    parent = folder.rpartition("/")[0]
+    system, draft = _hadoop(spark, f"{parent}-drafts/{uuid.uuid4().hex}")
+    system.create(draft.suffix(f"/{name}.mark")).close()
+    system.mkdirs(_hadoop(spark, parent)[1])
+    system.rename(draft, _hadoop(spark, folder)[1])
+    return marks_in(spark, folder) == [name]
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -1,31 +1,39 @@
 """The AES-SIV keys of the sites' pseudonym services, kept as Tink JSON keysets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from variantlake.functions.codecs import from_base64
+from variantlake.functions.json_shapes import INTEGER, TEXT, Required, is_complete, list_of, parse, record
 from variantlake.functions.text import first_where
+from variantlake.operators.frames import evaluate_once
 
-KEY_SCHEMA = "partner_id string, prefix binary, key binary"
+# The fields of Tink's JSON keyset format.
+_KEY = record(
+    keyData=Required(record(typeUrl=Required(TEXT), value=Required(TEXT))),
+    outputPrefixType=Required(TEXT),
+    keyId=Required(INTEGER),
+    status=Required(TEXT),
+)
+_KEYSET = record(primaryKeyId=Required(INTEGER), key=Required(list_of(_KEY)))
+# A key's value is a protocol buffer: this tag and length, and then the key.
+_VALUE_HEAD, _KEY_BYTES = b"\x12\x40", 64
 
-_KEYSET = """
-    primaryKeyId bigint,
-    key array<struct<keyId: bigint, outputPrefixType: string, keyData: struct<typeUrl: string, value: string>>>"""
-_KEY_BYTES = 64
 
-
-def read_keysets(spark: SparkSession, folder: str) -> DataFrame:
-    """The primary key of each `<partner_id>.json` in a folder, and the prefix that its ciphertexts carry."""
-    keysets = spark.read.schema(_KEYSET).json(folder, multiLine=True, pathGlobFilter="*.json")
-    primary = keysets.select(
-        F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("partner_id"),
-        first_where("key", lambda key: key["keyId"] == F.col("primaryKeyId")).alias("primary"),
-    )
+def primary_keys(keysets: DataFrame) -> DataFrame:
+    """For each site whose primary key is a sound, enabled AES-SIV key: `key`, ciphertext `prefix` and `spelling`."""
+    parsed = evaluate_once(keysets, keyset=parse("keyset_json", _KEYSET)).where(is_complete(F.col("keyset"), _KEYSET))
+    primary = first_where("keyset.key", lambda key: key["keyId"] == F.col("keyset.primaryKeyId"))
+    keys = evaluate_once(parsed, primary=primary).withColumn("value", from_base64("primary.keyData.value"))
     # A ciphertext starts with a version byte and the key's id, unless the key asks for raw output.
     style = F.col("primary.outputPrefixType")
-    version = F.when(style == "TINK", "01").otherwise("00")
-    prefix = F.when(style == "RAW", "").otherwise(F.concat(version, F.lpad(F.hex("primary.keyId"), 8, "0")))
-    return primary.where(F.col("primary.keyData.typeUrl").endswith(".AesSivKey")).select(
-        "partner_id",
-        F.unhex(prefix).alias("prefix"),
-        F.substring(F.unbase64("primary.keyData.value"), -_KEY_BYTES, _KEY_BYTES).alias("key"),
+    prefix = F.when(style == "RAW", "").otherwise(F.format_string("01%08x", "primary.keyId"))
+    is_usable = (
+        (F.col("primary.status") == "ENABLED")
+        & F.col("primary.keyData.typeUrl").endswith(".AesSivKey")
+        & style.isin("TINK", "RAW")
+        & F.startswith("value", F.lit(_VALUE_HEAD))
+        & (F.length("value") == len(_VALUE_HEAD) + _KEY_BYTES)
     )
+    key = F.substring("value", -_KEY_BYTES, _KEY_BYTES)
+    return keys.where(is_usable).select("partner_id", "spelling", F.unhex(prefix).alias("prefix"), key.alias("key"))

@@ -1,12 +1,13 @@
 """Output tables that survive a stop: every write goes to a new Parquet folder, and nothing is deleted.
 
-A folder counts once Spark has marked it `_SUCCESS`, so readers see all of a write or none of it,
-and every earlier version stays readable. A table takes one writer at a time.
+A folder counts once its writer has claimed the next version number for it. So readers see all of a
+write or none of it, every earlier version stays readable, and writers may run at the same time.
 """
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 from itertools import takewhile
 from typing import NamedTuple
@@ -16,23 +17,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from variantlake.session import together
-from variantlake.sources.filesystem import completed_folders, write_parquet
+from variantlake.sources.filesystem import claim, marks_in, remove_folder, write_parquet
 from variantlake.sources.scratch import new_folder
 
-_VERSION_FOLDER = re.compile(r"v(\d+)\.(append|replace|compact)\.[0-9a-f]{12}\.?([\w-]*)")
+_VERSION = re.compile(r"v(\d+)\.((append|replace|compact)(\d*)\.[0-9a-f]{12}\.?([\w-]*))")
+# This many live folders of one generation are merged into one of the next.
+_MERGE_FANOUT = 16
+
+
+class ConcurrentWrite(Exception):
+    """Another writer has changed the table since it was read."""
 
 
 class Version(NamedTuple):
+    """A completed write. Its folder holds the rows of all versions from `first` to its own `number`."""
+
     number: int
+    first: int
     mode: str
     label: str
     path: str
 
 
+def _live(versions: list[Version]) -> list[Version]:
+    """The versions that no later one has replaced or merged."""
+    live = []
+    for version in versions:
+        while live and live[-1].number >= version.first:
+            live.pop()
+        live.append(version)
+    return live
+
+
 def _live_folders(versions: list[Version]) -> list[str]:
-    """The last version that holds all rows, if any, and the appends since."""
-    first = max((at for at, version in enumerate(versions) if version.mode != "append"), default=0)
-    return [version.path for version in versions[first:]]
+    return [version.path for version in _live(versions)]
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -56,11 +74,25 @@ class Table:
         self.path = path
         self.start = start
         self._schema = None if start is None else start.schema
+        self._known: list[Version] = []
 
     def versions(self) -> list[Version]:
-        """The completed writes, oldest first."""
-        names = filter(None, map(_VERSION_FOLDER.fullmatch, completed_folders(self.spark, self.path)))
-        return sorted(Version(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names)
+        """The completed writes, oldest first. After the first call, only newer ones are looked for."""
+        known = self._known or self._claimed("*")
+        while known and (newer := self._claimed(len(known) + 1)):
+            known = known + newer
+        self._known = known
+        return known
+
+    def _claimed(self, number: int | str) -> list[Version]:
+        found = []
+        for mark in marks_in(self.spark, f"{self.path}/_versions/{number}"):
+            own, folder, mode, first, label = _VERSION.fullmatch(mark).groups()
+            first = 1 if mode == "replace" else int(first or own)
+            found.append(Version(int(own), first, mode, label, f"{self.path}/{folder}"))
+        found.sort()
+        # A listing that runs beside other writers can see a version and miss the one before it.
+        return [version for at, version in enumerate(found) if version.number == found[0].number + at]
 
     def current_folders(self) -> list[str]:
         """The Parquet folders that hold the current rows, for any other reader."""
@@ -77,38 +109,77 @@ class Table:
         keeps_start = self.start is not None and all(written.mode != "replace" for written in visible)
         return self.start.unionByName(rows) if keeps_start else rows
 
+    def added_by(self, version: Version) -> DataFrame:
+        """The rows of one write."""
+        return self._load([version.path])
+
     def replace(self, rows: DataFrame, label: str = "", partition_by: str | None = None) -> DataFrame:
         """Make these rows the whole table, in a folder per value of a column if wished. Returns them as written."""
-        return self._write(rows, "replace", label, partition_by)
+        return self._write(rows, "replace", label, partition_by=partition_by)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add these rows, and return them as written."""
         return self._write(rows, "append", label)
 
+    def append_derived(self, derive: Callable[[DataFrame], DataFrame | None], label: str = "") -> DataFrame | None:
+        """Add rows, if any, that depend on the table's. If another writer gets in between, they are derived anew."""
+        while True:
+            seen = len(self.versions())
+            rows = derive(self.read(version=seen, before=label or None))
+            with suppress(ConcurrentWrite):
+                return None if rows is None else self._write(rows, "append", label, seen)
+
     def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str = "") -> DataFrame:
         """Add the rows whose key the table doesn't hold yet, and return just those."""
-        if self.start is not None or self.versions():
-            rows = rows.join(self.read().select(*key), list(key), "left_anti").select(*rows.columns)
-        return self.append(rows, label)
+        if self.start is None:
+            self.start = empty_frame(self.spark, rows.schema)
+        return self.append_derived(
+            lambda held: rows.join(held.select(*key), list(key), "left_anti").select(*rows.columns), label
+        )
 
     def compact(self) -> None:
-        """Merge the many small appends of a stream into well-sized files. The rows stay the same."""
-        if self.versions():
-            own_rows = Table(self.spark, self.path).read()
-            self._write(own_rows.hint("rebalance"), "compact", "")
-
-    def _write(self, rows: DataFrame, mode: str, label: str, partition_by: str | None = None) -> DataFrame:
-        self._schema = self._schema or rows.schema
-        versions = self.versions()
-        for version in versions:
-            if label and version.label == label:
-                return self._load([version.path])
-        number = versions[-1].number + 1 if versions else 1
-        name = f"v{number:06d}.{mode}.{uuid.uuid4().hex[:12]}" + (f".{label}" if label else "")
-        if not _VERSION_FOLDER.fullmatch(name):
+        """Merge all live folders into well-sized files. The rows stay the same."""
+        self._merge(_live(self.versions()))
+
+    def _merge(self, versions: list[Version]) -> None:
+        if versions:
+            rows = self._load([version.path for version in versions]).hint("rebalance")
+            with suppress(ConcurrentWrite):
+                self._commit(rows, f"compact{versions[0].first}", "", versions[-1].number)
+
+    def _merge_small_folders(self) -> None:
+        """Keep the live folders few. Like the digits of a counter, they grow with the logarithm of the writes."""
+        youngest = _live(self.versions())[-_MERGE_FANOUT:]
+        spans = [version.number - version.first + 1 for version in youngest]
+        if len(youngest) == _MERGE_FANOUT and 2 * max(spans) < _MERGE_FANOUT * min(spans):
+            self._merge(youngest)
+            self._merge_small_folders()
+
+    def _write(
+        self, rows: DataFrame, mode: str, label: str, after: int | None = None, partition_by: str | None = None
+    ) -> DataFrame:
+        if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
+        self._schema = self._schema or rows.schema
+        earlier = [version.path for version in self.versions() if label and version.label == label]
+        path = earlier[0] if earlier else self._commit(rows, mode, label, after, partition_by)
+        if len(self._known) >= _MERGE_FANOUT - 1:
+            self._merge_small_folders()
+        return self._load([path])
+
+    def _commit(self, rows: DataFrame, mode: str, label: str, after: int | None, partition_by: str | None = None) -> str:
+        """Write a folder and claim a number for it: the one right `after` a version, or else the next free one."""
+        name = f"{mode}.{uuid.uuid4().hex[:12]}" + (f".{label}" if label else "")
         write_parquet(rows, f"{self.path}/{name}", {"compression": "zstd"}, partition_by)
-        return self._load([f"{self.path}/{name}"])
+        number = 1 + (len(self._known) if after is None else after)
+        while not claim(self.spark, f"{self.path}/_versions/{number}", f"v{number}.{name}"):
+            if len(self.versions()) < number:
+                raise OSError(f"could not commit version {number} of {self.path}")
+            if after is not None:
+                remove_folder(self.spark, f"{self.path}/{name}")
+                raise ConcurrentWrite(self.path)
+            number = len(self._known) + 1
+        return f"{self.path}/{name}"
 
     def _load(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)

@@ -31,15 +31,19 @@ class ResourceStore:
         """Log the writes that aren't logged yet, so that merging the same messages again changes nothing."""
         self.log.append_unseen(writes, [*_WRITER, *self.key])
 
-    def upsert_batch(self, writes: DataFrame, batch: str) -> None:
-        """Log the writes of a micro-batch, unless that batch was logged before."""
-        self.log.append(writes, batch)
+    def upsert_batch(self, writes: DataFrame, batch: str) -> DataFrame:
+        """Log the writes of a micro-batch, unless that batch was logged before. Returns them as logged."""
+        return self.log.append(writes, batch)
 
-    def read(self) -> DataFrame:
-        """The current resources, each with its `write_count` and the `source_id` of its last write."""
+    def resources(self, before: str | None = None) -> DataFrame:
+        """Like `read`, with just the store's own columns."""
+        return self.read(before).select(*self.start.columns)
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The resources now, or before a batch, each with its `write_count` and the `source_id` of its last write."""
         version = ["last_updated", "resource_json"]
         latest = F.max_by(F.struct(*version, "source_id"), F.struct("last_updated", *_WRITER))
-        log = self.log.read()
+        log = self.log.read(before=before)
         written = log.groupBy(*self.key).agg(latest.alias("latest"), F.count("*").alias("write_count"))
         untouched = self.start.join(log.select(*self.key).distinct(), self.key, "left_anti")
         return written.select(*self.key, "latest.*", "write_count").union(

@@ -6,13 +6,14 @@ executors and cuts the lineage, and Spark plans later joins from its real size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from variantlake.session import together
+from variantlake.session import split_hot_joins, together
 from variantlake.sources.filesystem import remove_folder, write_parquet
 
 # A reader may hold a whole row group of large rows in memory, uncompressed.
@@ -43,7 +44,12 @@ def stage(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     folder = new_folder(spark, "stage")
     _staged_folders.get([]).append(folder)
     write_parquet(frame, folder, {"maxRecordsPerFile": rows_per_file, "parquet.block.size": _ROW_GROUP_BYTES})
-    return spark.read.schema(frame.schema).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder).alias(_alias(folder))
+
+
+def _alias(folder: str) -> str:
+    """The name under which a staged table shows in the plans that read it."""
+    return f"staged_{folder.rpartition('-')[2]}"
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
@@ -59,13 +65,36 @@ def stage_measuring(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
 
 
 @contextmanager
-def cleaning_up(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that were staged inside. Frames built on them can't be read afterwards."""
-    folders = []
+def cleaning_up(spark: SparkSession) -> Iterator[Callable[[DataFrame], None]]:
+    """On leaving, remove the tables that were staged inside. Frames built on them can't be read afterwards.
+
+    Yields a function that spares the tables that a frame reads, and leaves them to an enclosing block.
+    """
+    enclosing, folders = _staged_folders.get([]), []
+
+    def spare(frame: DataFrame) -> None:
+        plan = frame._jdf.queryExecution().analyzed().toString() if folders else ""
+        enclosing.extend(folder for folder in folders if _alias(folder) in plan)
+        folders[:] = [folder for folder in folders if _alias(folder) not in plan]
+
     token = _staged_folders.set(folders)
     try:
-        yield
+        yield spare
     finally:
         _staged_folders.reset(token)
         for folder in folders:
             remove_folder(spark, folder)
+
+
+def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a function of a session as a job. It has hot joins split, and leaves only the tables that its result reads."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        split_hot_joins(spark)
+        with cleaning_up(spark) as spare:
+            result = function(spark, *arguments, **options)
+            spare(result)
+        return result
+
+    return run

@@ -10,7 +10,6 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlake.session import split_hot_joins
 from variantlake.sources.filesystem import footprint
 from variantlake.sources.outputs import Outputs, Table
 from variantlake.sources.resource_store import open_central_store, open_site_store
@@ -53,7 +52,9 @@ SCHEMAS = {
         variant_classification string, variant_type string, reference_allele string,
         tumor_seq_allele1 string, tumor_seq_allele2 string, hgvsp_short string, ref_context string,
         t_ref_count bigint, t_alt_count bigint""",
+    "service_keysets": "partner_id string, keyset_json string, spelling string",
 }
+SCHEMAS |= {"service_replies": SCHEMAS["linkage_replies"], "backfill_tasks": SCHEMAS["broker_tasks"]}
 
 _STORES = {"central_resources": open_central_store, "site_resources": open_site_store}
 
@@ -64,6 +65,7 @@ _DOCUMENT_IDS = {
     "pushed_bundles": "file_id",
     "search_pages": "page_id",
     "broker_tasks": "delivery_id",
+    "backfill_tasks": "delivery_id",
     "socket_transfers": "transfer_id",
     "raw_objects": "object_key",
     "central_resources": "resource_id",
@@ -88,7 +90,7 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
         if name in APPENDED_AT:
             table = out.table(APPENDED_AT[name], table).read()
         elif name in _STORES:
-            table = _STORES[name](out, table).read().select(*table.columns)
+            table = _STORES[name](out, table).resources()
     return table
 
 
@@ -98,19 +100,19 @@ def read_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> list[Dat
 
 
 def read_stream(spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that land in it, oldest first."""
+    """An input table as a stream of the files that land in it, oldest first. `landed_in` names a row's file."""
     folder, reader = _folders(data_dir)[0], spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return _prepared(reader.parquet(f"{folder}/{{{name}.parquet}}"), f"{folder}/{name}.parquet", name)
+    rows = reader.parquet(f"{folder}/{{{name}.parquet}}").withColumn("landed_in", F.col("_metadata.file_path"))
+    return _prepared(rows, f"{folder}/{name}.parquet", name)
 
 
 def _prepared(table: DataFrame, path: str, name: str) -> DataFrame:
     """Adapt a table to its measured size. A large one is left as it is."""
     spark = table.sparkSession
-    split_hot_joins(spark)
-    if name == "partner_sites":
+    if name in ("partner_sites", "service_keysets"):
         return F.broadcast(table) if footprint(spark, path)[1] <= _BROADCAST_BYTES else table
     if name in _DOCUMENT_IDS:
         cores, (files, size) = spark.sparkContext.defaultParallelism, footprint(spark, path)

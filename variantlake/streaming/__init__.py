@@ -1,8 +1,8 @@
 """Streaming jobs over the deliveries that land at the warehouse.
 
 Each reads the files that have landed since it last ran, in micro-batches of `files_per_batch`
-files, and returns its result over everything seen so far. Files must land in order of reception;
-the rows within a batch may have any order. Run a job again with the same `out_dir` to go on.
+files, and returns its result over everything seen so far. The rows of those files may have any order.
+Run a job again with the same `out_dir` to go on.
 
 Results must be exact however late a repeat arrives, which rules out watermarks. State that never
 expires is therefore kept in tables rather than in executor memory. Every write carries the name of

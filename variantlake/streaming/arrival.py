@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from variantlake.functions.fhir import patient_identifiers
 from variantlake.functions.text import or_zero
+from variantlake.operators.frames import last_per_key
 from variantlake.operators.messages import task_items
-from variantlake.session import together
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.scratch import stage_measuring
+from variantlake.sources.scratch import job
 from variantlake.sources.tables import DataDir, read_stream
 from variantlake.streaming.runner import drain
 
@@ -71,34 +71,29 @@ def _match(files: DataFrame, bundles: DataFrame) -> DataFrame:
     )
 
 
+@job
 def clinical_arrival_stream(
-    spark: SparkSession,
-    data_dir: DataDir,
-    out_dir: str | None = None,
-    files_per_batch: int | None = None,
-    disorder_seconds: int = 0,
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Tell for each patient of each delivered file whether its clinical bundle came within an hour of it.
 
-    Once the stream is over an hour past a file, its verdicts are final and go to `monitor/arrivals`.
-    Only the last two hours are carried from batch to batch. If deliveries can land behind later ones,
-    `disorder_seconds` extends both spans. The result also has the files that are still open, judged
-    by what has arrived so far.
+    A batch judges the files within reach of its own span of time, and adds the verdicts to
+    `monitor/arrivals`. So a delivery that lands late corrects them, and only that span of
+    `monitor/mentions` is read. Returns each file's latest verdicts.
     """
     out = Outputs(spark, out_dir)
-    settled, recent = out.table("monitor/arrivals", _VERDICTS), out.table("monitor/recent_mentions", _MENTIONS)
+    verdicts, mentions = out.table("monitor/arrivals", _VERDICTS), out.table("monitor/mentions", _MENTIONS)
     is_file = F.isnotnull("maf_id")
 
     def advance(tasks: DataFrame, batch: str) -> None:
-        mentions, latest = stage_measuring(_mentions(tasks).unionByName(recent.read(before=batch)), at=F.max("at"))
-        age = F.lit(latest["at"]).cast("bigint") - F.col("at") - disorder_seconds * 1_000_000
-        is_closed = is_file & (age > _REACH)
-        together(
-            tasks.sparkSession,
-            lambda: settled.append(_match(mentions.where(is_closed), mentions.where(~is_file)), batch),
-            lambda: recent.replace(mentions.where(~is_closed & (age <= 2 * _REACH)), batch),
-        )
+        first, last = mentions.append(_mentions(tasks), batch).agg(F.min("at"), F.max("at")).first()
+        if first is not None:
+            files, bundles = (
+                mentions.read().where(kind & F.col("at").between(first - reach, last + reach))
+                for kind, reach in ((is_file, _REACH), (~is_file, 2 * _REACH))
+            )
+            verdicts.append(_match(files, bundles), batch)
 
     drain(read_stream(spark, data_dir, "broker_tasks", files_per_batch), out, "arrival", advance)
-    waiting = recent.read()
-    return settled.read().union(_match(waiting.where(is_file), waiting.where(~is_file)))
+    # A correction can only add bundles.
+    return last_per_key(verdicts.read(), _MENTION, ["bundle_count"])

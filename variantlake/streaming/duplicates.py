@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from variantlake.functions.ids import SIDECAR_FOLDER, sidecar_key
 from variantlake.operators.messages import open_transfers, task_items
 from variantlake.sources.outputs import Outputs
+from variantlake.sources.scratch import job
 from variantlake.sources.tables import DataDir, read_stream, read_table
 from variantlake.streaming.runner import drain
 
@@ -31,6 +32,7 @@ def _tally(announcements: DataFrame) -> DataFrame:
     )
 
 
+@job
 def duplicate_delivery_stream(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from variantlake.operators.messages import delay_micros, is_expired
 from variantlake.sources.outputs import Outputs
+from variantlake.sources.scratch import job
 from variantlake.sources.tables import DataDir, read_stream
 from variantlake.streaming.runner import drain
 
@@ -33,6 +34,7 @@ def _count_deliveries(tasks: DataFrame) -> DataFrame:
     return _merged(deliveries)
 
 
+@job
 def task_expiry_stream(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

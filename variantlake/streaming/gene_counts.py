@@ -9,9 +9,9 @@ from variantlake.operators.maf_files import explode_rows
 from variantlake.operators.raw_zone import open_payloads
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs, Table
-from variantlake.sources.scratch import stage
-from variantlake.sources.tables import DataDir, read_stream
-from variantlake.streaming.runner import drain
+from variantlake.sources.scratch import job, stage
+from variantlake.sources.tables import DataDir
+from variantlake.streaming.runner import drain_in_order
 
 _COUNTS = ["row_count", "file_count", "sample_count", "patient_count"]
 _COUNTS_SCHEMA = ", ".join(["gene string", *(f"{name} bigint" for name in _COUNTS)])
@@ -72,6 +72,7 @@ class GeneCounts:
         return opened.join(files, "transfer_id", "left_semi")
 
 
+@job
 def gene_counts_stream(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -81,5 +82,5 @@ def gene_counts_stream(
     """
     out = Outputs(spark, out_dir)
     genes = GeneCounts(out)
-    drain(read_stream(spark, data_dir, "socket_transfers", files_per_batch), out, "genes", genes.add)
+    drain_in_order(data_dir, "socket_transfers", out, "genes", genes.add, files_per_batch)
     return genes.counts.read()

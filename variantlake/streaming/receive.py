@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from variantlake.operators.receiving import key_outcomes
 from variantlake.operators.warehouse import Warehouse
+from variantlake.session import together
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.tables import DataDir, read_stream, read_table, read_tables
-from variantlake.streaming.runner import drain
+from variantlake.sources.scratch import job
+from variantlake.sources.tables import DataDir, read_table, read_tables
+from variantlake.streaming.runner import drain_in_order
 
 
+@job
 def task_receive_stream(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -19,10 +23,11 @@ def task_receive_stream(
     """
     out = Outputs(spark, out_dir)
     warehouse = Warehouse(out, *read_tables(spark, data_dir, "raw_objects", "central_resources"))
-    drain(read_stream(spark, data_dir, "broker_tasks", files_per_batch), out, "tasks", warehouse.receive_tasks)
+    drain_in_order(data_dir, "broker_tasks", out, "tasks", warehouse.receive_tasks, files_per_batch)
     return warehouse.task_acks.read()
 
 
+@job
 def socket_receive_stream(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -33,7 +38,24 @@ def socket_receive_stream(
     """
     out = Outputs(spark, out_dir)
     warehouse = Warehouse(out, read_table(spark, data_dir, "raw_objects"))
-    drain(
-        read_stream(spark, data_dir, "socket_transfers", files_per_batch), out, "sockets", warehouse.receive_transfers
-    )
+    drain_in_order(data_dir, "socket_transfers", out, "sockets", warehouse.receive_transfers, files_per_batch)
     return warehouse.socket_acks.read()
+
+
+@job
+def raw_zone_concurrent_writers(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Run both loops at the same time on one raw zone, and account for every key that was put.
+
+    The loops share nothing but the output folder, so they could as well be separate applications. If
+    one stops, the other goes on. Returns per key how many puts each lane made, how many of them stored
+    the file or found the key taken, and the writer and hash of what the zone holds.
+    """
+    out = Outputs(spark, out_dir)
+    answers = together(
+        spark,
+        lambda: task_receive_stream(spark, data_dir, out.folder, files_per_batch),
+        lambda: socket_receive_stream(spark, data_dir, out.folder, files_per_batch),
+    )
+    return key_outcomes(*answers, Warehouse(out, read_table(spark, data_dir, "raw_objects")).raw_zone.read())

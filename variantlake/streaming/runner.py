@@ -2,10 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from variantlake.sources.filesystem import claim, marks_in
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.scratch import cleaning_up
+from variantlake.sources.scratch import cleaning_up, stage
+from variantlake.sources.tables import DataDir, read_stream
 
 
 def drain(stream: DataFrame, out: Outputs, name: str, process: Callable[[DataFrame, str], None]) -> None:
@@ -25,3 +28,40 @@ def drain(stream: DataFrame, out: Outputs, name: str, process: Callable[[DataFra
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def drain_in_order(
+    data_dir: DataDir,
+    table: str,
+    out: Outputs,
+    name: str,
+    process: Callable[[DataFrame, str], None],
+    files_per_batch: int | None = None,
+) -> None:
+    """Like `drain`, for work that depends on the order of `received_at`, however the landed files overlap in time.
+
+    The stream takes everything that has landed, and that is handed on in spans of time, in each of
+    which about `files_per_batch` files end. A stop loses only the span in progress. Deliveries that land
+    behind those of an earlier run can only be taken after them, and are listed in `late/<name>`.
+    """
+    schedule = out.table(f"checkpoints/{name}_spans", "until bigint")
+    received = F.unix_micros("received_at")
+
+    def in_spans(rows: DataFrame, batch: str) -> None:
+        ends = rows.groupBy("landed_in").agg(F.max(received).alias("until"))
+        span = F.ceil(F.row_number().over(Window.orderBy("until")) / files_per_batch) if files_per_batch else F.lit(0)
+        spans = ends.withColumn("span", span).groupBy("span").agg(F.max("until").alias("until")).drop("span")
+        bounds = sorted({row.until for row in schedule.append(spans, batch).collect()})
+        rows = stage(rows.drop("landed_in")) if len(bounds) > 1 else rows.drop("landed_in")
+        if len(schedule.versions()) > 1:
+            (reached,) = schedule.read(before=batch).agg(F.max("until")).first()
+            out.table(f"late/{name}").append(rows.where(received <= reached).select(rows.columns[0], "received_at"), batch)
+        for number, until in enumerate(bounds):
+            label = f"{batch}-{number}"
+            done = out.path(f"checkpoints/{name}_done/{label}")
+            if not marks_in(out.spark, done):
+                with cleaning_up(out.spark):
+                    process(rows.where(received.between(bounds[number - 1] + 1 if number else -(1 << 63), until)), label)
+                claim(out.spark, done, label)
+
+    drain(read_stream(out.spark, data_dir, table), out, name, in_spans)

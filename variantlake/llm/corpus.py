@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.llm.training import Fold
-from variantlake.session import set_defaults, split_hot_joins
+from variantlake.session import set_defaults
 
 # The documents whose labels each classifier never sees, so that its accuracy can be measured on them.
 HELD_OUT = {"quality": Fold(5, 0), "toxic": Fold(4, 2)}
@@ -21,9 +21,8 @@ BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-def prepare_session(spark: SparkSession) -> None:
-    """Split hot joins, and keep the batches that go to Python small however long the texts. Set values are kept."""
-    split_hot_joins(spark)
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the batches that go to Python small however long the texts are, unless the user has set their size."""
     set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)})
 
 

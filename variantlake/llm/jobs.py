@@ -18,7 +18,7 @@ from variantlake.llm.token_store import TokenStore, write_tokens
 from variantlake.llm.toxicity import fit_toxicity
 from variantlake.llm.urls import Rule, judge_urls
 from variantlake.llm.warc import Archive, write_archive
-from variantlake.sources.scratch import new_folder
+from variantlake.sources.scratch import job, new_folder
 
 # The crawl's policy: which hosts and paths are wanted.
 URL_RULES = (
@@ -31,10 +31,11 @@ URL_RULES = (
 
 
 def _start(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    corpus.prepare_session(spark)
+    corpus.limit_batches(spark)
     return corpus.read_corpus(spark, data_dir, table)
 
 
+@job
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose 5-word shingles have a Jaccard similarity of 0.8 or more.
 
@@ -48,6 +49,7 @@ def _ids_sha256(ids: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(row.as_buffer()).hexdigest() for row in packed_ids(ids)], pa.string())
 
 
+@job
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again.
 
@@ -63,6 +65,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     )
 
 
+@job
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL by the crawl's rules, and by rules mined from their verdicts where none fits.
 
@@ -71,6 +74,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(_start(spark, data_dir, "pages"), URL_RULES)
 
 
+@job
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings with a cosine of 0.9 or more, and keep the lowest id of each group.
 
@@ -84,6 +88,7 @@ def _score_report(docs: DataFrame, score: Column, label: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= corpus.DECISION_THRESHOLD).cast("int"))
 
 
+@job
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labels what good text looks like, and score every document.
 
@@ -93,6 +98,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_report(docs, fit_quality(docs, corpus.training_labels(spark, data_dir, "quality")).score(), "quality")
 
 
+@job
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labels which words are toxic, and score every document with its disguised words restored.
 
@@ -102,6 +108,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_report(docs, fit_toxicity(docs, corpus.training_labels(spark, data_dir, "toxic")).score(), "toxic")
 
 
+@job
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents of which a twentieth or more repeats 13-word windows of the benchmark.
 
@@ -116,6 +123,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the pages as an indexed web archive that stores equal payloads once, and look each page up in it.
 
@@ -128,6 +136,7 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return captures.select("page_id", size.alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
 
 
+@job
 def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 24, out_dir: str | None = None) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes, and write these if given a folder.
 
@@ -144,6 +153,7 @@ def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 24, out_
     return assigned.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", grown)
 
 
+@job
 def store_token_ids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None, end_id: int = 1
 ) -> DataFrame:

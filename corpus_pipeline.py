@@ -13,38 +13,42 @@ from variantlake.llm.decontamination import drop_contaminated
 from variantlake.llm.jaccard import drop_near_duplicates
 from variantlake.llm.quality import fit_quality
 from variantlake.llm.toxicity import fit_toxicity
-from variantlake.sources.scratch import stage
+from variantlake.sources.scratch import job, stage
 
 
+@job
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality classifier accepts. Each row is judged by its text alone, and without labels all stay."""
-    corpus.prepare_session(spark)
+    corpus.limit_batches(spark)
     model = fit_quality(docs, corpus.training_labels(spark, sf_dir, "quality"))
     return docs.where(model.score() >= corpus.DECISION_THRESHOLD)
 
 
+@job
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the toxicity classifier flags. Each row is judged by its text alone, and without labels all stay."""
-    corpus.prepare_session(spark)
+    corpus.limit_batches(spark)
     model = fit_toxicity(docs, corpus.training_labels(spark, sf_dir, "toxic"))
     return docs.where(model.score() < corpus.DECISION_THRESHOLD)
 
 
+@job
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep one row, with the lowest id. Rows without id all stay."""
-    corpus.prepare_session(spark)
+    corpus.limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
+@job
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows of which a twentieth or more repeats the benchmark. Each row is judged by its text alone."""
-    corpus.prepare_session(spark)
     return drop_contaminated(docs, corpus.read_corpus(spark, sf_dir, "benchmark"))
 
 
+@job
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each row into doc_id, token_ids and n_tokens, with the SHA-256 of what the ids decode to."""
-    corpus.prepare_session(spark)
+    corpus.limit_batches(spark)
     vocabulary = bpe.Vocabulary.from_file(corpus.tokenizer_path(corpus.BYTE_RANKS_FILE))
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
@@ -60,6 +64,7 @@ STAGES = [
 ]
 
 
+@job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = corpus.read_corpus(spark, sf_dir, "documents")

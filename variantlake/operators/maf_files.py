@@ -77,15 +77,16 @@ class MafFiles:
         """
         return self.apply(partial(_open, self.comments))
 
-    def check(self) -> "MafFiles":
+    def check(self, all_samples: bool = False) -> "MafFiles":
         """Open the files, and add to every piece these facts about its whole file.
 
         They are `file_hash`, `is_text`, `row_count`, the distinct trimmed barcodes as `samples`, which is
         null if any row is ragged or isn't UTF-8, and the ill-formed barcodes in order as `offenders`. Only
-        the first piece has these two lists in full; later ones get one ill-formed sample, if there is any.
+        the first piece has these two lists in full; later ones get one ill-formed sample, if there is any,
+        unless they need `all_samples`.
         """
         opened = self.open()
-        pieces = None if opened.pieces is None else _check_together(opened.pieces, self.key)
+        pieces = None if opened.pieces is None else _check_together(opened.pieces, self.key, all_samples)
         return replace(self, whole=_check(opened.whole), pieces=pieces)
 
     def frame(self) -> DataFrame:
@@ -198,7 +199,7 @@ def _barcode_facts() -> Column:
     return let(F.flatten(F.transform("rows", of_row)), facts)
 
 
-def _check_together(pieces: DataFrame, key: str) -> DataFrame:
+def _check_together(pieces: DataFrame, key: str, all_samples: bool) -> DataFrame:
     """Check each opened piece, combine the findings per file, and hand them back to the pieces."""
     is_sound = F.bool_and(F.isnotnull("samples"))
     facts = {
@@ -211,7 +212,7 @@ def _check_together(pieces: DataFrame, key: str) -> DataFrame:
     files = stage(_check(pieces).groupBy(key).agg(*(fact.alias(name) for name, fact in facts.items())))
     first = pieces.where(is_first_piece()).drop(*facts).join(files, key)
     telling = F.when(F.isnotnull("samples"), F.slice("offenders", 1, 1))
-    brief = files.withColumns({"samples": telling, "offenders": telling})
+    brief = files.withColumns({"samples": F.col("samples") if all_samples else telling, "offenders": telling})
     return first.union(pieces.where(~is_first_piece()).drop(*facts).join(brief, key))
 
 

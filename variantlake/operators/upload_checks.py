@@ -32,8 +32,8 @@ def _repeats_earlier(name: Column, place: Column) -> Column:
     return F.array_position("names", name) <= place
 
 
-def _judge(uploads: MafFiles, sites: DataFrame) -> DataFrame:
-    return evaluate_once(_with_required(uploads, sites).check().frame(), code=_code())
+def _judge(uploads: MafFiles, sites: DataFrame, all_samples: bool = False) -> DataFrame:
+    return evaluate_once(_with_required(uploads, sites).check(all_samples).frame(), code=_code())
 
 
 @cache
@@ -71,9 +71,9 @@ def verdicts(uploads: MafFiles, sites: DataFrame) -> DataFrame:
     )
 
 
-def valid_uploads(uploads: MafFiles, sites: DataFrame) -> DataFrame:
-    """The opened pieces of the uploads that pass every check."""
-    return _judge(uploads, sites).where(F.col("code") == "Ok")
+def valid_uploads(uploads: MafFiles, sites: DataFrame, all_samples: bool = False) -> DataFrame:
+    """The opened pieces of the uploads that pass every check, each with `all_samples` of its file if wished."""
+    return _judge(uploads, sites, all_samples).where(F.col("code") == "Ok")
 
 
 def upload_samples(judged: DataFrame, keep_empty: bool = False) -> DataFrame:

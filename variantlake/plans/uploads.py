@@ -149,7 +149,8 @@ def maf_column_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 @job
 def maf_leak_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find local patient ids in the columns that pseudonymisation doesn't touch."""
-    return upload_checks.leaked_ids(_valid_uploads(spark, data_dir))
+    valid = upload_checks.valid_uploads(_uploads(spark, data_dir), _sites(spark, data_dir), all_samples=True)
+    return upload_checks.leaked_ids(valid)
 
 
 @job

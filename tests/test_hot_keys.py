@@ -101,6 +101,13 @@ def test_near_duplicates_among_samples_that_share_many_hotspots(spark, tmp_path,
     assert_same_rows(tuples(cohort.near_duplicate_samples(spark, tables.folder, threshold)), expected)
 
 
+def test_near_duplicates_of_one_set_that_is_a_candidate_for_hundreds(spark, tmp_path):
+    sets = {"a_T": range(14)} | {f"p{n}_T": [*range(14), *range(100 + 6 * n, 106 + 6 * n)] for n in range(450)}
+    tables = write_tables(tmp_path, variant_calls=[call(name, n) for name, members in sets.items() for n in members])
+    expected = [("a_T", name, 14, 20, 14, 0.7) for name in sets if name != "a_T"]
+    assert_same_rows(tuples(cohort.near_duplicate_samples(spark, tables.folder)), expected)
+
+
 @pytest.mark.parametrize("source", ["odd", "sample"])
 def test_medians_of_large_samples_are_exact(spark, request, source):
     tables = request.getfixturevalue(source)

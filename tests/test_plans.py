@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from variantlake.operators.shipping import Shipment
 from variantlake.plans import central_store, cohort, lake, raw_zone, search_pages, site_store, transfer, uploads
+from variantlake.sources.tables import read_tables
 
 
 @pytest.fixture
@@ -66,3 +68,12 @@ def test_filters_reach_the_scan(plan_of, job, pushed):
 def test_checking_senders_reads_no_payloads(plan_of):
     read = "".join(re.findall(r"ReadSchema: .*", plan_of(transfer.sender_check)))
     assert "sender" in read and not re.search("body|payload|test_key", read)
+
+
+def test_without_broadcasts_the_rewrite_shuffles_decisions_but_no_file(spark, odd, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = read_tables(session, odd.folder, "maf_uploads", "partner_sites", "linkage_replies", "site_resources")
+    Shipment.check(*tables).files().explain("formatted")
+    shuffled = "".join(re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out))
+    assert "pseudonyms" in shuffled and "content" not in shuffled

@@ -7,14 +7,15 @@ import pytest
 from tests import odd_rows
 from tests.brute_force import site, warehouse
 from tests.brute_force.formats import Maf, patient_of
-from tests.builders import call
+from tests.builders import at, call
 from tests.support import assert_same_rows, files_in, tuples, write_tables, written
 from variantlake.operators.current_calls import CurrentCalls
 from variantlake.operators.portal import Study
 from variantlake.operators.warehouse import Warehouse
 from variantlake.plans import central_store, lake, lake_sql, portal, raw_zone, transfer
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.tables import read_table
+from variantlake.sources.resource_store import open_central_store
+from variantlake.sources.tables import SCHEMAS, read_table
 
 
 @pytest.mark.parametrize("stopped_table", ["outgoing/bundle_tasks", "warehouse/raw_zone", "lake/variants"])
@@ -140,3 +141,22 @@ def test_a_study_has_all_mutation_rows_under_one_header_and_replaces_the_last(sp
     listed = [row for row in odd.variant_calls if "_" in row.tumor_sample_barcode]
     values = [[getattr(row, name.lower()) for name in mutations.header] for row in listed]
     assert_same_rows(mutations.rows, [["" if value is None else str(value) for value in row] for row in values])
+
+
+def test_a_small_batch_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    start = spark.createDataFrame([("Patient", str(n), at(500), "old") for n in range(90)], SCHEMAS["central_resources"])
+
+    def publish(*writes):
+        store = open_central_store(Outputs(spark, tmp_path), start)
+        rows = [("Patient", resource_id, at(seconds), f"at {seconds}", seconds, 1) for resource_id, seconds in writes]
+        store.upsert(spark.createDataFrame(rows, store.log.start.schema))
+        published = store.publish(rows_per_bucket=10)
+        assert_same_rows(tuples(published), tuples(store.read()))
+        return published.collect(), set(store.merged.current_folders())
+
+    _, before = publish(("1", 20), ("2", 30))
+    _, between = publish(("1", 10))
+    rows, after = publish(("1", 10), ("2", 40))
+    assert len(before) == len(after) == 10 and len(between - before) == len(after - between) == 1
+    changed = sorted((row.resource_id, row.resource_json, row.write_count) for row in rows if row.write_count)
+    assert len(rows) == 90 and changed == [("1", "at 20", 2), ("2", "at 40", 2)]

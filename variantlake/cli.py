@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from importlib import import_module
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -20,15 +21,19 @@ from variantlake.sources.tables import DataDir
 _CONVERTERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `plans` and `streaming` that starts with (spark, data_dir), by name."""
+def jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that starts with (spark, data_dir), by name; by default of `plans` and `streaming`."""
+    modules = modules or [
+        import_module(module.name)
+        for package in (plans, streaming)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
     found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                is_public = function.__module__ == module.name and not name.startswith("_")
-                if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                found[name] = function
     return found
 
 
@@ -59,10 +64,10 @@ def _arguments(function: Callable, given: dict, prefix: str = "") -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     parser = argparse.ArgumentParser(prog="variantlake", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(*modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("--report", help="write the job's result as a table there, instead of showing its start")

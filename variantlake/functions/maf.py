@@ -92,7 +92,8 @@ class Piece(NamedTuple):
 
 def cut_pieces(chunks: Iterable[bytes], piece_bytes: int, comments: bool = True) -> Iterator[Piece]:
     """Cut a stream of bytes between records, holding about one piece at a time. The first piece has the header."""
-    record, whole_lines = (re.compile(pattern(comments).encode()) for pattern in (_record_pattern, _whole_lines_pattern))
+    record = re.compile(_record_pattern(comments).encode())
+    whole_lines = re.compile(_whole_lines_pattern(comments).encode())
     held, wanted, piece = bytearray(), piece_bytes, Piece(None)
     for part in (chunk[at : at + piece_bytes] for chunk in chunks for at in range(0, len(chunk), piece_bytes)):
         if len(held) >= wanted:

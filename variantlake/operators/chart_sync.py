@@ -55,11 +55,11 @@ class ChartSync:
 
     def sent_charts(self) -> DataFrame:
         """Every chart that a run has sent, with the number and the hash of the resources in its written task."""
-        resources = F.sort_array(F.transform("entries", lambda e: F.struct(e["request"]["url"], e["resource"].alias("r"))))
+        resources = F.sort_array(F.arrays_zip("entries.request", "entries.resource"))["resource"]
         tasks = task_items(self.outbox.outgoing.read(), ["exchange_json"]).select(
             "task_id",
             F.col("entry_count").cast("bigint").alias("resource_count"),
-            content_hash(F.concat_ws("\n", resources["r"]["exchange_json"], F.lit(""))).alias("chart_hash"),
+            content_hash(F.concat_ws("\n", resources["exchange_json"], F.lit(""))).alias("chart_hash"),
         )
         journal = self.outbox.journal.read().select("run_name", *SITE_ID, "reason", bundle_task_id().alias("task_id"))
         return (

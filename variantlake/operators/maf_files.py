@@ -4,19 +4,32 @@ import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from variantlake.functions.codecs import inflate
 from variantlake.functions.ids import is_sample_id
 from variantlake.functions.maf import NORMAL_BARCODE, TUMOR_BARCODE, Piece, cut_pieces, fields_of, records_of
-from variantlake.functions.text import ascii_lower, let, literal_texts, non_empty, or_empty, place_of, sorted_list, trimmed
-from variantlake.operators.frames import evaluate_once
+from variantlake.functions.text import (
+    ascii_lower,
+    let,
+    literal_texts,
+    non_empty,
+    or_empty,
+    place_of,
+    sorted_list,
+    trimmed,
+)
+from variantlake.operators.frames import evaluate_once, spread
+from variantlake.sources.files import locate
 from variantlake.sources.scratch import stage, stage_measuring
 
 PIECE_BYTES_SETTING = "spark.variantlake.pieceBytes"
@@ -68,6 +81,31 @@ class MafFiles:
         """Do the same to both lanes."""
         return replace(self, whole=step(self.whole), pieces=None if self.pieces is None else step(self.pieces))
 
+    def join(self, decisions: DataFrame) -> "MafFiles":
+        """Of freshly read files, keep those that have a row among the decisions, and add its columns.
+
+        Ordinary files aren't shuffled, however many decisions there are. Each decision travels to the
+        task that reads the staged file in which its own file lies.
+        """
+        key = self.key
+
+        def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = pa.concat_batches(list(batches))
+            system, path = locate(unquote(own["staged_in"][0].as_py()))
+            with system.open_input_file(path) as file:
+                staged = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+                for files in map(staged.read_row_group, range(staged.num_row_groups)):
+                    places = pc.index_in(files[key], own[key]).combine_chunks()
+                    added = own.drop_columns([key, "staged_in"]).take(places.drop_null())
+                    columns = [*files.filter(places.is_valid()).columns, *added.columns]
+                    yield from pa.table(columns, schema=arrow_schema).to_batches()
+
+        schema = StructType([*self.whole.schema, *decisions.drop(key).schema]).toNullable()
+        arrow_schema = to_arrow_schema(schema)
+        placed = decisions.join(self.whole.select(key, F.col("_metadata.file_path").alias("staged_in")), key)
+        whole = spread(placed, "staged_in").groupBy("staged_in").applyInArrow(attach, schema)
+        return replace(self, whole=whole, pieces=None if self.pieces is None else self.pieces.join(decisions, key))
+
     def open(self) -> "MafFiles":
         """Add what the bytes hold.
 
@@ -113,7 +151,8 @@ def _cut(piece_bytes: int, comments: bool, batches: Iterator[pa.RecordBatch]) ->
     def pieces_of(stored: memoryview, is_compressed: bool) -> Iterator[tuple]:
         digest, count = hashlib.sha256(), 0
         try:
-            for piece in cut_pieces(inflate(stored, decompressor) if is_compressed else [stored], piece_bytes, comments):
+            chunks = inflate(stored, decompressor) if is_compressed else [stored]
+            for piece in cut_pieces(chunks, piece_bytes, comments):
                 digest.update(piece.content)
                 count += 1
                 yield *piece, digest.hexdigest() if piece.is_last_piece else None

@@ -158,7 +158,8 @@ def _mutation_record() -> Column:
 def read_study_file(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The lines of a study's clinical file, with `header_no` 1 to 4 for the header lines and 0 for the rest."""
     # Tasks read the file in pieces, so the header is known by its text. A data line may look the same.
-    lines = spark.read.text(path, lineSep="\n").select(F.lit(name), F.lit(0), "value").toDF("file_name", "header_no", "line")
+    lines = spark.read.text(path, lineSep="\n").select(F.lit(name), F.lit(0), "value")
+    lines = lines.toDF("file_name", "header_no", "line")
     like_header = F.col("line").isin(HEADERS[name])
     is_first = F.row_number().over(Window.partitionBy("line").orderBy("line")) == 1
     header_no = F.when(is_first, F.array_position(F.lit(HEADERS[name]), F.col("line")).cast("int")).otherwise(0)

@@ -97,7 +97,8 @@ def new_objects(puts: DataFrame, admitted: DataFrame) -> DataFrame:
     sidecar = stored_object("sidecar_key", F.to_json("meta").cast("binary"), True)
     # Nearly every put stores both, so only the few others are joined, and the payloads stay where they are.
     decided = puts.select(*PUT_ID).join(admitted, PUT_ID, "left").where(~or_false("stores_sidecar"))
-    others = stage_lookup(decided.select(*PUT_ID, F.isnotnull("stores_sidecar").cast("int").alias("kept")), row_bytes=64)
+    kept = F.isnotnull("stores_sidecar").cast("int").alias("kept")
+    others = stage_lookup(decided.select(*PUT_ID, kept), row_bytes=64)
     objects = F.slice(F.array(file, sidecar), 1, F.coalesce("kept", F.lit(2)))
     return puts.join(others, PUT_ID, "left").select(
         "source", "source_id", F.col("received_at").alias("stored_at"), F.inline(objects)
@@ -178,7 +179,7 @@ def write_conflicts(items: DataFrame, store: DataFrame) -> DataFrame:
     Versions that name nobody contradict nothing.
     """
     entries = items.where("is_transaction").select("sender", "received_at", F.inline("entries"))
-    puts = entries.select("sender", "received_at", "resource_type", F.col("resource.id").alias("resource_id"), "resource.*")
+    puts = entries.select("sender", "received_at", "resource_type", "resource.*").withColumnRenamed("id", "resource_id")
     stored = read_resources(store, ["identifiers", "subject"])
     identifiers = F.sort_array(F.array_distinct("identifiers"))
     owner = F.when(is_patient(), identifiers).otherwise(F.array_compact(F.array("subject")))

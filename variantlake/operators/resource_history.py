@@ -34,7 +34,8 @@ class ResourceHistory:
     def load(self, task_tables: Sequence[DataFrame]) -> None:
         """Add the valid transactions that aren't logged yet. At equal times, an earlier table goes first."""
         numbered = [tasks.withColumn("table_no", F.lit(number)) for number, tasks in enumerate(task_tables)]
-        items = task_items(reduce(lambda a, b: a.union(b), numbered), ["exchange_json"], kind="Fhir").where("is_transaction")
+        tasks = reduce(lambda a, b: a.union(b), numbered)
+        items = task_items(tasks, ["exchange_json"], kind="Fhir").where("is_transaction")
         origin = [*_DELIVERY, "sender", "task_id", "received_at"]
         writes = items.select(*origin, F.inline("entries")).select(
             "resource_type",

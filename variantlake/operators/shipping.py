@@ -42,7 +42,7 @@ def rewrite(uploads: MafFiles, accepted: DataFrame) -> MafFiles:
     def with_records(opened: DataFrame) -> DataFrame:
         return evaluate_once(evaluate_once(opened, lookup=_lookup_table("pseudonyms")), records=_rewritten_records())
 
-    return uploads.apply(lambda files: files.join(accepted, "upload_id")).open().apply(with_records)
+    return uploads.join(accepted).open().apply(with_records)
 
 
 @cache

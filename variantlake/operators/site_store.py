@@ -34,7 +34,8 @@ def open_pushed(pushed: DataFrame) -> DataFrame:
         )
 
     converted = evaluate_once(pushed, as_json=xml_to_json("bundle_xml"))
-    envelope = F.when(F.isnotnull("as_json"), F.from_xml("bundle_xml", _XML_ENVELOPE, {"ignoreSurroundingSpaces": "false"}))
+    envelope = F.from_xml("bundle_xml", _XML_ENVELOPE, {"ignoreSurroundingSpaces": "false"})
+    envelope = F.when(F.isnotnull("as_json"), envelope)
     parsed = evaluate_once(converted, envelope=envelope, bundle=parse("as_json", _RESOURCES))
     opened = evaluate_once(parsed, entries=or_empty(F.transform("bundle.entry", open_entry)))
     refusal = F.when(F.isnull("as_json"), "bad_xml").when(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from variantlake.functions.text import content_hash, sorted_list
 from variantlake.sources.outputs import Outputs
 
+_JOURNAL = "bundle_id string, bundle_json string, reason string, run_no int, run_name string, sent_at timestamp"
+
 
 def transaction(entries: Column) -> Column:
     """The JSON of a transaction bundle, without a bundle id, from a list of entries as JSON."""
@@ -41,8 +43,7 @@ class ChartOutbox:
         self, out: Outputs, name: str, key: Sequence[str], pack: Callable[[DataFrame], DataFrame] = without_local_keys
     ):
         self.key, self.pack, self.journal_name = list(key), pack, f"{name}_by_{key[-1]}"
-        described = "bundle_id string, bundle_json string, reason string, run_no int, run_name string, sent_at timestamp"
-        schema = ", ".join([*(f"{column} string" for column in key), described])
+        schema = ", ".join([*(f"{column} string" for column in key), _JOURNAL])
         self.journal = out.table(f"site/sent/{self.journal_name}", schema)
         self.outgoing = out.table(f"outgoing/{name}")
 

@@ -22,6 +22,12 @@ def write_parquet(frame: DataFrame, path: str, options: dict, partition_by: str
     frame.write.options(**_PARQUET_OPTIONS, **options).parquet(path, partitionBy=partition_by)
 
 
+def partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the `column=value` folders directly under a path."""
+    system, pattern = _hadoop(spark, f"{path}/*=*")
+    return [folder.getPath().getName() for folder in system.globStatus(pattern)]
+
+
 def marks_in(spark: SparkSession, folders: str) -> list[str]:
     """The names that `claim` has left in the folders that match a pattern."""
     system, pattern = _hadoop(spark, f"{folders}/*.mark")

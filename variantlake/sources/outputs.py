@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from variantlake.session import together
-from variantlake.sources.filesystem import claim, marks_in, remove_folder, write_parquet
+from variantlake.sources.filesystem import claim, marks_in, partition_folders, remove_folder, write_parquet
 from variantlake.sources.scratch import new_folder
 
-_VERSION = re.compile(r"v(\d+)\.((append|replace|compact)(\d*)\.[0-9a-f]{12}\.?([\w-]*))")
+_VERSION = re.compile(r"v(\d+)\.((append|replace|compact|patch)(\d*)\.[0-9a-f]{12}\.?([\w-]*))")
 # This many live folders of one generation are merged into one of the next.
 _MERGE_FANOUT = 16
 
@@ -49,10 +49,6 @@ def _live(versions: list[Version]) -> list[Version]:
     return live
 
 
-def _live_folders(versions: list[Version]) -> list[str]:
-    return [version.path for version in _live(versions)]
-
-
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows, which the optimiser can see to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -96,7 +92,17 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The Parquet folders that hold the current rows, for any other reader."""
-        return _live_folders(self.versions())
+        return self._live_folders(self.versions())
+
+    def _live_folders(self, versions: list[Version]) -> list[str]:
+        folders = {}
+        for version in _live(versions):
+            if version.mode == "patch":
+                folders |= {name: f"{version.path}/{name}" for name in partition_folders(self.spark, version.path)}
+            else:
+                folders[version.path] = version.path
+        # A patch without rows has no partitions, and a read needs a folder.
+        return list(folders.values()) or [version.path for version in versions[:1]]
 
     def read(self, *, version: int | None = None, before: str | None = None) -> DataFrame:
         """The current rows; or those as of a version number, or just before the write with a label."""
@@ -105,18 +111,22 @@ class Table:
             raise FileNotFoundError(f"nothing was written to {self.path}")
         if not visible:
             return self.start
-        rows = self._load(_live_folders(visible))
+        rows = self._load(self._live_folders(visible))
         keeps_start = self.start is not None and all(written.mode != "replace" for written in visible)
         return self.start.unionByName(rows) if keeps_start else rows
 
-    def added_by(self, version: Version) -> DataFrame:
-        """The rows of one write."""
-        return self._load([version.path])
+    def added_by(self, *versions: Version) -> DataFrame:
+        """The rows of these writes."""
+        return self._load([version.path for version in versions])
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: str | None = None) -> DataFrame:
         """Make these rows the whole table, in a folder per value of a column if wished. Returns them as written."""
         return self._write(rows, "replace", label, partition_by=partition_by)
 
+    def replace_partitions(self, rows: DataFrame, partition_by: str, label: str = "") -> None:
+        """Replace just the partitions that these rows fall into. The table must be written in this way only."""
+        self._write(rows, "patch", label, partition_by=partition_by)
+
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add these rows, and return them as written."""
         return self._write(rows, "append", label)
@@ -163,11 +173,13 @@ class Table:
         self._schema = self._schema or rows.schema
         earlier = [version.path for version in self.versions() if label and version.label == label]
         path = earlier[0] if earlier else self._commit(rows, mode, label, after, partition_by)
-        if len(self._known) >= _MERGE_FANOUT - 1:
+        if mode == "append" and len(self._known) >= _MERGE_FANOUT - 1:
             self._merge_small_folders()
         return self._load([path])
 
-    def _commit(self, rows: DataFrame, mode: str, label: str, after: int | None, partition_by: str | None = None) -> str:
+    def _commit(
+        self, rows: DataFrame, mode: str, label: str, after: int | None, partition_by: str | None = None
+    ) -> str:
         """Write a folder and claim a number for it: the one right `after` a version, or else the next free one."""
         name = f"{mode}.{uuid.uuid4().hex[:12]}" + (f".{label}" if label else "")
         write_parquet(rows, f"{self.path}/{name}", {"compression": "zstd"}, partition_by)

@@ -1,14 +1,16 @@
 """A store of FHIR resources into which transactions are upserted."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.sources.outputs import Outputs
+from variantlake.sources.outputs import Outputs, empty_frame
 
 CENTRAL_KEY = ["resource_type", "resource_id"]
 SITE_KEY = ["partner_id", *CENTRAL_KEY]
+_VERSION = ["last_updated", "resource_json"]
 _WRITER = ["source_id", "item_no"]
 
 
@@ -25,7 +27,7 @@ class ResourceStore:
         self.key = list(key)
         write_schema = start.select("*", F.lit(0).cast("bigint").alias("source_id"), F.lit(0).alias("item_no")).schema
         self.log = out.table(f"{name}/writes", write_schema)
-        self.merged = out.table(f"{name}/resources")
+        self.merged = out.table(f"{name}/resources", self._unwritten(start).schema.toNullable())
 
     def upsert(self, writes: DataFrame) -> None:
         """Log the writes that aren't logged yet, so that merging the same messages again changes nothing."""
@@ -41,18 +43,54 @@ class ResourceStore:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The resources now, or before a batch, each with its `write_count` and the `source_id` of its last write."""
-        version = ["last_updated", "resource_json"]
-        latest = F.max_by(F.struct(*version, "source_id"), F.struct("last_updated", *_WRITER))
-        log = self.log.read(before=before)
-        written = log.groupBy(*self.key).agg(latest.alias("latest"), F.count("*").alias("write_count"))
-        untouched = self.start.join(log.select(*self.key).distinct(), self.key, "left_anti")
-        return written.select(*self.key, "latest.*", "write_count").union(
-            untouched.select(*self.key, *version, F.lit(None), F.lit(0))
+        folded, n_buckets = self._published()
+        if n_buckets and before is None:
+            return self._fold(self.merged.read(), self._logged_after(folded))
+        return self._fold(self._unwritten(self.start), self.log.read(before=before))
+
+    def publish(self, rows_per_bucket: int = 1_000_000) -> DataFrame:
+        """Fold the new writes into a plain table for readers, and return it.
+
+        That table is cut into buckets by key hash, as many as its first size calls for. Later calls
+        read only the writes since, and rewrite only the buckets that these touch.
+        """
+        logged, (folded, known_buckets) = len(self.log.versions()), self._published()
+        n_buckets = known_buckets or 1 + (self.start.count() + self.log.read().count()) // rows_per_bucket
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(n_buckets))
+        writes, held = self._logged_after(folded, logged), self._unwritten(self.start)
+        if known_buckets:
+            touched = tuple(f"/bucket={number}" for number, in writes.select(bucket).distinct().collect())
+            folders = [folder for folder in self.merged.current_folders() if folder.endswith(touched)]
+            held = self.start.sparkSession.read.schema(self.merged.start.schema).parquet(*folders)
+        rows = self._fold(held, writes).withColumn("bucket", bucket)
+        rows = rows.hint("rebalance", "bucket") if n_buckets > 1 else rows
+        self.merged.replace_partitions(rows, "bucket", f"log-{logged}-buckets-{n_buckets}")
+        return self.merged.read()
+
+    def _published(self) -> tuple[int, ...]:
+        """How many versions of the log the published table holds, and its number of buckets; zeros if there is none."""
+        versions = self.merged.versions()
+        return tuple(map(int, re.findall(r"\d+", versions[-1].label))) if versions else (0, 0)
+
+    def _logged_after(self, number: int, last: int | None = None) -> DataFrame:
+        added = [version for version in self.log.versions()[number:last] if version.mode == "append"]
+        return self.log.added_by(*added) if added else empty_frame(self.log.spark, self.log.start.schema)
+
+    def _unwritten(self, resources: DataFrame) -> DataFrame:
+        never = {"source_id": F.lit(None).cast("bigint"), "item_no": F.lit(0), "write_count": F.lit(0).cast("bigint")}
+        return resources.select(*self.key, *_VERSION).withColumns(never)
+
+    def _fold(self, held: DataFrame, writes: DataFrame) -> DataFrame:
+        """Apply writes to resources. A resource that was never written yields to any write, whatever their times."""
+        keys = writes.select(*self.key).distinct()
+        earlier = held.where(F.col("write_count") > 0).join(keys, self.key, "left_semi")
+        latest = F.max_by(F.struct(*_VERSION, *_WRITER), F.struct("last_updated", *_WRITER))
+        written = (
+            earlier.unionByName(writes.withColumn("write_count", F.lit(1)))
+            .groupBy(*self.key)
+            .agg(latest.alias("latest"), F.sum("write_count").alias("write_count"))
         )
-
-    def publish(self) -> DataFrame:
-        """Write the current resources as a plain table for readers, and return it."""
-        return self.merged.replace(self.read())
+        return written.select(*self.key, "latest.*", "write_count").unionByName(held.join(keys, self.key, "left_anti"))
 
 
 def open_central_store(out: Outputs, start: DataFrame) -> ResourceStore:

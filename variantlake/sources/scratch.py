@@ -87,7 +87,7 @@ def cleaning_up(spark: SparkSession) -> Iterator[Callable[[DataFrame], None]]:
 
 
 def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Mark a function of a session as a job. It has hot joins split, and leaves only the tables that its result reads."""
+    """Mark a job: it has hot joins split, and leaves only those staged tables that its result reads."""
 
     @wraps(function)
     def run(spark: SparkSession, *arguments, **options) -> DataFrame:

@@ -1,6 +1,7 @@
 """Running a stream through everything that has landed."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,13 +56,14 @@ def drain_in_order(
         rows = stage(rows.drop("landed_in")) if len(bounds) > 1 else rows.drop("landed_in")
         if len(schedule.versions()) > 1:
             (reached,) = schedule.read(before=batch).agg(F.max("until")).first()
-            out.table(f"late/{name}").append(rows.where(received <= reached).select(rows.columns[0], "received_at"), batch)
-        for number, until in enumerate(bounds):
+            late = rows.where(received <= reached).select(rows.columns[0], "received_at")
+            out.table(f"late/{name}").append(late, batch)
+        for number, (after, until) in enumerate(pairwise([-(1 << 63), *bounds])):
             label = f"{batch}-{number}"
             done = out.path(f"checkpoints/{name}_done/{label}")
             if not marks_in(out.spark, done):
                 with cleaning_up(out.spark):
-                    process(rows.where(received.between(bounds[number - 1] + 1 if number else -(1 << 63), until)), label)
+                    process(rows.where((received > after) & (received <= until)), label)
                 claim(out.spark, done, label)
 
     drain(read_stream(out.spark, data_dir, table), out, name, in_spans)

@@ -9,7 +9,10 @@ the token stream. A shard is one zstd frame of little-endian 64-bit words:
 """
 
 import os
+import string
+from array import array
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,8 +25,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from variantlake.llm.batches import join_lists, list_array, list_sizes, offsets_of, packed_ids, spans, split_words
-from variantlake.llm.batches import text_slices, whole_text
+from variantlake.llm.batches import (
+    join_lists,
+    list_array,
+    list_sizes,
+    offsets_of,
+    packed_ids,
+    spans,
+    split_words,
+    whole_text,
+)
 from variantlake.llm.shard_files import FileFolder
 from variantlake.llm.wavelet import BitPlane, WaveletMatrix
 from variantlake.operators.frames import spread
@@ -33,7 +44,10 @@ from variantlake.sources.scratch import stage
 
 _MAGIC = int.from_bytes(b"WAVETOK1", "little")
 _SLICE_BYTES = 8 << 20
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 80 << 20
+_WORDS_PER_CALL = 256
+# A word that hardly any text has, and that a byte-level vocabulary encodes as one token.
+_DIVIDER = "\x01"
 
 
 class Shard(NamedTuple):
@@ -72,12 +86,13 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         marks_word_ends = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.by_word = marks_word_ends and not self._encode_each(pa.array([" \t\n\v\f\r"])).flatten()
+        self.divider = self._ids(_DIVIDER)
+        self.by_word = marks_word_ends and len(self.divider) == 1 and not self._ids(string.whitespace)
         self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self.by_word:
-            return self._encode_each(texts)
+            return pa.concat_arrays([pa.array([self._ids(text.as_py())], self.word_ids.type) for text in texts])
         offsets, words = split_words(texts.cast(pa.string()))
         return join_lists(self._encode_words(words.dictionary).take(words.indices), offsets)
 
@@ -87,17 +102,24 @@ class _Encoder:
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
-        known, ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.word_ids, self._encode_each(new)])
+        known, ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.word_ids, self._encode_new(new)])
         own_ids = ids.take(places)
         self.words, self.word_ids = (known, ids) if known.nbytes + ids.nbytes < _REMEMBERED_BYTES else (words, own_ids)
         return own_ids
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for part in text_slices(texts, 1 << 15):
-            encodings = self.tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """A call to the library costs more than a word does, so many words share one, with dividers between them."""
+        ids = array("i")
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            ids.extend(self._ids(f" {_DIVIDER} ".join([*some, ""])))
+        ids = np.array(ids, np.int32)
+        ends = np.flatnonzero(ids == self.divider[0])
+        if len(ends) != len(words):
+            return pa.array([self._ids(word) for word in words.to_pylist()], self.word_ids.type)
+        return list_array(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, shard_tokens: int = 1 << 20) -> None:

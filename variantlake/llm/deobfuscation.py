@@ -91,7 +91,8 @@ class Deobfuscator:
 
         @F.arrow_udf(StringType())
         def restore(texts: pa.Array) -> pa.Array:
-            return pa.array([own for part in text_slices(texts, _SLICE_BYTES) for own in self.restore(part)], pa.string())
+            parts = map(self.restore, text_slices(texts, _SLICE_BYTES))
+            return pa.array([own for part in parts for own in part], pa.string())
 
         return restore(whole_text(text))
 
@@ -109,7 +110,8 @@ class Deobfuscator:
         growth = offsets_of(np.fromiter(map(len, pieces[1::2]), np.int64) - (stops - starts))
         edges = 4 + offsets_of([len(text) + 1 for text in lowered])
         joined = "".join([*pieces, joined[done:]])
-        return [joined[start : stop - 1] for start, stop in pairwise((edges + growth[starts.searchsorted(edges)]).tolist())]
+        edges += growth[starts.searchsorted(edges)]
+        return [joined[start : stop - 1] for start, stop in pairwise(edges.tolist())]
 
     def _suspicious_spans(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stretches between white space that show a sign of disguise. Elsewhere the lattice has one path."""
@@ -131,7 +133,8 @@ class Deobfuscator:
         is_border[spaced + 1] = is_border[spaced + 3] = False
 
         borders = np.flatnonzero(is_border)
-        ends = np.unique(borders.searchsorted(np.concatenate([in_words, spaced, np.flatnonzero(is_tripled & is_letter)])))
+        hints = np.concatenate([in_words, spaced, np.flatnonzero(is_tripled & is_letter)])
+        ends = np.unique(borders.searchsorted(hints))
         return borders[ends - 1] + 1, borders[ends]
 
     def lattice(self, span: str) -> list[list[tuple[str, float]]]:
@@ -142,7 +145,8 @@ class Deobfuscator:
             if len(arcs) > last:
                 options = [(character, 0.0)]
             elif character in LOOKALIKES:
-                options = [(character, _READ_AS_ITSELF), *((letter, _READ_AS_LETTER) for letter in LOOKALIKES[character])]
+                letters = [(letter, _READ_AS_LETTER) for letter in LOOKALIKES[character]]
+                options = [(character, _READ_AS_ITSELF), *letters]
             elif arcs and (character == " " or character in SEPARATORS):
                 options = [(character, _KEEP_GAP), ("", _DROP_GAP)]
             else:

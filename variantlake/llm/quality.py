@@ -89,7 +89,8 @@ class QualityModel:
 
         # Max-pooling passes the gradient only to the bytes under each filter's best position.
         best, chunk = (responses == peaks).argmax(axis=0), np.arange(len(symbols))[:, None]
-        cells = [(symbols[chunk, best + tap].astype(int) * FILTERS + np.arange(FILTERS)).ravel() for tap in range(WIDTH)]
+        under_taps = (symbols[chunk, best + tap].astype(int) for tap in range(WIDTH))
+        cells = [(symbol * FILTERS + np.arange(FILTERS)).ravel() for symbol in under_taps]
         by_symbol = np.stack([np.bincount(tap, blame.ravel(), (_PADDING + 1) * FILTERS) for tap in cells])
         plain, repeated, _ = np.split(by_symbol.reshape(WIDTH, -1, FILTERS), [256, _PADDING], axis=1)
         return {

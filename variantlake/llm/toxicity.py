@@ -114,7 +114,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         parts = text_slices(texts, _SLICE_BYTES)
         return pa.array([text for part in parts for text in _plain_words(deobfuscator, part)], pa.string())
 
-    sample = labelled_sample(docs, labels, training.max_rows).groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    sample = labelled_sample(docs, labels, training.max_rows)
+    sample = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     sample, totals = stage_measuring(
         sample.groupBy("text").agg(F.max("label").alias("label")).select("label", plain_words("text").alias("plain")),
         toxic=F.count_if(F.col("label") == 1),

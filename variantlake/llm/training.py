@@ -33,7 +33,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     An id that is repeated in `docs` is repeated here.
     """
     known = labels.select("doc_id", (F.col("label").cast("int") > 0).cast("int").alias("label")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("text", whole_text())
 

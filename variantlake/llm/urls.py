@@ -63,7 +63,8 @@ def judge_urls(
     index = stage_lookup(mine_rules(labelled, mining), row_bytes=2 * F.octet_length(F.concat_ws("", "tokens")) + 256)
 
     # A rule is filed under its rarest token only, so a URL meets few rules, and each of them once.
-    postings = decided.withColumn("own", F.when(F.isnull("rule"), _tokens())).withColumn("token", F.explode_outer("own"))
+    postings = decided.withColumn("own", F.when(F.isnull("rule"), _tokens()))
+    postings = postings.withColumn("token", F.explode_outer("own"))
     matches = (F.col("token") == F.col("key")) & (F.size(F.array_except("tokens", "own")) == 0)
     best = F.max(F.when(F.isnotnull("key"), F.struct("confidence", "support", "tokens")))
     judged = postings.join(index, matches, "left").groupBy(*decided.columns).agg(best.alias("mined"))

@@ -22,7 +22,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from variantlake.llm.batches import whole_text
 from variantlake.llm.shard_files import FileFolder
-from variantlake.llm.warc_format import Page, Record, capture_key, gunzip, gzip_member, read_record, url_key, write_record
+from variantlake.llm.warc_format import (
+    Page,
+    Record,
+    capture_key,
+    gunzip,
+    gzip_member,
+    read_record,
+    url_key,
+    write_record,
+)
 from variantlake.operators.frames import spread, stage_lookup
 from variantlake.sources.filesystem import write_parquet
 from variantlake.sources.scratch import stage
@@ -86,7 +95,8 @@ def write_archive(pages: DataFrame, folder: str, date: datetime | None = None, l
             yield _batch([(firsts[0], files.put(_packed(directory), ".idx.gz"))], _PARTS)
 
     lines = stage(_with_originals(pages, layout.min_revisit_bytes).mapInArrow(write_records, "line string"))
-    parts = lines.repartitionByRange("line").sortWithinPartitions("line").mapInArrow(write_index, from_arrow_schema(_PARTS))
+    ordered = lines.repartitionByRange("line").sortWithinPartitions("line")
+    parts = ordered.mapInArrow(write_index, from_arrow_schema(_PARTS))
     write_parquet(parts, f"{folder}/index_parts", {})
 
 
@@ -99,9 +109,8 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     groups = pages.where(F.length("payload") >= min_bytes).groupBy("digest")
     repeated = groups.agg(first.alias("original"), F.count("*").alias("copies")).where(F.col("copies") > 1)
     repeated = stage_lookup(repeated.dropna(), row_bytes=F.octet_length("original.url") + 128)
-    return pages.join(repeated, "digest", "left").select(
-        "page_id", "url", "payload", F.col("original.page_id").alias("first_id"), F.col("original.url").alias("first_url")
-    )
+    original = F.col("original.page_id").alias("original_id"), F.col("original.url").alias("original_url")
+    return pages.join(repeated, "digest", "left").select("page_id", "url", "payload", *original)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -6,19 +6,36 @@ any type.
 
 import json
 import math
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-# XML doesn't show that an element is a list when it occurs once. These always are.
-_LISTS = frozenset(
-    """entry link identifier extension coding focus component name given address line telecom note
-    category profile bodySite performer interpretation referenceRange reasonCode parent""".split()
-)
-# The elements whose `value` is a number.
-_MEASURES = frozenset("onsetAge valueAge valueQuantity".split())
+from variantlake.functions.fhir import BUNDLE, SHAPES
+from variantlake.functions.json_shapes import NUMBER
+
+
+def _containers(shape: StructType) -> Iterator[tuple[str, DataType]]:
+    """The name and the shape of every list and object within a shape."""
+    for field in shape:
+        inner = field.dataType.elementType if isinstance(field.dataType, ArrayType) else field.dataType
+        if isinstance(inner, StructType):
+            yield field.name, field.dataType
+            yield from _containers(inner)
+
+
+# XML doesn't show that an element is a list when it occurs once, an object when it is empty, or that a
+# value is a number. The shapes tell that for the exchange fields.
+_KNOWN = {name: inner for shape in (BUNDLE, *SHAPES.values()) for name, inner in _containers(shape)}
+# Elements outside the exchange fields that FHIR lets repeat.
+_OTHER_LISTS = """
+    name given address line telecom note category profile bodySite performer interpretation referenceRange
+    reasonCode parent""".split()
+_LISTS = frozenset([*_OTHER_LISTS, *(name for name, shape in _KNOWN.items() if isinstance(shape, ArrayType))])
+_OBJECTS = _LISTS | _KNOWN.keys()
+_MEASURES = frozenset(name for name in _OBJECTS - _LISTS if any(field.dataType == NUMBER for field in _KNOWN[name]))
 
 
 def _name(element: ElementTree.Element) -> str:
@@ -42,7 +59,10 @@ def _content(element: ElementTree.Element) -> object:
     fields = _fields(element)
     if name in _MEASURES and isinstance(fields.get("value"), str):
         fields["value"] = _number(fields["value"])
-    return fields if fields or name in _LISTS else None
+    # Within a coding, `code` is a plain value and not a concept.
+    if name == "coding" and fields.get("code") == {}:
+        del fields["code"]
+    return fields if fields or name in _OBJECTS else None
 
 
 def _fields(element: ElementTree.Element) -> dict:

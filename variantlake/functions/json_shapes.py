@@ -122,17 +122,22 @@ def leaves_of(text: ColumnOrName) -> Column:
     def is_container(item: Column) -> Column:
         return F.isnotnull(item["members"]) | F.isnotnull(item["elements"])
 
-    def open_level(items: Column, _: Column) -> Column:
-        opened = F.flatten(F.transform(items, lambda item: F.coalesce(children(item), F.array(item))))
-        return F.when(F.exists(items, is_container), opened).otherwise(items)
+    def is_plain(item: Column) -> Column:
+        return ~is_container(item) & F.isnotnull(item["value"]) & ~F.is_variant_null(item["value"])
+
+    def sort_out(level: Column, found: Column) -> Column:
+        plain = F.concat(found, F.filter(level, is_plain))
+        return F.struct(F.filter(level, is_container).alias("closed"), plain.alias("found"))
+
+    def open_level(state: Column, _: Column) -> Column:
+        opened = let(F.flatten(F.transform(state["closed"], children)), lambda level: sort_out(level, state["found"]))
+        return F.when(F.size(state["closed"]) > 0, opened).otherwise(state)
+
+    def leaf(item: Column) -> Column:
+        return F.struct(F.concat_ws("", item["path"]).alias("path"), item["value"].alias("value"))
 
     # A text can't be deeper than it has opening brackets.
     levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
-    root = node(F.lit(None).cast("string"), parse(text, T.VariantType()))
-    opened = F.aggregate(levels, F.array(root), open_level)
-    plain = F.filter(opened, lambda item: F.isnotnull(item["value"]) & ~F.is_variant_null(item["value"]))
-    return or_empty(
-        F.transform(
-            plain, lambda item: F.struct(F.concat_ws("", item["path"]).alias("path"), item["value"].alias("value"))
-        )
-    )
+    root = let(parse(text, T.VariantType()), lambda value: F.array(node(F.lit(None).cast("string"), value)))
+    start = let(root, lambda level: sort_out(level, F.array()))
+    return or_empty(F.transform(F.aggregate(levels, start, open_level)["found"], leaf))

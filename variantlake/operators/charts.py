@@ -168,7 +168,7 @@ def holders_of(ids: DataFrame, store: DataFrame) -> DataFrame:
 
 def raw_charts(ids: DataFrame, store: DataFrame) -> DataFrame:
     """The stored text of each resource in the chart of each distinct id, with its `search_mode` and the `total`."""
-    holders = stage(holders_of(ids, store))
+    holders = stage(holders_of(ids, store).distinct())
     totals = lookup_side(holders.groupBy(*SITE, "local_id").agg(F.count("*").alias("total")))
     charts = holders.withColumnRenamed("resource_id", "patient_key").join(totals, [*SITE, "local_id"])
     resources = resources_of(holders, store).dropDuplicates([*SITE, "resource_type", "resource_id"])

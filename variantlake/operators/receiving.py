@@ -164,7 +164,7 @@ def key_outcomes(task_answers: DataFrame, socket_answers: DataFrame, zone: DataF
         "stored_puts": is_stored,
         "refused_puts": is_refused,
     }
-    puts = answers.where(is_stored | is_refused).groupBy("object_key")
+    puts = answers.where(F.isnotnull("object_key") & (is_stored | is_refused)).groupBy("object_key")
     puts = puts.agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
     held = zone.select("object_key", "source", "source_id", content_hash("content").alias("content_hash"))
     return puts.join(held, "object_key", "left").select(

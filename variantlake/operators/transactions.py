@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.functions.text import content_hash, sorted_list
+from variantlake.functions.text import content_hash, sorted_set
 from variantlake.sources.outputs import Outputs
 
 _JOURNAL = "bundle_id string, bundle_json string, reason string, run_no int, run_name string, sent_at timestamp"
@@ -22,7 +22,7 @@ def assemble(entries: DataFrame, key: Sequence[str]) -> DataFrame:
 
     `bundle_id` depends on the content alone, so it is the same in every run and gives away no local id.
     """
-    bundles = entries.groupBy(*key).agg(transaction(sorted_list("entry")).alias("bundle_json"))
+    bundles = entries.groupBy(*key).agg(transaction(sorted_set("entry")).alias("bundle_json"))
     return bundles.select(*key, content_hash("bundle_json").alias("bundle_id"), "bundle_json")
 
 

@@ -74,8 +74,10 @@ def cleaning_up(spark: SparkSession) -> Iterator[Callable[[DataFrame], None]]:
 
     def spare(frame: DataFrame) -> None:
         plan = frame._jdf.queryExecution().analyzed().toString() if folders else ""
-        enclosing.extend(folder for folder in folders if _alias(folder) in plan)
-        folders[:] = [folder for folder in folders if _alias(folder) not in plan]
+        is_cut_short = plan.endswith("more characters")
+        needed = [folder for folder in folders if is_cut_short or _alias(folder) in plan]
+        enclosing.extend(needed)
+        folders[:] = [folder for folder in folders if folder not in needed]
 
     token = _staged_folders.set(folders)
     try:

@@ -39,6 +39,7 @@ def test_odd_texts_round_trip_with_the_ids_of_tiktoken(spark, vocabulary, expect
     encoded = bpe.encode(with_clashing_columns(frame(spark, rows)), vocabulary)
     expected = [(doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert tuples(bpe.decode(encoded, vocabulary)) == in_any_order(expected)
+    assert tuples(bpe.round_trip(with_clashing_columns(frame(spark, rows)), vocabulary)) == in_any_order(expected)
 
 
 @pytest.mark.parametrize("texts", [[""], ["a"], ["", ""], ["ab"]])

@@ -7,7 +7,7 @@ in the number of bytes, also for a pre-token of megabytes.
 """
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,7 @@ from variantlake.llm.batches import (
     list_array,
     list_sizes,
     offsets_of,
+    packed_ids,
     ranges,
     run_starts,
     text_slices,
@@ -34,7 +35,7 @@ from variantlake.llm.batches import (
 # The pre-token pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 class RankQueue:
@@ -216,16 +217,36 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     or empty text has no ids, and a text of any length is encoded in full. Every row gives one row, also
     a repeated one or one with a null id. Other columns are ignored.
     """
+    return _map_encoded(docs, vocabulary, lambda ids: {"token_ids": ids}, "token_ids array<int>")
 
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task where chaining the two would hold two.
+
+    If `packed`, the ids come as little-endian unsigned 32-bit integers rather than as a list.
+    """
+
+    def columns_of(ids: pa.ListArray) -> dict:
+        return {"token_ids": packed_ids(ids) if packed else ids, "decoded": vocabulary.decode(ids)}
+
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
+    return _map_encoded(docs, vocabulary, columns_of, schema)
+
+
+def _map_encoded(
+    docs: DataFrame, vocabulary: Vocabulary, columns_of: Callable[[pa.ListArray], dict], schema: str
+) -> DataFrame:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"]
+            doc_ids = batch["doc_id"]
             for texts in text_slices(batch["text"], _SLICE_BYTES):
-                yield pa.record_batch({"doc_id": ids[: len(texts)], "token_ids": vocabulary.encode(texts)})
-                ids = ids[len(texts) :]
+                yield pa.record_batch({"doc_id": doc_ids[: len(texts)], **columns_of(vocabulary.encode(texts))})
+                doc_ids = doc_ids[len(texts) :]
+        # The worker outlives its task, and would keep Arrow's freed memory from later stages.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(encode_batches, "doc_id long, token_ids array<int>")
+    return texts.mapInArrow(encode_batches, f"doc_id long, {schema}")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

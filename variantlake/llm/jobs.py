@@ -1,14 +1,9 @@
 """Each corpus operator as a job over a folder of tables, returning a report with a row per input row."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from variantlake.llm import bpe, corpus
-from variantlake.llm.batches import packed_ids
 from variantlake.llm.decontamination import benchmark_overlap
 from variantlake.llm.embeddings import near_duplicate_vectors
 from variantlake.llm.jaccard import jaccard_join
@@ -44,11 +39,6 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(_start(spark, data_dir, "documents"))
 
 
-@F.arrow_udf(StringType())
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(row.as_buffer()).hexdigest() for row in packed_ids(ids)], pa.string())
-
-
 @job
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again.
@@ -56,11 +46,10 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     Returns doc_id, n_tokens, and the SHA-256 of the ids (as little-endian 32-bit integers) and of the decoded bytes.
     """
     vocabulary = bpe.Vocabulary.from_file(corpus.tokenizer_path(corpus.BYTE_RANKS_FILE, tokenizer_dir))
-    encoded = bpe.encode(_start(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_start(spark, data_dir, "documents"), vocabulary, packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -50,7 +50,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each row into doc_id, token_ids and n_tokens, with the SHA-256 of what the ids decode to."""
     corpus.limit_batches(spark)
     vocabulary = bpe.Vocabulary.from_file(corpus.tokenizer_path(corpus.BYTE_RANKS_FILE))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, vocabulary)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return decoded.select("doc_id", "token_ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
 

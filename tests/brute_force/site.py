@@ -298,7 +298,8 @@ def _from_xml(element, shape):
     for name, inner in ((name.rstrip("*"), inner) for name, inner in shape.items()):
         if children := element.findall(name):
             is_list = isinstance(inner, list)
-            found[name] = [_from_xml(child, inner[0]) for child in children] if is_list else _from_xml(children[0], inner)
+            values = [_from_xml(child, inner[0] if is_list else inner) for child in children]
+            found[name] = values if is_list else values[0]
     return found
 
 

@@ -114,7 +114,7 @@ def test_overwriting_a_stored_resource_for_another_patient_is_a_conflict(spark,
 
 def test_later_loads_extend_the_history_even_with_older_deliveries(spark, tmp_path):
     writes = [(0, "a"), (10, "b"), (20, "b"), (4000, "b"), (8000, "b"), (8000, "a"), (8010, "a"), (20_000, "c")]
-    tasks = [task(n, [fhir_item(patient("r", "X", gender=gender))], seconds) for n, (seconds, gender) in enumerate(writes)]
+    tasks = [task(n, [fhir_item(patient("r", "X", gender=gender))], time) for n, (time, gender) in enumerate(writes)]
     for number, known in enumerate([tasks[3:6], tasks, tasks]):
         original = [stored(patient("r", "X", gender="a"))]
         tables = write_tables(tmp_path / str(number), central_resources=original, broker_tasks=known)

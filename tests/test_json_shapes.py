@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from variantlake.functions.json_shapes import INTEGER, leaves_of, list_of, parse, record
 
-TRAILERS = ["x", ",", "}", "]", "}}", " 1", ',"x":1', ',"value":%s', ",%s", '},"x":{"y":1', '}} {"x":{"y":1', ',"end":true}']
+TRAILERS = ["x", ",", "}", "]", "}}", " 1", ',"x":1', ',"value":%s', ",%s"]
+TRAILERS += ['},"x":{"y":1', '}} {"x":{"y":1', ',"end":true}']
 
 
 @pytest.mark.parametrize(("text", "shape"), [('{"a":1}', record(a=INTEGER)), ("[1]", list_of(INTEGER))])

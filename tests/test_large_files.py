@@ -157,7 +157,8 @@ def test_a_row_that_starts_with_a_quoted_hash_reaches_the_lake(cutting, tmp_path
 
 def test_the_wide_table_takes_any_number_of_columns(spark, tmp_path):
     header = "|".join([builders.HEADER, *(f"c{number}" for number in range(10_000))])
-    tables = write_tables(tmp_path, raw_objects=[("a/wide.maf", at(), maf(header=header)), ("a/x.maf", at(), maf("G|p_T|"))])
+    objects = [("a/wide.maf", at(), maf(header=header)), ("a/x.maf", at(), maf("G|p_T|"))]
+    tables = write_tables(tmp_path, raw_objects=objects)
     profile = lake.maf_to_parquet_wide(spark, tables.folder).collect()
     assert len(profile) == 10_003 and {row.row_count for row in profile} == {1}
     filled = {row.column_name: row.max_value for row in profile if row.filled_count}

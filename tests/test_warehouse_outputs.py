@@ -144,7 +144,8 @@ def test_a_study_has_all_mutation_rows_under_one_header_and_replaces_the_last(sp
 
 
 def test_a_small_batch_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    start = spark.createDataFrame([("Patient", str(n), at(500), "old") for n in range(90)], SCHEMAS["central_resources"])
+    old = [("Patient", str(number), at(500), "old") for number in range(90)]
+    start = spark.createDataFrame(old, SCHEMAS["central_resources"])
 
     def publish(*writes):
         store = open_central_store(Outputs(spark, tmp_path), start)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import frame, in_any_order, read_rows, tuples, with_clashing_columns
-from variantlake.llm import jobs
+from variantlake.llm import embeddings, jobs
 from variantlake.llm.embeddings import PivotIndex, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -47,18 +47,33 @@ def test_recall_right_at_the_threshold_and_no_link_below_it(spark):
 def test_hot_groups_and_chains_equal_brute_force(spark, block_rows):
     chance = np.random.default_rng(2)
     base = unit(chance.normal(size=(300, 32)))
-    chain = [base[0]]
-    for _ in range(20):
-        chain.append(turned(chain[-1], 0.995, chance))
+    aside = turned(base[0], 0, chance)
+    chain = [math.cos(0.25 * step) * base[0] + math.sin(0.25 * step) * aside for step in range(1, 9)]
     near_copies = turned(np.tile(base[1], (300, 1)), 0.99, chance) * chance.uniform(0.1, 9, (300, 1))
-    vectors = chance.permutation(np.vstack([base, near_copies, np.tile(base[1], (300, 1)), chain[:8]]))
+    vectors = chance.permutation(np.vstack([base, near_copies, np.tile(base[1], (300, 1)), chain]))
     (links, components), expected = found(spark, vectors, index=PivotIndex(block_rows=block_rows)), brute_force(vectors)
     assert (links == expected[0]).all() and (components == expected[1]).all()
 
 
+def test_a_huge_group_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    cells, candidates = spark.sparkContext.accumulator(0), embeddings._candidates
+
+    def counting(left, right, min_shared):
+        cells.add(left.num_rows * right.num_rows)
+        return candidates(left, right, min_shared)
+
+    monkeypatch.setattr(embeddings, "_candidates", counting)
+    chance = np.random.default_rng(3)
+    base = unit(chance.normal(size=(2000, 32)))
+    links, components = found(spark, np.vstack([turned(np.tile(base[0], (5000, 1)), 0.995, chance), base[1:]]))
+    assert (links[:5000] == 4999).all() and not links[5000:].any() and not components[:5000].any()
+    assert cells.value < 5000**2 / 5
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [*enumerate(unusable * 2, 20), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [1e300, 1e300]), (3, [1e-300, 1.1e-300])]
+    rows = [*enumerate(unusable * 2, 20), (1, [1.0, 1.0]), (1, [1.0, 1.0])]
+    rows += [(2, [1e300, 1e300]), (3, [1e-300, 1.1e-300])]
     rows += [(4, [-1.0, -1.0]), (5, [1.0, 1.0, 0.0]), (6, [1.0] * 5000), (7, [2.0] * 5000), (None, [1.0, 1.0])]
     expected = [(vec_id, 0, vec_id, True) for vec_id in (*range(20, 32), 4, 5, None)]
     expected += [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (6, 1, 6, True), (7, 1, 6, False)]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import frame, in_any_order, prose, read_rows, tuples, with_clashing_columns, words
-from variantlake.llm import jobs
+from variantlake.llm import jaccard, jobs
 from variantlake.llm.jaccard import drop_near_duplicates, jaccard_join
 from variantlake.llm.tiles import Incidence, overlap_counts
 
@@ -46,15 +46,30 @@ def awkward_corpus():
     return list(zip([-5, *ids], texts))
 
 
-@pytest.mark.parametrize("options", [{}, {"block_rows": 16, "percent": 60, "width": 3}])
+@pytest.mark.parametrize("options", [{}, {"block_rows": 16}, {"block_rows": 16, "percent": 60, "width": 3}])
 def test_links_equal_brute_force_with_chains_hot_groups_and_shared_passages(spark, options):
     rows = awkward_corpus()
     joined = jaccard_join(with_clashing_columns(frame(spark, rows)), **options)
     assert tuples(joined) == brute_force(rows, options.get("width", 5), options.get("percent", 80))
 
 
+def test_a_huge_group_of_near_copies_is_not_multiplied_with_itself(spark, monkeypatch):
+    cells, multiply = spark.sparkContext.accumulator(0), jaccard.overlap_counts
+
+    def counting(left, right):
+        cells.add(left.height * right.height)
+        return multiply(left, right)
+
+    monkeypatch.setattr(jaccard, "overlap_counts", counting)
+    base = words(120, 1)
+    rows = [(at, " ".join([*base[: at % 120], f"x{at}", *base[at % 120 + 1 :]])) for at in range(4000)]
+    assert set(tuples(jaccard_join(frame(spark, rows)).drop("doc_id"))) == {(116, 0, 3999)}
+    assert cells.value == 0
+
+
 def test_the_job_equals_brute_force(spark, sample_dir):
-    assert tuples(jobs.similar_documents(spark, sample_dir)) == brute_force(read_rows(sample_dir, "documents", "doc_id", "text"))
+    expected = brute_force(read_rows(sample_dir, "documents", "doc_id", "text"))
+    assert tuples(jobs.similar_documents(spark, sample_dir)) == expected
 
 
 def test_a_tie_links_and_repeated_rows_and_null_ids_do_not(spark):

@@ -4,6 +4,9 @@ Each vector is described by its nearest pivots, in order, and entered in the inv
 first few. Two vectors that meet in a list are candidates if their descriptions share enough pivots,
 and link if their exact cosine reaches the threshold. So a link is never wrong, but one can be missed:
 with the default index about one in fifty of those right at a threshold of 0.9, and hardly any closer one.
+
+Vectors within half the allowed angle of one pivot all link, by the triangle inequality. A large group
+of near copies has a pivot in its midst, so nearly all its pairs are settled without being looked at.
 """
 
 import math
@@ -16,12 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.llm.batches import list_array, list_sizes, ranges
-from variantlake.llm.tiles import Incidence, Pairs, link_tiles, overlap_counts, tile_of, with_classes
+from variantlake.llm.tiles import (
+    Incidence,
+    Pairs,
+    link_cliques,
+    link_tiles,
+    needs_comparing,
+    overlap_counts,
+    with_classes,
+)
 from variantlake.operators.frames import spread, stage_lookup
 from variantlake.session import releasing_shuffles
 from variantlake.sources.scratch import stage, stage_measuring
 
+_LIST = ["pivot", "length"]
 _CELLS_AT_ONCE = 1 << 20
+# More than rounding can change a cosine by.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -56,7 +70,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: Pi
         items = stage(_fingerprinted(vectors))
         rows, counts = stage_measuring(_distinct_vectors(items), rows=F.count("*"))
         pivots = _choose_pivots(rows, counts["rows"], threshold, index)
-        described = stage(_describe(spread(rows.drop("fingerprint"), "row"), pivots, index.described_by))
+        described = stage(_describe(spread(rows.drop("fingerprint"), "row"), pivots, threshold, index.described_by))
+        described = _with_groups(described, index.block_rows)
         min_shared = min(index.min_shared, len(pivots))
 
         def find_links(left: pa.RecordBatch, right: pa.RecordBatch) -> Pairs:
@@ -64,8 +79,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: Pi
             is_close = _cosines(_matrix(left["vector"]), _matrix(right["vector"]), a, b) >= threshold
             return a[is_close], b[is_close]
 
-        linked = link_tiles(_list_members(described, index), find_links, within=["pivot", "length"])
-        classes = with_classes(items, rows.drop("vector"), linked)
+        linked = link_tiles(*_visits_and_groups(described, index), find_links, within=_LIST)
+        classes = with_classes(items, rows.drop("vector"), linked.union(link_cliques(described)))
     kept = F.col("item_id").eqNullSafe(F.col("component_id"))
     return classes.select(F.col("item_id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))
 
@@ -105,7 +120,9 @@ def _choose_pivots(rows: DataFrame, n_rows: int, threshold: float, index: PivotI
     if not n_rows:
         return np.ones((1, 1), np.float32)
     wanted = min(index.max_pivots, math.ceil(index.pivot_factor * math.sqrt(n_rows)))
-    sample = _matrix(rows.orderBy("fingerprint").limit(wanted).select("vector").toArrow()["vector"].combine_chunks())
+    lot = F.pmod("fingerprint.a", F.lit(1 << 52))
+    drawn = rows.where(lot < (2 * wanted + 50) / n_rows * (1 << 52)).orderBy(lot).limit(wanted)
+    sample = _matrix(drawn.select("vector").toArrow()["vector"].combine_chunks())
     sample = (sample / np.linalg.norm(sample, axis=1, keepdims=True).clip(min=1e-9)).astype(np.float32)
     step = max(1, _CELLS_AT_ONCE // len(sample))
     is_crowded = [
@@ -115,35 +132,48 @@ def _choose_pivots(rows: DataFrame, n_rows: int, threshold: float, index: PivotI
     return sample[~np.concatenate(is_crowded)]
 
 
-def _describe(rows: DataFrame, pivots: np.ndarray, described_by: int) -> DataFrame:
-    """Add the numbers of each vector's `nearest` pivots, the closest first."""
+def _describe(rows: DataFrame, pivots: np.ndarray, threshold: float, described_by: int) -> DataFrame:
+    """Add each vector's `nearest` pivots, the closest first, and whether it `is_central`: within half the angle."""
     shared = rows.sparkSession.sparkContext.broadcast(pivots)
-    depth, step = min(described_by, len(pivots)), max(1, _CELLS_AT_ONCE // len(pivots))
+    depth, step = min(described_by, len(pivots)), max(1, _CELLS_AT_ONCE // max(pivots.shape))
+    length, central = pivots.shape[1], math.sqrt((1 + threshold) / 2) + _ROUNDING
+
+    def describe(part: pa.RecordBatch) -> pa.RecordBatch:
+        vectors, each = _matrix(part["vector"], length), np.arange(part.num_rows)
+        distance = -vectors.astype(np.float32) @ shared.value.T
+        nearest = np.argpartition(distance, depth - 1, axis=1)[:, :depth]
+        order = np.argsort(np.take_along_axis(distance, nearest, axis=1), axis=1)
+        nearest = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+        is_central = list_sizes(part["vector"]) == length
+        closest, whole = shared.value[nearest[:, 0]].astype(np.float64), each[is_central]
+        is_central[whole] = _cosines(vectors, closest, whole, whole) >= central
+        part = part.append_column("nearest", list_array(np.arange(part.num_rows + 1) * depth, nearest.ravel()))
+        return part.append_column("is_central", pa.array(is_central))
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (describe(batch[at : at + step]) for batch in batches for at in range(0, batch.num_rows, step))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch[at : at + step] for at in range(0, batch.num_rows, step)):
-                distance = -_matrix(part["vector"], shared.value.shape[1]).astype(np.float32) @ shared.value.T
-                nearest = np.argpartition(distance, depth - 1, axis=1)[:, :depth]
-                order = np.argsort(np.take_along_axis(distance, nearest, axis=1), axis=1)
-                nearest = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-                yield part.append_column("nearest", list_array(np.arange(part.num_rows + 1) * depth, nearest.ravel()))
+    return rows.mapInArrow(describe_all, f"{rows.schema.toNullable().toDDL()}, nearest array<int>, is_central boolean")
 
-    return rows.mapInArrow(describe, rows.withColumn("nearest", F.lit(None).cast("array<int>")).schema)
 
+def _with_groups(described: DataFrame, block_rows: int) -> DataFrame:
+    """Add `group`: a clique if the vector is central to a pivot with over a block of such vectors, or else 0."""
+    centred = described.withColumn("centre", F.when(F.col("is_central"), F.col("nearest")[0]))
+    crowds = centred.dropna(subset="centre").groupBy("centre").count().where(F.col("count") > block_rows)
+    cliques = stage_lookup(crowds.select("centre", (-1 - F.col("centre")).cast("long").alias("group")), row_bytes=24)
+    return centred.join(cliques, "centre", "left").fillna(0, "group").drop("centre", "is_central")
 
-def _list_members(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """Each vector once for every block of each of its inverted lists."""
+
+def _visits_and_groups(described: DataFrame, index: PivotIndex) -> tuple[DataFrame, DataFrame]:
+    """Each vector once for every group in each of its inverted lists, and how many blocks those groups have."""
     listed = described.withColumns({"lists": F.slice("nearest", 1, index.listed_under), "length": F.size("vector")})
     postings = listed.withColumn("pivot", F.explode("lists"))
-    lists = postings.groupBy("pivot", "length").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
-    crowded = stage_lookup(lists.where(F.col("blocks") > 1), row_bytes=32)
-    blocks = F.coalesce("blocks", F.lit(1))
-    return (
-        postings.join(crowded, ["pivot", "length"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(*postings.columns, *tile_of(F.pmod(F.xxhash64("row"), blocks), F.col("other")))
-    )
+    groups = stage(postings.groupBy(*_LIST, "group").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks")))
+    mixed = groups.groupBy(*_LIST).agg(F.collect_list("group").alias("groups")).where(F.size("groups") > 1)
+    mixed = stage_lookup(mixed, row_bytes=48 + 8 * F.size("groups"))
+    other = F.explode(F.coalesce("groups", F.array("group")))
+    visits = postings.join(mixed, _LIST, "left").withColumn("other", other).drop("groups")
+    return visits.where(needs_comparing()), groups
 
 
 def _candidates(left: pa.RecordBatch, right: pa.RecordBatch, min_shared: int) -> Pairs:

@@ -8,8 +8,10 @@ times either size, and that bound discards most of the product before it is comp
    show this for most rows, and they travel as short keys.
 2. The other rows keep their shared columns, rarest first. Two rows that link must meet in the first
    few of these, their prefixes.
-3. Rows are cut into blocks that keep similar ones together. A row is multiplied with a block only if
-   the block has a row of fitting size whose prefix meets its own.
+3. Similar rows are put into one group, and a large group is cut into blocks. A row is multiplied with
+   a group only if that has a row of fitting size whose prefix meets its own.
+4. Jaccard distance is a metric, so rows within half the allowed distance of one set all link. In a large
+   group of near copies that settles nearly every pair without a product.
 """
 
 import math
@@ -22,11 +24,20 @@ from pyspark.sql import functions as F
 
 from variantlake.llm.batches import binary_array, bytes_of, list_array, map_groups, run_starts, whole_text
 from variantlake.llm.shingles import scramble, shingle_sets
-from variantlake.llm.tiles import Incidence, Pairs, link_tiles, overlap_counts, tile_of, with_classes
+from variantlake.llm.tiles import (
+    Incidence,
+    Pairs,
+    link_cliques,
+    link_tiles,
+    needs_comparing,
+    overlap_counts,
+    with_classes,
+)
 from variantlake.operators.frames import lookup_side, stage_lookup
 from variantlake.session import releasing_shuffles
 from variantlake.sources.scratch import stage, stage_measuring
 
+_RESULT = "doc_id", "n_shingles", "component_id", "n_links"
 _ENTRIES_PER_BUCKET = 1 << 20
 _PARCELS = "bucket long, values binary, owners binary"
 # A block holds fewer rows if they have more columns than this.
@@ -60,9 +71,12 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, block_rows:
         hopeful = stage_lookup(hopeful.select("row", "id", "text_hash", "size", "copies"), row_bytes=64)
         sets = stage(_with_shingles(texts.join(hopeful, ["id", "text_hash"]), width))
         matrix = stage(_with_prefixes(_shared_columns(sets).join(hopeful, "row"), percent))
-        linked = link_tiles(_tile_members(matrix, percent, block_rows), lambda a, b: _links(a, b, percent))
-        classes = with_classes(items, rows, linked)
-    return classes.select(F.col("item_id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links")
+        matrix = _with_groups(matrix, percent, block_rows)
+        load = F.sum(F.greatest(F.size("columns") / _COLUMNS_PER_ROW, F.lit(1)))
+        groups = matrix.groupBy("group").agg(F.ceil(load / block_rows).alias("blocks"))
+        linked = link_tiles(_visits(matrix, percent), groups, lambda a, b: _links(a, b, percent))
+        classes = with_classes(items, rows, linked.union(link_cliques(matrix)))
+    return classes.select("item_id", "size", "component_id", "n_links").toDF(*_RESULT)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -214,10 +228,11 @@ def _with_prefixes(matrix: DataFrame, percent: int) -> DataFrame:
     prefix = F.size("columns") - _share_of_size(percent, 100) + 1
     short_prefix = F.size("columns") - _share_of_size(2 * percent, 100 + percent) + 1
     last_class = F.shiftright(F.get("columns", F.col("prefix") - 1), _HASH_BITS)
+    anchor = F.array_min(F.filter(_prefix(), lambda column: column >= F.shiftleft(last_class, _HASH_BITS)))
     return (
         matrix.withColumns({"prefix": prefix.cast("int"), "short_prefix": short_prefix})
         .where(F.col("prefix") > 0)
-        .withColumn("anchor", F.array_min(F.filter(_prefix(), lambda column: column >= F.shiftleft(last_class, _HASH_BITS))))
+        .withColumn("anchor", anchor)
     )
 
 
@@ -225,18 +240,32 @@ def _prefix() -> Column:
     return F.slice("columns", 1, F.col("prefix"))
 
 
-def _tile_members(matrix: DataFrame, percent: int, block_rows: int) -> DataFrame:
-    """Each row once for every block that may hold a partner."""
-    load = F.sum(F.greatest(F.size("columns") / _COLUMNS_PER_ROW, F.lit(1)))
-    anchors = matrix.groupBy("anchor").agg(F.ceil(load / block_rows).alias("blocks"))
-    crowded = stage_lookup(anchors.where(F.col("blocks") > 1), row_bytes=32)
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("row"), F.coalesce("blocks", F.lit(1))))
-    entries = (
-        matrix.join(crowded, "anchor", "left")
-        .select("row", "size", "short_prefix", block.alias("block"), F.posexplode(_prefix()).alias("at", "column"))
-        .select("row", "size", "block", "column", (F.col("at") < F.col("short_prefix")).alias("is_early"))
-    )
-    blocks = entries.groupBy("column", F.col("block").alias("other")).agg(
+def _with_groups(matrix: DataFrame, percent: int, block_rows: int) -> DataFrame:
+    """Add each row's `group`: its anchor, or the clique around a core that it is close enough to.
+
+    An anchor with more rows than a block has a core, the columns that most of them have. A row is
+    measured against the most common core that has its anchor.
+    """
+    crowds = matrix.groupBy("anchor").agg(F.count("*").alias("crowd")).where(F.col("crowd") > block_rows)
+    crowds, found = stage_measuring(crowds, crowds=F.count("*"))
+    if not found["crowds"]:
+        return matrix.withColumn("group", F.col("anchor"))
+    entries = matrix.join(crowds, "anchor").select("anchor", "crowd", F.explode("columns").alias("column"))
+    common = stage(entries.groupBy(*entries.columns).count().where(2 * F.col("count") > F.col("crowd")))
+    cores = common.groupBy(F.col("anchor").alias("core")).agg(F.collect_list("column").alias("core_columns"))
+    choices = common.groupBy("column").agg(F.max(F.struct("crowd", "anchor"))["anchor"]).toDF("anchor", "core")
+    overlap = F.size(F.array_intersect("columns", "core_columns")).cast("long")
+    is_close = (300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.size("core_columns"))
+    close = matrix.join(lookup_side(choices), "anchor").join(lookup_side(cores), "core").where(is_close)
+    grouped = matrix.join(close.select("row", "core"), "row", "left")
+    return stage(grouped.withColumn("group", F.coalesce(-1 - F.col("core"), "anchor")).drop("core"))
+
+
+def _visits(matrix: DataFrame, percent: int) -> DataFrame:
+    """Each row once for every `other` group that may hold a partner."""
+    entries = matrix.select("row", "size", "group", "short_prefix", F.posexplode(_prefix()).alias("at", "column"))
+    entries = entries.select("row", "size", "group", "column", (F.col("at") < F.col("short_prefix")).alias("is_early"))
+    groups = entries.groupBy("column", F.col("group").alias("other")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest"), F.bool_or("is_early").alias("has_early")
     )
     may_link = (
@@ -244,10 +273,8 @@ def _tile_members(matrix: DataFrame, percent: int, block_rows: int) -> DataFrame
         & (100 * F.col("largest") >= percent * F.col("size"))
         & (F.col("is_early") | F.col("has_early"))
     )
-    visits = entries.join(lookup_side(blocks), "column").where(may_link).select("row", "block", "other").distinct()
-    return visits.join(matrix, "row").select(
-        "row", "id", "copies", "size", "columns", *tile_of(F.col("block"), F.col("other"))
-    )
+    visits = entries.join(lookup_side(groups), "column").where(may_link & needs_comparing()).select("row", "other")
+    return visits.distinct().join(matrix, "row").select("row", "id", "copies", "size", "columns", "group", "other")
 
 
 def _links(left: pa.RecordBatch, right: pa.RecordBatch, percent: int) -> Pairs:

@@ -1,9 +1,12 @@
 """Self-joins that compare blocks of rows inside tasks, so that no pair of rows is ever shuffled.
 
 Equal items are first collapsed into one *row*, which has a unique `row` number, the lowest `id` of
-its items and their number of `copies`. A *tile* compares the rows of block `low` with those of block
-`high`, or a block with itself. It reduces the links that it finds to a count and a local root for each
-row, so its output is no larger than its input.
+its items and their number of `copies`. Each row belongs to a `group`, and a large group is cut into
+blocks. A *tile* compares two blocks, or a block with itself. It reduces the links that it finds to a
+count and a local root for each row, so its output is no larger than its input.
+
+A group with a negative number is a *clique*: its rows are known to link with each other, and are only
+compared with other groups. That keeps the work on a huge group of near copies linear.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.llm.batches import list_sizes, map_groups, offsets_of, ranges, spans
-from variantlake.operators.frames import lookup_side
+from variantlake.operators.frames import lookup_side, stage_lookup
 from variantlake.operators.graphs import components
 from variantlake.sources.scratch import stage
 
@@ -78,19 +81,42 @@ def overlap_counts(left: Incidence, right: Incidence) -> np.ndarray:
     return counts
 
 
-def tile_of(own: Column, other: Column) -> list[Column]:
-    """The columns that send a row of block `own` to its tile with block `other`."""
-    return [F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), (own > other).alias("is_high")]
+def needs_comparing() -> Column:
+    """Whether a row of `group` must be compared with the group `other`."""
+    return (F.col("group") != F.col("other")) | (F.col("group") >= 0)
+
+
+def link_cliques(rows: DataFrame) -> DataFrame:
+    """The links within cliques, in the form that `link_tiles` returns."""
+    members = rows.where(F.col("group") < 0).select("row", "id", "copies", "group")
+    cliques = members.groupBy("group").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    links = F.col("total") - F.col("copies")
+    return members.join(lookup_side(cliques), "group").select("row", "id", "root", links.alias("links"))
+
+
+def _deal(visits: DataFrame, groups: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Send each visit from its row's block to the tiles with all blocks of the other group."""
+    crowded = stage_lookup(groups.where(F.col("blocks") > 1), row_bytes=48)
+    as_other = crowded.withColumnsRenamed({"group": "other", "blocks": "other_blocks"})
+    sized = visits.join(crowded, [*within, "group"], "left").join(as_other, [*within, "other"], "left")
+    sized = sized.fillna(1, ["blocks", "other_blocks"])
+    dealt = sized.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+    own, other = F.xxhash64("group", F.pmod(F.xxhash64("row"), "blocks")), F.xxhash64("other", "block")
+    tile = {"low": F.least(own, other), "high": F.greatest(own, other), "is_high": own > other}
+    return dealt.withColumns(tile).drop("group", "other", "block", "blocks", "other_blocks")
 
 
 def link_tiles(
-    members: DataFrame, find_links: Callable[[pa.RecordBatch, pa.RecordBatch], Pairs], within: Sequence[str] = ()
+    visits: DataFrame,
+    groups: DataFrame,
+    find_links: Callable[[pa.RecordBatch, pa.RecordBatch], Pairs],
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Run every tile now. `find_links` gives the positions of the linked rows of two blocks.
 
-    `members` has row, id, copies and the columns of `tile_of`; blocks are numbered `within` further
-    integer columns, if any. No pair may be found in two tiles. Returns row, id, root and links for
-    each linked row of each tile.
+    A visit is a row with an `other` group that may hold a partner, and two partners must visit each
+    other's groups. `groups` has each group's number of `blocks`. Groups are numbered `within` further
+    integer columns, if any. Returns row, id, root and links for each linked row of each tile.
     """
 
     def run(tile: pa.RecordBatch) -> pa.RecordBatch:
@@ -108,6 +134,7 @@ def link_tiles(
         found = {"row": rows, "id": ids, "root": ids[_roots(len(ids), a, b)], "links": links}
         return pa.record_batch({name: values[links > 0] for name, values in found.items()})
 
+    members = _deal(visits, groups, within)
     return stage(map_groups(members, [*within, "low", "high"], run, "row long, id long, root long, links long"))
 
 

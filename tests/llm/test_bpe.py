@@ -33,7 +33,8 @@ def expected_ids():
 
 
 def test_odd_texts_round_trip_with_the_ids_of_tiktoken(spark, vocabulary, expected_ids):
-    texts = [None, "", " ", "a", "\0", "it's  they'LL\n\n  x\r\n", "naïve 東京 🙂 ١٢٣", "<|endoftext|>", "a\x1c\x1f \x85\u2028b"]
+    texts = [None, "", " ", "a", "\0", "it's  they'LL\n\n  x\r\n", "naïve 東京 🙂 ١٢٣"]
+    texts += ["<|endoftext|>", "a\x1c\x1f \x85\u2028b"]
     texts += ["a" * 20_001, "ab" * 9000, " " * 5000, prose(3000, 1).replace(" ", ""), prose(200_000, 2)]
     rows = [*enumerate(texts), (3, "a"), (None, "no id")]
     encoded = bpe.encode(with_clashing_columns(frame(spark, rows)), vocabulary)
@@ -64,7 +65,8 @@ def test_a_pre_token_of_megabytes(vocabulary):
 def test_ranks_in_which_a_merge_can_precede_its_parts(seed):
     chance = random.Random(seed)
     tokens = [bytes(letters) for length in range(2, 6) for letters in product(b"ab", repeat=length)]
-    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *chance.sample(tokens, 40)])}
+    ranked = [*(bytes([byte]) for byte in range(256)), *chance.sample(tokens, 40)]
+    ranks = {token: rank for rank, token in enumerate(ranked)}
     texts = ["".join(chance.choices("ab", k=chance.randint(1, 60))) for _ in range(200)]
     assert bpe.Vocabulary(ranks).encode(pa.array(texts)).to_pylist() == list(map(library(ranks), texts))
 

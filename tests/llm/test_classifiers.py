@@ -65,7 +65,8 @@ def test_the_end_of_a_long_text_counts(quality_model):
 def test_a_score_does_not_depend_on_the_neighbouring_texts(quality_model, toxicity_model):
     texts = ["ab ab ab", "ab ab ab ab", "i d", "i o t", "", junk(3), insulting(3), prose(700, 3)]
     for model in quality_model, toxicity_model:
-        assert model.probabilities(pa.array(texts)).tolist() == [model.probabilities(pa.array([text]))[0] for text in texts]
+        alone = [model.probabilities(pa.array([text]))[0] for text in texts]
+        assert model.probabilities(pa.array(texts)).tolist() == alone
 
 
 def test_gradients_equal_finite_differences():
@@ -118,7 +119,8 @@ def test_without_documents_or_labels_nothing_is_rejected(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "modulus", "remainder"), [(jobs.quality_scores, "quality", 5, 0), (jobs.toxicity_scores, "toxic", 4, 2)]
+    ("job", "label", "modulus", "remainder"),
+    [(jobs.quality_scores, "quality", 5, 0), (jobs.toxicity_scores, "toxic", 4, 2)],
 )
 def test_held_out_accuracy(spark, larger_dir, job, label, modulus, remainder):
     def is_held_out(doc_id):
@@ -129,4 +131,5 @@ def test_held_out_accuracy(spark, larger_dir, job, label, modulus, remainder):
     assert len(report) == len(read_rows(larger_dir, "documents", "doc_id"))
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in report)
     for value in 0, 1:
-        assert np.mean([row.predicted == value for row in report if row.held_out and labels.get(row.doc_id) == value]) >= 0.9
+        held_out = [row for row in report if row.held_out and labels.get(row.doc_id) == value]
+        assert np.mean([row.predicted == value for row in held_out]) >= 0.9

@@ -37,7 +37,8 @@ def test_odd_rows_equal_brute_force(spark, options):
     window = " ".join(ITEM[4:17])
     items = [(1, " ".join(ITEM)), (1, " ".join(ITEM)), (10, window), (2, "Solo"), (3, "two, words"), (4, "a b c d e")]
     items += [(5, None), (6, " ?! "), (None, "nameless item here"), (7, "École x1"), (8, "la " * 20)]
-    texts = [None, "", "...", "solo", "two", "TWO_words a b c d e", "a b c d", "nameless item here", "école x1", "École X1"]
+    texts = [None, "", "...", "solo", "two", "TWO_words a b c d e", "a b c d", "nameless item here"]
+    texts += ["école x1", "École X1"]
     texts += [" ".join(ITEM[:12]), ", ".join(ITEM).upper(), "la " * 40, " ".join(ITEM[17:]), f"{window} {window}"]
     texts += [f"{prose(count, 2)} {window}" for count in (247, 248, 100_000)]
     docs = [*enumerate(texts), (3, "solo"), (3, "other"), (None, window), (None, "clean")]

@@ -33,8 +33,10 @@ def test_the_wavelet_matrix_answers_like_the_plain_values(length, largest):
 
 @pytest.mark.parametrize("tokenizer_file", [WORD_TOKENIZER, corpus.tokenizer_path("byte_bpe_50k.json")])
 def test_odd_documents_round_trip(spark, tmp_path, tokenizer_file):
-    texts = [None, "", " \n", "It's \"quoted\"", "ΟΔΟΣ e \u0301 İ a\u00a0b\x1cc 東京 🙂", "a<|endoftext|> b", "a \x01 b\x01", prose(60_000, 1)]
-    rows = [(None, "first"), (-3, "twice"), (-3, "twice"), *enumerate(texts), *((at, prose(20, at)) for at in range(9, 200))]
+    texts = [None, "", " \n", "It's \"quoted\"", "ΟΔΟΣ e \u0301 İ a\u00a0b\x1cc 東京 🙂"]
+    texts += ["a<|endoftext|> b", "a \x01 b\x01", prose(60_000, 1)]
+    rows = [(None, "first"), (-3, "twice"), (-3, "twice"), *enumerate(texts)]
+    rows += [(at, prose(20, at)) for at in range(9, 200)]
     write_tokens(with_clashing_columns(frame(spark, rows[::-1])), tokenizer_file, str(tmp_path), 1, shard_tokens=500)
     assert tuples(TokenStore(spark, str(tmp_path)).documents()) == in_any_order(brute_force(rows, tokenizer_file))
 

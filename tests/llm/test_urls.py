@@ -9,7 +9,8 @@ PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
 
 def labelled_urls(names):
     """Made-up URLs, blocked if the host has both `free` and `bets`, or the path has `pills`."""
-    shapes = [("free-bets", "a", True), ("free-news", "a", False), ("law-bets", "a", False), ("law-news", "pills", True)]
+    shapes = [("free-bets", "a", True), ("law-news", "pills", True)]
+    shapes += [("free-news", "a", False), ("law-bets", "a", False)]
     return [(f"http://{host}.{name}.test/{path}", blocked) for name in names for host, path, blocked in shapes]
 
 
@@ -45,7 +46,8 @@ def test_mining_finds_just_the_shortest_telling_combinations(spark):
 
 
 def test_mined_rules_judge_unseen_urls_but_explicit_rules_come_first(spark):
-    unseen = [*labelled_urls(words(10, 2)), ("http://free-bets.com/", False), (f"http://x.org/{prose(5000, 3)} pills", True)]
+    unseen = [*labelled_urls(words(10, 2)), ("http://free-bets.com/", False)]
+    unseen.append((f"http://x.org/{prose(5000, 3)} pills", True))
     pages = frame(spark, [(number, url) for number, (url, _) in enumerate(unseen)], PAGES)
     judged = judge_urls(pages, jobs.URL_RULES, frame(spark, labelled_urls(words(30, 1)), LABELLED))
     expected = [(number, "block" if blocked else "allow") for number, (_, blocked) in enumerate(unseen)]
@@ -68,7 +70,8 @@ def test_the_job(spark, sample_dir):
     assert sorted(row.page_id for row in judged) == sorted(urls)
     for row in judged:
         _, host, path, *_ = urlsplit(urls[row.page_id])
-        fitting = [rule for rule in jobs.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        of_host = [rule for rule in jobs.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in of_host if path.startswith(rule.path)]
         best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
         decision = (best.host + best.path, best.verdict) if best else (None, "block" if row.mined_rule else "allow")
         assert (row.host, row.path, row.rule, row.verdict) == (host, path, *decision)

@@ -18,13 +18,15 @@ def brute_force(rows):
         payload = (html or "").encode()
         first = min((other for other, _, same in rows if same == html and other is not None), default=None)
         original = first if len(payload) >= 100 and first != page_id else None
-        yield page_id, "response" if original is None else "revisit", original, hashlib.sha256(payload).hexdigest(), payload
+        kind = "response" if original is None else "revisit"
+        yield page_id, kind, original, hashlib.sha256(payload).hexdigest(), payload
 
 
 def test_odd_pages_round_trip(spark, tmp_path):
     tricky = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 9
     htmls = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, prose(300_000, 1), *[tricky] * 40]
-    urls = [None, "", "no scheme", "http://a.test/x y\r\nWARC-Type: z", "http://É.test/", "http://a.test/" + "p" * 9000]
+    urls = [None, "", "no scheme", "http://a.test/x y\r\nWARC-Type: z"]
+    urls += ["http://É.test/", "http://a.test/" + "p" * 9000]
     rows = [(50 - at, urls[at] if at < len(urls) else "http://hot.test/", html) for at, html in enumerate(htmls)]
     rows += [rows[-1], rows[-2], (None, "http://a.test/", tricky), (None, None, "y" * 200), (0, "a://b", "é" * 50)]
     pages = with_clashing_columns(frame(spark, rows, PAGES))
@@ -42,7 +44,7 @@ def sites(spark, tmp_path_factory):
 
 def test_lookups_by_url_and_by_site(spark, sites):
     archive = Archive(spark, str(sites))
-    urls = frame(spark, [("https://WWW.a.test/1#top",), ("http://www.a.test/1",), ("http://z.test/",), (None,)], "url string")
+    urls = frame(spark, zip(["https://WWW.a.test/1#top", "http://www.a.test/1", "http://z.test/", None]), "url string")
     assert sorted(row.page_id for row in archive.captures_of_urls(urls).collect()) == [1, 21, 41, 61, 81]
     subdomains = archive.captures_under(frame(spark, [("test,a,",)], "prefix string"))
     assert sorted(row.page_id for row in subdomains.collect()) == [at for at in range(100) if at % 5 in (1, 2)]

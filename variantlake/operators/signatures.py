@@ -1,5 +1,6 @@
 """Mutational processes behind the tumors' substitutions: signatures, and clusters of similar spectra."""
 
+import warnings
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -55,6 +56,8 @@ def factorise(
         if previous - loss <= tolerance * loss:
             break
         previous = loss
+    else:
+        warnings.warn(f"the signatures were still improving after {max_passes} passes", stacklevel=2)
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def exposures_of(counts: pa.Array) -> pa.Array:

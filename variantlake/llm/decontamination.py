@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from variantlake.operators.frames import BROADCAST_BYTES, evaluate_once, lookup_side, stage_lookup
 from variantlake.sources.scratch import stage, stage_measuring
 
-# After A-Z is lower-cased, a word is a run of a-z, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# After A-Z is lower-cased, a word is a run of a-z, digits and characters beyond ASCII. Java tests listed
+# characters by one bit lookup, which is several times faster than its test of negated ranges.
+WORD = rf"[{string.ascii_lowercase}{string.digits}\x{{80}}-\x{{10FFFF}}]+"
 
 _SHINGLE_WORDS = 3
 
@@ -64,7 +65,8 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, percent: int, b
     wanted = wanted.withColumn("shingle", _shingle("window", F.col("offset")))
     rarity = found.join(side(wanted.select("shingle").distinct()), "shingle", "left_semi").groupBy("shingle").count()
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), F.col("shingle").alias("prefix"), "offset"))
-    prefixes = wanted.join(lookup_side(rarity), "shingle", "left").groupBy("window", "item_ids").agg(rarest.alias("rarest"))
+    ranked = wanted.join(lookup_side(rarity), "shingle", "left")
+    prefixes = ranked.groupBy("window", "item_ids").agg(rarest.alias("rarest"))
     prefixes = side(stage(prefixes.select("window", "item_ids", "rarest.prefix", "rarest.offset")))
 
     origin = F.lit(0) if is_small else F.greatest(F.col("at") - window, F.lit(0))
@@ -131,4 +133,5 @@ def _per_document(matched: DataFrame, percent: int) -> DataFrame:
     counted = gathered.select(
         "doc_id", "text_hash", F.col("n_words").cast("long"), n_hit.cast("long").alias("n_hit"), "item_ids", "spans"
     )
-    return counted.withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
+    is_enough = 100 * F.col("n_hit") >= percent * F.col("n_words")
+    return counted.withColumn("contaminated", (F.col("n_hit") > 0) & is_enough)

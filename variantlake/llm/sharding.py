@@ -5,7 +5,7 @@ lie side by side. Splitters cut the keys into many more ranges than there are sh
 weighed exactly, overfull ones are sampled and cut again, and each shard takes a run of them.
 """
 
-import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,15 +38,15 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.02) -> Da
     """
     if n_shards < 1 or tolerance <= 0:
         raise ValueError("n_shards and tolerance must be positive")
-    keyed = docs.select(
-        F.struct(*(docs[f"`{name.replace('`', '``')}`"] for name in docs.drop("size", "shard", "slot").columns)).alias("doc"),
+    keyed = docs.drop("size", "shard", "slot").select(
+        F.struct("*").alias("doc"),
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("group"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("member"),
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD).alias("size"),
     )
     keys, totals = stage_measuring(keyed.drop("doc"), bytes=F.sum("size"))
     share = max(totals["bytes"] or 0, 1) / n_shards
-    splitters, sizes, counts = _cut_ranges(keys, totals["bytes"] or 0, min(tolerance * share, _MAX_RANGE_BYTES))
+    splitters, sizes, counts = _cut_ranges(keys, min(tolerance * share, _MAX_RANGE_BYTES))
 
     shards = np.minimum((np.cumsum(sizes) - sizes / 2) // share, n_shards - 1).astype(np.int32)
     before = offsets_of(counts)[:-1]
@@ -79,13 +79,11 @@ def _range_of(splitters: np.ndarray) -> Column:
     return search.asNondeterministic()("group", "member")
 
 
-def _cut_ranges(keys: DataFrame, total: int, limit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _cut_ranges(keys: DataFrame, limit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Splitters such that each range holds `limit` bytes at most or one key only, and the ranges' bytes and rows."""
-    splitters = np.empty(0, "S16")
-    crowded, crowded_bytes, whole_groups = keys, total, True
-    while True:
-        wanted = math.ceil(_RANGES_PER_LIMIT * crowded_bytes / max(limit, RECORD_OVERHEAD))
-        splitters = np.union1d(splitters, _sample_splitters(crowded, wanted, limit, whole_groups))
+    splitters, crowded = np.empty(0, "S16"), keys
+    for attempt in count():
+        splitters = np.union1d(splitters, _sample_splitters(crowded, limit / _RANGES_PER_LIMIT, attempt))
         ranged, key = keys.withColumn("range", _range_of(splitters)), F.xxhash64("group", "member")
         weighed = ranged.groupBy("range").agg(F.sum("size"), F.count("*"), F.min(key) != F.max(key)).toArrow()
         sizes, counts, is_divisible = figures = np.zeros((3, len(splitters) + 1), np.int64)
@@ -93,22 +91,25 @@ def _cut_ranges(keys: DataFrame, total: int, limit: float) -> tuple[np.ndarray,
         overfull = np.flatnonzero((sizes > limit) & (is_divisible > 0))
         if not len(overfull):
             return splitters, sizes, counts
-        crowded = ranged.where(F.col("range").isin(overfull.tolist())).groupBy("group", "member")
-        crowded, crowded_bytes, whole_groups = crowded.agg(F.sum("size").alias("size")), sizes[overfull].sum(), False
-
-
-def _sample_splitters(keys: DataFrame, wanted: int, limit: float, whole_groups: bool) -> np.ndarray:
-    """About `wanted` quantiles of the keys by size, from a priority sample (Duffield, Lund and Thorup, 2007)."""
-    uniform = (F.pmod(F.xxhash64("member", "group", F.lit(wanted)), F.lit(1 << 52)) + 1) / (1 << 52)
-    n_samples = wanted * _SAMPLES_PER_RANGE
-    drawn = keys.withColumn("priority", F.col("size") / uniform).orderBy(F.desc("priority")).limit(n_samples + 1).toArrow()
-    # A key stands for its own bytes, or for the priority that it had to beat if that is more.
-    hurdle = drawn["priority"][n_samples].as_py() if drawn.num_rows > n_samples else 0
-    drawn = drawn[:n_samples].sort_by([("group", "ascending"), ("member", "ascending")])
-    weights = np.maximum(drawn["size"].to_numpy(), hurdle)
+        crowded = _by_key(ranged.where(F.col("range").isin(overfull.tolist())))
+
+
+def _by_key(keys: DataFrame) -> DataFrame:
+    return keys.groupBy("group", "member").agg(F.sum("size").alias("size"))
+
+
+def _sample_splitters(keys: DataFrame, step: float, attempt: int) -> np.ndarray:
+    """Keys that lie about `step` bytes apart, from a sample in which a key's chance is in proportion to its size.
+
+    The first attempt cuts only between groups of equal texts.
+    """
+    bytes_per_sample = step / _SAMPLES_PER_RANGE
+    uniform = F.pmod(F.xxhash64("member", "group", F.lit(attempt)), F.lit(1 << 52)) / (1 << 52)
+    drawn = _by_key(keys.where(F.col("size") > uniform * bytes_per_sample)).toArrow()
+    drawn = drawn.sort_by([("group", "ascending"), ("member", "ascending")])
+    weights = np.maximum(drawn["size"].to_numpy(), bytes_per_sample)
     ends = np.cumsum(weights)
-    step = limit / _RANGES_PER_LIMIT
     is_quantile = ends // step > (ends - weights) // step
     is_quantile[1:] |= weights[:-1] >= step
-    members = pa.array(np.full(drawn.num_rows, np.iinfo(np.int64).min)) if whole_groups else drawn["member"]
+    members = drawn["member"] if attempt else pa.array(np.full(drawn.num_rows, np.iinfo(np.int64).min))
     return _sortable(drawn["group"], members)[is_quantile]

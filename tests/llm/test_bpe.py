@@ -2,13 +2,13 @@ import base64
 import hashlib
 import random
 import struct
-import unicodedata
 from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from tests.llm.support import frame, in_any_order, prose, read_rows, tuples, with_clashing_columns
@@ -48,8 +48,9 @@ def test_batches_with_hardly_any_bytes(vocabulary, expected_ids, texts):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
 
 
-def test_every_established_character_is_split_as_by_tiktoken(vocabulary, expected_ids):
-    points = [point for point in range(0x34000) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
+def test_every_character_is_split_as_by_tiktoken(vocabulary, expected_ids):
+    is_blank_spot = regex.compile(r"[\p{Cn}\p{Co}\p{Cs}]").match
+    points = [0x378, 0xE000, 0xFFFF, *(point for point in range(0x110000) if not is_blank_spot(chr(point)))]
     texts = [f"{chr(point)}'s  {chr(point)}" for point in points]
     ids = vocabulary.encode(pa.array(texts)).to_pylist()
     assert [hex(point) for point, text, own in zip(points, texts, ids) if own != expected_ids(text)] == []

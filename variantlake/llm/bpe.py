@@ -35,6 +35,16 @@ from variantlake.llm.batches import (
 # The pre-token pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that were assigned after Unicode 16, the version by which tiktoken splits.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 _SLICE_BYTES = 4 << 20
 
 
@@ -88,8 +98,7 @@ class RankQueue:
 class Vocabulary:
     """The bytes of each token by rank, and the pattern that splits a text into pre-tokens.
 
-    The pattern's classes follow the Unicode version of the regex package. A tokenizer with older
-    tables splits differently around the characters that it doesn't know yet.
+    The pattern's letters and digits are those of Unicode 16, although the regex package knows newer ones.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -122,12 +131,21 @@ class Vocabulary:
         return np.where(self._pairs[found] == pairs, self._merged[found], self.size)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = regex.compile(self.pattern).findall
-        pieces = [pa.array(split(text.as_py()), pa.string()) for text in texts]
+        pieces = [pa.array(own, pa.string()) for own in self._split(texts)]
         pre_tokens = pa.concat_arrays(pieces).dictionary_encode()
         ids = _TokenList(self, pre_tokens.dictionary).merge_all()
         return join_lists(ids.take(pre_tokens.indices), offsets_of([len(piece) for piece in pieces]))
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        pattern = regex.compile(self.pattern)
+        for value, has_newer in zip(texts, pc.match_substring_regex(texts, _NEWER_CHARACTER).to_pylist()):
+            text = value.as_py()
+            if has_newer:
+                masked = regex.sub(_NEWER_CHARACTER, _NEVER_ASSIGNED, text)
+                yield [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+            else:
+                yield pattern.findall(text)
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
         offsets, data = bytes_of(self.tokens.take(np.where((flat < 0) | (flat > self.size), self.size, flat)))

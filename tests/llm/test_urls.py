@@ -54,6 +54,14 @@ def test_mined_rules_judge_unseen_urls_but_explicit_rules_come_first(spark):
     assert tuples(judged.select("page_id", "verdict")) == in_any_order(expected)
 
 
+def test_without_labels_other_spellings_are_blocked_but_other_sites_are_not(spark):
+    places = {"com/en": "block", "com/de": "allow", "net/es": "block", "net/de": "allow", "org/en": "allow"}
+    cases = [(f"http://{name}.example.{at}/1", verdict) for name in words(40, 1) for at, verdict in places.items()]
+    cases += [(url, "block") for url in ("http://example.com:80/en/1", "http://example.com./en/", "http://a.net/ES/1")]
+    judged = judge_urls(frame(spark, [(number, url) for number, (url, _) in enumerate(cases)], PAGES), jobs.URL_RULES)
+    assert tuples(judged.select("page_id", "verdict")) == in_any_order(enumerate(verdict for _, verdict in cases))
+
+
 def test_many_urls_with_the_same_hundreds_of_tokens(spark):
     rows = [(f"http://x.test/{'/'.join(words(300, 1))}/{number}", True) for number in range(20)]
     assert mine_rules(frame(spark, rows, LABELLED)).count() == 10

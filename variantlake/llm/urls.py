@@ -48,8 +48,9 @@ def judge_urls(
     """Allow or block each of the pages (page_id, url).
 
     The longest explicit rule that fits decides, and of equally long ones the first. Other pages are
-    blocked if a mined rule matches. Mining learns from `labelled` (url, blocked), or else from the
-    pages that explicit rules decide, and so carries those rules over to similar URLs.
+    blocked if a mined rule matches. Mining learns from `labelled` (url, blocked). Without that, all pages
+    are labelled by whether an explicit rule blocks them. The mined rules then catch other spellings of
+    blocked places, such as one with a port, and leave alone the sites about which the rules say nothing.
 
     Returns page_id, host, path, `rule` (the explicit one, or null), `verdict`, and the tokens and the
     confidence of the best mined rule that decided. A null URL, or one without `://`, has an empty host
@@ -59,7 +60,7 @@ def judge_urls(
     parsed = _parsed(pages.select("page_id", "url"))
     decided = stage(parsed.select("*", _longest_rule(rules).alias("fit")).select(*parsed.columns, "fit.*"))
     if labelled is None:
-        labelled = decided.select("url", (F.col("verdict") == "block").alias("blocked"))
+        labelled = decided.select("url", F.col("verdict").eqNullSafe("block").alias("blocked"))
     index = stage_lookup(mine_rules(labelled, mining), row_bytes=2 * F.octet_length(F.concat_ws("", "tokens")) + 256)
 
     # A rule is filed under its rarest token only, so a URL meets few rules, and each of them once.

@@ -93,6 +93,14 @@ def test_gradients_equal_finite_differences():
         ("m.o.r.o.n!", "moron!"),
         ("looooserrrr", "loser"),
         ("5-t-u-p-1-d mor000n", "stupid moron"),
+        ("sttupid iiddiioott", "stupid idiot"),
+        ("s t u p ! d id!07", "stupid idiot"),
+        ("mo\u200bron lo\u00adser", "moron loser"),
+        ("l\u043es\u0435r m\u03bfr\u03bfn", "loser moron"),
+        ("ｉｄｉｏｔ 𝐋𝐨𝐬𝐞𝐫", "idiot loser"),
+        ("st*pid idi-ot", "stupid idiot"),
+        ("stupid-idiot", "stupid-idiot"),
+        ("хорошо και", "хорошо και"),
         ("in 1984, a bada!! kemi$$$ 1 2 3", "in 1984, a bada!! kemi$$$ 1 2 3"),
         ("", ""),
     ],

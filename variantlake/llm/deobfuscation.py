@@ -1,4 +1,4 @@
-"""Restore words that were disguised by leetspeak, spacing or stretched letters.
+"""Restore words that were disguised by leetspeak, foreign twins of letters, masks, spacing or repeated letters.
 
 The disguise is taken for a noisy channel. Every character of a suspicious stretch of text has a few
 possible origins, each at a cost, and these form a lattice. The Viterbi algorithm finds the path that
@@ -38,20 +38,30 @@ LOOKALIKES = {
     "!": "i",
     "|": "li",
 }
+# The Cyrillic and the Greek letters that pass for Latin ones, as small letters or as capitals.
+TWINS = dict(zip("авекмнорстухѕіј", "abekmhopctyxsij")) | dict(zip("αβεικνορτυχ", "abeikvoptux"))
 # The signs that are put between the letters of a word, besides the space.
 SEPARATORS = ".-_*~"
+# The sign that can hide any one letter.
+MASK = "*"
 
 # The costs of the channel, in nats.
 _READ_AS_LETTER, _READ_AS_ITSELF, _DROP_GAP, _KEEP_GAP, _KEEP_REPEAT = 0.5, 7.0, 0.0, 5.0, 0.5
+# Double letters and single signs within a word also occur in plain text, so it costs to undo them.
+_DROP_DOUBLE, _DROP_LONE_SIGN = 6.0, 3.0
 
 # The model's symbols: the word boundary, a-z without accents, and five classes for all other letters.
 _ORDER, _BITS = 4, 5
 _SYMBOLS, _CONTEXTS = 1 << _BITS, 1 << _BITS * (_ORDER - 1)
-_SPACE, _LETTER, _LOOKALIKE, _SEPARATOR, _OTHER = range(5)
+# The first three kinds are letters. A styled one is a-z in another form, such as wide or bold.
+_LETTER, _TWIN, _STYLED, _SPACE, _LOOKALIKE, _SEPARATOR, _INVISIBLE, _OTHER = range(8)
 # Code points from here on are all looked up as this one, an ideograph.
 _LAST_POINT = 0x20000
+_A_TO_Z = np.arange(ord("a"), ord("z") + 1)
 _SLICE_BYTES = 1 << 20
 
+Arc = tuple[str, float]
+
 
 class Alphabet:
     """For each code point, its kind and its symbol in the language model."""
@@ -63,9 +73,13 @@ class Alphabet:
             if character.isspace():
                 self.kinds[point] = _SPACE
             elif character.isalpha():
-                base = unicodedata.normalize("NFKD", character).casefold()[0]
-                self.kinds[point] = _LETTER
-                self.symbols[point] = string.ascii_lowercase.find(base) + 1 or 27 + point % 5
+                plain = unicodedata.normalize("NFKD", character).casefold()
+                is_styled = len(plain) == 1 and plain.isascii() and not character.isascii()
+                self.kinds[point] = _STYLED if is_styled else _LETTER
+                self.symbols[point] = string.ascii_lowercase.find(plain[0]) + 1 or 27 + point % 5
+            elif unicodedata.category(character) == "Cf":
+                self.kinds[point] = _INVISIBLE
+        self.kinds[code_points("".join(TWINS))] = _TWIN
         self.kinds[code_points("".join(LOOKALIKES))] = _LOOKALIKE
         self.kinds[code_points(SEPARATORS)] = _SEPARATOR
 
@@ -116,16 +130,26 @@ class Deobfuscator:
     def _suspicious_spans(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stretches between white space that show a sign of disguise. Elsewhere the lattice has one path."""
         kinds = self.alphabet.kinds.take(points, mode="clip")
-        is_letter, is_lookalike, is_border = kinds == _LETTER, kinds == _LOOKALIKE, kinds == _SPACE
-        is_tripled = np.zeros(len(points), bool)
-        is_tripled[:-2] = (points[:-2] == points[1:-1]) & (points[:-2] == points[2:])
+        is_letter, is_lookalike, is_border = kinds <= _STYLED, kinds == _LOOKALIKE, kinds == _SPACE
+        is_doubled = np.append(points[:-1] == points[1:], False)
+        is_tripled = np.append(is_doubled[:-1] & is_doubled[1:], False)
+        doubles = np.flatnonzero(is_doubled & is_letter)
+        repeats = doubles[is_tripled[doubles] | (self._costs_at(points, doubles + 1) > _DROP_DOUBLE)]
 
         # After a word, an exclamation mark or a row of equal signs is just punctuation.
         signs = np.flatnonzero(is_lookalike)
         may_end_word = (points[signs] != ord("!")) & ~is_tripled[signs]
-        in_words = signs[is_letter[signs + 1] | is_letter[signs - 1] & may_end_word]
+        leads_on = is_lookalike[signs + 1] & ~is_doubled[signs]
+        in_words = signs[is_letter[signs + 1] | is_letter[signs - 1] & (may_end_word | leads_on)]
+
+        # Twins and invisible characters have their proper uses in other scripts, so they count only beside a-z.
+        foreign = np.flatnonzero((kinds == _TWIN) | (kinds == _INVISIBLE))
+        foreign = foreign[np.isin([points[foreign - 1], points[foreign + 1]], _A_TO_Z).any(axis=0)]
+        breaks = np.flatnonzero(kinds == _SEPARATOR)
+        breaks = breaks[is_letter[breaks - 1] & is_letter[breaks + 1]]
 
-        spells, is_gap = is_letter | is_lookalike & (points != ord("!")), (kinds == _SEPARATOR) | (points == ord(" "))
+        spells, is_gap = is_letter | is_lookalike, (kinds == _SEPARATOR) | (points == ord(" "))
+        spells[signs[(points[signs] == ord("!")) & ~is_gap[signs - 1]]] = False
         singles = 1 + np.flatnonzero(spells[1:-1] & ~spells[:-2] & ~spells[2:])
         spaced = singles[:-2][singles[2:] - singles[:-2] == 4]
         spaced = spaced[is_gap[spaced + 1] & is_gap[spaced + 3]]
@@ -133,30 +157,55 @@ class Deobfuscator:
         is_border[spaced + 1] = is_border[spaced + 3] = False
 
         borders = np.flatnonzero(is_border)
-        hints = np.concatenate([in_words, spaced, np.flatnonzero(is_tripled & is_letter)])
+        hints = np.concatenate([repeats, in_words, foreign, breaks, spaced, np.flatnonzero(kinds == _STYLED)])
         ends = np.unique(borders.searchsorted(hints))
         return borders[ends - 1] + 1, borders[ends]
 
-    def lattice(self, span: str) -> list[list[tuple[str, float]]]:
+    def _costs_at(self, points: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """What the language model charges for the letters at these positions."""
+        backs = np.arange(_ORDER)
+        symbols = self.alphabet.symbols.take(points[positions[:, None] - backs], mode="clip")
+        in_word = np.logical_and.accumulate(symbols != 0, axis=1)
+        return self.costs[(symbols * in_word) @ (1 << _BITS * backs)]
+
+    def lattice(self, span: str) -> list[list[Arc]]:
         """For each character, what it may have been, possibly nothing, and the channel's cost of that."""
         arcs, last = [], len(span.rstrip(SEPARATORS + "!,;:?)\"'")) - 1
         for character, run in groupby(span):
             length = len(list(run))
-            if len(arcs) > last:
-                options = [(character, 0.0)]
-            elif character in LOOKALIKES:
-                letters = [(letter, _READ_AS_LETTER) for letter in LOOKALIKES[character]]
-                options = [(character, _READ_AS_ITSELF), *letters]
-            elif arcs and (character == " " or character in SEPARATORS):
-                options = [(character, _KEEP_GAP), ("", _DROP_GAP)]
-            else:
-                options = [(character, 0.0)]
+            options = self._origins(span, len(arcs)) if len(arcs) <= last else [(character, 0.0)]
             arcs.append(options)
             if length > 2 and options[-1][0].isalpha():
                 options = [*((reading, cost + _KEEP_REPEAT) for reading, cost in options), ("", 0.0)]
+            elif options[-1][0].isalpha():
+                options = [*options, ("", _DROP_DOUBLE)]
             arcs += [options] * (length - 1)
         return arcs
 
+    def _origins(self, span: str, at: int) -> list[Arc]:
+        character, point = span[at], min(ord(span[at]), _LAST_POINT)
+        kind = self.alphabet.kinds.data[point]
+        if kind in (_LETTER, _OTHER):
+            return [(character, 0.0)]
+        if kind == _LOOKALIKE:
+            return [(character, _READ_AS_ITSELF), *((letter, _READ_AS_LETTER) for letter in LOOKALIKES[character])]
+        if kind == _STYLED:
+            return [(string.ascii_lowercase[self.alphabet.symbols[point] - 1], 0.0)]
+        if kind == _INVISIBLE:
+            return [("", 0.0)]
+
+        nearby = set(span[max(at - 3, 0) : at] + span[at + 1 : at + 4])
+        if kind == _TWIN and not nearby.isdisjoint(string.ascii_lowercase):
+            return [(character, _READ_AS_ITSELF), (TWINS[character], _READ_AS_LETTER)]
+        if kind == _TWIN or not at:
+            return [(character, 0.0)]
+        if character == " " or character in nearby:
+            return [(character, _KEEP_GAP), ("", _DROP_GAP)]
+        if character == MASK:
+            hidden = [(letter, _READ_AS_LETTER) for letter in string.ascii_lowercase]
+            return [(character, _KEEP_GAP), ("", _DROP_LONE_SIGN), *hidden]
+        return [(character, 0.0), ("", _DROP_LONE_SIGN)]
+
     def decode(self, span: str) -> str:
         """The cheapest reading of a span. A state is the last three symbols, and a boundary resets it."""
         costs, symbols = self.costs.data, self.alphabet.symbols.data

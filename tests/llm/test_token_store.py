@@ -1,8 +1,10 @@
+import random
 import struct
 import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -10,6 +12,7 @@ from tests.llm.support import frame, in_any_order, prose, read_rows, tuples, wit
 from variantlake.llm import corpus, jobs
 from variantlake.llm.token_store import TokenStore, write_tokens
 from variantlake.llm.wavelet import WaveletMatrix
+from variantlake.llm.word_encoder import WordEncoder
 
 WORD_TOKENIZER = corpus.tokenizer_path(corpus.WORD_TOKENIZER_FILE)
 
@@ -41,6 +44,26 @@ def test_odd_documents_round_trip(spark, tmp_path, tokenizer_file):
     assert tuples(TokenStore(spark, str(tmp_path)).documents()) == in_any_order(brute_force(rows, tokenizer_file))
 
 
+@pytest.mark.parametrize(
+    ("change", "takes_shortcut"),
+    [
+        (lambda tokenizer: None, True),
+        (lambda tokenizer: tokenizer.add_tokens(["ast"]), False),
+        (lambda tokenizer: setattr(tokenizer, "normalizer", None), False),
+    ],
+)
+def test_the_encoder_gives_the_ids_of_the_library_while_it_learns_and_forgets(change, takes_shortcut):
+    tokenizer, chance = Tokenizer.from_file(WORD_TOKENIZER), random.Random(0)
+    change(tokenizer)
+    encoder = WordEncoder(tokenizer.to_str(), remembered_bytes=50_000)
+    assert (encoder.bare is not None) == takes_shortcut
+    for _ in range(20):
+        texts = ["".join(chance.choices("aaeesstAZßéÿñÉ.,!#*'_7\u0301     \n", k=length)) for length in range(150)]
+        expected = [own.ids for own in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+    assert encoder.encode(pa.array(["", " "])).to_pylist() == [[], []]
+
+
 def test_access_counts_and_occurrences_across_shards(spark, tmp_path):
     rows = [(at, f"{prose(10, at)} {'the ' * (at % 3)}") for at in range(100)]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

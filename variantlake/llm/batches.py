@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +91,12 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return offsets, words.dictionary_encode()
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def map_groups(
     frame: DataFrame, key: Sequence[str], function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:

@@ -6,9 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from variantlake.llm.batches import offsets_of, ranges, run_starts, split_words, text_slices
+from variantlake.llm.batches import hashes_of, offsets_of, ranges, run_starts, split_words, text_slices
 
 _SLICE_BYTES = 2 << 20
 # The multipliers of the SplitMix64 finaliser.
@@ -39,8 +38,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.n
 
 def _all_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     offsets, words = split_words(pc.ascii_lower(texts))
-    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    word_hashes = hashes_of(words.dictionary)
 
     # Blanks after each text keep shingles from reaching into the next one, and fill up a short text's only one.
     n_words = np.diff(offsets)

@@ -8,11 +8,7 @@ the token stream. A shard is one zstd frame of little-endian 64-bit words:
     the planes of the tokens' wavelet matrix
 """
 
-import os
-import string
-from array import array
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,20 +19,11 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from variantlake.llm.batches import (
-    join_lists,
-    list_array,
-    list_sizes,
-    offsets_of,
-    packed_ids,
-    spans,
-    split_words,
-    whole_text,
-)
+
+from variantlake.llm.batches import list_array, list_sizes, offsets_of, packed_ids, spans, whole_text
 from variantlake.llm.shard_files import FileFolder
 from variantlake.llm.wavelet import BitPlane, WaveletMatrix
+from variantlake.llm.word_encoder import WordEncoder
 from variantlake.operators.frames import spread
 from variantlake.session import releasing_shuffles
 from variantlake.sources.filesystem import write_parquet
@@ -44,10 +31,6 @@ from variantlake.sources.scratch import stage
 
 _MAGIC = int.from_bytes(b"WAVETOK1", "little")
 _SLICE_BYTES = 8 << 20
-_REMEMBERED_BYTES = 80 << 20
-_WORDS_PER_CALL = 256
-# A word that hardly any text has, and that a byte-level vocabulary encodes as one token.
-_DIVIDER = "\x01"
 
 
 class Shard(NamedTuple):
@@ -72,56 +55,6 @@ class Shard(NamedTuple):
         return cls(pa.array(doc_ids, mask=has_id == 0), sizes, WaveletMatrix(planes))
 
 
-class _Encoder:
-    """Encodes texts with a tokenizer of the tokenizers library.
-
-    A model with word-end marks drops white space and never joins across it. A text's ids are then
-    those of its words in a row, and the ids of a bounded number of words are remembered.
-    """
-
-    def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        marks_word_ends = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.divider = self._ids(_DIVIDER)
-        self.by_word = marks_word_ends and len(self.divider) == 1 and not self._ids(string.whitespace)
-        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self.by_word:
-            return pa.concat_arrays([pa.array([self._ids(text.as_py())], self.word_ids.type) for text in texts])
-        offsets, words = split_words(texts.cast(pa.string()))
-        return join_lists(self._encode_words(words.dictionary).take(words.indices), offsets)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        found = pc.index_in(self.words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        known, ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.word_ids, self._encode_new(new)])
-        own_ids = ids.take(places)
-        self.words, self.word_ids = (known, ids) if known.nbytes + ids.nbytes < _REMEMBERED_BYTES else (words, own_ids)
-        return own_ids
-
-    def _encode_new(self, words: pa.Array) -> pa.ListArray:
-        """A call to the library costs more than a word does, so many words share one, with dividers between them."""
-        ids = array("i")
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            ids.extend(self._ids(f" {_DIVIDER} ".join([*some, ""])))
-        ids = np.array(ids, np.int32)
-        ends = np.flatnonzero(ids == self.divider[0])
-        if len(ends) != len(words):
-            return pa.array([self._ids(word) for word in words.to_pylist()], self.word_ids.type)
-        return list_array(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, shard_tokens: int = 1 << 20) -> None:
     """Encode documents (doc_id, text), append `end_id` to each, and write them to a new store in order of their ids.
 
@@ -136,7 +69,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in per_worker.value:
-            per_worker.value["encoder"] = _Encoder(per_worker.value["definition"])
+            per_worker.value["encoder"] = WordEncoder(per_worker.value["definition"])
         row = {"part": TaskContext.get().partitionId(), "offset": 0, "n_tokens": 0}
         for shard in _shards(batches, per_worker.value["encoder"], end_id, shard_tokens):
             row |= {"offset": row["offset"] + row["n_tokens"], "n_tokens": len(shard.tokens)}
@@ -153,7 +86,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int,
     write_parquet(placed, f"{folder}/shards", {})
 
 
-def _shards(batches: Iterator[pa.RecordBatch], encoder: _Encoder, end_id: int, shard_tokens: int) -> Iterator[Shard]:
+def _shards(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int, shard_tokens: int) -> Iterator[Shard]:
     def shard(rows: pa.RecordBatch) -> Shard:
         sizes = list_sizes(rows["ids"])
         tokens = np.insert(rows["ids"].flatten().to_numpy(), np.cumsum(sizes), end_id)

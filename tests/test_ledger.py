@@ -1,0 +1,61 @@
+"""Ledgers hold each key once, and a small batch reads little of a long history."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import tuples
+from variantlake.sources import outputs
+from variantlake.sources.ledger import Ledger
+from variantlake.sources.outputs import Outputs
+
+SCHEMA, KEY = "sample_id string, gene string", ["sample_id", "gene"]
+
+
+def calls(spark, first, last):
+    """One gene for each of these numbered samples."""
+    sample_id = F.md5(F.col("id").cast("string"))
+    return spark.range(first, last).select(sample_id.alias("sample_id"), F.lit("A").alias("gene"))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_key_enters_once_whatever_the_size_of_the_batch(spark, tmp_path, broadcast_bytes):
+    ledger = Ledger(Outputs(spark, tmp_path), "seen", SCHEMA, KEY, broadcast_bytes)
+
+    def enter(label, *rows):
+        return sorted(tuples(ledger.enter(spark.createDataFrame(rows, SCHEMA), label)))
+
+    assert enter("one", ("s1", "A"), ("", "A")) == [("", "A"), ("s1", "A")]
+    assert enter("none") == []
+    for _ in range(2):
+        assert enter("two", ("s1", "A"), ("s1", "B"), ("", "A"), ("s2", "A")) == [("s1", "B"), ("s2", "A")]
+    assert ledger.read().count() == 4
+
+
+def test_keys_that_were_appended_without_a_bucket_are_known_too(spark, tmp_path):
+    out = Outputs(spark, tmp_path)
+    out.table("seen").append(calls(spark, 0, 5))
+    assert Ledger(out, "seen", SCHEMA, KEY).enter(calls(spark, 3, 8)).count() == 3
+
+
+def test_a_small_batch_neither_reads_nor_shuffles_the_whole_history(spark, tmp_path, monkeypatch):
+    session, history = spark.newSession(), 200_000
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setitem(Ledger._WRITE_OPTIONS, "parquet.block.size", 64 << 10)
+    ledger = Ledger(Outputs(session, tmp_path), "seen", SCHEMA, KEY)
+    ledger.enter(calls(session, 0, history))
+    ledger.compact()
+
+    write, plans = outputs.write_parquet, []
+
+    def watched(rows, *arguments):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        write(rows, *arguments)
+
+    monkeypatch.setattr(outputs, "write_parquet", watched)
+    assert ledger.enter(calls(session, history - 6, history + 6)).count() == 6
+    leaves = plans[0].collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan")]
+    rows_read = sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+    assert 0 < rows_read < history / 4 and "Exchange hashpartitioning" not in plans[0].toString()

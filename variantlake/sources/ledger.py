@@ -1,0 +1,57 @@
+"""A stream's memory of every key that it has met, which stays cheap to consult as it grows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from variantlake.sources.outputs import Outputs, Table, empty_frame
+from variantlake.sources.scratch import stage_measuring
+
+_BUCKETS = 1 << 16
+_BROADCAST_BYTES = 32 << 20
+
+
+class Ledger(Table):
+    """A table that holds each key once.
+
+    Every row gets a `bucket`, a hash of its first key column, and merged folders are laid out by it. So
+    a batch reads only the row groups that hold its own buckets. Put first the column of which a batch
+    has the fewest values.
+
+    The history is filtered where it lies if a batch's keys fit into `broadcast_bytes`. A larger batch
+    is joined with it by a shuffle, with the same result.
+    """
+
+    _WRITE_OPTIONS = Table._WRITE_OPTIONS | {"parquet.block.size": 4 << 20}
+
+    def __init__(
+        self, out: Outputs, name: str, schema: str, key: Sequence[str], broadcast_bytes: int = _BROADCAST_BYTES
+    ):
+        super().__init__(out.spark, out.path(name), empty_frame(out.spark, f"{schema}, bucket int"))
+        self.key = list(key)
+        self.broadcast_bytes = broadcast_bytes
+
+    def enter(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add the rows whose key is new, and return just those. The rows' keys must be distinct and not null."""
+        bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(_BUCKETS)).cast("int")
+        batch = rows.withColumn("bucket", bucket).select(*self.start.columns)
+        added = self.append_derived(lambda held: self._unseen(batch, held) if self.versions() else batch, label)
+        return added.drop("bucket")
+
+    def _unseen(self, batch: DataFrame, held: DataFrame) -> DataFrame:
+        key_bytes = F.octet_length(F.concat_ws("", *self.key)) + 16 * (len(self.key) + 1)
+        batch, measured = stage_measuring(batch, buckets=F.collect_set("bucket"), size=F.sum(key_bytes))
+        if not measured["size"]:
+            return batch
+        side = F.broadcast if measured["size"] <= self.broadcast_bytes else lambda keys: keys
+        # As SQL text, a long list reaches the JVM in one call instead of one for each value.
+        is_wanted = F.expr(f"bucket IN ({', '.join(map(str, measured['buckets']))})")
+        # Rows that were appended as to a plain table have no bucket, and may hold any key. They get a scan
+        # of their own, since Parquet skips no row group by its dictionary if the filter admits nulls.
+        nearby = held.where(is_wanted).union(held.where(F.isnull("bucket"))).select(*self.key)
+        known = nearby.join(side(batch.select(*self.key)), self.key, "left_semi")
+        return batch.join(side(known), self.key, "left_anti").select(*batch.columns)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange("bucket", *self.key).sortWithinPartitions("bucket", *self.key)

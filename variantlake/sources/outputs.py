@@ -65,6 +65,8 @@ class Table:
     so adopting a large table copies nothing.
     """
 
+    _WRITE_OPTIONS = {"compression": "zstd"}
+
     def __init__(self, spark: SparkSession, path: str, start: DataFrame | None = None):
         self.spark = spark
         self.path = path
@@ -153,10 +155,14 @@ class Table:
 
     def _merge(self, versions: list[Version]) -> None:
         if versions:
-            rows = self._load([version.path for version in versions]).hint("rebalance")
+            rows = self._laid_out(self.added_by(*versions))
             with suppress(ConcurrentWrite):
                 self._commit(rows, f"compact{versions[0].first}", "", versions[-1].number)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rows that are being merged, dealt into their files."""
+        return rows.hint("rebalance")
+
     def _merge_small_folders(self) -> None:
         """Keep the live folders few. Like the digits of a counter, they grow with the logarithm of the writes."""
         youngest = _live(self.versions())[-_MERGE_FANOUT:]
@@ -182,7 +188,7 @@ class Table:
     ) -> str:
         """Write a folder and claim a number for it: the one right `after` a version, or else the next free one."""
         name = f"{mode}.{uuid.uuid4().hex[:12]}" + (f".{label}" if label else "")
-        write_parquet(rows, f"{self.path}/{name}", {"compression": "zstd"}, partition_by)
+        write_parquet(rows, f"{self.path}/{name}", self._WRITE_OPTIONS, partition_by)
         number = 1 + (len(self._known) if after is None else after)
         while not claim(self.spark, f"{self.path}/_versions/{number}", f"v{number}.{name}"):
             if len(self.versions()) < number:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from variantlake.functions.ids import SIDECAR_FOLDER, sidecar_key
 from variantlake.operators.messages import open_transfers, task_items
+from variantlake.sources.ledger import Ledger
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import job
 from variantlake.sources.tables import DataDir, read_stream, read_table
@@ -42,7 +43,8 @@ def duplicate_delivery_stream(
     comes next to pick up.
     """
     out = Outputs(spark, out_dir)
-    tallies, ledger = out.table("monitor/announcements", _TALLIES), out.table("monitor/file_ledger", _LEDGER)
+    tallies = out.table("monitor/announcements", _TALLIES)
+    ledger = Ledger(out, "monitor/file_ledger", _LEDGER, ["maf_id"])
     keys = read_table(spark, data_dir, "raw_objects").select("object_key")
     stored = keys.where(F.col("object_key").startswith(SIDECAR_FOLDER))
     has_sidecar = F.col("object_key") == sidecar_key("maf_id")
@@ -50,7 +52,9 @@ def duplicate_delivery_stream(
     def record(announcements: DataFrame, batch: str) -> None:
         announced = tallies.append(_tally(announcements), batch)
         files = announced.groupBy("maf_id").agg(F.min("first_received_at").alias("received_at"))
-        ledger.append_unseen(files.join(stored, has_sidecar, "left_anti"), ["maf_id"], batch)
+        # Cut down to the batch's files first, the zone's keys needn't be shuffled.
+        present = stored.join(announced, has_sidecar, "left_semi")
+        ledger.enter(files.join(present, has_sidecar, "left_anti"), batch)
 
     lanes = [read_stream(spark, data_dir, name, files_per_batch) for name in ("broker_tasks", "socket_transfers")]
     drain(_announcements(*lanes), out, "duplicates", record)

@@ -8,7 +8,8 @@ from variantlake.functions.text import non_empty, or_zero, place_of, trimmed
 from variantlake.operators.maf_files import explode_rows
 from variantlake.operators.raw_zone import open_payloads
 from variantlake.session import together
-from variantlake.sources.outputs import Outputs, Table
+from variantlake.sources.ledger import Ledger
+from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import job, stage
 from variantlake.sources.tables import DataDir
 from variantlake.streaming.runner import drain_in_order
@@ -17,6 +18,10 @@ _COUNTS = ["row_count", "file_count", "sample_count", "patient_count"]
 _COUNTS_SCHEMA = ", ".join(["gene string", *(f"{name} bigint" for name in _COUNTS)])
 
 
+def _genes_by(out: Outputs, name: str, owner: str) -> Ledger:
+    return Ledger(out, name, f"{owner} string, gene string", [owner, "gene"])
+
+
 class GeneCounts:
     """The counts table, and ledgers of the files, and of each gene's samples and patients, already counted.
 
@@ -25,9 +30,9 @@ class GeneCounts:
 
     def __init__(self, out: Outputs):
         self.counts = out.table("monitor/gene_counts", _COUNTS_SCHEMA)
-        self.files = out.table("monitor/counted_files", "file_hash string, transfer_id bigint")
-        self.samples = out.table("monitor/counted_samples", "gene string, sample_id string")
-        self.patients = out.table("monitor/counted_patients", "gene string, patient_id string")
+        self.files = Ledger(out, "monitor/counted_files", "file_hash string, transfer_id bigint", ["file_hash"])
+        self.samples = _genes_by(out, "monitor/counted_samples", "sample_id")
+        self.patients = _genes_by(out, "monitor/counted_patients", "patient_id")
         self.quarantine = out.table("quarantine/payloads")
 
     def add(self, transfers: DataFrame, batch: str) -> None:
@@ -39,13 +44,11 @@ class GeneCounts:
 
         named = calls.where(F.isnotnull("sample_id")).withColumn("patient_id", patient_of("sample_id"))
 
-        def unseen(ledger: Table, *key: str) -> DataFrame:
-            return ledger.append_unseen(named.select(*key).distinct(), key, batch)
+        def unseen(ledger: Ledger) -> DataFrame:
+            return ledger.enter(named.select(*ledger.key).distinct(), batch)
 
         samples, patients = together(
-            transfers.sparkSession,
-            lambda: unseen(self.samples, "gene", "sample_id"),
-            lambda: unseen(self.patients, "gene", "patient_id"),
+            transfers.sparkSession, lambda: unseen(self.samples), lambda: unseen(self.patients)
         )
         counts = self.counts.read(before=batch)
         for growth in (
@@ -66,7 +69,7 @@ class GeneCounts:
         unreadable = transfers.join(opened.where(~F.col("readable")), "transfer_id", "left_semi")
         files, _ = together(
             transfers.sparkSession,
-            lambda: self.files.append_unseen(readable, ["file_hash"], batch),
+            lambda: self.files.enter(readable, batch),
             lambda: self.quarantine.append(unreadable, batch),
         )
         return opened.join(files, "transfer_id", "left_semi")

@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.support import assert_same_rows, tuples
+from variantlake.operators import receiving
+from variantlake.operators.messages import open_transfers
 from variantlake.operators.shipping import Shipment
 from variantlake.plans import central_store, cohort, lake, raw_zone, search_pages, site_store, transfer, uploads
+from variantlake.sources.scratch import stage
 from variantlake.sources.tables import read_tables
 
 
@@ -77,3 +82,34 @@ def test_without_broadcasts_the_rewrite_shuffles_decisions_but_no_file(spark, od
     Shipment.check(*tables).files().explain("formatted")
     shuffled = "".join(re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out))
     assert "pseudonyms" in shuffled and "content" not in shuffled
+
+
+def test_the_round_trip_stages_no_payload(spark, odd, monkeypatch):
+    write, staged = DataFrameWriter.parquet, set()
+
+    def watched(writer, path, **options):
+        if "/stage-" in path:
+            staged.update(writer._df.columns)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    transfer.site_to_lake_round_trip(spark, odd.folder)
+    assert "sidecar_key" in staged and not {"payload", "body"} & staged
+
+
+def test_only_a_large_batch_has_the_zone_shuffled_and_gets_the_same_answers(spark, odd, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    transfers, zone = read_tables(session, odd.folder, "socket_transfers", "raw_objects")
+    puts, zone = stage(receiving.socket_puts(open_transfers(transfers))), stage(zone)
+
+    def watched(frame):
+        if frame.columns == ["object_key"]:
+            frame.explain("formatted")
+        return stage(frame)
+
+    monkeypatch.setattr(receiving, "stage", watched)
+    small = tuples(receiving.admit(puts, zone))
+    assert small and "Exchange" not in nodes(capsys.readouterr().out)
+    assert_same_rows(tuples(receiving.admit(puts, zone, broadcast_bytes=0)), small)
+    assert "Exchange" in nodes(capsys.readouterr().out)

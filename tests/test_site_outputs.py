@@ -76,6 +76,14 @@ def test_outbox_messages_have_the_shape_that_the_warehouse_reads(spark, odd, tmp
     assert {row.ttl_seconds for row in written(spark, tmp_path, "outgoing/file_tasks")} == {60}
 
 
+def test_a_site_that_changes_its_lane_sends_nothing_again(spark, odd, tmp_path):
+    uploads.upload_outbox(spark, odd.folder, tmp_path / "out")
+    swapped = [vars(row) | {"enable_sockets": not row.enable_sockets} for row in odd.partner_sites]
+    settings = write_tables(tmp_path / "settings", partner_sites=swapped)
+    again = uploads.upload_outbox(spark, odd.folder, tmp_path / "out", settings.folder)
+    assert_same_rows(tuples(again), site.upload_outbox(odd))
+
+
 def test_files_with_blank_barcodes_are_written_in_row_order(spark, odd, tmp_path):
     uploads.maf_rewrite_keep_blank(spark, odd.folder, tmp_path)
     held_back = [u.upload_id for u in site.valid(odd) if u.status == "PseudoError"]

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from variantlake.functions.ids import SIDECAR_FOLDER, sidecar_key
 from variantlake.functions.text import content_hash, or_false
 from variantlake.operators.charts import is_patient, read_resources
-from variantlake.operators.frames import first_per_key, lookup_side, stage_lookup
-from variantlake.session import together
+from variantlake.operators.frames import BROADCAST_BYTES, first_per_key, lookup_side, stage_lookup
 from variantlake.sources.scratch import stage, stage_measuring
 
 PUT_ID = ["source", "source_id", "item_no"]
@@ -41,21 +40,27 @@ def socket_puts(transfers: DataFrame) -> DataFrame:
     return _puts(transfers, "socket", "transfer_id", F.lit(1))
 
 
-def admit(puts: DataFrame, zone: DataFrame) -> DataFrame:
+def claims_of(puts: DataFrame) -> DataFrame:
+    """The puts without their contents, which is all that it takes to judge them."""
+    return puts.drop("meta", "payload")
+
+
+def admit(puts: DataFrame, zone: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The puts that store their file in a zone, by PUT_ID, and whether each also `stores_sidecar`.
 
     Only keys take part, never contents. The zone is filtered down to the keys that are asked for,
-    so it needn't be shuffled for a small batch.
+    and is shuffled only if these exceed `broadcast_bytes`.
     """
     arrival = F.struct("received_at", (F.col("source") == "socket").alias("is_socket"), "source_id", "item_no")
     claims = puts.select(*PUT_ID, "object_key", "sidecar_key", arrival.alias("arrival"))
-    asked = claims.select(F.explode(F.array("object_key", "sidecar_key")).alias("object_key"))
-    among_sidecars = F.count_if(F.col("object_key").startswith(SIDECAR_FOLDER))
-    taken, (firsts, counts) = together(
-        puts.sparkSession,
-        lambda: stage(zone.select("object_key").join(lookup_side(asked.distinct()), "object_key", "left_semi")),
-        lambda: stage_measuring(first_per_key(claims, ["object_key"], ["arrival"]), among_sidecars=among_sidecars),
+    firsts, counts = stage_measuring(
+        first_per_key(claims, ["object_key"], ["arrival"]),
+        among_sidecars=F.count_if(F.col("object_key").startswith(SIDECAR_FOLDER)),
+        key_bytes=F.sum(F.octet_length("object_key") + F.octet_length("sidecar_key") + 64),
     )
+    asked = firsts.select(F.explode(F.array("object_key", "sidecar_key")).alias("object_key"))
+    asked = F.broadcast(asked) if (counts["key_bytes"] or 0) <= broadcast_bytes else lookup_side(asked.distinct())
+    taken = stage(zone.select("object_key").join(asked, "object_key", "left_semi"))
     files = firsts.join(taken, "object_key", "left_anti")
     if counts["among_sidecars"]:
         files = _yield_to_earlier_sidecars(files)
@@ -87,7 +92,7 @@ def _yield_to_earlier_sidecars(files: DataFrame) -> DataFrame:
         count = counts["files"]
 
 
-def new_objects(puts: DataFrame, admitted: DataFrame) -> DataFrame:
+def new_objects(puts: DataFrame, claims: DataFrame, admitted: DataFrame) -> DataFrame:
     """The files and sidecars that the admitted puts add to the zone, each with the put that wrote it."""
 
     def stored_object(key: str, content: Column, is_sidecar: bool) -> Column:
@@ -96,7 +101,7 @@ def new_objects(puts: DataFrame, admitted: DataFrame) -> DataFrame:
     file = stored_object("object_key", F.col("payload"), False)
     sidecar = stored_object("sidecar_key", F.to_json("meta").cast("binary"), True)
     # Nearly every put stores both, so only the few others are joined, and the payloads stay where they are.
-    decided = puts.select(*PUT_ID).join(admitted, PUT_ID, "left").where(~or_false("stores_sidecar"))
+    decided = claims.select(*PUT_ID).join(admitted, PUT_ID, "left").where(~or_false("stores_sidecar"))
     kept = F.isnotnull("stores_sidecar").cast("int").alias("kept")
     others = stage_lookup(decided.select(*PUT_ID, kept), row_bytes=64)
     objects = F.slice(F.array(file, sidecar), 1, F.coalesce("kept", F.lit(2)))

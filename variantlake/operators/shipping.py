@@ -1,6 +1,7 @@
 """Turning a site's uploads into what may leave it: pseudonymised files, sidecars and clinical bundles."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,9 @@ from variantlake.operators.sites import with_settings
 from variantlake.operators.upload_checks import upload_files, upload_samples, verdicts
 from variantlake.session import together
 from variantlake.sources.files import write_files
-from variantlake.sources.outputs import Outputs
+from variantlake.sources.outputs import Outputs, Table
 from variantlake.sources.scratch import stage
+from variantlake.sources.tables import SCHEMAS
 
 
 def rewrite(uploads: MafFiles, accepted: DataFrame) -> MafFiles:
@@ -164,6 +166,11 @@ def write_with_sidecars(files: DataFrame, folder: str) -> DataFrame:
     return written
 
 
+def _posted_uploads(messages: DataFrame) -> DataFrame:
+    """In both lanes, a file's message begins with the number of its upload."""
+    return messages.select(messages[0].alias("upload_id"))
+
+
 @dataclass(frozen=True)
 class Shipment:
     """A set of uploads after all checks. Nothing is built for sending until every check has passed."""
@@ -211,15 +218,31 @@ class Shipment:
         patients = self.decisions.where(is_created()).select("partner_id", F.inline("pseudonyms")).distinct()
         return chart_bundles(chart_entries(patients, self.members))
 
-    def post_files(self, files: DataFrame, out: Outputs) -> list[DataFrame]:
-        """Write the message of each of the staged `files` that has none yet. Returns all tasks and transfers."""
-        tasks, transfers = out.table("outgoing/file_tasks"), out.table("outgoing/file_transfers")
-        together(
+    def post_files(self, out: Outputs) -> list[DataFrame]:
+        """Write the message of each accepted upload that has none in either lane. Returns all tasks and transfers.
+
+        What is due is settled on the decisions alone. So a file that was sent isn't rewritten again, and
+        the others go straight into their messages.
+        """
+        tasks = out.table("outgoing/file_tasks", SCHEMAS["broker_tasks"])
+        transfers = out.table("outgoing/file_transfers", SCHEMAS["socket_transfers"])
+        earlier_tasks, earlier_transfers = tasks.read(), transfers.read()
+        routed, by_socket = with_settings(self.decisions, self.sites, "enable_sockets"), F.col("enable_sockets")
+
+        def post(lane: Table, other_lane: DataFrame, takes: Column, pack: Callable[..., DataFrame]) -> DataFrame:
+            def new_messages(own_lane: DataFrame) -> DataFrame:
+                sent = _posted_uploads(own_lane).union(_posted_uploads(other_lane))
+                due = replace(self, decisions=routed.where(takes).join(sent, "upload_id", "left_anti"))
+                return pack(due.files(), self.sites)
+
+            lane.append_derived(new_messages)
+            return lane.read()
+
+        return together(
             out.spark,
-            lambda: tasks.append_unseen(file_tasks(files, self.sites), ["delivery_id"]),
-            lambda: transfers.append_unseen(file_transfers(files, self.sites), ["transfer_id"]),
+            lambda: post(tasks, earlier_transfers, ~by_socket, file_tasks),
+            lambda: post(transfers, earlier_tasks, by_socket, file_transfers),
         )
-        return [tasks.read(), transfers.read()]
 
     def post_bundles(self, out: Outputs) -> DataFrame:
         """Write a task for each bundle that differs from the last one sent. Returns all tasks so far."""

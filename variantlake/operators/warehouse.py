@@ -36,18 +36,20 @@ class Warehouse:
         self.task_acks = out.table("warehouse/task_acks", _TASK_ACKS)
         self.socket_acks = out.table("warehouse/socket_acks", _SOCKET_ACKS)
 
-    def store(self, puts: DataFrame, batch: str = "") -> DataFrame:
-        """Store those of the staged puts whose key is free, and return them as `receiving.admit` does.
+    def store(self, puts: DataFrame, batch: str = "", claims: DataFrame | None = None) -> DataFrame:
+        """Store the puts whose key is free, and return them as `receiving.admit` does.
 
         They are committed only on top of the very state of the zone that they were judged against, so
-        two writers can never both store a key.
+        two writers can never both store a key. Contents are read once, but keys several times: give
+        staged `claims` unless the puts are staged themselves.
         """
+        claims = receiving.claims_of(puts) if claims is None else claims
         admitted = None
 
         def new_objects(zone: DataFrame) -> DataFrame | None:
             nonlocal admitted
-            admitted = receiving.admit(puts, zone)
-            return receiving.new_objects(puts, admitted) if batch or not admitted.isEmpty() else None
+            admitted = receiving.admit(claims, zone)
+            return receiving.new_objects(puts, claims, admitted) if batch or not admitted.isEmpty() else None
 
         self.raw_zone.append_derived(new_objects, batch)
         return admitted
@@ -79,11 +81,16 @@ class Warehouse:
         )
         self.socket_acks.append(receiving.socket_acks(opened, admitted), batch)
 
-    def receive_files(self, tasks: DataFrame, transfers: DataFrame) -> None:
-        """Store the files of both lanes in their order of arrival. A second call finds every key taken."""
+    def receive_files(self, tasks: DataFrame, transfers: DataFrame) -> DataFrame:
+        """Store the files of both lanes in their order of arrival, and return all claims.
+
+        Files go straight from their messages into the zone. A second call finds every key taken.
+        """
         by_task = receiving.task_puts(task_items(tasks, kind="Maf"))
-        puts = stage(by_task.union(receiving.socket_puts(open_transfers(transfers))))
-        self.store(puts)
+        puts = by_task.union(receiving.socket_puts(open_transfers(transfers)))
+        claims = stage(receiving.claims_of(puts))
+        self.store(puts, claims=claims)
+        return claims
 
     def receive_bundles(self, tasks: DataFrame) -> None:
         """Upsert the valid transactions of these tasks. A second call changes nothing."""

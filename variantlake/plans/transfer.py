@@ -21,36 +21,33 @@ def site_to_lake_round_trip(spark: SparkSession, data_dir: DataDir, out_dir: str
     """Take the uploads all the way: checks, messages, raw zone, clinical store and variants table.
 
     Each stage reads only what the one before has written, as if they ran at different places, and
-    writes nothing twice. Returns each stored file with the uploads behind it and its rows in the lake.
+    writes nothing twice: a payload goes into its message and into the raw zone, and nowhere else.
+    Returns each stored file with the uploads behind it and its rows in the lake.
     """
     out = Outputs(spark, out_dir)
     at_sites = read_tables(spark, data_dir, "maf_uploads", "partner_sites", "linkage_replies", "site_resources")
     shipment = Shipment.check(*at_sites)
-
-    def post_files() -> list[DataFrame]:
-        files = stage(shipment.files())
-        return [files, *shipment.post_files(files, out)]
-
-    (files, file_tasks, transfers), bundle_tasks = together(spark, post_files, lambda: shipment.post_bundles(out))
+    file_messages, bundle_tasks = together(spark, lambda: shipment.post_files(out), lambda: shipment.post_bundles(out))
 
     warehouse = Warehouse(out)
 
-    def load_files() -> DataFrame:
-        warehouse.receive_files(file_tasks, transfers)
+    def load_files() -> tuple[DataFrame, DataFrame]:
+        claims = warehouse.receive_files(*file_messages)
         # This zone holds only rewritten files. They have no comments, but a row of theirs can start with "#".
         received = stored_files(warehouse.raw_zone.read(), comments=False)
-        return out.table("lake/variants").replace(typed_variants(received.frame()))
+        return claims, out.table("lake/variants").replace(typed_variants(received.frame()))
 
-    variants, _ = together(spark, load_files, lambda: warehouse.receive_bundles(bundle_tasks))
+    (claims, variants), _ = together(spark, load_files, lambda: warehouse.receive_bundles(bundle_tasks))
 
     stored = maf_objects(warehouse.raw_zone.read()).select(*FILE, "object_key")
-    uploads = files.groupBy(*FILE).agg(
+    # A file's message has the number and the time of its upload.
+    uploads = claims.groupBy("object_key").agg(
         F.count("*").alias("upload_count"),
-        F.min_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("first_upload_id"),
+        F.min_by("source_id", F.struct("received_at", "source_id")).alias("first_upload_id"),
     )
     loaded = variants.groupBy(*FILE).agg(F.count("*").alias("row_count"), sorted_set(TUMOR).alias("tumor_samples"))
     return (
-        stored.join(uploads, FILE)
+        stored.join(uploads, "object_key")
         .join(loaded, FILE, "left")
         .withColumns({"row_count": or_zero("row_count"), "tumor_samples": or_empty("tumor_samples")})
     )

@@ -89,7 +89,7 @@ def upload_outbox(
     The report comes from opening the written messages again.
     """
     shipment = _check(spark, data_dir, settings_dir)
-    return messages.describe_outbox(*shipment.post_files(stage(shipment.files()), Outputs(spark, out_dir)))
+    return messages.describe_outbox(*shipment.post_files(Outputs(spark, out_dir)))
 
 
 @job

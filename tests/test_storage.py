@@ -95,6 +95,19 @@ def test_any_key_can_be_written_listed_and_read_inside_the_folder(spark, odd, tm
     assert_same_rows(tuples(found), [(row.object_key, len(row.content), row.content) for row in odd.raw_objects])
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_folder_of_many_files_is_listed_in_full(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+        monkeypatch.setattr(files, "locate", lambda uri: (store, "zone"))
+    sizes = {f"meta/{number}.json": number % 7 for number in range(9000)}
+    (tmp_path / "zone/meta/unused").mkdir(parents=True)
+    for key, size in sizes.items():
+        (tmp_path / "zone" / key).write_bytes(bytes(size))
+    listed = list_files(spark, str(tmp_path / "zone")).where(F.isnotnull("stored_at"))
+    assert_same_rows(tuples(listed.drop("stored_at")), sizes.items())
+
+
 def test_files_are_written_once_unless_told_to_overwrite(spark, tmp_path):
     def write(content, **options):
         rows = spark.createDataFrame([("a/b.zst", content)], "object_key string, content binary")

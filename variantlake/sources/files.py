@@ -9,12 +9,13 @@ import os
 import shutil
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, repeat
+from itertools import accumulate, batched, repeat
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from variantlake.functions.codecs import with_contents
 from variantlake.sources.filesystem import qualified
@@ -26,6 +27,9 @@ _ESCAPED = "%escaped"
 _MAX_NAME_BYTES = 255
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ENTRIES = pa.schema(
+    {"path": pa.string(), "is_file": pa.bool_(), "stored_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
+)
 
 
 def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
@@ -67,29 +71,22 @@ def read_files(keys: DataFrame, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder: object_key, stored_at, size_bytes. Tasks list one level of folders a pass."""
-    uri = qualified(spark, folder)
-    schema = pa.schema(
-        {"path": pa.string(), "is_file": pa.bool_(), "stored_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
-    )
+    """Every file below a folder: object_key, stored_at, size_bytes. Tasks list one level of folders a pass.
 
-    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = locate(uri)
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                found = system.get_file_info(fs.FileSelector(path))
-                rows = [dict(zip(schema.names, (i.path, i.is_file, i.mtime, i.size))) for i in found]
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    root = locate(uri)[1]
+    A mounted file system needs a call for each file's size and time. There a folder's task only streams
+    the names, and all tasks share those calls. Other stores give these facts with the folder's listing.
+    """
+    uri, cores = qualified(spark, folder), spark.sparkContext.defaultParallelism
+    system, root = locate(uri)
+    is_mounted = system.type_name == "local"
     folders, pending, files = spark.range(1).select(F.lit(root).alias("path")), 1, None
     while pending:
-        level = folders.repartition(min(pending, spark.sparkContext.defaultParallelism)).mapInArrow(
-            list_level, "path string, is_file boolean, stored_at timestamp, size bigint"
-        )
+        level = _look_at(folders.repartition(min(pending, cores)), uri, _names_in if is_mounted else _listing_of)
         level, counts = stage_measuring(level, folders=F.count_if(~F.col("is_file")))
         files = level if files is None else files.union(level)
         folders, pending = level.where(~F.col("is_file")).select("path"), counts["folders"]
+    if is_mounted:
+        files = stage(_look_at(files.where("is_file").repartition(cores, "path"), uri, _facts_of))
 
     path = F.substr("path", F.lit(len(root) + 2))
     unescaped = F.unhex(F.regexp_replace(path, rf"^{_ESCAPED}|/|\.object$", "")).cast("string")
@@ -100,6 +97,35 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _look_at(paths: DataFrame, uri: str, look: Callable[[fs.FileSystem, str], Iterator[tuple]]) -> DataFrame:
+    """The entries that a function finds for each `path`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = locate(uri)
+        entries = (entry for batch in batches for path in batch["path"].to_pylist() for entry in look(system, path))
+        for rows in batched(entries, 8192):
+            yield pa.record_batch(list(zip(*rows)), schema=_ENTRIES)
+
+    return paths.mapInArrow(run, from_arrow_schema(_ENTRIES))
+
+
+def _names_in(_: fs.FileSystem, folder: str) -> Iterator[tuple]:
+    with os.scandir(folder) as found:
+        yield from ((entry.path, not entry.is_dir(), None, None) for entry in found)
+
+
+def _listing_of(system: fs.FileSystem, folder: str) -> Iterator[tuple]:
+    return map(_entry, system.get_file_info(fs.FileSelector(folder)))
+
+
+def _facts_of(system: fs.FileSystem, path: str) -> Iterator[tuple]:
+    yield _entry(system.get_file_info(path))
+
+
+def _entry(info: fs.FileInfo) -> tuple:
+    return info.path, info.is_file, info.mtime, info.size
+
+
 def write_text_file(header: Sequence[str], lines: DataFrame, path: str) -> None:
     """Replace the file at `path` by header lines and then a one-column frame's lines, in any order.
 

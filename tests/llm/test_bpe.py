@@ -13,6 +13,7 @@ import tiktoken
 
 from tests.llm.support import frame, in_any_order, prose, read_rows, tuples, with_clashing_columns
 from variantlake.llm import bpe, corpus, jobs
+from variantlake.llm.word_memory import WordMemory
 
 RANKS_FILE = corpus.tokenizer_path(corpus.BYTE_RANKS_FILE)
 
@@ -56,6 +57,27 @@ def test_every_character_is_split_as_by_tiktoken(vocabulary, expected_ids):
     assert [hex(point) for point, text, own in zip(points, texts, ids) if own != expected_ids(text)] == []
 
 
+def test_no_run_of_characters_is_cut_inside_a_pre_token(vocabulary, expected_ids):
+    texts = [*map("".join, product("lsZé1'.` \n\t\xa0\x1f", repeat=4))]
+    texts += [f"{chr(first)}{chr(second)}" * 2 for first, second in product(range(256), range(128))]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
+@pytest.mark.parametrize("remembered_bytes", [0, 5000, 1 << 20])
+def test_the_ids_do_not_depend_on_what_is_remembered(vocabulary, expected_ids, remembered_bytes):
+    memory = WordMemory(remembered_bytes)
+    for seed in 1, 2, 1, 1, 3:
+        texts = [prose(300, seed), "", "it's  1.5\n"]
+        assert vocabulary.encode(pa.array(texts), memory).to_pylist() == list(map(expected_ids, texts))
+
+
+@pytest.mark.parametrize("pattern", [r"[\s\S]+", r"[\s\S]{1,2}"])
+def test_another_pattern_decides_alone_where_pre_tokens_end(pattern):
+    ranked = [*(bytes([byte]) for byte in range(256)), b"a ", b"a b", b"ab", b"aba"]
+    ranks, texts = {token: rank for rank, token in enumerate(ranked)}, ["a b a", "aba", ""]
+    assert bpe.Vocabulary(ranks, pattern).encode(pa.array(texts)).to_pylist() == [*map(library(ranks, pattern), texts)]
+
+
 def test_a_pre_token_of_megabytes(vocabulary):
     text = prose(400_000, 3).replace(" ", "")
     ids = vocabulary.encode(pa.array([text]))

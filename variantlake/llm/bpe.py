@@ -1,6 +1,6 @@
 """Byte-level BPE by merge ranks, with a queue of rank buckets in place of a search for the best pair.
 
-A task splits its texts into pre-tokens and lays the distinct ones out as one linked list of tokens.
+A task splits its texts into pre-tokens and lays those that are new to it out as one linked list of tokens.
 Every adjacent pair that can merge waits in the bucket of its rank. A hierarchical bitmap finds the
 lowest bucket in use, and all its pairs that still exist are merged at once. The work is about linear
 in the number of bytes, also for a pre-token of megabytes.
@@ -31,9 +31,12 @@ from variantlake.llm.batches import (
     text_slices,
     whole_text,
 )
+from variantlake.llm.word_memory import WordMemory
 
 # The pre-token pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Text that this pattern takes as a single pre-token.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # The letters and digits that were assigned after Unicode 16, the version by which tiktoken splits.
 _NEWER_CODE_POINTS = """
@@ -45,7 +48,8 @@ _NEWER_CODE_POINTS = """
 _NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS) + "]"
 _NEVER_ASSIGNED = "\uffff"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 8 << 20
 
 
 class RankQueue:
@@ -130,11 +134,24 @@ class Vocabulary:
         found = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[found] == pairs, self._merged[found], self.size)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces = [pa.array(own, pa.string()) for own in self._split(texts)]
-        pre_tokens = pa.concat_arrays(pieces).dictionary_encode()
-        ids = _TokenList(self, pre_tokens.dictionary).merge_all()
-        return join_lists(ids.take(pre_tokens.indices), offsets_of([len(piece) for piece in pieces]))
+    def encode(self, texts: pa.Array, memory: WordMemory | None = None) -> pa.ListArray:
+        """The ids of each text. Stretches that repeat, or that the memory knows, are split and merged only once."""
+        offsets, data = bytes_of(texts)
+        is_cut = _sure_cuts(data) if self.pattern == SPLIT_PATTERN else np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = binary_array(cuts, data).view(pa.string()).dictionary_encode()
+        ids = (memory or WordMemory(0)).recall(stretches.dictionary, self._encode_each)
+        return join_lists(ids.take(stretches.indices), cuts.searchsorted(offsets))
+
+    def _encode_each(self, stretches: pa.Array) -> pa.ListArray:
+        is_word = np.asarray(pc.match_substring_regex(stretches, _ONE_WORD)) & (self.pattern == SPLIT_PATTERN)
+        words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+        pieces = pa.array(self._split(stretches.take(others)), pa.list_(pa.string()))
+        pre_tokens = pa.concat_arrays([stretches.take(words), pieces.flatten()]).dictionary_encode()
+        ids = _TokenList(self, pre_tokens.dictionary).merge_all().take(pre_tokens.indices)
+        joined = join_lists(ids, offsets_of(np.concatenate([np.ones_like(words), list_sizes(pieces)])))
+        return joined.take(np.concatenate([words, others]).argsort())
 
     def _split(self, texts: pa.Array) -> Iterator[list[str]]:
         pattern = regex.compile(self.pattern)
@@ -152,6 +169,19 @@ class Vocabulary:
         return binary_array(offsets[offsets_of(list_sizes(ids))], data)
 
 
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 bytes, whether `SPLIT_PATTERN` ends a pre-token there whatever the rest of the text is.
+
+    That is so between an ASCII letter and other ASCII, and between visible ASCII and a blank. No cut
+    follows white space, where the pattern looks ahead, so each side splits as it would in the whole text.
+    """
+    is_ascii, is_letter = data < 128, (data | 32) - np.uint8(ord("a")) < 26
+    is_visible, is_blank = is_ascii & (data > ord(" ")), (data == ord(" ")) | (data == ord("\n"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]) | (is_visible[:-1] & is_blank[1:])
+    return is_cut
+
+
 class _TokenList:
     """Pre-tokens as doubly linked lists. A token lives at its first byte, and all lists end at one spare position."""
 
@@ -255,12 +285,14 @@ def _map_encoded(
     docs: DataFrame, vocabulary: Vocabulary, columns_of: Callable[[pa.ListArray], dict], schema: str
 ) -> DataFrame:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = WordMemory(_REMEMBERED_BYTES)
         for batch in batches:
             doc_ids = batch["doc_id"]
             for texts in text_slices(batch["text"], _SLICE_BYTES):
-                yield pa.record_batch({"doc_id": doc_ids[: len(texts)], **columns_of(vocabulary.encode(texts))})
+                yield pa.record_batch({"doc_id": doc_ids[: len(texts)], **columns_of(vocabulary.encode(texts, memory))})
                 doc_ids = doc_ids[len(texts) :]
         # The worker outlives its task, and would keep Arrow's freed memory from later stages.
+        del memory
         pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

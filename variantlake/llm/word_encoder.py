@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from variantlake.llm.batches import hashes_of, join_lists, list_array, split_words
+from variantlake.llm.batches import join_lists, list_array, split_words
+from variantlake.llm.word_memory import IDS, WordMemory
 
-_IDS = pa.list_(pa.int32())
 _REMEMBERED_BYTES = 80 << 20
 _WORDS_PER_CALL = 256
 # A word that hardly any text has, and that a byte-level vocabulary encodes as one token.
@@ -46,11 +46,11 @@ class WordEncoder:
         self.divider = _ids(self.full, _DIVIDER)
         self.by_word = marks_word_ends and len(self.divider) == 1 and not _ids(self.full, string.whitespace)
         self.bare = _bare(self.full)
-        self.memory = _Memory(remembered_bytes)
+        self.memory = WordMemory(remembered_bytes)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self.by_word:
-            return pa.concat_arrays([pa.array([_ids(self.full, text.as_py())], _IDS) for text in texts])
+            return pa.concat_arrays([pa.array([_ids(self.full, text.as_py())], IDS) for text in texts])
         offsets, words = split_words(texts.cast(pa.string()))
         return join_lists(self._encode_words(words.dictionary).take(words.indices), offsets)
 
@@ -80,7 +80,7 @@ class WordEncoder:
         ids = np.array(ids, np.int32)
         ends = np.flatnonzero(ids == self.divider[0])
         if len(ends) != len(words):
-            return pa.array([_ids(tokenizer, word) for word in words.to_pylist()], _IDS)
+            return pa.array([_ids(tokenizer, word) for word in words.to_pylist()], IDS)
         return list_array(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
 
@@ -96,33 +96,3 @@ def _bare(full: Tokenizer) -> Tokenizer | None:
     trial = " ".join([_DIVIDER, _LETTERS + _SIGNS, *(letter + sign for letter in _LETTERS for sign in _SIGNS)])
     adds_plain = any(set(token.content) <= set(_LETTERS + _SIGNS) for token in full.get_added_tokens_decoder().values())
     return bare if not adds_plain and _ids(bare, trial.lower()) == _ids(full, trial) else None
-
-
-class _Memory:
-    """The ids of words, found by hash and confirmed by spelling. When it is full, it starts afresh."""
-
-    def __init__(self, max_bytes: int):
-        self.max_bytes = max_bytes
-        self._forget()
-
-    def _forget(self) -> None:
-        # The empty word stands last in the order of hashes, so that every search ends on an entry.
-        self.words, self.ids = pa.array([""]), pa.array([[]], _IDS)
-        self.hashes, self.places = np.array([np.iinfo(np.uint32).max], np.uint32), np.zeros(1, np.int32)
-
-    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-        """The ids of distinct words. Those that aren't known yet are encoded and learnt."""
-        if self.words.nbytes + self.ids.nbytes > self.max_bytes:
-            self._forget()
-        hashes = hashes_of(words).astype(np.uint32)
-        order = hashes.argsort()
-        slots = np.empty_like(order)
-        slots[order] = self.hashes.searchsorted(hashes[order])
-        places = self.places[slots]
-        new = order[np.asarray(pc.not_equal(self.words.take(places), words))[order]]
-        places[new] = len(self.words) + np.arange(len(new))
-        self.ids = pa.concat_arrays([self.ids, encode(words.take(new))])
-        self.words = pa.concat_arrays([self.words, words.take(new)])
-        self.hashes = np.insert(self.hashes, slots[new], hashes[new])
-        self.places = np.insert(self.places, slots[new], places[new])
-        return self.ids.take(places)

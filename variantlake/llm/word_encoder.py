@@ -7,7 +7,6 @@ of its words in a row, so each distinct word needs the library only once.
 import os
 import string
 from array import array
-from collections.abc import Callable
 from functools import partial
 from itertools import batched
 

@@ -1,8 +1,13 @@
+import random
+from collections import Counter
+from itertools import combinations
 from urllib.parse import urlsplit
 
+import pytest
+
 from tests.llm.support import frame, in_any_order, prose, read_rows, tuples, with_clashing_columns, words
 from variantlake.llm import jobs
-from variantlake.llm.urls import judge_urls, mine_rules
+from variantlake.llm.urls import Mining, judge_urls, mine_rules
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
 
@@ -64,7 +69,47 @@ def test_without_labels_other_spellings_are_blocked_but_other_sites_are_not(spar
 
 def test_many_urls_with_the_same_hundreds_of_tokens(spark):
     rows = [(f"http://x.test/{'/'.join(words(300, 1))}/{number}", True) for number in range(20)]
-    assert mine_rules(frame(spark, rows, LABELLED)).count() == 10
+    tokens = {"host:x", "host:test", *(f"path:{word}" for word in words(300, 1))}
+    expected = [([token], 1.0, 1.0, token) for token in tokens]
+    assert tuples(mine_rules(frame(spark, rows, LABELLED))) == in_any_order(expected)
+
+
+def test_a_long_query_does_not_hide_the_host_and_the_path(spark):
+    urls = [f"http://x.example.com/en/{number}?a=1&b=2&c=3&d=4&e=5" for number in range(20)]
+    urls += [f"http://x.example.{place}/{number}" for place in ("com/de", "org/en") for number in range(20)]
+    judged = judge_urls(frame(spark, enumerate(["http://x.example.com:80/en/1", *urls]), PAGES), jobs.URL_RULES)
+    decision = judged.where("page_id = 0").select("verdict", "mined_rule", "confidence")
+    assert tuples(decision) == [("block", "host:com path:en", 20 / 21)]
+
+
+def test_tokens_that_always_occur_together_each_get_their_rules(spark):
+    left, right = ([f"{side}{number}" for number in range(30)] for side in "lr")
+    shapes = [(left + right, True), (left, False), (right, False)]
+    rows = [(f"http://x.test/{'/'.join(own)}#{number}", blocked) for own, blocked in shapes for number in range(5)]
+    expected = [([f"path:{one}", f"path:{other}"], 1.0, 1 / 3, f"path:{one}") for one in left for other in right]
+    assert tuples(mine_rules(frame(spark, rows, LABELLED))) == in_any_order(expected)
+
+
+@pytest.mark.parametrize("options", [{}, {"fp_growth_items": 13}], ids=["by level", "by FP-growth"])
+def test_rules_of_long_urls_equal_brute_force(spark, options):
+    chance, rows, seen, blocked = random.Random(0), [], Counter(), Counter()
+    for number in range(120):
+        own = sorted(chance.sample("abcdefghijklm", chance.randint(3, 12)))
+        is_blocked = chance.random() < (0.85 if {"a", "b"} <= set(own) else 0.4)
+        rows.append((f"http://x.test/{'/'.join(own)}#{number}", is_blocked))
+        parts = [frozenset(part) for size in range(len(own)) for part in combinations(own, size + 1)]
+        seen.update(parts)
+        blocked.update(parts * is_blocked)
+    shortest = []
+    for part in sorted(blocked, key=len):
+        if blocked[part] >= 3 and blocked[part] / seen[part] >= 0.9 and not any(rule < part for rule in shortest):
+            shortest.append(part)
+    expected = [
+        ([f"path:{name}" for name in sorted(rule)], blocked[rule] / seen[rule], blocked[rule] / len(rows))
+        for rule in shortest
+    ]
+    assert len(set(map(len, shortest))) >= 3
+    assert tuples(mine_rules(frame(spark, rows, LABELLED), Mining(**options)).drop("key")) == in_any_order(expected)
 
 
 def test_no_pages_and_no_rules(spark):

@@ -3,6 +3,7 @@
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -31,15 +32,16 @@ class Mining:
     """Which token combinations become blocking rules.
 
     A combination must occur in blocked URLs that make up `min_support` of the labelled ones, and in
-    `min_count` at least, and `min_confidence` of the URLs with it must be blocked. FP-growth lists every
-    subset of a frequent combination, so a labelled URL enters with its `tokens_per_url` most telling
-    tokens. Rules are matched against all tokens of a URL.
+    `min_count` at least, and `min_confidence` of the URLs with it must be blocked. All tokens of a URL count.
+
+    FP-growth lists every subset of a frequent combination. Where one could have more than
+    `fp_growth_items` items, the same rules are found level by level instead.
     """
 
     min_support: float = 0.01
     min_count: int = 3
     min_confidence: float = 0.9
-    tokens_per_url: int = 10
+    fp_growth_items: int = 10
 
 
 def judge_urls(
@@ -83,8 +85,9 @@ def judge_urls(
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """The shortest token combinations that predict `blocked` among labelled URLs (url, blocked).
 
-    Returns tokens, confidence, support and `key`, the rarest of the tokens. Rows with a null are left
-    out, and a repeated row counts once. Without enough blocked URLs there are no rules.
+    Returns tokens, confidence, support and `key`, the rarest of the tokens, for every rule that contains
+    no other. Rows with a null are left out, and a repeated row counts once. Without enough blocked URLs
+    there are no rules.
     """
     examples = _parsed(labelled.select("url", "blocked").dropna().distinct())
     examples, counts = stage_measuring(
@@ -97,27 +100,96 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         return empty_frame(labelled.sparkSession, _MINED_SCHEMA)
 
     postings = examples.select("example", "blocked", F.explode_outer("own").alias("token"))
-    tokens = postings.groupBy("token").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"))
-    tokens = stage_lookup(tokens.where(F.col("blocked_urls") >= min_count), row_bytes=F.octet_length("token") + 64)
-    telling = F.when(F.isnotnull("urls"), F.struct(F.col("blocked_urls") / F.col("urls"), "token"))
-    items = F.slice(F.sort_array(F.collect_list(telling), asc=False), 1, mining.tokens_per_url)["token"]
-    items = F.when(F.col("blocked"), F.array_append(items, _BLOCKED)).otherwise(items)
-    baskets = stage(postings.join(tokens, "token", "left").groupBy("example", "blocked").agg(items.alias("items")))
-
-    miner = FPGrowth(minSupport=(min_count - 1e-6) / counts["all"], minConfidence=mining.min_confidence)
-    found = miner.fit(baskets).associationRules.where(F.col("consequent")[0] == _BLOCKED)
-    found = stage(found.select(F.sort_array("antecedent").alias("tokens"), "confidence", "support"))
-
-    parts = found.withColumn("token", F.explode("tokens"))
-    shorter = found.select(F.col("tokens").alias("shorter"))
-    return (
-        parts.join(shorter, F.array_remove("tokens", F.col("token")) == F.col("shorter"), "left")
-        .join(tokens, "token")
-        .groupBy("tokens", "confidence", "support")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("key"), F.count("shorter").alias("shorter_rules"))
-        .where(F.col("shorter_rules") == 0)
-        .drop("shorter_rules")
+    tokens = postings.groupBy("token").agg(
+        F.count("*").alias("urls"),
+        F.count_if("blocked").alias("blocked_urls"),
+        F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "example")) for seed in (0, 1))).alias("fingerprint"),
+    )
+    tokens = stage(tokens.where(F.col("blocked_urls") >= min_count))
+    is_rule = _confidence() >= mining.min_confidence
+    singles = tokens.where(is_rule).select(
+        F.array("token").alias("tokens"), *_measures(counts["all"]), F.col("token").alias("key")
+    )
+
+    # A longer rule has no token that is a rule by itself or occurs everywhere, and at most one of
+    # those that occur in the same URLs. These are mined as one item, named after the first.
+    members = tokens.where(~is_rule & (F.col("urls") < counts["all"]))
+    items = members.groupBy("fingerprint").agg(F.min("token").alias("item"))
+    members = members.join(items, "fingerprint").select("token", "item", "urls")
+    members = stage_lookup(members, row_bytes=F.octet_length(F.concat("token", "item")) + 64)
+    baskets = postings.join(members, "token", "left").groupBy("example", "blocked")
+    baskets, sizes = stage_measuring(
+        baskets.agg(F.sort_array(F.collect_set("item")).alias("items")),
+        long=F.count_if(F.size("items") > mining.fp_growth_items),
     )
+    mine = _mine_by_fp_growth if sizes["long"] < min_count else _mine_by_level
+    return singles.unionByName(_spelled_out(mine(baskets, counts["all"], min_count, mining.min_confidence), members))
+
+
+def _confidence() -> Column:
+    return F.col("blocked_urls") / F.col("urls")
+
+
+def _measures(n_urls: int) -> tuple[Column, Column]:
+    return _confidence().alias("confidence"), (F.col("blocked_urls") / n_urls).alias("support")
+
+
+def _mine_by_fp_growth(baskets: DataFrame, n_urls: int, min_count: float, min_confidence: float) -> DataFrame:
+    """The rules (items, confidence, support) that contain no other. No item may be a rule by itself."""
+    items = F.when(F.col("blocked"), F.array_append("items", _BLOCKED)).otherwise(F.col("items"))
+    miner = FPGrowth(minSupport=(min_count - 1e-6) / n_urls, minConfidence=min_confidence)
+    found = miner.fit(baskets.select(items.alias("items"))).associationRules.where(F.col("consequent")[0] == _BLOCKED)
+    found = stage(found.select(F.sort_array("antecedent").alias("items"), "confidence", "support"))
+
+    parts = found.withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(2, F.size("items")).cast("long") - 2)))
+    parts = parts.withColumn("part", F.filter("items", lambda _, at: F.getbit("mask", at) == 1))
+    longer = parts.join(found.select(F.col("items").alias("part")), "part", "left_semi")
+    return found.join(longer.select("items"), "items", "left_anti")
+
+
+def _mine_by_level(baskets: DataFrame, n_urls: int, min_count: float, min_confidence: float) -> DataFrame:
+    """The same rules from baskets of any length. Each pass adds an item to the combinations that may still grow.
+
+    One may grow if it is frequent, is no rule yet, and lies in a basket that is blocked often enough.
+    Each of its items must also shut out an allowed URL, or else any rule would hold without that item.
+    """
+    baskets = baskets.groupBy(F.col("items").alias("rest"))
+    baskets = stage(baskets.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls")))
+    places = baskets.withColumn("items", F.array().cast("array<string>"))
+    rules = empty_frame(baskets.sparkSession, "items array<string>, confidence double, support double")
+    allowed, is_rule = F.col("urls") - F.col("blocked_urls"), _confidence() >= min_confidence
+    may_grow, growing = ~is_rule & F.col("is_promising"), None
+    for length in count(1):
+        places = places.select("*", F.posexplode("rest").alias("at", "item")).select(
+            F.array_append("items", F.col("item")).alias("items"), "rest", "at", "urls", "blocked_urls"
+        )
+        totals = (F.sum(name).alias(name) for name in ("urls", "blocked_urls"))
+        level = places.groupBy("items").agg(F.bool_or(is_rule).alias("is_promising"), *totals)
+        level = level.where(F.col("blocked_urls") >= min_count)
+        if growing is not None:
+            shorter = growing.select(F.col("items").alias("part"), allowed.alias("allowed_by_part"))
+            parts = level.withColumn("item", F.explode("items"))
+            parts = parts.withColumn("part", F.array_remove("items", F.col("item"))).join(shorter, "part")
+            needed = parts.where(allowed < F.col("allowed_by_part")).groupBy(*level.columns).count()
+            level = needed.where(F.col("count") == length).drop("count")
+        level = stage(level)
+        rules = rules.union(level.where(is_rule).select("items", *_measures(n_urls)))
+        if level.where(may_grow).isEmpty():
+            return rules
+        growing = stage_lookup(level.where(may_grow), row_bytes=F.octet_length(F.concat_ws("", "items")) + 64 * length)
+        places = places.join(growing, "items", "left_semi")
+        places = places.withColumn("rest", F.slice("rest", F.col("at") + 2, F.size("rest"))).drop("at")
+
+
+def _spelled_out(rules: DataFrame, members: DataFrame) -> DataFrame:
+    """A rule for each way to choose one token of every item."""
+    rules = stage(rules).withColumn("chosen", F.array().cast("array<struct<urls: bigint, token: string>>"))
+    for at in range(rules.agg(F.max(F.size("items"))).first()[0] or 0):
+        longer = F.when(F.isnotnull("token"), F.array_append("chosen", F.struct("urls", "token")))
+        choices = rules.join(members, F.get("items", at) == F.col("item"), "left")
+        rules = choices.withColumn("chosen", F.coalesce(longer, "chosen")).select(*rules.columns)
+    tokens, key = F.sort_array("chosen.token"), F.array_min("chosen")["token"]
+    return rules.select(tokens.alias("tokens"), "confidence", "support", key.alias("key"))
 
 
 def _parsed(pages: DataFrame) -> DataFrame:

@@ -62,6 +62,14 @@ def test_the_end_of_a_long_text_counts(quality_model):
     assert spoilt < plain
 
 
+def test_a_flaw_at_the_end_of_long_training_texts_is_learned(spark):
+    # The flaw is made up for the test.
+    texts = [prose(800, seed) + " ab### cd### ef###" * (seed % 2) for seed in range(30)]
+    labels = frame(spark, [(seed, 1 - seed % 2) for seed in range(20)], LABELS)
+    unseen = fit_quality(frame(spark, enumerate(texts)), labels).probabilities(pa.array(texts[20:]))
+    assert min(unseen[::2]) >= 0.3 > max(unseen[1::2])
+
+
 def test_a_score_does_not_depend_on_the_neighbouring_texts(quality_model, toxicity_model):
     texts = ["ab ab ab", "ab ab ab ab", "i d", "i o t", "", junk(3), insulting(3), prose(700, 3)]
     for model in quality_model, toxicity_model:

@@ -8,6 +8,7 @@ rejected for being short or in a language that the sample lacks.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.text import ColumnOrName
-from variantlake.llm.batches import bytes_of, list_sizes, offsets_of, ranges
+from variantlake.llm.batches import bytes_of, offsets_of, ranges
 from variantlake.llm.training import Adam, labelled_sample, score_column, sigmoid
 
 CHUNK, STRIDE = 256, 224
@@ -35,10 +36,9 @@ _IN_CLASS = np.array([[chr(byte) in members for members in _BYTE_CLASSES] for by
 
 @dataclass(frozen=True)
 class Training:
-    """The network is fitted on `max_rows` labelled documents at most, each by `max_chunks` evenly spaced chunks."""
+    """The network is fitted on `max_rows` labelled documents at most, and on every byte of each."""
 
     max_rows: int = 8000
-    max_chunks: int = 8
     steps: int = 400
     batch_rows: int = 48
     rate: float = 0.03
@@ -66,18 +66,19 @@ class QualityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         offsets, data = bytes_of(texts)
-        counts = 1 + np.maximum(0, -((CHUNK - np.diff(offsets)) // STRIDE))
-        starts = np.repeat(offsets[:-1], counts) + STRIDE * ranges(np.zeros_like(counts), counts)
-        sizes = np.repeat(offsets[1:], counts) - starts
+        counts, starts, sizes = _chunks(offsets)
         data, tables = _padded(data), self._tables()
-        parts = (slice(at, at + _CHUNKS_AT_ONCE) for at in range(0, len(starts), _CHUNKS_AT_ONCE))
-        peaks = [_convolve(tables, _symbols(data, starts[part], sizes[part])).max(axis=0) for part in parts]
+        peaks = [_convolve(tables, _symbols(data, starts[part], sizes[part])).max(axis=0) for part in _parts(starts)]
         return self._output(np.concatenate(peaks), counts)[-1]
 
     def gradients(self, symbols: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradients of the mean log loss of documents that have `counts` chunks each."""
-        responses = _convolve(self._tables(), symbols)
-        peaks = responses.max(axis=0)
+        tables, shape = self._tables(), (len(symbols), FILTERS)
+        peaks, best = np.empty(shape, np.float32), np.empty(shape, np.intp)
+        for part in _parts(symbols):
+            responses = _convolve(tables, symbols[part])
+            peaks[part] = responses.max(axis=0)
+            best[part] = (responses == peaks[part]).argmax(axis=0)
         pooled, features, probabilities = self._output(peaks, counts)
         error = (probabilities - labels) / len(labels)
 
@@ -88,7 +89,7 @@ class QualityModel:
         blame = error[owner, None] * (by_mean / counts[owner, None] + by_max * is_top / ties) * (pooled > 0)
 
         # Max-pooling passes the gradient only to the bytes under each filter's best position.
-        best, chunk = (responses == peaks).argmax(axis=0), np.arange(len(symbols))[:, None]
+        chunk = np.arange(len(symbols))[:, None]
         under_taps = (symbols[chunk, best + tap].astype(int) for tap in range(WIDTH))
         cells = [(symbol * FILTERS + np.arange(FILTERS)).ravel() for symbol in under_taps]
         by_symbol = np.stack([np.bincount(tap, blame.ravel(), (_PADDING + 1) * FILTERS) for tap in cells])
@@ -115,6 +116,17 @@ class QualityModel:
         return pooled, features, sigmoid((features * self.weights["output"]).sum(axis=1) + self.weights["output_bias"])
 
 
+def _chunks(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many chunks cover each text, where each chunk starts, and the bytes from there to the end of its text."""
+    counts = 1 + np.maximum(0, -((CHUNK - np.diff(offsets)) // STRIDE))
+    starts = np.repeat(offsets[:-1], counts) + STRIDE * ranges(np.zeros_like(counts), counts)
+    return counts, starts, np.repeat(offsets[1:], counts) - starts
+
+
+def _parts(chunks: np.ndarray) -> Iterator[slice]:
+    return (slice(at, at + _CHUNKS_AT_ONCE) for at in range(0, len(chunks), _CHUNKS_AT_ONCE))
+
+
 def _padded(data: np.ndarray) -> np.ndarray:
     return np.concatenate([data, np.zeros(CHUNK + 8, np.uint8)])
 
@@ -150,34 +162,24 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
     label teaches nothing, a repeated id counts once, and other columns are ignored. Without any labelled
     document the model accepts every text.
     """
-    sample = _sample_chunks(labelled_sample(docs, labels, training.max_rows), training.max_chunks)
+    sample = labelled_sample(docs, labels, training.max_rows)
+    sample = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     sample, model = sample.toArrow().sort_by("doc_id"), QualityModel(training.seed)
     if not sample.num_rows:
         return model
-    chunks, targets = sample["chunks"].combine_chunks(), sample["label"].to_numpy()
-    counts, (offsets, data) = list_sizes(chunks), bytes_of(chunks.flatten())
-    firsts, sizes, data = offsets_of(counts), np.diff(offsets), _padded(data)
+    offsets, data = bytes_of(sample["text"].cast(pa.large_binary()).combine_chunks())
+    counts, starts, sizes = _chunks(offsets)
+    firsts, targets, data = offsets_of(counts), sample["label"].to_numpy(), _padded(data)
 
     random, optimiser = np.random.default_rng(training.seed), Adam(model.weights)
     for step in range(training.steps):
         rows = random.choice(len(counts), min(training.batch_rows, len(counts)), replace=False)
         picked = ranges(firsts[rows], counts[rows])
-        gradients = model.gradients(_symbols(data, offsets[picked], sizes[picked]), counts[rows], targets[rows])
+        symbols = [_symbols(data, starts[picked[part]], sizes[picked[part]]) for part in _parts(picked)]
+        gradients = model.gradients(np.concatenate(symbols), counts[rows], targets[rows])
         rate = training.rate * (1 - step / training.steps)
         optimiser.step(gradients, rate)
         # Weight decay keeps filters from memorising the spelling of single documents.
         model.weights["byte_filters"] *= 1 - training.decay * rate
         np.minimum(model.weights["output"], -_LEAST_EFFECT, out=model.weights["output"])
     return model
-
-
-def _sample_chunks(sample: DataFrame, max_chunks: int) -> DataFrame:
-    sample = sample.select("doc_id", "label", F.col("text").cast("binary").alias("bytes"))
-    count = 1 + F.greatest(F.lit(0), F.ceil((F.length("bytes") - CHUNK) / STRIDE))
-    taken = F.least(count, F.lit(max_chunks))
-
-    def chunk(number: Column) -> Column:
-        return F.substring("bytes", (F.floor((number + 0.5) * count / taken) * STRIDE + 1).cast("int"), F.lit(CHUNK))
-
-    chunks = F.transform(F.sequence(F.lit(0), taken - 1), chunk)
-    return sample.withColumn("chunks", chunks).groupBy("doc_id", "label").agg(F.min("chunks").alias("chunks"))

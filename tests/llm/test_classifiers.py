@@ -99,6 +99,16 @@ def test_gradients_equal_finite_differences():
         ("Bada L0$ER, kemi", "bada loser, kemi"),
         ("bada s t u p i d kemi", "bada stupid kemi"),
         ("m.o.r.o.n!", "moron!"),
+        ("bada id iot kemi", "bada idiot kemi"),
+        ("stu pid mor on", "stupid moron"),
+        ("st up id, s tupid, stupi d", "stupid, stupid, stupid"),
+        ("1d 10t", "idiot"),
+        ("bada i. d. i. o. t. kemi", "bada idiot. kemi"),
+        ("l  o  s  e  r", "loser"),
+        ("m - o - r - o - n id--iot", "moron idiot"),
+        ("i\td\u00a0i  o   t", "idiot"),
+        ("s t u p i d  i d i o t", "stupid  idiot"),
+        ("bada  kemi... a loser - sotu", "bada  kemi... a loser - sotu"),
         ("looooserrrr", "loser"),
         ("5-t-u-p-1-d mor000n", "stupid moron"),
         ("sttupid iiddiioott", "stupid idiot"),
@@ -121,6 +131,7 @@ def test_toxicity_of_disguised_and_odd_texts(spark, toxicity_model):
     clean = [None, "", prose(60, 1000), prose(200_000, 1), "a1" * 20_000, "z" * 50_000, "東京 🙂"]
     toxic = [insulting(1000), f"{prose(30, 1)} 1d!0t {prose(30, 2)} L O S E R", f"{prose(30, 1)} stuuupid m*o*r*o*n"]
     toxic.append(f"{prose(3000, 3)} {' '.join(INSULTS * 5)}")
+    toxic += [f"{prose(30, 1)} id iot {prose(30, 2)} stu pid", f"{prose(30, 1)} i. d. i. o. t bada l  o  s  e  r"]
     found = scores(spark, toxicity_model, clean + toxic)
     assert found[0] == found[1] and max(found[: len(clean)]) < 0.3 <= min(found[len(clean) :])
 

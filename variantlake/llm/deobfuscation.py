@@ -5,10 +5,12 @@ possible origins, each at a cost, and these form a lattice. The Viterbi algorith
 is cheapest together with a character language model, which is counted over the whole corpus.
 """
 
+import re
 import string
 import unicodedata
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
+from statistics import multimode
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from variantlake.functions.text import ColumnOrName
-from variantlake.llm.batches import offsets_of, text_slices, whole_text
+from variantlake.llm.batches import offsets_of, ranges, text_slices, whole_text
 
 # The letters that a digit or sign can stand for in leetspeak.
 LOOKALIKES = {
@@ -49,6 +51,9 @@ MASK = "*"
 _READ_AS_LETTER, _READ_AS_ITSELF, _DROP_GAP, _KEEP_GAP, _KEEP_REPEAT = 0.5, 7.0, 0.0, 5.0, 0.5
 # Double letters and single signs within a word also occur in plain text, so it costs to undo them.
 _DROP_DOUBLE, _DROP_LONE_SIGN = 6.0, 3.0
+# So it does to join fragments. This exceeds a symbol's cost in a flat model, which therefore joins nothing.
+_JOIN_FRAGMENTS = 4.0
+_GAP = re.compile(rf"[\s{re.escape(SEPARATORS)}]+")
 
 # The model's symbols: the word boundary, a-z without accents, and five classes for all other letters.
 _ORDER, _BITS = 4, 5
@@ -64,7 +69,7 @@ Arc = tuple[str, float]
 
 
 class Alphabet:
-    """For each code point, its kind and its symbol in the language model."""
+    """For each code point, its kind, its symbol in the language model, and that of the letter it passes for."""
 
     def __init__(self):
         self.kinds = np.full(_LAST_POINT + 1, _OTHER, np.uint8)
@@ -82,6 +87,9 @@ class Alphabet:
         self.kinds[code_points("".join(TWINS))] = _TWIN
         self.kinds[code_points("".join(LOOKALIKES))] = _LOOKALIKE
         self.kinds[code_points(SEPARATORS)] = _SEPARATOR
+        self.passes_for = self.symbols.copy()
+        for character, letters in (LOOKALIKES | TWINS).items():
+            self.passes_for[ord(character)] = self.symbols[ord(letters[0])]
 
     def letters_only(self, text: str) -> str:
         """The text with a space in place of everything but letters."""
@@ -128,7 +136,7 @@ class Deobfuscator:
         return [joined[start : stop - 1] for start, stop in pairwise(edges.tolist())]
 
     def _suspicious_spans(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The stretches between white space that show a sign of disguise. Elsewhere the lattice has one path."""
+        """The stretches between white space that show a sign of disguise. Elsewhere the text stays as it is."""
         kinds = self.alphabet.kinds.take(points, mode="clip")
         is_letter, is_lookalike, is_border = kinds <= _STYLED, kinds == _LOOKALIKE, kinds == _SPACE
         is_doubled = np.append(points[:-1] == points[1:], False)
@@ -148,19 +156,54 @@ class Deobfuscator:
         breaks = np.flatnonzero(kinds == _SEPARATOR)
         breaks = breaks[is_letter[breaks - 1] & is_letter[breaks + 1]]
 
-        spells, is_gap = is_letter | is_lookalike, (kinds == _SEPARATOR) | (points == ord(" "))
+        spells, is_gap = is_letter | is_lookalike, (kinds == _SEPARATOR) | is_border & (points != ord("\n"))
         spells[signs[(points[signs] == ord("!")) & ~is_gap[signs - 1]]] = False
-        singles = 1 + np.flatnonzero(spells[1:-1] & ~spells[:-2] & ~spells[2:])
-        spaced = singles[:-2][singles[2:] - singles[:-2] == 4]
-        spaced = spaced[is_gap[spaced + 1] & is_gap[spaced + 3]]
-        spaced = spaced[is_letter[spaced] | is_letter[spaced + 2] | is_letter[spaced + 4]]
-        is_border[spaced + 1] = is_border[spaced + 3] = False
-
-        borders = np.flatnonzero(is_border)
-        hints = np.concatenate([repeats, in_words, foreign, breaks, spaced, np.flatnonzero(kinds == _STYLED)])
+        starts, stops = 1 + np.flatnonzero(is_gap[:-1] != is_gap[1:]).reshape(-1, 2).T
+        parts_singles = spells[starts - 1] & ~spells[starts - 2] & spells[stops] & ~spells[stops + 1]
+        spaced = np.flatnonzero(parts_singles[:-1] & parts_singles[1:] & (starts[1:] == stops[:-1] + 1))
+        spaced = spaced[is_letter[starts[spaced] - 1] | is_letter[stops[spaced]] | is_letter[stops[spaced + 1]]]
+
+        symbols = self.alphabet.symbols.take(points, mode="clip")
+        sign_runs = np.cumsum(~is_lookalike[signs - 1])
+        disguised = np.concatenate([signs[np.isin(sign_runs, sign_runs[signs.searchsorted(in_words)])], foreign])
+        symbols[disguised] = self.alphabet.passes_for.take(points[disguised], mode="clip")
+        is_open = self._may_join(symbols[~is_gap], stops - np.cumsum(stops - starts))
+        is_open[spaced] = is_open[spaced + 1] = True
+        is_border[ranges(starts[is_open], (stops - starts)[is_open])] = False
+
+        borders, styled = np.flatnonzero(is_border), np.flatnonzero(kinds == _STYLED)
+        hints = np.concatenate([repeats, in_words, foreign, breaks, starts[is_open], styled])
         ends = np.unique(borders.searchsorted(hints))
         return borders[ends - 1] + 1, borders[ends]
 
+    def _may_join(self, symbols: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """Which gaps it pays to close, with those nearby open or closed. `gaps` are the positions that follow them."""
+        follows_gap = np.zeros(len(symbols), bool)
+        follows_gap[gaps] = True
+        # The model can't tell other letters apart, so it judges only gaps between a-z.
+        is_known = (symbols > 0) & (symbols <= len(_A_TO_Z))
+        is_judged, pays = is_known[gaps - 1] & is_known[gaps], np.zeros(len(gaps), bool)
+        lefts, rights = (
+            [*((size, follows_gap[gaps + side * size]) for size in range(1, _ORDER - 1)), (_ORDER - 1, is_judged)]
+            for side in (-1, 1)
+        )
+        for (before, may_start), (after, may_stop) in product(lefts, rights):
+            own = np.flatnonzero(is_judged & may_start & may_stop)
+            at, boundary = gaps[own], np.zeros(len(own), np.int32)
+            _, states = self._walk(boundary, [symbols[at - back] for back in range(before, 0, -1)])
+            ahead = [*(symbols[at + step] for step in range(after)), boundary][: _ORDER - 1]
+            pays[own] |= self._walk(states, [boundary, *ahead])[0] - self._walk(states, ahead)[0] > _JOIN_FRAGMENTS
+        return pays
+
+    def _walk(self, states: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """What the language model charges for a symbol per step from each state, and the states after that."""
+        costs = np.zeros(len(states), np.float32)
+        for symbols in steps:
+            grams = states << _BITS | symbols
+            costs += self.costs.take(grams) * (grams != 0)
+            states = (grams & _CONTEXTS - 1) * (symbols != 0)
+        return costs, states
+
     def _costs_at(self, points: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """What the language model charges for the letters at these positions."""
         backs = np.arange(_ORDER)
@@ -180,12 +223,25 @@ class Deobfuscator:
             elif options[-1][0].isalpha():
                 options = [*options, ("", _DROP_DOUBLE)]
             arcs += [options] * (length - 1)
+
+        # A gap stays or goes as a whole. Single letters are taken to spell a word across gaps of their usual width.
+        gaps = [gap.span() for gap in _GAP.finditer(span) if gap.start() and gap.end() <= last]
+        widths = {
+            start: stop - start
+            for start, stop in gaps
+            if not (span[start - 2 : start - 1].isalnum() or span[stop + 1 : stop + 2].isalnum())
+        }
+        usual = min(multimode(widths.values())) if widths else 0
+        for start, stop in gaps:
+            if stop - start > 1 or span[start].isspace():
+                keep, drop = (_KEEP_GAP, _DROP_GAP) if widths.get(start) == usual else (0.0, _JOIN_FRAGMENTS)
+                arcs[start:stop] = [[(span[start:stop], keep), ("", drop)], *[[("", 0.0)]] * (stop - start - 1)]
         return arcs
 
     def _origins(self, span: str, at: int) -> list[Arc]:
         character, point = span[at], min(ord(span[at]), _LAST_POINT)
         kind = self.alphabet.kinds.data[point]
-        if kind in (_LETTER, _OTHER):
+        if kind in (_LETTER, _SPACE, _OTHER):
             return [(character, 0.0)]
         if kind == _LOOKALIKE:
             return [(character, _READ_AS_ITSELF), *((letter, _READ_AS_LETTER) for letter in LOOKALIKES[character])]
@@ -199,7 +255,7 @@ class Deobfuscator:
             return [(character, _READ_AS_ITSELF), (TWINS[character], _READ_AS_LETTER)]
         if kind == _TWIN or not at:
             return [(character, 0.0)]
-        if character == " " or character in nearby:
+        if character in nearby:
             return [(character, _KEEP_GAP), ("", _DROP_GAP)]
         if character == MASK:
             hidden = [(letter, _READ_AS_LETTER) for letter in string.ascii_lowercase]
@@ -213,7 +269,7 @@ class Deobfuscator:
         for options in self.lattice(span):
             reached = {}
             for reading, channel_cost in options:
-                symbol = symbols[min(ord(reading), _LAST_POINT)] if reading else None
+                symbol = symbols[min(ord(reading[0]), _LAST_POINT)] if reading else None
                 for state, (cost, path) in best.items():
                     cost += channel_cost
                     if symbol is not None and (gram := state << _BITS | symbol):

@@ -1,5 +1,6 @@
 import zlib
 from collections import defaultdict
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
@@ -58,3 +59,10 @@ def test_the_job_writes_what_it_reports(spark, sample_dir, tmp_path):
     files = sorted(tmp_path.glob("out/shard=7/*.parquet"))
     written = [text for path in files for text in pq.read_table(path)["text"].to_pylist()]
     assert written == [texts[row.doc_id] for row in sorted(report, key=lambda row: row.slot) if row.shard == 7]
+
+
+def test_without_a_folder_the_job_still_reports_from_written_shards(spark, sample_dir):
+    paths = [urlparse(uri).path for uri in jobs.shard_documents(spark, sample_dir).inputFiles()]
+    assert {path.split("/")[-2] for path in paths} == {f"shard={number}" for number in range(24)}
+    written = [(row["doc_id"], row["text"]) for path in paths for row in pq.read_table(path).to_pylist()]
+    assert sorted(written) == sorted(read_rows(sample_dir, "documents", "doc_id", "text"))

@@ -127,19 +127,18 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 @job
 def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 24, out_dir: str | None = None) -> DataFrame:
-    """Deal the documents into shards of nearly equal bytes, and write these if given a folder.
+    """Deal the documents into shards of nearly equal bytes, write these, and read them back.
 
     Returns doc_id, size, text_crc32, shard and slot. `law` names what is balanced, bytes. `grown_shard`
     is null, since such a layout promises nothing about where a document goes when a shard is added.
     """
-    docs = _start(spark, data_dir, "documents")
-    docs = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    docs, folder = _start(spark, data_dir, "documents"), out_dir or new_folder(spark, "shards")
     assigned = assign_shards(docs, n_shards)
-    if out_dir:
-        write_shards(assigned, out_dir)
-        assigned = spark.read.schema(assigned.schema).parquet(out_dir)
+    write_shards(assigned, folder)
+    stored = spark.read.schema(assigned.schema).parquet(folder)
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     grown = F.lit(None).cast("int").alias("grown_shard")
-    return assigned.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", grown)
+    return stored.select("doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", grown)
 
 
 @job

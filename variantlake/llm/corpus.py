@@ -1,7 +1,7 @@
 """The tables of a corpus, and the settings that the jobs and the pipeline stages share.
 
-Table `name` lies at `<folder>/<name>.parquet`: documents (doc_id, text), labels (doc_id, quality, toxic),
-benchmark (item_id, text), pages (page_id, url, html) and embeddings (vec_id, embedding).
+Table `name` lies at `<folder>/<name>.parquet`: documents (doc_id, text, lang, source), labels (doc_id, quality,
+toxic), benchmark (item_id, text), pages (page_id, url, html) and embeddings (vec_id, embedding).
 """
 
 import os

@@ -1,7 +1,8 @@
 """Helpers for tasks that work through Arrow batches with numpy, in bounded memory."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,15 @@ def hashes_of(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
+def key_runs(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches wherever an integer key changes, and give each slice with its key."""
+    for batch in batches:
+        columns = [batch[name].to_numpy() for name in key]
+        starts = np.flatnonzero(np.any([run_starts(column) for column in columns], axis=0))
+        for start, stop in pairwise([*starts.tolist(), batch.num_rows]):
+            yield tuple(column[start] for column in columns), batch[start:stop]
+
+
 def map_groups(
     frame: DataFrame, key: Sequence[str], function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
@@ -106,19 +116,8 @@ def map_groups(
     """
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_key = [], None
-        for batch in batches:
-            columns = [batch[name].to_numpy() for name in key]
-            starts = np.flatnonzero(np.any([run_starts(column) for column in columns], axis=0))
-            for start, stop in pairwise([*starts.tolist(), batch.num_rows]):
-                own_key = [column[start] for column in columns]
-                if held and own_key != held_key:
-                    yield pa.concat_batches(held)
-                    held = []
-                held_key = own_key
-                held.append(batch[start:stop])
-        if held:
-            yield pa.concat_batches(held)
+        for _, runs in groupby(key_runs(batches, key), itemgetter(0)):
+            yield pa.concat_batches([rows for _, rows in runs])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, rows = [], 0

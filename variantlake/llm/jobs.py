@@ -1,12 +1,15 @@
-"""Each corpus operator as a job over a folder of tables, returning a report with a row per input row."""
+"""Each corpus operator as a job over a folder of tables, returning a report of its whole result."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.llm import bpe, corpus
 from variantlake.llm.decontamination import benchmark_overlap
+from variantlake.llm.divergence import source_divergence
 from variantlake.llm.embeddings import near_duplicate_vectors
+from variantlake.llm.infilling import Infilling, fill_in_middle, restored
 from variantlake.llm.jaccard import jaccard_join
+from variantlake.llm.neighbours import nearest_neighbours
 from variantlake.llm.quality import fit_quality
 from variantlake.llm.sharding import assign_shards, write_shards
 from variantlake.llm.token_store import TokenStore, write_tokens
@@ -154,3 +157,41 @@ def store_token_ids(
     write_tokens(docs, corpus.tokenizer_path(corpus.WORD_TOKENIZER_FILE, tokenizer_dir), folder, end_id)
     stored = TokenStore(spark, folder).documents(packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+@job
+def audit_sources(spark: SparkSession, data_dir: str, min_documents: int = 3, top: int = 200) -> DataFrame:
+    """Measure how far each source's terms diverge from those of the other sources of its language.
+
+    Returns lang, source, part, item, value and rank. Part `pair` ranks the other sources by their
+    chi-square distance, and part `term` the `top` terms that the source overuses most.
+    """
+    return source_divergence(_start(spark, data_dir, "documents"), min_documents, top)
+
+
+@job
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Search all embeddings for the k nearest, by cosine, to each one whose id is a multiple of `query_every`.
+
+    Returns query_id, rank, vec_id and the exact cosine as score.
+    """
+    vectors = _start(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+@job
+def infill_documents(spark: SparkSession, data_dir: str, infilling: Infilling = Infilling()) -> DataFrame:
+    """Rearrange the documents for fill-in-middle training, and restore each from its output.
+
+    Returns doc_id, n (its tokens), form, prefix_chars, middle_chars, and the SHA-256 of the output and
+    of the restored text.
+    """
+    return fill_in_middle(_start(spark, data_dir, "documents").select("doc_id", "text"), infilling).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )

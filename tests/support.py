@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -59,8 +60,10 @@ def land(folder, name, rows):
     landing = Path(folder, f"{name}.parquet")
     landing.mkdir(parents=True, exist_ok=True)
     number = len(list(landing.iterdir()))
-    pq.write_table(arrow_table(name, rows), landing / f"{number:04d}.parquet")
-    os.utime(landing / f"{number:04d}.parquet", (1_700_000_000 + number,) * 2)
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(name, rows), draft := landing / ".draft")
+    os.utime(draft, (1_700_000_000 + number,) * 2)
+    draft.rename(landing / f"{number:04d}.parquet")
 
 
 def tuples(result):
@@ -97,3 +100,9 @@ def assert_same_rows(actual, expected):
 def files_in(folder):
     """The content of every file below a folder, by relative path."""
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def read_schemas(frame):
+    """The columns that each scan of a frame's plan reads."""
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return re.findall(r"ReadSchema: (.*)", plan)

@@ -143,21 +143,23 @@ def test_a_study_has_all_mutation_rows_under_one_header_and_replaces_the_last(sp
     assert_same_rows(mutations.rows, [["" if value is None else str(value) for value in row] for row in values])
 
 
-def test_a_small_batch_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    old = [("Patient", str(number), at(500), "old") for number in range(90)]
+def test_a_small_batch_does_not_rewrite_a_store_that_has_grown_a_thousandfold(spark, tmp_path):
+    old = [("Patient", str(number), at(500), "old") for number in range(5)]
     start = spark.createDataFrame(old, SCHEMAS["central_resources"])
 
     def publish(*writes):
         store = open_central_store(Outputs(spark, tmp_path), start)
         rows = [("Patient", resource_id, at(seconds), f"at {seconds}", seconds, 1) for resource_id, seconds in writes]
         store.upsert(spark.createDataFrame(rows, store.log.start.schema))
-        published = store.publish(rows_per_bucket=10)
+        published = store.publish()
         assert_same_rows(tuples(published), tuples(store.read()))
-        return published.collect(), set(store.merged.current_folders())
+        return published.collect(), store.merged.current_folders()
 
-    _, before = publish(("1", 20), ("2", 30))
+    _, small = publish(("1", 20), ("2", 30))
+    _, grown = publish(*((f"new-{number}", 1) for number in range(4995)))
     _, between = publish(("1", 10))
     rows, after = publish(("1", 10), ("2", 40))
-    assert len(before) == len(after) == 10 and len(between - before) == len(after - between) == 1
-    changed = sorted((row.resource_id, row.resource_json, row.write_count) for row in rows if row.write_count)
-    assert len(rows) == 90 and changed == [("1", "at 20", 2), ("2", "at 40", 2)]
+    assert small != grown == between == after
+    changed = sorted((row.resource_id, row.resource_json, row.write_count) for row in rows if row.write_count > 1)
+    assert len(rows) == 5000 and changed == [("1", "at 20", 2), ("2", "at 40", 2)]
+    assert sorted(row.resource_id for row in rows if not row.write_count) == ["0", "3", "4"]

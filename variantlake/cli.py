@@ -46,7 +46,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable, prefix: st
     for option in _options(function):
         kind, *_ = get_args(option.annotation) or [option.annotation]
         if option.default is option.empty:
-            parser.add_argument(option.name)
+            parser.add_argument(option.name, type=_CONVERTERS[kind])
         elif dataclasses.is_dataclass(kind):
             _add_options(parser, kind, f"{option.name}_")
         elif kind in _CONVERTERS:

@@ -59,7 +59,9 @@ def parse(text: ColumnOrName, shape: T.DataType) -> Column:
     have a name that no text knows, so a text can neither end that object nor add to it unnoticed.
     """
     wrapped = F.concat(F.lit(f'{{"{_MARK}":{{"value":'), text, F.lit(f',"{_MARK}":null}}}}'))
-    parsed = F.from_json(wrapped, record(**{_MARK: map_of(shape)}, corrupt=TEXT).toNullable(), _STRICT)
+    # Fields outside a shape are skipped at any depth. A variant is built by recursion, and so keeps its limit.
+    options = _STRICT if isinstance(shape, T.VariantType) else _STRICT | {"maxNestingDepth": str(2**31 - 1)}
+    parsed = F.from_json(wrapped, record(**{_MARK: map_of(shape)}, corrupt=TEXT).toNullable(), options)
 
     def only_value(read: Column) -> Column:
         is_alone = F.map_keys(read[_MARK]) == F.lit(["value", _MARK])
@@ -102,10 +104,23 @@ def paths_of(shape: T.DataType, prefix: tuple[str, ...] = ()) -> list[str]:
     return [".".join(prefix)]
 
 
+def values_at(value: Column, shape: T.DataType, endings: tuple[str, ...], prefix: tuple[str, ...] = ()) -> Column:
+    """The list of all present values whose dotted path has one of these endings, in the order of the JSON."""
+    if not any(path.endswith(endings) for path in paths_of(shape, prefix)):
+        return F.array()
+    if isinstance(shape, T.ArrayType):
+        lists = F.transform(value, lambda element: values_at(element, shape.elementType, endings, prefix))
+        return or_empty(F.flatten(lists))
+    if isinstance(shape, T.StructType):
+        return F.concat(*(values_at(value[own.name], own.dataType, endings, (*prefix, own.name)) for own in shape))
+    return F.array_compact(F.array(value))
+
+
 def leaves_of(text: ColumnOrName) -> Column:
-    """Every string, number and boolean of a JSON text, at any depth: its dotted `path` and its variant `value`.
+    """Every string, number and boolean of a JSON text: its dotted `path` and its variant `value`.
 
-    The text is opened level by level until no container is left. One that doesn't parse has no values.
+    The text is opened level by level until no container is left. One that doesn't parse as a variant has
+    no values, which includes those beyond 1,000 levels. `json_leaves.with_leaves` also covers these.
     """
 
     def node(path: Column, value: Column) -> Column:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from variantlake.functions.text import ColumnOrName, column, let
+from variantlake.functions.text import ColumnOrName, bytewise, column, from_bytewise, let
 
 TUMOR_BARCODE = "Tumor_Sample_Barcode"
 NORMAL_BARCODE = "Matched_Norm_Sample_Barcode"
@@ -36,7 +36,7 @@ CORE_COLUMNS = (*REQUIRED_COLUMNS, NORMAL_BARCODE)
 LAKE_COLUMNS = (*CORE_COLUMNS, "HGVSp_Short", "ref_context", "t_ref_count", "t_alt_count")
 NUMBER_COLUMNS = ("Start_Position", "End_Position", "t_ref_count", "t_alt_count")
 
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # The repeated groups are possessive, so a field of any length matches in linear time and constant stack.
 # A quote opens a quoted field only at the start of a field, and only if it is closed again.
 _QUOTED = r'"(?:[^"]+|"")*+"'
@@ -47,10 +47,27 @@ def _record_pattern(comments: bool) -> str:
     return rf'(?:\A|(?<=\n)){"(?!#)" * comments}(?:[^\r\n"]+|(?<![^\t\n]){_QUOTED}|"|\r(?!\n))++'
 
 
-def _whole_lines_pattern(comments: bool) -> str:
-    """As many lines as end outside quotes, whatever bytes may follow."""
+def _line_pattern(comments: bool) -> str:
+    """All up to the first line end outside quotes, whatever bytes may follow."""
     field = rf'(?:{_QUOTED}|(?!"))[^\t\n]*+'
-    return rf'(?:[^"\n]*+\n|{r"#[^\n]*+\n|(?!#)" * comments}{field}(?:\t{field})*+\n)*+'
+    return rf'(?:[^"\n]*+\n|{r"#[^\n]*+\n|(?!#)" * comments}{field}(?:\t{field})*+\n)'
+
+
+def _whole_lines_pattern(comments: bool) -> str:
+    return f"{_line_pattern(comments)}*+"
+
+
+def ends_in_quotes(lines: ColumnOrName, starts_inside: bool) -> Column:
+    """Whether a quoted field is still open after the bytes of some lines, given whether one was open before."""
+    text = F.concat(F.lit('"' * starts_inside), bytewise(lines))
+    is_open = ~text.rlike(rf"\A{_whole_lines_pattern(True)}\z")
+    return F.when(F.contains(lines, F.lit(b'"')), is_open).otherwise(starts_inside)
+
+
+def rest_of_record_bytes(lines: ColumnOrName) -> Column:
+    """If the bytes of some lines start inside a quoted field, how many finish that record; null if it goes on."""
+    rest = F.regexp_extract(F.concat(F.lit('"'), bytewise(lines)), rf"\A{_line_pattern(True)}", 0)
+    return F.when(F.contains(lines, F.lit(b'"')), let(F.length(rest), lambda size: F.when(size > 0, size - 1)))
 
 
 def records_of(content: ColumnOrName, is_text: ColumnOrName, comments: bool = True) -> Column:
@@ -60,13 +77,11 @@ def records_of(content: ColumnOrName, is_text: ColumnOrName, comments: bool = Tr
     so `is_valid_utf8` can tell which ones are broken. Without `comments`, a `#` is plain text.
     """
     pattern = F.lit(_record_pattern(comments))
-    has_mark = F.startswith(content, F.lit(_BYTE_ORDER_MARK))
-    data = F.when(has_mark, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(column(content))
+    has_mark = F.startswith(content, F.lit(BYTE_ORDER_MARK))
+    data = F.when(has_mark, F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(column(content))
     text = data.cast("string")
-    # Latin-1 maps bytes to characters one to one, which carries invalid bytes through the regex.
-    bytewise = F.transform(
-        F.regexp_extract_all(F.decode(data, "ISO-8859-1"), pattern, 0),
-        lambda record: F.encode(record, "ISO-8859-1").cast("string"),
+    exact = F.transform(
+        F.regexp_extract_all(bytewise(data), pattern, 0), lambda record: from_bytewise(record).cast("string")
     )
     # Without quotes a record is a line, and splitting is several times faster than the regex.
     lines = F.filter(
@@ -74,7 +89,7 @@ def records_of(content: ColumnOrName, is_text: ColumnOrName, comments: bool = Tr
         lambda line: (line != "") & ~(F.lit(comments) & F.startswith(line, F.lit("#"))),
     )
     return (
-        F.when(~column(is_text), bytewise)
+        F.when(~column(is_text), exact)
         .when(F.contains(text, F.lit('"')), F.regexp_extract_all(text, pattern, 0))
         .otherwise(lines)
     )
@@ -98,12 +113,12 @@ def cut_pieces(chunks: Iterable[bytes], piece_bytes: int, comments: bool = True)
     for part in (chunk[at : at + piece_bytes] for chunk in chunks for at in range(0, len(chunk), piece_bytes)):
         if len(held) >= wanted:
             is_first = piece.piece_no == 0
-            skipped = len(_BYTE_ORDER_MARK) if is_first and held.startswith(_BYTE_ORDER_MARK) else 0
+            skipped = len(BYTE_ORDER_MARK) if is_first and held.startswith(BYTE_ORDER_MARK) else 0
             content = bytes(held[: whole_lines.match(held, skipped).end()])
             records = record.findall(content[skipped:])
             if records if is_first else content:
                 yield piece._replace(content=content, is_last_piece=False)
-                lead_in = piece.lead_in or _BYTE_ORDER_MARK + records[0] + b"\r\n"
+                lead_in = piece.lead_in or BYTE_ORDER_MARK + records[0] + b"\r\n"
                 piece = Piece(None, piece.piece_no + 1, True, piece.rows_before + len(records) - is_first, lead_in)
                 del held[: len(content)]
             # Doubling keeps the search for the end of a very long record linear.

@@ -47,6 +47,15 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def bytewise(content: ColumnOrName) -> Column:
+    """Bytes as a text of one character each, which carries any bytes through a regular expression."""
+    return F.decode(content, "ISO-8859-1")
+
+
+def from_bytewise(text: ColumnOrName) -> Column:
+    return F.encode(text, "ISO-8859-1")
+
+
 def content_hash(content: ColumnOrName) -> Column:
     """SHA-256 in lower-case hex: the identity of a file."""
     return F.sha2(content, 256)
@@ -101,3 +110,9 @@ def sorted_set(value: ColumnOrName) -> Column:
 def sorted_list(value: ColumnOrName) -> Column:
     """Aggregate: the non-null values in ascending order, repeats kept."""
     return F.sort_array(F.collect_list(value))
+
+
+def joined_bytes(content: ColumnOrName, order: ColumnOrName) -> Column:
+    """Aggregate: the binary values one after the other, in an order."""
+    parts = sorted_list(F.struct(column(order).alias("order"), column(content).cast("string").alias("part")))
+    return F.concat_ws("", parts["part"]).cast("binary")

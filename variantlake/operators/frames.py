@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from variantlake.functions.text import ColumnOrName
@@ -37,11 +37,14 @@ def stage_lookup(frame: DataFrame, row_bytes: Column | int, limit: int = BROADCA
     return F.broadcast(staged) if (measured["size"] or 0) <= limit else staged
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of shuffle partitions that the user has set, or of cores if that is more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1), spark.sparkContext.defaultParallelism)
+
+
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Partition by key over all cores, for rows that cost far more than their size would tell Spark."""
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+    return frame.repartition(parallelism(frame.sparkSession), *key)
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -74,6 +77,30 @@ def with_previous(frame: DataFrame, name: str, key: Sequence[str], order: str, b
     return blocked.join(carried, [*key, "_block"]).select(*frame.columns, F.coalesce(within_block, "_end").alias(name))
 
 
+def with_running(
+    frame: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    combine: Callable[[str], Column],
+    merge: Callable[[Column, Column], Column],
+    **values: str,
+) -> DataFrame:
+    """Add aggregates of the values in all earlier rows of the same key, null for its first row.
+
+    `combine` is an aggregate such as a sum, and `merge` does the same for two values. As in `with_previous`,
+    no task gets more of a key than one `block`, and `frame` is read twice.
+    """
+    blocked, earlier = frame.withColumn("_block", block), (Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*key, "_block").orderBy(*order).rowsBetween(*earlier)
+    across = Window.partitionBy(*key).orderBy("_block").rowsBetween(*earlier)
+    totals = blocked.groupBy(*key, "_block").agg(*(combine(value).alias(name) for name, value in values.items()))
+    carried = totals.select(*key, "_block", *(combine(name).over(across).alias(f"_{name}") for name in values))
+    rows = blocked.withColumns({name: combine(value).over(within) for name, value in values.items()})
+    merged = (F.coalesce(merge(F.col(name), F.col(f"_{name}")), name, f"_{name}").alias(name) for name in values)
+    return rows.join(carried, [*key, "_block"]).select(*frame.columns, *merged)
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], salt_by: str, rows_per_salt: int = 200
 ) -> DataFrame:

@@ -24,8 +24,8 @@ def _store(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def central_fhir_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Merge the received transactions into the central store, where each resource's latest write wins.
 
-    Writes the merged store to `warehouse/clinical/resources`, and bundles that aren't valid
-    transactions to `quarantine/bundles`. Returns the store with how often each resource was put.
+    Writes the merged store to `warehouse/clinical`, as a snapshot and the writes since, and bundles that
+    aren't valid transactions to `quarantine/bundles`. Returns the store with how often each resource was put.
     """
     out = Outputs(spark, out_dir)
     items = task_items(read_table(spark, data_dir, "broker_tasks"), ["exchange_json"], kind="Fhir")

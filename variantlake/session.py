@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -43,9 +43,9 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Inside, an action's shuffle files are freed when it ends. This suits steps that each stage their result."""
-    applied = set_defaults(spark, {_RELEASE_SHUFFLES: "true"})
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside, those settings apply that the user has not set."""
+    applied = set_defaults(spark, settings)
     try:
         yield
     finally:
@@ -53,6 +53,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside, an action's shuffle files are freed when it ends. This suits steps that each stage their result."""
+    return by_default(spark, {_RELEASE_SHUFFLES: "true"})
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

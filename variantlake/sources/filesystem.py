@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on the same file systems that they use."""
 
 import uuid
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ _PARQUET_OPTIONS = {
     # A row can be a whole file, so the writer must not buffer a hundred before it looks at their size.
     "parquet.page.size.row.check.min": "1",
 }
+# The file systems that rename a folder in one step. Object stores copy it file by file.
+_ATOMIC_SCHEMES = {"file", "hdfs", "viewfs", "webhdfs", "swebhdfs"}
 
 
 def _hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -22,16 +25,27 @@ def write_parquet(frame: DataFrame, path: str, options: dict, partition_by: str
     frame.write.options(**_PARQUET_OPTIONS, **options).parquet(path, partitionBy=partition_by)
 
 
-def partition_folders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the `column=value` folders directly under a path."""
-    system, pattern = _hadoop(spark, f"{path}/*=*")
-    return [folder.getPath().getName() for folder in system.globStatus(pattern)]
+def write_bucketed(frame: DataFrame, path: str, options: dict, column: str, n_buckets: int) -> DataFrame:
+    """Write a new Parquet folder in buckets, and return it as a table that joins on that column without a shuffle."""
+    spark, name = frame.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    writer = frame.write.options(**_PARQUET_OPTIONS, **options, path=qualified(spark, path))
+    writer.bucketBy(n_buckets, column).saveAsTable(name, format="parquet")
+    # Only the catalog can tell Spark of the buckets. The frame remembers them, and the files stay.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def names_in(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a pattern."""
+    system, location = _hadoop(spark, pattern)
+    return [found.getPath().getName() for found in system.globStatus(location)]
 
 
 def marks_in(spark: SparkSession, folders: str) -> list[str]:
     """The names that `claim` has left in the folders that match a pattern."""
-    system, pattern = _hadoop(spark, f"{folders}/*.mark")
-    return [mark.getPath().getName().removesuffix(".mark") for mark in system.globStatus(pattern)]
+    return [name.removesuffix(".mark") for name in names_in(spark, f"{folders}/*.mark")]
 
 
 def claim(spark: SparkSession, folder: str, name: str) -> bool:
@@ -48,6 +62,13 @@ def claim(spark: SparkSession, folder: str, name: str) -> bool:
     return marks_in(spark, folder) == [name]
 
 
+def require_atomic_rename(spark: SparkSession, path: str) -> None:
+    """Refuse a folder in which two writers could both win a `claim`."""
+    scheme = urlsplit(path).scheme or urlsplit(qualified(spark, path)).scheme
+    if scheme not in _ATOMIC_SCHEMES:
+        raise ValueError(f"{scheme} is not known to rename folders atomically, so {path} can have only one writer")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI that Spark takes a path to mean. Without a scheme that is the cluster's file system."""
     system, location = _hadoop(spark, path)

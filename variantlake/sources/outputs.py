@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from variantlake.session import together
-from variantlake.sources.filesystem import claim, marks_in, partition_folders, remove_folder, write_parquet
+from variantlake.sources.filesystem import claim, marks_in, remove_folder, write_parquet
 from variantlake.sources.scratch import new_folder
 
-_VERSION = re.compile(r"v(\d+)\.((append|replace|compact|patch)(\d*)\.[0-9a-f]{12}\.?([\w-]*))")
+_VERSION = re.compile(r"v(\d+)\.((append|replace|compact)(\d*)\.[0-9a-f]{12}\.?([\w-]*))")
 # This many live folders of one generation are merged into one of the next.
 _MERGE_FANOUT = 16
 
@@ -94,17 +94,11 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The Parquet folders that hold the current rows, for any other reader."""
-        return self._live_folders(self.versions())
-
-    def _live_folders(self, versions: list[Version]) -> list[str]:
-        folders = {}
-        for version in _live(versions):
-            if version.mode == "patch":
-                folders |= {name: f"{version.path}/{name}" for name in partition_folders(self.spark, version.path)}
-            else:
-                folders[version.path] = version.path
-        # A patch without rows has no partitions, and a read needs a folder.
-        return list(folders.values()) or [version.path for version in versions[:1]]
+        return [version.path for version in _live(self.versions())]
+
+    def number_before(self, label: str | None) -> int:
+        """How many versions precede the write with a label; all of them if there is no such write."""
+        return len(list(takewhile(lambda written: written.label != label, self.versions())))
 
     def read(self, *, version: int | None = None, before: str | None = None) -> DataFrame:
         """The current rows; or those as of a version number, or just before the write with a label."""
@@ -113,7 +107,7 @@ class Table:
             raise FileNotFoundError(f"nothing was written to {self.path}")
         if not visible:
             return self.start
-        rows = self._load(self._live_folders(visible))
+        rows = self.added_by(*_live(visible))
         keeps_start = self.start is not None and all(written.mode != "replace" for written in visible)
         return self.start.unionByName(rows) if keeps_start else rows
 
@@ -121,14 +115,14 @@ class Table:
         """The rows of these writes."""
         return self._load([version.path for version in versions])
 
+    def labelled(self, label: str) -> DataFrame:
+        """The rows of the write with this label."""
+        return self.added_by(self.versions()[self.number_before(label)])
+
     def replace(self, rows: DataFrame, label: str = "", partition_by: str | None = None) -> DataFrame:
         """Make these rows the whole table, in a folder per value of a column if wished. Returns them as written."""
         return self._write(rows, "replace", label, partition_by=partition_by)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str, label: str = "") -> None:
-        """Replace just the partitions that these rows fall into. The table must be written in this way only."""
-        self._write(rows, "patch", label, partition_by=partition_by)
-
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add these rows, and return them as written."""
         return self._write(rows, "append", label)
@@ -136,10 +130,18 @@ class Table:
     def append_derived(self, derive: Callable[[DataFrame], DataFrame | None], label: str = "") -> DataFrame | None:
         """Add rows, if any, that depend on the table's. If another writer gets in between, they are derived anew."""
         while True:
-            seen = len(self.versions())
-            rows = derive(self.read(version=seen, before=label or None))
+            seen = self.number_before(label or None)
+            rows = derive(self.read(version=seen))
             with suppress(ConcurrentWrite):
-                return None if rows is None else self._write(rows, "append", label, seen)
+                return None if rows is None else self.append_after(seen, rows, label)
+
+    def append_after(self, version: int, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add rows that were derived from a version. Raises ConcurrentWrite if a later write `_conflicts` with them."""
+        return self._write(rows, "append", label, version)
+
+    def _conflicts(self, rows: DataFrame, newer: list[Version]) -> bool:
+        """Whether written rows must be derived anew, because these writes were committed first."""
+        return True
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str = "") -> DataFrame:
         """Add the rows whose key the table doesn't hold yet, and return just those."""
@@ -186,17 +188,17 @@ class Table:
     def _commit(
         self, rows: DataFrame, mode: str, label: str, after: int | None, partition_by: str | None = None
     ) -> str:
-        """Write a folder and claim a number for it: the one right `after` a version, or else the next free one."""
+        """Write a folder and claim the next free number for it, unless a write `after` a version conflicts."""
         name = f"{mode}.{uuid.uuid4().hex[:12]}" + (f".{label}" if label else "")
         write_parquet(rows, f"{self.path}/{name}", self._WRITE_OPTIONS, partition_by)
         number = 1 + (len(self._known) if after is None else after)
         while not claim(self.spark, f"{self.path}/_versions/{number}", f"v{number}.{name}"):
-            if len(self.versions()) < number:
+            if not (newer := self.versions()[number - 1 :]):
                 raise OSError(f"could not commit version {number} of {self.path}")
-            if after is not None:
+            if after is not None and self._conflicts(self._load([f"{self.path}/{name}"]), newer):
                 remove_folder(self.spark, f"{self.path}/{name}")
                 raise ConcurrentWrite(self.path)
-            number = len(self._known) + 1
+            number = newer[-1].number + 1
         return f"{self.path}/{name}"
 
     def _load(self, paths: list[str]) -> DataFrame:

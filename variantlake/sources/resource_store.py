@@ -1,7 +1,6 @@
 """A store of FHIR resources into which transactions are upserted."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,34 +42,36 @@ class ResourceStore:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The resources now, or before a batch, each with its `write_count` and the `source_id` of its last write."""
-        folded, n_buckets = self._published()
-        if n_buckets and before is None:
-            return self._fold(self.merged.read(), self._logged_after(folded))
-        return self._fold(self._unwritten(self.start), self.log.read(before=before))
+        if before is not None or not self.merged.versions():
+            return self._fold(self._unwritten(self.start), self.log.read(before=before))
+        held, folded = self._snapshot()
+        return self._fold(held, self._logged_after(folded))
 
-    def publish(self, rows_per_bucket: int = 1_000_000) -> DataFrame:
-        """Fold the new writes into a plain table for readers, and return it.
+    def publish(self, growth: float = 0.25) -> DataFrame:
+        """Return the resources, after folding the log into a new snapshot if that is due.
 
-        That table is cut into buckets by key hash, as many as its first size calls for. Later calls
-        read only the writes since, and rewrite only the buckets that these touch.
+        It is due once the writes since the last snapshot come to `growth` times its rows. Until then
+        they are folded in by each read. So a write causes a few rows of rewriting, however large the store.
         """
-        logged, (folded, known_buckets) = len(self.log.versions()), self._published()
-        n_buckets = known_buckets or 1 + (self.start.count() + self.log.read().count()) // rows_per_bucket
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(n_buckets))
-        writes, held = self._logged_after(folded, logged), self._unwritten(self.start)
-        if known_buckets:
-            touched = tuple(f"/bucket={number}" for number, in writes.select(bucket).distinct().collect())
-            folders = [folder for folder in self.merged.current_folders() if folder.endswith(touched)]
-            held = self.start.sparkSession.read.schema(self.merged.start.schema).parquet(*folders)
-        rows = self._fold(held, writes).withColumn("bucket", bucket)
-        rows = rows.hint("rebalance", "bucket") if n_buckets > 1 else rows
-        self.merged.replace_partitions(rows, "bucket", f"log-{logged}-buckets-{n_buckets}")
-        return self.merged.read()
-
-    def _published(self) -> tuple[int, ...]:
-        """How many versions of the log the published table holds, and its number of buckets; zeros if there is none."""
-        versions = self.merged.versions()
-        return tuple(map(int, re.findall(r"\d+", versions[-1].label))) if versions else (0, 0)
+        (held, folded), logged = self._snapshot(), len(self.log.versions())
+        writes = self._logged_after(folded, logged)
+        if self.merged.versions() and writes.count() <= growth * held.count():
+            return self._fold(held, writes)
+        return self.merged.replace(self._fold(held, writes), self._next_label(logged))
+
+    def rewrite(self, edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Make an edit of all current resources the new snapshot, in one commit. Later writes apply on top of it."""
+        (held, folded), logged = self._snapshot(), len(self.log.versions())
+        self.merged.replace(edit(self._fold(held, self._logged_after(folded, logged))), self._next_label(logged))
+
+    def _next_label(self, logged: int) -> str:
+        return f"log-{logged}-snapshot-{len(self.merged.versions()) + 1}"
+
+    def _snapshot(self) -> tuple[DataFrame, int]:
+        """The latest snapshot, or else the start, and how many versions of the log it holds."""
+        if not (versions := self.merged.versions()):
+            return self._unwritten(self.start), 0
+        return self.merged.added_by(versions[-1]), int(versions[-1].label.split("-")[1])
 
     def _logged_after(self, number: int, last: int | None = None) -> DataFrame:
         added = [version for version in self.log.versions()[number:last] if version.mode == "append"]

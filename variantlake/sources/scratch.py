@@ -11,13 +11,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from variantlake.session import split_hot_joins, together
-from variantlake.sources.filesystem import remove_folder, write_parquet
+from variantlake.sources.filesystem import remove_folder, write_bucketed, write_parquet
 
 # A reader may hold a whole row group of large rows in memory, uncompressed.
-_ROW_GROUP_BYTES = 32 << 20
+_STAGING = {"parquet.block.size": 32 << 20}
 _staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
 
 
@@ -38,18 +39,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/variantlake/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
-    """Compute a frame now and return it as a table read from the shared folder."""
-    spark = frame.sparkSession
+def _staging_folder(spark: SparkSession) -> str:
     folder = new_folder(spark, "stage")
     _staged_folders.get([]).append(folder)
-    write_parquet(frame, folder, {"maxRecordsPerFile": rows_per_file, "parquet.block.size": _ROW_GROUP_BYTES})
-    return spark.read.schema(frame.schema).parquet(folder).alias(_alias(folder))
+    return folder
+
+
+def stage(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """Compute a frame now and return it as a table read from the shared folder."""
+    folder = _staging_folder(frame.sparkSession)
+    write_parquet(frame, folder, {"maxRecordsPerFile": rows_per_file, **_STAGING})
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def stage_bucketed(frame: DataFrame, column: str, n_buckets: int) -> DataFrame:
+    """Stage a frame so that joins on a column leave it where it lies. A task writes a file per bucket that it has."""
+    return write_bucketed(frame, _staging_folder(frame.sparkSession), _STAGING, column, n_buckets)
+
+
+def _folders_read(frame: DataFrame) -> set[str]:
+    """The last names of the folders that the leaves of a frame's plan and of its subqueries read."""
 
+    def each(sequence: JavaObject) -> Iterator[JavaObject]:
+        return map(sequence.apply, range(sequence.size()))
 
-def _alias(folder: str) -> str:
-    """The name under which a staged table shows in the plans that read it."""
-    return f"staged_{folder.rpartition('-')[2]}"
+    plan = frame._jdf.queryExecution().analyzed()
+    leaves = (leaf for part in (plan, *each(plan.subqueriesAll())) for leaf in each(part.collectLeaves()))
+    relations = (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    files = (relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation")
+    return {root.getName() for relation in files for root in each(relation.location().rootPaths())}
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
@@ -73,9 +91,8 @@ def cleaning_up(spark: SparkSession) -> Iterator[Callable[[DataFrame], None]]:
     enclosing, folders = _staged_folders.get([]), []
 
     def spare(frame: DataFrame) -> None:
-        plan = frame._jdf.queryExecution().analyzed().toString() if folders else ""
-        is_cut_short = plan.endswith("more characters")
-        needed = [folder for folder in folders if is_cut_short or _alias(folder) in plan]
+        names = _folders_read(frame) if folders else ()
+        needed = [folder for folder in folders if folder.rpartition("/")[2] in names]
         enclosing.extend(needed)
         folders[:] = [folder for folder in folders if folder not in needed]
 

@@ -99,14 +99,19 @@ def read_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> list[Dat
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_stream(spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that land in it, oldest first. `landed_in` names a row's file."""
+def read_stream(
+    spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None, parsing: bool = True
+) -> DataFrame:
+    """An input table as a stream of the files that land in it, oldest first. `landed_in` names a row's file.
+
+    Turn `parsing` off if its documents aren't opened, so that a few small files aren't dealt out for that.
+    """
     folder, reader = _folders(data_dir)[0], spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     rows = reader.parquet(f"{folder}/{{{name}.parquet}}").withColumn("landed_in", F.col("_metadata.file_path"))
-    return _prepared(rows, f"{folder}/{name}.parquet", name)
+    return _prepared(rows, f"{folder}/{name}.parquet", name) if parsing else rows
 
 
 def _prepared(table: DataFrame, path: str, name: str) -> DataFrame:

@@ -41,13 +41,14 @@ def maf_objects(objects: DataFrame) -> DataFrame:
     return mafs.select("object_key", *maf_key_parts("object_key"), "stored_at", "content")
 
 
-def _open_objects(objects: DataFrame, comments: bool = True) -> MafFiles:
+def open_objects(objects: DataFrame, comments: bool = True) -> MafFiles:
+    """The MAF objects, readable or not, as `open_payloads` gives them."""
     return open_payloads(maf_objects(objects), "object_key", ~F.col("object_key").endswith(".maf"), comments)
 
 
 def check_objects(objects: DataFrame, comments: bool = True) -> DataFrame:
     """One row per MAF object, readable or not, with the facts about it. Its extension tells if it is compressed."""
-    return _open_objects(objects, comments).frame().where(is_first_piece()).drop("content", "rows")
+    return open_objects(objects, comments).frame().where(is_first_piece()).drop("content", "rows")
 
 
 def _keys_by_file(objects: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def stored_files(objects: DataFrame, comments: bool = True) -> MafFiles:
         copies = stage(check_objects(_objects_of(twins, objects), comments).select(*FILE, "object_key", "readable"))
         spare = stage(copies.join(describe_stored(copies), "object_key", "left_anti").select("object_key"))
         objects = objects.join(spare, "object_key", "left_anti")
-    return _open_objects(objects, comments).apply(lambda files: files.where("readable"))
+    return open_objects(objects, comments).apply(lambda files: files.where("readable"))
 
 
 def unreadable_files(objects: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def sidecars(objects: DataFrame) -> DataFrame:
     """Every sidecar object with the `maf_id` in its key, and its `sidecar`, which is null if malformed."""
     found = objects.where(is_sidecar_key("object_key"))
     read = evaluate_once(found, sidecar=read_sidecar(F.try_validate_utf8(F.col("content").cast("string"))))
-    return read.select("object_key", sidecar_maf_id("object_key").alias("maf_id"), "content", "sidecar")
+    return read.select("object_key", sidecar_maf_id("object_key").alias("maf_id"), "stored_at", "content", "sidecar")
 
 
 def listing(objects: DataFrame, prefix: str | None = None) -> DataFrame:

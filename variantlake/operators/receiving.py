@@ -12,6 +12,8 @@ from variantlake.functions.ids import SIDECAR_FOLDER, sidecar_key
 from variantlake.functions.text import content_hash, or_false
 from variantlake.operators.charts import is_patient, read_resources
 from variantlake.operators.frames import BROADCAST_BYTES, first_per_key, lookup_side, stage_lookup
+from variantlake.operators.messages import open_transfers, task_items
+from variantlake.operators.zone_table import having_keys
 from variantlake.sources.scratch import stage, stage_measuring
 
 PUT_ID = ["source", "source_id", "item_no"]
@@ -40,27 +42,36 @@ def socket_puts(transfers: DataFrame) -> DataFrame:
     return _puts(transfers, "socket", "transfer_id", F.lit(1))
 
 
+def puts_of(tasks: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The puts in the messages of both lanes."""
+    return task_puts(task_items(tasks, kind="Maf")).union(socket_puts(open_transfers(transfers)))
+
+
 def claims_of(puts: DataFrame) -> DataFrame:
     """The puts without their contents, which is all that it takes to judge them."""
     return puts.drop("meta", "payload")
 
 
+def arrival() -> Column:
+    """The order of puts: by time, tasks before sockets, and then by their numbers."""
+    is_socket = (F.col("source") == "socket").alias("is_socket")
+    return F.struct("received_at", is_socket, "source_id", "item_no").alias("arrival")
+
+
 def admit(puts: DataFrame, zone: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The puts that store their file in a zone, by PUT_ID, and whether each also `stores_sidecar`.
 
     Only keys take part, never contents. The zone is filtered down to the keys that are asked for,
     and is shuffled only if these exceed `broadcast_bytes`.
     """
-    arrival = F.struct("received_at", (F.col("source") == "socket").alias("is_socket"), "source_id", "item_no")
-    claims = puts.select(*PUT_ID, "object_key", "sidecar_key", arrival.alias("arrival"))
+    claims = puts.select(*PUT_ID, "object_key", "sidecar_key", arrival())
     firsts, counts = stage_measuring(
         first_per_key(claims, ["object_key"], ["arrival"]),
         among_sidecars=F.count_if(F.col("object_key").startswith(SIDECAR_FOLDER)),
         key_bytes=F.sum(F.octet_length("object_key") + F.octet_length("sidecar_key") + 64),
     )
     asked = firsts.select(F.explode(F.array("object_key", "sidecar_key")).alias("object_key"))
-    asked = F.broadcast(asked) if (counts["key_bytes"] or 0) <= broadcast_bytes else lookup_side(asked.distinct())
-    taken = stage(zone.select("object_key").join(asked, "object_key", "left_semi"))
+    taken = stage(having_keys(zone.select("object_key"), asked, counts["key_bytes"] or 0, broadcast_bytes))
     files = firsts.join(taken, "object_key", "left_anti")
     if counts["among_sidecars"]:
         files = _yield_to_earlier_sidecars(files)

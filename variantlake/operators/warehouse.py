@@ -1,15 +1,19 @@
 """The central warehouse's stores, and how a batch of deliveries changes them."""
 
+from contextlib import suppress
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.operators import receiving
 from variantlake.operators.messages import open_transfers, task_items
+from variantlake.operators.zone_table import ZoneTable
 from variantlake.session import together
-from variantlake.sources.outputs import Outputs, empty_frame
+from variantlake.sources.outputs import ConcurrentWrite, Outputs, empty_frame
 from variantlake.sources.resource_store import open_central_store
 from variantlake.sources.scratch import stage
-from variantlake.sources.tables import APPENDED_AT, SCHEMAS
+from variantlake.sources.tables import SCHEMAS
 
 _TASK_ACKS = """
     delivery_id bigint, item_no int, task_id string, kind string, object_key string, outcome string, ok boolean"""
@@ -31,7 +35,7 @@ class Warehouse:
             resources = empty_frame(out.spark, SCHEMAS["central_resources"])
         origin = {"source": F.lit("existing"), "source_id": F.lit(None).cast("bigint"), "is_sidecar": F.lit(False)}
         self.out = out
-        self.raw_zone = out.table(APPENDED_AT["raw_objects"], objects.withColumns(origin))
+        self.raw_zone = ZoneTable(out, objects.withColumns(origin))
         self.clinical = open_central_store(out, resources)
         self.task_acks = out.table("warehouse/task_acks", _TASK_ACKS)
         self.socket_acks = out.table("warehouse/socket_acks", _SOCKET_ACKS)
@@ -39,55 +43,53 @@ class Warehouse:
     def store(self, puts: DataFrame, batch: str = "", claims: DataFrame | None = None) -> DataFrame:
         """Store the puts whose key is free, and return them as `receiving.admit` does.
 
-        They are committed only on top of the very state of the zone that they were judged against, so
-        two writers can never both store a key. Contents are read once, but keys several times: give
-        staged `claims` unless the puts are staged themselves.
+        If another writer stores one of the same keys in the meantime, they are judged anew, so two writers
+        can never both store a key. Contents are read once, but keys several times: give staged `claims`
+        unless the puts are staged themselves.
         """
-        claims = receiving.claims_of(puts) if claims is None else claims
-        admitted = None
-
-        def new_objects(zone: DataFrame) -> DataFrame | None:
-            nonlocal admitted
-            admitted = receiving.admit(claims, zone)
-            return receiving.new_objects(puts, claims, admitted) if batch or not admitted.isEmpty() else None
-
-        self.raw_zone.append_derived(new_objects, batch)
-        return admitted
-
-    def receive_tasks(self, tasks: DataFrame, batch: str) -> None:
-        """Store and acknowledge a micro-batch of tasks.
+        claims, zone = receiving.claims_of(puts) if claims is None else claims, self.raw_zone
+        # The catalog pays only for a zone that is asked again and again.
+        if zone.versions():
+            zone.update_catalog()
+        while True:
+            seen = zone.number_before(batch or None)
+            admitted = receiving.admit(claims, zone.entries(seen))
+            with suppress(ConcurrentWrite):
+                if batch or not admitted.isEmpty():
+                    zone.append_after(seen, receiving.new_objects(puts, claims, admitted), batch)
+                return admitted
+
+    def receive(self, batch: str, tasks: DataFrame | None = None, transfers: DataFrame | None = None) -> DataFrame:
+        """Store and acknowledge a micro-batch of one lane or both. Returns each new file's key with its `arrival`.
 
         A batch that is repeated after a stop is judged against the zone as it was before that batch,
         so it comes to the same answers and only completes the writes that are missing.
         """
-        items = stage(task_items(tasks, ["exchange_json"]))
-        malformed = items.where(F.col("refusal") == "malformed").select("delivery_id")
-        admitted, _, _ = together(
-            tasks.sparkSession,
-            lambda: self.store(receiving.task_puts(items), batch),
-            lambda: self.clinical.upsert_batch(receiving.clinical_writes(items), batch),
-            lambda: self.out.table("quarantine/tasks").append(tasks.join(malformed, "delivery_id", "left_semi"), batch),
-        )
-        self.task_acks.append(receiving.task_acks(items, admitted), batch)
-
-    def receive_transfers(self, transfers: DataFrame, batch: str) -> None:
-        """Store a micro-batch of socket transfers. Like `receive_tasks`, this can be repeated."""
-        opened = stage(open_transfers(transfers))
-        refused = opened.where(F.isnotnull("refusal")).select(*transfers.columns, "refusal")
-        admitted, _ = together(
-            transfers.sparkSession,
-            lambda: self.store(receiving.socket_puts(opened), batch),
-            lambda: self.out.table("quarantine/transfers").append(refused, batch),
-        )
-        self.socket_acks.append(receiving.socket_acks(opened, admitted), batch)
+        puts, writes, answers = [], [], []
+        if tasks is not None:
+            items = stage(task_items(tasks, ["exchange_json"]))
+            malformed = tasks.join(items.where(F.col("refusal") == "malformed"), "delivery_id", "left_semi")
+            puts.append(receiving.task_puts(items))
+            writes.append(lambda: self.clinical.upsert_batch(receiving.clinical_writes(items), batch))
+            writes.append(lambda: self.out.table("quarantine/tasks").append(malformed, batch))
+            answers.append(lambda: self.task_acks.append(receiving.task_acks(items, admitted), batch))
+        if transfers is not None:
+            opened = stage(open_transfers(transfers))
+            refused = opened.where(F.isnotnull("refusal")).select(*transfers.columns, "refusal")
+            puts.append(receiving.socket_puts(opened))
+            writes.append(lambda: self.out.table("quarantine/transfers").append(refused, batch))
+            answers.append(lambda: self.socket_acks.append(receiving.socket_acks(opened, admitted), batch))
+        puts = reduce(DataFrame.union, puts)
+        admitted, *_ = together(self.out.spark, lambda: self.store(puts, batch), *writes)
+        together(self.out.spark, *answers)
+        return puts.join(admitted, receiving.PUT_ID).select("object_key", receiving.arrival())
 
     def receive_files(self, tasks: DataFrame, transfers: DataFrame) -> DataFrame:
         """Store the files of both lanes in their order of arrival, and return all claims.
 
         Files go straight from their messages into the zone. A second call finds every key taken.
         """
-        by_task = receiving.task_puts(task_items(tasks, kind="Maf"))
-        puts = by_task.union(receiving.socket_puts(open_transfers(transfers)))
+        puts = receiving.puts_of(tasks, transfers)
         claims = stage(receiving.claims_of(puts))
         self.store(puts, claims=claims)
         return claims

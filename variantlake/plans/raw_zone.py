@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.functions.text import content_hash
-from variantlake.operators import raw_zone
+from variantlake.operators import raw_zone, receiving
 from variantlake.operators.warehouse import Warehouse
-from variantlake.sources.files import read_files, write_files
+from variantlake.operators.zone_table import ZoneTable
+from variantlake.sources.files import list_files, read_files, write_files
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import job
 from variantlake.sources.tables import DataDir, read_table, read_tables
@@ -39,6 +40,45 @@ def raw_zone_listing(spark: SparkSession, data_dir: DataDir, prefix: str | None
     )
 
 
+def _catalogued_zone(spark: SparkSession, data_dir: DataDir, out_dir: str | None) -> ZoneTable:
+    zone = Warehouse(Outputs(spark, out_dir), _objects(spark, data_dir)).raw_zone
+    zone.update_catalog()
+    return zone
+
+
+@job
+def raw_zone_catalog(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, prefix: str | None = None
+) -> DataFrame:
+    """Give the `raw_zone_listing` from `warehouse/raw_catalog`, without reading any stored content.
+
+    The listing includes what the receiving loops have stored under `out_dir`. The catalog is brought up to
+    date first. Only its first build reads content, that of raw_objects, which doesn't record sizes.
+    """
+    return raw_zone.listing(_catalogued_zone(spark, data_dir, out_dir).entries(), prefix)
+
+
+@job
+def raw_zone_probe(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Tell for every key that a delivery asks for, of a file or a sidecar, whether it is taken, storing nothing.
+
+    The answers come from the catalog of `raw_zone_catalog`. Returns each key with the number of puts that
+    ask for it and, if it is taken, the stored object's time and size.
+    """
+    claims = receiving.puts_of(*read_tables(spark, data_dir, "broker_tasks", "socket_transfers"))
+    keys = claims.select(F.explode(F.array_distinct(F.array("object_key", "sidecar_key"))).alias("object_key"))
+    return _catalogued_zone(spark, data_dir, out_dir).probe(keys.groupBy("object_key").agg(F.count("*").alias("puts")))
+
+
+@job
+def folder_listing(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
+    """List a raw zone that is a bucket or folder of files, `data_dir`, from metadata alone.
+
+    No file is opened. Empty files and those named with a leading dot, which Spark's readers skip, are included.
+    """
+    return raw_zone.listing(list_files(spark, data_dir), prefix)
+
+
 @job
 def raw_zone_copy(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, prefix: str = "archive/"

@@ -1,10 +1,9 @@
 """Streaming jobs over the deliveries that land at the warehouse.
 
-Each reads the files that have landed since it last ran, in micro-batches of `files_per_batch`
-files, and returns its result over everything seen so far. The rows of those files may have any order.
-Run a job again with the same `out_dir` to go on.
+Each reads the files that have landed since it last ran, and returns its result over everything seen so
+far. The rows of those files may have any order. Run a job again with the same `out_dir` to go on, or
+give `poll_seconds`, where a job has it, to keep it running until it is stopped.
 
-Results must be exact however late a repeat arrives, which rules out watermarks. State that never
-expires is therefore kept in tables rather than in executor memory. Every write carries the name of
-its micro-batch, so a batch that is repeated after a stop takes effect once.
+Every write carries the name of its micro-batch, so a batch that is repeated after a stop takes effect
+once. What a job must remember lies in Spark's state store, or in the tables that it writes anyway.
 """

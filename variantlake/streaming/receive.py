@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from variantlake.operators.receiving import key_outcomes
 from variantlake.operators.warehouse import Warehouse
 from variantlake.session import together
+from variantlake.sources.filesystem import require_atomic_rename
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import job
 from variantlake.sources.tables import DataDir, read_table, read_tables
@@ -13,7 +14,11 @@ from variantlake.streaming.runner import drain_in_order
 
 @job
 def task_receive_stream(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Store each task's files and bundles, and return the acknowledgement of every item.
 
@@ -23,13 +28,17 @@ def task_receive_stream(
     """
     out = Outputs(spark, out_dir)
     warehouse = Warehouse(out, *read_tables(spark, data_dir, "raw_objects", "central_resources"))
-    drain_in_order(data_dir, "broker_tasks", out, "tasks", warehouse.receive_tasks, files_per_batch)
+    drain_in_order(data_dir, {"tasks": "broker_tasks"}, out, "tasks", warehouse.receive, files_per_batch, poll_seconds)
     return warehouse.task_acks.read()
 
 
 @job
 def socket_receive_stream(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Check each transfer's envelope, store its file and sidecar once, and return every transfer's outcome.
 
@@ -38,24 +47,32 @@ def socket_receive_stream(
     """
     out = Outputs(spark, out_dir)
     warehouse = Warehouse(out, read_table(spark, data_dir, "raw_objects"))
-    drain_in_order(data_dir, "socket_transfers", out, "sockets", warehouse.receive_transfers, files_per_batch)
+    lane = {"transfers": "socket_transfers"}
+    drain_in_order(data_dir, lane, out, "sockets", warehouse.receive, files_per_batch, poll_seconds)
     return warehouse.socket_acks.read()
 
 
 @job
 def raw_zone_concurrent_writers(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
     """Run both loops at the same time on one raw zone, and account for every key that was put.
 
     The loops share nothing but the output folder, so they could as well be separate applications. If
     one stops, the other goes on. Returns per key how many puts each lane made, how many of them stored
     the file or found the key taken, and the writer and hash of what the zone holds.
+
+    An object store is refused, since both loops could win a key there. Use `warehouse_lake_stream` on one.
     """
     out = Outputs(spark, out_dir)
+    require_atomic_rename(spark, out.folder)
     answers = together(
         spark,
-        lambda: task_receive_stream(spark, data_dir, out.folder, files_per_batch),
-        lambda: socket_receive_stream(spark, data_dir, out.folder, files_per_batch),
+        lambda: task_receive_stream(spark, data_dir, out.folder, files_per_batch, poll_seconds),
+        lambda: socket_receive_stream(spark, data_dir, out.folder, files_per_batch, poll_seconds),
     )
     return key_outcomes(*answers, Warehouse(out, read_table(spark, data_dir, "raw_objects")).raw_zone.read())

@@ -1,6 +1,7 @@
-"""Running a stream through everything that has landed."""
+"""Running a stream through everything that has landed, once or until it is stopped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
@@ -12,58 +13,80 @@ from variantlake.sources.scratch import cleaning_up, stage
 from variantlake.sources.tables import DataDir, read_stream
 
 
-def drain(stream: DataFrame, out: Outputs, name: str, process: Callable[[DataFrame, str], None]) -> None:
-    """Hand each new micro-batch to `process`, with a label that stays the same if the batch is repeated."""
+def drain(
+    stream: DataFrame,
+    out: Outputs,
+    name: str,
+    process: Callable[[DataFrame, str], object],
+    poll_seconds: float | None = None,
+    mode: str = "append",
+) -> list[dict]:
+    """Hand each new micro-batch to `process`, with a label that stays the same if the batch is repeated.
+
+    With `poll_seconds`, go on looking for new files at that interval until the query is stopped.
+    Returns Spark's reports on the latest batches.
+    """
 
     def run(rows: DataFrame, number: int) -> None:
         with cleaning_up(rows.sparkSession):
             process(rows, f"{name}-{number}")
 
+    trigger = {"processingTime": f"{poll_seconds:f} seconds"} if poll_seconds else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(run)
+        .outputMode(mode)
         .option("checkpointLocation", out.path(f"checkpoints/{name}"))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    return query.recentProgress
 
 
 def drain_in_order(
     data_dir: DataDir,
-    table: str,
+    lanes: Mapping[str, str],
     out: Outputs,
     name: str,
-    process: Callable[[DataFrame, str], None],
+    process: Callable[..., object],
     files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> None:
     """Like `drain`, for work that depends on the order of `received_at`, however the landed files overlap in time.
 
-    The stream takes everything that has landed, and that is handed on in spans of time, in each of
-    which about `files_per_batch` files end. A stop loses only the span in progress. Deliveries that land
-    behind those of an earlier run can only be taken after them, and are listed in `late/<name>`.
+    `process` gets the label, and the rows of each table under its name in `lanes`. The stream takes
+    everything that has landed, and that is handed on in spans of time, in each of which about
+    `files_per_batch` files end. A stop loses only the span in progress. Deliveries that land behind
+    those of an earlier batch can only be taken after them, and are listed in `late/<lane>`.
     """
+    streams = {lane: read_stream(out.spark, data_dir, table) for lane, table in lanes.items()}
+    columns = {lane: stream.drop("landed_in").columns for lane, stream in streams.items()}
     schedule = out.table(f"checkpoints/{name}_spans", "until bigint")
     received = F.unix_micros("received_at")
 
+    def by_lane(rows: DataFrame) -> dict[str, DataFrame]:
+        return {lane: rows.where(F.col("lane") == lane).select(*own) for lane, own in columns.items()}
+
     def in_spans(rows: DataFrame, batch: str) -> None:
         ends = rows.groupBy("landed_in").agg(F.max(received).alias("until"))
         span = F.ceil(F.row_number().over(Window.orderBy("until")) / files_per_batch) if files_per_batch else F.lit(0)
         spans = ends.withColumn("span", span).groupBy("span").agg(F.max("until").alias("until")).drop("span")
         bounds = sorted({row.until for row in schedule.append(spans, batch).collect()})
-        rows = stage(rows.drop("landed_in")) if len(bounds) > 1 else rows.drop("landed_in")
+        rows = stage(rows) if len(bounds) > 1 else rows
         if len(schedule.versions()) > 1:
             (reached,) = schedule.read(before=batch).agg(F.max("until")).first()
-            late = rows.where(received <= reached).select(rows.columns[0], "received_at")
-            out.table(f"late/{name}").append(late, batch)
+            for lane, late in by_lane(rows.where(received <= reached)).items():
+                out.table(f"late/{lane}").append(late.select(late.columns[0], "received_at"), batch)
         for number, (after, until) in enumerate(pairwise([-(1 << 63), *bounds])):
             label = f"{batch}-{number}"
             done = out.path(f"checkpoints/{name}_done/{label}")
             if not marks_in(out.spark, done):
                 with cleaning_up(out.spark):
-                    process(rows.where((received > after) & (received <= until)), label)
+                    process(label, **by_lane(rows.where((received > after) & (received <= until))))
                 claim(out.spark, done, label)
 
-    drain(read_stream(out.spark, data_dir, table), out, name, in_spans)
+    named = (stream.withColumn("lane", F.lit(lane)) for lane, stream in streams.items())
+    drain(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named), out, name, in_spans, poll_seconds)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from variantlake.functions.ids import SIDECAR_FOLDER, sidecar_key
 from variantlake.operators.messages import open_transfers, task_items
-from variantlake.sources.ledger import Ledger
+from variantlake.session import together
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import job
 from variantlake.sources.tables import DataDir, read_stream, read_table
 from variantlake.streaming.runner import drain
+from variantlake.streaming.state import StatefulStream, thinned
 
 _TALLIES = """
     maf_id string, partner_id string, announcements bigint, task_announcements bigint,
@@ -40,24 +41,28 @@ def duplicate_delivery_stream(
     """Count how often each file is announced, on either lane and after any delay.
 
     A file that the raw zone doesn't have yet enters `monitor/file_ledger` exactly once, for whatever
-    comes next to pick up.
+    comes next to pick up. The files seen so far are the stream's state, which never expires.
     """
     out = Outputs(spark, out_dir)
     tallies = out.table("monitor/announcements", _TALLIES)
-    ledger = Ledger(out, "monitor/file_ledger", _LEDGER, ["maf_id"])
+    ledger = out.table("monitor/file_ledger", _LEDGER)
     keys = read_table(spark, data_dir, "raw_objects").select("object_key")
     stored = keys.where(F.col("object_key").startswith(SIDECAR_FOLDER))
     has_sidecar = F.col("object_key") == sidecar_key("maf_id")
 
-    def record(announcements: DataFrame, batch: str) -> None:
-        announced = tallies.append(_tally(announcements), batch)
-        files = announced.groupBy("maf_id").agg(F.min("first_received_at").alias("received_at"))
+    def enter(unseen: DataFrame, batch: str) -> None:
         # Cut down to the batch's files first, the zone's keys needn't be shuffled.
-        present = stored.join(announced, has_sidecar, "left_semi")
-        ledger.enter(files.join(present, has_sidecar, "left_anti"), batch)
+        present = stored.join(unseen, has_sidecar, "left_semi")
+        ledger.append(unseen.join(present, has_sidecar, "left_anti"), batch)
 
     lanes = [read_stream(spark, data_dir, name, files_per_batch) for name in ("broker_tasks", "socket_transfers")]
-    drain(_announcements(*lanes), out, "duplicates", record)
+    announcements = _announcements(*lanes)
+    firsts = thinned(announcements.select("maf_id", "received_at"), "maf_id", "received_at").dropDuplicates(["maf_id"])
+    together(
+        spark,
+        lambda: drain(announcements, out, "duplicates", lambda rows, batch: tallies.append(_tally(rows), batch)),
+        lambda: StatefulStream(out, "new_files").drain(firsts, enter),
+    )
 
     files = tallies.read().groupBy("maf_id").agg(
         F.sum("announcements").alias("announcements"),

@@ -4,86 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.functions.ids import patient_of
-from variantlake.functions.text import non_empty, or_zero, place_of, trimmed
+from variantlake.functions.text import non_empty, place_of, trimmed
 from variantlake.operators.maf_files import explode_rows
 from variantlake.operators.raw_zone import open_payloads
 from variantlake.session import together
-from variantlake.sources.ledger import Ledger
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import job, stage
-from variantlake.sources.tables import DataDir
-from variantlake.streaming.runner import drain_in_order
+from variantlake.sources.tables import DataDir, read_stream
+from variantlake.streaming.runner import drain
+from variantlake.streaming.state import StatefulStream
 
-_COUNTS = ["row_count", "file_count", "sample_count", "patient_count"]
-_COUNTS_SCHEMA = ", ".join(["gene string", *(f"{name} bigint" for name in _COUNTS)])
+_FACTS = "gene string, kind string, member string, rows bigint"
+_COUNTS = "gene string, row_count bigint, file_count bigint, sample_count bigint, patient_count bigint"
+_KINDS = "file", "sample", "patient"
 
 
-def _genes_by(out: Outputs, name: str, owner: str) -> Ledger:
-    return Ledger(out, name, f"{owner} string, gene string", [owner, "gene"])
+def _facts(opened: DataFrame) -> DataFrame:
+    """That a gene occurs in a file, a sample or a patient (`member`); for a file, in how many `rows`.
 
-
-class GeneCounts:
-    """The counts table, and ledgers of the files, and of each gene's samples and patients, already counted.
-
-    A batch adds to each ledger what it doesn't have yet, and the counts grow by just those additions.
+    Equal files give equal facts, so a fact may be stated any number of times.
     """
+    rows = explode_rows(opened.where("readable"), ["transfer_id", "file_hash", "gene_at", "tumor_at"])
+    gene, sample = F.get("fields", "gene_at").alias("gene"), non_empty(trimmed(F.get("fields", "tumor_at")))
+    members = F.posexplode(F.array("file_hash", sample, patient_of(sample))).alias("at", "member")
+    mentions = rows.select("transfer_id", gene, members).where(~F.col("gene").isin("", "Unknown")).dropna()
+    is_file = F.col("at") == 0
+    counted = mentions.groupBy("gene", "at", "member", F.when(is_file, F.col("transfer_id")))
+    kind = F.get(F.lit(list(_KINDS)), "at").alias("kind")
+    return counted.agg(F.count_if(is_file).alias("rows")).select("gene", kind, "member", "rows")
 
-    def __init__(self, out: Outputs):
-        self.counts = out.table("monitor/gene_counts", _COUNTS_SCHEMA)
-        self.files = Ledger(out, "monitor/counted_files", "file_hash string, transfer_id bigint", ["file_hash"])
-        self.samples = _genes_by(out, "monitor/counted_samples", "sample_id")
-        self.patients = _genes_by(out, "monitor/counted_patients", "patient_id")
-        self.quarantine = out.table("quarantine/payloads")
-
-    def add(self, transfers: DataFrame, batch: str) -> None:
-        """Count the files of a micro-batch that haven't been counted."""
-        rows = explode_rows(self._new_files(transfers, batch), ["transfer_id", "gene_at", "tumor_at"])
-        gene, sample = F.get("fields", "gene_at"), non_empty(trimmed(F.get("fields", "tumor_at")))
-        calls = stage(rows.groupBy(gene.alias("gene"), "transfer_id", sample.alias("sample_id")).count())
-        calls = calls.where(~F.col("gene").isin("", "Unknown"))
 
-        named = calls.where(F.isnotnull("sample_id")).withColumn("patient_id", patient_of("sample_id"))
-
-        def unseen(ledger: Ledger) -> DataFrame:
-            return ledger.enter(named.select(*ledger.key).distinct(), batch)
+@job
+def gene_counts_stream(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Count rows, files, samples and patients per gene as files arrive, each distinct file once.
 
-        samples, patients = together(
-            transfers.sparkSession, lambda: unseen(self.samples), lambda: unseen(self.patients)
-        )
-        counts = self.counts.read(before=batch)
-        for growth in (
-            calls.groupBy("gene", "transfer_id").agg(F.sum("count").alias("row_count"), F.lit(1).alias("file_count")),
-            samples.select("gene", F.lit(1).alias("sample_count")),
-            patients.select("gene", F.lit(1).alias("patient_count")),
-        ):
-            counts = counts.unionByName(growth, allowMissingColumns=True)
-        self.counts.replace(counts.groupBy("gene").agg(*(or_zero(F.sum(name)).alias(name) for name in _COUNTS)), batch)
+    One stream opens the files, adds what they state to `monitor/gene_facts`, and puts unreadable payloads
+    into `quarantine/payloads`. A second one drops the facts that its state has seen, be they from a repeated
+    file or a repeated batch, and keeps `monitor/gene_counts` up to date.
+    """
+    out = Outputs(spark, out_dir)
+    counts, facts_folder = out.table("monitor/gene_counts", _COUNTS), out.path("monitor/gene_facts")
 
-    def _new_files(self, transfers: DataFrame, batch: str) -> DataFrame:
-        """One opened copy of each readable file that no earlier batch had. Unreadable ones are quarantined."""
+    def open_files(transfers: DataFrame, batch: str) -> None:
         payloads = transfers.select("transfer_id", F.col("payload").alias("content"))
         kept = ["transfer_id", "readable", "file_hash", "rows_before", "rows", "tumor_at"]
         gene_at = place_of("names", "Hugo_Symbol").alias("gene_at")
         opened = stage(open_payloads(payloads, "transfer_id", F.lit(True)).frame().select(*kept, gene_at))
-        readable = opened.where("readable").groupBy("file_hash").agg(F.min("transfer_id").alias("transfer_id"))
         unreadable = transfers.join(opened.where(~F.col("readable")), "transfer_id", "left_semi")
-        files, _ = together(
-            transfers.sparkSession,
-            lambda: self.files.enter(readable, batch),
-            lambda: self.quarantine.append(unreadable, batch),
+        together(
+            spark,
+            lambda: _facts(opened).write.parquet(facts_folder, mode="append"),
+            lambda: out.table("quarantine/payloads").append(unreadable, batch),
         )
-        return opened.join(files, "transfer_id", "left_semi")
-
-
-@job
-def gene_counts_stream(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Count rows, files, samples and patients per gene as files arrive, each distinct file once.
 
-    Keeps `monitor/gene_counts` up to date, and puts unreadable payloads into `quarantine/payloads`.
-    """
-    out = Outputs(spark, out_dir)
-    genes = GeneCounts(out)
-    drain_in_order(data_dir, "socket_transfers", out, "genes", genes.add, files_per_batch)
-    return genes.counts.read()
+    drain(read_stream(spark, data_dir, "socket_transfers", files_per_batch).drop("landed_in"), out, "genes", open_files)
+    facts = spark.readStream.schema(_FACTS).parquet(f"{facts_folder}/*.parquet")
+    members = (F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in _KINDS)
+    by_gene = facts.dropDuplicates(["gene", "kind", "member"]).groupBy("gene")
+    totals = by_gene.agg(F.sum("rows").alias("row_count"), *members)
+    StatefulStream(out, "gene_counts").drain(totals, counts.replace, mode="complete")
+    return counts.read()

@@ -4,11 +4,13 @@ import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache
+from operator import attrgetter
 from types import SimpleNamespace
 
 import regex
 
 from tests.brute_force.formats import (
+    DEPENDENTS,
     NORMAL,
     REQUIRED,
     SHAPES,
@@ -32,7 +34,7 @@ from tests.brute_force.formats import (
     trim,
     unzstd,
 )
-from tests.brute_force.site import first_id
+from tests.brute_force.site import first_id, pseudonyms
 
 
 def _is_item(item):
@@ -116,13 +118,23 @@ def socket_receive_stream(tables):
         yield t.transfer_id, outcome, t.key, sha(t.payload) if outcome in ("stored", "sidecar_exists") else None
 
 
-def raw_zone_both_lanes(tables):
+def _puts(tables):
     puts = [((t.received_at, 1, t.transfer_id, 1), t.key, t.meta, t.payload) for t in transfers(tables) if t.key]
     for task, no, item in live_items(tables, "Maf"):
         if (content := strict_base64(item["bytes_b64"])) is not None:
             puts.append(((task.received_at, 0, task.delivery_id, no), item_key(item), item["meta"], content))
+    return sorted(puts, key=lambda put: put[0])
+
+
+def raw_zone_probe(tables):
+    stored = {row.object_key: (row.stored_at, len(row.content)) for row in tables.raw_objects}
+    asked = Counter(own for _, key, meta, _ in _puts(tables) for own in {key, f"meta/{meta['maf_id']}.json"})
+    return [(key, count, key in stored, *stored.get(key, (None, None))) for key, count in asked.items()]
+
+
+def raw_zone_both_lanes(tables):
     zone = Zone(tables)
-    for (received_at, lane, source_id, _), *put in sorted(puts, key=lambda put: put[0]):
+    for (received_at, lane, source_id, _), *put in _puts(tables):
         zone.put(*put, ("task", "socket")[lane], source_id, received_at)
     return [(key, *described) for key, described in zone.items()]
 
@@ -255,13 +267,15 @@ def gene_counts_stream(tables):
             yield gene, len(found), len({file for file, _ in found}), len(samples), len(set(map(patient_of, samples)))
 
 
+def _opened(objects):
+    for object_key, content in objects:
+        if key := re.fullmatch(r"([^/]+)/([^/]+)\.maf(|\.zst|\.zstd)", object_key):
+            yield object_key, key[1], key[2], readable_maf(unzstd(content) if key[3] else content)
+
+
 @cache
 def maf_objects(tables):
-    found = []
-    for row in sorted(tables.raw_objects, key=lambda row: row.object_key):
-        if key := re.fullmatch(r"([^/]+)/([^/]+)\.maf(|\.zst|\.zstd)", row.object_key):
-            found.append((row.object_key, key[1], key[2], readable_maf(unzstd(row.content) if key[3] else row.content)))
-    return found
+    return list(_opened(sorted((row.object_key, row.content) for row in tables.raw_objects)))
 
 
 def stored_files(tables):
@@ -274,6 +288,39 @@ def sidecars(tables):
     return {key[1]: sidecar if fits(sidecar, SIDECAR) else None for key, sidecar in keyed if key}
 
 
+def sidecar_pairing_stream(tables):
+    announced, times = sidecars(tables), {row.object_key: row.stored_at for row in tables.raw_objects}
+    lone = set(announced)
+    for key, _, maf_id, _ in maf_objects(tables):
+        lag = times[f"meta/{maf_id}.json"] - times[key] if maf_id in announced else timedelta.max
+        if abs(lag) <= timedelta(hours=1):
+            lone.discard(maf_id)
+            yield key, maf_id, "paired", lag // timedelta(microseconds=1), dig(announced[maf_id], "partner_id")
+        else:
+            yield key, maf_id, "no_sidecar", None, None
+    yield from ((f"meta/{own}.json", own, "no_file", None, dig(announced[own], "partner_id")) for own in lone)
+
+
+def resend_alert_stream(tables):
+    episodes = defaultdict(list)
+    for task in deliveries(tables):
+        subjects = set()
+        for item in [] if task.is_malformed else task.items:
+            if item["kind"] == "Maf":
+                subjects.add(("Maf", "{partner_id}/{maf_id}".format(**item["meta"])))
+                continue
+            patients = [own for own in each(item["bundle"], "entry", "resource") if own["resourceType"] == "Patient"]
+            subjects |= {("Fhir", value) for patient in patients for value in each(patient, "identifier", "value")}
+        for own in (episodes[subject] for subject in subjects):
+            if not own or task.received_at - own[-1][-1].received_at > timedelta(hours=1):
+                own.append([])
+            own[-1].append(task)
+    for subject, run in ((subject, run) for subject, own in episodes.items() for run in own):
+        if all(task.is_expired for task in run):
+            names = sorted({task.task_id for task in run}), sorted({task.sender for task in run})
+            yield *subject, run[0].received_at, run[-1].received_at, len(run), *names
+
+
 def raw_zone_audit(tables):
     announced, loaded = sidecars(tables), {(row.partner_id, row.maf_id) for row in tables.variant_calls}
 
@@ -348,6 +395,66 @@ def lake_incremental_load(tables):
             yield *key, True, ingest_id, len(maf.rows), len(samples), positioned
 
 
+def _profiles(resources):
+    """For each identifier value of a store of (type, id, JSON): the size of its chart, its gender and its diagnosis."""
+    docs = [(kind, resource_id, load(text)) for kind, resource_id, text in sorted(resources)]
+    dependents = grouped((own for own in docs if own[0] in DEPENDENTS), lambda own: dig(own[2], "subject", "reference"))
+    spellings, charts = "AML DSRCT EPN EWS HGG MB NBL NHL Osteo Other Rhabdoid STS".split(), defaultdict(list)
+    for patient in (own for own in docs if own[0] == "Patient"):
+        for value in set(each(patient[2], "identifier", "value")):
+            charts[value] += patient, *dependents.get(f"Patient/{patient[1]}", [])
+    for value, chart in charts.items():
+        labelled = []
+        for kind, resource_id, doc in chart:
+            if kind == "Condition" and (code := trim(dig(doc, "code", "coding", 0, "code") or "")):
+                label = next((name for name in spellings if name.lower() == ascii_lower(code)), code)
+                age = dig(doc, "onsetAge", "value")
+                labelled.append((age is None, age or 0, resource_id, label))
+        yield value, (len(chart), dig(chart[0][2], "gender"), min(labelled)[-1] if labelled else None)
+
+
+def warehouse_lake_stream(tables):
+    zone = dict(sorted((row.object_key, row.content) for row in tables.raw_objects))
+    for _, key, _, content in _puts(tables):
+        zone.setdefault(key, content)
+    barcodes = attrgetter(TUMOR.lower(), NORMAL.lower())
+    held = grouped(tables.variant_calls, attrgetter("partner_id", "maf_id"))
+    files = {file: list(map(barcodes, rows)) for file, rows in held.items()}
+    for _, *file, maf in _opened(zone.items()):
+        if maf and tuple(file) not in files:
+            files[tuple(file)] = list(zip(*(_typed_column(maf, name.lower()) for name in (TUMOR, NORMAL))))
+    uses = [(own, file, not role) for file, rows in files.items() for row in rows for role, own in enumerate(row)]
+    profiles = dict(_profiles((*row[:2], row[-1]) for row in central_fhir_upsert(tables)))
+    for patient, own in grouped((use for use in uses if use[0] is not None), lambda use: patient_of(use[0])).items():
+        samples, own_files, as_tumor = zip(*own)
+        yield patient, len(set(samples)), len(set(own_files)), sum(as_tumor), *profiles.get(patient, (0, None, None))
+
+
+def pseudonym_moves(tables):
+    """Each crypto id that moves, with its new id and its site."""
+    owners = defaultdict(set)
+    for reply in tables.linkage_replies:
+        if None not in (ids := (first_id(reply, "cryptoid"), first_id(reply, "localid"))):
+            owners[ids[0]].add((reply.partner_id, ids[1]))
+    sole = {old: own.pop() for old, own in owners.items() if len(own) == 1}
+    return {old: (pseudonyms(tables)[own], own[0]) for old, own in sole.items() if pseudonyms(tables)[own] != old}
+
+
+def warehouse_pseudonym_migration(tables):
+    rows, holders = defaultdict(list), defaultdict(set)
+    for row in tables.variant_calls:
+        for patient, own in grouped([row.tumor_sample_barcode, row.matched_norm_sample_barcode], patient_of).items():
+            rows[patient].append(own)
+    for row in tables.central_resources:
+        for value in each(load(row.resource_json), "identifier", "value") if row.resource_type == "Patient" else []:
+            holders[value].add(row.resource_id)
+    in_use = rows.keys() | holders.keys()
+    for old, (new, site) in pseudonym_moves(tables).items():
+        if old in in_use:
+            samples = sorted({new + barcode[len(old) :] for row in rows[old] for barcode in row})
+            yield old, new, site, len(rows[old]), samples, sorted(holders[old]), new in in_use
+
+
 def portal_package_export(tables):
     for key, maf in stored_files(tables).items():
         samples = [sample for sample in maf.samples() if "_" in sample and not set(sample) & set("\t\r\n")]

@@ -107,6 +107,22 @@ def task_items(
     )
 
 
+def task_subjects(tasks: DataFrame) -> DataFrame:
+    """Each delivery with a well-formed body, expired or not, once for every `kind` and `subject` that it carries.
+
+    A Maf item's subject is `<partner_id>/<maf_id>`, and those of a Fhir item are its Patients' identifier values.
+    """
+
+    def subjects_of(item: Column) -> Column:
+        meta = item["file"]["meta"]
+        file = F.when(F.isnotnull(meta), F.array(key_of(meta["partner_id"], meta["maf_id"])))
+        names = F.coalesce(file, patient_identifiers(item["bundle"]["entries"]))
+        return F.transform(names, lambda name: F.struct(item["kind"].alias("kind"), name.alias("subject")))
+
+    subjects = F.array_distinct(F.flatten(F.transform(_opened_items(("identifiers",), None), subjects_of)))
+    return tasks.select(*tasks.drop("body").columns, F.inline(subjects))
+
+
 def open_transfers(transfers: DataFrame) -> DataFrame:
     """Add to each transfer its `suggested_name`, its `meta` if that is well-formed, and a verdict.
 

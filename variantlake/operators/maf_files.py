@@ -4,15 +4,12 @@ import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
-from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from variantlake.functions.codecs import inflate
@@ -20,21 +17,24 @@ from variantlake.functions.ids import is_sample_id
 from variantlake.functions.maf import NORMAL_BARCODE, TUMOR_BARCODE, Piece, cut_pieces, fields_of, records_of
 from variantlake.functions.text import (
     ascii_lower,
+    content_hash,
     let,
     literal_texts,
     non_empty,
     or_empty,
+    or_false,
     place_of,
     sorted_list,
     trimmed,
 )
-from variantlake.operators.frames import evaluate_once, spread
-from variantlake.sources.files import locate
-from variantlake.sources.scratch import stage, stage_measuring
+from variantlake.operators.frames import BROADCAST_BYTES, evaluate_once, parallelism
+from variantlake.sources.scratch import stage, stage_bucketed, stage_measuring
 
 PIECE_BYTES_SETTING = "spark.variantlake.pieceBytes"
 _DEFAULT_PIECE_BYTES = 8 << 20
 _BATCH_BYTES = 8 << 20
+# As many as Spark allows by default.
+_MAX_BUCKETS = 100_000
 _PIECES = pa.schema(
     {
         "content": pa.binary(),
@@ -49,7 +49,7 @@ _PIECES = pa.schema(
 
 @dataclass(frozen=True)
 class MafFiles:
-    """A set of files after one pass that has inflated, hashed and cut them, in two lanes by their real size.
+    """A set of files, inflated, hashed and cut, in two lanes by their real size.
 
     An ordinary file is a single piece, a row of `whole`, and is checked and cut into rows where it is
     read, without any shuffle. A large one has several `pieces`, which many tasks work on, so no task
@@ -63,6 +63,7 @@ class MafFiles:
     whole: DataFrame
     pieces: DataFrame | None
     comments: bool
+    attach: Callable[..., DataFrame] = lambda files, decisions, key: files.join(decisions, key)
 
     @classmethod
     def read(cls, files: DataFrame, key: str, compressed: Column | bool = False, comments: bool = True) -> "MafFiles":
@@ -70,41 +71,42 @@ class MafFiles:
 
         Turn `comments` off for files that are known to have none, so that a row may start with `#`.
         """
-        piece_bytes = int(files.sparkSession.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
-        schema = StructType([*files.drop("content").schema.toNullable(), *from_arrow_schema(_PIECES)])
-        cut = files.withColumn("_inflate", F.lit(compressed)).mapInArrow(partial(_cut, piece_bytes, comments), schema)
         is_whole = is_first_piece() & F.col("is_last_piece")
-        pieces, counts = stage_measuring(cut, partial=F.count_if(~is_whole))
+        pieces, counts = stage_measuring(_pieces_of(files, compressed, comments), partial=F.count_if(~is_whole))
         return cls(key, pieces.where(is_whole), pieces.where(~is_whole) if counts["partial"] else None, comments)
 
+    @classmethod
+    def scan(cls, files: DataFrame, key: str) -> "MafFiles":
+        """Like `read`, for plain files in a stored table, which costs less to scan again than to copy.
+
+        Ordinary files stay where they are and never leave the JVM. Only the large ones are cut and staged now.
+        """
+        is_large = or_false(F.length("content") > piece_bytes_of(files.sparkSession))
+        pieces, counts = stage_measuring(_pieces_of(files.where(is_large), False, True), pieces=F.count("*"))
+        return cls(key, as_single_pieces(files.where(~is_large)), pieces if counts["pieces"] else None, True)
+
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> "MafFiles":
         """Do the same to both lanes."""
         return replace(self, whole=step(self.whole), pieces=None if self.pieces is None else step(self.pieces))
 
-    def join(self, decisions: DataFrame) -> "MafFiles":
-        """Of freshly read files, keep those that have a row among the decisions, and add its columns.
+    def expecting(self, decision_bytes: int) -> "MafFiles":
+        """Prepare to `join` decisions of this measured size without shuffling the ordinary files.
 
-        Ordinary files aren't shuffled, however many decisions there are. Each decision travels to the
-        task that reads the staged file in which its own file lies.
+        Few decisions are broadcast. For more, or if broadcasts are turned off, each task writes its files
+        into one bucket of a staged table, and the decisions travel to those buckets.
         """
-        key = self.key
-
-        def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = pa.concat_batches(list(batches))
-            system, path = locate(unquote(own["staged_in"][0].as_py()))
-            with system.open_input_file(path) as file:
-                staged = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
-                for files in map(staged.read_row_group, range(staged.num_row_groups)):
-                    places = pc.index_in(files[key], own[key]).combine_chunks()
-                    added = own.drop_columns([key, "staged_in"]).take(places.drop_null())
-                    columns = [*files.filter(places.is_valid()).columns, *added.columns]
-                    yield from pa.table(columns, schema=arrow_schema).to_batches()
-
-        schema = StructType([*self.whole.schema, *decisions.drop(key).schema]).toNullable()
-        arrow_schema = to_arrow_schema(schema)
-        placed = decisions.join(self.whole.select(key, F.col("_metadata.file_path").alias("staged_in")), key)
-        whole = spread(placed, "staged_in").groupBy("staged_in").applyInArrow(attach, schema)
-        return replace(self, whole=whole, pieces=None if self.pieces is None else self.pieces.join(decisions, key))
+        spark = self.whole.sparkSession
+        if decision_bytes <= BROADCAST_BYTES and spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+            return replace(self, attach=lambda files, decisions, key: files.join(F.broadcast(decisions), key))
+        # The lower 33 bits of this id count a task's rows.
+        place = {"_task": F.spark_partition_id(), "_place": (F.monotonically_increasing_id() % (1 << 33)).cast("int")}
+        bucketed = stage_bucketed(self.whole.withColumns(place), "_task", min(parallelism(spark), _MAX_BUCKETS))
+        return replace(self, whole=bucketed, attach=_attach_by_bucket)
+
+    def join(self, decisions: DataFrame) -> "MafFiles":
+        """Of unopened files, keep those that have a row among the decisions, and add its columns."""
+        pieces = None if self.pieces is None else self.pieces.join(decisions, self.key)
+        return MafFiles(self.key, self.attach(self.whole, decisions, self.key), pieces, self.comments)
 
     def open(self) -> "MafFiles":
         """Add what the bytes hold.
@@ -145,6 +147,34 @@ def is_first_piece() -> Column:
     return F.col("piece_no") == 0
 
 
+def piece_bytes_of(spark: SparkSession) -> int:
+    """The size beyond which a file counts as large, and which its pieces have."""
+    return int(spark.conf.get(PIECE_BYTES_SETTING, str(_DEFAULT_PIECE_BYTES)))
+
+
+def as_single_pieces(files: DataFrame) -> DataFrame:
+    """Plain files as rows of the lane `whole`."""
+    content = F.coalesce("content", F.lit(b""))
+    facts = content, F.lit(0), F.lit(True), F.lit(0).cast("bigint"), F.lit(None).cast("binary"), content_hash(content)
+    return files.select(*files.drop("content").columns, *(fact.alias(name) for name, fact in zip(_PIECES.names, facts)))
+
+
+def _attach_by_bucket(files: DataFrame, decisions: DataFrame, key: str) -> DataFrame:
+    """The files that one task wrote get their decisions as one list, in which each finds its own by its place."""
+    decision = F.when(F.col("_is_decided"), F.struct(*decisions.drop(key).columns))
+    placed = files.select(key, "_task", "_place").join(decisions.withColumn("_is_decided", F.lit(True)), key, "left")
+    placed = placed.withColumn("_decision", decision)
+    lists = placed.groupBy("_task").agg(sorted_list(F.struct("_place", "_decision"))["_decision"].alias("_decisions"))
+    joined = files.join(lists.hint("shuffle_hash"), "_task").withColumn("_decision", F.get("_decisions", "_place"))
+    return joined.where(F.isnotnull("_decision")).select(*files.drop("_task", "_place").columns, "_decision.*")
+
+
+def _pieces_of(files: DataFrame, compressed: Column | bool, comments: bool) -> DataFrame:
+    schema = StructType([*files.drop("content").schema.toNullable(), *from_arrow_schema(_PIECES)])
+    cut = partial(_cut, piece_bytes_of(files.sparkSession), comments)
+    return files.withColumn("_inflate", F.lit(compressed)).mapInArrow(cut, schema)
+
+
 def _cut(piece_bytes: int, comments: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor()
 

@@ -29,10 +29,16 @@ from variantlake.operators.upload_checks import upload_files, upload_samples, ve
 from variantlake.session import together
 from variantlake.sources.files import write_files
 from variantlake.sources.outputs import Outputs, Table
-from variantlake.sources.scratch import stage
+from variantlake.sources.scratch import stage, stage_measuring
 from variantlake.sources.tables import SCHEMAS
 
 
+def stage_decisions(uploads: MafFiles, decisions: DataFrame) -> tuple[MafFiles, DataFrame]:
+    """Stage a row for each upload, and prepare the uploads for a join with rows of that size."""
+    staged, measured = stage_measuring(decisions, size=F.sum(F.octet_length(F.to_json(F.struct(*decisions.columns)))))
+    return uploads.expecting(measured["size"] or 0), staged
+
+
 def rewrite(uploads: MafFiles, accepted: DataFrame) -> MafFiles:
     """Pseudonymise the barcodes of the accepted uploads, each by its own `pseudonyms` (local_id, pseudonym).
 
@@ -178,6 +184,7 @@ class Shipment:
     uploads: MafFiles
     sites: DataFrame
     members: DataFrame
+    statuses: DataFrame
     decisions: DataFrame
 
     @classmethod
@@ -185,7 +192,7 @@ class Shipment:
         """Validate each upload, and make sure that each of its patients has a pseudonym and a sound chart."""
 
         def check_files() -> tuple[MafFiles, DataFrame]:
-            files = upload_files(uploads)
+            files = upload_files(uploads, is_stored=True)
             return files, stage(verdicts(files, sites))
 
         def check_charts() -> tuple[DataFrame, DataFrame]:
@@ -193,7 +200,8 @@ class Shipment:
             return members, stage(export_status(members, pseudonym_map(replies)))
 
         (files, judged), (members, statuses) = together(uploads.sparkSession, check_files, check_charts)
-        return cls(files, sites, members, stage(_decide(judged, statuses)))
+        files, decisions = stage_decisions(files, _decide(judged, statuses))
+        return cls(files, sites, members, statuses, decisions)
 
     def files(self) -> DataFrame:
         """One row per accepted upload with its `maf_id`, its `sidecar` and its compressed `payload`."""

@@ -18,9 +18,9 @@ HEADER_CODES = ["MafEmptyHeader", "MafDuplicateHeader", "MafMissingColumn"]
 _FEW_PATIENTS = 64
 
 
-def upload_files(uploads: DataFrame) -> MafFiles:
-    """The table of uploads, ready to be opened."""
-    return MafFiles.read(uploads.withColumnRenamed("body", "content"), "upload_id")
+def upload_files(uploads: DataFrame, is_stored: bool = False) -> MafFiles:
+    """The uploads, ready to be opened. A stored table is scanned as needed; any other frame is computed once."""
+    return (MafFiles.scan if is_stored else MafFiles.read)(uploads.withColumnRenamed("body", "content"), "upload_id")
 
 
 def _with_required(uploads: MafFiles, sites: DataFrame) -> MafFiles:

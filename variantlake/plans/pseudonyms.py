@@ -56,7 +56,7 @@ def linkage_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def sample_pseudonym_map(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Map every sample in a site's valid uploads to its pseudonymous id, and show those that have none."""
     uploads, sites, replies = read_tables(spark, data_dir, "maf_uploads", "partner_sites", "linkage_replies")
-    samples = upload_samples(verdicts(upload_files(uploads), sites))
+    samples = upload_samples(verdicts(upload_files(uploads, is_stored=True), sites))
     return pseudonyms.map_samples(samples, pseudonyms.pseudonym_map(replies))
 
 

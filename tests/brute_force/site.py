@@ -2,6 +2,7 @@
 
 import hmac
 import json
+import re
 from collections import Counter, defaultdict
 from functools import cache
 from types import SimpleNamespace
@@ -25,6 +26,7 @@ from tests.brute_force.formats import (
     load,
     patient_of,
     sha,
+    split_records,
     trim,
 )
 
@@ -565,3 +567,51 @@ def paged_identifiers(tables):
                 for value in each(entry["resource"], "identifier", "value"):
                     listed[value].add(number)
         yield from ((search_id, value, min(numbers), len(numbers)) for value, numbers in listed.items())
+
+
+def site_store_columnar(tables):
+    for row in (row for row in tables.site_resources if row.resource_type in SHAPES):
+        doc, shape = load(row.resource_json), SHAPES[row.resource_type]
+        kept = cut(doc or {}, shape)
+        found = list(leaves(kept))
+        endings = "identifier.value", "coding.code", "reference"
+        texts = [[value for path, value in found if path.endswith(ending)] for ending in endings]
+        numbers = [value for _, value in found if isinstance(value, float)]
+        yield row.partner_id, row.resource_type, row.resource_id, fits(doc, shape), kept.get("gender"), *texts, numbers
+
+
+def outgoing_leak_sweep(tables):
+    ids = {(patient.partner_id, value) for patient in patients(tables) for value in patient.values}
+    ids |= {(reply.partner_id, first_id(reply, "localid") or "") for reply in tables.linkage_replies}
+    by_site = grouped((own for own in ids if trim(own[1])), lambda own: own[0])
+    values = [
+        (site, "Fhir", local_id, url, value)
+        for site, local_id, url, _, text in patient_export_all(tables)
+        for _, value in leaves(load(text))
+        if isinstance(value, str)
+    ]
+    for u in created(tables):
+        # The leading field keeps a row that starts with "#" from being read as a comment.
+        rows = (split_records(f"x\t{record}".encode())[0][1:] for record in u.records[1:])
+        item = u.partner_id, "Maf", str(u.upload_id)
+        values += [(*item, name, field.decode()) for row in rows for name, field in zip(u.maf.names, row)]
+    leaks = cache(lambda site, value: [own for _, own in by_site.get(site, []) if own in value])
+    counts = Counter((*place, own) for *place, value in values for own in leaks(place[0], value))
+    return [(*finding, count) for finding, count in counts.items()]
+
+
+def chunks_of(body):
+    chunks = [b""]
+    for line in re.findall(rb"[^\n]*\n|[^\n]+", body):
+        chunks[-1] += line
+        chunks += [b""] * sha(line).startswith("0")
+    return [chunk for chunk in chunks if chunk]
+
+
+def upload_chunk_changes(tables):
+    seen = defaultdict(set)
+    for u in sorted(tables.maf_uploads, key=lambda u: (u.uploaded_at, u.upload_id)):
+        chunks = chunks_of(u.body)
+        new = {number: len(chunk) for number, chunk in enumerate(chunks, 1) if chunk not in seen[u.partner_id]}
+        seen[u.partner_id].update(chunks)
+        yield u.upload_id, len(chunks), sha("".join(map(sha, chunks)).encode()), list(new), sum(new.values())

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.brute_force import site
 from tests.support import assert_same_rows, tuples
 from variantlake.operators import receiving
 from variantlake.operators.messages import open_transfers
@@ -84,19 +85,50 @@ def test_without_broadcasts_the_rewrite_shuffles_decisions_but_no_file(spark, od
     assert "pseudonyms" in shuffled and "content" not in shuffled
 
 
-def test_the_round_trip_stages_no_payload(spark, odd, monkeypatch):
-    write, staged = DataFrameWriter.parquet, set()
+@pytest.fixture
+def staged(monkeypatch):
+    """The names of all columns that are staged."""
+    write, names = DataFrameWriter.parquet, set()
 
     def watched(writer, path, **options):
         if "/stage-" in path:
-            staged.update(writer._df.columns)
+            names.update(writer._df.columns)
         write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return names
+
+
+def test_the_round_trip_stages_no_payload(spark, odd, staged):
     transfer.site_to_lake_round_trip(spark, odd.folder)
     assert "sidecar_key" in staged and not {"payload", "body"} & staged
 
 
+@pytest.mark.parametrize("job", [uploads.maf_file_verdict, uploads.maf_header_report, uploads.upload_receipts])
+def test_ordinary_uploads_are_not_staged(spark, odd, monkeypatch, job):
+    write, rows = DataFrameWriter.parquet, []
+
+    def watched(writer, path, **options):
+        write(writer, path, **options)
+        if "content" in writer._df.columns:
+            rows.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    job(spark, odd.folder)
+    assert rows == [0]
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "bucketed"])
+def test_uploads_are_rewritten_with_a_scratch_folder_that_only_hadoop_can_open(spark, odd, tmp_path, threshold):
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.t{len(threshold)}.link./scratch", tmp_path.as_uri())
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", f"viewfs://t{len(threshold)}/scratch")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert_same_rows(tuples(uploads.upload_receipts(session, odd.folder)), site.upload_receipts(odd))
+    assert list(tmp_path.glob("variantlake/out-*")) and not session.catalog.listTables()
+
+
 def test_only_a_large_batch_has_the_zone_shuffled_and_gets_the_same_answers(spark, odd, monkeypatch, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

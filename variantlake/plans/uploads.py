@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.functions.maf import CORE_COLUMNS
-from variantlake.operators import charts, messages, shipping, upload_checks
+from variantlake.operators import charts, chunks, messages, shipping, upload_checks
+from variantlake.operators.landed_files import landed_files
+from variantlake.operators.leak_sweep import Sweep
 from variantlake.operators.maf_files import MafFiles, select_columns
 from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
 from variantlake.operators.shipping import Shipment
@@ -14,9 +16,12 @@ from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import job, stage
 from variantlake.sources.tables import DataDir, read_table, read_tables
 
+_CHUNKS = "site/upload_chunks"
+_SCANNED = [name.lower() for name in CORE_COLUMNS]
+
 
 def _uploads(spark: SparkSession, data_dir: DataDir) -> MafFiles:
-    return upload_checks.upload_files(read_table(spark, data_dir, "maf_uploads"))
+    return upload_checks.upload_files(read_table(spark, data_dir, "maf_uploads"), is_stored=True)
 
 
 def _sites(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -92,6 +97,27 @@ def upload_outbox(
     return messages.describe_outbox(*shipment.post_files(Outputs(spark, out_dir)))
 
 
+@job
+def outgoing_leak_sweep(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, settings_dir: str | None = None
+) -> DataFrame:
+    """Search all outgoing charts and files for any of their site's local ids, and send only the clean ones.
+
+    An id counts wherever it stands in a value, and whichever patient the value belongs to. Clean charts go to
+    `outgoing/bundles` and clean files to `outgoing/files`. The findings, which are returned, stay in
+    `site/leak_findings`, and the items that they hold back are listed in `site/held_back_items`.
+    """
+    out = Outputs(spark, out_dir)
+    sweep = Sweep.run(_check(spark, data_dir, settings_dir), read_table(spark, data_dir, "linkage_replies"))
+    (findings, _), *_ = together(
+        spark,
+        lambda: out.replace_all({"site/leak_findings": sweep.findings, "site/held_back_items": sweep.held_back()}),
+        lambda: shipping.write_with_sidecars(sweep.clean_files(), out.path("outgoing/files")),
+        lambda: ChartOutbox(out, "bundles", SITE_ID).send(sweep.clean_bundles()),
+    )
+    return findings
+
+
 @job
 def maf_rewrite_keep_blank(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Pseudonymise valid uploads but leave blank barcodes, so that tumor-only files can be shared too.
@@ -103,7 +129,7 @@ def maf_rewrite_keep_blank(spark: SparkSession, data_dir: DataDir, out_dir: str
     out = Outputs(spark, out_dir)
     uploads, replies = _uploads(spark, data_dir), read_table(spark, data_dir, "linkage_replies")
     judged = upload_checks.verdicts(uploads, _sites(spark, data_dir))
-    mapped = stage(shipping.upload_pseudonyms(judged, pseudonym_map(replies)))
+    uploads, mapped = shipping.stage_decisions(uploads, shipping.upload_pseudonyms(judged, pseudonym_map(replies)))
     is_complete = F.size("unmapped_ids") == 0
     rewritten = shipping.rewrite(uploads, mapped.where(is_complete).select("upload_id", "pseudonyms"))
     records, _ = together(
@@ -124,7 +150,18 @@ def maf_file_verdict(spark: SparkSession, data_dir: DataDir, out_dir: str | None
 @job
 def maf_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read the rows of all valid uploads into one table by column name, whatever each file's column order."""
-    return select_columns(_valid_uploads(spark, data_dir), ["upload_id"], [name.lower() for name in CORE_COLUMNS])
+    return select_columns(_valid_uploads(spark, data_dir), ["upload_id"], _SCANNED)
+
+
+@job
+def landed_maf_scan(spark: SparkSession, data_dir: DataDir, source_dir: str) -> DataFrame:
+    """Like `maf_scan`, straight from the files `<source_dir>/<partner_id>/*.maf`, which may be of any size.
+
+    Many tasks share a large file, also one with quoted line breaks, and no row ever holds all of it.
+    Returns the rows of the valid files by partner_id, file_name and row_no.
+    """
+    valid = upload_checks.valid_uploads(landed_files(spark, source_dir), _sites(spark, data_dir))
+    return select_columns(valid, ["partner_id", "file_name"], _SCANNED)
 
 
 @job
@@ -160,6 +197,25 @@ def upload_fingerprints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return upload_checks.repeated_uploads(prints)
 
 
+@job
+def upload_chunk_changes(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Fingerprint every upload chunk by chunk, and list the chunks that its site had never uploaded before.
+
+    Writes each chunk's position, length and hash to `site/upload_chunks`, for `upload_chunk_diff`.
+    """
+    uploads = read_table(spark, data_dir, "maf_uploads")
+    return chunks.chunk_changes(uploads, Outputs(spark, out_dir).table(_CHUNKS).replace(chunks.upload_chunks(uploads)))
+
+
+@job
+def upload_chunk_diff(spark: SparkSession, data_dir: str, first_id: int, second_id: int) -> DataFrame:
+    """Name the chunks that were removed, added or moved from one upload to another, without reading either.
+
+    `data_dir` is the output folder of `upload_chunk_changes`.
+    """
+    return chunks.differing_chunks(Outputs(spark, data_dir).table(_CHUNKS).read(), first_id, second_id)
+
+
 @job
 def upload_clinical_completeness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell for each patient of each valid upload whether the site has a clinical record, and how full it is."""

@@ -1,10 +1,17 @@
 """A text counts as JSON only if all of it is exactly one value."""
 
+import json
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.builders import at, reply
+from tests.support import assert_same_rows, tuples, write_tables
 from variantlake.functions.json_shapes import INTEGER, leaves_of, list_of, parse, record
+from variantlake.functions.json_tokens import walk
+from variantlake.plans import central_store, site_store
 
 TRAILERS = ["x", ",", "}", "]", "}}", " 1", ',"x":1', ',"value":%s', ",%s"]
 TRAILERS += ['},"x":{"y":1', '}} {"x":{"y":1', ',"end":true}']
@@ -22,3 +29,37 @@ def test_leaves_are_found_at_any_depth(spark):
     text = '{"n":null,"e":{},"l":[[1,true],{"s":"[x]"}],"d":' + '{"d":[' * 150 + '"deep"' + "]}" * 150 + "}"
     leaves = spark.range(1).select(F.inline(leaves_of(F.lit(text)))).withColumn("value", F.col("value").cast("string"))
     assert sorted(tuples(leaves)) == [(".".join("d" * 151), "deep"), ("l", "1"), ("l", "true"), ("l.s", "[x]")]
+
+
+def test_resources_beyond_the_parsers_depth_are_audited_and_counted(spark, tmp_path):
+    text = '{"id":"P1","n":null,"d":' + '{"d":[' * 1100 + '"x_P\\u0031",1' + "]}" * 1100 + "}"
+    resources = [("Patient", "whole", at(), text), ("Patient", "cut", at(), text[:-1])]
+    tables = write_tables(
+        tmp_path,
+        central_resources=resources,
+        site_resources=[("a", *row) for row in resources],
+        linkage_replies=[reply(1, "a", "P1", "X")],
+    )
+    deep, leaks = ".".join("d" * 1101), central_store.central_leak_audit(spark, tables.folder)
+    assert_same_rows(tuples(leaks.select("resource_id", "path")), [("whole", "id"), ("whole", deep)])
+    census = site_store.fhir_field_census(spark, tables.folder).select("path", "resource_count", "value_count")
+    assert_same_rows(tuples(census), [("id", 1, 1), (deep, 1, 2)])
+
+
+DOCUMENTS = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.text(max_size=2),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=1), inner, max_size=3),
+)
+
+
+@given(DOCUMENTS, st.integers(0, 12), st.integers(0, 1), st.sampled_from(["", *'{}[],:"0 ', '"a"']))
+def test_the_walk_accepts_just_what_is_json(document, place, removed, inserted):
+    def is_read_by(reader):
+        try:
+            reader(text[:place] + inserted + text[place + removed :])
+        except ValueError:
+            return False
+        return True
+
+    text = json.dumps(document)
+    assert is_read_by(lambda changed: list(walk(changed))) == is_read_by(json.loads)

@@ -7,11 +7,13 @@ any type.
 import json
 import math
 from collections.abc import Iterator
+from contextlib import suppress
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from variantlake.functions.fhir import BUNDLE, SHAPES
 from variantlake.functions.json_shapes import NUMBER
@@ -37,6 +39,14 @@ _LISTS = frozenset([*_OTHER_LISTS, *(name for name, shape in _KNOWN.items() if i
 _OBJECTS = _LISTS | _KNOWN.keys()
 _MEASURES = frozenset(name for name in _OBJECTS - _LISTS if any(field.dataType == NUMBER for field in _KNOWN[name]))
 
+_ENTRY = {
+    "resource_type": pa.string(),
+    "resource": pa.struct({"id": pa.string(), "json": pa.string()}),
+    "request": pa.struct({"method": pa.string(), "url": pa.string()}),
+}
+_OPENED = pa.struct({"type": pa.string(), "entries": pa.list_(pa.struct(_ENTRY))})
+_SPELLING = {"ensure_ascii": False, "separators": (",", ":")}
+
 
 def _name(element: ElementTree.Element) -> str:
     return element.tag.rpartition("}")[2]
@@ -49,14 +59,14 @@ def _number(text: str) -> float | str:
         return text
 
 
-def _content(element: ElementTree.Element) -> object:
+def _content(element: ElementTree.Element, fields_of: dict[ElementTree.Element, dict]) -> object:
     """An element's plain value, or else its children as fields; None if it has neither."""
     name = _name(element)
     if "value" in element.attrib:
         return element.attrib["value"]
     if name == "resource" and len(element):
-        return {"resourceType": _name(element[0]), **_fields(element[0])}
-    fields = _fields(element)
+        return {"resourceType": _name(element[0]), **fields_of[element[0]]}
+    fields = fields_of[element]
     if name in _MEASURES and isinstance(fields.get("value"), str):
         fields["value"] = _number(fields["value"])
     # Within a coding, `code` is a plain value and not a concept.
@@ -65,24 +75,57 @@ def _content(element: ElementTree.Element) -> object:
     return fields if fields or name in _OBJECTS else None
 
 
-def _fields(element: ElementTree.Element) -> dict:
-    found = {name: [value] for name, value in element.attrib.items() if name == "url"}
-    for child in element:
-        if (content := _content(child)) is not None:
-            found.setdefault(_name(child), []).append(content)
-    return {name: values if name in _LISTS or len(values) > 1 else values[0] for name, values in found.items()}
-
+def _fields(root: ElementTree.Element) -> dict:
+    """An element's children by name. Descendants are done before their parents, so no depth is too great."""
+    fields_of = {}
+    for element in reversed(list(root.iter())):
+        found = {name: [value] for name, value in element.attrib.items() if name == "url"}
+        for child in element:
+            if (content := _content(child, fields_of)) is not None:
+                found.setdefault(_name(child), []).append(content)
+        fields_of[element] = {name: own if name in _LISTS or len(own) > 1 else own[0] for name, own in found.items()}
+    return fields_of[root]
+
+
+def _spelled(document: dict) -> str:
+    """Compact JSON. What is too deep for the standard encoder is spelled from a stack, on which text is bytes."""
+    with suppress(RecursionError):
+        return json.dumps(document, **_SPELLING)
+    parts, pending = [], [document]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, dict):
+            inner = [part for name, value in item.items() for part in (b",", name, b":", value)]
+            pending += reversed([b"{", *inner[1:], b"}"])
+        elif isinstance(item, list):
+            pending += reversed([b"[", *[part for value in item for part in (b",", value)][1:], b"]"])
+        else:
+            parts.append(item.decode() if isinstance(item, bytes) else json.dumps(item, **_SPELLING))
+    return "".join(parts)
+
+
+def _field(parent: object, name: str, kind: type = str) -> object:
+    """A field of an object, if it has one of that name and kind."""
+    return parent[name] if isinstance(parent, dict) and isinstance(parent.get(name), kind) else None
+
+
+def _opened(text: str) -> dict | None:
+    def open_entry(entry: object) -> dict:
+        resource, request = _field(entry, "resource", dict), _field(entry, "request", dict)
+        return {
+            "resource_type": _field(resource, "resourceType"),
+            "resource": {"id": _field(resource, "id"), "json": _spelled(resource)},
+            "request": {name: _field(request, name) for name in ("method", "url")},
+        }
 
-def _as_json(text: str) -> str | None:
     try:
-        root = ElementTree.fromstring(text)
-        document = {"resourceType": _name(root), **_fields(root)}
-    except (ElementTree.ParseError, RecursionError):
+        bundle = _fields(ElementTree.fromstring(text))
+    except ElementTree.ParseError:
         return None
-    return json.dumps(document, ensure_ascii=False, separators=(",", ":"))
+    return {"type": _field(bundle, "type"), "entries": list(map(open_entry, bundle.get("entry", [])))}
 
 
-@F.arrow_udf(StringType())
-def xml_to_json(documents: pa.Array) -> pa.Array:
-    """A FHIR XML document as JSON; null unless it is well-formed XML."""
-    return pa.array([_as_json(text or "") for text in documents.to_pylist()], pa.string())
+@F.arrow_udf(from_arrow_type(_OPENED))
+def read_xml_bundle(documents: pa.Array) -> pa.Array:
+    """A bundle's type, and its entries with their request and their resource as JSON; null unless it is XML."""
+    return pa.array([_opened(text or "") for text in documents.to_pylist()], _OPENED)

@@ -31,18 +31,21 @@ def read_resources(store: DataFrame, facts: Sequence[str], types: Sequence[str]
     return read.select(*(name for name in store.columns if name != "resource_json"), "facts.*")
 
 
-def chart_members(store: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
-    """The resources that can belong to a chart.
+def with_patient_key(store: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
+    """The resources of the four types with some facts, and with what ties them to a chart.
 
-    `patient_key` is the logical id of the Patient that a resource is or names as its subject.
+    `patient_key` is the logical id of the Patient that a resource is or names as its subject, if any.
     `identifiers` has a Patient's identifier values and is null for dependents.
     """
     resources = read_resources(store, ["identifiers", "subject", *facts])
     patient_key = F.when(is_patient(), F.col("resource_id")).otherwise(referenced_id("subject", "Patient"))
-    members = resources.withColumns(
-        {"patient_key": patient_key, "identifiers": F.when(is_patient(), or_empty("identifiers"))}
-    )
-    return members.drop("subject").where(F.isnotnull("patient_key"))
+    ties = {"patient_key": patient_key, "identifiers": F.when(is_patient(), or_empty("identifiers"))}
+    return resources.withColumns(ties).drop("subject")
+
+
+def chart_members(store: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
+    """Those resources `with_patient_key` that can belong to a chart."""
+    return with_patient_key(store, facts).where(F.isnotnull("patient_key"))
 
 
 def per_patient(members: DataFrame, scope: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -106,9 +109,9 @@ def completeness(samples: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def identifier_counts(store: DataFrame) -> DataFrame:
-    """Per site, how many Patients and identifiers there are, and how many values several Patients hold."""
-    entries = site_patients(store).select("*", F.posexplode_outer("identifiers").alias("at", "value"))
+def identifier_counts(patients: DataFrame) -> DataFrame:
+    """Per site, how many `site_patients` and identifiers there are, and how many values several Patients hold."""
+    entries = patients.select("*", F.posexplode_outer("identifiers").alias("at", "value"))
     is_first_mention = F.array_position("identifiers", F.col("value")) == F.col("at") + 1
     values = entries.groupBy("partner_id", "value").agg(
         F.count_if(or_zero("at") == 0).alias("patients"),

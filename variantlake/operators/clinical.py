@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.fhir import DEPENDENT_TYPES, DIAGNOSES, diagnosis_label, first_code, referenced_id, url_of
-from variantlake.functions.json_shapes import leaves_of
 from variantlake.functions.text import first_where, sorted_set
 from variantlake.operators.charts import chart_members, per_chart, per_patient, read_resources
 from variantlake.operators.frames import lookup_side
 from variantlake.operators.graphs import follow_links
+from variantlake.operators.json_leaves import with_leaves
 from variantlake.operators.pseudonyms import pivot_replies
 from variantlake.sources.resource_store import CENTRAL_KEY
 from variantlake.sources.scratch import stage
 
+PROFILE_FACTS = ["gender", "code", "onset_age"]
 _REFERENCE_FIELDS = ["subject", "focus", "extension"]
 
 
 def patient_profiles(store: DataFrame) -> DataFrame:
-    """For each identifier value, `patient_id`: its chart's counts, gender, diagnosis and onset age.
+    """For each identifier value, `patient_id`: its chart's counts, gender, diagnosis and onset age."""
+    return profiles_of(chart_members(store, PROFILE_FACTS))
+
+
+def profiles_of(members: DataFrame) -> DataFrame:
+    """The same from `chart_members` that were read with the PROFILE_FACTS.
 
     The diagnosis is that of the labelled Condition with the earliest onset, and the gender that of
     the Patient with the lowest id.
     """
-    members = chart_members(store, ["gender", "code", "onset_age"])
     members = members.withColumn("label", F.when(F.col("resource_type") == "Condition", diagnosis_label("code")))
     onset = F.struct(F.isnull("onset_age").alias("is_undated"), "onset_age", "resource_id", "label")
     patients = per_patient(members, [], gender=F.max("gender"), onset=F.min(F.when(F.isnotnull("label"), onset)))
@@ -98,7 +103,7 @@ def leaked_local_ids(store: DataFrame, replies: DataFrame) -> DataFrame:
         .groupBy("local_id")
         .agg(sorted_set("partner_id").alias("partner_ids"))
     )
-    leaves = store.select(*CENTRAL_KEY, F.inline(leaves_of("resource_json")))
+    leaves = with_leaves(store, "resource_json").select(*CENTRAL_KEY, F.inline("leaves"))
     cut = F.split(F.replace(F.col("value").cast("string"), F.lit("_"), F.lit("/")), "/")
     strings = leaves.where(F.schema_of_variant("value") == "STRING")
     pieces = strings.select(*CENTRAL_KEY, "path", F.explode(cut).alias("local_id"))

@@ -1,45 +1,23 @@
 """The sites' identifiable FHIR stores: loading pushed XML, and what of their content may leave."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.fhir import IDENTIFIER, REFERENCE, SHAPES, is_transaction, stored_facts
-from variantlake.functions.fhir_xml import xml_to_json
-from variantlake.functions.json_shapes import TEXT, leaves_of, list_of, parse, paths_of, record
-from variantlake.functions.text import let, or_empty, or_false
+from variantlake.functions.fhir_xml import read_xml_bundle
+from variantlake.functions.json_shapes import TEXT, list_of, parse, paths_of, record
+from variantlake.functions.text import or_empty, or_false
 from variantlake.operators.frames import evaluate_once
+from variantlake.operators.json_leaves import with_leaves
 
-_XML_VALUE = record(_value=TEXT)
-_XML_ENVELOPE = record(type=_XML_VALUE, entry=list_of(record(request=record(method=_XML_VALUE, url=_XML_VALUE))))
-_RESOURCES = record(entry=list_of(record(resource=TEXT)))
 _ANY_RESOURCE = record(gender=TEXT, subject=REFERENCE, identifier=list_of(IDENTIFIER))
 
 
 def open_pushed(pushed: DataFrame) -> DataFrame:
-    """Each pushed XML file with its `entries`, or with the `refusal` that keeps all of it out.
-
-    The bundle's type and requests are read under their schema. Its resources may be of any type and
-    are stored whole, so they are converted to JSON, where their own shapes read them.
-    """
-
-    def open_entry(entry: Column, at: Column) -> Column:
-        request = F.get("envelope.entry", at)["request"]
-        return let(
-            F.from_json(entry["resource"], record(resourceType=TEXT, id=TEXT)),
-            lambda head: F.struct(
-                head["resourceType"].alias("resource_type"),
-                F.struct(head["id"].alias("id"), entry["resource"].alias("json")).alias("resource"),
-                F.struct(*(request[name]["_value"].alias(name) for name in ("method", "url"))).alias("request"),
-            ),
-        )
-
-    converted = evaluate_once(pushed, as_json=xml_to_json("bundle_xml"))
-    envelope = F.from_xml("bundle_xml", _XML_ENVELOPE, {"ignoreSurroundingSpaces": "false"})
-    envelope = F.when(F.isnotnull("as_json"), envelope)
-    parsed = evaluate_once(converted, envelope=envelope, bundle=parse("as_json", _RESOURCES))
-    opened = evaluate_once(parsed, entries=or_empty(F.transform("bundle.entry", open_entry)))
-    refusal = F.when(F.isnull("as_json"), "bad_xml").when(
-        ~is_transaction(F.col("envelope.type._value"), F.col("entries")), "invalid_transaction"
+    """Each pushed XML file with its `entries`, or with the `refusal` that keeps all of it out."""
+    opened = evaluate_once(pushed, bundle=read_xml_bundle("bundle_xml")).withColumn("entries", F.col("bundle.entries"))
+    refusal = F.when(F.isnull("bundle"), "bad_xml").when(
+        ~is_transaction(F.col("bundle.type"), F.col("entries")), "invalid_transaction"
     )
     return opened.select(
         "file_id",
@@ -96,7 +74,7 @@ def whitelist(store: DataFrame) -> DataFrame:
 def field_census(store: DataFrame) -> DataFrame:
     """Every path that holds a value in the raw JSON, how often, and whether the exchange format keeps it."""
     objects = store.where(F.col("resource_json").rlike(r"\A\s*+\{"))
-    listed = evaluate_once(objects, paths=F.sort_array(leaves_of("resource_json")["path"]))
+    listed = evaluate_once(with_leaves(objects, "resource_json"), paths=F.sort_array("leaves.path"))
     paths = listed.select("partner_id", "resource_type", "paths", F.posexplode("paths").alias("at", "path"))
     is_first = ~F.col("path").eqNullSafe(F.get("paths", F.col("at") - 1))
     exported = F.coalesce(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.operators import charts, site_store
+from variantlake.operators.typed_store import TypedStore
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.resource_store import SITE_KEY, open_site_store
@@ -19,8 +20,8 @@ def _store(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def site_store_load(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Upsert the pushed XML transactions into the sites' stores, and describe every resource afterwards.
 
-    A file applies whole or not at all. Writes the store to `site/store/resources` and the refused
-    files to `site/push_quarantine`.
+    A file applies whole or not at all. Writes the store to `site/store`, as a snapshot and the writes
+    since, and the refused files to `site/push_quarantine`.
     """
     out = Outputs(spark, out_dir)
     pushed = stage(site_store.open_pushed(read_table(spark, data_dir, "pushed_bundles")))
@@ -62,7 +63,44 @@ def fhir_field_census(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 @job
 def patient_identifier_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each site's Patients and identifiers, to size a full export and check it afterwards."""
-    return charts.identifier_counts(_store(spark, data_dir))
+    return charts.identifier_counts(charts.site_patients(_store(spark, data_dir)))
+
+
+@job
+def site_store_columnar(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Convert the JSON stores into `site/typed_resources`, nested Parquet with a column for each exchange field.
+
+    Returns each resource as read back, with its identifier values, codes, references and numbers.
+    """
+    typed = TypedStore(Outputs(spark, out_dir))
+    typed.replace(_store(spark, data_dir))
+    return typed.describe()
+
+
+def _typed_store(spark: SparkSession, data_dir: DataDir, out_dir: str | None) -> TypedStore:
+    typed = TypedStore(Outputs(spark, out_dir))
+    if not typed.table.versions():
+        typed.replace(_store(spark, data_dir))
+    return typed
+
+
+@job
+def columnar_identifier_counts(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, partner_id: str | None = None
+) -> DataFrame:
+    """Give the `patient_identifier_counts` of one site or all, reading only identifier values and no JSON.
+
+    They are as of the last `site_store_columnar` in `out_dir`, which is run first if there was none.
+    """
+    return charts.identifier_counts(_typed_store(spark, data_dir, out_dir).patients(partner_id))
+
+
+@job
+def columnar_identifiers(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, partner_id: str | None = None
+) -> DataFrame:
+    """List the distinct identifier values of one site or all, as cheaply as `columnar_identifier_counts` counts."""
+    return _typed_store(spark, data_dir, out_dir).identifier_values(partner_id)
 
 
 @job

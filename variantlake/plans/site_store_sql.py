@@ -14,6 +14,10 @@ SELECT partner_id, count(*) AS patients, count(*) FILTER (len(identifiers) > 0)
     (SELECT count(*) FROM holders WHERE holders.partner_id = p.partner_id AND holder_count > 1) AS shared_identifiers
 FROM patients p GROUP BY partner_id"""
 
+PATIENT_IDENTIFIERS = f"""
+WITH {_STORE}
+SELECT DISTINCT partner_id, value AS local_id FROM held"""
+
 PATIENT_LOOKUP = f"""
 WITH {_STORE},
 matches AS (

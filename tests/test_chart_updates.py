@@ -92,6 +92,33 @@ def test_the_sync_follows_a_resource_from_chart_to_chart_across_a_stop(spark, tm
     assert [row.file_id for row in written(spark, tmp_path, "site/push_quarantine")] == [4]
 
 
+def test_files_that_arrive_after_their_month_has_run_or_stopped_are_synced_once(spark, tmp_path, stop_at):
+    def sync(*genders):
+        fields = '<identifier><value value="P1"/></identifier><gender value="{}"/>'
+        files = [pushed(day, day, "Patient", "r", fields.format(gender)) for day, gender in enumerate(genders)]
+        tables = write_tables(tmp_path / "".join(genders), pushed_bundles=files, **ONE_PATIENT)
+        return sorted(row.run_name for row in patient_export.clinical_sync(spark, tables.folder, tmp_path).collect())
+
+    assert sync("a") == ["2025-03"]
+    stop_at("outgoing/bundle_tasks", lambda: sync("a", "b"))
+    assert sync("a", "b", "c") == sync("a", "b", "c") == ["2025-03", "2025-03_2", "2025-03_3"]
+    assert central(spark, tmp_path)["r"]["gender"] == "c"
+
+
+def test_xml_of_any_depth_is_loaded_whole_and_synced(spark, tmp_path):
+    def deep(file_id, depth):
+        nest = f'{"<note>" * depth}<text value="é"/>{"</note>" * depth}'
+        return pushed(file_id, 0, "Patient", depth, f'{nest}<identifier><value value="P1"/></identifier>')
+
+    tables = write_tables(tmp_path, pushed_bundles=[deep(1, 600), deep(2, 20_000)], **ONE_PATIENT)
+    loaded = site_store.site_store_load(spark, tables.folder, tmp_path / "load")
+    assert_same_rows(tuples(loaded.select("resource_id", "identifier_values")), [("600", ["P1"]), ("20000", ["P1"])])
+    for row in written(spark, tmp_path / "load", "site/store/resources"):
+        depth = int(row.resource_id)
+        assert '"note":[{' * depth + '"text":"é"' + "}]" * depth + ',"identifier"' in row.resource_json
+    assert [row.resource_count for row in patient_export.clinical_sync(spark, tables.folder).collect()] == [2]
+
+
 def test_a_raw_chart_keeps_every_field_and_an_empty_one_has_a_bundle(spark, tmp_path):
     resources = [patient("r", "P1", name=[{"family": "Made-up"}]), dependent("Condition", "c", "r", note="100%")]
     tables = write_tables(tmp_path, site_resources=[("a", *stored(resource)) for resource in resources], **ONE_PATIENT)

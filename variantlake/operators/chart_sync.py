@@ -1,5 +1,7 @@
 """Keeping the warehouse's clinical store in step with the sites' stores, one load at a time."""
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +29,29 @@ class ChartSync:
         self.store = open_site_store(out, resources)
         self.outbox = task_outbox(out, sites)
         self.central = Warehouse(out).clinical
+        self.taken = out.table("site/sync_files", "file_id bigint")
         self.failures = out.table("site/sync_failures")
 
     def run(self, name: str, pushed: DataFrame, everything: bool = False) -> None:
         """Load newly pushed XML files, send the charts that have changed, and apply them centrally.
 
         Only the charts that the files touch are built, so a run costs little more than a scan of the
-        store. Ask for `everything` in the first run and after pseudonyms have changed. A run can be
-        repeated under its name after a stop, and does nothing once it has finished.
+        store. Ask for `everything` in the first run and after pseudonyms have changed. Files that an earlier
+        run has taken are skipped. A run can be repeated under its name after a stop. If it is then given
+        further files, these make runs of their own, `<name>_2` and so on.
         """
-        if any(version.label == name for version in self.failures.versions()):
-            return
+        for label in chain([name], (f"{name}_{number}" for number in count(2))):
+            if any(version.label == label for version in self.failures.versions()):
+                continue
+            was_stopped = any(version.label == label for version in self.taken.versions())
+            new = pushed.select("file_id").join(self.taken.read(), "file_id", "left_anti")
+            if label == name or was_stopped or not new.isEmpty():
+                # A run's files are settled first, so that a stop can't mix later ones into half of its writes.
+                self._load(label, pushed.join(self.taken.append(new, label), "file_id", "left_semi"), everything)
+            if not was_stopped:
+                return
+
+    def _load(self, name: str, pushed: DataFrame, everything: bool) -> None:
         with cleaning_up(self.out.spark):
             opened = stage(site_store.open_pushed(pushed))
             refused = opened.where(F.isnotnull("refusal")).drop("entries")

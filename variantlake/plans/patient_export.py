@@ -157,8 +157,8 @@ def clinical_sync(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
 
     Writes the stores to `site/store`, refused files to `site/push_quarantine`, ids that can't be
     exported to `site/sync_failures`, the tasks to `outgoing/bundle_tasks`, and their effect to an empty
-    `warehouse/clinical`. Finished months are skipped, so use `ChartSync.run` for loads on another
-    schedule. Returns each chart that was sent, by run, as new or changed.
+    `warehouse/clinical`. Run it as often as you like: files that arrive after their month has run make
+    further runs, `YYYY-MM_2` and so on. Returns each chart that was sent, by run, as new or changed.
     """
     store, pushed, replies = read_tables(spark, data_dir, "site_resources", "pushed_bundles", "linkage_replies")
     sites = read_table(spark, data_dir, "partner_sites")

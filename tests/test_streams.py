@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, land, tuples, written
 from variantlake.operators.warehouse import Warehouse
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.tables import read_table
-from variantlake.streaming import arrival, duplicates, expiry, expiry_sql, gene_counts, receive
+from variantlake.streaming import arrival, duplicates, expiry, expiry_sql, gene_counts, lake, receive
 
 LANES = {"broker_tasks": "delivery_id", "socket_transfers": "transfer_id"}
 PIECES = 3
@@ -27,7 +27,7 @@ def run_in_pieces(spark, tmp_path, stop_at):
     def run(job, tables, stopped_table):
         folder = tmp_path / "landing"
         folder.mkdir()
-        for name in ("raw_objects", "central_resources"):
+        for name in ("raw_objects", "central_resources", "variant_calls"):
             shutil.copyfile(f"{tables.folder}/{name}.parquet", folder / f"{name}.parquet")
 
         def land_piece(number):
@@ -143,3 +143,10 @@ def test_gene_counts(spark, tmp_path, run_in_pieces, deliveries):
     assert_same_rows(result, warehouse.gene_counts_stream(deliveries))
     unreadable = [row.transfer_id for row in deliveries.socket_transfers if not readable_maf(unzstd(row.payload))]
     assert sorted(row.transfer_id for row in written(spark, tmp_path, "quarantine/payloads")) == sorted(unreadable)
+
+
+def test_the_whole_warehouse(spark, sample, tmp_path, run_in_pieces):
+    expected = list(warehouse.warehouse_lake_stream(sample))
+    assert_same_rows(run_in_pieces(lake.warehouse_lake_stream, sample, "lake/sample_files"), expected)
+    calls = read_table(spark, [sample.folder, tmp_path], "variant_calls")
+    assert calls.dropna(subset="tumor_sample_barcode").count() == sum(row[3] for row in expected)

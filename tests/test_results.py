@@ -11,9 +11,12 @@ from variantlake.plans import (
     cohort_sql,
     lake,
     lake_sql,
+    migration,
     patient_export,
     portal,
     portal_sql,
+    positions,
+    positions_sql,
     pseudonyms,
     pseudonyms_sql,
     raw_zone,
@@ -26,7 +29,8 @@ from variantlake.plans import (
     uploads,
     uploads_sql,
 )
-from variantlake.streaming import arrival, duplicates, expiry, expiry_sql, gene_counts, receive
+from variantlake.streaming import arrival, duplicates, expiry, expiry_sql, gene_counts, pairing, receive, resend
+from variantlake.streaming.lake import warehouse_lake_stream
 
 STATED_IN_SQL = {
     uploads.upload_fingerprints: uploads_sql.UPLOAD_FINGERPRINTS,
@@ -63,6 +67,11 @@ STATED_IN_SQL = {
     cohort.tumor_pair_comparison: cohort_sql.TUMOR_PAIR_COMPARISON,
     cohort.near_duplicate_samples: cohort_sql.NEAR_DUPLICATE_SAMPLES,
     expiry.task_expiry_stream: expiry_sql.TASK_EXPIRY,
+    site_store.columnar_identifier_counts: site_store_sql.PATIENT_IDENTIFIER_COUNTS,
+    site_store.columnar_identifiers: site_store_sql.PATIENT_IDENTIFIERS,
+    raw_zone.raw_zone_catalog: raw_zone_sql.RAW_ZONE_LISTING,
+    positions.variant_overlaps: positions_sql.SPAN_OVERLAPS,
+    positions.colliding_calls: positions_sql.COLLIDING_CALLS,
 }
 
 WORKED_OUT_BY_HAND = {
@@ -118,6 +127,14 @@ WORKED_OUT_BY_HAND = {
     duplicates.duplicate_delivery_stream: warehouse.duplicate_delivery_stream,
     arrival.clinical_arrival_stream: warehouse.clinical_arrival_stream,
     gene_counts.gene_counts_stream: warehouse.gene_counts_stream,
+    pairing.sidecar_pairing_stream: warehouse.sidecar_pairing_stream,
+    resend.resend_alert_stream: warehouse.resend_alert_stream,
+    warehouse_lake_stream: warehouse.warehouse_lake_stream,
+    migration.warehouse_pseudonym_migration: warehouse.warehouse_pseudonym_migration,
+    raw_zone.raw_zone_probe: warehouse.raw_zone_probe,
+    site_store.site_store_columnar: site.site_store_columnar,
+    uploads.outgoing_leak_sweep: site.outgoing_leak_sweep,
+    uploads.upload_chunk_changes: site.upload_chunk_changes,
 }
 
 

@@ -1,8 +1,9 @@
 """Score the toxicity of documents on their text with disguised words restored.
 
 A *cue* is a word or the beginning of one. The model is a sparse logistic regression on the cues in a
-text's worst passage, so toxic words are not diluted by a long text, and stray cues don't add up over it.
-Cues can only raise a score, and a text's length can only lower it.
+text's worst passage, so stray cues don't add up over a long text. Cues can only raise a score. A long
+text has more passages in which cues meet by chance, so its odds are lowered by a learned power of its
+length, which can clear a text that was only just flagged.
 """
 
 from dataclasses import dataclass
@@ -31,10 +32,9 @@ _PRIOR = -3.0
 
 @dataclass(frozen=True)
 class Training:
-    """The regression is fitted on `max_rows` labelled documents at most, with their `max_cues` most telling cues."""
+    """The regression is fitted on `max_rows` labelled documents at most, with every telling cue in them."""
 
     max_rows: int = 12_000
-    max_cues: int = 2000
     min_documents: int = 2
     steps: int = 300
     lasso: float = 0.1
@@ -105,6 +105,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     The language model is counted over all documents. Only the text is an input. A null text is empty,
     a null id or label teaches nothing, a repeated id or text counts once, and other columns are ignored.
+    Of conflicting labels toxic wins, and of an id's several texts the lowest in UTF-8 is learned from.
     Without toxic examples there are no cues, and every text gets the same low score.
     """
     deobfuscator = fit_deobfuscator(docs)
@@ -130,7 +131,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
 
 def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int, training: Training) -> list[str]:
-    """The cues whose documents are toxic most often beyond chance, by their weighted log odds ratio."""
+    """All cues that are several times as common in toxic documents as in clean ones. The lasso chooses among them."""
     words = sample.select("label", F.array_distinct(F.split("plain", " ")).alias("words"))
     stems = F.array_distinct(F.transform("words", lambda word: F.left(F.concat(word, F.lit(" ")), F.col("letters"))))
     lengths = F.lit([*_STEM_LETTERS, 64])
@@ -139,8 +140,7 @@ def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int, training: Tra
     counted = cues.groupBy("stem").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     ratio = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / (n_clean + 0.5))
     telling = counted.where((F.col("toxic") >= training.min_documents) & (ratio >= 4))
-    best = telling.orderBy((F.col("toxic") * F.log(ratio)).desc(), "stem").limit(training.max_cues)
-    return [f" {row.stem}" for row in best.collect()]
+    return sorted(f" {row.stem}" for row in telling.select("stem").collect())
 
 
 def _describe_sample(sample: DataFrame, cues: list[str]) -> pa.Table:

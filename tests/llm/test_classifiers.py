@@ -1,15 +1,18 @@
 import random
+import string
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import frame, prose, read_rows, tuples, with_clashing_columns, words
 from variantlake.llm import corpus, jobs, quality
 from variantlake.llm.deobfuscation import fit_deobfuscator
 from variantlake.llm.quality import fit_quality
 from variantlake.llm.toxicity import fit_toxicity
+from variantlake.llm.training import labelled_sample
 
 LABELS = "doc_id long, label int"
 # The insults, and their disguises below, are made up for the tests.
@@ -77,6 +80,52 @@ def test_a_score_does_not_depend_on_the_neighbouring_texts(quality_model, toxici
         assert model.probabilities(pa.array(texts)).tolist() == alone
 
 
+def test_the_network_equals_plain_loops(quality_model):
+    weights = quality_model.weights
+
+    def activations(text, start):
+        chunk, responses = text[start : start + quality.CHUNK], []
+        eights = [text[start + at : start + at + 8] for at in range(len(chunk))]
+        for position in range(quality.CHUNK - quality.WIDTH + 1):
+            response = weights["filter_bias"].copy()
+            for tap, at in enumerate(range(position, min(position + quality.WIDTH, len(chunk)))):
+                classes = [chr(chunk[at]) in members for members in quality._BYTE_CLASSES]
+                response += weights["byte_filters"][tap, chunk[at]] + weights["class_filters"][tap, classes].sum(axis=0)
+                response += weights["repeat_filters"][tap, 0] * (len(eights[at]) == 8 and eights[at] in eights[:at])
+            responses.append(response)
+        return np.max(responses, axis=0).clip(min=0)
+
+    for text in "", "É, 12 AB!", junk(1)[:256], junk(1)[:257], junk(2)[:900], prose(150, 1):
+        data, starts = text.encode(), [0]
+        while starts[-1] + quality.CHUNK < len(data):
+            starts.append(starts[-1] + quality.STRIDE)
+        chunks = np.array([activations(data, start) for start in starts])
+        logit = np.concatenate([chunks.mean(axis=0), chunks.max(axis=0)]) @ weights["output"] + weights["output_bias"]
+        assert quality_model.probabilities(pa.array([text])) == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5)
+
+
+def test_fetching_the_sample_bit_by_bit_gives_the_same_network(spark):
+    tables = training_tables(spark, junk, 0)
+    whole, in_bits = (fit_quality(*tables, quality.Training(steps=5, fetch_bytes=size)) for size in (1 << 30, 70_000))
+    assert all((whole.weights[name] == in_bits.weights[name]).all() for name in whole.weights)
+
+
+def test_of_conflicting_labels_1_wins_and_a_score_on_the_threshold_is_1(spark):
+    docs = frame(spark, [(1, "text")])
+    assert tuples(labelled_sample(docs, frame(spark, [(1, 0), (1, 1), (1, 0)], LABELS), 9)) == [(1, "text", 1)]
+    assert jobs._score_report(docs, F.lit(0.3), "toxic").first().predicted == 1
+
+
+def test_a_thousand_toxic_words_are_all_learned(spark):
+    chance = random.Random(1)
+    # Random letters stand for the toxic words.
+    toxic = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(1000)]
+    texts = [f"{prose(20, seed)} {toxic[seed // 2 % 1000] * (seed % 2)}" for seed in range(12_000)]
+    labels = frame(spark, [(seed, seed % 2) for seed in range(10_000)], LABELS)
+    flagged = fit_toxicity(frame(spark, enumerate(texts)), labels).probabilities(pa.array(texts[10_000:])) >= 0.3
+    assert flagged[::2].mean() <= 0.05 and flagged[1::2].mean() >= 0.95
+
+
 def test_gradients_equal_finite_differences():
     chance, model = np.random.default_rng(0), quality.QualityModel()
     for values in model.weights.values():

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from variantlake.functions.text import ColumnOrName
 from variantlake.llm.batches import bytes_of, offsets_of, ranges
 from variantlake.llm.training import Adam, labelled_sample, score_column, sigmoid
+from variantlake.sources.scratch import stage
 
 CHUNK, STRIDE = 256, 224
 FILTERS, WIDTH = 16, 5
@@ -36,9 +37,13 @@ _IN_CLASS = np.array([[chr(byte) in members for members in _BYTE_CLASSES] for by
 
 @dataclass(frozen=True)
 class Training:
-    """The network is fitted on `max_rows` labelled documents at most, and on every byte of each."""
+    """The network is fitted on `max_rows` labelled documents at most, and on every byte of each.
+
+    Spark's driver holds about `fetch_bytes` of their text at a time, or one step's texts if those are more.
+    """
 
     max_rows: int = 8000
+    fetch_bytes: int = 64 << 20
     steps: int = 400
     batch_rows: int = 48
     rate: float = 0.03
@@ -159,27 +164,38 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
     """Fit the network to the documents (doc_id, text) that `labels` (doc_id, label) marks 1 for good or 0 for bad.
 
     Only the text is an input, and equal inputs give equal models. A null text is empty, a null id or
-    label teaches nothing, a repeated id counts once, and other columns are ignored. Without any labelled
+    label teaches nothing, a repeated id counts once, and other columns are ignored. Of conflicting labels
+    good wins, and of an id's several texts the lowest in UTF-8 is learned from. Without any labelled
     document the model accepts every text.
     """
-    sample = labelled_sample(docs, labels, training.max_rows)
-    sample = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    sample, model = sample.toArrow().sort_by("doc_id"), QualityModel(training.seed)
-    if not sample.num_rows:
-        return model
-    offsets, data = bytes_of(sample["text"].cast(pa.large_binary()).combine_chunks())
-    counts, starts, sizes = _chunks(offsets)
-    firsts, targets, data = offsets_of(counts), sample["label"].to_numpy(), _padded(data)
-
-    random, optimiser = np.random.default_rng(training.seed), Adam(model.weights)
-    for step in range(training.steps):
-        rows = random.choice(len(counts), min(training.batch_rows, len(counts)), replace=False)
-        picked = ranges(firsts[rows], counts[rows])
-        symbols = [_symbols(data, starts[picked[part]], sizes[picked[part]]) for part in _parts(picked)]
-        gradients = model.gradients(np.concatenate(symbols), counts[rows], targets[rows])
+    sample = labelled_sample(docs, labels, training.max_rows).groupBy("doc_id", "label")
+    sample = stage(sample.agg(F.min("text").alias("text")).withColumn("size", F.octet_length("text")))
+    model = QualityModel(training.seed)
+    optimiser = Adam(model.weights)
+    for step, (texts, targets) in enumerate(_minibatches(sample, training)):
+        offsets, data = bytes_of(texts)
+        (counts, starts, sizes), data = _chunks(offsets), _padded(data)
+        symbols = [_symbols(data, starts[part], sizes[part]) for part in _parts(starts)]
+        gradients = model.gradients(np.concatenate(symbols), counts, targets)
         rate = training.rate * (1 - step / training.steps)
         optimiser.step(gradients, rate)
         # Weight decay keeps filters from memorising the spelling of single documents.
         model.weights["byte_filters"] *= 1 - training.decay * rate
         np.minimum(model.weights["output"], -_LEAST_EFFECT, out=model.weights["output"])
     return model
+
+
+def _minibatches(sample: DataFrame, training: Training) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The whole texts and the labels of each step, fetched for as many steps at a time as `fetch_bytes` allows."""
+    listed = sample.select("doc_id", "label", "size").toArrow().sort_by("doc_id")
+    (ids, labels, sizes), random = (own.to_numpy() for own in listed.columns), np.random.default_rng(training.seed)
+    steps = [random.choice(len(ids), min(training.batch_rows, len(ids)), replace=False) for _ in range(training.steps)]
+    while steps and len(ids):
+        needed, n_steps = np.sort(steps[0]), 1
+        while n_steps < len(steps) and sizes[more := np.union1d(needed, steps[n_steps])].sum() <= training.fetch_bytes:
+            needed, n_steps = more, n_steps + 1
+        wanted = F.broadcast(sample.sparkSession.createDataFrame(pa.table({"doc_id": ids[needed]})))
+        texts = sample.join(wanted, "doc_id").toArrow().sort_by("doc_id")["text"].cast(pa.large_binary())
+        texts = texts.combine_chunks()
+        yield from ((texts.take(needed.searchsorted(rows)), labels[rows]) for rows in steps[:n_steps])
+        steps = steps[n_steps:]

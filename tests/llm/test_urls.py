@@ -4,10 +4,11 @@ from itertools import combinations
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from tests.llm.support import frame, in_any_order, prose, read_rows, tuples, with_clashing_columns, words
 from variantlake.llm import jobs
-from variantlake.llm.urls import Mining, judge_urls, mine_rules
+from variantlake.llm.urls import Mining, Rule, judge_urls, mine_rules
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
 
@@ -90,8 +91,10 @@ def test_tokens_that_always_occur_together_each_get_their_rules(spark):
     assert tuples(mine_rules(frame(spark, rows, LABELLED))) == in_any_order(expected)
 
 
-@pytest.mark.parametrize("options", [{}, {"fp_growth_items": 13}], ids=["by level", "by FP-growth"])
-def test_rules_of_long_urls_equal_brute_force(spark, options):
+@pytest.mark.parametrize("options", [{}, {"fp_growth_items": 13}, {"fp_growth_items": 5}])
+def test_rules_of_long_urls_equal_brute_force_and_come_through_fp_growth(spark, monkeypatch, options):
+    fit, mined = FPGrowth.fit, []
+    monkeypatch.setattr(FPGrowth, "fit", lambda miner, baskets: mined.append(baskets.count()) or fit(miner, baskets))
     chance, rows, seen, blocked = random.Random(0), [], Counter(), Counter()
     for number in range(120):
         own = sorted(chance.sample("abcdefghijklm", chance.randint(3, 12)))
@@ -110,6 +113,23 @@ def test_rules_of_long_urls_equal_brute_force(spark, options):
     ]
     assert len(set(map(len, shortest))) >= 3
     assert tuples(mine_rules(frame(spark, rows, LABELLED), Mining(**options)).drop("key")) == in_any_order(expected)
+    assert mined[0] >= len(rows)
+
+
+def test_matching_equals_trying_every_rule_and_ties_are_settled(spark):
+    chance, labelled = random.Random(1), frame(spark, labelled_urls(words(30, 1)), LABELLED)
+    mined = [(row.confidence, row.support, row.tokens) for row in mine_rules(labelled).collect()]
+    hosts = [chance.sample(["free", "bets", "law", "news", "pills"], chance.randint(1, 5)) for _ in range(150)]
+    pages, expected = [(-1, "http://a.org/x")], [(-1, "allow", None)]
+    for number, host in enumerate(hosts):
+        path = chance.choice(["pills", "free", "a"])
+        own = {*(f"host:{name}" for name in host), f"path:{path}"}
+        best = max((rule for rule in mined if set(rule[2]) <= own), default=None)
+        pages.append((number, f"http://{'.'.join(host)}.test/{path}"))
+        expected.append((number, *(("block", " ".join(best[2])) if best else ("allow", None))))
+    tied = [Rule("allow", "a.org", "/"), Rule("block", "a.org", "/")]
+    judged = judge_urls(frame(spark, pages, PAGES), tied, labelled)
+    assert tuples(judged.select("page_id", "verdict", "mined_rule")) == in_any_order(expected)
 
 
 def test_no_pages_and_no_rules(spark):

@@ -10,12 +10,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.operators.frames import stage_lookup
+from variantlake.functions.text import sorted_set
+from variantlake.operators.frames import lookup_side, stage_lookup
 from variantlake.sources.outputs import empty_frame
 from variantlake.sources.scratch import stage, stage_measuring
 
 # The item that stands for the label in a transaction. Unlike every token, it has no colon.
 _BLOCKED = "blocked"
+_FOUND_SCHEMA = "items array<string>, confidence double, blocked_urls bigint"
 _MINED_SCHEMA = "tokens array<string>, confidence double, support double, key string"
 
 
@@ -34,8 +36,8 @@ class Mining:
     A combination must occur in blocked URLs that make up `min_support` of the labelled ones, and in
     `min_count` at least, and `min_confidence` of the URLs with it must be blocked. All tokens of a URL count.
 
-    FP-growth lists every subset of a frequent combination. Where one could have more than
-    `fp_growth_items` items, the same rules are found level by level instead.
+    FP-growth lists every subset of a frequent combination. So long baskets are first projected on their
+    rarest items, until no frequent combination of the others exceeds `fp_growth_items`. That changes no rule.
     """
 
     min_support: float = 0.01
@@ -55,7 +57,8 @@ def judge_urls(
     blocked places, such as one with a port, and leave alone the sites about which the rules say nothing.
 
     Returns page_id, host, path, `rule` (the explicit one, or null), `verdict`, and the tokens and the
-    confidence of the best mined rule that decided. A null URL, or one without `://`, has an empty host
+    confidence of the best mined rule that decided: the most confident, then the best supported, then
+    the one whose tokens sort last. A null URL, or one without `://`, has an empty host
     and path and is allowed. URLs of any length count in full. Repeated rows are one page, a null id is
     an id like any other, and other columns are ignored. No pages give no rows.
     """
@@ -107,8 +110,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     )
     tokens = stage(tokens.where(F.col("blocked_urls") >= min_count))
     is_rule = _confidence() >= mining.min_confidence
+    support = (F.col("blocked_urls") / counts["all"]).alias("support")
     singles = tokens.where(is_rule).select(
-        F.array("token").alias("tokens"), *_measures(counts["all"]), F.col("token").alias("key")
+        F.array("token").alias("tokens"), _confidence().alias("confidence"), support, F.col("token").alias("key")
     )
 
     # A longer rule has no token that is a rule by itself or occurs everywhere, and at most one of
@@ -119,66 +123,86 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     members = stage_lookup(members, row_bytes=F.octet_length(F.concat("token", "item")) + 64)
     baskets = postings.join(members, "token", "left").groupBy("example", "blocked")
     baskets, sizes = stage_measuring(
-        baskets.agg(F.sort_array(F.collect_set("item")).alias("items")),
+        baskets.agg(sorted_set(F.when(F.isnotnull("item"), F.struct("urls", "item")))["item"].alias("items")),
         long=F.count_if(F.size("items") > mining.fp_growth_items),
     )
-    mine = _mine_by_fp_growth if sizes["long"] < min_count else _mine_by_level
-    return singles.unionByName(_spelled_out(mine(baskets, counts["all"], min_count, mining.min_confidence), members))
+    projections = baskets.selectExpr("CAST(array() AS array<string>) AS items", "items AS rest", "blocked")
+    found = empty_frame(labelled.sparkSession, _FOUND_SCHEMA)
+    if sizes["long"] >= min_count:
+        found, projections = _project(projections, min_count, mining)
+    found = _shortest(found.union(_mine_projections(projections, min_count, mining.min_confidence)))
+    return singles.unionByName(_spelled_out(found.select("items", "confidence", support), members))
 
 
 def _confidence() -> Column:
     return F.col("blocked_urls") / F.col("urls")
 
 
-def _measures(n_urls: int) -> tuple[Column, Column]:
-    return _confidence().alias("confidence"), (F.col("blocked_urls") / n_urls).alias("support")
+def _mine_projections(projections: DataFrame, min_count: float, min_confidence: float) -> DataFrame:
+    """The rules that FP-growth finds among the `rest` of baskets that all hold some `items`, with those added.
 
-
-def _mine_by_fp_growth(baskets: DataFrame, n_urls: int, min_count: float, min_confidence: float) -> DataFrame:
-    """The rules (items, confidence, support) that contain no other. No item may be a rule by itself."""
-    items = F.when(F.col("blocked"), F.array_append("items", _BLOCKED)).otherwise(F.col("items"))
-    miner = FPGrowth(minSupport=(min_count - 1e-6) / n_urls, minConfidence=min_confidence)
-    found = miner.fit(baskets.select(items.alias("items"))).associationRules.where(F.col("consequent")[0] == _BLOCKED)
-    found = stage(found.select(F.sort_array("antecedent").alias("items"), "confidence", "support"))
-
-    parts = found.withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(2, F.size("items")).cast("long") - 2)))
-    parts = parts.withColumn("part", F.filter("items", lambda _, at: F.getbit("mask", at) == 1))
-    longer = parts.join(found.select(F.col("items").alias("part")), "part", "left_semi")
-    return found.join(longer.select("items"), "items", "left_anti")
-
-
-def _mine_by_level(baskets: DataFrame, n_urls: int, min_count: float, min_confidence: float) -> DataFrame:
-    """The same rules from baskets of any length. Each pass adds an item to the combinations that may still grow.
-
-    One may grow if it is frequent, is no rule yet, and lies in a basket that is blocked often enough.
-    Each of its items must also shut out an allowed URL, or else any rule would hold without that item.
+    Each item is tagged with its projection, so one run grows a tree of its own for each of them.
+    """
+    tag = F.concat(F.array_join("items", " "), F.lit("|"))
+    basket = F.when(F.col("blocked"), F.array_append("rest", _BLOCKED)).otherwise(F.col("rest"))
+    tagged = projections.where(F.size("rest") > 0).select(F.transform(basket, lambda item: F.concat(tag, item)))
+    tagged, counts = stage_measuring(tagged.toDF("items"), baskets=F.count("*"))
+    if counts["baskets"] < min_count:
+        return empty_frame(projections.sparkSession, _FOUND_SCHEMA)
+    miner = FPGrowth(minSupport=(min_count - 1e-6) / counts["baskets"], minConfidence=min_confidence)
+    consequent = F.col("consequent")[0]
+    found = miner.fit(tagged).associationRules.where(consequent.endswith(f"|{_BLOCKED}"))
+    given = F.array_remove(F.split(F.substring_index(consequent, "|", 1), " "), "")
+    items = F.concat(given, F.transform("antecedent", lambda item: F.substring_index(item, "|", -1)))
+    return found.select(items, "confidence", F.round(F.col("support") * counts["baskets"]).cast("long"))
+
+
+def _project(places: DataFrame, min_count: float, mining: Mining) -> tuple[DataFrame, DataFrame]:
+    """Move items from the `rest` of long baskets, rarest first, to the `items` that they are projected on.
+
+    Returns the combinations that are rules already, and the projections on the others. A combination
+    is followed up if it is frequent and lies in a basket that is blocked often enough. Each of its items
+    must also shut out an allowed URL, or else any rule would hold without that item.
     """
-    baskets = baskets.groupBy(F.col("items").alias("rest"))
-    baskets = stage(baskets.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls")))
-    places = baskets.withColumn("items", F.array().cast("array<string>"))
-    rules = empty_frame(baskets.sparkSession, "items array<string>, confidence double, support double")
-    allowed, is_rule = F.col("urls") - F.col("blocked_urls"), _confidence() >= min_confidence
-    may_grow, growing = ~is_rule & F.col("is_promising"), None
+    counts = F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls")
+    allowed, is_rule = F.col("urls") - F.col("blocked_urls"), _confidence() >= mining.min_confidence
+    promise = places.groupBy("rest").agg(*counts).select("rest", is_rule.alias("is_promising"))
+    rules, projections = empty_frame(places.sparkSession, _FOUND_SCHEMA), places.limit(0)
+    places, followed = stage(places.join(lookup_side(promise), "rest")), None
     for length in count(1):
-        places = places.select("*", F.posexplode("rest").alias("at", "item")).select(
-            F.array_append("items", F.col("item")).alias("items"), "rest", "at", "urls", "blocked_urls"
-        )
-        totals = (F.sum(name).alias(name) for name in ("urls", "blocked_urls"))
-        level = places.groupBy("items").agg(F.bool_or(is_rule).alias("is_promising"), *totals)
-        level = level.where(F.col("blocked_urls") >= min_count)
-        if growing is not None:
-            shorter = growing.select(F.col("items").alias("part"), allowed.alias("allowed_by_part"))
+        places = places.select("*", F.posexplode("rest").alias("at", "item"))
+        places = places.withColumn("items", F.array_append("items", F.col("item"))).drop("item")
+        is_long = F.count_if(F.size("rest") - F.col("at") - 1 > mining.fp_growth_items) >= min_count
+        prospects = F.bool_or("is_promising").alias("may_grow"), is_long.alias("is_long")
+        level = places.groupBy("items").agg(*counts, *prospects).where(F.col("blocked_urls") >= min_count)
+        if followed is not None:
+            shorter = followed.select(F.col("items").alias("part"), allowed.alias("allowed_by_part"))
             parts = level.withColumn("item", F.explode("items"))
             parts = parts.withColumn("part", F.array_remove("items", F.col("item"))).join(shorter, "part")
             needed = parts.where(allowed < F.col("allowed_by_part")).groupBy(*level.columns).count()
             level = needed.where(F.col("count") == length).drop("count")
-        level = stage(level)
-        rules = rules.union(level.where(is_rule).select("items", *_measures(n_urls)))
-        if level.where(may_grow).isEmpty():
-            return rules
-        growing = stage_lookup(level.where(may_grow), row_bytes=F.octet_length(F.concat_ws("", "items")) + 64 * length)
-        places = places.join(growing, "items", "left_semi")
+        goes_on = ~is_rule & F.col("may_grow")
+        level, found = stage_measuring(level, long=F.count_if(goes_on & F.col("is_long")))
+        rules = rules.union(level.where(is_rule).select("items", _confidence(), "blocked_urls"))
+        followed = stage_lookup(level.where(goes_on), row_bytes=F.octet_length(F.concat_ws("", "items")) + 64 * length)
+        places = places.join(followed.select("items", "is_long"), "items")
         places = places.withColumn("rest", F.slice("rest", F.col("at") + 2, F.size("rest"))).drop("at")
+        projections = projections.union(places.where(~F.col("is_long")).select(*projections.columns))
+        if not found["long"]:
+            return rules, projections
+        places = places.where("is_long").drop("is_long")
+
+
+def _shortest(rules: DataFrame) -> DataFrame:
+    """The rules that contain no other. Nearly all the others contain one that is just one item shorter."""
+    rules = stage(rules.withColumn("items", F.sort_array("items")))
+    parts = rules.selectExpr("items", "explode(transform(items, item -> array_remove(items, item))) AS part")
+    padded = parts.join(rules.select(F.col("items").alias("part")), "part", "left_semi")
+    rules = stage(rules.join(padded.select("items"), "items", "left_anti"))
+    shorter = rules.select(F.col("items").alias("part"), F.col("items")[0].alias("item"))
+    longer = rules.select("items", F.explode("items").alias("item")).join(shorter, "item")
+    longer = longer.where("size(part) < size(items) AND size(array_except(part, items)) = 0")
+    return rules.join(longer.select("items"), "items", "left_anti")
 
 
 def _spelled_out(rules: DataFrame, members: DataFrame) -> DataFrame:

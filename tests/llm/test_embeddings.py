@@ -70,6 +70,28 @@ def test_a_huge_group_of_near_copies_is_not_compared_with_itself(spark, monkeypa
     assert cells.value < 5000**2 / 5
 
 
+def test_vectors_that_share_a_direction_keep_their_pivots_and_their_recall(spark, monkeypatch):
+    chance, chosen, choose = np.random.default_rng(4), {}, embeddings._choose_pivots
+    monkeypatch.setattr(embeddings, "_choose_pivots", lambda *given: chosen.update(choose(*given)) or chosen)
+    own = unit(chance.normal(size=(2000, 127)))
+    own = np.vstack([own, turned(own[:1000], (0.9001 - 0.78) / 0.22, chance)])
+    vectors = np.column_stack([np.full(len(own), math.sqrt(0.78)), math.sqrt(0.22) * own])
+    (links, _), (true_links, _) = found(spark, vectors), brute_force(vectors)
+    assert (links <= true_links).all() and links.sum() >= 0.9 * true_links.sum() == 0.9 * 2000
+    assert chosen[128].listed_under ** 2 < len(chosen[128].vectors) / 3
+
+
+def test_longer_vectors_are_ranked_by_all_their_components(spark):
+    chance = np.random.default_rng(5)
+    tails = unit(chance.normal(size=(300, 32)))
+    longer = np.pad(np.vstack([tails, turned(tails, 0.95, chance)]), [(0, 0), (32, 0)])
+    rows = frame(spark, enumerate([*longer.tolist(), *chance.normal(size=(1000, 32)).tolist()]), SCHEMA)
+    distinct = embeddings._distinct_vectors(embeddings._fingerprinted(rows))
+    described = embeddings._describe(distinct, embeddings._choose_pivots(distinct, 1600, 0.9, PivotIndex()), 0.9)
+    assert described.where("size(vector) = 64").selectExpr("nearest[0]").distinct().count() > 50
+    assert near_duplicate_vectors(rows).where("n_links = 1").count() == 600
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2, 20), (1, [1.0, 1.0]), (1, [1.0, 1.0])]

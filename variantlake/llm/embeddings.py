@@ -2,8 +2,11 @@
 
 Each vector is described by its nearest pivots, in order, and entered in the inverted lists of the
 first few. Two vectors that meet in a list are candidates if their descriptions share enough pivots,
-and link if their exact cosine reaches the threshold. So a link is never wrong, but one can be missed:
-with the default index about one in fifty of those right at a threshold of 0.9, and hardly any closer one.
+and link if their exact cosine reaches the threshold. So a link is never wrong, but one can be missed.
+
+Embeddings often share a direction, which makes all pivots look alike. So pivots are ranked by what
+remains without that centre. Linked vectors agree less in that remainder, and the index is widened until
+trial pairs right at the threshold meet as often as is asked for. Closer pairs are hardly ever missed.
 
 Vectors within half the allowed angle of one pivot all link, by the triangle inequality. A large group
 of near copies has a pivot in its midst, so nearly all its pairs are settled without being looked at.
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.llm.batches import list_array, list_sizes, ranges
+from variantlake.llm.batches import list_array
 from variantlake.llm.tiles import (
     Incidence,
     Pairs,
@@ -28,12 +31,23 @@ from variantlake.llm.tiles import (
     overlap_counts,
     with_classes,
 )
+from variantlake.llm.vectors import (
+    CELLS_AT_ONCE,
+    by_length,
+    draw_sample,
+    has_direction,
+    in_steps,
+    matrix_of,
+    unit_rows,
+)
 from variantlake.operators.frames import spread, stage_lookup
 from variantlake.session import releasing_shuffles
 from variantlake.sources.scratch import stage, stage_measuring
 
 _LIST = ["pivot", "length"]
-_CELLS_AT_ONCE = 1 << 20
+# The factors by which an index may be widened, and the pairs on which each is tried.
+_WIDENINGS = 1, 1.5, 2, 3, 4, 5, 6, 8, 12
+_TRIALS = 500
 # More than rounding can change a cosine by.
 _ROUNDING = 1e-9
 
@@ -45,6 +59,7 @@ class PivotIndex:
     Pivots come from a sample of `pivot_factor` times the square root of the number of distinct vectors,
     and of `max_pivots` at most. A vector is `described_by` that many pivots and `listed_under` the first
     of them. Candidates have `min_shared` pivots in common. Longer lists are cut into blocks of `block_rows`.
+    The factor and both depths grow together until `recall` of the pairs right at the threshold are found.
     """
 
     pivot_factor: float = 6.0
@@ -53,6 +68,7 @@ class PivotIndex:
     listed_under: int = 6
     min_shared: int = 3
     block_rows: int = 1024
+    recall: float = 0.93
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: PivotIndex = PivotIndex()) -> DataFrame:
@@ -70,13 +86,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: Pi
         items = stage(_fingerprinted(vectors))
         rows, counts = stage_measuring(_distinct_vectors(items), rows=F.count("*"))
         pivots = _choose_pivots(rows, counts["rows"], threshold, index)
-        described = stage(_describe(spread(rows.drop("fingerprint"), "row"), pivots, threshold, index.described_by))
+        described = stage(_describe(spread(rows.drop("fingerprint"), "row"), pivots, threshold))
         described = _with_groups(described, index.block_rows)
-        min_shared = min(index.min_shared, len(pivots))
 
         def find_links(left: pa.RecordBatch, right: pa.RecordBatch) -> Pairs:
-            a, b = _candidates(left, right, min_shared)
-            is_close = _cosines(_matrix(left["vector"]), _matrix(right["vector"]), a, b) >= threshold
+            a, b = _candidates(left, right, min(index.min_shared, len(left["nearest"][0])))
+            is_close = _cosines(matrix_of(left["vector"]), matrix_of(right["vector"]), a, b) >= threshold
             return a[is_close], b[is_close]
 
         linked = link_tiles(*_visits_and_groups(described, index), find_links, within=_LIST)
@@ -86,8 +101,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: Pi
 
 
 def _fingerprinted(vectors: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    can_link = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0)
+    can_link = F.isnotnull("vec_id") & has_direction("embedding")
     fingerprint = F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"))
     key = F.col("vec_id").cast("long").alias("item_id"), F.when(can_link, fingerprint).alias("fingerprint")
     return vectors.select(*key, "embedding").groupBy("item_id", "fingerprint").agg(F.first("embedding").alias("vector"))
@@ -102,72 +116,108 @@ def _distinct_vectors(items: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(vectors: pa.ListArray, length: int | None = None) -> np.ndarray:
-    """Vectors as rows, cut or padded to one length, and scaled by powers of two so that no product overflows."""
-    sizes, values = list_sizes(vectors), vectors.flatten().to_numpy().astype(np.float64)
-    length = length or int(np.bincount(sizes).argmax())
-    if (sizes == length).all():
-        matrix = values.reshape(-1, length)
-    else:
-        rows, columns = np.repeat(np.arange(len(sizes)), sizes), ranges(np.zeros_like(sizes), sizes)
-        matrix, fits = np.zeros((len(sizes), length)), columns < length
-        matrix[rows[fits], columns[fits]] = values[fits]
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _choose_pivots(rows: DataFrame, n_rows: int, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Unit pivots that lie well apart. Among nearly equal pivots, noise would decide the order."""
-    if not n_rows:
-        return np.ones((1, 1), np.float32)
-    wanted = min(index.max_pivots, math.ceil(index.pivot_factor * math.sqrt(n_rows)))
-    lot = F.pmod("fingerprint.a", F.lit(1 << 52))
-    drawn = rows.where(lot < (2 * wanted + 50) / n_rows * (1 << 52)).orderBy(lot).limit(wanted)
-    sample = _matrix(drawn.select("vector").toArrow()["vector"].combine_chunks())
-    sample = (sample / np.linalg.norm(sample, axis=1, keepdims=True).clip(min=1e-9)).astype(np.float32)
-    step = max(1, _CELLS_AT_ONCE // len(sample))
-    is_crowded = [
-        np.tril(sample[at : at + step] @ sample[: at + step].T >= 2 * threshold - 1, at - 1).any(axis=1)
-        for at in range(0, len(sample), step)
-    ]
-    return sample[~np.concatenate(is_crowded)]
-
-
-def _describe(rows: DataFrame, pivots: np.ndarray, threshold: float, described_by: int) -> DataFrame:
-    """Add each vector's `nearest` pivots, the closest first, and whether it `is_central`: within half the angle."""
+@dataclass(frozen=True)
+class _Pivots:
+    """The pivots of one length: as unit vectors, and as the `directions` in which they lie from the centre."""
+
+    centre: np.ndarray
+    vectors: np.ndarray
+    directions: np.ndarray
+    described_by: int = 1
+    listed_under: int = 1
+
+    @classmethod
+    def single(cls, length: int) -> "_Pivots":
+        """One list, in which all pairs meet."""
+        vector = unit_rows(np.ones((1, length), np.float32))
+        return cls(np.zeros(length, np.float32), vector, vector)
+
+    def nearest(self, remainders: np.ndarray) -> np.ndarray:
+        """For unit vectors less the centre, the numbers of their nearest pivots, the closest first."""
+        depth = min(self.described_by, len(self.directions))
+
+        def rank(part: np.ndarray) -> np.ndarray:
+            distance = -part.astype(np.float32) @ self.directions.T
+            nearest = np.argpartition(distance, depth - 1, axis=1)[:, :depth]
+            return np.take_along_axis(nearest, np.argsort(np.take_along_axis(distance, nearest, 1), axis=1), 1)
+
+        return np.vstack(list(map(rank, in_steps(remainders, len(self.directions))))).astype(np.int32)
+
+    def recall(self, left: np.ndarray, right: np.ndarray, min_shared: int) -> float:
+        """The part of some pairs of remainders that would be candidates."""
+        is_same = self.nearest(left)[:, :, None] == self.nearest(right)[:, None, :]
+        meets = is_same[:, : self.listed_under, : self.listed_under].any(axis=(1, 2))
+        return np.mean(meets & (is_same.sum(axis=(1, 2)) >= min(min_shared, len(self.directions))))
+
+
+def _choose_pivots(rows: DataFrame, n_rows: int, threshold: float, index: PivotIndex) -> dict[int, _Pivots]:
+    """The pivots for each length of vector, from that length's part of one sample."""
+    wanted = min(index.max_pivots, math.ceil(_WIDENINGS[-1] * index.pivot_factor * math.sqrt(n_rows)), n_rows)
+    drawn = draw_sample(rows.select("fingerprint", "vector"), F.col("fingerprint.a"), wanted, n_rows)
+    samples = {length: unit_rows(matrix_of(own["vector"])).astype(np.float32) for length, own in drawn.items()}
+    return {length: _fit_pivots(own, n_rows * len(own) / wanted, threshold, index) for length, own in samples.items()}
+
+
+def _fit_pivots(sample: np.ndarray, n_rows: float, threshold: float, index: PivotIndex) -> _Pivots:
+    """The narrowest index that reaches the recall. If links are too weak to stand out at all, every pair is compared."""
+    n_pivots = math.ceil(index.pivot_factor * math.sqrt(n_rows))
+    # A group of near copies must not draw the centre to itself.
+    centre = sample[:n_pivots][_lie_apart(sample[:n_pivots], threshold)].mean(axis=0)
+    directions, shared = unit_rows(sample - centre), float(centre @ centre)
+    agreement = max((threshold - shared) / max(1 - shared, _ROUNDING), 0)
+    trials = directions[-_TRIALS:]
+    aside = np.roll(trials, 1, axis=0)
+    aside = unit_rows(aside - (aside * trials).sum(axis=1, keepdims=True) * trials)
+    partners = agreement * trials + math.sqrt(1 - min(agreement, 1) ** 2) * aside
+    for factor in _WIDENINGS:
+        # Among nearly equal pivots, noise would decide the order.
+        chosen = np.flatnonzero(_lie_apart(directions[: math.ceil(factor * n_pivots)], 2 * threshold - 1))
+        depths = (math.ceil(factor * depth) for depth in (index.described_by, index.listed_under))
+        pivots = _Pivots(centre, sample[chosen], directions[chosen], *depths)
+        if pivots.recall(trials, partners, index.min_shared) >= index.recall:
+            return pivots
+    return _Pivots.single(len(centre))
+
+
+def _lie_apart(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """Which unit vectors have less than this cosine with every earlier one."""
+    steps = in_steps(np.arange(len(vectors)), len(vectors))
+    is_near = (np.tril(vectors[own] @ vectors[: own[-1]].T >= cosine, own[0] - 1).any(axis=1) for own in steps)
+    return ~np.concatenate(list(is_near))
+
+
+def _describe(rows: DataFrame, pivots: dict[int, _Pivots], threshold: float) -> DataFrame:
+    """Add each vector's `nearest` pivots and its `lists`, and as `centre` the first if it is within half the angle."""
     shared = rows.sparkSession.sparkContext.broadcast(pivots)
-    depth, step = min(described_by, len(pivots)), max(1, _CELLS_AT_ONCE // max(pivots.shape))
-    length, central = pivots.shape[1], math.sqrt((1 + threshold) / 2) + _ROUNDING
-
-    def describe(part: pa.RecordBatch) -> pa.RecordBatch:
-        vectors, each = _matrix(part["vector"], length), np.arange(part.num_rows)
-        distance = -vectors.astype(np.float32) @ shared.value.T
-        nearest = np.argpartition(distance, depth - 1, axis=1)[:, :depth]
-        order = np.argsort(np.take_along_axis(distance, nearest, axis=1), axis=1)
-        nearest = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-        is_central = list_sizes(part["vector"]) == length
-        closest, whole = shared.value[nearest[:, 0]].astype(np.float64), each[is_central]
-        is_central[whole] = _cosines(vectors, closest, whole, whole) >= central
-        part = part.append_column("nearest", list_array(np.arange(part.num_rows + 1) * depth, nearest.ravel()))
-        return part.append_column("is_central", pa.array(is_central))
+    central = math.sqrt((1 + threshold) / 2) + _ROUNDING
+
+    def describe(part: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        own, each = shared.value.get(length) or _Pivots.single(length), np.arange(part.num_rows)
+        vectors = matrix_of(part["vector"])
+        nearest = own.nearest(unit_rows(vectors) - own.centre)
+        for name, numbers in ("nearest", nearest), ("lists", nearest[:, : own.listed_under]):
+            part = part.append_column(name, list_array(np.arange(len(each) + 1) * numbers.shape[1], numbers.ravel()))
+        is_central = _cosines(vectors, own.vectors[nearest[:, 0]].astype(np.float64), each, each) >= central
+        return part.append_column("centre", pa.array(nearest[:, 0] + np.int64(length << 32), mask=~is_central))
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (describe(batch[at : at + step]) for batch in batches for at in range(0, batch.num_rows, step))
+        for length, own in (found for batch in batches for found in by_length(batch)):
+            yield from (describe(part, length) for part in in_steps(own, length))
 
-    return rows.mapInArrow(describe_all, f"{rows.schema.toNullable().toDDL()}, nearest array<int>, is_central boolean")
+    added = "nearest array<int>, lists array<int>, centre long"
+    return rows.mapInArrow(describe_all, f"{rows.schema.toNullable().toDDL()}, {added}")
 
 
 def _with_groups(described: DataFrame, block_rows: int) -> DataFrame:
     """Add `group`: a clique if the vector is central to a pivot with over a block of such vectors, or else 0."""
-    centred = described.withColumn("centre", F.when(F.col("is_central"), F.col("nearest")[0]))
-    crowds = centred.dropna(subset="centre").groupBy("centre").count().where(F.col("count") > block_rows)
-    cliques = stage_lookup(crowds.select("centre", (-1 - F.col("centre")).cast("long").alias("group")), row_bytes=24)
-    return centred.join(cliques, "centre", "left").fillna(0, "group").drop("centre", "is_central")
+    crowds = described.dropna(subset="centre").groupBy("centre").count().where(F.col("count") > block_rows)
+    cliques = stage_lookup(crowds.select("centre", (-1 - F.col("centre")).alias("group")), row_bytes=24)
+    return described.join(cliques, "centre", "left").fillna(0, "group").drop("centre")
 
 
 def _visits_and_groups(described: DataFrame, index: PivotIndex) -> tuple[DataFrame, DataFrame]:
     """Each vector once for every group in each of its inverted lists, and how many blocks those groups have."""
-    listed = described.withColumns({"lists": F.slice("nearest", 1, index.listed_under), "length": F.size("vector")})
-    postings = listed.withColumn("pivot", F.explode("lists"))
+    postings = described.withColumns({"length": F.size("vector"), "pivot": F.explode("lists")})
     groups = stage(postings.groupBy(*_LIST, "group").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks")))
     mixed = groups.groupBy(*_LIST).agg(F.collect_list("group").alias("groups")).where(F.size("groups") > 1)
     mixed = stage_lookup(mixed, row_bytes=48 + 8 * F.size("groups"))
@@ -186,7 +236,7 @@ def _candidates(left: pa.RecordBatch, right: pa.RecordBatch, min_shared: int) ->
 
 
 def _cosines(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    if len(a) * left.shape[1] > _CELLS_AT_ONCE:
+    if len(a) * left.shape[1] > CELLS_AT_ONCE:
         products = (left @ right.T)[a, b]
     else:
         products = np.einsum("ij,ij->i", left[a], right[b])

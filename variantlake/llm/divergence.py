@@ -39,6 +39,7 @@ _GROUP = ["lang", "source"]
 _TASK = ["lang", "block", "low_band", "high_band"]
 _COUNTS = "lang string, source string, term string, count long, documents long"
 _PRICES = "lang string, source string, item string, value long"
+_COUNTS_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 19
 # Each byte as it counts in a term: A-Z in lower case, and ASCII other than letters as a blank.
 _TERM_BYTES = np.frombuffer(bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower(), np.uint8)
@@ -74,19 +75,20 @@ class TermProfiles:
         """Count the documents (text, lang, source). A language keeps the terms in `min_documents` of its own."""
         if min_documents < 1:
             raise ValueError("min_documents must be at least 1")
+        same_term = Window.partitionBy("lang", "term")
+        counts = _count_terms(docs).withColumn("entry", F.monotonically_increasing_id())
+        counts = counts.withColumns(
+            {
+                "term_id": F.min("entry").over(same_term),
+                "lang_count": F.sum("count").over(same_term),
+                "is_kept": F.sum("documents").over(same_term) >= min_documents,
+            }
+        )
+        counts = counts.where("is_kept OR term = ''").withColumn("is_first", F.expr("is_kept AND entry = term_id"))
         with releasing_shuffles(docs.sparkSession):
-            counts = stage(_count_terms(docs))
-            by_term = counts.groupBy("lang", "term").agg(
-                F.sum("count").alias("lang_count"), F.sum("documents").alias("documents")
-            )
-            kept = by_term.where(F.col("documents") >= min_documents).drop("documents")
-            kept = kept.withColumn("term_id", F.monotonically_increasing_id())
-            kept = stage_lookup(kept, row_bytes=_text_bytes("lang", "term") + 64)
-            counted = counts.drop("documents").join(kept, ["lang", "term"], "left")
-            is_kept = F.isnotnull("term_id")
-            totals = counted.groupBy(*_GROUP).agg(F.sum(F.when(is_kept, F.col("count")).otherwise(0)).alias("total"))
-            groups = stage_lookup(_with_language(totals, kept), row_bytes=_text_bytes(*_GROUP) + 96)
-        return cls(groups, counted.where(is_kept))
+            counts = stage(counts.drop("entry", "documents"))
+            groups = stage_lookup(_group_totals(counts), row_bytes=F.octet_length(F.concat(*_GROUP)) + 96)
+        return cls(groups, counts.where("is_kept").drop("is_kept", "is_first"))
 
     def pair_divergences(self, tasks: Tasks = Tasks()) -> DataFrame:
         """For each group and each other source of its language (`item`), the summed prices of all kept terms."""
@@ -132,13 +134,10 @@ def source_divergence(docs: DataFrame, min_documents: int = 3, top: int = 200, t
     return pairs.unionByName(terms).select(*_GROUP, "part", "item", "value", "rank")
 
 
-def _text_bytes(*names: str) -> Column:
-    return F.octet_length(F.concat(*names))
-
-
 def _share(count: str, total: str) -> Column:
-    # A count of ten billion times the scale is beyond a long.
-    return F.expr(f"1 + (CAST({count} + 1 AS DECIMAL(19)) * {SCALE}) div ({total} + n_terms)")
+    # Beyond nine billion, a count times the scale needs the slower decimals.
+    short, long = (f"CAST({count} + 1 AS {kind}) * {SCALE} div ({total} + n_terms)" for kind in ("LONG", "DECIMAL(19)"))
+    return F.expr(f"1 + if({count} < {2**63 // SCALE}, {short}, {long})")
 
 
 def _ranked(values: DataFrame) -> DataFrame:
@@ -149,11 +148,24 @@ def _count_terms(docs: DataFrame) -> DataFrame:
     """Per group and term, its occurrences and its documents. Each group also has the empty term, in no document."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (counted for batch in batches for counted in _count_batch(batch))
+        held = []
+        for batch in batches:
+            held += _count_batch(batch)
+            if sum(map(len, held)) >= _COUNTS_AT_ONCE:
+                yield from _summed(held)
+                held = []
+        yield from _summed(held) if held else ()
 
     texts = docs.select(*(whole_text(name).alias(name) for name in (*_GROUP, "text")))
     sums = (F.sum(name).alias(name) for name in ("count", "documents"))
-    return texts.mapInArrow(count, _COUNTS).groupBy(*_GROUP, "term").agg(*sums)
+    # Dealt by term, the counts need no second shuffle to be summed over the sources too.
+    return texts.mapInArrow(count, _COUNTS).repartition("lang", "term").groupBy(*_GROUP, "term").agg(*sums)
+
+
+def _summed(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    by_term = pa.Table.from_batches(counts).group_by([*_GROUP, "term"], use_threads=False)
+    sums = by_term.aggregate([("count", "sum"), ("documents", "sum")])
+    return sums.rename_columns(counts[0].schema.names).to_batches(1 << 16)
 
 
 def _count_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -176,10 +188,12 @@ def _count_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield rows(cells >> 32, spellings, _sums(numbers, counts, len(cells)), np.bincount(numbers))
 
 
-def _with_language(totals: DataFrame, kept: DataFrame) -> DataFrame:
-    sizes = kept.groupBy("lang").agg(F.count("*").alias("n_terms"))
-    languages = totals.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.count("*").alias("n_sources"))
-    return totals.join(lookup_side(languages.join(sizes, "lang", "left")), "lang").fillna(0, "n_terms")
+def _group_totals(counts: DataFrame) -> DataFrame:
+    total = F.sum(F.when(F.col("is_kept"), F.col("count")).otherwise(0))
+    groups = counts.groupBy(*_GROUP).agg(total.alias("total"), F.count_if("is_first").alias("firsts"))
+    of_language = {"n_terms": F.sum("firsts"), "lang_total": F.sum("total"), "n_sources": F.count("*")}
+    languages = groups.groupBy("lang").agg(*(value.alias(name) for name, value in of_language.items()))
+    return groups.join(lookup_side(languages), "lang").drop("firsts")
 
 
 def _sorted_arrays(entries: DataFrame, groups: DataFrame) -> DataFrame:

@@ -67,6 +67,16 @@ def test_a_huge_group_of_near_copies_is_not_multiplied_with_itself(spark, monkey
     assert cells.value == 0
 
 
+def test_templated_pages_equal_brute_force_and_are_not_sent_to_each_other(spark, monkeypatch):
+    chance, passages = random.Random(1), [prose(50, seed) for seed in range(500)]
+    pages = [chance.sample(passages, 10) for _ in range(1000)]
+    pages += [[*page[:9], chance.choice(passages)] for page in pages[:30]] + [page[::-1] for page in pages[20:50]]
+    rows, visits, link = list(enumerate(map(" ".join, pages))), [], jaccard.link_tiles
+    monkeypatch.setattr(jaccard, "link_tiles", lambda own, *more: visits.extend(own.collect()) or link(own, *more))
+    assert tuples(jaccard_join(frame(spark, rows))) == brute_force(rows)
+    assert len(visits) < 1.2 * len(rows) and max(len(visit.columns) for visit in visits) < 50
+
+
 def test_the_job_equals_brute_force(spark, sample_dir):
     expected = brute_force(read_rows(sample_dir, "documents", "doc_id", "text"))
     assert tuples(jobs.similar_documents(spark, sample_dir)) == expected
@@ -98,3 +108,6 @@ def test_the_product_is_right_for_thin_and_thick_columns():
     left, right = (chance.random((height, 400)) < np.linspace(0, 0.7, 400) ** 3 for height in (70, 90))
     sides = (Incidence.of(pa.array([np.flatnonzero(row) for row in side])) for side in (left, right))
     assert (overlap_counts(*sides) == left.astype(int) @ right.T).all()
+    weights, sets = chance.integers(1, 1 << 22, 400), [np.flatnonzero(row) for row in left]
+    weighted = Incidence.of(pa.array(sets), pa.array([weights[own] for own in sets]))
+    assert (overlap_counts(weighted, Incidence.of(pa.array(sets))) == (left * weights) @ left.T).all()

@@ -6,10 +6,12 @@ times either size, and that bound discards most of the product before it is comp
 
 1. A row with too many columns that no other row has can't link. Half of the columns are enough to
    show this for most rows, and they travel as short keys.
-2. The other rows keep their shared columns, rarest first. Two rows that link must meet in the first
-   few of these, their prefixes.
+2. The other rows keep their shared columns, rarest first. Equal columns, such as those of one shared
+   passage, are folded into one with a weight. Two rows that link must meet in their first few columns,
+   their prefixes.
 3. Similar rows are put into one group, and a large group is cut into blocks. A row is multiplied with
-   a group only if that has a row of fitting size whose prefix meets its own.
+   a group only if that has a row of fitting size whose prefix meets its own, and whose bitmap of columns
+   leaves room for enough overlap. So pages that merely share some passages are never sent to each other.
 4. Jaccard distance is a metric, so rows within half the allowed distance of one set all link. In a large
    group of near copies that settles nearly every pair without a product.
 """
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from variantlake.functions.text import sorted_list
 from variantlake.llm.batches import binary_array, bytes_of, list_array, map_groups, run_starts, whole_text
 from variantlake.llm.shingles import scramble, shingle_sets
 from variantlake.llm.tiles import (
@@ -33,7 +36,7 @@ from variantlake.llm.tiles import (
     overlap_counts,
     with_classes,
 )
-from variantlake.operators.frames import lookup_side, stage_lookup
+from variantlake.operators.frames import evaluate_once, lookup_side, parallelism, stage_lookup
 from variantlake.session import releasing_shuffles
 from variantlake.sources.scratch import stage, stage_measuring
 
@@ -42,16 +45,20 @@ _ENTRIES_PER_BUCKET = 1 << 20
 _PARCELS = "bucket long, values binary, owners binary"
 # A block holds fewer rows if they have more columns than this.
 _COLUMNS_PER_ROW = 512
-# A column's number is its frequency class followed by this many bits of its hash.
+# A column's number is its frequency class followed by this many bits of a hash of its rows.
 _HASH_BITS = 58
+_BITMAP_WORDS = 8
+# The bitmaps of a group's rows are merged into this many at most, which bounds the tests of a visitor.
+_BITMAPS_PER_GROUP = 64
+_SMALLEST_BLOCK = 128
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, block_rows: int = 1024) -> DataFrame:
     """Link the documents (doc_id, text) whose sets of `width`-word shingles are at least `percent` similar.
 
     Returns doc_id, n_shingles, component_id (the lowest id reachable by links) and n_links (how many
-    other documents are linked directly). A similarity of exactly `percent` links. Shingles are
-    compared by hash; nothing else is approximate, and `block_rows` only sets the size of a task's work.
+    other documents are linked directly). A similarity of exactly `percent` links. Shingles and
+    columns are compared by hash; nothing else is approximate, and `block_rows` only sets the size of a task's work.
 
     A null or wordless text links with nothing, and one with fewer than `width` words is a single
     shingle. Texts of any length count in full. Repeated rows are one document. An id with several
@@ -73,7 +80,9 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, block_rows:
         matrix = stage(_with_prefixes(_shared_columns(sets).join(hopeful, "row"), percent))
         matrix = _with_groups(matrix, percent, block_rows)
         load = F.sum(F.greatest(F.size("columns") / _COLUMNS_PER_ROW, F.lit(1)))
-        groups = matrix.groupBy("group").agg(F.ceil(load / block_rows).alias("blocks"))
+        # On a large cluster, smaller blocks let a group's tiles reach all tasks.
+        spreading = F.least(F.ceil(load / _SMALLEST_BLOCK), F.lit(math.isqrt(parallelism(docs.sparkSession))))
+        groups = matrix.groupBy("group").agg(F.greatest(F.ceil(load / block_rows), spreading).alias("blocks"))
         linked = link_tiles(_visits(matrix, percent), groups, lambda a, b: _links(a, b, percent))
         classes = with_classes(items, rows, linked.union(link_cliques(matrix)))
     return classes.select("item_id", "size", "component_id", "n_links").toDF(*_RESULT)
@@ -208,15 +217,16 @@ def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _shared_columns(sets: DataFrame) -> DataFrame:
-    """Each row's columns that another row has too, numbered and sorted so that rare ones come first."""
+    """Each row's folded `columns` that another row has too, rare ones first, their `weights` and their sum `shared`."""
     entries = sets.select("row", F.explode("shingles").alias("shingle"))
-    frequencies = entries.groupBy("shingle").count().where(F.col("count") > 1)
-    classes = frequencies.select("shingle", F.floor(F.log(4.0, "count")).alias("class"))
-    column = F.shiftleft("class", _HASH_BITS) + F.col("shingle")
-    entries = entries.join(lookup_side(classes), "shingle").select("row", column.alias("column"))
+    holders = entries.groupBy("shingle").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("row")).alias("rows"))
+    column = F.shiftleft(F.floor(F.log(4.0, "count")), _HASH_BITS) + F.shiftrightunsigned("rows", 64 - _HASH_BITS)
+    columns = holders.where(F.col("count") > 1).select("shingle", column.alias("column"))
+    folded = entries.join(lookup_side(columns), "shingle").groupBy("row", "column").count()
     # A row's entries lie all over the partitions, so gathering them before the shuffle would gain nothing.
-    gathered = entries.repartition("row").groupBy("row").agg(F.collect_list("column").alias("columns"))
-    return gathered.select("row", F.sort_array(F.array_distinct("columns")).alias("columns"))
+    by_row = folded.repartition("row").groupBy("row")
+    gathered = by_row.agg(sorted_list(F.struct("column", "count")).alias("entries"), F.sum("count").alias("shared"))
+    return gathered.selectExpr("row", "entries.column AS columns", "entries.count AS weights", "shared")
 
 
 def _with_prefixes(matrix: DataFrame, percent: int) -> DataFrame:
@@ -225,12 +235,21 @@ def _with_prefixes(matrix: DataFrame, percent: int) -> DataFrame:
     A row's `anchor` is the first column of the most frequent class in its prefix. Near copies mostly
     agree in it, whatever rare columns each of them has.
     """
-    prefix = F.size("columns") - _share_of_size(percent, 100) + 1
-    short_prefix = F.size("columns") - _share_of_size(2 * percent, 100 + percent) + 1
+
+    def leading_columns(overlap: Column) -> Column:
+        def step(state: Column, weight: Column) -> Column:
+            taken = state["taken"] + (state["slack"] >= 0).cast("int")
+            return F.struct((state["slack"] - weight).alias("slack"), taken.alias("taken"))
+
+        start = F.struct((F.col("shared") - overlap).alias("slack"), F.lit(0).alias("taken"))
+        return F.aggregate("weights", start, step)["taken"]
+
+    prefix = leading_columns(_share_of_size(percent, 100))
+    short_prefix = leading_columns(_share_of_size(2 * percent, 100 + percent))
     last_class = F.shiftright(F.get("columns", F.col("prefix") - 1), _HASH_BITS)
     anchor = F.array_min(F.filter(_prefix(), lambda column: column >= F.shiftleft(last_class, _HASH_BITS)))
     return (
-        matrix.withColumns({"prefix": prefix.cast("int"), "short_prefix": short_prefix})
+        matrix.withColumns({"prefix": prefix, "short_prefix": short_prefix})
         .where(F.col("prefix") > 0)
         .withColumn("anchor", anchor)
     )
@@ -250,34 +269,65 @@ def _with_groups(matrix: DataFrame, percent: int, block_rows: int) -> DataFrame:
     crowds, found = stage_measuring(crowds, crowds=F.count("*"))
     if not found["crowds"]:
         return matrix.withColumn("group", F.col("anchor"))
-    entries = matrix.join(crowds, "anchor").select("anchor", "crowd", F.explode("columns").alias("column"))
+    entry = F.inline(F.arrays_zip("columns", "weights")).alias("column", "weight")
+    entries = matrix.join(crowds, "anchor").select(F.col("anchor").alias("core"), "crowd", entry)
     common = stage(entries.groupBy(*entries.columns).count().where(2 * F.col("count") > F.col("crowd")))
-    cores = common.groupBy(F.col("anchor").alias("core")).agg(F.collect_list("column").alias("core_columns"))
-    choices = common.groupBy("column").agg(F.max(F.struct("crowd", "anchor"))["anchor"]).toDF("anchor", "core")
-    overlap = F.size(F.array_intersect("columns", "core_columns")).cast("long")
-    is_close = (300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.size("core_columns"))
-    close = matrix.join(lookup_side(choices), "anchor").join(lookup_side(cores), "core").where(is_close)
+    cores = common.groupBy("core").agg(F.sum("weight").alias("core_size"))
+    choices = common.groupBy("column").agg(F.max(F.struct("crowd", "core"))["core"]).toDF("anchor", "core")
+    measured = matrix.join(lookup_side(choices), "anchor").select("row", "size", "core", entry)
+    overlaps = measured.join(common, ["core", "column"], "left_semi").groupBy("row", "size", "core")
+    is_close = (300 + percent) * F.col("overlap") >= (100 + percent) * (F.col("size") + F.col("core_size"))
+    close = overlaps.agg(F.sum("weight").alias("overlap")).join(lookup_side(cores), "core").where(is_close)
     grouped = matrix.join(close.select("row", "core"), "row", "left")
     return stage(grouped.withColumn("group", F.coalesce(-1 - F.col("core"), "anchor")).drop("core"))
 
 
+def _bitmaps(matrix: DataFrame) -> DataFrame:
+    """Add each row's bitmap of `every` column, and that of its `heavy` ones, which weigh `unit` at least.
+
+    The unit is chosen so that the heavy columns vouch for as much weight as they can.
+    """
+
+    def with_bit(word: Column, column: Column) -> Column:
+        return word.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), (column % 64).cast("int")))
+
+    def bitmap(columns: Column) -> Column:
+        def word(number: int) -> Column:
+            own = F.filter(columns, lambda column: F.shiftright(column, 6) % _BITMAP_WORDS == number)
+            return F.aggregate(own, F.expr("0L"), with_bit)
+
+        return F.array(*map(word, range(_BITMAP_WORDS)))
+
+    vouched = F.transform(F.sort_array("weights", asc=False), lambda unit, at: F.array(unit * (at + 1), unit))
+    heavy = F.filter("columns", lambda _, at: F.get("weights", at) >= F.col("unit"))
+    weighed = evaluate_once(matrix, unit=F.array_max(vouched)[1])
+    return evaluate_once(weighed, every=bitmap(F.col("columns")), heavy=bitmap(heavy))
+
+
 def _visits(matrix: DataFrame, percent: int) -> DataFrame:
     """Each row once for every `other` group that may hold a partner."""
-    entries = matrix.select("row", "size", "group", "short_prefix", F.posexplode(_prefix()).alias("at", "column"))
-    entries = entries.select("row", "size", "group", "column", (F.col("at") < F.col("short_prefix")).alias("is_early"))
-    groups = entries.groupBy("column", F.col("group").alias("other")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.bool_or("is_early").alias("has_early")
+    entries = _bitmaps(matrix).select("*", F.posexplode(_prefix()).alias("at", "column"))
+    entries = entries.withColumn("is_early", F.col("at") < F.col("short_prefix"))
+    kind = F.when(F.col("group") >= 0, F.pmod(F.xxhash64("heavy"), F.lit(_BITMAPS_PER_GROUP))).alias("kind")
+    groups = entries.groupBy("column", F.col("group").alias("other"), kind).agg(
+        F.min("size").alias("smallest"),
+        F.max("size").alias("largest"),
+        F.bool_or("is_early").alias("has_early"),
+        F.array(*(F.bit_or(F.col("every")[word]) for word in range(_BITMAP_WORDS))).alias("present"),
     )
+    lacking = sum(F.expr(f"bit_count(heavy[{word}] & ~present[{word}])") for word in range(_BITMAP_WORDS))
     may_link = (
         (100 * F.col("size") >= percent * F.col("smallest"))
         & (100 * F.col("largest") >= percent * F.col("size"))
         & (F.col("is_early") | F.col("has_early"))
+        & (F.col("shared") - F.col("unit") * lacking >= _share_of_size(percent, 100))
     )
     visits = entries.join(lookup_side(groups), "column").where(may_link & needs_comparing()).select("row", "other")
-    return visits.distinct().join(matrix, "row").select("row", "id", "copies", "size", "columns", "group", "other")
+    rows = matrix.select("row", "id", "copies", "size", "columns", "weights", "group")
+    return visits.distinct().join(rows, "row")
 
 
 def _links(left: pa.RecordBatch, right: pa.RecordBatch, percent: int) -> Pairs:
-    overlap = overlap_counts(Incidence.of(left["columns"]), Incidence.of(right["columns"]))
+    overlap = overlap_counts(Incidence.of(left["columns"], left["weights"]), Incidence.of(right["columns"]))
     sizes = left["size"].to_numpy()[:, None] + right["size"].to_numpy()
     return np.nonzero((100 + percent) * overlap >= percent * sizes)

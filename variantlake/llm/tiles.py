@@ -30,31 +30,33 @@ _DENSE_ADVANTAGE = 256
 
 
 class Incidence(NamedTuple):
-    """A sparse matrix of zeros and ones, as the coordinates of its ones."""
+    """A sparse matrix, as the coordinates of its entries and their weights, which are 1 unless given."""
 
     height: int
     rows: np.ndarray
     columns: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def of(cls, sets: pa.ListArray) -> "Incidence":
-        return cls(len(sets), np.repeat(np.arange(len(sets)), list_sizes(sets)), sets.flatten().to_numpy())
+    def of(cls, sets: pa.ListArray, weights: pa.ListArray | None = None) -> "Incidence":
+        rows, columns = np.repeat(np.arange(len(sets)), list_sizes(sets)), sets.flatten().to_numpy()
+        return cls(len(sets), rows, columns, np.ones_like(rows) if weights is None else weights.flatten().to_numpy())
 
     def where(self, keep: np.ndarray) -> "Incidence":
-        return self._replace(rows=self.rows[keep], columns=self.columns[keep])
+        return Incidence(self.height, self.rows[keep], self.columns[keep], self.weights[keep])
 
-    def panel(self, first: int, width: int) -> np.ndarray:
+    def panel(self, first: int, width: int, kind: type) -> np.ndarray:
         """Some consecutive columns as a dense matrix."""
         inside = self.where((self.columns >= first) & (self.columns < first + width))
-        dense = np.zeros((self.height, width), np.float32)
-        dense[inside.rows, inside.columns - first] = 1
+        dense = np.zeros((self.height, width), kind)
+        dense[inside.rows, inside.columns - first] = inside.weights
         return dense
 
 
 def overlap_counts(left: Incidence, right: Incidence) -> np.ndarray:
-    """The product of `left` and transposed `right`: how many columns each two rows have in common.
+    """The product of `left` and transposed `right`: the weight in `left` of the columns that two rows share.
 
-    A thin column adds one to the cell of each pair of its rows. Columns that would touch a good part
+    A thin column adds its weight to the cell of each pair of its rows. Columns that would touch a good part
     of all cells are multiplied in dense panels instead.
     """
     names, numbers = np.unique(np.concatenate([left.columns, right.columns]), return_inverse=True)
@@ -70,14 +72,16 @@ def overlap_counts(left: Incidence, right: Incidence) -> np.ndarray:
     starts, sizes = offsets_of(in_right)[thin.columns], in_right[thin.columns]
     for part in (slice(*span) for span in spans(sizes, _CELLS_AT_ONCE)):
         cells = np.repeat(thin.rows[part] * right.height, sizes[part]) + postings[ranges(starts[part], sizes[part])]
-        counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
+        np.add.at(counts.ravel(), cells, np.repeat(thin.weights[part], sizes[part]))
 
     thick_number = np.where(is_thick, np.cumsum(is_thick) - 1, -1)
     left, right = (side._replace(columns=thick_number[side.columns]) for side in (left, right))
     total, step = int(is_thick.sum()), max(1, _CELLS_AT_ONCE // max(counts.shape))
+    # Single precision counts exactly up to 2^24.
+    kind = np.float32 if left.weights.sum() <= 1 << 24 else np.float64
     for first in range(0, total, step):
         width = min(step, total - first)
-        counts += (left.panel(first, width) @ right.panel(first, width).T).astype(np.int64)
+        counts += (left.panel(first, width, kind) @ right.panel(first, width, kind).T).astype(np.int64)
     return counts
 
 

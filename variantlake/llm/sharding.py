@@ -5,6 +5,7 @@ lie side by side. Splitters cut the keys into many more ranges than there are sh
 weighed exactly, overfull ones are sampled and cut again, and each shard takes a run of them.
 """
 
+import math
 from itertools import count
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from variantlake.llm.batches import offsets_of
+from variantlake.operators.frames import parallelism, stage_lookup
 from variantlake.sources.filesystem import write_parquet
 from variantlake.sources.scratch import stage_measuring
 
@@ -23,6 +25,7 @@ RECORD_OVERHEAD = 8
 _RANGES_PER_LIMIT, _SAMPLES_PER_RANGE = 4, 8
 # A range is numbered in one task, so it is overfull beyond this size, however large the shards are.
 _MAX_RANGE_BYTES = 4 << 30
+_TASK_BYTES = 2 << 30
 
 
 def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.02) -> DataFrame:
@@ -35,6 +38,7 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.02) -> Da
     A null text has no bytes, and a null id counts as 0. Every row gets its own slot; rows that are
     repeated with id and text stay together like one large document. Shards can be empty if documents
     are few or huge. Other columns pass through, but those named like the three results are replaced.
+    No documents give no rows.
     """
     if n_shards < 1 or tolerance <= 0:
         raise ValueError("n_shards and tolerance must be positive")
@@ -51,16 +55,22 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.02) -> Da
     shards = np.minimum((np.cumsum(sizes) - sizes / 2) // share, n_shards - 1).astype(np.int32)
     before = offsets_of(counts)[:-1]
     plan = {"range": np.arange(len(sizes)), "shard": shards, "first_slot": before - before[shards.searchsorted(shards)]}
-    placed = keyed.withColumn("range", _range_of(splitters))
-    placed = placed.withColumn("rank", F.row_number().over(Window.partitionBy("range").orderBy("group", "member")))
-    placed = placed.join(F.broadcast(docs.sparkSession.createDataFrame(pa.table(plan))), "range", "left")
+    # Tasks take runs of ranges in order, so the one shuffle serves both the numbering and `write_shards`.
+    n_tasks = max(parallelism(docs.sparkSession), math.ceil(share * n_shards / _TASK_BYTES))
+    plan["task"] = (offsets_of(sizes)[:-1] / (share * n_shards + 1) * n_tasks).astype(np.int32)
+    plan = stage_lookup(docs.sparkSession.createDataFrame(pa.table(plan)), row_bytes=40)
+    placed = keyed.withColumn("range", _range_of(splitters)).join(plan, "range", "left").repartitionById(n_tasks, "task")
+    in_range = Window.partitionBy("task", "range").orderBy("group", "member")
+    placed = placed.withColumn("rank", F.row_number().over(in_range))
     return placed.select("doc.*", "size", "shard", (F.col("first_slot") + F.col("rank") - 1).alias("slot"))
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards` as a Parquet folder per shard, whose files by name run in slot order."""
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    write_parquet(ordered, folder, {"compression": "zstd"}, partition_by="shard")
+    """Write the result of `assign_shards` from where it lies, as a Parquet folder per shard.
+
+    Unless it was shuffled in between, a shard's files by name run in slot order.
+    """
+    write_parquet(assigned.sortWithinPartitions("shard", "slot"), folder, {"compression": "zstd"}, partition_by="shard")
 
 
 def _sortable(groups: pa.Array, members: pa.Array) -> np.ndarray:

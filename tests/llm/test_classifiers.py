@@ -1,6 +1,7 @@
 import random
 import string
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -176,6 +177,33 @@ def test_restoring(toxicity_model, disguised, plain):
     assert toxicity_model.deobfuscator.restore(pa.array(["l0ser", disguised, "İ"])) == ["loser", plain, "İ".lower()]
 
 
+@pytest.mark.parametrize("span", ["1d10t", "m.o.r.0.n!", "st*p1d", "l 0 s e r", "looser id iot", "|1|1", "a--b c"])
+def test_viterbi_finds_the_cheapest_of_all_paths(toxicity_model, span):
+    decoder = toxicity_model.deobfuscator
+
+    def reading_and_cost(path):
+        reading = "".join(own for own, _ in path)
+        cost = sum(own for _, own in path)
+        for word in decoder.alphabet.letters_only(reading).split():
+            symbols = [0, 0, 0, *(int(decoder.alphabet.symbols[ord(letter)]) for letter in word), 0]
+            grams = (symbols[at : at + 4] for at in range(len(word) + 1))
+            cost += sum(float(decoder.costs[a << 15 | b << 10 | c << 5 | d]) for a, b, c, d in grams)
+        return reading, cost
+
+    paths = list(map(reading_and_cost, product(*decoder.lattice(span))))
+    cheapest = min(cost for _, cost in paths)
+    assert len(paths) > 1 and decoder.decode(span) in {reading for reading, cost in paths if cost < cheapest + 1e-6}
+
+
+def test_decoding_only_suspicious_spans_finds_the_insults_that_decoding_everything_finds(toxicity_model):
+    decoder, disguises = toxicity_model.deobfuscator, ["1d10t", "l o s e r", "stuuupid", "mor on", "m*ron", "idiot"]
+    for seed in range(30):
+        text = f"{prose(20, seed)} {disguises[seed % 6]} {prose(20, -seed)}"
+        readings = decoder.restore(pa.array([text]))[0], decoder.decode(text)
+        in_spans, in_whole = ([word for word in reading.split() if word in INSULTS] for reading in readings)
+        assert in_spans == in_whole != []
+
+
 def test_toxicity_of_disguised_and_odd_texts(spark, toxicity_model):
     clean = [None, "", prose(60, 1000), prose(200_000, 1), "a1" * 20_000, "z" * 50_000, "東京 🙂"]
     toxic = [insulting(1000), f"{prose(30, 1)} 1d!0t {prose(30, 2)} L O S E R", f"{prose(30, 1)} stuuupid m*o*r*o*n"]

@@ -5,6 +5,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import frame, in_any_order, prose, tuples, with_clashing_columns
 from tests.llm.test_classifiers import insulting, junk
+from variantlake.llm import decontamination
+from variantlake.operators.frames import stage_lookup
 from variantlake.sources.scratch import stage
 
 ITEM = prose(40, 9000)
@@ -44,6 +46,15 @@ def test_each_stage_removes_just_its_own_cases(spark, planted):
     assert tuples(tokenize(spark, docs, planted).select("doc_id", "decoded_sha256")) == in_any_order(expected)
 
 
+def test_the_whole_run_keeps_the_clean_documents_also_when_nothing_is_broadcast(spark, planted, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(stage_lookup, "__defaults__", (-1,))
+    kept = corpus_pipeline.run(session, planted).select("doc_id")
+    assert tuples(kept) == in_any_order(row[:1] for row in CLEAN + ODD)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"] and result.isEmpty()

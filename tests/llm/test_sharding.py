@@ -61,6 +61,11 @@ def test_the_job_writes_what_it_reports(spark, sample_dir, tmp_path):
     assert written == [texts[row.doc_id] for row in sorted(report, key=lambda row: row.slot) if row.shard == 7]
 
 
+def test_the_job_takes_a_null_text_for_an_empty_one(spark, tmp_path):
+    frame(spark, [(1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(row[:3] for row in jobs.shard_documents(spark, str(tmp_path)).collect()) == [(1, 8, 0), (2, 8, 0)]
+
+
 def test_without_a_folder_the_job_still_reports_from_written_shards(spark, sample_dir):
     paths = [urlparse(uri).path for uri in jobs.shard_documents(spark, sample_dir).inputFiles()]
     assert {path.split("/")[-2] for path in paths} == {f"shard={number}" for number in range(24)}

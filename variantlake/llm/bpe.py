@@ -263,7 +263,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The lowest rank merges first and, on a tie, the leftmost pair. There are no special tokens. A null
     or empty text has no ids, and a text of any length is encoded in full. Every row gives one row, also
-    a repeated one or one with a null id. Other columns are ignored.
+    a repeated one or one with a null id. Other columns are ignored, and no documents give no rows.
     """
     return _map_encoded(docs, vocabulary, lambda ids: {"token_ids": ids}, "token_ids array<int>")
 

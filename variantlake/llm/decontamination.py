@@ -35,7 +35,7 @@ def benchmark_overlap(
     Null and empty texts have no words, on either side, and texts of any length count in full. A word
     inside several occurrences counts once, and so do repeated rows of either table. An id with several
     different texts, null included, gets a row for each. An item without id hits words but isn't listed.
-    Other columns are ignored. An empty benchmark leaves every document clean.
+    Other columns are ignored. An empty benchmark leaves every document clean, and no documents give no rows.
 
     Documents aren't shuffled as long as the windows fit into `broadcast_bytes`. Beyond that, their
     shingles travel with the few words around them, and the result is the same.

@@ -159,7 +159,7 @@ def _choose_pivots(rows: DataFrame, n_rows: int, threshold: float, index: PivotI
 
 
 def _fit_pivots(sample: np.ndarray, n_rows: float, threshold: float, index: PivotIndex) -> _Pivots:
-    """The narrowest index that reaches the recall. If links are too weak to stand out at all, every pair is compared."""
+    """The narrowest index that reaches the recall. If links are too weak to stand out, every pair is compared."""
     n_pivots = math.ceil(index.pivot_factor * math.sqrt(n_rows))
     # A group of near copies must not draw the centre to itself.
     centre = sample[:n_pivots][_lie_apart(sample[:n_pivots], threshold)].mean(axis=0)

@@ -59,9 +59,9 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.02) -> Da
     n_tasks = max(parallelism(docs.sparkSession), math.ceil(share * n_shards / _TASK_BYTES))
     plan["task"] = (offsets_of(sizes)[:-1] / (share * n_shards + 1) * n_tasks).astype(np.int32)
     plan = stage_lookup(docs.sparkSession.createDataFrame(pa.table(plan)), row_bytes=40)
-    placed = keyed.withColumn("range", _range_of(splitters)).join(plan, "range", "left").repartitionById(n_tasks, "task")
+    placed = keyed.withColumn("range", _range_of(splitters)).join(plan, "range", "left")
     in_range = Window.partitionBy("task", "range").orderBy("group", "member")
-    placed = placed.withColumn("rank", F.row_number().over(in_range))
+    placed = placed.repartitionById(n_tasks, "task").withColumn("rank", F.row_number().over(in_range))
     return placed.select("doc.*", "size", "shard", (F.col("first_slot") + F.col("rank") - 1).alias("slot"))
 
 

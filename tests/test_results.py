@@ -29,7 +29,17 @@ from variantlake.plans import (
     uploads,
     uploads_sql,
 )
-from variantlake.streaming import arrival, duplicates, expiry, expiry_sql, gene_counts, pairing, receive, resend
+from variantlake.streaming import (
+    arrival,
+    duplicates,
+    expiry,
+    expiry_sql,
+    gene_counts,
+    lost_tasks,
+    pairing,
+    receive,
+    resend,
+)
 from variantlake.streaming.lake import warehouse_lake_stream
 
 STATED_IN_SQL = {
@@ -67,6 +77,7 @@ STATED_IN_SQL = {
     cohort.tumor_pair_comparison: cohort_sql.TUMOR_PAIR_COMPARISON,
     cohort.near_duplicate_samples: cohort_sql.NEAR_DUPLICATE_SAMPLES,
     expiry.task_expiry_stream: expiry_sql.TASK_EXPIRY,
+    lost_tasks.lost_task_stream: expiry_sql.LOST_TASKS,
     site_store.columnar_identifier_counts: site_store_sql.PATIENT_IDENTIFIER_COUNTS,
     site_store.columnar_identifiers: site_store_sql.PATIENT_IDENTIFIERS,
     raw_zone.raw_zone_catalog: raw_zone_sql.RAW_ZONE_LISTING,

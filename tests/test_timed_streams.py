@@ -13,8 +13,9 @@ from tests.brute_force.formats import grouped, sha
 from tests.builders import at, fhir_item, maf_item, patient, sidecar, task
 from tests.support import assert_same_rows, land, tuples, written
 from variantlake.sources.outputs import Outputs
-from variantlake.streaming import state
+from variantlake.streaming import expiry_sql, state
 from variantlake.streaming.claims import task_claim_stream
+from variantlake.streaming.lost_tasks import lost_task_stream
 from variantlake.streaming.pairing import sidecar_pairing_stream
 from variantlake.streaming.resend import resend_alert_stream
 
@@ -140,3 +141,20 @@ def test_an_alert_is_written_once_its_wait_is_over_unless_a_timely_delivery_call
     due = [("P", 1), ("a/y", 2), ("a/z", 1)]
     assert alerts(*second, task(6, [y], 3 * HOUR)) == [due, due] and remembered(spark, tmp_path, "resend") == 1
     assert alerts(task(7, [z], 5, delay=61)) == [[*due, ("a/z", 1)], due]
+
+
+def test_losses_across_batches_and_a_stop(sample, in_thirds):
+    report = in_thirds(lost_task_stream, sample.broker_tasks, "broker_tasks", "received_at", "monitor/lost_tasks")
+    assert_same_rows(report, tuples(sample.sql(expiry_sql.LOST_TASKS)))
+
+
+def test_a_timer_reports_a_lost_task_once_and_another_forgets_it(spark, tmp_path, feed):
+    def losses(*polls):
+        rows = [task(seconds, [], seconds, seconds - sent, task_id) for task_id, sent, seconds in polls]
+        reported = feed(lost_task_stream, "broker_tasks", *rows)
+        return [sorted(row[0] for row in found) for found in (reported, written(spark, tmp_path, "monitor/lost_tasks"))]
+
+    assert losses(("fine", 0, 1), ("a b", 0, 70), ("overtaken", 0, 71)) == [["a b", "overtaken"], []]
+    assert losses(("overtaken", 0, 60), ("fine", 0, 500)) == [["a b"], ["a b"]]
+    assert losses(("a b", 0, 900), ("next", 999_999, 999_999)) == [["a b"], ["a b"]]
+    assert remembered(spark, tmp_path, "lost_tasks") == 1

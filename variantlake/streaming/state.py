@@ -89,7 +89,7 @@ class StatefulStream:
         self.out.table(f"monitor/{self.name}_state").append(row, f"batch-{progress['batchId']}")
 
 
-def thinned(rows: DataFrame, key: str, order: str) -> DataFrame:
+def thinned(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """Of the rows that a task has at hand, keep each key's first in an order. Meant for narrow rows.
 
     A streaming de-duplication has no step before its shuffle, so it would send a hot key's rows to one task.
@@ -97,7 +97,7 @@ def thinned(rows: DataFrame, key: str, order: str) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by(order)
+            ordered = batch.sort_by([(name, "ascending") for name in order])
             yield ordered.take(pc.index_in(ordered[key].unique(), ordered[key]))
 
     return rows.mapInArrow(thin, rows.schema.toNullable())

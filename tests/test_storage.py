@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, files_in, tuples
 from variantlake.session import together
-from variantlake.sources import files, scratch
+from variantlake.sources import files, filesystem, scratch
 from variantlake.sources.files import list_files, read_files, write_files, write_text_file
 from variantlake.sources.filesystem import claim
 from variantlake.sources.outputs import Outputs
@@ -130,6 +130,19 @@ def test_many_tasks_write_one_text_file_that_replaces_the_old_one(spark, tmp_pat
     assert files_in(tmp_path) == {"lines.txt": "\n".join(["#one", "two", *map(str, range(5000)), ""]).encode()}
 
 
+def test_a_store_that_can_concatenate_joins_the_parts_without_any_task(spark, tmp_path, monkeypatch):
+    checksummed = filesystem._hadoop
+
+    def concatenating(session, path):
+        system, location = checksummed(session, path)
+        return system.getRawFileSystem(), location
+
+    monkeypatch.setattr(filesystem, "_hadoop", concatenating)
+    monkeypatch.delattr(files, "_run_tasks")
+    write_text_file(["#"], spark.range(5, numPartitions=13).selectExpr("string(id)"), str(tmp_path / "lines.txt"))
+    assert files_in(tmp_path) == {"lines.txt": b"#\n0\n1\n2\n3\n4\n"}
+
+
 def test_a_job_leaves_only_the_staged_tables_that_its_result_reads(spark):
     paths = []
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from variantlake.functions.codecs import with_contents
-from variantlake.sources.filesystem import qualified
+from variantlake.sources.filesystem import concatenate, qualified
 from variantlake.sources.scratch import stage, stage_measuring
 
 # Keys come from data. One that can't serve as a path, or would lead out of the folder, is filed
@@ -129,8 +129,9 @@ def _entry(info: fs.FileInfo) -> tuple:
 def write_text_file(header: Sequence[str], lines: DataFrame, path: str) -> None:
     """Replace the file at `path` by header lines and then a one-column frame's lines, in any order.
 
-    Spark writes the lines as parts, which are then joined. On a mounted file system each task copies
-    one part to its place. Other stores take a file's bytes only in order, so one task streams them.
+    Spark writes the lines as parts, which are then joined. HDFS does that by itself. On a mounted file
+    system each task copies one part to its place. Arrow writes to an object store only in order,
+    so there one task streams them.
     """
     spark, uri = lines.sparkSession, qualified(lines.sparkSession, path)
     parts_folder = f"{uri}.{uuid.uuid4().hex}"
@@ -140,10 +141,11 @@ def write_text_file(header: Sequence[str], lines: DataFrame, path: str) -> None:
         _write_lines(system, f"{inner}/header.txt", header)
         found = system.get_file_info(fs.FileSelector(inner))
         parts = sorted((info for info in found if info.extension == "txt"), key=lambda info: info.base_name)
-        if system.type_name == "local":
-            _join_in_place(spark, parts, f"{inner}/whole")
-        else:
-            _join_as_stream(spark, system, [part.path for part in parts], f"{inner}/whole")
+        if not concatenate(spark, parts_folder, [part.base_name for part in parts if part.size], "whole"):
+            if system.type_name == "local":
+                _join_in_place(spark, parts, f"{inner}/whole")
+            else:
+                _join_as_stream(spark, system, [part.path for part in parts], f"{inner}/whole")
         system.move(f"{inner}/whole", target)
     finally:
         system.delete_dir(inner)

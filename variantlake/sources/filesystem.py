@@ -1,9 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on the same file systems that they use."""
 
 import uuid
+from collections.abc import Sequence
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 _PARQUET_OPTIONS = {
@@ -13,10 +16,11 @@ _PARQUET_OPTIONS = {
 }
 # The file systems that rename a folder in one step. Object stores copy it file by file.
 _ATOMIC_SCHEMES = {"file", "hdfs", "viewfs", "webhdfs", "swebhdfs"}
+_PATH = "org.apache.hadoop.fs.Path"
 
 
 def _hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -75,6 +79,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def concatenate(spark: SparkSession, folder: str, names: Sequence[str], target: str) -> bool:
+    """Have the store join non-empty files of a folder into a new one there, and tell whether it did.
+
+    HDFS does that in one step by relinking blocks. It refuses in an encryption zone, leaving the files alone.
+    """
+    system, whole = _hadoop(spark, f"{folder}/{target}")
+    if not system.hasPathCapability(whole, "fs.capability.paths.concat"):
+        return False
+    parts = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _PATH), len(names))
+    for at, name in enumerate(names):
+        parts[at] = whole.getParent().suffix(f"/{name}")
+    system.create(whole).close()
+    try:
+        system.concat(whole, parts)
+    except (Py4JJavaError, IllegalArgumentException):
+        return False
+    return True
+
+
 def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
     """How many files and bytes lie at or under a path."""
     system, location = _hadoop(spark, path)

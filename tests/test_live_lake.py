@@ -56,8 +56,8 @@ def test_the_stream_keeps_receiving_and_revises_only_what_a_batch_touches(spark,
             query.processAllAvailable()
         finally:
             query.stop()
-    last = [idle, ("old", 2, 1, 1, 1, None, None), ("early", 1, 2, 1, 2, None, "AML"), ("late", 2, 1, 2, 1, "male", None)]
-    assert_same_rows(tuples(running.result()), last)
+    last = [idle, ("old", 2, 1, 1, 1, None, None), ("early", 1, 2, 1, 2, None, "AML")]
+    assert_same_rows(tuples(running.result()), [*last, ("late", 2, 1, 2, 1, "male", None)])
     assert ("early_T", "early", 2, 1) in tuples(lake.samples())
     assert [row.revision for row in written(spark, tmp_path, "lake/patient_revisions") if row[0] == "idle"] == [1]
     assert written(spark, tmp_path, "quarantine/files") == [("a/y.maf", "a", "y", "no_barcode_columns")]

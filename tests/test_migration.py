@@ -21,7 +21,8 @@ def test_both_tables_move_across_a_stop_and_the_old_state_stays(spark, tmp_path,
     issued += [("a", "q", "SHARED"), ("b", "q", "SHARED"), ("a", "q", "Q"), ("a", "r", "UNUSED"), ("a", "r", "R")]
     issued += [("b", "s", "S"), ("b", "s", 'S"é'), ("b", "t", "BACK"), ("b", "t", "GONE"), ("b", "t", "BACK")]
     barcodes = [("OLD_T", "OLD_N_2"), ("OLD_T", "OLD_N_2"), ("SHARED_T", "OLD"), ("NEW_T", "OLDER_"), ("BACK_T", "S_N")]
-    others = [stored(patient("x", "SHARED")), stored(dependent("Specimen", "OLD", "OLD", identifier=[{"value": "OLD"}]))]
+    specimen = dependent("Specimen", "OLD", "OLD", identifier=[{"value": "OLD"}])
+    others = [stored(patient("x", "SHARED")), stored(specimen)]
     tables = write_tables(
         tmp_path / "in",
         linkage_replies=[reply(number, *ids) for number, ids in enumerate(issued)],

@@ -125,7 +125,8 @@ def _sample_files(calls: DataFrame) -> DataFrame:
     """Each barcode of each file, with its patient and the number of rows that have it as the tumor."""
     pairs = calls.groupBy(*FILE, TUMOR, NORMAL).count()
     roles = pairs.select("*", F.posexplode(F.array(TUMOR, NORMAL)).alias("role", "sample_id"))
-    by_sample = roles.dropna(subset="sample_id").groupBy(patient_of("sample_id").alias("patient_id"), "sample_id", *FILE)
+    named = roles.dropna(subset="sample_id").withColumn("patient_id", patient_of("sample_id"))
+    by_sample = named.groupBy("patient_id", "sample_id", *FILE)
     return by_sample.agg(F.sum(F.when(F.col("role") == 0, F.col("count")).otherwise(0)).alias("tumor_rows"))
 
 

@@ -57,7 +57,8 @@ class PositionIndex:
         ranged = placed_calls(calls).repartitionByRange(*order, F.xxhash64(*calls.columns))
         written = self.calls.replace(ranged.sortWithinPartitions(*order))
         files = written.groupBy(F.substring_index("_metadata.file_path", "/", -2).alias("file"), *CONTIG)
-        self.extents.replace(files.agg(F.min("start_position"), F.max("end_position")).toDF(*self.extents.start.columns))
+        extents = files.agg(F.min("start_position"), F.max("end_position"))
+        self.extents.replace(extents.toDF(*self.extents.start.columns))
         return written
 
     def calls_in(self, build: str, chromosome: str, start: int, end: int) -> DataFrame:

@@ -48,8 +48,8 @@ class Warehouse:
         unless the puts are staged themselves.
         """
         claims, zone = receiving.claims_of(puts) if claims is None else claims, self.raw_zone
-        # The catalog pays only for a zone that is asked again and again.
-        if zone.versions():
+        # The catalog pays only for a zone that is asked batch after batch.
+        if batch and zone.versions():
             zone.update_catalog()
         while True:
             seen = zone.number_before(batch or None)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.operators import charts, site_store
+from variantlake.operators.frames import salted_join
 from variantlake.operators.typed_store import TypedStore
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs
@@ -122,7 +123,8 @@ def patient_raw_chart(
         requests = read_table(spark, data_dir, "export_requests")
     found = stage(charts.raw_charts(requests, _store(spark, data_dir)))
     Outputs(spark, out_dir).table("site/raw_charts").replace(charts.searchsets(requests, found))
-    return requests.join(found, ["partner_id", "local_id"]).select("request_id", *found.drop("local_id").columns)
+    answers = salted_join(requests, found, ["partner_id", "local_id"], "request_id")
+    return answers.select("request_id", *found.drop("local_id").columns)
 
 
 @job

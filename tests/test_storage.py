@@ -1,5 +1,7 @@
 """Versioned tables, named files and the shared scratch folder."""
 
+import subprocess
+import sys
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +12,8 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, files_in, tuples
-from variantlake.session import together
+from variantlake.functions.maf import Piece
+from variantlake.session import share, together
 from variantlake.sources import files, filesystem, scratch
 from variantlake.sources.files import list_files, read_files, write_files, write_text_file
 from variantlake.sources.filesystem import claim
@@ -173,3 +176,9 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch.shared_folder(named) == "hdfs:///shared"
+
+
+def test_a_shared_value_loads_where_the_package_is_not_installed(spark):
+    shared = share(spark, Piece(b"x"))
+    load = f"import pickle, sys; sys.modules['variantlake'] = None; pickle.load(open({shared._path!r}, 'rb')).content"
+    subprocess.run([sys.executable, "-c", load], check=True)

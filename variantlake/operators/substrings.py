@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from variantlake.session import share
 from variantlake.sources.scratch import stage_measuring
 
 # A sieve has a 64-bit word for each pattern, and so 32 MB at most.
@@ -48,7 +49,7 @@ def count_contained(
     def one_pass(number: int) -> DataFrame:
         sought = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(n_sieves)) == number)
         sieve = _Sieve.of(sought.select(seed, "pattern"), sorted(facts["lengths"]), n_words)
-        shared = rows.sparkSession.sparkContext.broadcast(sieve)
+        shared = share(rows.sparkSession, sieve)
         passing = rows.select("*", seed).mapInArrow(lambda batches: map(shared.value.sift, batches), schema)
         counted = passing.groupBy(*passing.columns).agg(F.count("*").alias("value_count"))
         return counted.join(sought, [scope, "pattern"], "left_semi")

@@ -1,11 +1,12 @@
 """The Spark session that suits these jobs, and a way to run independent actions side by side."""
 
+import pickle
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -58,6 +59,19 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return by_default(spark, {_RELEASE_SHUFFLES: "true"})
 
 
+class _WithCode:
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size to tasks, with the code of its classes, which executors may not have."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

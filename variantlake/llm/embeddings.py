@@ -41,7 +41,7 @@ from variantlake.llm.vectors import (
     unit_rows,
 )
 from variantlake.operators.frames import spread, stage_lookup
-from variantlake.session import releasing_shuffles
+from variantlake.session import releasing_shuffles, share
 from variantlake.sources.scratch import stage, stage_measuring
 
 _LIST = ["pivot", "length"]
@@ -188,7 +188,7 @@ def _lie_apart(vectors: np.ndarray, cosine: float) -> np.ndarray:
 
 def _describe(rows: DataFrame, pivots: dict[int, _Pivots], threshold: float) -> DataFrame:
     """Add each vector's `nearest` pivots and its `lists`, and as `centre` the first if it is within half the angle."""
-    shared = rows.sparkSession.sparkContext.broadcast(pivots)
+    shared = share(rows.sparkSession, pivots)
     central = math.sqrt((1 + threshold) / 2) + _ROUNDING
 
     def describe(part: pa.RecordBatch, length: int) -> pa.RecordBatch:

@@ -22,7 +22,7 @@ from variantlake.llm.batches import key_runs, list_array, offsets_of, ranges, ru
 from variantlake.llm.dimension_scan import Scan, Segment
 from variantlake.llm.vectors import by_length, draw_sample, has_direction, in_steps, matrix_of, unit_rows
 from variantlake.operators.frames import stage_lookup
-from variantlake.session import together
+from variantlake.session import share, together
 from variantlake.sources.scratch import stage
 
 _SAMPLED_PER_LIST = 32
@@ -116,7 +116,7 @@ class VectorIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         spark, queries = self.rows.sparkSession, _usable(queries)
-        shared = spark.sparkContext.broadcast(self.lists)
+        shared = share(spark, self.lists)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for length, own in (found for batch in batches for found in by_length(batch)):
@@ -198,7 +198,7 @@ def _fit_centroids(sample: np.ndarray) -> np.ndarray:
 
 def _with_lists(rows: DataFrame, centroids: dict[int, np.ndarray]) -> DataFrame:
     """Add each row's `list`. A length that is too rare to be in the sample has just one."""
-    shared = rows.sparkSession.sparkContext.broadcast(centroids)
+    shared = share(rows.sparkSession, centroids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, own in (found for batch in batches for found in by_length(batch)):
@@ -233,7 +233,7 @@ def _tune(
 
 def _true_neighbours(rows: DataFrame, queries: dict[int, tuple[np.ndarray, np.ndarray]], k: int) -> DataFrame:
     """The `list` of each of the k nearest among all rows, for a few queries given by length as ids and unit vectors."""
-    shared = rows.sparkSession.sparkContext.broadcast(queries)
+    shared = share(rows.sparkSession, queries)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = {length: np.full((2, len(ids), k), -np.inf) for length, (ids, _) in shared.value.items()}

@@ -126,14 +126,17 @@ def _cut(data: ColumnOrName) -> Column:
 def _parts(uploads: DataFrame, part_bytes: int) -> DataFrame:
     """Each body cut after the first line end in every stretch of `part_bytes`."""
 
-    def first_line_end(before: Column) -> Column:
-        stretch = bytewise(F.substr("body", before + 1, F.lit(part_bytes)))
-        return let(F.instr(stretch, "\n"), lambda at: F.when(at > 0, before + at))
-
-    stretches = F.sequence(F.lit(0), F.length("body"), F.lit(part_bytes))
-    spans = _spans(F.array_compact(F.transform(F.array_remove(stretches, 0), first_line_end)), F.length("body"))
-    parts = uploads.select("*", F.posexplode(spans).alias("part_no", "span"))
-    return parts.select(*_UPLOAD, "part_no", F.substr("body", "span.start", "span.size").alias("part"))
+    def parts_of(body: Column) -> Column:
+        def first_line_end(before: Column) -> Column:
+            stretch = bytewise(F.substr(body, before + 1, F.lit(part_bytes)))
+            return let(F.instr(stretch, "\n"), lambda at: F.when(at > 0, before + at))
+
+        stretches = F.array_remove(F.sequence(F.lit(0), F.length(body), F.lit(part_bytes)), 0)
+        spans = _spans(F.array_compact(F.transform(stretches, first_line_end)), F.length(body))
+        return F.transform(spans, lambda span: F.substr(body, span["start"], span["size"]))
+
+    # Every mention of a binary column copies all of it, so the body is fetched once.
+    return uploads.select(*_UPLOAD, F.posexplode(let("body", parts_of)).alias("part_no", "part"))
 
 
 def _across_parts(found: DataFrame) -> DataFrame:

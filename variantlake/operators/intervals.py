@@ -60,9 +60,10 @@ def overlap_totals(spans: DataFrame, weighted: DataFrame, key: Sequence[str], lo
     powers = range(longest.bit_length() + 1)
 
     asked = F.array(*(F.shiftleft(F.shiftright(end - start, power), power) - 1 for power in powers))
-    asked = F.when(start == end, F.lit([_PROPER])).otherwise(F.array_distinct(asked))
-    probes = spans.withColumn("_node", F.explode(asked))
-    probes = probes.withColumn("_at", F.explode(F.array_distinct(F.array(start, end))))
+    probes = spans.where(start < end).withColumn("_node", F.explode(F.array_distinct(asked)))
+    probes = probes.withColumn("_at", F.explode(F.array(start, end)))
+    # Most spans are a single position. Such a span rides along with that position's sums, and needs no join.
+    points = spans.where(start == end).select(*key, F.lit(_PROPER), start, F.struct("*")).toDF(*place, "_point")
 
     width = F.when(start > end, start - end)
     filed = F.array_distinct(F.array(*((width - 1).bitwiseOR((1 << power) - 1) for power in powers)))
@@ -72,13 +73,21 @@ def overlap_totals(spans: DataFrame, weighted: DataFrame, key: Sequence[str], lo
     events = rows.select("*", F.posexplode(F.array(start, end)).alias("_side", "_at"))
 
     sums = {f"_{name}_{side}": F.when(F.col("_side") == side, F.col(name)) for name in weights for side in (0, 1)}
-    marks = events.unionByName(probes.select(*place), allowMissingColumns=True).groupBy(*place)
-    marks = stage(marks.agg(*(or_zero(F.sum(value)).alias(name) for name, value in sums.items())))
+    for questions in points, probes.select(*place, F.lit(True).alias("_is_probed")):
+        events = events.unionByName(questions, allowMissingColumns=True)
+    own = spans.drop(*key, "start", "end").columns
+    riders = {name: F.max(F.col("_point")[name]) for name in own}
+    riders |= {"_is_point": F.bool_or(F.isnotnull("_point")), "_is_probed": F.bool_or("_is_probed")}
+    facts = riders | {name: or_zero(F.sum(value)) for name, value in sums.items()}
+    marks = stage(events.groupBy(*place).agg(*(fact.alias(name) for name, fact in facts.items())))
     before = {f"{name}_before": name for name in sums}
     running = with_running(marks, [*key, "_node"], ["_at"], F.shiftright(at, BLOCK_BITS), F.sum, add, **before)
-
-    def total(name: str) -> Column:
-        started = F.when(at == end, or_zero(f"_{name}_0_before") + F.col(f"_{name}_0"))
-        return F.sum(or_zero(started) - or_zero(F.when(at == start, F.col(f"_{name}_1_before")))).alias(name)
-
-    return probes.join(running, place).groupBy(*spans.columns).agg(*map(total, weights))
+    started = ((or_zero(f"_{name}_0_before") + F.col(f"_{name}_0")).alias(f"_{name}_started") for name in weights)
+    ended = (or_zero(f"_{name}_1_before").alias(f"_{name}_ended") for name in weights)
+    answers = stage(running.where("_is_point OR _is_probed").select(*place, *riders, *started, *ended))
+
+    at_point = (f"_{name}_started - _{name}_ended AS {name}" for name in weights)
+    across = (F.expr(f"sum(if(_at = end, _{name}_started, -_{name}_ended)) AS {name}") for name in weights)
+    longer = probes.join(answers.where("_is_probed").drop(*own), place).groupBy(*spans.columns).agg(*across)
+    single = answers.where("_is_point").selectExpr(*key, "_at AS start", "_at AS end", *own, *at_point)
+    return longer.unionByName(single)

@@ -22,6 +22,8 @@ def splitting(spark, piece_bytes, split_bytes):
     session.conf.set(PIECE_BYTES_SETTING, piece_bytes)
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
+    # Reading a large file into one cell would fail.
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", piece_bytes)
     return session
 
 

@@ -40,7 +40,10 @@ class StatefulStream:
 
         State is saved only by computing a whole batch, which a repeated write that finds its label would skip.
         """
-        return drain(stream, self.out, self.name, lambda rows, batch: process(stage(rows), batch), mode=mode)
+        # Each partition opens and commits stores of its own in every batch, and Spark never merges them.
+        cores = self.out.spark.sparkContext.defaultParallelism
+        with by_default(self.out.spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            return drain(stream, self.out, self.name, lambda rows, batch: process(stage(rows), batch), mode=mode)
 
     def drain_timed(
         self,

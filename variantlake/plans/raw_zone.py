@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from variantlake.functions.text import content_hash
 from variantlake.operators import raw_zone, receiving
+from variantlake.operators.frames import spread
 from variantlake.operators.warehouse import Warehouse
 from variantlake.operators.zone_table import ZoneTable
-from variantlake.sources.files import list_files, read_files, write_files
+from variantlake.sources.files import copy_files, list_files, read_files, write_files
+from variantlake.sources.filesystem import qualified
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import job
 from variantlake.sources.tables import DataDir, read_table, read_tables
@@ -101,6 +103,27 @@ def raw_zone_copy(
     return out.table("manifest").replace(manifest)
 
 
+@job
+def folder_copy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = "archive/", proof: str = "hash"
+) -> DataFrame:
+    """Have the store copy a raw zone that is a bucket or folder of files, `data_dir`, to `store/<prefix><key>`.
+
+    Spark moves only the keys, so files may have any size. A rerun copies only those that are missing, and
+    overwrites nothing. `manifest` lists each copy and whether it `is_equal` to its source. The `proof` of
+    that is `hash`, which reads both files, or `size`, which reads neither.
+    """
+    if proof not in ("hash", "size"):
+        raise ValueError("proof must be hash or size")
+    out = Outputs(spark, out_dir)
+    if f"{qualified(spark, out.path('store'))}/".startswith(f"{qualified(spark, data_dir).rstrip('/')}/"):
+        raise ValueError("the copy must not lie inside data_dir, or a rerun would copy it again")
+    dest_key = F.concat(F.lit(prefix), "object_key").alias("dest_key")
+    keys = list_files(spark, data_dir).select(F.col("object_key").alias("source_key"), dest_key)
+    copies = copy_files(spread(keys, "source_key"), data_dir, out.path("store"), read_back=proof == "hash")
+    return out.table("manifest").replace(copies)
+
+
 @job
 def raw_zone_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check that each file is readable, matches the hash in its name, has its sidecar and has reached the lake."""

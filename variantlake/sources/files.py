@@ -5,6 +5,7 @@ a dot or an underscore. So the tasks read and write these files themselves. Fram
 `object_key` and `content`.
 """
 
+import hashlib
 import os
 import shutil
 import uuid
@@ -30,6 +31,15 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ENTRIES = pa.schema(
     {"path": pa.string(), "is_file": pa.bool_(), "stored_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
 )
+_COPIES = pa.schema(
+    {
+        "source_key": pa.string(),
+        "dest_key": pa.string(),
+        "size_bytes": pa.int64(),
+        "content_hash": pa.string(),
+        "is_equal": pa.bool_(),
+    }
+)
 
 
 def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
@@ -70,6 +80,45 @@ def read_files(keys: DataFrame, folder: str) -> DataFrame:
     return blank.mapInArrow(read, blank.schema)
 
 
+def copy_files(keys: DataFrame, source: str, target: str, read_back: bool = True) -> DataFrame:
+    """Copy the file under each `source_key` of one folder to its `dest_key` in another now, whole or not at all.
+
+    Within one store, the store itself copies. Between two, a task streams the file, so no file is ever held
+    in memory. Existing files are kept. Returns both keys, size_bytes and content_hash of what then lies
+    under `dest_key`, null if nothing does, and whether that `is_equal` to the source. Without `read_back`
+    there is no hash, and only sizes are compared.
+    """
+    uris = [qualified(keys.sparkSession, folder) for folder in (source, target)]
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, root), writer = locate(uris[0]), _Writer(*locate(uris[1]), overwrite=False)
+
+        def copy_one(source_key: str, dest_key: str) -> tuple:
+            original, place = _find(system, root, source_key), _find(writer.system, writer.root, dest_key)
+            if original and not place:
+                place = writer.copy(dest_key, system, original)
+            found = _proof(writer.system, place, read_back) if place else (None, None)
+            return source_key, dest_key, *found, bool(original) and found == _proof(system, original, read_back)
+
+        for batch in filter(len, batches):
+            rows = map(copy_one, *(column.to_pylist() for column in batch.columns))
+            yield pa.record_batch(list(zip(*rows)), schema=_COPIES)
+
+    return stage(keys.select("source_key", "dest_key").mapInArrow(copy, from_arrow_schema(_COPIES)))
+
+
+def _proof(system: fs.FileSystem, path: str, with_hash: bool) -> tuple[int, str | None]:
+    """A file's size and, if wanted, its SHA-256."""
+    size = system.get_file_info(path).size
+    if not with_hash:
+        return size, None
+    digest = hashlib.sha256()
+    with system.open_input_stream(path, compression=None) as file:
+        while chunk := file.read(min(size, 8 << 20)):
+            digest.update(chunk)
+    return size, digest.hexdigest()
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder: object_key, stored_at, size_bytes. Tasks list one level of folders a pass.
 
@@ -246,19 +295,31 @@ class _Writer:
             return
         self.stream.close()
         self.stream = None
+        self._publish()
+
+    def copy(self, key: str, system: fs.FileSystem, path: str) -> str:
+        """Copy a file of any store to a key, and return its new place."""
+        self.places = _places(self.root, key)
+        fs.copy_files(path, self.temporary, source_filesystem=system, destination_filesystem=self.system)
+        return self._publish()
+
+    def _publish(self) -> str:
         for place in self.places:
             try:
                 self.system.create_dir(os.path.dirname(place))
                 self.system.move(self.temporary, place)
-                return
+                return place
             except OSError:
                 if place == self.places[-1] or not _is_blocked(self.system, place):
                     raise
 
 
+def _find(system: fs.FileSystem, root: str, key: str) -> str | None:
+    return next((place for place in _places(root, key) if system.get_file_info(place).is_file), None)
+
+
 def _get(system: fs.FileSystem, root: str, key: str) -> bytes | None:
-    for place in _places(root, key):
-        if system.get_file_info(place).is_file:
-            with system.open_input_file(place) as file:
-                return file.read()
+    if place := _find(system, root, key):
+        with system.open_input_file(place) as file:
+            return file.read()
     return None

@@ -8,7 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 
 from tests.llm.support import frame, in_any_order, prose, read_rows, tuples, with_clashing_columns, words
 from variantlake.llm import jobs
-from variantlake.llm.urls import Mining, Rule, judge_urls, mine_rules
+from variantlake.llm.urls import Mining, Rule, judge_urls, mine_item_rules, mine_rules
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
 
@@ -91,6 +91,21 @@ def test_tokens_that_always_occur_together_each_get_their_rules(spark):
     assert tuples(mine_rules(frame(spark, rows, LABELLED))) == in_any_order(expected)
 
 
+def test_four_long_templates_make_one_rule_instead_of_a_billion(spark):
+    templates = ["/".join(f"{side}{number:03}" for number in range(200)) for side in "abcd"]
+    shapes = [(templates, True), *((some, False) for some in combinations(templates, 3))]
+    rows = [(f"http://x.test/{'/'.join(own)}#{number}", blocked) for own, blocked in shapes for number in range(5)]
+    labelled, items = frame(spark, rows, LABELLED), [f"path:{side}000" for side in "abcd"]
+    assert tuples(mine_item_rules(labelled).rules) == [(items, 1.0, 0.2, items[0])]
+    paths = ["a007/a150/b001/c199/d042", "a007/a150/b001/c199", "/".join(templates)]
+    pages = frame(spark, enumerate(f"http://y.test/{path}" for path in paths), PAGES)
+    assert tuples(judge_urls(pages, [], labelled).select("page_id", "verdict", "mined_rule")) == [
+        (0, "block", "path:a150 path:b001 path:c199 path:d042"),
+        (1, "allow", None),
+        (2, "block", "path:a199 path:b199 path:c199 path:d199"),
+    ]
+
+
 @pytest.mark.parametrize("options", [{}, {"fp_growth_items": 13}, {"fp_growth_items": 5}])
 def test_rules_of_long_urls_equal_brute_force_and_come_through_fp_growth(spark, monkeypatch, options):
     fit, mined = FPGrowth.fit, []

@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.text import sorted_set
-from variantlake.operators.frames import lookup_side, stage_lookup
+from variantlake.operators.frames import evaluate_once, lookup_side, stage_lookup
 from variantlake.sources.outputs import empty_frame
 from variantlake.sources.scratch import stage, stage_measuring
 
 # The item that stands for the label in a transaction. Unlike every token, it has no colon.
 _BLOCKED = "blocked"
 _FOUND_SCHEMA = "items array<string>, confidence double, blocked_urls bigint"
-_MINED_SCHEMA = "tokens array<string>, confidence double, support double, key string"
+_RULES_SCHEMA = "items array<string>, confidence double, support double, key string"
+_MEMBERS_SCHEMA = "token string, item string, urls bigint"
 
 
 class Rule(NamedTuple):
@@ -46,6 +47,47 @@ class Mining:
     fp_growth_items: int = 10
 
 
+@dataclass(frozen=True)
+class MinedRules:
+    """Blocking rules over *items*. An item stands for any of the tokens that occur in the same labelled URLs.
+
+    `rules` has items, confidence, support and `key`, the rarest of the items. `members` has each token of
+    those items, with its item and its number of `urls`. A few long templates can make billions of token
+    combinations, but they make only a few rules.
+    """
+
+    rules: DataFrame
+    members: DataFrame
+
+    def with_best(self, urls: DataFrame, tokens: Column) -> DataFrame:
+        """Each distinct row with the confidence, support and tokens of the best rule in its tokens, as `mined`."""
+        index = stage_lookup(self.rules, row_bytes=2 * F.octet_length(F.concat_ws("", "items")) + 256)
+        postings = urls.withColumn("token", F.explode_outer(tokens)).join(_by_token(self.members), "token", "left")
+        known = F.when(F.isnotnull("item"), F.struct("item", "token"))
+        held = postings.groupBy(*urls.columns).agg(sorted_set(known).alias("held"))
+        # Choosing each item's last token gives the combination that sorts last.
+        last = F.filter("held", lambda own, at: ~own["item"].eqNullSafe(F.get("held", at + 1)["item"]))
+        held = evaluate_once(held, spellings=F.map_from_entries(last)).withColumn("own", F.map_keys("spellings"))
+
+        # A rule is filed under its rarest item only, so a URL meets few rules, and each of them once.
+        matches = (F.col("item") == F.col("key")) & (F.size(F.array_except("items", "own")) == 0)
+        matched = held.withColumn("item", F.explode_outer("own")).join(index, matches, "left")
+        spelled = F.sort_array(F.transform("items", lambda item: F.col("spellings")[item])).alias("tokens")
+        best = F.max(F.when(F.isnotnull("key"), F.struct("confidence", "support", spelled)))
+        return matched.groupBy(*urls.columns).agg(best.alias("mined"))
+
+    def spelled_out(self) -> DataFrame:
+        """A row for each way to choose one token of every item of a rule."""
+        rules = stage(self.rules).withColumn("chosen", F.array().cast("array<struct<urls: bigint, token: string>>"))
+        members = _by_token(self.members)
+        for at in range(rules.agg(F.max(F.size("items"))).first()[0] or 0):
+            longer = F.when(F.isnotnull("token"), F.array_append("chosen", F.struct("urls", "token")))
+            choices = rules.join(members, F.get("items", at) == F.col("item"), "left")
+            rules = choices.withColumn("chosen", F.coalesce(longer, "chosen")).select(*rules.columns)
+        tokens, key = F.sort_array("chosen.token"), F.array_min("chosen")["token"]
+        return rules.select(tokens.alias("tokens"), "confidence", "support", key.alias("key"))
+
+
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None = None, mining: Mining = Mining()
 ) -> DataFrame:
@@ -66,14 +108,7 @@ def judge_urls(
     decided = stage(parsed.select("*", _longest_rule(rules).alias("fit")).select(*parsed.columns, "fit.*"))
     if labelled is None:
         labelled = decided.select("url", F.col("verdict").eqNullSafe("block").alias("blocked"))
-    index = stage_lookup(mine_rules(labelled, mining), row_bytes=2 * F.octet_length(F.concat_ws("", "tokens")) + 256)
-
-    # A rule is filed under its rarest token only, so a URL meets few rules, and each of them once.
-    postings = decided.withColumn("own", F.when(F.isnull("rule"), _tokens()))
-    postings = postings.withColumn("token", F.explode_outer("own"))
-    matches = (F.col("token") == F.col("key")) & (F.size(F.array_except("tokens", "own")) == 0)
-    best = F.max(F.when(F.isnotnull("key"), F.struct("confidence", "support", "tokens")))
-    judged = postings.join(index, matches, "left").groupBy(*decided.columns).agg(best.alias("mined"))
+    judged = mine_item_rules(labelled, mining).with_best(decided, F.when(F.isnull("rule"), _tokens()))
     return judged.select(
         "page_id",
         "host",
@@ -90,8 +125,13 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     Returns tokens, confidence, support and `key`, the rarest of the tokens, for every rule that contains
     no other. Rows with a null are left out, and a repeated row counts once. Without enough blocked URLs
-    there are no rules.
+    there are no rules. This list is for reading; URLs are matched with `mine_item_rules`.
     """
+    return mine_item_rules(labelled, mining).spelled_out()
+
+
+def mine_item_rules(labelled: DataFrame, mining: Mining = Mining()) -> MinedRules:
+    """The rules of `mine_rules`, with the tokens that always occur together left as one item."""
     examples = _parsed(labelled.select("url", "blocked").dropna().distinct())
     examples, counts = stage_measuring(
         examples.select(F.monotonically_increasing_id().alias("example"), "blocked", _tokens().alias("own")),
@@ -100,7 +140,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     )
     min_count = max(mining.min_count, mining.min_support * counts["all"], 1)
     if counts["blocked"] < min_count:
-        return empty_frame(labelled.sparkSession, _MINED_SCHEMA)
+        return MinedRules(*(empty_frame(labelled.sparkSession, schema) for schema in (_RULES_SCHEMA, _MEMBERS_SCHEMA)))
 
     postings = examples.select("example", "blocked", F.explode_outer("own").alias("token"))
     tokens = postings.groupBy("token").agg(
@@ -111,16 +151,13 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     tokens = stage(tokens.where(F.col("blocked_urls") >= min_count))
     is_rule = _confidence() >= mining.min_confidence
     support = (F.col("blocked_urls") / counts["all"]).alias("support")
-    singles = tokens.where(is_rule).select(
-        F.array("token").alias("tokens"), _confidence().alias("confidence"), support, F.col("token").alias("key")
-    )
+    singles = tokens.where(is_rule)
 
     # A longer rule has no token that is a rule by itself or occurs everywhere, and at most one of
     # those that occur in the same URLs. These are mined as one item, named after the first.
     members = tokens.where(~is_rule & (F.col("urls") < counts["all"]))
     items = members.groupBy("fingerprint").agg(F.min("token").alias("item"))
-    members = members.join(items, "fingerprint").select("token", "item", "urls")
-    members = stage_lookup(members, row_bytes=F.octet_length(F.concat("token", "item")) + 64)
+    members = _by_token(members.join(items, "fingerprint").select("token", "item", "urls"))
     baskets = postings.join(members, "token", "left").groupBy("example", "blocked")
     baskets, sizes = stage_measuring(
         baskets.agg(sorted_set(F.when(F.isnotnull("item"), F.struct("urls", "item")))["item"].alias("items")),
@@ -131,7 +168,18 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     if sizes["long"] >= min_count:
         found, projections = _project(projections, min_count, mining)
     found = _shortest(found.union(_mine_projections(projections, min_count, mining.min_confidence)))
-    return singles.unionByName(_spelled_out(found.select("items", "confidence", support), members))
+    parts = stage(found.select("items", "confidence", support, F.explode("items").alias("item")))
+    counted = parts.join(members.where("token = item"), "item").groupBy("items", "confidence", "support")
+    rules = counted.agg(F.min(F.struct("urls", "item"))["item"].alias("key"))
+    used = members.join(parts, "item", "left_semi").select(*members.columns)
+    return MinedRules(
+        rules.union(singles.select(F.array("token"), _confidence(), support, "token")),
+        used.union(singles.selectExpr("token", "token AS item", "urls")),
+    )
+
+
+def _by_token(members: DataFrame) -> DataFrame:
+    return stage_lookup(members, row_bytes=F.octet_length(F.concat("token", "item")) + 64)
 
 
 def _confidence() -> Column:
@@ -205,17 +253,6 @@ def _shortest(rules: DataFrame) -> DataFrame:
     return rules.join(longer.select("items"), "items", "left_anti")
 
 
-def _spelled_out(rules: DataFrame, members: DataFrame) -> DataFrame:
-    """A rule for each way to choose one token of every item."""
-    rules = stage(rules).withColumn("chosen", F.array().cast("array<struct<urls: bigint, token: string>>"))
-    for at in range(rules.agg(F.max(F.size("items"))).first()[0] or 0):
-        longer = F.when(F.isnotnull("token"), F.array_append("chosen", F.struct("urls", "token")))
-        choices = rules.join(members, F.get("items", at) == F.col("item"), "left")
-        rules = choices.withColumn("chosen", F.coalesce(longer, "chosen")).select(*rules.columns)
-    tokens, key = F.sort_array("chosen.token"), F.array_min("chosen")["token"]
-    return rules.select(tokens.alias("tokens"), "confidence", "support", key.alias("key"))
-
-
 def _parsed(pages: DataFrame) -> DataFrame:
     url = F.coalesce("url", F.lit(""))
     host, path, query = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)([^#]*)", group) for group in (1, 2, 3))

@@ -7,6 +7,7 @@ from tests.llm.support import frame, in_any_order, prose, tuples, with_clashing_
 from tests.llm.test_classifiers import insulting, junk
 from variantlake.llm import decontamination
 from variantlake.operators.frames import stage_lookup
+from variantlake.operators.lookups import LOOKUP_BYTES
 from variantlake.sources.scratch import stage
 
 ITEM = prose(40, 9000)
@@ -49,6 +50,7 @@ def test_each_stage_removes_just_its_own_cases(spark, planted):
 def test_the_whole_run_keeps_the_clean_documents_also_when_nothing_is_broadcast(spark, planted, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(LOOKUP_BYTES, -1)
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(stage_lookup, "__defaults__", (-1,))
     kept = corpus_pipeline.run(session, planted).select("doc_id")

@@ -8,6 +8,7 @@ from tests.llm.support import frame, in_any_order, prose, read_rows, tuples, wit
 from variantlake.llm import jobs
 from variantlake.llm.warc import Archive, Layout, write_archive
 from variantlake.llm.warc_format import url_key
+from variantlake.operators.lookups import LOOKUP_BYTES
 
 PAGES = "page_id long, url string, html string"
 SMALL = Layout(file_bytes=4000, lines_per_block=4, blocks_per_part=3)
@@ -22,7 +23,11 @@ def brute_force(rows):
         yield page_id, kind, original, hashlib.sha256(payload).hexdigest(), payload
 
 
-def test_odd_pages_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_odd_pages_round_trip(spark, tmp_path, broadcast_bytes):
+    spark = spark.newSession()
+    for setting in LOOKUP_BYTES, "spark.sql.autoBroadcastJoinThreshold":
+        spark.conf.set(setting, broadcast_bytes)
     tricky = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 9
     htmls = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, prose(300_000, 1), *[tricky] * 40]
     urls = [None, "", "no scheme", "http://a.test/x y\r\nWARC-Type: z"]

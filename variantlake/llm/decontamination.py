@@ -12,7 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlake.operators.frames import BROADCAST_BYTES, evaluate_once, lookup_side, stage_lookup
+from variantlake.operators.frames import BROADCAST_BYTES, evaluate_once, lookup_side
+from variantlake.operators.lookups import Lookup
 from variantlake.sources.scratch import stage, stage_measuring
 
 # After A-Z is lower-cased, a word is a run of a-z, digits and characters beyond ASCII. Java tests listed
@@ -46,9 +47,8 @@ def benchmark_overlap(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
     """The rows that `benchmark_overlap` doesn't find contaminated, with all their columns. Repeats stay repeated."""
     found = _overlap(docs, benchmark, window, percent, BROADCAST_BYTES).where("contaminated")
-    leaks = stage_lookup(found.select("doc_id", "text_hash"), row_bytes=32)
-    is_leak = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_hash"])
-    return docs.join(leaks, is_leak, "left_anti")
+    leaks = Lookup.of(found.select("doc_id", "text_hash"), ["doc_id", "text_hash"], row_bytes=64)
+    return leaks.join(docs, "left_anti", text_hash=F.xxhash64("text"))
 
 
 def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, percent: int, broadcast_bytes: int) -> DataFrame:

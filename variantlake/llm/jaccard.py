@@ -36,7 +36,8 @@ from variantlake.llm.tiles import (
     overlap_counts,
     with_classes,
 )
-from variantlake.operators.frames import evaluate_once, lookup_side, parallelism, stage_lookup
+from variantlake.operators.frames import evaluate_once, lookup_side, parallelism
+from variantlake.operators.lookups import Lookup
 from variantlake.session import releasing_shuffles
 from variantlake.sources.scratch import stage, stage_measuring
 
@@ -75,9 +76,9 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, block_rows:
         shared = _count_shared(texts.where(F.isnotnull("id")), width, totals["screened"] or 0)
         private = F.col("screened") - F.coalesce("shared", F.lit(0))
         hopeful = rows.join(shared, "id", "left").where(F.col("size") - private >= _share_of_size(percent, 100))
-        hopeful = stage_lookup(hopeful.select("row", "id", "text_hash", "size", "copies"), row_bytes=64)
-        sets = stage(_with_shingles(texts.join(hopeful, ["id", "text_hash"]), width))
-        matrix = stage(_with_prefixes(_shared_columns(sets).join(hopeful, "row"), percent))
+        hopeful = Lookup.of(hopeful.select("row", "id", "text_hash", "size", "copies"), ["id", "text_hash"], 64)
+        sets = stage(_with_shingles(hopeful.join(texts), width))
+        matrix = stage(_with_prefixes(_shared_columns(sets).join(hopeful.rows, "row"), percent))
         matrix = _with_groups(matrix, percent, block_rows)
         load = F.sum(F.greatest(F.size("columns") / _COLUMNS_PER_ROW, F.lit(1)))
         # On a large cluster, smaller blocks let a group's tiles reach all tasks.
@@ -97,9 +98,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id", F.lit(True).alias("is_copy"))
     repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id", F.lit(False))
     affected = copies.union(repeated).dropna().groupBy("doc_id").agg(F.bool_or("is_copy").alias("is_copy"))
-    affected = stage_lookup(affected, row_bytes=24)
-    kept = docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti")
-    repeated = affected.where(~F.col("is_copy"))
+    affected = Lookup.of(affected, ["doc_id"], row_bytes=48)
+    kept = affected.join(docs, "left_anti")
+    repeated = affected.rows.where(~F.col("is_copy"))
     if repeated.isEmpty():
         return kept
     rows = docs.select("doc_id", F.xxhash64("text").alias("order"), F.struct("*").alias("row"))

@@ -32,7 +32,8 @@ from variantlake.llm.warc_format import (
     url_key,
     write_record,
 )
-from variantlake.operators.frames import spread, stage_lookup
+from variantlake.operators.frames import spread
+from variantlake.operators.lookups import Lookup
 from variantlake.sources.filesystem import write_parquet
 from variantlake.sources.scratch import stage
 
@@ -101,16 +102,16 @@ def write_archive(pages: DataFrame, folder: str, date: datetime | None = None, l
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Add the first page of each payload that repeats. Only digests are grouped, never payloads."""
+    """Add the first page of each payload that repeats. Only digests are grouped, and a sieve spares unique payloads."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), whole_text("url").alias("url"), payload.alias("payload"))
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url")))
     groups = pages.where(F.length("payload") >= min_bytes).groupBy("digest")
     repeated = groups.agg(first.alias("original"), F.count("*").alias("copies")).where(F.col("copies") > 1)
-    repeated = stage_lookup(repeated.dropna(), row_bytes=F.octet_length("original.url") + 128)
+    repeated = Lookup.of(repeated.dropna(), ["digest"], row_bytes=F.octet_length("original.url") + 128)
     original = F.col("original.page_id").alias("original_id"), F.col("original.url").alias("original_url")
-    return pages.join(repeated, "digest", "left").select("page_id", "url", "payload", *original)
+    return repeated.join(pages, "left").select("page_id", "url", "payload", *original)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

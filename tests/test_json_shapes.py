@@ -8,9 +8,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import at, reply
-from tests.support import assert_same_rows, tuples, write_tables
-from variantlake.functions.json_shapes import INTEGER, leaves_of, list_of, parse, record
+from tests.support import arrow_table, assert_same_rows, tuples, write_tables
+from variantlake.functions.fhir import BUNDLE, open_bundle
+from variantlake.functions.json_shapes import INTEGER, leaves_of, list_of, parse, parse_outer, record
 from variantlake.functions.json_tokens import walk
+from variantlake.functions.text import let
+from variantlake.operators.messages import task_items
 from variantlake.plans import central_store, site_store
 
 TRAILERS = ["x", ",", "}", "]", "}}", " 1", ',"x":1', ',"value":%s', ",%s"]
@@ -46,6 +49,32 @@ def test_resources_beyond_the_parsers_depth_are_audited_and_counted(spark, tmp_p
     assert_same_rows(tuples(census), [("id", 1, 1), (deep, 1, 2)])
 
 
+def deep_bundle(levels, innermost='"]}\\"["'):
+    """A made-up transaction whose Patient has two fields that are nested this deep."""
+    pairs, odd = divmod(levels, 2)
+    nest = '{"extension":[' * pairs + "[" * odd + innermost + "]" * odd + "]}" * pairs
+    patient = f'{{"a":{nest},"resourceType":"Patient","id":"p","b":{nest},"identifier":[{{"value":"[P1"}}]}}'
+    entry = f'{{"resource":{patient},"request":{{"method":"PUT","url":"Patient/p"}}}}'
+    return f' {{"resourceType":"Bundle","type":"transaction","entry":[{entry}]}} '
+
+
+def test_bundles_are_opened_at_any_depth_unless_they_are_broken_down_there(spark):
+    exchange = '{"resourceType":"Patient","id":"p","identifier":[{"value":"[P1"}]}'
+    cases = [(deep_bundle(levels), exchange) for levels in (0, 496, 497, *range(994, 1004), 20_000)]
+    broken = [deep_bundle(3000, "1 2"), deep_bundle(3000, "{]"), deep_bundle(3000)[:-2], deep_bundle(3000) + "}"]
+    cases += [(text, None) for text in (*broken, json.dumps(deep_bundle(0)), "", None)]
+    rows = spark.createDataFrame([(number, text) for number, (text, _) in enumerate(cases)], "number long, text string")
+    opened = let(parse_outer("text", BUNDLE), lambda bundle: open_bundle(bundle, ["exchange_json"]))
+    found = rows.select("number", F.get(opened["entries"], 0)["resource"]["exchange_json"])
+    assert_same_rows(tuples(found), [(number, wanted) for number, (_, wanted) in enumerate(cases)])
+
+
+def test_a_task_with_a_very_deep_resource_is_not_refused(spark):
+    body = f'[{{"kind":"Fhir","bundle":{deep_bundle(3000)}}}]'
+    tasks = spark.createDataFrame(arrow_table("broker_tasks", [(1, "task", "a.b.c", at(), at(), 60, body)]))
+    assert tuples(task_items(tasks).select("refusal", "entry_count", "is_transaction")) == [(None, 1, True)]
+
+
 DOCUMENTS = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(max_size=2),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=1), inner, max_size=3),

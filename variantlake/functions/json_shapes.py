@@ -28,6 +28,10 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
 }
 _MARK = f"m{secrets.token_hex(8)}"
+# A bracket and all that follows it, up to the next one outside of strings.
+_FROM_BRACKET = r'[\[\]{}](?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+'
+# Far deeper than any shape reaches, and within the 1,000 levels that Spark can keep as text.
+_KEPT_LEVELS = 500
 
 
 class Required(NamedTuple):
@@ -70,6 +74,42 @@ def parse(text: ColumnOrName, shape: T.DataType) -> Column:
     return let(parsed, only_value)
 
 
+def parse_outer(text: ColumnOrName, shape: T.StructType | T.ArrayType) -> Column:
+    """Like `parse`, for an object or a list of objects whose shape keeps inner documents as text, for a later `parse`.
+
+    Spark can skip JSON of any depth, but not keep it as text. So a valid text that it refuses is read
+    again with null in place of the containers that lie too deep for any shape to ask for them.
+    """
+    no_fields = record(**{_MARK: TEXT})
+    is_json = F.isnotnull(parse(text, list_of(no_fields) if isinstance(shape, T.ArrayType) else no_fields))
+    shallow = let(F.regexp_extract_all(text, F.lit(_FROM_BRACKET), 0), _without_depths)
+    return F.coalesce(parse(text, shape), F.when(is_json, parse(shallow, shape)))
+
+
+def _without_depths(pieces: Column) -> Column:
+    """Join the pieces of a valid text, which each start with a bracket, leaving out the levels that aren't kept."""
+
+    def state_of(at: Column, depth: Column, cuts: Column) -> Column:
+        return F.struct(at.alias("at"), depth.alias("depth"), cuts.alias("cuts"))
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + F.when(piece.startswith("[") | piece.startswith("{"), 1).otherwise(-1)
+        crosses = F.least(depth, state["depth"]) == _KEPT_LEVELS
+        cuts = F.when(crosses, F.array_append(state["cuts"], state["at"])).otherwise(state["cuts"])
+        return state_of(state["at"] + 1, depth, cuts)
+
+    def join_kept(cuts: Column) -> Column:
+        def after_bracket(at: Column) -> Column:
+            kept = F.slice(pieces, F.get(cuts, at), F.get(cuts, at + 1) - F.get(cuts, at))
+            return F.substr(F.array_join(kept, ""), F.lit(2))
+
+        runs = F.transform(F.sequence(F.lit(0), F.size(cuts) - 2, F.lit(2)), after_bracket)
+        return F.concat(F.left(F.get(pieces, 0), F.lit(1)), F.array_join(runs, "null"))
+
+    start = state_of(F.lit(1), F.lit(0), F.array(F.lit(1)))
+    return let(F.aggregate(pieces, start, step, lambda end: F.array_append(end["cuts"], end["at"])), join_kept)
+
+
 def is_complete(value: Column, shape: T.DataType) -> Column:
     """Whether a parsed value is there, and has each required field wherever its parent is."""
     return reduce(and_, _requirements(value, shape), F.isnotnull(value))

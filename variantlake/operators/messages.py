@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 from variantlake.functions.codecs import from_base64, inflated_hash, is_zstd, to_base64
 from variantlake.functions.fhir import BUNDLE, exchanged, is_transaction, open_bundle, patient_identifiers
 from variantlake.functions.ids import compressed_name, is_app_id, is_file_name, key_of, proxy_of
-from variantlake.functions.json_shapes import FLAG, TEXT, Required, is_complete, list_of, map_of, parse, record
+from variantlake.functions.json_shapes import (
+    FLAG,
+    TEXT,
+    Required,
+    is_complete,
+    list_of,
+    map_of,
+    parse,
+    parse_outer,
+    record,
+)
 from variantlake.functions.text import ColumnOrName, content_hash, let, or_empty
 from variantlake.operators.frames import evaluate_once
 from variantlake.operators.pseudonyms import SITE_ID
@@ -66,7 +76,7 @@ def _opened_items(facts: tuple[str, ...], kind: str | None) -> Column:
     def if_well_formed(items: Column) -> Column:
         return F.when(F.forall(items, lambda item: F.isnotnull(item["bundle"]) | F.isnotnull(item["file"])), items)
 
-    body = parse("body", _TASK_BODY)
+    body = parse_outer("body", _TASK_BODY)
     if kind:
         body = let(body, lambda items: F.when(F.array_contains(items["kind"], kind), items))
     return let(F.transform(body, open_item), if_well_formed)
@@ -128,7 +138,7 @@ def open_transfers(transfers: DataFrame) -> DataFrame:
 
     The verdict is either the `refusal` of the envelope or the `object_key` that it asks for.
     """
-    opened = evaluate_once(transfers, letter=parse("envelope", _ENVELOPE))
+    opened = evaluate_once(transfers, letter=parse_outer("envelope", _ENVELOPE))
     opened = evaluate_once(opened, meta=read_sidecar("letter.meta"))
     name = F.col("letter.suggested_name")
     refusal = (

@@ -20,7 +20,7 @@ from variantlake.functions.fhir import (
     replace_subject,
     url_of,
 )
-from variantlake.functions.json_shapes import parse
+from variantlake.functions.json_shapes import parse_outer
 from variantlake.functions.text import first_where, let
 from variantlake.operators.frames import evaluate_once
 from variantlake.operators.pseudonyms import SITE_ID
@@ -36,7 +36,7 @@ def open_pages(pages: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
 
 @cache
 def _opened_bundle(facts: tuple[str, ...]) -> Column:
-    return let(parse("bundle_json", BUNDLE), lambda bundle: open_bundle(bundle, facts))
+    return let(parse_outer("bundle_json", BUNDLE), lambda bundle: open_bundle(bundle, facts))
 
 
 def patient_pages(pages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame, prose, read_rows, tuples, with_clashing_columns, words
-from variantlake.llm import corpus, jobs, quality
+from variantlake.llm import corpus, jobs, quality, toxicity
 from variantlake.llm.deobfuscation import fit_deobfuscator
 from variantlake.llm.quality import fit_quality
 from variantlake.llm.toxicity import fit_toxicity
@@ -117,6 +117,12 @@ def test_of_conflicting_labels_1_wins_and_a_score_on_the_threshold_is_1(spark):
     assert jobs._score_report(docs, F.lit(0.3), "toxic").first().predicted == 1
 
 
+def test_copies_teach_once_and_an_id_teaches_its_lowest_text(spark):
+    rows = [(number, "copy", int(number == 7)) for number in range(50)] + [(60, "b", 0), (60, "a", 0), (61, "", 1)]
+    learned = toxicity._distinct_texts(frame(spark, rows, "doc_id long, text string, label int"))
+    assert tuples(learned) == [(0, "copy", 1), (60, "a", 0), (61, "", 1)]
+
+
 def test_a_thousand_toxic_words_are_all_learned(spark):
     chance = random.Random(1)
     # Random letters stand for the toxic words.

@@ -20,7 +20,7 @@ from variantlake.functions.text import ColumnOrName
 from variantlake.llm.batches import list_sizes, offsets_of, text_slices
 from variantlake.llm.deobfuscation import Deobfuscator, fit_deobfuscator
 from variantlake.llm.training import Adam, labelled_sample, score_column, sigmoid
-from variantlake.sources.scratch import stage_measuring
+from variantlake.sources.scratch import stage, stage_measuring
 
 _STEM_LETTERS = range(3, 9)
 _PASSAGE_LETTERS = 2000
@@ -115,10 +115,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         parts = text_slices(texts, _SLICE_BYTES)
         return pa.array([text for part in parts for text in _plain_words(deobfuscator, part)], pa.string())
 
-    sample = labelled_sample(docs, labels, training.max_rows)
-    sample = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    sample = _distinct_texts(labelled_sample(docs, labels, training.max_rows))
     sample, totals = stage_measuring(
-        sample.groupBy("text").agg(F.max("label").alias("label")).select("label", plain_words("text").alias("plain")),
+        sample.select("label", plain_words("text").alias("plain")),
         toxic=F.count_if(F.col("label") == 1),
         clean=F.count_if(F.col("label") == 0),
     )
@@ -130,6 +129,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     return ToxicityModel(deobfuscator, [cues[number] for number in used], weights | {"cues": weights["cues"][used]})
 
 
+def _distinct_texts(sample: DataFrame) -> DataFrame:
+    """One text per id and one id per text. Copies meet only as hashes, and the sample bounds the broadcast ids."""
+    by_id = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    texts = stage(by_id.withColumn("digest", F.sha2("text", 256)))
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    return texts.select("doc_id", "text").join(F.broadcast(firsts.drop("digest")), "doc_id")
+
+
 def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int, training: Training) -> list[str]:
     """All cues that are several times as common in toxic documents as in clean ones. The lasso chooses among them."""
     words = sample.select("label", F.array_distinct(F.split("plain", " ")).alias("words"))

@@ -111,6 +111,16 @@ def test_fetching_the_sample_bit_by_bit_gives_the_same_network(spark):
     assert all((whole.weights[name] == in_bits.weights[name]).all() for name in whole.weights)
 
 
+def test_summing_the_gradients_in_tasks_gives_the_same_cues_without_fetching_occurrences(spark, monkeypatch):
+    tables, fetched = training_tables(spark, insulting, 1), set()
+    at_once, fetch = fit_toxicity(*tables, toxicity.Training(steps=8)), type(tables[0]).toArrow
+    monkeypatch.setattr(type(tables[0]), "toArrow", lambda rows: fetched.update(rows.columns) or fetch(rows))
+    in_tasks = fit_toxicity(*tables, toxicity.Training(steps=8, fetch_occurrences=10))
+    assert "weight" in fetched and "occurrences" not in fetched
+    assert in_tasks.cues == at_once.cues != []
+    assert all(in_tasks.weights[name] == pytest.approx(at_once.weights[name]) for name in at_once.weights)
+
+
 def test_of_conflicting_labels_1_wins_and_a_score_on_the_threshold_is_1(spark):
     docs = frame(spark, [(1, "text")])
     assert tuples(labelled_sample(docs, frame(spark, [(1, 0), (1, 1), (1, 0)], LABELS), 9)) == [(1, "text", 1)]

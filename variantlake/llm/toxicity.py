@@ -6,7 +6,9 @@ text has more passages in which cues meet by chance, so its odds are lowered by
 length, which can clear a text that was only just flagged.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -22,6 +24,8 @@ from variantlake.llm.deobfuscation import Deobfuscator, fit_deobfuscator
 from variantlake.llm.training import Adam, labelled_sample, score_column, sigmoid
 from variantlake.sources.scratch import stage, stage_measuring
 
+Weights = dict[str, np.ndarray]
+
 _STEM_LETTERS = range(3, 9)
 _PASSAGE_LETTERS = 2000
 _OCCURRENCES = pa.list_(pa.struct({"position": pa.int32(), "cue": pa.int32()}))
@@ -32,13 +36,18 @@ _PRIOR = -3.0
 
 @dataclass(frozen=True)
 class Training:
-    """The regression is fitted on `max_rows` labelled documents at most, with every telling cue in them."""
+    """The regression is fitted on `max_rows` labelled documents at most, with every telling cue in them.
+
+    Spark's driver holds `fetch_occurrences` of the cues' occurrences at most. If the documents have more,
+    tasks sum the gradients of each step instead, which gives the same model up to rounding.
+    """
 
     max_rows: int = 12_000
     min_documents: int = 2
     steps: int = 300
     lasso: float = 0.1
     ridge: float = 0.02
+    fetch_occurrences: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +56,7 @@ class ToxicityModel:
 
     deobfuscator: Deobfuscator
     cues: list[str]
-    weights: dict[str, np.ndarray]
+    weights: Weights
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability that a text is toxic. All of it counts, and a null text scores like an empty one."""
@@ -84,14 +93,14 @@ class _Evidence:
         cells, counts = np.unique([passages << 32 | cues, passages + 1 << 32 | cues], return_counts=True)
         self.passages, self.cues, self.strengths = cells >> 32, cells & 0xFFFFFFFF, np.sqrt(counts)
 
-    def weigh(self, weights: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def weigh(self, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
         """Each text's probability, and which passages are the worst of their text."""
         totals = np.bincount(self.passages, weights["cues"][self.cues] * self.strengths, self.n_passages.sum())
         worst = np.maximum.reduceat(totals, self.firsts)
         logits = weights["bias"] + worst - weights["length"] * self.log_lengths
         return sigmoid(logits), totals == np.repeat(worst, self.n_passages)
 
-    def gradients(self, weights: dict[str, np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, weights: Weights, labels: np.ndarray) -> Weights:
         """The gradients of the summed log loss."""
         probabilities, is_worst = self.weigh(weights)
         error = probabilities - labels
@@ -124,7 +133,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     cues = _candidate_cues(sample, totals["toxic"], totals["clean"], training) if totals["toxic"] else []
     weights = {"cues": np.zeros(len(cues)), "length": np.zeros(1), "bias": np.full(1, _PRIOR)}
     if cues:
-        _regress(weights, _describe_sample(sample, cues), training)
+        _regress(weights, _loss_gradients(_describe_sample(sample, cues), training), training)
     used = np.flatnonzero(weights["cues"])
     return ToxicityModel(deobfuscator, [cues[number] for number in used], weights | {"cues": weights["cues"][used]})
 
@@ -150,7 +159,7 @@ def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int, training: Tra
     return sorted(f" {row.stem}" for row in telling.select("stem").collect())
 
 
-def _describe_sample(sample: DataFrame, cues: list[str]) -> pa.Table:
+def _describe_sample(sample: DataFrame, cues: list[str]) -> DataFrame:
     """A row per sampled text with its label, its length and the `occurrences` of the cues."""
 
     @F.arrow_udf(from_arrow_type(_OCCURRENCES))
@@ -158,15 +167,44 @@ def _describe_sample(sample: DataFrame, cues: list[str]) -> pa.Table:
         return _find_cues(plain.to_pylist(), cues)
 
     facts = {"order": F.xxhash64("plain", "label"), "length": F.length("plain"), "occurrences": occurrences("plain")}
-    return sample.withColumns(facts).drop("plain").toArrow().sort_by("order")
+    return sample.withColumns(facts).drop("plain")
+
+
+def _loss_gradients(described: DataFrame, training: Training) -> Callable[[Weights], Weights]:
+    """The gradients of the whole sample's log loss, as a function of the weights."""
+    described, measured = stage_measuring(described, occurrences=F.sum(F.size("occurrences")))
+    if measured["occurrences"] > training.fetch_occurrences:
+        return partial(_sum_in_tasks, described)
+    return _gradients_of(pa.concat_batches(described.toArrow().sort_by("order").to_batches()))
+
+
+def _gradients_of(described: pa.RecordBatch) -> Callable[[Weights], Weights]:
+    evidence = _Evidence(described["occurrences"], described["length"].to_numpy().astype(np.int64))
+    return partial(evidence.gradients, labels=described["label"].to_numpy())
+
+
+def _sum_in_tasks(described: DataFrame, weights: Weights) -> Weights:
+    """The gradients by one pass over the staged sample. One number per weight comes back."""
+
+    def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gradients = _gradients_of(batch)(weights)
+            values = np.hstack([gradients[name] for name in weights])
+            yield pa.record_batch({"weight": np.flatnonzero(values), "value": values[values != 0]})
+
+    parts = described.mapInArrow(by_batch, "weight long, value double")
+    summed = parts.groupBy("weight").agg(F.sum("value").alias("value")).toArrow()
+    offsets = offsets_of([len(values) for values in weights.values()])
+    total = np.zeros(offsets[-1])
+    total[summed["weight"].to_numpy()] = summed["value"].to_numpy()
+    return dict(zip(weights, np.split(total, offsets[1:-1])))
 
 
-def _regress(weights: dict[str, np.ndarray], sample: pa.Table, training: Training) -> None:
+def _regress(weights: Weights, loss_gradients: Callable[[Weights], Weights], training: Training) -> None:
     """Minimise the log loss with an elastic net. Its lasso part lets true cues explain chance companions away."""
-    evidence = _Evidence(sample["occurrences"].combine_chunks(), sample["length"].to_numpy().astype(np.int64))
-    labels, optimiser = sample["label"].to_numpy(), Adam(weights)
+    optimiser = Adam(weights)
     for step in range(training.steps):
-        gradients = evidence.gradients(weights, labels)
+        gradients = loss_gradients(weights)
         gradients["cues"] += training.lasso + training.ridge * weights["cues"]
         gradients["bias"] += weights["bias"] - _PRIOR
         optimiser.step(gradients, 0.1 * (1 - step / training.steps))

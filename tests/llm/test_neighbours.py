@@ -62,6 +62,26 @@ def test_a_third_of_the_rows_as_copies_is_spread_and_ties_go_to_the_lowest_ids(s
     assert tuples(found.where("query_id = 0").drop("query_id")) == [(rank, 3 * rank, 1.0) for rank in range(1, 6)]
 
 
+def test_a_huge_group_of_copies_is_searched_once_and_among_few_of_its_rows(spark, monkeypatch):
+    vectors, scanned, scan = np.random.default_rng(6).normal(size=(3000, 8)), [], VectorIndex._scan
+    vectors[::2] = vectors[0]
+
+    def counting(index, queries, *options):
+        scanned.append((index.rows.count(), index.lists[8].sizes.sum(), queries.count()))
+        return scan(index, queries, *options)
+
+    monkeypatch.setattr(VectorIndex, "_scan", counting)
+    index, queries = indexed(spark, vectors, segment_values=200 * 8)
+    assert recall(index.search(queries), vectors) == 1
+    assert scanned == [(1506, 1506, 1)]
+
+
+def test_an_id_with_several_vectors_does_not_crowd_out_its_own_neighbours(spark):
+    rows = [(1, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0]), (3, [-1.0, 0.0])]
+    found = nearest_neighbours(frame(spark, rows, SCHEMA), frame(spark, rows[:1], SCHEMA), k=2)
+    assert tuples(found) == [(1, 1, 2, 0.0), (1, 2, 3, -1.0)]
+
+
 def test_thousands_of_multiples_of_one_vector_all_tie(spark):
     vectors = np.random.default_rng(4).uniform(1, 2, (4000, 1)) * [1.0, 2.0, 3.0]
     rows = frame(spark, enumerate(vectors.tolist()), SCHEMA)

@@ -5,11 +5,14 @@ clustered the vectors are, so the index measures that against an exact search fo
 
 The lists are laid end to end and cut into *segments* of equal size, so a task takes many short lists or
 a part of a long one. A query travels once to each segment that has any of its lists, and streams past it.
+
+A huge group of equal vectors would send each of its queries to each of its segments. So equal queries are
+searched once, and of equal rows only those with the lowest ids are scanned, as no other could win a tie.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -115,8 +118,51 @@ class VectorIndex:
         """The k nearest found for each query (vec_id, embedding); with `skip_own`, not the row with its id."""
         if k < 1:
             raise ValueError("k must be at least 1")
-        spark, queries = self.rows.sparkSession, _usable(queries)
-        shared = share(spark, self.lists)
+        kind = F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))
+        queries, wanted = _usable(queries).withColumn("kind", kind), k + skip_own
+        index, kinds = together(
+            self.rows.sparkSession,
+            lambda: self._with_few_copies(k + 1),
+            lambda: stage(queries.dropDuplicates(["kind"]).withColumn("vec_id", F.monotonically_increasing_id())),
+        )
+        nearest = _best(index._scan(kinds.drop("kind"), wanted, False, scan), wanted)
+        same_query, same_id = Window.partitionBy("query_id"), Window.partitionBy("query_id", "vec_id")
+        nearest = nearest.withColumn("others", F.count("*").over(same_query) - F.count("*").over(same_id))
+        nearest = stage(nearest.join(kinds.selectExpr("vec_id AS query_id", "kind"), "query_id").drop("query_id"))
+        found = queries.selectExpr("vec_id AS query_id", "kind").join(nearest, "kind")
+        found = found.select("query_id", "vec_id", "score")
+        if not skip_own:
+            return _best(found, k)
+        # The spare row makes up for a query's own. Only an id with several rows of its own needs more.
+        short = nearest.where(F.col("others") < k)
+        if not short.isEmpty():
+            again = queries.join(short, ["kind", "vec_id"], "left_semi").drop("kind")
+            found = found.union(index._scan(again, k, True, scan))
+        return _best(found.where("query_id != vec_id"), k)
+
+    def _with_few_copies(self, copies: int) -> "VectorIndex":
+        """The index in which the lists that overfill a segment keep only this many lowest ids of equal vectors."""
+        long = [
+            length << 32 | number
+            for length, own in self.lists.items()
+            for number in np.flatnonzero(own.sizes > own.segment_rows).tolist()
+        ]
+        if not long:
+            return self
+        is_long = (F.shiftleft(F.col("length").cast("long"), 32) + F.col("list")).isin(long)
+        # Spark applies a limit on this rank in every task before the shuffle.
+        place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+        kept = stage(self.rows.where(is_long).withColumn("place", place).where(F.col("place") <= copies).drop("place"))
+        lists = {length: replace(own, sizes=own.sizes.copy()) for length, own in self.lists.items()}
+        for own in lists.values():
+            own.sizes[own.sizes > own.segment_rows] = 0
+        for length, sizes in _list_sizes(kept).items():
+            lists[length].sizes[list(sizes)] = list(sizes.values())
+        return VectorIndex(self.rows.where(~is_long).union(kept), lists)
+
+    def _scan(self, queries: DataFrame, k: int, skip_own: bool, scan: Scan) -> DataFrame:
+        """Each query's k best rows in every segment that it visits."""
+        shared = share(self.rows.sparkSession, self.lists)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for length, own in (found for batch in batches for found in by_length(batch)):
@@ -138,10 +184,7 @@ class VectorIndex:
         dealt = both.withColumn("is_query", F.isnull("list").cast("int")).repartitionById(
             max(math.ceil(n_tasks), 1), (F.col("segment") + F.col("length")).cast("int")
         )
-        found = dealt.sortWithinPartitions(*_ORDER).mapInArrow(scan_segments, _FOUND)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.repartition("query_id").distinct().select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        return dealt.sortWithinPartitions(*_ORDER).mapInArrow(scan_segments, _FOUND)
 
     def _placed_rows(self) -> DataFrame:
         """Add each row's `segment`. Its id picks a place in its list, so also equal vectors spread out."""
@@ -173,6 +216,12 @@ def nearest_neighbours(
     return VectorIndex.build(vectors, indexing or Indexing(tuned_for=k)).search(queries, k, scan=scan)
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = found.repartition("query_id").distinct().select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     return rows.where(F.isnotnull("vec_id") & has_direction("vector")).withColumn("length", F.size("vector"))

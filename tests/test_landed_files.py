@@ -1,17 +1,20 @@
-"""Landed files give the rows of the uploads table, however Spark splits them."""
+"""Landed files give the rows and the shipments of the uploads table, however Spark splits them."""
 
 import random
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests import builders
 from tests.brute_force import site
+from tests.brute_force.formats import sha
 from tests.builders import HEADER, at, maf
-from tests.support import assert_same_rows, tuples, write_tables
-from variantlake.operators.landed_files import landed_files
+from tests.support import assert_same_rows, files_in, tuples, write_tables, written
+from variantlake.operators.landed_files import landed_files, landed_uploads
 from variantlake.operators.maf_files import PIECE_BYTES_SETTING
-from variantlake.plans.uploads import landed_maf_scan
+from variantlake.plans.uploads import landed_maf_scan, landed_upload_ingest
+from variantlake.sources.files import hash_files, list_files
 
 # Fields whose lines look like rows, comments or other fields when they are read out of context.
 AWKWARD = ["G", "é", 'a"b', '""', '"\n"', '"x\n#y\n\nG|p_T|p_N\n"', '"a""\r\n""b"', '"\n""\n"', '"' + "z\n" * 9 + '"']
@@ -27,11 +30,15 @@ def splitting(spark, piece_bytes, split_bytes):
     return session
 
 
-def assert_scanned_like_the_table(session, tables, folder):
+def drop_uploads(tables, folder):
     for upload in tables.maf_uploads:
         (folder / upload.partner_id).mkdir(parents=True, exist_ok=True)
         (folder / upload.partner_id / f"{upload.upload_id} a+b%.maf").write_bytes(upload.body)
-    names = {upload.upload_id: (upload.partner_id, f"{upload.upload_id} a+b%.maf") for upload in tables.maf_uploads}
+    return {upload.upload_id: (upload.partner_id, f"{upload.upload_id} a+b%.maf") for upload in tables.maf_uploads}
+
+
+def assert_scanned_like_the_table(session, tables, folder):
+    names = drop_uploads(tables, folder)
     expected = [(*names[upload_id], *row) for upload_id, *row in site.maf_scan(tables)]
     assert expected
     assert_same_rows(tuples(landed_maf_scan(session, tables.folder, str(folder))), expected)
@@ -68,3 +75,46 @@ def test_files_of_many_splits_with_quoted_line_breaks(spark, tmp_path, piece_byt
 
 def test_a_folder_without_files(spark, empty, tmp_path):
     assert landed_maf_scan(spark, empty.folder, str(tmp_path)).isEmpty()
+    assert landed_uploads(spark, str(tmp_path)).frame().isEmpty()
+
+
+def test_ingesting_a_folder_ships_what_the_table_would_and_a_rerun_adds_nothing(spark, odd, tmp_path):
+    drop, out = tmp_path / "drop é", tmp_path / "out"
+    names = drop_uploads(odd, drop)
+    expected = [("/".join(names[upload_id]), *row) for upload_id, *row in site.maf_upload_ingest(odd)]
+    created = [(key, partner_id, maf_id) for key, partner_id, _, _, maf_id, *_ in expected if maf_id]
+    # At first nearly every file counts as large, and in the rerun none does.
+    for session in splitting(spark, 20, 4000), spark:
+        outcomes = landed_upload_ingest(session, odd.folder, str(drop), str(out))
+        assert_same_rows(tuples(outcomes.drop("upload_id")), expected)
+        payloads = {key: data for key, data in files_in(out / "outgoing/files").items() if key.endswith(".zstd")}
+        sent = {key: sha(zstandard.decompress(data, 1 << 24)) for key, data in payloads.items()}
+        assert sent == {f"{partner_id}/{maf_id}.maf.zstd": maf_id for _, partner_id, maf_id in created} != {}
+        keys = {row.upload_id: row.object_key for row in written(spark, out, "site/landed_files")}
+        receipts = [(keys[row.upload_id], row.partner_id, row.maf_id) for row in written(spark, out, "site/receipts")]
+        assert len(keys) == len(expected)
+        assert_same_rows(receipts, created)
+
+
+def test_every_finished_file_is_an_upload_and_keeps_the_bytes_that_were_read(spark, tmp_path):
+    finished = {"a/empty.maf": b"", "a/comments.maf": b"#\n" * 500, "b/2025/small.maf": maf("G|p_T|p_N")}
+    finished["b/large.maf"] = maf(*["G|p_T|p_N"] * 100)
+    others = dict.fromkeys(["a/.arriving.maf", "a/_drafts/x.maf", "a/notes.txt", "no_site.maf"], maf() * 9)
+    for key, body in (finished | others).items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_bytes(body)
+    pieces = landed_uploads(splitting(spark, 200, 300), str(tmp_path)).frame()
+    for key in finished:
+        (tmp_path / key).write_bytes(b"replaced meanwhile")
+    rows = pieces.collect()
+    found = [(row.object_key, row.partner_id, row.file_hash) for row in rows if row.is_last_piece]
+    assert_same_rows(found, [(key, key[0], sha(body)) for key, body in finished.items()])
+    assert not any(b"replaced" in row.content for row in rows)
+
+
+def test_a_file_that_grew_after_its_listing_gets_no_hash(spark, tmp_path):
+    (tmp_path / "x.maf").write_bytes(b"half")
+    listed = list_files(spark, str(tmp_path))
+    (tmp_path / "x.maf").write_bytes(b"half and the rest")
+    with pytest.raises(Exception, match="x.maf has changed since it was listed"):
+        hash_files(listed, str(tmp_path)).collect()

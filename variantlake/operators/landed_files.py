@@ -5,16 +5,24 @@ can't tell from its own split. So each *block* of lines is examined for both cas
 these few facts settles which case holds, and the rest of an open record moves to the block that began it.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from variantlake.functions.maf import BYTE_ORDER_MARK, ends_in_quotes, records_of, rest_of_record_bytes
 from variantlake.functions.text import joined_bytes, or_false, sorted_list
-from variantlake.operators.frames import evaluate_once, stage_lookup
-from variantlake.operators.maf_files import MafFiles, as_single_pieces, piece_bytes_of
-from variantlake.sources.scratch import stage_measuring
+from variantlake.operators.frames import evaluate_once, spread, stage_lookup
+from variantlake.operators.maf_files import MafFiles, as_single_pieces, is_first_piece, piece_bytes_of
+from variantlake.session import together
+from variantlake.sources.files import hash_files, list_files
+from variantlake.sources.filesystem import qualified
+from variantlake.sources.scratch import stage, stage_measuring
 
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.maf"}
+# The names that Spark's readers skip.
+_HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))"
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 # A block has as many lines as would fill a piece at this width. It never reaches beyond its split.
 _LINE_BYTES = 1024
 
@@ -25,19 +33,77 @@ def landed_files(spark: SparkSession, folder: str) -> MafFiles:
     Files without a record may be left out, and so is all that is named with a leading dot or underscore,
     as uploads in progress are. A large file has no `file_hash`, which only one task could compute.
     """
+    whole = as_single_pieces(_ordinary_files(spark, folder).select("path", "content"))
+    folder_name, file_name = (_decoded(F.split_part("path", F.lit("/"), F.lit(at))) for at in (-2, -1))
+    files = MafFiles("path", whole, _pieces_of_large_files(spark, folder), comments=True)
+    return files.apply(lambda lane: lane.withColumns({"partner_id": folder_name, "file_name": file_name}))
+
+
+def as_uploads(listed: DataFrame) -> DataFrame:
+    """Of listed files, those below a site's folder, each with its partner_id, uploaded_at and upload_id.
+
+    The id follows from the key, the time and the size. So it is the same in every run, and a file that
+    replaces another is a new upload.
+    """
+    uploads = listed.where(F.col("object_key").contains("/")).withColumnRenamed("stored_at", "uploaded_at")
+    return uploads.withColumns(
+        {
+            "upload_id": F.shiftrightunsigned(F.xxhash64("object_key", "uploaded_at", "size_bytes"), 1),
+            "partner_id": F.substring_index("object_key", "/", 1),
+        }
+    )
+
+
+def landed_uploads(spark: SparkSession, folder: str) -> MafFiles:
+    """Every `*.maf` file below `<folder>/<partner_id>/` as an upload with its `object_key`, ready to be shipped.
+
+    Unlike `landed_files`, this has the files without a record too, and every file's hash. Names with a
+    leading dot or underscore are uploads in progress, and are left out. All bytes are staged now, so
+    what is rewritten later is what was checked, even if the site replaces a file in between.
+    """
+    root = re.sub(_SCHEME_AND_HOST, "", qualified(spark, folder)).rstrip("/")
+    key = F.substr(F.regexp_replace(_decoded(F.col("path")), _SCHEME_AND_HOST, ""), F.lit(len(root) + 2))
+    # Spark's readers know a file's time only to the millisecond.
+    listed = list_files(spark, folder).withColumn("stored_at", F.date_trunc("millisecond", "stored_at"))
+    is_landed = F.col("object_key").endswith(".maf") & ~F.col("object_key").rlike(_HIDDEN)
+    empty_or_large = as_uploads(listed.where(is_landed & ~F.col("size_bytes").between(1, piece_bytes_of(spark))))
+    ordinary = as_uploads(_ordinary_files(spark, folder).withColumn("object_key", key).drop("path"))
+    whole, pieces, hashed = together(
+        spark,
+        lambda: stage(as_single_pieces(ordinary.where(F.col("size_bytes") > 0))),
+        lambda: _pieces_of_large_files(spark, folder),
+        lambda: stage_lookup(
+            hash_files(spread(empty_or_large, "upload_id"), folder), row_bytes=2 * F.octet_length("object_key") + 160
+        ),
+    )
+    blank = hashed
+    if pieces is not None:
+        pieces = pieces.withColumn("object_key", key).drop("path", "file_hash").join(hashed, "object_key")
+        blank = hashed.join(pieces.where(is_first_piece()).select("upload_id"), "upload_id", "left_anti")
+    blank = as_single_pieces(blank.withColumnRenamed("file_hash", "_hash").withColumn("content", F.lit(b"")))
+    blank = stage(blank.drop("file_hash").withColumnRenamed("_hash", "file_hash"))
+    return MafFiles("upload_id", whole.unionByName(blank), pieces, comments=True)
+
+
+def _decoded(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _ordinary_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that fit into one piece: path, stored_at, size_bytes and content."""
+    files = spark.read.format("binaryFile").options(**_LISTING).load(folder)
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "modification_time", "size"))
+    ordinary = files.where(F.col("_metadata.file_size") <= piece_bytes_of(spark)).select(*facts, "content")
+    return ordinary.toDF("path", "stored_at", "size_bytes", "content")
+
+
+def _pieces_of_large_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The other files, staged and cut between records; None if there is none."""
     limit, path = piece_bytes_of(spark), F.col("_metadata.file_path").alias("path")
-    is_large = F.col("_metadata.file_size") > limit
-    small = spark.read.format("binaryFile").options(**_LISTING).load(folder).where(~is_large)
-    lines = spark.read.options(**_LISTING).text(folder, lineSep="\n").where(is_large)
+    lines = spark.read.options(**_LISTING).text(folder, lineSep="\n").where(F.col("_metadata.file_size") > limit)
     lines = lines.select(path, F.col("_metadata.file_block_start").alias("split"), "value")
     blocks, found = stage_measuring(_blocks(lines, max(limit // _LINE_BYTES, 2)), blocks=F.count("*"))
-    pieces = _numbered(_cut_between_records(blocks)) if found["blocks"] else None
-
-    def name(from_end: int) -> Column:
-        return F.url_decode(F.replace(F.split_part("path", F.lit("/"), F.lit(-from_end)), F.lit("+"), F.lit("%2B")))
-
-    files = MafFiles("path", as_single_pieces(small.select(path, "content")), pieces, comments=True)
-    return files.apply(lambda lane: lane.withColumns({"partner_id": name(2), "file_name": name(1)}))
+    return _numbered(_cut_between_records(blocks)) if found["blocks"] else None
 
 
 def _lookup(facts: DataFrame, *payload: str) -> DataFrame:

@@ -188,18 +188,18 @@ class Shipment:
     decisions: DataFrame
 
     @classmethod
-    def check(cls, uploads: DataFrame, sites: DataFrame, replies: DataFrame, store: DataFrame) -> "Shipment":
+    def check(cls, uploads: DataFrame | MafFiles, sites: DataFrame, replies: DataFrame, store: DataFrame) -> "Shipment":
         """Validate each upload, and make sure that each of its patients has a pseudonym and a sound chart."""
 
         def check_files() -> tuple[MafFiles, DataFrame]:
-            files = upload_files(uploads, is_stored=True)
+            files = uploads if isinstance(uploads, MafFiles) else upload_files(uploads, is_stored=True)
             return files, stage(verdicts(files, sites))
 
         def check_charts() -> tuple[DataFrame, DataFrame]:
             members = stage(exchange_members(store))
             return members, stage(export_status(members, pseudonym_map(replies)))
 
-        (files, judged), (members, statuses) = together(uploads.sparkSession, check_files, check_charts)
+        (files, judged), (members, statuses) = together(sites.sparkSession, check_files, check_charts)
         files, decisions = stage_decisions(files, _decide(judged, statuses))
         return cls(files, sites, members, statuses, decisions)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from variantlake.operators.landed_files import as_uploads
 from variantlake.sources.files import list_files, read_files
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import job, stage_measuring
@@ -34,11 +35,4 @@ def import_raw_zone(spark: SparkSession, data_dir: str, source_dir: str) -> Data
 @job
 def import_uploads(spark: SparkSession, data_dir: str, source_dir: str) -> DataFrame:
     """Add the files under `<source_dir>/<partner_id>/` to maf_uploads. Returns each with its upload_id."""
-    uploads = list_files(spark, source_dir).where(F.col("object_key").contains("/"))
-    described = uploads.withColumnRenamed("stored_at", "uploaded_at").withColumns(
-        {
-            "upload_id": F.shiftrightunsigned(F.xxhash64("object_key", "uploaded_at", "size_bytes"), 1),
-            "partner_id": F.substring_index("object_key", "/", 1),
-        }
-    )
-    return _import(described, source_dir, data_dir, "maf_uploads")
+    return _import(as_uploads(list_files(spark, source_dir)), source_dir, data_dir, "maf_uploads")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from variantlake.functions.maf import CORE_COLUMNS
 from variantlake.operators import charts, chunks, messages, shipping, upload_checks
-from variantlake.operators.landed_files import landed_files
+from variantlake.operators.landed_files import landed_files, landed_uploads
 from variantlake.operators.leak_sweep import Sweep
-from variantlake.operators.maf_files import MafFiles, select_columns
+from variantlake.operators.maf_files import MafFiles, is_first_piece, select_columns
 from variantlake.operators.pseudonyms import SITE_ID, pseudonym_map
 from variantlake.operators.shipping import Shipment
 from variantlake.operators.transactions import ChartOutbox
@@ -41,6 +41,21 @@ def _check(spark: SparkSession, data_dir: DataDir, settings_dir: str | None) ->
     return Shipment.check(uploads, _sites(spark, settings_dir or data_dir), replies, store)
 
 
+def _ingest(shipment: Shipment, out: Outputs) -> DataFrame:
+    def send_files() -> DataFrame:
+        files = shipping.write_with_sidecars(shipment.files(), out.path("outgoing/files"))
+        shipment.keep_receipts(files, out)
+        return files
+
+    files, _, _ = together(
+        out.spark,
+        send_files,
+        lambda: ChartOutbox(out, "bundles", SITE_ID).send(shipment.bundles()),
+        lambda: out.table("site/quarantine").replace(shipment.rejections()),
+    )
+    return shipment.outcomes(files)
+
+
 @job
 def maf_upload_ingest(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, settings_dir: str | None = None
@@ -52,21 +67,29 @@ def maf_upload_ingest(
     rejected uploads stay under `site/`. The sites' settings are read from `settings_dir` if given.
     Returns each upload's status, hashes and counts.
     """
-    out = Outputs(spark, out_dir)
-    shipment = _check(spark, data_dir, settings_dir)
+    return _ingest(_check(spark, data_dir, settings_dir), Outputs(spark, out_dir))
 
-    def send_files() -> DataFrame:
-        files = shipping.write_with_sidecars(shipment.files(), out.path("outgoing/files"))
-        shipment.keep_receipts(files, out)
-        return files
 
-    files, _, _ = together(
+@job
+def landed_upload_ingest(
+    spark: SparkSession, data_dir: DataDir, source_dir: str, out_dir: str | None = None, settings_dir: str | None = None
+) -> DataFrame:
+    """Like `maf_upload_ingest`, straight from the files `<source_dir>/<partner_id>/*.maf`, without importing them.
+
+    Many tasks check and rewrite a large file, and only its compressed form must fit into a row. A rerun
+    sends nothing twice, and takes a replaced file for a new upload. `site/landed_files` tells which file
+    each upload_id of the receipts and the quarantine stands for. Returns each file's `object_key` with its
+    status, hashes and counts.
+    """
+    out, files = Outputs(spark, out_dir), landed_uploads(spark, source_dir)
+    names = files.frame().where(is_first_piece()).select("upload_id", "object_key", "uploaded_at", "size_bytes")
+    replies, store = read_tables(spark, data_dir, "linkage_replies", "site_resources")
+    shipment, _ = together(
         spark,
-        send_files,
-        lambda: ChartOutbox(out, "bundles", SITE_ID).send(shipment.bundles()),
-        lambda: out.table("site/quarantine").replace(shipment.rejections()),
+        lambda: Shipment.check(files, _sites(spark, settings_dir or data_dir), replies, store),
+        lambda: out.table("site/landed_files").append_unseen(names, ["upload_id"]),
     )
-    return shipment.outcomes(files)
+    return names.select("upload_id", "object_key").join(_ingest(shipment, out), "upload_id")
 
 
 @job

@@ -107,6 +107,30 @@ def copy_files(keys: DataFrame, source: str, target: str, read_back: bool = True
     return stage(keys.select("source_key", "dest_key").mapInArrow(copy, from_arrow_schema(_COPIES)))
 
 
+def hash_files(listed: DataFrame, folder: str) -> DataFrame:
+    """Add to rows of `list_files` each file's SHA-256 as `file_hash`. A task streams the file, whatever its size.
+
+    This fails if a file no longer has its listed size, since the hash would then be that of other bytes.
+    """
+    uri = qualified(listed.sparkSession, folder)
+
+    def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = locate(uri)
+
+        def hash_one(key: str, listed_size: int) -> str:
+            place = _find(system, root, key)
+            size, digest = _proof(system, place, with_hash=True) if place else (None, None)
+            if size != listed_size:
+                raise OSError(f"{key} has changed since it was listed")
+            return digest
+
+        for batch in batches:
+            hashes = map(hash_one, batch["object_key"].to_pylist(), batch["size_bytes"].to_pylist())
+            yield batch.append_column("file_hash", pa.array(hashes, pa.string()))
+
+    return listed.mapInArrow(hash_all, listed.schema.toNullable().add("file_hash", "string"))
+
+
 def _proof(system: fs.FileSystem, path: str, with_hash: bool) -> tuple[int, str | None]:
     """A file's size and, if wanted, its SHA-256."""
     size = system.get_file_info(path).size

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.variants import TUMOR, sample_id, variant
-from variantlake.operators.frames import lookup_side
+from variantlake.operators.frames import BROADCAST_BYTES, lookup_side, rows_per_task, spread_rows
 from variantlake.operators.raw_zone import FILE
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage, stage_measuring
@@ -12,6 +12,10 @@ from variantlake.sources.scratch import stage, stage_measuring
 _LEDGER = f"""
     {TUMOR} string, partner_id string, maf_id string, received_at timestamp, rows bigint, first_load bigint,
     merge bigint"""
+# What a row takes in a hash table, besides the text of its key.
+_ENTRY_BYTES = 64
+# The parts of a large sample are smaller than a task's share, since several may fall to one task.
+_PARTS_PER_TASK = 8
 
 
 class CurrentCalls:
@@ -48,9 +52,15 @@ class CurrentCalls:
             )
         )
         changed = _current_files(self.ledger.read().unionByName(deliveries)).where(F.col("merge") == through)
-        changed, loads = stage_measuring(changed.select(TUMOR, *FILE, "first_load"), first=F.min("first_load"))
+        changed, measured = stage_measuring(
+            changed.select(TUMOR, *FILE, "first_load"),
+            first=F.min("first_load"),
+            size=F.sum(F.octet_length(F.concat(TUMOR, *FILE)) + _ENTRY_BYTES),
+        )
+        # The calls stream past a hash table. A merge join would sort all rows of a sample in one task.
+        changed = changed.hint("broadcast" if (measured["size"] or 0) <= BROADCAST_BYTES else "shuffle_hash")
         # A file can be spread over several loads, so its rows may reach back before this merge.
-        rows = known.where(F.col("ingest_id") >= F.lit(loads["first"])).join(changed, [TUMOR, *FILE], "left_semi")
+        rows = known.where(F.col("ingest_id") >= F.lit(measured["first"])).join(changed, [TUMOR, *FILE], "left_semi")
         self.rows.append(rows.select(*known.columns), str(through))
         self.ledger.append(deliveries, str(through))
 
@@ -61,14 +71,28 @@ class CurrentCalls:
 
     def summary(self) -> DataFrame:
         """One row per sample, describing its live rows and counting those in its other files."""
-        facts = {
-            "received_at": F.max("received_at"),
-            "row_count": F.count("*"),
-            "variant_count": F.count_distinct(variant()),
-        }
-        appended = self.rows.read().groupBy(TUMOR, "merge").agg(*(fact.alias(name) for name, fact in facts.items()))
-        live = appended.join(_current_files(self.ledger.read()).drop("received_at"), [TUMOR, "merge"])
-        return live.select(sample_id(), *FILE, *facts, "superseded_rows")
+        current = stage(_current_files(self.ledger.read()).drop("received_at"))
+        parts = _in_parts(self.rows.read(), current).groupBy(TUMOR, "merge", "part").agg(
+            F.max("received_at").alias("received_at"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("variant").alias("variant_count"),
+        )
+        facts = {"received_at": F.max, "row_count": F.sum, "variant_count": F.sum}
+        appended = parts.groupBy(TUMOR, "merge").agg(*(combine(name).alias(name) for name, combine in facts.items()))
+        return appended.join(current, [TUMOR, "merge"]).select(sample_id(), *FILE, *facts, "superseded_rows")
+
+
+def _in_parts(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """Deal rows out by sample, so that a task holds a bounded number of variants.
+
+    A large sample is cut into several parts. Equal variants share a `part`, so the parts' distinct counts add up.
+    """
+    n_parts = F.ceil((F.col("rows") + F.col("superseded_rows")) * _PARTS_PER_TASK / rows_per_task(rows.sparkSession))
+    large = current.select(TUMOR, n_parts.alias("n_parts")).where("n_parts > 1")
+    part = F.pmod(F.xxhash64(variant()), F.coalesce("n_parts", F.lit(1))).alias("part")
+    sized = rows.join(F.broadcast(large), TUMOR, "left")
+    narrow = sized.select(TUMOR, "merge", part, "received_at", variant().alias("variant"))
+    return spread_rows(narrow, rows.count(), TUMOR, "part")
 
 
 def _current_files(ledger: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """General frame operations that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,8 @@ from variantlake.functions.text import ColumnOrName
 from variantlake.sources.scratch import stage_measuring
 
 BROADCAST_BYTES = 32 << 20
+TASK_ROWS_SETTING = "spark.variantlake.taskRows"
+_DEFAULT_TASK_ROWS = 250_000
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -47,6 +50,20 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *key)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task gets where it must hold them all, to sort them or tell them apart."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def spread_rows(frame: DataFrame, n_rows: int, *key: ColumnOrName) -> DataFrame:
+    """Partition about `n_rows` rows by key, into as many tasks as it takes to give each its `rows_per_task`.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take many times that in memory.
+    """
+    spark = frame.sparkSession
+    return frame.repartition(max(math.ceil(n_rows / rows_per_task(spark)), spark.sparkContext.defaultParallelism), *key)
+
+
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Each key's lowest row in this order. Tasks send one row per key into the shuffle."""
     return _one_per_key(frame, key, order, F.min_by)

@@ -42,6 +42,42 @@ def test_counts_equal_those_of_all_pairs(spark, crowded, tmp_path):
     assert_same_rows(written(spark, tmp_path, "lake/unplaced_calls"), ignored)
 
 
+def test_patients_that_are_cut_into_blocks_and_calls_without_a_patient_count_the_same(spark, tmp_path):
+    chance, calls, session = random.Random(2), [], spark.newSession()
+    for _ in range(900):
+        start = chance.choice([1, EDGE - 2000, 3 * EDGE - 50]) + chance.randrange(4000)
+        sample = chance.choice(["big_T", "big_T", None, f"p{chance.randrange(60)}_T"])
+        length = chance.choice([0, 0, 0, 1, 3, chance.choice([2, 30, 255])])
+        calls.append(call("p_T", start, end_position=start + length) | {"tumor_sample_barcode": sample})
+    tables = write_tables(tmp_path, variant_calls=calls + calls[:40])
+    session.conf.set("spark.variantlake.taskRows", 400)
+    found = span_overlaps(read_table(session, tables.folder, "variant_calls"), 100)
+    assert_same_rows(tuples(found), tuples(tables.sql(positions_sql.SPAN_OVERLAPS)))
+
+
+def test_a_scattered_call_is_shuffled_three_times_and_staged_twice(spark):
+    def moved():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store, tracker = spark.sparkContext._jsc.sc().statusStore(), spark.sparkContext.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("scattered"))
+        stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+        return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+    calls = spark.range(50_000).selectExpr(
+        "'b' AS ncbi_build",
+        "'1' AS chromosome",
+        "1 + 1000 * id AS start_position",
+        "1 + 1000 * id AS end_position",
+        "concat(id % 100, '_T') AS tumor_sample_barcode",
+    )
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "scattered")
+    try:
+        assert span_overlaps(calls, 100).where("nearby_patients = 1").count() == 50_000
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 50_000 < moved() < 5.5 * 50_000
+
+
 def test_collisions_equal_those_of_all_pairs(spark, crowded):
     found = positions.colliding_calls(spark, crowded.folder)
     assert_same_rows(tuples(found), tuples(crowded.sql(positions_sql.COLLIDING_CALLS)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.variants import TUMOR, sample_id, variant
-from variantlake.operators.frames import BROADCAST_BYTES, lookup_side, rows_per_task, spread_rows
+from variantlake.operators.frames import BROADCAST_BYTES, PARTS_PER_TASK, lookup_side, rows_per_task, spread_rows
 from variantlake.operators.raw_zone import FILE
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage, stage_measuring
@@ -14,8 +14,6 @@ _LEDGER = f"""
     merge bigint"""
 # What a row takes in a hash table, besides the text of its key.
 _ENTRY_BYTES = 64
-# The parts of a large sample are smaller than a task's share, since several may fall to one task.
-_PARTS_PER_TASK = 8
 
 
 class CurrentCalls:
@@ -87,7 +85,7 @@ def _in_parts(rows: DataFrame, current: DataFrame) -> DataFrame:
 
     A large sample is cut into several parts. Equal variants share a `part`, so the parts' distinct counts add up.
     """
-    n_parts = F.ceil((F.col("rows") + F.col("superseded_rows")) * _PARTS_PER_TASK / rows_per_task(rows.sparkSession))
+    n_parts = F.ceil((F.col("rows") + F.col("superseded_rows")) * PARTS_PER_TASK / rows_per_task(rows.sparkSession))
     large = current.select(TUMOR, n_parts.alias("n_parts")).where("n_parts > 1")
     part = F.pmod(F.xxhash64(variant()), F.coalesce("n_parts", F.lit(1))).alias("part")
     sized = rows.join(F.broadcast(large), TUMOR, "left")

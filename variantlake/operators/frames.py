@@ -12,6 +12,8 @@ from variantlake.sources.scratch import stage_measuring
 BROADCAST_BYTES = 32 << 20
 TASK_ROWS_SETTING = "spark.variantlake.taskRows"
 _DEFAULT_TASK_ROWS = 250_000
+# A key's rows are cut up well before they fill a task, since several keys may fall to one task.
+PARTS_PER_TASK = 8
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:

@@ -1,14 +1,13 @@
 """Overlaps between closed integer intervals, the columns `start` and `end`, of any length and within a key."""
 
 from collections.abc import Sequence
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantlake.functions.text import or_zero
-from variantlake.operators.frames import lookup_side, with_running
-from variantlake.sources.scratch import stage
+from variantlake.operators.frames import lookup_side, spread_rows
+from variantlake.sources.scratch import stage, stage_measuring
 
 # A task sorts the positions within 2 to this power at a time.
 BLOCK_BITS = 20
@@ -16,6 +15,8 @@ BLOCK_BITS = 20
 # Bins are 64 positions wide, and each coarser level is 8 times wider.
 _FINEST_BITS, _LEVEL_BITS = 6, 3
 _PROPER = -1
+# The turns of the marks at one position. So a question sees what starts there, but not what ends there.
+_STARTS, _ASKS, _ENDS = range(3)
 
 
 def overlap_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -44,50 +45,95 @@ def overlap_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
     return pairs.drop("_level", "_on_left", "_bin")
 
 
-def overlap_totals(spans: DataFrame, weighted: DataFrame, key: Sequence[str], longest: int) -> DataFrame:
+def overlap_totals(
+    spans: DataFrame, own: Sequence[Column], weighted: DataFrame, key: Sequence[str], longest: int
+) -> DataFrame:
     """Add to distinct spans the sum of each weight over the rows that start by their end and end from their start on.
 
     The weights are the other columns of `weighted`, and no span's end is more than `longest` above its start.
+    Each span also stands for the rows in `own`: structs of start, end and the weights, computed from its columns.
     No pair is ever formed: a total is what has started by the span's end, less what has ended before its start.
 
-    A weighted row may be a *gap*, which ends before it starts, and so counts for the spans that reach across
+    Starts, ends and questions are *marks*, which a task sorts and sums block by block. A span travels as one
+    narrow row to each block that it has marks in, mostly one, and only there turns into its marks.
+
+    A row of `weighted` may be a *gap*, which ends before it starts, and so counts for the spans that reach across
     it. For those the subtraction only holds among gaps that are no wider than the span. So gaps are filed in
     the nodes of a Fenwick tree by width, and a span adds up the few nodes that hold the narrower ones.
     Both frames are read several times.
     """
-    start, end, at = F.col("start"), F.col("end"), F.col("_at")
-    weights, place = weighted.drop(*key, "start", "end").columns, [*key, "_node", "_at"]
-    powers = range(longest.bit_length() + 1)
-
+    start, end, at, turn = F.col("start"), F.col("end"), F.col("_at"), F.col("_turn")
+    weights, place = weighted.drop(*key, "start", "end").columns, [*key, "_node", "_block"]
+    no_weights = dict.fromkeys(weights, F.lit(None).cast("bigint"))
+
+    def mark(position: Column, own_turn: int, values: Column | dict[str, Column] = no_weights) -> Column:
+        described = position.alias("_at"), F.lit(own_turn).alias("_turn")
+        return F.struct(*described, *(values[name].alias(name) for name in weights))
+
+    def ends_of(row: Column) -> list[Column]:
+        return [mark(row["start"], _STARTS, row), mark(row["end"], _ENDS, row)]
+
+    def block_of(position: Column) -> Column:
+        return F.shiftright(position, BLOCK_BITS)
+
+    questions = [mark(start, _ASKS), mark(F.when(start < end, end), _ASKS)]
+    probes, gaps = _probes_and_gaps(spans, weighted, key, longest)
+    loose = weighted.where(start <= end).withColumn("_node", F.lit(_PROPER)).unionByName(gaps)
+    rows = spans.withColumn("_node", F.lit(_PROPER))
+    for marked in (
+        probes.withColumn("_mark", F.explode(F.array(*questions))),
+        loose.select(*key, "_node", F.explode(F.array(*ends_of(F.struct("start", "end", *weights)))).alias("_mark")),
+    ):
+        rows = rows.unionByName(marked, allowMissingColumns=True)
+    is_span, of_span = F.isnull("_mark"), [*questions, *(one for row in own for one in ends_of(row))]
+    marks = F.inline(F.when(is_span, F.array(*of_span)).otherwise(F.array("_mark")))
+
+    # What has started and ended in all earlier blocks enters a block as two marks before its first position.
+    sums = {(name, side): F.sum(F.when(turn == side, F.col(name))) for name in weights for side in (_STARTS, _ENDS)}
+    blocks = rows.select(*key, "_node", marks).where(F.isnotnull(at)).withColumn("_block", block_of(at))
+    totals = (total.alias(f"_{name}_{side}") for (name, side), total in sums.items())
+    blocks, measured = stage_measuring(blocks.groupBy(*place).agg(F.count("*").alias("_n"), *totals), marks=F.sum("_n"))
+    earlier = Window.partitionBy(*key, "_node").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*place, *(F.sum(f"_{n}_{side}").over(earlier).alias(f"_{n}_{side}") for n, side in sums))
+    border = F.shiftleft("_block", BLOCK_BITS) - 1
+    carried = (mark(border, side, {name: F.col(f"_{name}_{side}") for name in weights}) for side in (_STARTS, _ENDS))
+    carried = blocks.select(*place, F.explode(F.array(*carried)).alias("_mark"))
+
+    reached = F.array_distinct(F.array(*(block_of(F.coalesce(one["_at"], start)) for one in of_span)))
+    visited = F.when(is_span, reached).otherwise(F.array(block_of(F.col("_mark._at"))))
+    dealt = rows.withColumn("_block", F.explode(visited)).unionByName(carried, allowMissingColumns=True)
+    dealt = spread_rows(dealt, measured["marks"] or 0, *place)
+    in_block = dealt.select("*", marks).where(~is_span | (block_of(at) == F.col("_block")))
+
+    so_far = Window.partitionBy(*place).orderBy(at, turn).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def answer(name: str) -> Column:
+        started = F.when(at == end, sums[name, _STARTS].over(so_far))
+        ended = F.when(at == start, sums[name, _ENDS].over(so_far))
+        return (or_zero(started) - or_zero(ended)).alias(name)
+
+    answers = stage(in_block.select(*spans.columns, turn, *map(answer, weights)).where(turn == _ASKS).drop(turn))
+    # Most spans are a single position, whose one answer is its total.
+    longer = answers.where(start < end).groupBy(*spans.columns).agg(*(F.sum(name).alias(name) for name in weights))
+    return longer.unionByName(answers.where(start == end))
+
+
+def _probes_and_gaps(
+    spans: DataFrame, weighted: DataFrame, key: Sequence[str], longest: int
+) -> tuple[DataFrame, DataFrame]:
+    """The spans with each `_node` that they ask, and with each of its nodes every gap that a span may reach across."""
+    start, end, bits = F.col("start"), F.col("end"), longest.bit_length()
+    longer, powers = spans.where(start < end), range(bits + 1)
     asked = F.array(*(F.shiftleft(F.shiftright(end - start, power), power) - 1 for power in powers))
-    probes = spans.where(start < end).withColumn("_node", F.explode(F.array_distinct(asked)))
-    probes = probes.withColumn("_at", F.explode(F.array(start, end)))
-    # Most spans are a single position. Such a span rides along with that position's sums, and needs no join.
-    points = spans.where(start == end).select(*key, F.lit(_PROPER), start, F.struct("*")).toDF(*place, "_point")
+    probes = longer.withColumn("_node", F.explode(F.array_remove(F.array_distinct(asked), _PROPER)))
 
+    # A cell is wider than any span, so a span that reaches across a gap has an end in the cell of the gap's start.
+    first_cell, last_cell = F.shiftright(start, bits), F.shiftright(end, bits)
+    cells = longer.withColumn("_cell", F.explode(F.array(first_cell, last_cell)))
+    cells = cells.groupBy(*key, "_cell").agg(F.max(end - start).alias("_longest"))
     width = F.when(start > end, start - end)
+    gaps = weighted.where(width <= longest).withColumn("_cell", first_cell).join(lookup_side(cells), [*key, "_cell"])
     filed = F.array_distinct(F.array(*((width - 1).bitwiseOR((1 << power) - 1) for power in powers)))
-    gaps = weighted.where(width <= longest).withColumn("_node", F.explode(filed))
+    gaps = gaps.where(width <= F.col("_longest")).withColumn("_node", F.explode(filed)).where("_node < _longest")
     gaps = gaps.join(lookup_side(probes.select(*key, "_node").distinct()), [*key, "_node"], "left_semi")
-    rows = weighted.where(start <= end).withColumn("_node", F.lit(_PROPER)).unionByName(gaps)
-    events = rows.select("*", F.posexplode(F.array(start, end)).alias("_side", "_at"))
-
-    sums = {f"_{name}_{side}": F.when(F.col("_side") == side, F.col(name)) for name in weights for side in (0, 1)}
-    for questions in points, probes.select(*place, F.lit(True).alias("_is_probed")):
-        events = events.unionByName(questions, allowMissingColumns=True)
-    own = spans.drop(*key, "start", "end").columns
-    riders = {name: F.max(F.col("_point")[name]) for name in own}
-    riders |= {"_is_point": F.bool_or(F.isnotnull("_point")), "_is_probed": F.bool_or("_is_probed")}
-    facts = riders | {name: or_zero(F.sum(value)) for name, value in sums.items()}
-    marks = stage(events.groupBy(*place).agg(*(fact.alias(name) for name, fact in facts.items())))
-    before = {f"{name}_before": name for name in sums}
-    running = with_running(marks, [*key, "_node"], ["_at"], F.shiftright(at, BLOCK_BITS), F.sum, add, **before)
-    started = ((or_zero(f"_{name}_0_before") + F.col(f"_{name}_0")).alias(f"_{name}_started") for name in weights)
-    ended = (or_zero(f"_{name}_1_before").alias(f"_{name}_ended") for name in weights)
-    answers = stage(running.where("_is_point OR _is_probed").select(*place, *riders, *started, *ended))
-
-    at_point = (f"_{name}_started - _{name}_ended AS {name}" for name in weights)
-    across = (F.expr(f"sum(if(_at = end, _{name}_started, -_{name}_ended)) AS {name}") for name in weights)
-    longer = probes.join(answers.where("_is_probed").drop(*own), place).groupBy(*spans.columns).agg(*across)
-    single = answers.where("_is_point").selectExpr(*key, "_at AS start", "_at AS end", *own, *at_point)
-    return longer.unionByName(single)
+    return probes, stage(gaps.select(*weighted.columns, "_node"))

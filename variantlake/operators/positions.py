@@ -3,12 +3,12 @@
 A call's *span* is its build, its chromosome without `chr`, and its first and last position.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantlake.functions.text import or_false
 from variantlake.functions.variants import patient_id, plain_chromosome, sample_id
-from variantlake.operators.frames import with_running
+from variantlake.operators.frames import PARTS_PER_TASK, rows_per_task, spread_rows, with_running
 from variantlake.operators.intervals import BLOCK_BITS, overlap_join, overlap_totals
 from variantlake.sources.outputs import Outputs
 from variantlake.sources.scratch import stage, stage_measuring
@@ -83,28 +83,52 @@ class PositionIndex:
 def span_overlaps(placed: DataFrame, distance: int) -> DataFrame:
     """For each distinct span its own rows, the rows, spans and patients that overlap it, and the patients near it.
 
-    Distinct patients come out of sums too. Each of a patient's spans counts 1, and its link to the
-    furthest end of that patient's earlier spans counts -1. A span meets a link just if it meets both sides.
+    Distinct patients come out of sums too. Each of a patient's calls counts 1, and its link to the
+    furthest end of that patient's earlier calls counts -1. A span meets a link just if it meets both sides.
     """
-    start, end, span = F.col("start"), F.col("end"), [*CONTIG, "start", "end"]
-    own, measured = stage_measuring(
-        placed.withColumnsRenamed(_INTERVAL).groupBy(*span, patient_id()).count(), longest=F.max(end - start)
+    start, end, count = F.col("start"), F.col("end"), F.col("row_count")
+    calls = placed.withColumnsRenamed(_INTERVAL).select(*CONTIG, "start", "end", patient_id())
+    spans, measured = stage_measuring(
+        calls.groupBy(*CONTIG, "start", "end").agg(F.count("*").alias("row_count")),
+        longest=F.max(end - start),
+        calls=F.sum(count),
     )
-    spans = stage(own.groupBy(*span).agg(F.sum("count").alias("row_count")))
-    block = F.shiftright(start, BLOCK_BITS)
-    own = stage(with_running(own, [*CONTIG, "patient_id"], ["start", "end"], block, F.max, F.greatest, reach="end"))
-
-    def interval(last: Column, margin: int = 0, **weights: Column | int) -> Column:
-        ends = (start - margin).alias("start"), (F.least(last, F.lit(_LAST_POSITION - margin)) + margin).alias("end")
+    longest = measured["longest"] or 0
+    links = _links(calls, measured["calls"] or 0)
+    # Most of a patient's calls lie so far apart that no span is near both.
+    links = links.where(F.greatest(start - end, F.lit(0)) - 2 * distance <= longest)
+    links = stage(links.groupBy(*CONTIG, "start", "end").agg(F.count("*").alias("row_count")))
+
+    def interval(margin: int, **weights: Column | int) -> Column:
+        ends = (start - margin).alias("start"), (F.least(end, F.lit(_LAST_POSITION - margin)) + margin).alias("end")
         return F.struct(*ends, *(F.lit(weights.get(name, 0)).cast("bigint").alias(name) for name in _TOTALS))
 
-    margins = {"overlapping_patients": 0, "nearby_patients": distance}
-    present = [interval(end, margin, **{name: 1}) for name, margin in margins.items()]
-    links = [interval(F.least("reach", end), margin, **{name: -1}) for name, margin in margins.items()]
-    by_patient = F.when(F.isnull("reach"), F.array(*present)).otherwise(F.array(*present, *links))
-    by_span = F.array(interval(end, overlapping_rows=F.col("row_count"), overlapping_spans=1))
-    weighted = own.select(*CONTIG, F.inline(by_patient)).union(spans.select(*CONTIG, F.inline(by_span)))
-    return overlap_totals(spans, weighted, CONTIG, measured["longest"] or 0).withColumnsRenamed(_POSITIONS)
+    own = [
+        interval(0, overlapping_rows=count, overlapping_spans=1, overlapping_patients=count),
+        interval(distance, nearby_patients=count),
+    ]
+    linked = F.array(interval(0, overlapping_patients=-count), interval(distance, nearby_patients=-count))
+    weighted = links.select(*CONTIG, F.inline(linked))
+    return overlap_totals(spans, own, weighted, CONTIG, longest).withColumnsRenamed(_POSITIONS)
+
+
+def _links(calls: DataFrame, n_calls: int) -> DataFrame:
+    """From a call's start to the furthest end of its patient's earlier calls, or to its own end if that is less.
+
+    A patient's first call on a chromosome has no link. A repeated call's link cancels it, and so does that of
+    a call without a patient. Only patients with a great many calls are cut into blocks.
+    """
+    key, order = ["patient_id", *CONTIG], ["start", "end"]
+    is_large = F.isnotnull("patient_id") & (F.col("count") > rows_per_task(calls.sparkSession) / PARTS_PER_TASK)
+    large = F.broadcast(stage(calls.groupBy("patient_id").count().where(is_large).select("patient_id")))
+    earlier = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ordinary = spread_rows(calls.join(large, "patient_id", "left_anti"), n_calls, "patient_id")
+    ordinary = ordinary.withColumn("reach", F.max("end").over(earlier))
+    block = F.shiftright("start", BLOCK_BITS)
+    cut = with_running(calls.join(large, "patient_id", "left_semi"), key, order, block, F.max, F.greatest, reach="end")
+    reach = F.when(F.isnull("patient_id"), F.col("end")).otherwise(F.col("reach"))
+    linked = ordinary.unionByName(cut).where(F.isnotnull(reach))
+    return linked.select(*CONTIG, "start", F.least(reach, "end").alias("end"))
 
 
 def colliding_calls(placed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from variantlake.functions.text import ColumnOrName, column
+from variantlake.session import send_small_batches
 
 ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
 # Input is inflated in steps this small, which bounds what one step can put out.
@@ -38,6 +39,7 @@ def compress(pieces: DataFrame) -> DataFrame:
 
     A file's pieces must follow each other. They stream through, and only its last row is kept.
     """
+    send_small_batches(pieces.sparkSession)
     at = pieces.columns.index("content")
 
     def deflate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,15 +77,17 @@ def with_contents(batch: pa.RecordBatch, contents: Iterable[bytes | None]) -> It
             held, size = [], 0
 
 
-def inflate(data: bytes | memoryview, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+def inflate(chunks: Iterable[bytes | memoryview], decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
     """The content of one or more zstd frames, bit by bit. Raises ZstdError if they are cut off, damaged or junk."""
-    position, frame = 0, None
-    while position < len(data):
-        if frame is None or frame.eof:
-            frame = decompressor.decompressobj()
-        step = data[position : position + _STEP_BYTES]
-        yield frame.decompress(step)
-        position += len(step) - len(frame.unused_data)
+    frame = None
+    for data in chunks:
+        position = 0
+        while position < len(data):
+            if frame is None or frame.eof:
+                frame = decompressor.decompressobj()
+            step = data[position : position + _STEP_BYTES]
+            yield frame.decompress(step)
+            position += len(step) - len(frame.unused_data)
     if frame is None or not frame.eof:
         raise zstandard.ZstdError("the last frame is cut off")
 
@@ -96,7 +100,7 @@ def inflated_hash(payloads: pa.Array) -> pa.Array:
     def hash_of(data: bytes) -> str | None:
         digest = hashlib.sha256()
         try:
-            for plain in inflate(data, decompressor):
+            for plain in inflate([data], decompressor):
                 digest.update(plain)
         except zstandard.ZstdError:
             return None

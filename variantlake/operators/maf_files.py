@@ -4,6 +4,8 @@ import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import zstandard
@@ -28,6 +30,7 @@ from variantlake.functions.text import (
     trimmed,
 )
 from variantlake.operators.frames import BROADCAST_BYTES, evaluate_once, parallelism
+from variantlake.session import send_small_batches
 from variantlake.sources.scratch import stage, stage_bucketed, stage_measuring
 
 PIECE_BYTES_SETTING = "spark.variantlake.pieceBytes"
@@ -170,18 +173,38 @@ def _attach_by_bucket(files: DataFrame, decisions: DataFrame, key: str) -> DataF
 
 
 def _pieces_of(files: DataFrame, compressed: Column | bool, comments: bool) -> DataFrame:
-    schema = StructType([*files.drop("content").schema.toNullable(), *from_arrow_schema(_PIECES)])
-    cut = partial(_cut, piece_bytes_of(files.sparkSession), comments)
-    return files.withColumn("_inflate", F.lit(compressed)).mapInArrow(cut, schema)
+    """Python gets a large file as consecutive slices, so that it never holds the whole of it."""
+    send_small_batches(files.sparkSession)
+    own, piece_bytes = files.drop("content"), piece_bytes_of(files.sparkSession)
+    size = F.lit(piece_bytes)
+
+    def sliced(data: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(data), size), lambda at: F.substr(data, at, size))
+
+    slices = F.when(F.length("content") > size, let("content", sliced)).otherwise(F.array("content"))
+    flagged = files.withColumn("_inflate", F.lit(compressed))
+    rows = flagged.select(*own.columns, "_inflate", F.posexplode(slices).alias("_slice", "_data"))
+    schema = StructType([*own.schema.toNullable(), *from_arrow_schema(_PIECES)])
+    return rows.mapInArrow(partial(_cut, piece_bytes, comments), schema)
 
 
 def _cut(piece_bytes: int, comments: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor()
 
-    def pieces_of(stored: memoryview, is_compressed: bool) -> Iterator[tuple]:
+    def slices() -> Iterator[tuple]:
+        """Each slice with the number of its file, and with the batch and row that have the file's own columns."""
+        file_no = 0
+        for batch in batches:
+            own = batch.drop_columns(["_inflate", "_slice", "_data"])
+            described = (batch[name].to_pylist() for name in ("_slice", "_inflate"))
+            for row, (data, slice_no, is_compressed) in enumerate(zip(batch["_data"], *described)):
+                file_no += slice_no == 0
+                yield file_no, own, row, is_compressed, memoryview(data.as_buffer() or b"")
+
+    def pieces_of(stored: Iterator[memoryview], is_compressed: bool) -> Iterator[tuple]:
         digest, count = hashlib.sha256(), 0
         try:
-            chunks = inflate(stored, decompressor) if is_compressed else [stored]
+            chunks = inflate(stored, decompressor) if is_compressed else stored
             for piece in cut_pieces(chunks, piece_bytes, comments):
                 digest.update(piece.content)
                 count += 1
@@ -189,22 +212,22 @@ def _cut(piece_bytes: int, comments: bool, batches: Iterator[pa.RecordBatch]) ->
         except zstandard.ZstdError:
             yield *Piece(None, count), None
 
-    def with_own_columns(batch: pa.RecordBatch, rows: list[int], pieces: list[tuple]) -> pa.RecordBatch:
-        own = batch.drop_columns(["content", "_inflate"]).take(rows)
-        return pa.record_batch([*own.columns, *zip(*pieces)], schema=pa.schema([*own.schema, *_PIECES]))
-
-    for batch in batches:
-        rows, pieces, size = [], [], 0
-        for row, (content, is_compressed) in enumerate(zip(batch["content"], batch["_inflate"].to_pylist())):
-            for piece in pieces_of(memoryview(content.as_buffer() or b""), is_compressed):
-                rows.append(row)
-                pieces.append(piece)
-                size += len(piece[0] or b"")
-                if size >= _BATCH_BYTES:
-                    yield with_own_columns(batch, rows, pieces)
-                    rows, pieces, size = [], [], 0
-        if rows:
-            yield with_own_columns(batch, rows, pieces)
+    def with_own_columns(own: pa.RecordBatch, rows: list[int], pieces: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([*own.take(rows).columns, *zip(*pieces)], schema=pa.schema([*own.schema, *_PIECES]))
+
+    owner, rows, pieces, size = None, [], [], 0
+    for _, of_file in groupby(slices(), itemgetter(0)):
+        _, own, row, is_compressed, first = next(of_file)
+        for piece in pieces_of(chain([first], map(itemgetter(-1), of_file)), is_compressed):
+            if rows and (own is not owner or size >= _BATCH_BYTES):
+                yield with_own_columns(owner, rows, pieces)
+                rows, pieces, size = [], [], 0
+            owner = own
+            rows.append(row)
+            pieces.append(piece)
+            size += len(piece[0] or b"")
+    if rows:
+        yield with_own_columns(owner, rows, pieces)
 
 
 def _open(comments: bool, files: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,6 +36,14 @@ def split_hot_joins(spark: SparkSession) -> None:
     set_defaults(spark, {_SPLIT_HOT_JOINS: "true"})
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, for steps whose rows are files.
+
+    Each Python worker keeps several batches' worth of memory. A value that the user has set is left alone.
+    """
+    set_defaults(spark, {_ARROW_BATCH_BYTES: str(4 << 20)})
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those settings that the user has not set, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

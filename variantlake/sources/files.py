@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from variantlake.functions.codecs import with_contents
+from variantlake.session import send_small_batches
 from variantlake.sources.filesystem import concatenate, qualified
 from variantlake.sources.scratch import stage, stage_measuring
 
@@ -49,6 +50,7 @@ def write_files(files: DataFrame, folder: str, overwrite: bool = False) -> DataF
     the frame has `piece_no` and `is_last_piece`, a file may come as consecutive rows. Returns the rows
     without their content.
     """
+    send_small_batches(files.sparkSession)
     uri = qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

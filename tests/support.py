@@ -3,6 +3,8 @@
 import math
 import os
 import re
+import uuid
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -102,6 +104,22 @@ def files_in(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def stages_run(spark):
+    """Yields a list, which on leaving holds Spark's counters of each stage that ran inside."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    store, tracker = context._jsc.sc().statusStore(), context.statusTracker()
+    planned = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages at once. They have moved no rows.
+    stages += map(store.lastStageAttempt, filter(tracker.getStageInfo, planned))
+
+
 def read_schemas(frame):
     """The columns that each scan of a frame's plan reads."""
     plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import call
-from tests.support import assert_same_rows, tuples, write_tables, written
+from tests.support import assert_same_rows, stages_run, tuples, write_tables, written
 from variantlake.operators.positions import PositionIndex, span_overlaps
 from variantlake.plans import positions, positions_sql
 from variantlake.sources.outputs import Outputs
@@ -56,13 +56,6 @@ def test_patients_that_are_cut_into_blocks_and_calls_without_a_patient_count_the
 
 
 def test_a_scattered_call_is_shuffled_three_times_and_staged_twice(spark):
-    def moved():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        store, tracker = spark.sparkContext._jsc.sc().statusStore(), spark.sparkContext.statusTracker()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("scattered"))
-        stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
-        return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
-
     calls = spark.range(50_000).selectExpr(
         "'b' AS ncbi_build",
         "'1' AS chromosome",
@@ -70,12 +63,28 @@ def test_a_scattered_call_is_shuffled_three_times_and_staged_twice(spark):
         "1 + 1000 * id AS end_position",
         "concat(id % 100, '_T') AS tumor_sample_barcode",
     )
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "scattered")
-    try:
+    with stages_run(spark) as stages:
         assert span_overlaps(calls, 100).where("nearby_patients = 1").count() == 50_000
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert 50_000 < moved() < 5.5 * 50_000
+    assert 50_000 < sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages) < 5.5 * 50_000
+
+
+def test_the_whole_job_reads_under_eleven_rows_for_each_call(spark, tmp_path):
+    calls = [call(f"p{n % 50}_T" if n % 5 else "big_T", 1 + 1000 * n) for n in range(5000)]
+    calls += [call("p1_T", 1 + 1000 * n, end_position=9 + 1000 * n) for n in range(50)]
+    tables, session = write_tables(tmp_path, variant_calls=calls), spark.newSession()
+    session.conf.set("spark.variantlake.taskRows", 4000)
+    with stages_run(session) as stages:
+        assert len(tuples(positions.variant_overlaps(session, tables.folder))) == len(calls)
+    assert len(calls) < sum(stage.inputRecords() for stage in stages) < 11 * len(calls)
+
+
+def test_ignored_calls_count_with_their_repeats_also_without_a_site_or_a_patient(spark, tmp_path):
+    nameless = {"partner_id": None, "tumor_sample_barcode": None}
+    calls = [call("p_T", 0), call("q_T", 0), call("p_T", None) | nameless, call("p_T", 5), call("p_T", 5) | nameless]
+    found = positions.variant_overlaps(spark, write_tables(tmp_path, variant_calls=calls * 2).folder, tmp_path)
+    assert [row[2:] for row in tuples(found)] == [(5, 5, 4, 4, 1, 1, 1)]
+    ignored = [("a", "start_below_one", 4), (None, "incomplete", 2)]
+    assert_same_rows(written(spark, tmp_path, "lake/unplaced_calls"), ignored)
 
 
 def test_collisions_equal_those_of_all_pairs(spark, crowded):

variant_overlaps: stop re-reading calls, spans and answers

Symptom: The job read 16 rows for each call: 36,116,045 rows for 2,218,310 calls.
Evidence: The event log shows 8 scans of the calls, 6 full scans of the staged spans (4 only wanted the tenth that is longer than one position) and 2 full scans of the staged answers.
Fix: One pass counts ignored calls and patient sizes, large patients' calls are picked out once, a span and its probes come from one scan, and spans and answers are staged with single positions in a folder of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1263 -> 1250 s, shuffle 4.39 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.82 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 6982 -> 6131 s, shuffle 25.64 -> 25.31 GB, spill 2.70 -> 3.03 GB, read 26.11 -> 16.70 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1562 -> 1323 s, shuffle 4.46 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.81 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -1,13 +1,13 @@
 """Overlaps between closed integer intervals, the columns `start` and `end`, of any length and within a key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantlake.functions.text import or_zero
 from variantlake.operators.frames import lookup_side, spread_rows
-from variantlake.sources.scratch import stage, stage_measuring
+from variantlake.sources.scratch import stage, stage_measuring, stage_split
 
 # A task sorts the positions within 2 to this power at a time.
 BLOCK_BITS = 20
@@ -45,6 +45,11 @@ def overlap_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
     return pairs.drop("_level", "_on_left", "_bin")
 
 
+def stage_spans(spans: DataFrame) -> DataFrame:
+    """Stage intervals with `_is_point`, so that single positions and the few longer ones can each be read alone."""
+    return stage_split(spans.withColumn("_is_point", F.col("start") == F.col("end")), "_is_point")
+
+
 def overlap_totals(
     spans: DataFrame, own: Sequence[Column], weighted: DataFrame, key: Sequence[str], longest: int
 ) -> DataFrame:
@@ -60,7 +65,7 @@ def overlap_totals(
     A row of `weighted` may be a *gap*, which ends before it starts, and so counts for the spans that reach across
     it. For those the subtraction only holds among gaps that are no wider than the span. So gaps are filed in
     the nodes of a Fenwick tree by width, and a span adds up the few nodes that hold the narrower ones.
-    Both frames are read several times.
+    Both frames are read several times, and `spans` must come from `stage_spans`.
     """
     start, end, at, turn = F.col("start"), F.col("end"), F.col("_at"), F.col("_turn")
     weights, place = weighted.drop(*key, "start", "end").columns, [*key, "_node", "_block"]
@@ -77,16 +82,19 @@ def overlap_totals(
         return F.shiftright(position, BLOCK_BITS)
 
     questions = [mark(start, _ASKS), mark(F.when(start < end, end), _ASKS)]
+    described = spans.drop("_is_point").columns
     probes, gaps = _probes_and_gaps(spans, weighted, key, longest)
     loose = weighted.where(start <= end).withColumn("_node", F.lit(_PROPER)).unionByName(gaps)
-    rows = spans.withColumn("_node", F.lit(_PROPER))
-    for marked in (
-        probes.withColumn("_mark", F.explode(F.array(*questions))),
-        loose.select(*key, "_node", F.explode(F.array(*ends_of(F.struct("start", "end", *weights)))).alias("_mark")),
-    ):
-        rows = rows.unionByName(marked, allowMissingColumns=True)
+    loose = loose.select(*key, "_node", F.explode(F.array(*ends_of(F.struct("start", "end", *weights)))).alias("_mark"))
+    rows = probes.unionByName(loose, allowMissingColumns=True)
     is_span, of_span = F.isnull("_mark"), [*questions, *(one for row in own for one in ends_of(row))]
-    marks = F.inline(F.when(is_span, F.array(*of_span)).otherwise(F.array("_mark")))
+
+    def per_mark(value: Callable[[Column], Column]) -> Column:
+        """An array of a value for each of a row's marks. In the nodes of gaps, a span only asks."""
+        single, whole, asking = (F.array(*map(value, some)) for some in ([F.col("_mark")], of_span, questions))
+        return F.when(~is_span, single).when(F.col("_node") == _PROPER, whole).otherwise(asking)
+
+    marks = F.inline(per_mark(lambda one: one))
 
     # What has started and ended in all earlier blocks enters a block as two marks before its first position.
     sums = {(name, side): F.sum(F.when(turn == side, F.col(name))) for name in weights for side in (_STARTS, _ENDS)}
@@ -99,8 +107,7 @@ def overlap_totals(
     carried = (mark(border, side, {name: F.col(f"_{name}_{side}") for name in weights}) for side in (_STARTS, _ENDS))
     carried = blocks.select(*place, F.explode(F.array(*carried)).alias("_mark"))
 
-    reached = F.array_distinct(F.array(*(block_of(F.coalesce(one["_at"], start)) for one in of_span)))
-    visited = F.when(is_span, reached).otherwise(F.array(block_of(F.col("_mark._at"))))
+    visited = F.array_distinct(per_mark(lambda one: block_of(F.coalesce(one["_at"], start))))
     dealt = rows.withColumn("_block", F.explode(visited)).unionByName(carried, allowMissingColumns=True)
     dealt = spread_rows(dealt, measured["marks"] or 0, *place)
     in_block = dealt.select("*", marks).where(~is_span | (block_of(at) == F.col("_block")))
@@ -112,10 +119,10 @@ def overlap_totals(
         ended = F.when(at == start, sums[name, _ENDS].over(so_far))
         return (or_zero(started) - or_zero(ended)).alias(name)
 
-    answers = stage(in_block.select(*spans.columns, turn, *map(answer, weights)).where(turn == _ASKS).drop(turn))
+    answers = stage_spans(in_block.select(*described, turn, *map(answer, weights)).where(turn == _ASKS).drop(turn))
     # Most spans are a single position, whose one answer is its total.
-    longer = answers.where(start < end).groupBy(*spans.columns).agg(*(F.sum(name).alias(name) for name in weights))
-    return longer.unionByName(answers.where(start == end))
+    longer = answers.where("NOT _is_point").groupBy(*described).agg(*(F.sum(name).alias(name) for name in weights))
+    return longer.unionByName(answers.where("_is_point").drop("_is_point"))
 
 
 def _probes_and_gaps(
@@ -123,9 +130,10 @@ def _probes_and_gaps(
 ) -> tuple[DataFrame, DataFrame]:
     """The spans with each `_node` that they ask, and with each of its nodes every gap that a span may reach across."""
     start, end, bits = F.col("start"), F.col("end"), longest.bit_length()
-    longer, powers = spans.where(start < end), range(bits + 1)
+    longer, powers = spans.where("NOT _is_point"), range(bits + 1)
+    # The highest power leaves nothing of any length, and so gives the node of the proper intervals.
     asked = F.array(*(F.shiftleft(F.shiftright(end - start, power), power) - 1 for power in powers))
-    probes = longer.withColumn("_node", F.explode(F.array_remove(F.array_distinct(asked), _PROPER)))
+    node = F.explode(F.when(start < end, F.array_distinct(asked)).otherwise(F.array(F.lit(_PROPER)))).alias("_node")
 
     # A cell is wider than any span, so a span that reaches across a gap has an end in the cell of the gap's start.
     first_cell, last_cell = F.shiftright(start, bits), F.shiftright(end, bits)
@@ -135,5 +143,5 @@ def _probes_and_gaps(
     gaps = weighted.where(width <= longest).withColumn("_cell", first_cell).join(lookup_side(cells), [*key, "_cell"])
     filed = F.array_distinct(F.array(*((width - 1).bitwiseOR((1 << power) - 1) for power in powers)))
     gaps = gaps.where(width <= F.col("_longest")).withColumn("_node", F.explode(filed)).where("_node < _longest")
-    gaps = gaps.join(lookup_side(probes.select(*key, "_node").distinct()), [*key, "_node"], "left_semi")
-    return probes, stage(gaps.select(*weighted.columns, "_node"))
+    gaps = gaps.join(lookup_side(longer.select(*key, node).distinct()), [*key, "_node"], "left_semi")
+    return spans.drop("_is_point").select("*", node), stage(gaps.select(*weighted.columns, "_node"))

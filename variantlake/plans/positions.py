@@ -21,10 +21,10 @@ def variant_overlaps(
     other's end. Deletions of any length count in full.
     """
     out, calls = Outputs(spark, out_dir), read_table(spark, data_dir, "variant_calls")
-    unplaced = calls.groupBy("partner_id", positions.why_unplaced().alias("reason")).count().dropna(subset="reason")
+    patient_counts, unplaced = positions.call_counts(calls)
     overlaps, *_ = together(
         spark,
-        lambda: positions.span_overlaps(positions.placed_calls(calls), distance),
+        lambda: positions.span_overlaps(positions.placed_calls(calls), distance, patient_counts),
         lambda: PositionIndex(out).replace(calls),
         lambda: out.table("lake/unplaced_calls").replace(unplaced),
     )

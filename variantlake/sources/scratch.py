@@ -14,11 +14,12 @@ from functools import wraps
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from variantlake.session import split_hot_joins, together
+from variantlake.session import by_default, split_hot_joins, together
 from variantlake.sources.filesystem import remove_folder, write_bucketed, write_parquet
 
 # A reader may hold a whole row group of large rows in memory, uncompressed.
 _STAGING = {"parquet.block.size": 32 << 20}
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
 
 
@@ -52,6 +53,15 @@ def stage(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def stage_split(frame: DataFrame, flag: str) -> DataFrame:
+    """Stage a frame in a folder per value of a boolean column, so that a filter on that reads only its own rows."""
+    spark, folder = frame.sparkSession, _staging_folder(frame.sparkSession)
+    # A task sorts its rows by folder, unless it may keep more files open than the flag has values.
+    with by_default(spark, {_OPEN_FILES: "4"}):
+        write_parquet(frame, folder, _STAGING, flag)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def stage_bucketed(frame: DataFrame, column: str, n_buckets: int) -> DataFrame:
     """Stage a frame so that joins on a column leave it where it lies. A task writes a file per bucket that it has."""
     return write_bucketed(frame, _staging_folder(frame.sparkSession), _STAGING, column, n_buckets)

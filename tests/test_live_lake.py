@@ -18,10 +18,10 @@ from tests.builders import (
     transfer,
     zstd,
 )
-from tests.support import assert_same_rows, land, tuples, written
+from tests.support import assert_same_rows, land, stages_run, tuples, write_tables, written
 from variantlake.operators.live_lake import LiveLake
 from variantlake.sources.outputs import Outputs
-from variantlake.sources.tables import read_table
+from variantlake.sources.tables import read_table, read_tables
 from variantlake.streaming.lake import warehouse_lake_stream
 
 
@@ -61,3 +61,30 @@ def test_the_stream_keeps_receiving_and_revises_only_what_a_batch_touches(spark,
     assert ("early_T", "early", 2, 1) in tuples(lake.samples())
     assert [row.revision for row in written(spark, tmp_path, "lake/patient_revisions") if row[0] == "idle"] == [1]
     assert written(spark, tmp_path, "quarantine/files") == [("a/y.maf", "a", "y", "no_barcode_columns")]
+
+
+def started_lake(spark, folder, **rows):
+    tables = write_tables(folder, **rows)
+    calls, objects, resources = read_tables(spark, tables.folder, "variant_calls", "raw_objects", "central_resources")
+    lake = LiveLake(Outputs(spark, folder), calls)
+    lake.start(objects, resources)
+    return lake
+
+
+def test_the_calls_that_a_lake_starts_with_are_read_once(spark, tmp_path):
+    with stages_run(spark) as stages:
+        lake = started_lake(spark, tmp_path, variant_calls=[call("p_T", n) for n in range(2000)])
+    assert tuples(lake.patients()) == [("p", 2, 1, 2000, 0, None, None)]
+    assert 2000 <= sum(stage.inputRecords() for stage in stages) < 2100
+
+
+def test_a_lake_starts_from_repeated_rows_and_from_calls_without_barcodes_or_a_file(spark, tmp_path):
+    nameless = {"tumor_sample_barcode": None, "matched_norm_sample_barcode": None}
+    calls = [call("p_T", 1), call("p_T", 2, ingest_id=3, matched_norm_sample_barcode="p_T")]
+    calls += [call("p_T", 1, maf_id=None), call("p_T", 1, maf_id="blank", ingest_id=7, **nameless)]
+    objects = [("a/blank.maf", at(), maf("G|no_T|no_N")), ("a/new.maf.zst", at(), zstd(maf("G|no_T|no_N")))]
+    objects += [("a/new.maf", at(), maf("G|p_T|"))]
+    lake = started_lake(spark, tmp_path, variant_calls=calls * 2, raw_objects=objects * 2)
+    assert_same_rows(tuples(lake.samples()), [("p_T", "p", 2, 8), ("p_N", "p", 1, 0)])
+    files = [("a", "file-1", 3), ("a", None, 1), ("a", "blank", 7), ("a", "new", 8)]
+    assert_same_rows(tuples(lake.files.read()), files)

@@ -5,21 +5,21 @@ then works out only the samples and patients that it touches, and appends their
 All writes carry the batch's label, so a batch that is repeated after a stop only completes what is missing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlake.functions.ids import is_maf_key, maf_key_parts, patient_of
 from variantlake.functions.variants import NORMAL, TUMOR
 from variantlake.operators.charts import chart_counts, is_patient, with_patient_key
 from variantlake.operators.clinical import PROFILE_FACTS, profiles_of
-from variantlake.operators.frames import first_per_key, last_per_key, stage_lookup
+from variantlake.operators.frames import BROADCAST_BYTES, first_per_key, last_per_key, stage_lookup
 from variantlake.operators.lake import next_load
 from variantlake.operators.maf_files import is_first_piece
 from variantlake.operators.raw_zone import FILE, open_objects
 from variantlake.session import together
 from variantlake.sources.outputs import Outputs, Table
 from variantlake.sources.resource_store import CENTRAL_KEY
-from variantlake.sources.scratch import cleaning_up, stage
+from variantlake.sources.scratch import cleaning_up, stage, stage_measuring
 from variantlake.sources.tables import APPENDED_AT
 
 _START = "start"
@@ -51,17 +51,15 @@ class LiveLake:
         spark, calls = self.out.spark, self.variants.start
 
         def load() -> None:
-            self.files.append(calls.groupBy(*FILE).agg(F.max("ingest_id").alias("ingest_id")), "adopted")
+            last_load = F.max("ingest_id").alias("ingest_id")
+            pairs = stage(_barcode_pairs(calls, last_load))
+            self.files.append(pairs.groupBy(*FILE).agg(last_load), "adopted")
+            self.sample_files.append(_sample_files(pairs), "adopted")
             self._load(objects, objects.select("object_key", F.col("object_key").alias("arrival")), _START)
 
         unwritten = resources.withColumns({"source_id": F.lit(None).cast("bigint"), "item_no": F.lit(0)})
         with cleaning_up(spark):
-            together(
-                spark,
-                load,
-                lambda: self.sample_files.append(_sample_files(calls), "adopted"),
-                lambda: self._note_resources(unwritten, _START),
-            )
+            together(spark, load, lambda: self._note_resources(unwritten, _START))
             self._revise(self.sample_files.read(), self.members.read(), _START)
 
     def advance(self, objects: DataFrame, arrivals: DataFrame, writes: DataFrame, batch: str) -> None:
@@ -81,20 +79,23 @@ class LiveLake:
 
     def _load(self, objects: DataFrame, arrivals: DataFrame, batch: str) -> DataFrame:
         """Append the first readable object of each file that the lake lacks. Returns what that adds to the samples."""
-        held = self.files.read(before=batch)
+        held, key_bytes = self.files.read(before=batch), F.octet_length("object_key")
         offered = arrivals.where(is_maf_key("object_key")).select("*", *maf_key_parts("object_key"))
-        wanted = offered.join(_among(held, offered.select(*FILE)), FILE, "left_anti")
-        wanted = stage_lookup(wanted.select("object_key", "arrival"), row_bytes=2 * F.octet_length("object_key") + 64)
+        offered, measured = stage_measuring(offered, size=F.sum(key_bytes + 48))
+        asked = F.broadcast(offered) if (measured["size"] or 0) <= BROADCAST_BYTES else offered
+        wanted = offered.join(held.join(asked, FILE, "left_semi"), FILE, "left_anti")
+        wanted = stage_lookup(wanted.select("object_key", "arrival"), row_bytes=2 * key_bytes + 64)
         pieces = open_objects(objects.join(wanted, "object_key", "left_semi")).frame()
         verdicts = pieces.where(is_first_piece()).select("object_key", *FILE, "readable", "reason")
         verdicts = stage(verdicts.join(wanted, "object_key"))
         loaded = first_per_key(verdicts.where("readable"), FILE, ["arrival"])
+        loaded = stage_lookup(loaded.select("object_key", *FILE), row_bytes=key_bytes + 48)
         ingest_id = 1 + (held.agg(F.max("ingest_id")).first()[0] or 0)
 
         def append_rows() -> DataFrame:
-            own = pieces.join(_keys(loaded.select("object_key")), "object_key", "left_semi")
+            own = pieces.join(loaded, "object_key", "left_semi")
             added = self.variants.append(next_load(own, ingest_id).select(*self.variants.start.columns), batch)
-            return self.sample_files.append(_sample_files(added), batch)
+            return self.sample_files.append(_sample_files(_barcode_pairs(added)), batch)
 
         unreadable = verdicts.where(~F.col("readable")).select("object_key", *FILE, "reason")
         new_samples, *_ = together(
@@ -111,9 +112,14 @@ class LiveLake:
     def _revise(self, sample_files: DataFrame, members: DataFrame, batch: str) -> None:
         """Append the rows of some patients and their samples, given all their files and their charts' members."""
         revision = F.lit(self.patient_revisions.number_before(batch) + 1).alias("revision")
-        sums = F.count_distinct(*FILE).alias("file_count"), F.sum("tumor_rows").alias("tumor_rows")
-        samples = sample_files.groupBy("sample_id", "patient_id").agg(*sums, revision)
-        counts = sample_files.groupBy("patient_id").agg(F.count_distinct("sample_id").alias("sample_count"), *sums)
+        tumor_rows = F.sum("tumor_rows").alias("tumor_rows")
+        # A file is loaded only once, so a sample has just one row for it.
+        samples = sample_files.groupBy("sample_id", "patient_id").agg(
+            F.count(F.concat(*FILE)).alias("file_count"), tumor_rows, revision
+        )
+        counts = sample_files.groupBy("patient_id").agg(
+            F.count_distinct("sample_id").alias("sample_count"), F.count_distinct(*FILE).alias("file_count"), tumor_rows
+        )
         profiled = counts.join(profiles_of(members.dropna(subset="patient_key")), "patient_id", "left")
         chart = sum(chart_counts()).alias("chart_resources"), "gender", "diagnosis"
         # The patients come last, since their first revision marks the start as done.
@@ -121,9 +127,13 @@ class LiveLake:
         self.patient_revisions.append(profiled.select(*counts.columns, *chart, revision), batch)
 
 
-def _sample_files(calls: DataFrame) -> DataFrame:
-    """Each barcode of each file, with its patient and the number of rows that have it as the tumor."""
-    pairs = calls.groupBy(*FILE, TUMOR, NORMAL).count()
+def _barcode_pairs(calls: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each file's pairs of tumor and normal barcode, with the `count` of their rows and more aggregates."""
+    return calls.groupBy(*FILE, TUMOR, NORMAL).agg(F.count("*").alias("count"), *aggregates)
+
+
+def _sample_files(pairs: DataFrame) -> DataFrame:
+    """Each barcode among the `_barcode_pairs` of each file, with its patient and its number of rows as the tumor."""
     roles = pairs.select("*", F.posexplode(F.array(TUMOR, NORMAL)).alias("role", "sample_id"))
     named = roles.dropna(subset="sample_id").withColumn("patient_id", patient_of("sample_id"))
     by_sample = named.groupBy("patient_id", "sample_id", *FILE)

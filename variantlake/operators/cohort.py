variant_consistency_checks: shuffle only rows that may be repeats

Symptom: The job shuffled 213 MB for 40 MB of input, and one task held 218 MB.
Evidence: To count repeats it grouped by all 21 columns, which sent 2,207,472 of 2,218,310 rows through the shuffle whole (200 MB).
Fix: A first pass shuffles only row hashes and puts the repeated ones into a Bloom filter of at most 32 MB; rows that pass it are still compared on all columns, and all others are summed per file where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 374 -> 299 s, shuffle 3.96 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.81 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 885 -> 168 MB; at 6 GB of input CPU 1910 -> 953 s, shuffle 25.79 -> 1.95 GB, spill 9.35 -> 0.00 GB, read 2.42 -> 4.84 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 1007 -> 537 MB; with hot keys, at 1 GB of input CPU 424 -> 282 s, shuffle 4.02 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.81 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 885 -> 168 MB.

@@ -12,6 +12,7 @@ from variantlake.functions.ids import patient_of
 from variantlake.functions.text import or_all, or_none, place_of, sorted_set
 from variantlake.functions.variants import NORMAL, TUMOR, patient_id, sample_id
 from variantlake.operators.lake import variant_rows
+from variantlake.operators.lookups import Sieve, sieve_blocks
 from variantlake.operators.raw_zone import FILE
 from variantlake.sources.scratch import stage, stage_measuring
 
@@ -43,19 +44,33 @@ def consistency(calls: DataFrame) -> DataFrame:
         | ((kind == "SNP") & (is_no_single_base(old) | is_no_single_base(new))),
         "foreign_normal": patient_of(TUMOR) != patient_of(NORMAL),
     }
-    copies = F.col("copies")
+    # Only rows that may be repeats are shuffled whole, to be compared. All others of a file are one group.
+    compared, n_rows = F.when(F.col("may_repeat"), F.struct(*calls.drop(*FILE).columns)), F.col("n_rows")
     return (
-        calls.groupBy(*calls.columns)
-        .agg(F.count("*").alias("copies"))
+        _with_may_repeat(calls)
+        .groupBy(*FILE, compared.alias("compared"))
+        .agg(F.count("*").alias("n_rows"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
         .groupBy(*FILE)
         .agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(copies - 1).alias("repeated_rows"),
-            *(F.sum(F.when(fault, copies).otherwise(0)).alias(name) for name, fault in faults.items()),
+            F.sum(n_rows).alias("row_count"),
+            F.sum(F.when(F.isnotnull("compared"), n_rows - 1).otherwise(0)).alias("repeated_rows"),
+            *(F.sum(name).alias(name) for name in faults),
         )
     )
 
 
+def _with_may_repeat(calls: DataFrame) -> DataFrame:
+    """Add `may_repeat`, which is true for every row that has a copy and for few others. `calls` is read twice.
+
+    Only the rows' hashes are shuffled. Those that occur more than once come back as a sieve of bounded size.
+    """
+    hashed = calls.withColumn("row_hash", F.xxhash64(*calls.columns))
+    shared = hashed.groupBy("row_hash").count().where("count > 1").select("row_hash")
+    shared, counts = stage_measuring(shared, hashes=F.count("*"))
+    sieve = Sieve.of(shared, sieve_blocks(calls.sparkSession, counts["hashes"]))
+    return sieve.flag(hashed, ["row_hash"], "may_repeat").drop("row_hash")
+
+
 def burden(calls: DataFrame, large_sample_rows: int = 100_000) -> DataFrame:
     """Each sample's variant counts, exact median allele fraction and place in the cohort.
 

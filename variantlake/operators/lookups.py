@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlake.operators.frames import BROADCAST_BYTES, evaluate_once
@@ -44,12 +44,25 @@ class Sieve:
         words = (F.bit_or(_bit(number)).alias(name) for number, name in enumerate(_WORDS))
         return cls(stage(placed.groupBy("_block").agg(*words)), n_blocks)
 
-    def split(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be in the sieve, and those whose key certainly isn't."""
+    def flag(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        """Add a column that tells whether a row's key may be in the sieve."""
         probed = rows.withColumns(_place(key, self.n_blocks)).join(F.broadcast(self.blocks), "_block", "left")
         are_set = (F.col(name).bitwiseAND(_bit(number)) != 0 for number, name in enumerate(_WORDS))
-        passes = reduce(and_, are_set).eqNullSafe(True)
-        return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+        return probed.select(*rows.columns, reduce(and_, are_set).eqNullSafe(True).alias(name))
+
+    def split(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the sieve, and those whose key certainly isn't."""
+        flagged, passes = self.flag(rows, key, "_passes"), F.col("_passes")
+        return flagged.where(passes).select(*rows.columns), flagged.where(~passes).select(*rows.columns)
+
+
+def sieve_blocks(spark: SparkSession, n_keys: int) -> int:
+    """How many blocks the sieve of so many keys gets. They never take more than `lookupBytes`."""
+    return max(1, min(math.ceil(n_keys / _KEYS_PER_BLOCK), _lookup_bytes(spark) // _BLOCK_BYTES))
+
+
+def _lookup_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(LOOKUP_BYTES, None) or BROADCAST_BYTES)
 
 
 def _place(key: Sequence[str], n_blocks: int) -> dict[str, Column]:
@@ -72,11 +85,10 @@ class Lookup:
     @classmethod
     def of(cls, frame: DataFrame, key: Sequence[str], row_bytes: Column | int) -> "Lookup":
         """Stage a frame now. Its key may repeat, and `row_bytes` is what one of its rows takes in memory."""
-        limit = int(frame.sparkSession.conf.get(LOOKUP_BYTES, None) or BROADCAST_BYTES)
         rows, measured = stage_measuring(frame, count=F.count("*"), size=F.sum(F.lit(row_bytes)))
-        if (measured["size"] or 0) <= limit:
+        if (measured["size"] or 0) <= _lookup_bytes(frame.sparkSession):
             return cls(F.broadcast(rows), key)
-        n_blocks = max(1, min(math.ceil(measured["count"] / _KEYS_PER_BLOCK), limit // _BLOCK_BYTES))
+        n_blocks = sieve_blocks(frame.sparkSession, measured["count"])
         if measured["count"] > n_blocks * _FULL_BLOCK:
             return cls(rows, key)
         return cls(rows, key, Sieve.of(rows.select(*key), n_blocks))
